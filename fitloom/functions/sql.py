@@ -1,0 +1,85 @@
+"""Safe pieces of Spark SQL text, and shorthands for applying them to a frame."""
+
+import math
+from collections.abc import Iterable, Mapping, Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def quote(name: str) -> str:
+    """A column name that may hold dots, spaces or brackets."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    return [quote(name) for name in names]
+
+
+def as_double(name: str) -> str:
+    return f"CAST({quote(name)} AS DOUBLE)"
+
+
+def literal(value) -> str:
+    """A Python value as a SQL constant. Doubles keep every bit; unknown types are written as text."""
+    if isinstance(value, (np.ndarray, np.generic)):
+        value = value.tolist()
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return str(value).lower()
+    if isinstance(value, int):
+        return f"({value})"
+    if isinstance(value, float):
+        return f"({value!r}D)" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
+    if isinstance(value, (list, tuple)):
+        return array_of(literal(entry) for entry in value)
+    # "${" would start one of Spark's variable substitutions.
+    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B")
+    return f"'{escaped}'"
+
+
+def array_of(expressions: Iterable[str]) -> str:
+    return f"array({', '.join(expressions)})"
+
+
+def _balanced(operator: str, terms: Sequence[str], empty: str) -> str:
+    """Join terms as a balanced tree, since a chain of thousands overflows the analyzer's stack."""
+    if len(terms) <= 1:
+        return f"({terms[0]})" if terms else empty
+    middle = (len(terms) + 1) // 2
+    return f"({_balanced(operator, terms[:middle], empty)} {operator} {_balanced(operator, terms[middle:], empty)})"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    return _balanced("AND", list(conditions), "true")
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return _balanced("OR", list(conditions), "false")
+
+
+def sum_of(terms: Iterable[str]) -> str:
+    return _balanced("+", list(terms), "0")
+
+
+def linear_form(terms: Iterable[str], weights: Iterable[float], intercept: float = 0.0) -> str:
+    products = (f"{literal(float(weight))} * {term}" for term, weight in zip(terms, weights, strict=True))
+    return f"({sum_of(products)} + {literal(float(intercept))})"
+
+
+def select(df: DataFrame, /, *names: str, **expressions: str) -> DataFrame:
+    """Keep the columns ``names`` and add named expressions."""
+    return df.selectExpr(*quoted(names), *(f"{sql} AS {quote(name)}" for name, sql in expressions.items()))
+
+
+def assign(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """``withColumns`` for SQL text: replace columns in place and append the new ones."""
+    columns = {name: quote(name) for name in df.columns} | dict(expressions)
+    return df.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in columns.items()))
+
+
+def aggregate(df: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Group by the columns ``keys`` and compute named aggregates."""
+    return df.groupBy(*quoted(keys)).agg(*(F.expr(f"{sql} AS {quote(name)}") for name, sql in aggregates.items()))
