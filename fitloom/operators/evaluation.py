@@ -64,6 +64,19 @@ def confusion_matrix(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return aggregate(cells, [*by, "actual", "prediction"], n_rows="sum(n)")
 
 
+def binary_report(outcomes: DataFrame) -> DataFrame:
+    """One row for a 0/1 target: the four confusion counts, accuracy, and the scores of class 1."""
+    cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+    counts = {name: f"count_if(actual = {actual} AND prediction = {said})" for name, (actual, said) in cells.items()}
+    return aggregate(outcomes, [], n_test="count(*)", **counts).selectExpr(
+        "*",
+        f"{_ratio('tp + tn', 'n_test')} AS accuracy",
+        f"{_ratio('tp', 'tp + fp')} AS precision_score",
+        f"{_ratio('tp', 'tp + fn')} AS recall_score",
+        f"{_ratio('2 * tp', '2 * tp + fp + fn')} AS f1_score",
+    )
+
+
 def _class_scores(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and class that occurs as actual or predicted."""
     sides = """inline(array(

@@ -31,6 +31,17 @@ def append_rows(*tables: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+@dataclass(eq=False)
+class KeepColumns(Fitted):
+    """Keep only ``columns``, in that order."""
+
+    columns: Sequence[str]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, self.columns)
+        return select(dataset, *self.columns)
+
+
 @dataclass(eq=False)
 class DropDuplicates(Fitted):
     """Of rows that are equal apart from their key, keep the one with the smallest key. NaN counts as null."""

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.cluster import is_single_machine, parallelism
 from fitloom.errors import InputError, require_choice
-from fitloom.functions.cells import text_columns
-from fitloom.functions.sql import quote, select
+from fitloom.functions.sql import select
 from fitloom.operators.imputation import missing_as_null
 from fitloom.operators.validation import parse_names, require_columns
 from fitloom.sources.folders import open_folder
@@ -19,13 +18,12 @@ SAVE_MODES = {"append": "append", "replace": "overwrite", "create": "errorifexis
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC ``url`` with connection ``properties`` such as ``user``. ``text_type`` overrides the type of text."""
+    """A JDBC ``url`` with connection ``properties`` such as ``user``."""
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 32
-    text_type: str | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
@@ -39,7 +37,7 @@ class Database:
         """The Derby database that ships with Spark, kept in a folder. It opens no port, so only this process sees it."""
         if not is_single_machine(spark):
             raise InputError(f"Executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
-        return cls(spark, f"jdbc:derby:{open_folder(folder)[1]};create=true", max_connections=4, text_type="VARCHAR(32672)")
+        return cls(spark, f"jdbc:derby:{open_folder(folder)[1]};create=true", max_connections=4)
 
     @property
     def _n_connections(self) -> int:
@@ -48,8 +46,6 @@ class Database:
     def save(self, df: DataFrame, table: str, mode: str = "append") -> None:
         """Create the table if it is absent, and ``append`` to or ``replace`` its rows. Non-finite numbers become null."""
         options = {"batchsize": "10000", "numPartitions": str(self._n_connections), **self.properties}
-        if self.text_type and text_columns(df):
-            options["createTableColumnTypes"] = ", ".join(f"{quote(name)} {self.text_type}" for name in text_columns(df))
         stored = missing_as_null(df, df.columns, marks=())
         stored.write.jdbc(self.url, table, SAVE_MODES[require_choice("save mode", mode, SAVE_MODES)], options)
 
