@@ -1,0 +1,117 @@
+"""Growing a whole boosted tree from a single pass.
+
+Boosted trees come one after another, so a pass per level adds up to hundreds of scans. But once a tree's
+candidate thresholds are few, they cut the feature space into a grid of bounded size, and the sums of all rows
+per grid cell settle every split at every depth. The same pass finds the next tree's candidates: the best
+thresholds, among all bins, within the upper nodes of the tree before.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
+
+import numpy as np
+
+from fitloom.models.blocks import Block, Blocks
+from fitloom.models.trees.growth import Amounts, Rules, Sapling, Shape, histogram_of
+from fitloom.models.trees.tree import MAX_BINS, Tree
+
+CELLS_PER_LEAF = 512
+SCOUTED_LEAVES = 16
+
+
+def _within_budget(splits: Iterable[tuple[int, int]], n_features: int, max_cells: int) -> list[np.ndarray]:
+    """Each feature's ascending cuts: the given ones in turn, as long as their grid stays small enough."""
+    cuts, n_cells = [set() for _ in range(n_features)], 1
+    for feature, cut in splits:
+        finer = n_cells // (len(cuts[feature]) + 1) * (len(cuts[feature]) + 2)
+        if finer <= max_cells and cut not in cuts[feature]:
+            cuts[feature].add(cut)
+            n_cells = finer
+    return [np.array(sorted(own), np.uint8) for own in cuts]
+
+
+@dataclass
+class GridPlan:
+    """A tree's candidate ``cuts`` for each feature, and the ``scout`` tree whose nodes propose the next ones."""
+
+    rules: Rules
+    tag: Any
+    cuts: list[np.ndarray]
+    scout: Tree
+
+    @classmethod
+    def after(cls, grown: Sapling, proposals: Iterable[tuple[int, int]] | None = None) -> "GridPlan":
+        """The plan that follows a grown tree. Without ``proposals``, that tree's own splits are the candidates."""
+        (shape,), rules = grown.rules.shapes, grown.rules
+        if proposals is None:
+            splits = grown.best_splits(shape)
+            proposals = zip(grown.feature[splits].tolist(), grown.cut[splits].tolist())
+        cuts = _within_budget(proposals, rules.n_features, CELLS_PER_LEAF * shape.most_leaves)
+        return cls(rules, grown.tag, cuts, grown.tree(Shape(shape.max_depth, min(shape.max_leaves, SCOUTED_LEAVES))))
+
+    @property
+    def n_cells(self) -> int:
+        return math.prod(len(own) + 1 for own in self.cuts)
+
+    @property
+    def n_bytes(self) -> int:
+        return 8 * self.rules.n_sums * self.n_cells + int(self.scout.is_leaf.sum()) * self.rules.node_bytes
+
+    def sums(self, codes: np.ndarray, amounts: Amounts) -> list[np.ndarray]:
+        """One block's sums by grid cell, and its histogram of all bins by the scout's leaves."""
+        cells = np.zeros(codes.shape[1], np.intp)
+        for column, own in zip(codes, self.cuts):
+            if len(own):
+                cells *= len(own) + 1
+                cells += own.searchsorted(np.arange(MAX_BINS)).take(column)
+        leaf_places = self.scout.is_leaf.cumsum() - 1
+        places = leaf_places.take(self.scout.leaves(codes).take(amounts.rows))
+        return [
+            np.array([np.bincount(cells, values, self.n_cells) for values in amounts.values]),
+            histogram_of(self.rules, codes, amounts, places, leaf_places[-1] + 1),
+        ]
+
+    def finish(self, totals: Sequence[np.ndarray]) -> tuple[Sapling, "GridPlan"]:
+        grown = self._grow(totals[0])
+        return grown, GridPlan.after(grown, self._proposals(totals[1]))
+
+    def _grow(self, by_cell: np.ndarray) -> Sapling:
+        """Treat each occupied cell as one weighted row."""
+        cells = rest = np.flatnonzero(self.rules.criterion.size(by_cell))
+        codes = np.zeros((len(self.cuts), len(cells)), np.uint8)
+        for feature in reversed(range(len(self.cuts))):
+            rest, codes[feature] = np.divmod(rest, len(self.cuts[feature]) + 1)
+        amounts = Amounts(np.arange(len(cells)), by_cell[:, cells])
+        sapling = Sapling(replace(self.rules, n_bins=max(map(len, self.cuts)) + 1), self.tag)
+        while len(sapling.frontier):
+            sapling.split(sapling.histogram(codes, amounts))
+        for node in np.flatnonzero(sapling.gain):
+            sapling.cut[node] = self.cuts[sapling.feature[node]][sapling.cut[node]]
+        sapling.rules = self.rules
+        return sapling
+
+    def _proposals(self, by_leaf: np.ndarray) -> Iterable[tuple[int, int]]:
+        """The best cut of every feature in every node of the scout, by descending gain."""
+        by_node = np.zeros((*by_leaf.shape[:2], len(self.scout.left), by_leaf.shape[3]))
+        by_node[:, :, self.scout.is_leaf] = by_leaf
+        for node in np.flatnonzero(~self.scout.is_leaf)[::-1]:
+            by_node[:, :, node] = by_node[:, :, self.scout.left[node]] + by_node[:, :, self.scout.left[node] + 1]
+        below = by_node.cumsum(axis=-1)
+        gains = self.rules.purity_after(below, below[..., -1:] - below) - self.rules.criterion.purity(below[..., -1:])
+        best, cuts = gains.max(axis=-1).ravel(), gains.argmax(axis=-1).ravel()
+        order = np.argsort(-best, kind="stable")[: (best > 0).sum()]
+        return zip((order // len(self.scout.left)).tolist(), cuts[order].tolist())
+
+
+def grow_on_grids(
+    blocks: Blocks, plans: Sequence[GridPlan], amounts_of: Callable[[Block, Any], Amounts]
+) -> list[tuple[Sapling, GridPlan]]:
+    """In one pass, grow a tree for each plan and make the plan for the tree after it."""
+    return blocks.total_each(
+        plans,
+        lambda block, plan: plan.sums(block.x, amounts_of(block, plan.tag)),
+        GridPlan.finish,
+        sum(plan.n_bytes for plan in plans),
+    )

@@ -25,6 +25,10 @@ class Shape(NamedTuple):
     max_depth: int
     max_leaves: int
 
+    @property
+    def most_leaves(self) -> int:
+        return min(self.max_leaves, 2**self.max_depth)
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -46,6 +50,12 @@ class Rules:
     def node_bytes(self) -> int:
         return 8 * self.n_sums * self.n_features * self.n_bins
 
+    def purity_after(self, below: np.ndarray, above: np.ndarray) -> np.ndarray:
+        """The purity of splits with these sums on their two sides; minus infinity where a side is too small."""
+        purity = self.criterion.purity(below) + self.criterion.purity(above)
+        purity[np.minimum(self.criterion.size(below), self.criterion.size(above)) < self.min_leaf] = -np.inf
+        return purity
+
 
 class Amounts(NamedTuple):
     """What a block's rows add to a tree's sums: each of ``values``, or the only one at the row's ``labels``.
@@ -58,6 +68,20 @@ class Amounts(NamedTuple):
     labels: np.ndarray | None = None
 
 
+def histogram_of(rules: Rules, codes: np.ndarray, amounts: Amounts, places: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Sums by kind of sum, feature, node and bin; ``places`` gives the node of each row that takes part."""
+    rows, starts, n_cells = amounts.rows, places * rules.n_bins, n_nodes * rules.n_bins
+    if amounts.labels is not None:
+        starts += amounts.labels.take(rows) * n_cells
+    weights = [values.take(rows).astype(float, copy=False) for values in amounts.values]
+    sums = np.empty((rules.n_features, len(weights), rules.n_sums // len(weights) * n_cells))
+    for column, feature_sums in zip(codes if len(rows) == codes.shape[1] else codes.take(rows, axis=1), sums):
+        cells = starts + column
+        for values, target in zip(weights, feature_sums):
+            target[:] = np.bincount(cells, values, len(target))
+    return sums.reshape(rules.n_features, rules.n_sums, n_nodes, rules.n_bins).swapaxes(0, 1)
+
+
 class Sapling:
     """A growing tree. ``frontier`` holds the nodes whose histograms the next pass has to sum."""
 
@@ -89,19 +113,9 @@ class Sapling:
         return rows, places.take(nodes)
 
     def histogram(self, codes: np.ndarray, amounts: Amounts) -> np.ndarray:
-        """One block's sums by kind of sum, feature, frontier node and bin."""
-        rules, n_cells = self.rules, len(self.frontier) * self.rules.n_bins
-        rows, starts = self._reach_frontier(codes, amounts.rows)
-        starts *= rules.n_bins
-        if amounts.labels is not None:
-            starts += amounts.labels.take(rows) * n_cells
-        weights = [values.take(rows).astype(float, copy=False) for values in amounts.values]
-        sums = np.empty((rules.n_features, len(weights), rules.n_sums // len(weights) * n_cells))
-        for column, feature_sums in zip(codes, sums):
-            cells = starts + column.take(rows)
-            for values, target in zip(weights, feature_sums):
-                target[:] = np.bincount(cells, values, len(target))
-        return sums.reshape(rules.n_features, rules.n_sums, -1, rules.n_bins).swapaxes(0, 1)
+        """One block's sums for the frontier."""
+        rows, places = self._reach_frontier(codes, amounts.rows)
+        return histogram_of(self.rules, codes, amounts._replace(rows=rows), places, len(self.frontier))
 
     def split(self, histogram: np.ndarray) -> "Sapling":
         """Split the frontier by the histogram of all rows, and choose the next one."""
@@ -109,8 +123,7 @@ class Sapling:
         below = histogram.cumsum(axis=-1)
         whole = below[..., -1:]
         above = whole - below
-        purity = criterion.purity(below) + criterion.purity(above)
-        purity[np.minimum(criterion.size(below), criterion.size(above)) < rules.min_leaf] = -np.inf
+        purity = rules.purity_after(below, above)
 
         best = self._among_candidates(purity.max(axis=-1))
         places, features = np.arange(len(nodes)), best.argmax(axis=0)
