@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a shared folder, reliable checkpoints and this package on the executors."""
 
+import gc
 import io
 import tempfile
 import threading
@@ -8,6 +9,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
@@ -81,6 +83,15 @@ def ship_package(spark: SparkSession) -> None:
         _contexts_with_package.add(context)
 
 
+@cache
+def settle_worker() -> None:
+    """Inside a task: exempt the loaded modules from garbage collection, once per Python worker.
+
+    Spark collects garbage after every task, and walking those modules takes longer than a short task itself.
+    """
+    gc.freeze()
+
+
 def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.arrays import chunks, matrix_function, squared_distances, vector_of
-from fitloom.functions.sql import array_of, as_double, assign, literal, sum_of
+from fitloom.functions.cells import is_finite
+from fitloom.functions.sql import all_of, array_of, as_double, assign, literal, sum_of
 from fitloom.operators.joins import look_up
 from fitloom.operators.validation import require_numeric
 from fitloom.sources.tables import small_table
@@ -46,4 +47,5 @@ class Centres(Fitted):
             return dataset.withColumn("cluster_id", labels.cast("int"))
         values = [as_double(name) for name in self.columns]
         distances = array_of(sum_of(f"pow({x} - {literal(at)}, 2)" for x, at in zip(values, centre)) for centre in centres)
-        return assign(dataset, {"cluster_id": f"CAST(array_position({distances}, array_min({distances})) - 1 AS INT)"})
+        nearest = f"CAST(array_position({distances}, array_min({distances})) - 1 AS INT)"
+        return assign(dataset, {"cluster_id": f"IF({all_of(map(is_finite, values))}, {nearest}, NULL)"})

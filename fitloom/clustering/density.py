@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from fitloom.cluster import checkpoint
 from fitloom.errors import InputError
-from fitloom.functions.sql import aggregate, array_of, as_double, literal, select
+from fitloom.functions.sql import aggregate, all_of, array_of, as_double, literal, select
 from fitloom.operators.components import connected_components
 from fitloom.operators.joins import look_up
 from fitloom.operators.neighbours import as_points, pairs_within
@@ -51,7 +51,7 @@ class DensityScan:
         self._reach = literal(float(radius) * float(radius))
         # The cells are a hair smaller than they could be, so that rounding cannot put strangers into one.
         self._side = radius / math.sqrt(len(columns)) * (1 - 1e-6)
-        self._grid = {f"at_{x}": f"floor({x} / {literal(self._side)})" for x in self._axes}
+        self._grid = {f"at_{x}": f"rint({x} / {literal(self._side)})" for x in self._axes}
 
         points = select(as_points(df, columns, key), "id", **{x: f"point[{n}]" for n, x in enumerate(self._axes)})
         points = select(points, "id", *self._axes, **self._grid)
@@ -61,7 +61,7 @@ class DensityScan:
 
     def _summarise(self, points: DataFrame, keys: Sequence[str], side: float) -> DataFrame:
         """Per cell: its name (the smallest key), rows, bounding box and the row nearest to its middle."""
-        off_centre = " + ".join(f"abs(pmod({x} / {literal(side)}, 1) - 0.5)" for x in self._axes)
+        off_centre = " + ".join(f"abs({x} / {literal(side)} - at_{x})" for x in self._axes)
         box = {f"{end}_{x}": f"{pick}({x})" for x in self._axes for end, pick in (("low", "min"), ("high", "max"))}
         witness = f"min_by(struct({', '.join(self._axes)}), {off_centre})"
         cells = aggregate(points, keys, cell="min(id)", n="count(*)", **box, witness=witness)
@@ -89,7 +89,9 @@ class DensityScan:
             return pairs.join(first, "a_cell").join(second, "b_cell")
         steps = [s for s in product(range(-2, 3), repeat=width) if sum(max(abs(d) - 1, 0) ** 2 for d in s) <= width]
         targets = {f"b_{name}": f"a_{name} + step[{axis}]" for axis, name in enumerate(self._grid)}
-        around = select(first.selectExpr("*", f"explode({literal(steps)}) AS step"), *first.columns, **targets)
+        # Very far from the origin, a step is lost in rounding and would lead to the same cell again.
+        moves = all_of(f"a_{name} + step[{axis}] - a_{name} = step[{axis}]" for axis, name in enumerate(self._grid))
+        around = select(first.selectExpr("*", f"explode({literal(steps)}) AS step").where(moves), *first.columns, **targets)
         return look_up(around, second, list(targets), 3 * self._n_cells, how="inner")
 
     @cached_property
@@ -131,7 +133,7 @@ class DensityScan:
         while n_doubtful:
             wanted = doubtful.selectExpr("explode(array(a_whole, b_whole)) AS part").distinct()
             parts = look_up(parts, wanted, ["part"], 2 * n_doubtful, how="left_semi")
-            grid = {name: f"floor({x} / {literal(side)})" for name, x in zip(self._grid, self._axes)}
+            grid = {name: f"rint({x} / {literal(side)})" for name, x in zip(self._grid, self._axes)}
             parts = select(parts, "id", *self._axes, whole="part", **grid)
             halves, n_halves = _stored(self._summarise(parts, ["whole", *grid], side))
             names = select(halves, "whole", *grid, part="cell")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from fitloom.cluster import ship_package
+from fitloom.cluster import settle_worker, ship_package
 from fitloom.errors import InputError
 from fitloom.functions.sql import array_of, as_double, quote
 
@@ -52,7 +52,12 @@ def to_ragged_lists(owners: np.ndarray, values: pa.Array, n_lists: int) -> pa.Ar
 def map_batches(df: DataFrame, function: Callable[[Iterator], Iterator], schema) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def apply(batches: Iterator) -> Iterator:
+        settle_worker()
+        return function(batches)
+
+    return df.mapInArrow(apply, schema)
 
 
 def batch_function(function: Callable[[pa.Array], pa.Array], argument: str, result_type: str) -> Column:
@@ -60,6 +65,7 @@ def batch_function(function: Callable[[pa.Array], pa.Array], argument: str, resu
     ship_package(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
+        settle_worker()
         return function(values)
 
     return F.arrow_udf(apply, result_type)(F.expr(argument))

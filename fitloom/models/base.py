@@ -160,7 +160,7 @@ class Predictor(Fitted):
     def scores(self, df: DataFrame) -> Column:
         native = all(is_numeric(df.schema[name]) for name in self.features) and self.scores_sql()
         if native:
-            return F.expr(native)
+            return F.expr(f"IF({all_of(is_usable(df.schema[name]) for name in self.features)}, {native}, NULL)")
         result_type = "double" if self.classes is None else "array<double>"
         return matrix_function(self.predict, vector_of(df, self.features), result_type)
 

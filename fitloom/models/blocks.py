@@ -1,8 +1,8 @@
 """Training rows cached on the executors as NumPy blocks, and sums over them.
 
-Iterative fits make up to hundreds of passes over the same rows. This is the only place where the library leaves
-the DataFrame API: a pass over a cached RDD needs neither planning nor conversion of rows, which halves its
-latency. Tasks keep no state and every cache can be rebuilt from its lineage, so losing an executor only costs time.
+Iterative fits make dozens of passes over the same rows. This is the only place where the library leaves
+the DataFrame API: a pass over a cached RDD needs neither planning nor conversion of rows. Tasks keep no state
+and every cache can be rebuilt from its lineage, so losing an executor only costs time.
 """
 
 import math
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from fitloom.cluster import parallelism
+from fitloom.cluster import parallelism, settle_worker
 from fitloom.functions.arrays import map_batches, to_matrix, to_vector, vector_of
 from fitloom.functions.randomness import random_bits
 from fitloom.functions.sql import as_double, quote, select
@@ -123,6 +123,7 @@ class Blocks:
         """``total`` for a measure that takes all blocks of a shard together."""
 
         def measure_shard(blocks):
+            settle_worker()
             blocks = list(blocks)
             return [measure(blocks)] if blocks else []
 
@@ -141,6 +142,7 @@ class Blocks:
         n_shards, n_lanes = self.n_shards, min(len(items), max(self._n_cores // self.n_shards, 1))
 
         def measure_lane(index, blocks):
+            settle_worker()
             (lane, shard), blocks = divmod(index, n_shards), list(blocks)
             for number in range(lane, len(items) if blocks else 0, n_lanes):
                 yield (number, shard), reduce(add, (measure(block, items[number]) for block in blocks))
@@ -149,7 +151,7 @@ class Blocks:
         sums, n_groups = lanes.mapPartitionsWithIndex(measure_lane), n_shards
         while n_groups > 1 and n_groups * n_bytes > MAX_LOCALLY_FINISHED_BYTES * min(n_groups, FAN_IN):
             n_groups = math.ceil(n_groups / FAN_IN)
-            regrouped = sums.map(lambda entry: ((entry[0][0], entry[0][1] // FAN_IN), entry[1]))
+            regrouped = sums.map(lambda entry, fan_in=FAN_IN: ((entry[0][0], entry[0][1] // fan_in), entry[1]))
             sums = regrouped.reduceByKey(add, min(len(items) * n_groups, 4 * self._n_cores))
         if n_groups == 1:
             finished = sums.map(lambda entry: (entry[0][0], finish(items[entry[0][0]], entry[1]))).collectAsMap()

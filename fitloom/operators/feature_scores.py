@@ -77,7 +77,8 @@ def _binned_information(df: DataFrame, features: Sequence[str], target: str, bin
     found = checked_statistics(df, columns, marks=f"percentile_approx({{x}}, {literal(levels)}, 2000)")
     if not found.n_rows:
         return np.zeros(len(features))
-    n_bins = int(np.clip(1.2 * found.n_rows ** (1 / 3), 2, MAX_INFORMATION_BINS))
+    # Against a few classes the joint table has far fewer cells, so the feature can afford twice the bins.
+    n_bins = int(np.clip((1.2 if bin_target else 2.4) * found.n_rows ** (1 / 3), 2, MAX_INFORMATION_BINS))
     edges = found.marks[:, np.linspace(0, len(levels) - 1, n_bins + 1).round().astype(int)]
     # A value on an edge stays in the bin below, unless it is the maximum, which then has a bin to itself.
     splits = [[-np.inf, *np.unique(np.minimum(np.nextafter(own[1:-1], np.inf), own[-1])).tolist(), np.inf] for own in edges]

@@ -29,7 +29,9 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
     One scan finds the hot keys; there are at most ``1 / HOT_SHARE`` of them.
     """
-    digest = f"xxhash64({', '.join(quoted(on))})"
+    # The hash depends on the type, so both sides take that of the rows.
+    keys = (f"try_cast({quote(name)} AS {rows.schema[name].dataType.simpleString()})" for name in on)
+    digest = f"xxhash64({', '.join(keys)})"
     hot = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_SHARE).first()[0]
     is_hot = f"{digest} IN ({', '.join(map(literal, hot))})" if hot else "false"
     n_salts = min(parallelism(rows.sparkSession), round(1 / HOT_SHARE))
