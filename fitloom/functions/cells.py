@@ -42,9 +42,8 @@ def text_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
 
 
 def is_finite(number: str) -> str:
-    """Neither null, NaN nor infinite. Written as a range, so that it is pushed into a Parquet scan."""
-    largest = sys.float_info.max
-    return f"({number} IS NOT NULL AND {number} >= {literal(-largest)} AND {number} <= {literal(largest)})"
+    """Neither null, NaN nor infinite. Spark orders NaN above infinity."""
+    return f"({number} IS NOT NULL AND abs(CAST({number} AS DOUBLE)) <= {literal(sys.float_info.max)})"
 
 
 def is_present(field: StructField, marks: Iterable[str] = ()) -> str:
@@ -53,7 +52,8 @@ def is_present(field: StructField, marks: Iterable[str] = ()) -> str:
     if is_floating(field):
         return is_finite(cell)
     if is_text(field) and marks:
-        return f"({cell} IS NOT NULL AND {cell} NOT IN ({', '.join(map(literal, marks))}))"
+        # An IN list is compiled entry by entry, which for a dozen columns gives a method too long for the JIT.
+        return f"({cell} IS NOT NULL AND NOT array_contains({literal(list(marks))}, {cell}))"
     return f"({cell} IS NOT NULL)"
 
 
@@ -95,5 +95,6 @@ def to_date(text: str) -> str:
 
 def recode(cell: str, replacements: Mapping, keep_others: bool = False) -> str:
     """Replace whole cells by a mapping. Other cells stay if ``keep_others``, and become null if not."""
-    branches = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in replacements.items())
-    return f"CASE {cell} {branches} ELSE {cell if keep_others else 'NULL'} END"
+    mapping = f"map_from_arrays({literal(list(replacements))}, {literal(list(replacements.values()))})"
+    recoded = f"try_element_at({mapping}, {cell})"
+    return f"IF(map_contains_key({mapping}, {cell}), {recoded}, {cell})" if keep_others else recoded

@@ -44,8 +44,7 @@ def random_letters(length: int, key: str, *seeds) -> str:
 def bootstrap_count(key: str, seed: int) -> str:
     """How many copies of the row one bootstrap resample holds."""
     draw = uniform(key, "bootstrap", seed)
-    branches = " ".join(f"WHEN {draw} < {literal(level)} THEN {n}" for n, level in enumerate(_BOOTSTRAP_LEVELS))
-    return f"CASE {branches} ELSE {len(_BOOTSTRAP_LEVELS)} END"
+    return f"(CAST(array_position(sort_array(array_append({literal(_BOOTSTRAP_LEVELS)}, {draw})), {draw}) AS INT) - 1)"
 
 
 def scramble(bits: np.ndarray) -> np.ndarray:

@@ -208,12 +208,9 @@ class HashedCounts(Fitted):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         others = _others(dataset, self.columns)
-        buckets = {f"_bucket_{slot}": self._bucket(name) for slot, name in enumerate(self.columns)}
-        counts = {
-            f"col_{number}": sum_of(f"CAST({bucket} <=> {number} AS INT)" for bucket in buckets)
-            for number in range(self.n_buckets)
-        }
-        return select(select(dataset, *others, **buckets), *others, **counts)
+        hashed = select(dataset, *others, _buckets=array_of(map(self._bucket, self.columns)))
+        counts = {f"col_{n}": f"size(_buckets) - size(array_remove(_buckets, {n}L))" for n in range(self.n_buckets)}
+        return select(hashed, *others, **counts)
 
 
 def polynomial_terms(columns: Sequence[str], degree: int) -> dict[str, str]:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fitloom.cluster import parallelism
 from fitloom.errors import InputError
 from fitloom.functions.arrays import map_batches, to_vector
 from fitloom.functions.sql import as_double
@@ -16,6 +17,8 @@ from fitloom.operators.validation import require_complete, require_numeric
 
 Summary = TypeVar("Summary")
 
+CORES_PER_MERGER = 16
+
 
 def _merged(summaries: Iterable) -> Iterator[pa.RecordBatch]:
     total = None
@@ -37,7 +40,10 @@ def summarise(df: DataFrame, values: Sequence[str], of_matrix: Callable[[np.ndar
 
     numbers = df.selectExpr(*(f"CAST({value} AS DOUBLE) AS v{slot}" for slot, value in enumerate(values)))
     partial = map_batches(numbers, summarise_rows, "summary BINARY")
-    total = map_batches(partial.repartition(1), merge_summaries, "summary BINARY").collect()
+    n_mergers = parallelism(df.sparkSession) // CORES_PER_MERGER
+    for n_tasks in (n_mergers, 1) if n_mergers > 1 else (1,):
+        partial = map_batches(partial.repartition(n_tasks), merge_summaries, "summary BINARY")
+    total = partial.collect()
     return pickle.loads(total[0].summary) if total else None
 
 

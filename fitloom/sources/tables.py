@@ -18,10 +18,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``load_table`` for work that is heavy per row: a table with fewer files than cores is dealt to all cores."""
+    """``load_table`` for work that is heavy per row: a table too small to occupy all cores is dealt to them."""
     table = load_table(spark, data_dir, name)
     cores = parallelism(spark)
-    return table if len(table.inputFiles()) >= cores else table.repartition(cores, quote(table.columns[0]))
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, quote(table.columns[0]))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from fitloom.functions.sql import aggregate, select
 from fitloom.operators.evaluation import is_scored, surprise
 from fitloom.sources.tables import small_table
 from fitloom.sources.workspace import Workspace
-from fitloom.streaming.sources import start
+from fitloom.streaming.sources import start, state_on_disk
 
 SCORE_SCHEMA = "score_id BIGINT, run_id BIGINT, actual_class INT, probabilities ARRAY<DOUBLE>"
 METRICS_TABLE = "run_metrics"
@@ -18,9 +18,9 @@ _METRICS_SCHEMA = "run_id BIGINT, n_rows BIGINT, n_correct BIGINT, accuracy DOUB
 def monitor_runs(scores: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
     """Update or insert the metrics of the runs that each batch touches; ``current_metrics`` reads them.
 
-    A copy of a case may come at any time, so the ids are remembered without a watermark; on a cluster, choose
-    Spark's RocksDB state store for them. Each batch appends a new version of its runs' rows. A batch that is
-    repeated after a failure appends the same version again, which changes nothing for a reader.
+    A copy of a case may come at any time, so the ids are remembered without a watermark, on disk. Each batch
+    appends a new version of its runs' rows. A batch that is repeated after a failure appends the same version
+    again, which changes nothing for a reader.
     """
     cases = select(
         scores.where(is_scored("actual_class", "probabilities")),
@@ -42,7 +42,9 @@ def monitor_runs(scores: DataFrame, workspace: Workspace, interval: str | None =
     def store(changed: DataFrame, batch: int) -> None:
         changed.selectExpr("*", f"{batch}L AS batch").write.parquet(workspace.path(METRICS_TABLE), mode="append")
 
-    return start(metrics.writeStream.outputMode("update").foreachBatch(store), workspace.path("checkpoint"), interval)
+    writer = metrics.writeStream.outputMode("update").foreachBatch(store)
+    with state_on_disk(scores.sparkSession):
+        return start(writer, workspace.path("checkpoint"), interval)
 
 
 def current_metrics(workspace: Workspace) -> DataFrame:
