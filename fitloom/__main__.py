@@ -52,7 +52,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     catalogue = ready_made_jobs()
     job = catalogue[require_choice("job", options.job, catalogue)]
     spark.conf.set(OUTPUT_SETTING, options.output)
-    return Workspace.fresh(spark, f"{options.job}_result").save(job(spark, options.input, **_settings(options.set)), "result")
+    result = job(spark, options.input, **_settings(options.set))
+    return Workspace.fresh(spark, f"{options.job}_result").save(result, "result")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -61,22 +62,26 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     steps = [PreparationStep(kind, mode, _settings(pairs)) for kind, mode, *pairs in options.step]
-    table, workspace = spark.read.parquet(options.input), Workspace(spark, options.output)
+    table = spark.read.parquet(options.input)
+    workspace = Workspace(spark, options.output)
     return prepare_table(table, options.name, options.target, steps, workspace, options.key).table
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    learner, workspace = LEARNERS[options.model](**_settings(options.set)), Workspace(spark, options.output)
+    learner = LEARNERS[options.model](**_settings(options.set))
+    workspace = Workspace(spark, options.output)
     holdout = Holdout(options.train_share, options.seed, options.validation_share, options.key)
     table = spark.read.parquet(options.input)
-    result = Experiment.of(table, options.features, options.target, not options.regression, holdout).run(learner, workspace)
+    experiment = Experiment.of(table, options.features, options.target, not options.regression, holdout)
+    result = experiment.run(learner, workspace)
     record_result(result, learner, options.model, workspace)
     return result.metrics
 
 
 def _automl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     budget = {"max_models": options.max_models, "max_seconds": options.max_seconds}
-    table, holdout = spark.read.parquet(options.input), Holdout(seed=options.seed, key=options.key)
+    table = spark.read.parquet(options.input)
+    holdout = Holdout(seed=options.seed, key=options.key)
     return automl(table, options.target, Workspace(spark, options.output), seed=options.seed, holdout=holdout, **budget)
 
 

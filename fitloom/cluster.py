@@ -1,10 +1,8 @@
 """What jobs need from the cluster: a shared folder, reliable checkpoints and this package on the executors."""
 
 import gc
-import io
 import tempfile
 import threading
-import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable
@@ -13,7 +11,7 @@ from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.errors import InputError
@@ -55,6 +53,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
+    stored = checkpoint(df)
+    return stored, stored.count()
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The file system and path objects through which Spark itself reaches ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -68,18 +71,13 @@ def ship_package(spark: SparkSession) -> None:
         package = Path(__file__).parent
         if context in _contexts_with_package or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        # Spark serves the archive from the application's own file area, and removes it with the application.
+        target = Path(SparkFiles.getRootDirectory()) / "outgoing" / "fitloom.zip"
+        target.parent.mkdir(parents=True, exist_ok=True)
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        target = f"{shared_folder(spark)}/fitloom-{uuid.uuid4().hex}.zip"
-        files, location = hadoop_path(spark, target)
-        stream = files.create(location, False)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
-        context.addPyFile(target)
+        context.addPyFile(str(target.resolve()))
         _contexts_with_package.add(context)
 
 

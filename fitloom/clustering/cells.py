@@ -1,0 +1,138 @@
+"""A grid whose cells are so small that the rows of one cell are all within a radius of each other.
+
+Tables of rows have an ``id`` and the coordinates ``x0, x1, ...``. Where two rows or cells stand side by side,
+their columns begin with ``a_`` and ``b_``.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import product
+
+from pyspark.sql import DataFrame
+
+from fitloom.cluster import checkpoint, counted_checkpoint
+from fitloom.functions.sql import aggregate, array_of, assign, literal, select
+from fitloom.operators.joins import look_up
+from fitloom.operators.neighbours import pairs_within
+from fitloom.operators.rows import append_rows
+
+MAX_GRID_AXES = 3
+MAX_DIRECT_ROWS = 64
+# The share by which cells are smaller, and search windows larger, than they could be, to absorb rounding.
+SLACK = 1e-6
+
+
+def prefixed(df: DataFrame, prefix: str) -> DataFrame:
+    return df.toDF(*(prefix + name for name in df.columns))
+
+
+@dataclass(frozen=True)
+class CellGrid:
+    width: int
+    radius: float
+
+    @property
+    def axes(self) -> list[str]:
+        return [f"x{axis}" for axis in range(self.width)]
+
+    @property
+    def places(self) -> list[str]:
+        return [f"at_{x}" for x in self.axes]
+
+    def side(self, level: int = 0) -> str:
+        """The side of a cell after ``level`` halvings."""
+        return literal(self.radius / math.sqrt(self.width) * (1 - SLACK) / 2**level)
+
+    def locate(self, rows: DataFrame, level: int = 0) -> DataFrame:
+        """Add the ``places`` of each row's cell."""
+        return assign(rows, {f"at_{x}": f"rint({x} / {self.side(level)})" for x in self.axes})
+
+    def cells_of(self, located: DataFrame, level: int = 0, within: Sequence[str] = ()) -> DataFrame:
+        """Per cell: its name ``cell`` (the smallest id), ``n`` rows, their box, and the one nearest its middle."""
+        off_centre = " + ".join(f"abs({x} / {self.side(level)} - at_{x})" for x in self.axes)
+        box = {f"{end}_{x}": f"{pick}({x})" for x in self.axes for end, pick in (("low", "min"), ("high", "max"))}
+        middle = {x: f"min_by({x}, {off_centre})" for x in self.axes}
+        return aggregate(located, [*within, *self.places], cell="min(id)", n="count(*)", **box, **middle)
+
+    def _within_radius(self, gap: str) -> str:
+        squares = (f"({gap}) * ({gap})".format(x=x) for x in self.axes)
+        return f"({' + '.join(squares)} <= {literal(self.radius * self.radius)})"
+
+    @property
+    def rows_touch(self) -> str:
+        return self._within_radius("a_{x} - b_{x}")
+
+    @property
+    def boxes_touch(self) -> str:
+        return self._within_radius("greatest(a_low_{x} - b_high_{x}, b_low_{x} - a_high_{x}, 0D)")
+
+    def neighbours(self, askers: DataFrame, n_askers: int, rows: DataFrame) -> DataFrame:
+        """Each asker ``a`` beside each of its neighbours ``b``. Askers must be few per cell; rows may crowd."""
+        first, second = prefixed(askers, "a_"), prefixed(rows, "b_")
+        if self.width > MAX_GRID_AXES:
+            points = {"point": array_of(self.axes), "radius": literal(self.radius * (1 + SLACK))}
+            pairs = pairs_within(select(rows, "id", **points), select(askers, "id", **points), self.width)
+            pairs = select(pairs, a_id="id", b_id="other")
+            return pairs.join(first, "a_id").join(second, "b_id").where(self.rows_touch)
+
+        # Blocks are as wide as a neighbourhood, so an asker has to look into two along each axis.
+        block = literal(2 * self.radius * (1 + SLACK))
+        for x in self.axes:
+            nearest = f"rint(a_{x} / {block} - 0.5)"
+            first = first.selectExpr("*", f"explode(array_distinct(array({nearest}, {nearest} + 1))) AS block_{x}")
+        blocks = {f"block_{x}": f"rint(b_{x} / {block})" for x in self.axes}
+        pairs = look_up(assign(second, blocks), first, list(blocks), n_askers * 2**self.width, how="inner")
+        return pairs.where(self.rows_touch)
+
+    def touching_boxes(self, cells: DataFrame) -> DataFrame:
+        """Every two different cells, once, whose boxes are within the radius."""
+        first, second = prefixed(cells, "a_"), prefixed(cells, "b_")
+        if self.width > MAX_GRID_AXES:
+            two_diagonals = literal(2.001 * math.sqrt(self.width))
+            corners = select(cells, id="cell", point=array_of(self.places), radius=two_diagonals)
+            pairs = select(pairs_within(corners, corners, self.width).where("id < other"), a_cell="id", b_cell="other")
+            return pairs.join(first, "a_cell").join(second, "b_cell").where(self.boxes_touch)
+        steps = [step for step in product(range(-2, 3), repeat=self.width) if step > (0,) * self.width]
+        targets = {f"b_{place}": f"a_{place} + step[{axis}]" for axis, place in enumerate(self.places)}
+        around = select(first.selectExpr("*", f"explode({literal(steps)}) AS step"), *first.columns, **targets)
+        return around.join(second, list(targets)).where(self.boxes_touch)
+
+    def holding_neighbours(self, pairs: DataFrame, n_pairs: int, rows: DataFrame) -> DataFrame:
+        """Those ``pairs`` of cells ``a`` and ``b`` in which two ``rows``, given with their ``cell``, are neighbours.
+
+        Parts of two cells are compared row by row once one of them is small. Larger parts are halved along every
+        axis, and only the halves that are neither clearly apart nor clearly linked are looked at again.
+        """
+        rows = select(rows, "id", *self.axes, part="cell")
+        pairs = select(pairs, "a", "b", a_whole="a", b_whole="b")
+        links, level = [], 0
+        while n_pairs:
+            wanted = pairs.selectExpr("explode(array(a_whole, b_whole)) AS part").distinct()
+            rows = look_up(rows, wanted, ["part"], 2 * n_pairs, how="left_semi").withColumnRenamed("part", "whole")
+            located = self.locate(rows, level)
+            parts, n_parts = counted_checkpoint(self.cells_of(located, level, within=["whole"]))
+            names = select(parts, "whole", *self.places, part="cell")
+            address = ["whole", *self.places]
+            rows = checkpoint(look_up(located, names, address, n_parts).drop(*address))
+
+            halves = pairs.join(prefixed(parts, "a_"), "a_whole").join(prefixed(parts, "b_"), "b_whole")
+            halves = select(
+                halves.where(self.boxes_touch),
+                "a",
+                "b",
+                a_part="IF(a_n <= b_n, a_cell, b_cell)",
+                b_part="IF(a_n <= b_n, b_cell, a_cell)",
+                is_small=f"least(a_n, b_n) <= {MAX_DIRECT_ROWS}",
+                is_linked=f"bool_or({self.rows_touch}) OVER (PARTITION BY a, b)",
+            )
+            halves = checkpoint(halves)
+            small = "is_small AND NOT is_linked"
+            large = "NOT is_small AND NOT is_linked"
+            n_small, n_pairs = halves.selectExpr(f"count_if({small})", f"count_if({large})").first()
+            askers = look_up(prefixed(rows, "a_"), halves.where(small), ["a_part"], n_small, how="inner")
+            compared = look_up(prefixed(rows, "b_"), askers, ["b_part"], n_small * MAX_DIRECT_ROWS, how="inner")
+            links += [halves.where("is_linked").select("a", "b"), compared.where(self.rows_touch).select("a", "b")]
+            pairs = select(halves.where(large), "a", "b", a_whole="a_part", b_whole="b_part")
+            level += 1
+        return append_rows(*links)

@@ -13,7 +13,7 @@ from fitloom.operators.validation import require_numeric
 from fitloom.sources.tables import small_table
 from fitloom.stages import Fitted
 
-MAX_NATIVE_TERMS = 300
+MAX_NATIVE_TERMS = 60
 DISTANCES_PER_CHUNK = 2**20
 
 
@@ -37,15 +37,22 @@ class Centres(Fitted):
 
     def with_centre(self, clustered: DataFrame) -> DataFrame:
         """Add the coordinates of each row's centre."""
-        return look_up(clustered, self.table(clustered.sparkSession), ["cluster_id"], len(self.centres), self.centres.nbytes)
+        table = self.table(clustered.sparkSession)
+        return look_up(clustered, table, ["cluster_id"], len(self.centres), self.centres.nbytes)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_numeric(dataset, self.columns)
-        centres = self.centres
-        if centres.size > MAX_NATIVE_TERMS:
-            labels = matrix_function(lambda x: nearest_centres(x, centres)[0], vector_of(dataset, self.columns), "bigint")
-            return dataset.withColumn("cluster_id", labels.cast("int"))
+    def _labels(self, x: np.ndarray) -> np.ndarray:
+        return nearest_centres(x, self.centres)[0].astype(np.int32)
+
+    def _label_sql(self) -> str:
         values = [as_double(name) for name in self.columns]
-        distances = array_of(sum_of(f"pow({x} - {literal(at)}, 2)" for x, at in zip(values, centre)) for centre in centres)
+        distances = array_of(
+            sum_of(f"pow({x} - {literal(at)}, 2)" for x, at in zip(values, centre)) for centre in self.centres
+        )
         nearest = f"CAST(array_position({distances}, array_min({distances})) - 1 AS INT)"
-        return assign(dataset, {"cluster_id": f"IF({all_of(map(is_finite, values))}, {nearest}, NULL)"})
+        return f"IF({all_of(map(is_finite, values))}, {nearest}, NULL)"
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_numeric(dataset, self.columns)
+        if self.centres.size <= MAX_NATIVE_TERMS:
+            return assign(dataset, {"cluster_id": self._label_sql()})
+        return dataset.withColumn("cluster_id", matrix_function(self._labels, vector_of(dataset, self.columns), "int"))

@@ -1,40 +1,28 @@
 """Exact density-based clusters (Ester and others, 1996) without listing the pairs of a dense region.
 
-Space is cut into cells whose diagonal is the radius, so the rows of one cell are all neighbours. A cell with
-enough rows is dense: its rows are core rows of one cluster, and nothing more is computed for them. Only the few
-rows of each sparse cell look at the cells around them. The denser the data, the less work there is per row.
+The rows of one grid cell are all neighbours. A cell with enough rows is dense: its rows are core rows of one
+cluster, and nothing more is computed for them. Only the few rows of each sparse cell look for their neighbours.
+The denser the data, the less work there is per row.
 """
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import product
 
 from pyspark.sql import DataFrame
 
-from fitloom.cluster import checkpoint
+from fitloom.cluster import checkpoint, counted_checkpoint, together
+from fitloom.clustering.cells import CellGrid
 from fitloom.errors import InputError
-from fitloom.functions.sql import aggregate, all_of, array_of, as_double, literal, select
+from fitloom.functions.sql import aggregate, select
 from fitloom.operators.components import connected_components
 from fitloom.operators.joins import look_up
-from fitloom.operators.neighbours import as_points, pairs_within
+from fitloom.operators.neighbours import as_points
 from fitloom.operators.ranking import number_rows
 from fitloom.operators.rows import append_rows
 from fitloom.operators.validation import require_complete
 from fitloom.stages import ROW_KEY
 
 NOISE = -1
-MAX_GRID_AXES = 3
-MAX_DIRECT_ROWS = 64
-
-
-def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
-    return df.toDF(*(prefix + name for name in df.columns))
-
-
-def _stored(df: DataFrame) -> tuple[DataFrame, int]:
-    stored = checkpoint(df)
-    return stored, stored.count()
 
 
 class DensityScan:
@@ -46,146 +34,63 @@ class DensityScan:
         if radius <= 0 or min_neighbours < 1:
             raise InputError("The radius and the number of neighbours must be positive")
         require_complete(df, columns)
-        self._df, self._key, self._min_neighbours = df, key, min_neighbours
-        self._axes = [f"x{axis}" for axis in range(len(columns))]
-        self._reach = literal(float(radius) * float(radius))
-        # The cells are a hair smaller than they could be, so that rounding cannot put strangers into one.
-        self._side = radius / math.sqrt(len(columns)) * (1 - 1e-6)
-        self._grid = {f"at_{x}": f"rint({x} / {literal(self._side)})" for x in self._axes}
-
-        points = select(as_points(df, columns, key), "id", **{x: f"point[{n}]" for n, x in enumerate(self._axes)})
-        points = select(points, "id", *self._axes, **self._grid)
-        self._cells, self._n_cells = _stored(self._summarise(points, list(self._grid), self._side))
-        names = select(self._cells, *self._grid, "cell", is_dense=f"n >= {min_neighbours}")
-        self._points = checkpoint(look_up(points, names, list(self._grid), self._n_cells, how="inner").drop(*self._grid))
-
-    def _summarise(self, points: DataFrame, keys: Sequence[str], side: float) -> DataFrame:
-        """Per cell: its name (the smallest key), rows, bounding box and the row nearest to its middle."""
-        off_centre = " + ".join(f"abs({x} / {literal(side)} - at_{x})" for x in self._axes)
-        box = {f"{end}_{x}": f"{pick}({x})" for x in self._axes for end, pick in (("low", "min"), ("high", "max"))}
-        witness = f"min_by(struct({', '.join(self._axes)}), {off_centre})"
-        cells = aggregate(points, keys, cell="min(id)", n="count(*)", **box, witness=witness)
-        return cells.selectExpr("*", "witness.*").drop("witness")
-
-    def _within_reach(self, template: str) -> str:
-        gaps = (template.format(x=x) for x in self._axes)
-        return f"({' + '.join(f'({gap}) * ({gap})' for gap in gaps)} <= {self._reach})"
-
-    @property
-    def _rows_touch(self) -> str:
-        return self._within_reach("a_{x} - b_{x}")
-
-    @property
-    def _boxes_touch(self) -> str:
-        return self._within_reach("greatest(a_low_{x} - b_high_{x}, b_low_{x} - a_high_{x}, 0D)")
-
-    def _cell_pairs(self) -> DataFrame:
-        """Every cell beside each cell that is close enough on the grid, itself included."""
-        first, second, width = _prefixed(self._cells, "a_"), _prefixed(self._cells, "b_"), len(self._axes)
-        if width > MAX_GRID_AXES:
-            radius = literal(2.001 * math.sqrt(width))
-            corners = select(self._cells, id="cell", point=array_of(map(as_double, self._grid)), radius=radius)
-            pairs = select(pairs_within(corners, corners, width), a_cell="id", b_cell="other")
-            return pairs.join(first, "a_cell").join(second, "b_cell")
-        steps = [s for s in product(range(-2, 3), repeat=width) if sum(max(abs(d) - 1, 0) ** 2 for d in s) <= width]
-        targets = {f"b_{name}": f"a_{name} + step[{axis}]" for axis, name in enumerate(self._grid)}
-        # Very far from the origin, a step is lost in rounding and would lead to the same cell again.
-        moves = all_of(f"a_{name} + step[{axis}] - a_{name} = step[{axis}]" for axis, name in enumerate(self._grid))
-        around = select(first.selectExpr("*", f"explode({literal(steps)}) AS step").where(moves), *first.columns, **targets)
-        return look_up(around, second, list(targets), 3 * self._n_cells, how="inner")
-
-    @cached_property
-    def _near(self) -> DataFrame:
-        """The cells ``a`` and ``b`` whose boxes are within reach, and whether their middle rows already are."""
-        pairs = self._cell_pairs().where(self._boxes_touch)
-        dense = {f"{end}_dense": f"{end}_n >= {self._min_neighbours}" for end in "ab"}
-        return checkpoint(select(pairs, a="a_cell", b="b_cell", **dense, is_linked=self._rows_touch))
+        self._df = df
+        self._key = key
+        self._min_neighbours = min_neighbours
+        self._grid = grid = CellGrid(len(columns), float(radius))
+
+        coordinates = {x: f"point[{axis}]" for axis, x in enumerate(grid.axes)}
+        located = grid.locate(select(as_points(df, columns, key), "id", **coordinates))
+        cells = checkpoint(grid.cells_of(located).selectExpr("*", f"n >= {min_neighbours} AS is_dense"))
+        self._n_cells, self._n_sparse = cells.selectExpr("count(*)", "coalesce(sum(IF(is_dense, 0, n)), 0)").first()
+        names = select(cells, *grid.places, "cell", "is_dense")
+        self._rows = checkpoint(look_up(located, names, grid.places, self._n_cells, how="inner").drop(*grid.places))
+        self._dense_cells = cells.where("is_dense")
+        self._dense_rows = self._rows.where("is_dense").drop("is_dense")
 
     @cached_property
-    def _sparse_rows(self) -> tuple[DataFrame, int]:
+    def _attached(self) -> DataFrame:
         """The rows of sparse cells that have a core neighbour: ``is_core``, and the ``core_cells`` they touch."""
-        askers = _prefixed(self._points.where("NOT is_dense"), "a_")
-        visits = select(self._near.where("NOT a_dense"), a_cell="a", b_cell="b")
-        probes, n_probes = _stored(askers.join(visits, "a_cell").drop("a_is_dense"))
-        pairs = look_up(_prefixed(self._points, "b_"), probes, ["b_cell"], n_probes, how="inner").where(self._rows_touch)
-        # All rows of a dense cell are alike from outside, so they are counted together.
-        pairs = select(pairs, "a_id", "a_cell", "b_cell", "b_is_dense", b_id="IF(b_is_dense, b_cell, b_id)")
-        contacts = checkpoint(aggregate(pairs, pairs.columns, n="count(*)"))
-
-        counts = aggregate(contacts, ["a_id"], n="sum(n)").where(f"n >= {self._min_neighbours}")
-        flagged = contacts.join(select(counts, b_id="a_id", b_is_core="true"), "b_id", "left")
-        rows = aggregate(
-            select(flagged, "n", id="a_id", cell="a_cell", core_cell="IF(b_is_dense OR b_is_core, b_cell, NULL)"),
-            ["id", "cell"],
-            is_core=f"sum(n) >= {self._min_neighbours}",
-            core_cells="collect_set(core_cell)",
-        )
-        return _stored(rows.where("size(core_cells) > 0"))
+        grid, columns = self._grid, self._dense_rows.columns
+        pairs = grid.neighbours(self._rows.where("NOT is_dense").drop("is_dense"), self._n_sparse, self._rows)
+        counted = aggregate(pairs, [f"a_{name}" for name in columns], is_core=f"count(*) >= {self._min_neighbours}")
+        sparse = checkpoint(counted.toDF(*columns, "is_core"))
 
-    def _touching(self, doubtful: DataFrame, n_doubtful: int) -> DataFrame:
-        """Those pairs of dense cells ``a`` and ``b`` that hold two neighbours.
+        cores = append_rows(self._dense_rows, sparse.where("is_core").drop("is_core"))
+        pairs = grid.neighbours(sparse, self._n_sparse, cores)
+        contacts = select(pairs, id="a_id", cell="a_cell", is_core="a_is_core", core_cell="b_cell")
+        return checkpoint(aggregate(contacts, ["id", "cell", "is_core"], core_cells="collect_set(core_cell)"))
 
-        Parts of the two cells are compared row by row once one of them is small. Larger parts are halved along
-        every axis, and only the halves that are neither clearly apart nor clearly linked are looked at again.
-        """
-        parts, links = select(self._points.where("is_dense"), "id", *self._axes, part="cell"), []
-        doubtful, side = select(doubtful, "a", "b", a_whole="a", b_whole="b"), self._side
-        while n_doubtful:
-            wanted = doubtful.selectExpr("explode(array(a_whole, b_whole)) AS part").distinct()
-            parts = look_up(parts, wanted, ["part"], 2 * n_doubtful, how="left_semi")
-            grid = {name: f"rint({x} / {literal(side)})" for name, x in zip(self._grid, self._axes)}
-            parts = select(parts, "id", *self._axes, whole="part", **grid)
-            halves, n_halves = _stored(self._summarise(parts, ["whole", *grid], side))
-            names = select(halves, "whole", *grid, part="cell")
-            parts = checkpoint(select(look_up(parts, names, ["whole", *grid], n_halves), "id", *self._axes, "part"))
-
-            pairs = doubtful.join(_prefixed(halves, "a_"), "a_whole").join(_prefixed(halves, "b_"), "b_whole")
-            pairs, n_pairs = _stored(
-                select(
-                    pairs.where(self._boxes_touch),
-                    "a",
-                    "b",
-                    a_part="IF(a_n <= b_n, a_cell, b_cell)",
-                    b_part="IF(a_n <= b_n, b_cell, a_cell)",
-                    is_small=f"least(a_n, b_n) <= {MAX_DIRECT_ROWS}",
-                    is_linked=self._rows_touch,
-                )
-            )
-            links.append(pairs.where("is_linked").select("a", "b"))
-            pairs = pairs.join(links[-1], ["a", "b"], "left_anti")
-            probes = look_up(_prefixed(parts, "a_"), pairs.where("is_small"), ["a_part"], n_pairs, how="inner")
-            compared = look_up(_prefixed(parts, "b_"), probes, ["b_part"], n_pairs * MAX_DIRECT_ROWS, how="inner")
-            links.append(compared.where(self._rows_touch).select("a", "b"))
-            doubtful, n_doubtful = _stored(select(pairs.where("NOT is_small"), "a", "b", a_whole="a_part", b_whole="b_part"))
-            side /= 2
-        return append_rows(*links).distinct()
+    def _dense_pairs(self) -> DataFrame:
+        """The dense cells ``a`` and ``b`` that may hold two neighbours, and whether their middle rows already are."""
+        pairs = self._grid.touching_boxes(self._dense_cells)
+        return checkpoint(select(pairs, a="a_cell", b="b_cell", is_linked=self._grid.rows_touch))
 
     def _with_component(self, df: DataFrame, components: DataFrame, cell: str, name: str) -> DataFrame:
-        """Add the component of a cell; a cell without links is its own."""
-        joined = look_up(df, select(components, **{cell: "node"}, _component="component"), [cell], self._n_cells)
+        """Add the component of a cell that occurs only a few times; a cell without links is its own."""
+        joined = df.join(select(components, **{cell: "node"}, _component="component"), cell, "left")
         return select(joined, *df.columns, **{name: f"coalesce(_component, {cell})"})
 
     def _components(self) -> DataFrame:
         """Connect cells by the links that are known, then examine only the dense pairs that are still apart."""
-        sparse_links = self._sparse_rows[0].where("is_core").selectExpr("cell AS a", "explode(core_cells) AS b")
-        dense_pairs = self._near.where("a_dense AND b_dense AND a < b")
-        known = checkpoint(connected_components(append_rows(sparse_links, dense_pairs.where("is_linked"))))
-        doubtful = dense_pairs.where("NOT is_linked").select("a", "b")
+        attached, pairs = together(self._df.sparkSession, lambda: self._attached, self._dense_pairs)
+        sparse_links = attached.where("is_core").selectExpr("cell AS a", "explode(core_cells) AS b")
+        known = checkpoint(connected_components(append_rows(sparse_links, pairs.where("is_linked"))))
+        doubtful = pairs.where("NOT is_linked").select("a", "b")
         for end in "ab":
             doubtful = self._with_component(doubtful, known, end, f"{end}_component")
-        doubtful, n_doubtful = _stored(doubtful.where("a_component != b_component"))
+        doubtful, n_doubtful = counted_checkpoint(doubtful.where("a_component != b_component"))
         if not n_doubtful:
             return known
-        links = append_rows(select(known, a="node", b="component"), self._touching(doubtful, n_doubtful))
-        return checkpoint(connected_components(links))
+        more_links = self._grid.holding_neighbours(doubtful, n_doubtful, self._dense_rows)
+        return checkpoint(connected_components(append_rows(select(known, a="node", b="component"), more_links)))
 
     def _onto_rows(self, labels: DataFrame, how: str) -> DataFrame:
         return self._df.join(labels.withColumnRenamed("id", self._key), self._key, how)
 
     def without_noise(self) -> DataFrame:
         """The core rows and their neighbours, with ``is_core``."""
-        dense = select(self._points.where("is_dense"), "id", is_core="true")
-        kept = append_rows(dense, self._sparse_rows[0].select("id", "is_core"))
+        kept = append_rows(select(self._dense_rows, "id", is_core="true"), self._attached.select("id", "is_core"))
         return select(self._onto_rows(kept, "inner"), *self._df.columns, "is_core")
 
     def clusters(self) -> DataFrame:
@@ -193,14 +98,19 @@ class DensityScan:
 
         Clusters are numbered by their smallest core key. Other rows take their lowest neighbouring cluster, or -1.
         """
-        sparse, dense_cells = self._sparse_rows[0], self._cells.where(f"n >= {self._min_neighbours}")
-        cores = append_rows(select(dense_cells, "cell", id="cell"), sparse.where("is_core").select("cell", "id"))
-        cores = self._with_component(aggregate(cores, ["cell"], id="min(id)"), self._components(), "cell", "component")
+        components = self._components()
+        cores = append_rows(select(self._dense_cells, "cell", id="cell"), self._attached.where("is_core"))
+        first_cores = aggregate(cores, ["cell"], id="min(id)")
+        cores = checkpoint(self._with_component(first_cores, components, "cell", "component"))
         numbers = number_rows(aggregate(cores, ["component"], first="min(id)"), ["first"], "cluster_id")
         of_cell = look_up(cores, numbers.rows, ["component"], numbers.sizes[0]).select("cell", "cluster_id")
 
-        dense = select(self._points.where("is_dense"), "id", "cell", is_core="true")
-        claims = append_rows(dense, select(sparse, "id", "is_core", cell="explode(IF(is_core, array(cell), core_cells))"))
-        labels = aggregate(look_up(claims, of_cell, ["cell"], self._n_cells), ["id"], _id="min(cluster_id)", _core="max(is_core)")
-        labelled = self._onto_rows(labels, "left")
-        return select(labelled, *self._df.columns, cluster_id=f"coalesce(_id, {NOISE})", is_core="coalesce(_core, false)")
+        claims = append_rows(
+            select(self._dense_rows, "id", "cell", is_core="true"),
+            select(self._attached, "id", "is_core", cell="explode(IF(is_core, array(cell), core_cells))"),
+        )
+        labels = look_up(claims, of_cell, ["cell"], self._n_cells)
+        labelled = self._onto_rows(aggregate(labels, ["id"], _id="min(cluster_id)", _core="max(is_core)"), "left")
+        return select(
+            labelled, *self._df.columns, cluster_id=f"coalesce(_id, {NOISE})", is_core="coalesce(_core, false)"
+        )

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from fitloom.clustering.centres import Centres, nearest_centres
 from fitloom.clustering.summary import GridSummary, grid_summary, sums_by
 from fitloom.errors import ConvergenceWarning, InputError
-from fitloom.models.base import MIN_SHARD_ROWS
-from fitloom.models.blocks import Blocks, shard_count
+from fitloom.models.blocks import Blocks, unlabelled_blocks
 from fitloom.stages import ROW_KEY, Step
 
 SUMMARY_CELLS_PER_CLUSTER = 200
@@ -35,6 +34,11 @@ class KMeansModel(Centres):
     sse: float
 
 
+class _Solution(NamedTuple):
+    centres: np.ndarray
+    sse: float
+
+
 class _Assignment(NamedTuple):
     """Sums over the rows nearest to each centre, and the row that is farthest from its own."""
 
@@ -46,7 +50,8 @@ class _Assignment(NamedTuple):
     @classmethod
     def of(cls, x: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> "_Assignment":
         labels, squares = nearest_centres(x, centres)
-        counts, sums = np.bincount(labels, weights, len(centres)), sums_by(labels, x * weights[:, None], len(centres))
+        counts = np.bincount(labels, weights, len(centres))
+        sums = sums_by(labels, x * weights[:, None], len(centres))
         return cls(counts, sums, float(weights @ squares), (squares.max(), tuple(x[squares.argmax()])))
 
     def merge(self, other: "_Assignment") -> "_Assignment":
@@ -75,35 +80,47 @@ def _best_start(summary: GridSummary, k: int, tolerance: float, rng: np.random.G
             squares = np.minimum(squares, ((points - chosen[-1]) ** 2).sum(axis=1))
         centres = np.array(chosen)
         for _ in range(MAX_PASSES):
-            found, before = _Assignment.of(points, weights, centres), centres
+            found = _Assignment.of(points, weights, centres)
+            before = centres
             centres = found.next_centres(k)
             if _has_settled(before, centres, tolerance):
                 break
-        runs.append((found.sse, centres))
-    return min(runs, key=lambda run: run[0])[1]
+        runs.append(_Solution(centres, found.sse))
+    return min(runs, key=lambda run: run.sse).centres
+
+
+def _assign_all_rows(blocks: Blocks, tried: list[np.ndarray]) -> list[_Assignment]:
+    """One pass for several sets of centres."""
+    return blocks.total(
+        lambda block: [_Assignment.of(block.x, np.ones(len(block.x)), centres) for centres in tried],
+        sum(centres.nbytes for centres in tried),
+        lambda first, second: list(map(_Assignment.merge, first, second)),
+    )
+
+
+def _outdone(settled: dict[int, _Solution]) -> dict[int, np.ndarray]:
+    """For each size that ended worse than a smaller one, that one's centres to go on from."""
+    restarts = {}
+    for k, own in settled.items():
+        best = min((solution for size, solution in settled.items() if size <= k), key=lambda solution: solution.sse)
+        if best.sse < own.sse:
+            restarts[k] = best.centres
+    return restarts
 
 
-def _refine(blocks: Blocks, moving: dict[int, np.ndarray], tolerance: float) -> dict[int, tuple[np.ndarray, _Assignment]]:
-    """Lloyd's steps on all rows. A size that ends worse than a smaller one goes on from that one's centres."""
+def _refine(blocks: Blocks, moving: dict[int, np.ndarray], tolerance: float) -> dict[int, _Solution]:
+    """Lloyd's steps on all rows, from the starting centres of each size."""
     settled = {}
-    for number in range(1, MAX_PASSES + 1):
-        assignments = blocks.total(
-            lambda block, tried=list(moving.values()): [_Assignment.of(block.x, np.ones(len(block.x)), c) for c in tried],
-            sum(centres.nbytes for centres in moving.values()),
-            lambda first, second: list(map(_Assignment.merge, first, second)),
-        )
-        for (k, centres), found in zip(list(moving.items()), assignments):
-            moving[k] = found.next_centres(k)
-            if _has_settled(centres, moving[k], tolerance) or number == MAX_PASSES:
-                settled[k] = centres, found
-                del moving[k]
-        if not moving and number < MAX_PASSES:
-            for k, (_, found) in settled.items():
-                centres, best = min((settled[size] for size in settled if size <= k), key=lambda entry: entry[1].sse)
-                if best.sse < found.sse:
-                    moving[k] = centres
-            if not moving:
-                return settled
+    for _ in range(MAX_PASSES):
+        tried, moving = moving, {}
+        for (k, centres), found in zip(tried.items(), _assign_all_rows(blocks, list(tried.values()))):
+            settled[k] = _Solution(centres, found.sse)
+            moved = found.next_centres(k)
+            if not _has_settled(centres, moved, tolerance):
+                moving[k] = moved
+        moving = moving or _outdone(settled)
+        if not moving:
+            return settled
     warnings.warn("K-means did not settle", ConvergenceWarning, stacklevel=2)
     return settled
 
@@ -119,11 +136,11 @@ def kmeans_models(
     offsets = summary.points - summary.weights @ summary.points / n_rows
     tolerance = max(TOLERANCE * np.sqrt(summary.weights @ (offsets**2).sum(axis=1) / n_rows), summary.unit)
     starts = {k: _best_start(summary, k, tolerance, np.random.default_rng([seed, k])) for k in sizes}
-    with Blocks.pack(df, columns, key, shard_count(df, n_rows, len(columns), MIN_SHARD_ROWS)) as blocks:
+    with unlabelled_blocks(df, columns, key, n_rows) as blocks:
         settled = _refine(blocks, starts, tolerance)
     return {
-        k: KMeansModel(list(columns), centres[np.lexsort(centres.T[::-1])], n_rows, found.sse)
-        for k, (centres, found) in sorted(settled.items())
+        k: KMeansModel(list(columns), centres[np.lexsort(centres.T[::-1])], n_rows, sse)
+        for k, (centres, sse) in sorted(settled.items())
     }
 
 

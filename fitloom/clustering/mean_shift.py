@@ -7,6 +7,7 @@ the bandwidth, and makes most of its way over a grid summary. The few distinct e
 import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,7 @@ from fitloom.clustering.summary import GridSummary, grid_summary
 from fitloom.errors import ConvergenceWarning, InputError
 from fitloom.functions.arrays import chunks, matrix_function, squared_distances, to_lists, to_matrix, vector_of
 from fitloom.functions.sql import aggregate, array_of, as_double, literal, select
-from fitloom.models.base import MIN_SHARD_ROWS
-from fitloom.models.blocks import Blocks, shard_count
+from fitloom.models.blocks import Block, Blocks, unlabelled_blocks
 from fitloom.operators.rows import sample_without_replacement
 from fitloom.sources.tables import collect_at_most
 from fitloom.stages import ROW_KEY, Step
@@ -29,7 +29,8 @@ BANDWIDTH_SAMPLE_ROWS = 8000
 MAX_PEAKS = 50_000
 MAX_MOVES = 300
 # A climb has arrived when it moves less than this share of the bandwidth.
-ARRIVED_ON_SUMMARY, ARRIVED = 1e-4, 2e-3
+ARRIVED_ON_SUMMARY = 1e-4
+ARRIVED = 2e-3
 
 
 @dataclass(eq=False)
@@ -46,9 +47,18 @@ def _window_sums(positions: np.ndarray, x: np.ndarray, weights: np.ndarray, band
     return sum((squared_distances(positions, x[rows]) <= bandwidth**2).astype(float) @ weighted[rows] for rows in parts)
 
 
+def _window_sums_of_all_rows(blocks: Blocks, bandwidth: float, positions: np.ndarray) -> np.ndarray:
+    def measure(block: Block) -> np.ndarray:
+        return _window_sums(positions, block.x, np.ones(len(block.x)), bandwidth)
+
+    return blocks.total(measure, 2 * positions.nbytes)
+
+
 def _climb(starts: np.ndarray, window_sums: Callable, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """Move each start to the mean of its window until it stays; return where it ends and its window's weight."""
-    positions, counts, moving = starts.copy(), np.zeros(len(starts)), np.arange(len(starts))
+    positions = starts.copy()
+    counts = np.zeros(len(starts))
+    moving = np.arange(len(starts))
     for _ in range(MAX_MOVES):
         sums = window_sums(positions[moving])
         counts[moving] = sums[:, 0]
@@ -90,13 +100,9 @@ class MeanShift(Step):
         if bandwidth <= summary.unit:
             raise InputError("The bandwidth must be positive; give one for a table of few distinct rows")
 
-        def window_sums(positions: np.ndarray) -> np.ndarray:
-            return blocks.total(lambda b: _window_sums(positions, b.x, np.ones(len(b.x)), bandwidth), 2 * positions.nbytes)
-
         starts = self._rough_peaks(dataset, summary, bandwidth)
-        n_shards = shard_count(dataset, n_rows, len(self.columns), MIN_SHARD_ROWS)
-        with Blocks.pack(dataset, self.columns, self.key, n_shards) as blocks:
-            peaks, counts = _climb(starts, window_sums, ARRIVED * bandwidth)
+        with unlabelled_blocks(dataset, self.columns, self.key, n_rows) as blocks:
+            peaks, counts = _climb(starts, partial(_window_sums_of_all_rows, blocks, bandwidth), ARRIVED * bandwidth)
         return MeanShiftModel(list(self.columns), _strongest_apart(peaks, counts, bandwidth), bandwidth)
 
     def _estimate_bandwidth(self, df: DataFrame, n_rows: int) -> float:
@@ -107,11 +113,13 @@ class MeanShift(Step):
 
         def reach(x: np.ndarray) -> np.ndarray:
             tables = (squared_distances(x[rows], sample) for rows in chunks(len(x), DISTANCES_PER_CHUNK // len(sample)))
-            return np.sqrt(np.concatenate([np.partition(table, place)[:, place].copy() for table in tables]))
+            squares = [np.sort(table.astype(np.float32))[:, place].astype(float) for table in tables]
+            return np.sqrt(np.concatenate(squares))
 
         spark = df.sparkSession
         probes = spark.createDataFrame(pa.table({"point": to_lists(sample)})).repartition(min(parallelism(spark), 32))
-        return probes.select(matrix_function(reach, "point", "double").alias("reach")).selectExpr("avg(reach)").first()[0]
+        reaches = probes.withColumn("reach", matrix_function(reach, "point", "double"))
+        return reaches.selectExpr("avg(reach)").first()[0]
 
     def _rough_peaks(self, df: DataFrame, summary: GridSummary, bandwidth: float) -> np.ndarray:
         def cell_means(points: DataFrame, side: float) -> DataFrame:
@@ -120,14 +128,13 @@ class MeanShift(Step):
             return aggregate(cells, ["cell"], point=array_of(f"avg({axis})" for axis in axes))
 
         def climb(starts: np.ndarray) -> np.ndarray:
-            def window_sums(positions: np.ndarray) -> np.ndarray:
-                return _window_sums(positions, summary.points, summary.weights, bandwidth)
-
-            return _climb(starts, window_sums, ARRIVED_ON_SUMMARY * bandwidth)[0]
+            on_summary = partial(_window_sums, x=summary.points, weights=summary.weights, bandwidth=bandwidth)
+            return _climb(starts, on_summary, ARRIVED_ON_SUMMARY * bandwidth)[0]
 
         starts = cell_means(select(df, point=array_of(map(as_double, self.columns))), bandwidth / 2)
         if summary.side <= bandwidth:
             spread = starts.repartition(parallelism(df.sparkSession))
-            starts = cell_means(spread.select(matrix_function(climb, "point", "array<double>").alias("point")), bandwidth / 16)
+            ends = spread.withColumn("point", matrix_function(climb, "point", "array<double>"))
+            starts = cell_means(ends, bandwidth / 16)
         found = collect_at_most(starts, MAX_PEAKS, "possible density peaks; use a wider bandwidth")
         return np.array(sorted(row.point for row in found))

@@ -46,7 +46,8 @@ class GridSummary:
         return places @ (scramble(axes.astype(np.uint64)) | np.uint64(1))
 
     def coarsened(self) -> "GridSummary":
-        low, high = self.n_doublings, (FINEST_BITS + 1) * len(self.origin)
+        low = self.n_doublings
+        high = (FINEST_BITS + 1) * len(self.origin)
         while low < high:
             middle = (low + high) // 2
             ordered = np.sort(self._cells(middle))
@@ -57,7 +58,8 @@ class GridSummary:
         return replace(self, points=means, weights=weights, n_doublings=low)
 
     def merge(self, other: "GridSummary") -> "GridSummary":
-        points, weights = np.vstack([self.points, other.points]), np.concatenate([self.weights, other.weights])
+        points = np.vstack([self.points, other.points])
+        weights = np.concatenate([self.weights, other.weights])
         n_doublings = max(self.n_doublings, other.n_doublings)
         return replace(self, points=points, weights=weights, n_doublings=n_doublings).coarsened()
 
@@ -67,6 +69,7 @@ def grid_summary(df: DataFrame, columns: Sequence[str], max_cells: int) -> GridS
     found = checked_statistics(df, columns, low="min({x})", high="max({x})")
     if not found.n_rows:
         raise InputError("There are no rows to cluster")
-    origin, unit = found.low, float((found.high - found.low).max() or 1.0) / 2**FINEST_BITS
+    origin = found.low
+    unit = float((found.high - found.low).max() or 1.0) / 2**FINEST_BITS
     values = [as_double(name) for name in columns]
     return summarise(df, values, lambda x: GridSummary(origin, unit, max_cells, x, np.ones(len(x))).coarsened())

@@ -6,18 +6,18 @@ result; otherwise a few early merges across borders are missed, which costs a li
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fitloom.cluster import checkpoint
+from fitloom.cluster import checkpoint, counted_checkpoint
 from fitloom.clustering.summary import sums_by
 from fitloom.errors import InputError
 from fitloom.functions.arrays import chunks, squared_distances, to_lists, to_matrix, to_vector
-from fitloom.functions.sql import aggregate, array_of, as_double, literal, select
+from fitloom.functions.sql import aggregate, array_of, as_double, assign, literal, select
 from fitloom.operators.components import smallest_connected
 from fitloom.operators.joins import look_up
 from fitloom.operators.neighbours import Tiling, as_points, pairs_within
@@ -27,7 +27,9 @@ from fitloom.stages import ROW_KEY
 
 TILE_CLUSTERS = 2048
 LAST_TILE_CLUSTERS = 4096
+MAX_REQUESTED_CLUSTERS = 1024
 SHRINKAGE = 16
+STALLED_SHARE = 0.9
 _STEP_SCHEMA = "id BIGINT, parent BIGINT, size DOUBLE, point ARRAY<DOUBLE>"
 
 
@@ -37,13 +39,17 @@ def _merges(centres: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndar
     Clusters that are each other's nearest can merge at once: no other merge brings a third one closer.
     """
     centres, sizes, alive = centres.copy(), sizes.copy(), np.arange(len(sizes))
-    nearest, costs, stale, merges = alive.copy(), np.zeros(len(sizes)), alive, [np.empty((0, 3))]
+    nearest = alive.copy()
+    costs = np.zeros(len(sizes))
+    stale = alive
+    merges = [np.empty((0, 3))]
     while len(alive) > 1:
         for rows in (stale[part] for part in chunks(len(stale), 128)):
             table = squared_distances(centres[rows], centres[alive])
             table /= 0.5 / sizes[rows, None] + 0.5 / sizes[alive]
             table[np.arange(len(rows)), alive.searchsorted(rows)] = np.inf
-            nearest[rows], costs[rows] = alive[table.argmin(axis=1)], table.min(axis=1)
+            nearest[rows] = alive[table.argmin(axis=1)]
+            costs[rows] = table.min(axis=1)
         close = alive[costs[alive] < threshold**2]
         if not len(close):
             break
@@ -53,7 +59,8 @@ def _merges(centres: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndar
         merges.append(np.column_stack([kept, gone, costs[kept]]))
         sizes[kept] += sizes[gone]
         centres[kept] += (centres[gone] - centres[kept]) * (sizes[gone] / sizes[kept])[:, None]
-        alive, changed = np.setdiff1d(alive, gone, assume_unique=True), np.concatenate([kept, gone])
+        alive = np.setdiff1d(alive, gone, assume_unique=True)
+        changed = np.concatenate([kept, gone])
         stale = alive[np.isin(nearest[alive], changed)]
     merges = np.vstack(merges)
     return merges[np.argsort(merges[:, 2], kind="stable"), :2].astype(np.intp)
@@ -62,7 +69,9 @@ def _merges(centres: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndar
 def _merge_tile(threshold: float, shrinkage: float, at_least: int, clusters: pa.Table) -> pa.Table:
     """Each cluster's ``parent``, named by its smallest key, with that parent's size and centre."""
     clusters = clusters.sort_by("id")
-    ids, sizes, centres = to_vector(clusters["id"]), to_vector(clusters["size"]), to_matrix(clusters["point"])
+    ids = to_vector(clusters["id"])
+    sizes = to_vector(clusters["size"])
+    centres = to_matrix(clusters["point"])
     n_merges = max(len(ids) - max(math.ceil(len(ids) / shrinkage), at_least), 0)
     roots = smallest_connected(len(ids), *_merges(centres, sizes, threshold)[:n_merges].T)
     totals = np.bincount(roots, sizes, len(ids))[roots]
@@ -70,7 +79,7 @@ def _merge_tile(threshold: float, shrinkage: float, at_least: int, clusters: pa.
     return pa.table({"id": ids, "parent": ids[roots], "size": totals, "point": to_lists(means)})
 
 
-def _merge_within_tiles(clusters: DataFrame, tiling: Tiling, merge_tile) -> DataFrame:
+def _merge_within_tiles(clusters: DataFrame, tiling: Tiling, merge_tile: Callable) -> DataFrame:
     def merge(tile: pa.Table) -> pa.Table:
         return merge_tile(tile)
 
@@ -78,14 +87,20 @@ def _merge_within_tiles(clusters: DataFrame, tiling: Tiling, merge_tile) -> Data
     return tiling.assign(clusters).repartition(n_tasks, "tile").groupBy("tile").applyInArrow(merge, _STEP_SCHEMA)
 
 
+def _close_pairs(clusters: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The ids ``low`` and ``high`` and the Ward distance ``cost`` of all clusters closer than the threshold."""
+    # The smaller of two such clusters, of size a, finds the other within threshold / sqrt(a).
+    askers = assign(clusters, {"radius": f"{literal(threshold)} / sqrt(size)"})
+    pairs = pairs_within(clusters, askers, width).where("id != other")
+    sized = pairs.join(select(clusters, "id", a="size"), "id").join(select(clusters, other="id", b="size"), "other")
+    cost = "distance * sqrt(2 * a * b / (a + b))"
+    costs = select(sized, low="least(id, other)", high="greatest(id, other)", cost=cost)
+    return costs.where(f"cost < {literal(threshold)}")
+
+
 def _merge_across_tiles(clusters: DataFrame, width: int, threshold: float) -> DataFrame:
     """Merge the clusters that are each other's nearest below the threshold, wherever they lie."""
-    # The smaller of two clusters, of size a, finds the other within threshold / sqrt(a).
-    askers = clusters.selectExpr("*", f"{literal(threshold)} / sqrt(size) AS radius")
-    pairs = pairs_within(clusters, askers, width).where("id != other")
-    pairs = pairs.join(select(clusters, "id", a="size"), "id").join(select(clusters, other="id", b="size"), "other")
-    close = pairs.selectExpr("*", "distance * sqrt(2 * a * b / (a + b)) AS cost").where(f"cost < {literal(threshold)}")
-    offers = select(close, "cost", low="least(id, other)", high="greatest(id, other)", member="explode(array(id, other))")
+    offers = assign(_close_pairs(clusters, width, threshold), {"member": "explode(array(low, high))"})
     choices = aggregate(offers, ["member"], best="min(struct(cost, low, high))").select("best.low", "best.high")
     mutual = select(aggregate(choices, ["low", "high"], n="count(*)").where("n = 2"), "low", id="high")
     members = select(clusters.join(mutual, "id", "left"), "id", "size", "point", parent="coalesce(low, id)")
@@ -94,41 +109,63 @@ def _merge_across_tiles(clusters: DataFrame, width: int, threshold: float) -> Da
     return select(members, "id", "parent", size=f"sum(size) {family}", point=mean)
 
 
+class _Hierarchy:
+    """The clusters so far, and each step that led to them from the distinct points."""
+
+    def __init__(self, points: DataFrame, width: int):
+        distinct = aggregate(points, ["point"], id="min(id)", size="CAST(count(*) AS DOUBLE)")
+        self.sites, self.n_sites = counted_checkpoint(distinct)
+        self._clusters, self._count = self.sites, self.n_sites
+        self._width, self._steps = width, []
+
+    def _take(self, step: DataFrame) -> float:
+        """Move on to the parents of a step, and return the share of the clusters that is left."""
+        step, before = checkpoint(step), self._count
+        self._clusters = step.where("id = parent").drop("parent")
+        self._count = self._clusters.count()
+        self._steps.append((step.select("id", "parent"), self._count))
+        return self._count / max(before, 1)
+
+    def _take_tile_by_tile(self, tile_clusters: int, merge_tile: Callable) -> float:
+        tiling = Tiling.learn(self._clusters, self._count, self._width, tile_clusters, seed=len(self._steps))
+        return self._take(_merge_within_tiles(self._clusters, tiling, merge_tile))
+
+    def merge(self, threshold: float, at_least: int) -> None:
+        while self._count > LAST_TILE_CLUSTERS:
+            shrinkage = min(2 * self._count / LAST_TILE_CLUSTERS, SHRINKAGE)
+            if self._take_tile_by_tile(TILE_CLUSTERS, partial(_merge_tile, threshold, shrinkage, 1)) > STALLED_SHARE:
+                break
+        if self._count <= LAST_TILE_CLUSTERS:
+            self._take_tile_by_tile(LAST_TILE_CLUSTERS, partial(_merge_tile, threshold, math.inf, at_least))
+            return
+        share_left = 0.0
+        while share_left < 1:
+            share_left = self._take(_merge_across_tiles(self._clusters, self._width, threshold))
+
+    def labelled_sites(self) -> DataFrame:
+        """Each distinct ``point`` with its ``cluster_id``, handed down from the last step to the first."""
+        labels = number_rows(self._clusters.select("id"), ["id"], "cluster_id").rows
+        for step, n_parents in reversed(self._steps):
+            labels = look_up(step, select(labels, "cluster_id", parent="id"), ["parent"], n_parents).drop("parent")
+        return select(self.sites.join(labels, "id"), "point", cluster_id="CAST(cluster_id AS INT)")
+
+
 def ward_clusters(
-    df: DataFrame, columns: Sequence[str], threshold: float | None = None, n_clusters: int | None = None, key: str = ROW_KEY
+    df: DataFrame,
+    columns: Sequence[str],
+    threshold: float | None = None,
+    n_clusters: int | None = None,
+    key: str = ROW_KEY,
 ) -> DataFrame:
     """Add ``cluster_id``, numbered by smallest key. Merging stops at a Ward distance or at a number of clusters."""
     if (threshold is None) == (n_clusters is None):
         raise InputError("Give either a distance threshold or a number of clusters")
-    if n_clusters is not None and not 1 <= n_clusters <= LAST_TILE_CLUSTERS // 4:
-        raise InputError(f"The number of clusters must be from 1 to {LAST_TILE_CLUSTERS // 4}; use a threshold for more")
+    if n_clusters is not None and not 1 <= n_clusters <= MAX_REQUESTED_CLUSTERS:
+        raise InputError(f"Ask for 1 to {MAX_REQUESTED_CLUSTERS} clusters, or give a threshold")
     require_complete(df, columns)
-    width, limit, points = len(columns), math.inf if threshold is None else float(threshold), as_points(df, columns, key)
-    sites = clusters = checkpoint(aggregate(points, ["point"], id="min(id)", size="CAST(count(*) AS DOUBLE)"))
-    counts, steps = [sites.count()], []
-
-    def take(step: DataFrame) -> DataFrame:
-        steps.append(checkpoint(step))
-        survivors = steps[-1].where("id = parent").drop("parent")
-        counts.append(survivors.count())
-        return survivors
-
-    while counts[-1] > LAST_TILE_CLUSTERS and (len(counts) == 1 or counts[-1] < 0.9 * counts[-2]):
-        shrinkage = min(max(2 * counts[-1] / LAST_TILE_CLUSTERS, 2), SHRINKAGE)
-        tiling = Tiling.learn(clusters, counts[-1], width, TILE_CLUSTERS, seed=len(steps))
-        clusters = take(_merge_within_tiles(clusters, tiling, partial(_merge_tile, limit, shrinkage, 1)))
-    if counts[-1] <= LAST_TILE_CLUSTERS:
-        whole = Tiling.learn(clusters, counts[-1], width, LAST_TILE_CLUSTERS)
-        clusters = take(_merge_within_tiles(clusters, whole, partial(_merge_tile, limit, math.inf, n_clusters or 1)))
-    else:
-        clusters = take(_merge_across_tiles(clusters, width, limit))
-        while counts[-1] < counts[-2]:
-            clusters = take(_merge_across_tiles(clusters, width, limit))
-
-    labels = number_rows(clusters.select("id"), ["id"], "cluster_id").rows
-    for step, n_parents in zip(reversed(steps), reversed(counts)):
-        parents = select(labels, "cluster_id", parent="id")
-        labels = look_up(step.select("id", "parent"), parents, ["parent"], n_parents).drop("parent")
-    of_site = select(sites.join(labels, "id"), _point="point", cluster_id="CAST(cluster_id AS INT)")
-    rows = select(df, *df.columns, _point=array_of(map(as_double, columns)))
-    return look_up(rows, of_site, ["_point"], counts[0], 8 * width * counts[0]).drop("_point")
+    hierarchy = _Hierarchy(as_points(df, columns, key), len(columns))
+    hierarchy.merge(math.inf if threshold is None else float(threshold), n_clusters or 1)
+
+    rows = assign(df, {"_point": array_of(map(as_double, columns))})
+    sites = hierarchy.labelled_sites().withColumnRenamed("point", "_point")
+    return look_up(rows, sites, ["_point"], hierarchy.n_sites, 8 * len(columns) * hierarchy.n_sites).drop("_point")

@@ -109,9 +109,9 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """All squared Euclidean distances by one matrix product: quick, but not exact in the last digits."""
     origin = others.mean(axis=0)
     points, others = points - origin, others - origin
-    squares = points @ (-2 * others.T)
-    squares += np.einsum("ij,ij->i", points, points)[:, None]
-    squares += np.einsum("ij,ij->i", others, others)
+    ours = np.column_stack([points, np.einsum("ij,ij->i", points, points), np.ones(len(points))])
+    theirs = np.column_stack([-2 * others, np.ones(len(others)), np.einsum("ij,ij->i", others, others)])
+    squares = ours @ theirs.T
     return np.maximum(squares, 0, out=squares)
 
 

@@ -44,6 +44,11 @@ def array_of(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def number_list(values: Iterable[float]) -> str:
+    """A long constant array of doubles. As one piece of text it parses far faster than entry by entry."""
+    return f"CAST(split('{' '.join(repr(float(value)) for value in values)}', ' ') AS ARRAY<DOUBLE>)"
+
+
 def _balanced(operator: str, terms: Sequence[str], empty: str) -> str:
     """Join terms as a balanced tree, since a chain of thousands overflows the analyzer's stack."""
     if len(terms) <= 1:

@@ -1,12 +1,14 @@
 """The basket jobs' results in DuckDB's SQL."""
 
-_ITEMS = "items AS (SELECT DISTINCT * FROM (SELECT basket_id, unnest(products) AS item FROM baskets) WHERE item IS NOT NULL)"
+_ITEMS = """items AS (
+    SELECT DISTINCT * FROM (SELECT basket_id, unnest(products) AS item FROM baskets) WHERE item IS NOT NULL)"""
 
 BASKET_INDICATORS = f"""
 WITH {_ITEMS},
 numbered AS (SELECT basket_id, (dense_rank() OVER (ORDER BY item) - 1)::INT AS number FROM items)
 SELECT basket_id, (SELECT count(DISTINCT item) FROM items)::INT AS width, coalesce(positions, []) AS positions
-FROM baskets LEFT JOIN (SELECT basket_id, list(number ORDER BY number) AS positions FROM numbered GROUP BY ALL) USING (basket_id)"""
+FROM baskets
+LEFT JOIN (SELECT basket_id, list(number ORDER BY number) AS positions FROM numbered GROUP BY ALL) USING (basket_id)"""
 
 
 def _itemsets(percent: int) -> str:
@@ -29,7 +31,8 @@ divisions AS (
            list_filter(w.itemset, lambda item: NOT list_contains(a.itemset, item)) AS consequent
     FROM itemsets w JOIN itemsets a ON len(a.itemset) < len(w.itemset) AND list_has_all(w.itemset, a.itemset)
     WHERE 100 * w.n >= {confidence_percent} * a.n)
-SELECT antecedent, consequent, n / total AS support, n / n_a AS confidence, n * total / (n_a * n_c) AS lift{more_columns}
+SELECT antecedent, consequent, n / total AS support, n / n_a AS confidence,
+       n * total / (n_a * n_c) AS lift{more_columns}
 FROM divisions JOIN (SELECT itemset AS consequent, n AS n_c FROM itemsets) USING (consequent)"""
 
 
@@ -40,5 +43,7 @@ COMMON_ITEMSETS = f"WITH {_itemsets(5)} SELECT itemset, n AS n_baskets, n / tota
 STAPLE_RULES = _rules(60, 70)
 
 LONG_TAIL_RULES = _rules(
-    1, 80, ", (n * total - n_a * n_c) / total / total AS leverage, (1 - n_c / total) / nullif(1 - n / n_a, 0) AS conviction"
+    1,
+    80,
+    ", (n * total - n_a * n_c) / total / total AS leverage, (1 - n_c / total) / nullif(1 - n / n_a, 0) AS conviction",
 )

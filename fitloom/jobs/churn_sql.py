@@ -6,7 +6,9 @@ from fitloom.jobs.datasets import SUBSCRIBER_CATEGORIES
 from fitloom.jobs.encoding_sql import INDICATOR_LISTS
 from fitloom.jobs.shared_sql import MARKS, SUBSCRIBER_COLUMNS, each, filled, finite, is_text, numeral
 
-_ENCODED = ", ".join(f"(dense_rank() OVER (ORDER BY {c}) - 1)::DOUBLE AS {c}" if is_text(c) else c for c in STAGED_COLUMNS)
+_ENCODED = ", ".join(
+    f"(dense_rank() OVER (ORDER BY {c}) - 1)::DOUBLE AS {c}" if is_text(c) else c for c in STAGED_COLUMNS
+)
 _STANDARDISED = "coalesce(({c} - avg({c}) OVER ()) / nullif(stddev_pop({c}) OVER (), 0), 0) AS {c}"
 
 STAGED_SUBSCRIBERS = f"""

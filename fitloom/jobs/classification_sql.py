@@ -13,7 +13,8 @@ complete AS (
     SELECT * REPLACE (coalesce(x, median(x) FILTER (trains) OVER (PARTITION BY feature)) AS x)
     FROM ({cells_of("used", "0 AS model, row_id, label, trains", PATIENT_FEATURES)})),
 cells AS (
-    SELECT * REPLACE ((x - avg(x) FILTER (trains) OVER own) / coalesce(nullif(stddev_pop(x) FILTER (trains) OVER own, 0), 1) AS x)
+    SELECT * REPLACE ((x - avg(x) FILTER (trains) OVER own)
+                      / coalesce(nullif(stddev_pop(x) FILTER (trains) OVER own, 0), 1) AS x)
     FROM complete WINDOW own AS (PARTITION BY feature)),
 kept AS (SELECT * FROM ({anova_scores("SELECT * FROM cells WHERE trains")}) QUALIFY {is_among_best(10)}),
 fitted AS (SELECT * FROM cells SEMI JOIN kept USING (feature) WHERE trains),
@@ -24,7 +25,8 @@ counts AS (
            count(*) FILTER (label = 0 AND prediction = 0) AS tn, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
            count(*) FILTER (label = 1 AND prediction = 0) AS fn, count(*) FILTER (label = 1 AND prediction = 1) AS tp
     FROM posteriors JOIN used USING (row_id))
-SELECT (SELECT list(feature ORDER BY place) FROM kept) AS features, (SELECT count(*) FROM used WHERE trains) AS n_train, *,
+SELECT (SELECT list(feature ORDER BY place) FROM kept) AS features,
+       (SELECT count(*) FROM used WHERE trains) AS n_train, *,
        (tp + tn) / greatest(n_test, 1) AS accuracy, tp / greatest(tp + fp, 1) AS precision_score,
        tp / greatest(tp + fn, 1) AS recall_score, 2 * tp / greatest(2 * tp + fp + fn, 1) AS f1_score
 FROM counts"""
@@ -48,4 +50,5 @@ winners AS (
     SELECT row_id, actual, prediction, count(*) / sum(count(*)) OVER (PARTITION BY row_id) AS probability
     FROM nearest GROUP BY row_id, actual, prediction
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY count(*) DESC, prediction) = 1)
-SELECT winners.*, word AS species_name FROM winners LEFT JOIN word_lists ON list_name = 'species' AND code = prediction"""
+SELECT winners.*, word AS species_name
+FROM winners LEFT JOIN word_lists ON list_name = 'species' AND code = prediction"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.cells import PLACEHOLDER_MARKS, is_present, recode
-from fitloom.functions.sql import assign, select, sum_of
+from fitloom.functions.sql import select, sum_of
 from fitloom.jobs.datasets import SUBSCRIBER_FLAGS, with_sale_month
 from fitloom.operators.conversion import parse_numbers
 from fitloom.operators.imputation import ConstantImputer, DropIncomplete, FillRandomly, Imputer, missing_as_null
@@ -46,7 +46,8 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_most_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every column of the sales with its commonest value, which keeps all column types."""
-    sales, workspace = load_table(spark, data_dir, "house_sales"), Workspace.fresh(spark, "impute_most_frequent")
+    sales = load_table(spark, data_dir, "house_sales")
+    workspace = Workspace.fresh(spark, "impute_most_frequent")
     return apply_and_save(Imputer(_content(sales), "most_frequent"), sales, "house_sales_most_frequent", workspace)
 
 
@@ -55,13 +56,16 @@ def impute_random(spark: SparkSession, data_dir: str, low: float = 0.0, high: fl
     columns = ["tenure", "monthly_charges", "contract_term", "payment_method"]
     subscribers = load_table(spark, data_dir, "subscribers")
     gaps = sum_of(f"CAST(NOT {is_present(subscribers.schema[name], PLACEHOLDER_MARKS)} AS INT)" for name in columns)
-    filled = FillRandomly(columns, low, high, seed=seed).transform(select(subscribers, ROW_KEY, *columns, n_filled=gaps))
+    filled = FillRandomly(columns, low, high, seed=seed).transform(
+        select(subscribers, ROW_KEY, *columns, n_filled=gaps)
+    )
     return Workspace.fresh(spark, "impute_random").save(filled, "subscribers_random_values")
 
 
 def impute_fixed(spark: SparkSession, data_dir: str, value: str = "0") -> DataFrame:
     """Fill every missing subscriber cell with one constant, as a number or as text according to its column."""
-    subscribers, workspace = load_table(spark, data_dir, "subscribers"), Workspace.fresh(spark, "impute_fixed")
+    subscribers = load_table(spark, data_dir, "subscribers")
+    workspace = Workspace.fresh(spark, "impute_fixed")
     imputer = ConstantImputer(_content(subscribers), value)
     return apply_and_save(imputer, subscribers, "subscribers_fixed_value", workspace)
 

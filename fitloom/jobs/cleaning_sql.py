@@ -15,7 +15,8 @@ ZERO_FILLED = f"""
 SELECT row_id, {", ".join(f"coalesce({present(c)}, {"'0'" if is_text(c) else 0}) AS {c}" for c in SUBSCRIBER_COLUMNS)}
 FROM subscribers"""
 
-COMPLETE_SUBSCRIBERS = f"SELECT * FROM subscribers WHERE {each('{c} IS NOT NULL', map(present, SUBSCRIBER_COLUMNS), ' AND ')}"
+COMPLETE_SUBSCRIBERS = f"""
+SELECT * FROM subscribers WHERE {each("{c} IS NOT NULL", map(present, SUBSCRIBER_COLUMNS), " AND ")}"""
 
 DISTINCT_SALES = f"""
 SELECT min(row_id) AS row_id,

@@ -1,5 +1,7 @@
 """Jobs that group flowers by their measurements and houses by their place."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.clustering import ward
@@ -8,7 +10,7 @@ from fitloom.clustering.density import DensityScan
 from fitloom.clustering.kmeans import KMeans, kmeans_models
 from fitloom.clustering.mean_shift import MeanShift
 from fitloom.functions.sql import assign, literal
-from fitloom.jobs.datasets import FLOWER_MEASUREMENTS, load_complete
+from fitloom.jobs.datasets import FLOWER_MEASUREMENTS, HOUSE_PLACE, load_complete
 from fitloom.operators.scaling import LinearScaler
 from fitloom.sources.tables import small_table
 from fitloom.sources.workspace import Workspace
@@ -49,15 +51,23 @@ def mean_shift_clusters(spark: SparkSession, data_dir: str, bandwidth: float | N
     return assign(clustered, {"bandwidth": literal(model.bandwidth)})
 
 
-def dbscan_clusters(spark: SparkSession, data_dir: str, radius: float = 0.5, min_neighbours: int = 5) -> DataFrame:
+def dbscan_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = HOUSE_PLACE,
+    radius: float = 0.5,
+    min_neighbours: int = 5,
+) -> DataFrame:
     """Find the settlements on the map of sales, whatever their shape, and mark lone houses as noise."""
-    places = load_complete(spark, data_dir, "house_sales", ["x_km", "y_km"])
-    clustered = DensityScan(places, ["x_km", "y_km"], radius, min_neighbours).clusters()
+    places = load_complete(spark, data_dir, "house_sales", columns)
+    clustered = DensityScan(places, columns, radius, min_neighbours).clusters()
     saved = Workspace.fresh(spark, "dbscan_clusters").save(clustered, "house_sales_clustered")
     return saved.select(ROW_KEY, "cluster_id", "is_core")
 
 
-def ward_clusters(spark: SparkSession, data_dir: str, threshold: float = 10.0, n_clusters: int | None = None) -> DataFrame:
+def ward_clusters(
+    spark: SparkSession, data_dir: str, threshold: float = 10.0, n_clusters: int | None = None
+) -> DataFrame:
     """Merge the flowers by Ward linkage up to a distance, or down to ``n_clusters`` if that is given."""
     flowers = load_complete(spark, data_dir, "flowers", FLOWER_MEASUREMENTS)
     clustered = ward.ward_clusters(flowers, FLOWER_MEASUREMENTS, None if n_clusters else threshold, n_clusters)

@@ -17,6 +17,7 @@ HOUSE_FEATURES = (
     "bedrooms", "bathrooms", "area", "area_above", "lot_area", "floors", "waterfront", "grade", "age", "dwellings",
     "x_km", "y_km",
 )
+HOUSE_PLACE = ("x_km", "y_km")
 PATIENT_FEATURES = (
     "age", "anaemia", "creatinine_phosphokinase", "diabetes", "ejection_fraction", "high_blood_pressure",
     "platelets", "serum_creatinine", "serum_sodium", "sex", "smoking", "followup_days",

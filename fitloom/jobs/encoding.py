@@ -26,13 +26,15 @@ def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank only the subscribers' categories, and leave their tenure as it is."""
     subscribers = select(load_table(spark, data_dir, "subscribers"), ROW_KEY, "tenure", *SUBSCRIBER_CATEGORIES)
-    encoder, workspace = LabelEncoder(SUBSCRIBER_CATEGORIES, ordinal=True), Workspace.fresh(spark, "encode_ordinal")
+    encoder = LabelEncoder(SUBSCRIBER_CATEGORIES, ordinal=True)
+    workspace = Workspace.fresh(spark, "encode_ordinal")
     return apply_and_save(encoder, subscribers, "subscribers_ordinal_encoding", workspace)
 
 
 def encode_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand sale dates and postcodes, which have thousands of levels, into sparse indicators."""
-    sales, workspace = load_table(spark, data_dir, "house_sales"), Workspace.fresh(spark, "encode_one_hot")
+    sales = load_table(spark, data_dir, "house_sales")
+    workspace = Workspace.fresh(spark, "encode_one_hot")
     indicators = OneHotEncoder(["sale_date", "postcode"]).fit(sales)
     encoded, _ = together(
         spark,
@@ -45,7 +47,8 @@ def encode_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the subscribers' categories a 0/1 column per level but the first, as a linear model needs them."""
     subscribers = select(load_table(spark, data_dir, "subscribers"), ROW_KEY, *SUBSCRIBER_CATEGORIES)
-    cleaned, workspace = missing_as_null(subscribers, SUBSCRIBER_CATEGORIES), Workspace.fresh(spark, "encode_dummies")
+    cleaned = missing_as_null(subscribers, SUBSCRIBER_CATEGORIES)
+    workspace = Workspace.fresh(spark, "encode_dummies")
     encoder = DummyEncoder(SUBSCRIBER_CATEGORIES, drop_first=True)
     encoded = apply_and_save(encoder, cleaned, "subscribers_dummy_encoding", workspace)
     return select(encoded, ROW_KEY, dummies=f"CAST({array_of(map(quote, encoded.columns[1:]))} AS ARRAY<INT>)")
@@ -53,11 +56,14 @@ def encode_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_base_n(spark: SparkSession, data_dir: str, base: int = 2) -> DataFrame:
     """Store postcodes as a few digit columns, and show each code in base 2 and base 5."""
-    sales, workspace = load_table(spark, data_dir, "house_sales"), Workspace.fresh(spark, "encode_base_n")
+    sales = load_table(spark, data_dir, "house_sales")
+    workspace = Workspace.fresh(spark, "encode_base_n")
     encoding = BaseNEncoder(["postcode"], base).fit(sales)
     encoded = apply_and_save(encoding, sales, "house_sales_base_n_encoding", workspace)
     stored = [name for name in encoded.columns if name.startswith("postcode_")]
-    coded = select(encoded, ROW_KEY, code=sum_of(f"{name} * {base**place}L" for place, name in enumerate(reversed(stored))))
+    coded = select(
+        encoded, ROW_KEY, code=sum_of(f"{name} * {base**place}L" for place, name in enumerate(reversed(stored)))
+    )
     largest = encoding.dictionary.size("postcode")
     binary, base5 = (array_of(digits("code", largest, shown)) for shown in (2, 5))
     return select(coded, ROW_KEY, "code", binary_digits=binary, base5_digits=base5)

@@ -9,7 +9,8 @@ RANKED_SALES = f"""
 SELECT row_id, {each(_RANK + " AS {c}", ["sale_date", "price", "x_km", "postcode"])}
 FROM house_sales WHERE isfinite(price) AND isfinite(x_km)"""
 
-RANKED_CATEGORIES = f"SELECT {each(f'({_RANK})::DOUBLE AS {{c}}', SUBSCRIBER_CATEGORIES)}, row_id, tenure FROM subscribers"
+RANKED_CATEGORIES = f"""
+SELECT {each(f"({_RANK})::DOUBLE AS {{c}}", SUBSCRIBER_CATEGORIES)}, row_id, tenure FROM subscribers"""
 
 SPARSE_INDICATORS = f"""
 SELECT row_id, (max(sale_date_rank) OVER () + max(postcode_rank) OVER () + 2)::INT AS width,
@@ -17,7 +18,9 @@ SELECT row_id, (max(sale_date_rank) OVER () + max(postcode_rank) OVER () + 2)::I
        ['sale_date_' || coalesce(sale_date, 'nan'), 'postcode_' || coalesce(postcode, 'nan')] AS indicator_names
 FROM (SELECT *, {each(_RANK + " AS {c}_rank", ["sale_date", "postcode"])} FROM house_sales)"""
 
-_LEVELS = each(f"list_sort(list(DISTINCT {{c}}) FILTER ({{c}} NOT IN {MARKS}))[2:] AS {{c}}_levels", SUBSCRIBER_CATEGORIES)
+_LEVELS = each(
+    f"list_sort(list(DISTINCT {{c}}) FILTER ({{c}} NOT IN {MARKS}))[2:] AS {{c}}_levels", SUBSCRIBER_CATEGORIES
+)
 INDICATOR_LISTS = each(
     "list_transform({c}_levels, lambda level: (level IS NOT DISTINCT FROM {c})::INT)", SUBSCRIBER_CATEGORIES, " || "
 )
@@ -32,7 +35,8 @@ def _digits(base: int) -> str:
 
 POSTCODE_DIGITS = f"""
 WITH firsts AS (SELECT row_id, min(row_id) OVER (PARTITION BY postcode) AS first_seen FROM house_sales),
-codes AS (SELECT row_id, dense_rank() OVER (ORDER BY first_seen) AS code, count(DISTINCT first_seen) OVER () AS k FROM firsts)
+codes AS (SELECT row_id, dense_rank() OVER (ORDER BY first_seen) AS code, count(DISTINCT first_seen) OVER () AS k
+          FROM firsts)
 SELECT row_id, code, {_digits(2)} AS binary_digits, {_digits(5)} AS base5_digits FROM codes"""
 
 HASHED_COUNTS = f"""

@@ -56,22 +56,27 @@ against_rest AS (
 ranked AS (
     SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank, avg(positive::INT) OVER falling AS precision
     FROM against_rest
-    WINDOW rising AS (PARTITION BY run_id, label ORDER BY score), falling AS (PARTITION BY run_id, label ORDER BY score DESC)),
+    WINDOW rising AS (PARTITION BY run_id, label ORDER BY score),
+           falling AS (PARTITION BY run_id, label ORDER BY score DESC)),
 areas AS (
     SELECT run_id, label, avg(precision) FILTER (positive) AS average_precision,
-           (avg(mid_rank) FILTER (positive) - (count(*) FILTER (positive) + 1) / 2) / count(*) FILTER (NOT positive) AS roc_auc
+           (avg(mid_rank) FILTER (positive) - (count(*) FILTER (positive) + 1) / 2)
+           / count(*) FILTER (NOT positive) AS roc_auc
     FROM ranked GROUP BY run_id, label),
 curves AS (
-    SELECT run_id, {each(_HEADLINE + " AS {c}", ["roc_auc", "average_precision"])} FROM areas s GROUP BY run_id HAVING count(*) > 1),
+    SELECT run_id, {each(_HEADLINE + " AS {c}", ["roc_auc", "average_precision"])}
+    FROM areas s GROUP BY run_id HAVING count(*) > 1),
 losses AS (
-    SELECT run_id, count(*) AS n_rows, if(count(DISTINCT actual) > 1, avg({CASE_LOSS}), NULL) AS log_loss FROM cases GROUP BY run_id)
+    SELECT run_id, count(*) AS n_rows, if(count(DISTINCT actual) > 1, avg({CASE_LOSS}), NULL) AS log_loss
+    FROM cases GROUP BY run_id)
 SELECT * FROM losses LEFT JOIN curves USING (run_id)"""
 
 REGRESSION_METRICS = """
 WITH cases AS (
     SELECT DISTINCT score_id, run_id, actual_value AS y, estimate, actual_value - estimate AS e
     FROM holdout_scores WHERE isfinite(actual_value) AND isfinite(estimate)),
-logged AS (SELECT *, CASE WHEN least(y, estimate) > -1 THEN pow(ln(1 + y) - ln(1 + estimate), 2) END AS square FROM cases)
+logged AS (SELECT *, CASE WHEN least(y, estimate) > -1 THEN pow(ln(1 + y) - ln(1 + estimate), 2) END AS square
+           FROM cases)
 SELECT run_id, count(*) AS n_rows, avg(e * e) AS mse, sqrt(mse) AS rmse, avg(abs(e)) AS mae, avg(e) AS mean_error,
        median(abs(e)) AS median_absolute_error,
        CASE WHEN min(y) < max(y) THEN 1 - mse / var_pop(y) END AS r2,

@@ -1,4 +1,4 @@
-"""What the exports and the database round trip must give back, in DuckDB's SQL."""
+"""What the exported files and the database table must give back, in DuckDB's SQL."""
 
 EXPORTED_ARTICLES = "SELECT row_id, nullif(title, '') AS title, nullif(body, '') AS body, label FROM articles"
 

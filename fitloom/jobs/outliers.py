@@ -1,10 +1,12 @@
 """Jobs that remove or clip unusual house sales."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.clustering.density import DensityScan
 from fitloom.functions.sql import assign, literal
-from fitloom.jobs.datasets import load_complete
+from fitloom.jobs.datasets import HOUSE_PLACE, load_complete
 from fitloom.operators.isolation import IsolationForest
 from fitloom.plans.preparation import MODES, apply_and_save
 from fitloom.sources.workspace import Workspace
@@ -14,7 +16,8 @@ JUDGED_COLUMNS = ("price", "bedrooms", "area", "lot_area", "age")
 
 
 def _apply_rule(spark: SparkSession, data_dir: str, job: str, mode: str) -> DataFrame:
-    sales, rule = load_complete(spark, data_dir, "house_sales", JUDGED_COLUMNS), MODES["outliers"][mode](JUDGED_COLUMNS)
+    sales = load_complete(spark, data_dir, "house_sales", JUDGED_COLUMNS)
+    rule = MODES["outliers"][mode](JUDGED_COLUMNS)
     return apply_and_save(rule, sales, f"house_sales_{mode}", Workspace.fresh(spark, job))
 
 
@@ -48,14 +51,22 @@ def outlier_pca_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     return _apply_rule(spark, data_dir, "outlier_pca_residual", "pca_residual")
 
 
-def outlier_density(spark: SparkSession, data_dir: str, radius: float = 0.4, min_neighbours: int = 5) -> DataFrame:
+def outlier_density(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = HOUSE_PLACE,
+    radius: float = 0.4,
+    min_neighbours: int = 5,
+) -> DataFrame:
     """Remove sales that lie in no dense neighbourhood on the map."""
-    places = load_complete(spark, data_dir, "house_sales", ["x_km", "y_km"])
-    kept = DensityScan(places, ["x_km", "y_km"], radius, min_neighbours).without_noise()
+    places = load_complete(spark, data_dir, "house_sales", columns)
+    kept = DensityScan(places, columns, radius, min_neighbours).without_noise()
     return Workspace.fresh(spark, "outlier_density").save(kept, "house_sales_dbscan")
 
 
-def outlier_isolation_forest(spark: SparkSession, data_dir: str, contamination: float = 0.05, seed: int = 0) -> DataFrame:
+def outlier_isolation_forest(
+    spark: SparkSession, data_dir: str, contamination: float = 0.05, seed: int = 0
+) -> DataFrame:
     """Score how easily each sale is isolated, flag the most isolated ones and save the rest."""
     sales = load_complete(spark, data_dir, "house_sales", JUDGED_COLUMNS)
     forest, scored = IsolationForest(JUDGED_COLUMNS, contamination, seed=seed).fit_and_score(sales)

@@ -16,7 +16,9 @@ WITHIN_THREE_DEVIATIONS = _kept("abs({c} - avg({c}) OVER ()) <= 3 * stddev_pop({
 
 NEAR_THE_MEDIAN = _kept("0.6745 * abs({c} - median({c}) OVER ()) <= 3 * mad({c}::DOUBLE) OVER ()")
 
-WITHIN_PERCENTILES = _kept("{c} BETWEEN quantile_cont({c}, 0.05) OVER () - 1e-9 AND quantile_cont({c}, 0.95) OVER () + 1e-9")
+WITHIN_PERCENTILES = _kept(
+    "{c} BETWEEN quantile_cont({c}, 0.05) OVER () - 1e-9 AND quantile_cont({c}, 0.95) OVER () + 1e-9"
+)
 
 
 def _fenced(rows: str, column: str) -> str:
@@ -26,7 +28,9 @@ def _fenced(rows: str, column: str) -> str:
 
 WITHIN_FENCES = reduce(_fenced, JUDGED_COLUMNS, _USED)
 
-_LIMITS = "list({c} ORDER BY {c})[15 * count(*) // 100 + 1] AS {c}_low, list({c} ORDER BY {c})[count(*) - count(*) // 5] AS {c}_high"
+_LIMITS = """
+list({c} ORDER BY {c})[15 * count(*) // 100 + 1] AS {c}_low,
+list({c} ORDER BY {c})[count(*) - count(*) // 5] AS {c}_high"""
 
 WINSORIZED = f"""
 SELECT row_id, {each("least(greatest({c}, {c}_low), {c}_high) AS {c}", JUDGED_COLUMNS)}

@@ -5,7 +5,16 @@ from itertools import combinations
 
 from fitloom.jobs.datasets import FLOWER_MEASUREMENTS, PATIENT_FEATURES, WINE_MEASUREMENTS
 from fitloom.jobs.profiling import HOUSE_NUMBERS
-from fitloom.jobs.shared_sql import HOUSE_COLUMNS, MARKS, SUBSCRIBER_COLUMNS, SUBSCRIBER_TEXT, cells_of, each, finite, is_text
+from fitloom.jobs.shared_sql import (
+    HOUSE_COLUMNS,
+    MARKS,
+    SUBSCRIBER_COLUMNS,
+    SUBSCRIBER_TEXT,
+    cells_of,
+    each,
+    finite,
+    is_text,
+)
 
 _UNION = " UNION ALL "
 
@@ -39,7 +48,8 @@ SELECT min(row_id) AS first_row_id, count(*) AS n_copies
 FROM wines GROUP BY {", ".join(map(_value, [*WINE_MEASUREMENTS, "quality"]))} HAVING count(*) > 1"""
 
 TEXT_VALUE_COUNTS = each(
-    "SELECT '{c}' AS column_name, {c} AS cell_value, count(*) AS n_rows FROM subscribers WHERE {c} IS NOT NULL GROUP BY {c}",
+    """SELECT '{c}' AS column_name, {c} AS cell_value, count(*) AS n_rows
+       FROM subscribers WHERE {c} IS NOT NULL GROUP BY {c}""",
     SUBSCRIBER_TEXT,
     _UNION,
 )
@@ -97,7 +107,8 @@ VIOLATIONS = _UNION.join(
         "SELECT 'garage' AS column_name, 'absent' AS violation, NULL::BIGINT AS n_rows, NULL::BIGINT AS first_row_id",
         "SELECT 'postcode', 'text', NULL, NULL",
         *(
-            f"SELECT '{c}', 'missing', count(*), min(row_id) FROM house_sales WHERE {_value(c)} IS NULL HAVING count(*) > 0"
+            f"""SELECT '{c}', 'missing', count(*), min(row_id) FROM house_sales
+                WHERE {_value(c)} IS NULL HAVING count(*) > 0"""
             for c in ("price", "area", "age", "postcode", "grade")
         ),
     ]

@@ -52,11 +52,14 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polynomial_regression(spark: SparkSession, data_dir: str, degree: int = 2) -> DataFrame:
     """Predict prices from all monomials of area, grade and age, which lets the effects bend and interact."""
-    features, workspace = ["area", "grade", "age"], Workspace.fresh(spark, "polynomial_regression")
+    features = ["area", "grade", "age"]
+    workspace = Workspace.fresh(spark, "polynomial_regression")
     experiment = house_prices(spark, data_dir, features)
     model, outcomes, _ = experiment.run(LinearRegression(degree=degree), workspace, keep=features)
     save_coefficients(model.intercept, dict(zip(model.terms, model.coefficients)), workspace)
-    return select(outcomes, ROW_KEY, terms=array_of(["1D", *model.terms.values()]), actual="actual", prediction="prediction")
+    return select(
+        outcomes, ROW_KEY, terms=array_of(["1D", *model.terms.values()]), actual="actual", prediction="prediction"
+    )
 
 
 def tree_regressor(
@@ -69,7 +72,8 @@ def tree_regressor(
     min_split: int = 2,
 ) -> DataFrame:
     """Sort all sales into the leaves of one tree, each a market segment with its mean training price."""
-    experiment, workspace = house_prices(spark, data_dir), Workspace.fresh(spark, "tree_regressor")
+    experiment = house_prices(spark, data_dir)
+    workspace = Workspace.fresh(spark, "tree_regressor")
     limits = {"max_depth": max_depth, "max_leaves": max_leaves, "min_leaf": min_leaf, "min_split": min_split}
     tree = DecisionTree(criterion=criterion, **limits).fit(experiment.data)
     leaves = workspace.save(experiment.leaves(tree), "leaves")
@@ -79,7 +83,8 @@ def tree_regressor(
 
 def house_price_forest(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 8) -> DataFrame:
     """Predict prices with a random forest, and write training errors beside test errors to show any overfit."""
-    experiment, workspace = dated_house_prices(spark, data_dir), Workspace.fresh(spark, "house_price_forest")
+    experiment = dated_house_prices(spark, data_dir)
+    workspace = Workspace.fresh(spark, "house_price_forest")
     forest = RandomForest(n_trees, max_depth=max_depth).fit(experiment.data)
 
     def save_training_metrics() -> None:

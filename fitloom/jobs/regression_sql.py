@@ -8,16 +8,19 @@ from fitloom.jobs.shared_sql import each, finite, present, trains
 def with_residual(rows: str, terms: Sequence[str]) -> str:
     """Add the ``residual`` of price under least squares on the rows that ``trains``, by Gram-Schmidt steps."""
     names = [f"t{number}" for number in range(len(terms))]
-    rows = f"SELECT *, price AS residual, {', '.join(f'({t})::DOUBLE AS {n}' for t, n in zip(terms, names))} FROM ({rows})"
+    values = ", ".join(f"({term})::DOUBLE AS {name}" for term, name in zip(terms, names))
+    rows = f"SELECT *, price AS residual, {values} FROM ({rows})"
     for number, name in enumerate(names):
-        fit = f"regr_intercept({{c}}, {name}) FILTER (trains) OVER () + regr_slope({{c}}, {name}) FILTER (trains) OVER () * {name}"
-        rows = f"SELECT * REPLACE ({each(f'{{c}} - ({fit}) AS {{c}}', ['residual', *names[number + 1 :]])}) FROM ({rows})"
+        over_training = f"({{c}}, {name}) FILTER (trains) OVER ()"
+        unexplained = f"{{c}} - regr_intercept{over_training} - regr_slope{over_training} * {name} AS {{c}}"
+        rows = f"SELECT * REPLACE ({each(unexplained, ['residual', *names[number + 1 :]])}) FROM ({rows})"
     return rows
 
 
 def mean_filled_sales(features: Sequence[str], condition: str, is_training: str) -> str:
     fills = (f"coalesce({present(c)}, avg({present(c)}) FILTER (trains) OVER ()) AS {c}" for c in features)
-    return f"SELECT row_id, price, trains, {', '.join(fills)} FROM (SELECT *, {is_training} AS trains FROM house_sales WHERE {condition})"
+    sales = f"SELECT *, {is_training} AS trains FROM house_sales WHERE {condition}"
+    return f"SELECT row_id, price, trains, {', '.join(fills)} FROM ({sales})"
 
 
 def _split_sales(features: Sequence[str]) -> str:

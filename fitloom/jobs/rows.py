@@ -28,7 +28,9 @@ def split_three_way(
     return _saved_split(split, "house_sales_split", Workspace.fresh(spark, "split_three_way"))
 
 
-def split_train_test(spark: SparkSession, data_dir: str, train: float = 0.8, test: float = 0.2, seed: int = 42) -> DataFrame:
+def split_train_test(
+    spark: SparkSession, data_dir: str, train: float = 0.8, test: float = 0.2, seed: int = 42
+) -> DataFrame:
     """Hold out an exact share of the patients for testing."""
     split = split_exactly(load_table(spark, data_dir, "patients"), train, test, seed=seed)
     return _saved_split(split, "patients_split", Workspace.fresh(spark, "split_train_test"))
@@ -37,7 +39,10 @@ def split_train_test(spark: SparkSession, data_dir: str, train: float = 0.8, tes
 def sample_rows(spark: SparkSession, data_dir: str, size: int = 500, seed: int = 0) -> DataFrame:
     """Draw an exact number of sales for inspection, once without and once with replacement."""
     sales = load_table(spark, data_dir, "house_sales").select(ROW_KEY, "price", "postcode")
-    samplers = {"without_replacement": rows.sample_without_replacement, "with_replacement": rows.sample_with_replacement}
+    samplers = {
+        "without_replacement": rows.sample_without_replacement,
+        "with_replacement": rows.sample_with_replacement,
+    }
     n_rows = sales.count()
     samples = (
         draw(sales, size, seed, n_rows=n_rows).selectExpr(f"'{mode}' AS mode", "CAST(draw_no AS INT)", *sales.columns)

@@ -4,7 +4,8 @@ from fitloom.jobs.shared_sql import SHUFFLE_RANK
 
 
 def _shuffled(table: str) -> str:
-    return f"SELECT row_id, row_number() OVER (ORDER BY {SHUFFLE_RANK}, row_id) AS place, count(*) OVER () AS n FROM {table}"
+    place = f"row_number() OVER (ORDER BY {SHUFFLE_RANK}, row_id)"
+    return f"SELECT row_id, {place} AS place, count(*) OVER () AS n FROM {table}"
 
 
 THREE_WAY_SPLIT = f"""
@@ -33,4 +34,5 @@ QUALIFY abs(price - avg(price) OVER ()) <= 3 * stddev_pop(price) OVER ()
 NUMERIC_SALES = "SELECT * EXCLUDE (house_id, sale_date, postcode, price), price FROM house_sales"
 
 NAMED_SPECIES = """
-SELECT row_id, species, word AS species_name FROM flowers LEFT JOIN word_lists ON list_name = 'species' AND code = species"""
+SELECT row_id, species, word AS species_name
+FROM flowers LEFT JOIN word_lists ON list_name = 'species' AND code = species"""

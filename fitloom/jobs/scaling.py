@@ -22,7 +22,8 @@ def _sales(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataF
 
 def scale_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale by standard score, to the unit range and by largest magnitude, from a single scan's statistics."""
-    features, workspace = [*SIZE_FEATURES, "dwellings"], Workspace.fresh(spark, "scale_linear")
+    features = [*SIZE_FEATURES, "dwellings"]
+    workspace = Workspace.fresh(spark, "scale_linear")
     sales = _sales(spark, data_dir, features)
     scalings = linear_scalings(sales, features)
 
@@ -35,7 +36,8 @@ def scale_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale by median and interquartile range, so that a few huge lots do not set the scale."""
-    features, workspace = [*SIZE_FEATURES, "waterfront"], Workspace.fresh(spark, "scale_robust")
+    features = [*SIZE_FEATURES, "waterfront"]
+    workspace = Workspace.fresh(spark, "scale_robust")
     return apply_and_save(RobustScaler(features), _sales(spark, data_dir, features), "house_sales_robust", workspace)
 
 
@@ -49,5 +51,6 @@ def scale_power(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each feature evenly from 0 to 1 through a thousand exact quantiles."""
-    sales, workspace = _sales(spark, data_dir, SIZE_FEATURES), Workspace.fresh(spark, "scale_quantile")
+    sales = _sales(spark, data_dir, SIZE_FEATURES)
+    workspace = Workspace.fresh(spark, "scale_quantile")
     return apply_and_save(QuantileScaler(SIZE_FEATURES), sales, "house_sales_quantile", workspace)

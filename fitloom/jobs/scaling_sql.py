@@ -32,9 +32,11 @@ WITH used AS (SELECT * FROM house_sales WHERE {finite([*SIZE_FEATURES, "price"])
 cells AS ({cells_of("used", "row_id, price", SIZE_FEATURES)}),
 ordered AS (SELECT feature, x, row_number() OVER (PARTITION BY feature ORDER BY x) - 1 AS spot,
                    coalesce(lead(x) OVER (PARTITION BY feature ORDER BY x), x) AS next FROM cells),
-steps AS (SELECT unnest(range(least(1000, n))) AS j, greatest(least(1000, n) - 1, 1) AS last, n FROM (SELECT count(*) AS n FROM used)),
+steps AS (SELECT unnest(range(least(1000, n))) AS j, greatest(least(1000, n) - 1, 1) AS last, n
+          FROM (SELECT count(*) AS n FROM used)),
 landmarks AS (
-    SELECT feature, x + (next - x) * (j * (n - 1) % last / last) AS mark, min(j / last) AS lowest, max(j / last) AS highest
+    SELECT feature, x + (next - x) * (j * (n - 1) % last / last) AS mark,
+           min(j / last) AS lowest, max(j / last) AS highest
     FROM ordered JOIN steps ON spot = j * (n - 1) // last GROUP BY ALL),
 levels AS (
     SELECT row_id, price, c.feature,
@@ -45,4 +47,5 @@ levels AS (
     FROM cells c
     ASOF JOIN landmarks below ON c.feature = below.feature AND x >= below.mark
     ASOF JOIN landmarks above ON c.feature = above.feature AND x <= above.mark)
-SELECT row_id, {each("max(level) FILTER (feature = '{c}') AS {c}", SIZE_FEATURES)}, price FROM levels GROUP BY row_id, price"""
+SELECT row_id, {each("max(level) FILTER (feature = '{c}') AS {c}", SIZE_FEATURES)}, price
+FROM levels GROUP BY row_id, price"""

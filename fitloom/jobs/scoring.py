@@ -23,6 +23,7 @@ def sigmoid_score(spark: SparkSession, data_dir: str, slope: float = 0.042, inte
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a price model with its fill values, then value every house from the saved folder alone."""
-    sales, workspace = load_table(spark, data_dir, "house_sales"), Workspace.fresh(spark, "score_saved_model")
+    sales = load_table(spark, data_dir, "house_sales")
+    workspace = Workspace.fresh(spark, "score_saved_model")
     folder = fit_and_save(sales, LinearRegression(), VALUATION_FEATURES, "price", False, workspace)
     return workspace.save(score_with_saved(sales, folder), "predictions")

@@ -21,7 +21,8 @@ classes AS (
     FROM ({cells_of("used", "death_event", PATIENT_FEATURES)})
     GROUP BY feature, place, death_event WINDOW own AS (PARTITION BY feature))
 SELECT feature, score, {is_among_best(10)} AS selected
-FROM (SELECT feature, place, sum(pow(observed - expected, 2) / nullif(expected, 0)) AS score FROM classes GROUP BY ALL)"""
+FROM (SELECT feature, place, sum(pow(observed - expected, 2) / nullif(expected, 0)) AS score
+      FROM classes GROUP BY ALL)"""
 
 
 def anova_scores(cells: str) -> str:

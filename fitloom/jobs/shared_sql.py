@@ -77,7 +77,9 @@ def numeral(text: str) -> str:
 
 def cells_of(table: str, keys: str, columns: Sequence[str]) -> str:
     """One row per cell, with the ``keys``, the column's ``feature`` name and ``place``, and the value ``x``."""
-    selects = (f"SELECT {keys}, '{c}' AS feature, {n} AS place, {c}::DOUBLE AS x FROM {table}" for n, c in enumerate(columns))
+    selects = (
+        f"SELECT {keys}, '{c}' AS feature, {n} AS place, {c}::DOUBLE AS x FROM {table}" for n, c in enumerate(columns)
+    )
     return " UNION ALL ".join(selects)
 
 
@@ -88,7 +90,8 @@ def is_among_best(count: int) -> str:
 # Gaussian naive Bayes from the cells fitted(model, label, feature, x) for the cells asked(model, row_id, feature, x).
 NAIVE_BAYES = """
 smoothing AS (
-    SELECT model, 1e-9 * max(v) AS extra FROM (SELECT model, var_pop(x) AS v FROM fitted GROUP BY model, feature) GROUP BY model),
+    SELECT model, 1e-9 * max(v) AS extra
+    FROM (SELECT model, var_pop(x) AS v FROM fitted GROUP BY model, feature) GROUP BY model),
 normals AS (
     SELECT model, label, feature, count(*) AS n, avg(x) AS mean, var_pop(x) + any_value(extra) AS variance
     FROM fitted JOIN smoothing USING (model) GROUP BY model, label, feature),
@@ -96,5 +99,6 @@ likelihoods AS (
     SELECT row_id, normals.label, ln(any_value(n)) - sum(ln(variance) + pow(x - mean, 2) / variance) / 2 AS log_odds
     FROM asked JOIN normals USING (model, feature) GROUP BY row_id, normals.label),
 posteriors AS (
-    SELECT row_id, first(label ORDER BY log_odds DESC, label) AS prediction, 1 / sum(exp(log_odds - best)) AS probability
+    SELECT row_id, first(label ORDER BY log_odds DESC, label) AS prediction,
+           1 / sum(exp(log_odds - best)) AS probability
     FROM (SELECT *, max(log_odds) OVER (PARTITION BY row_id) AS best FROM likelihoods) GROUP BY row_id)"""

@@ -5,7 +5,8 @@ from fitloom.jobs.shared_sql import CASE_LOSS, CLASSIFIED_CASES, NAIVE_BAYES, ce
 
 SPECIES_POSTERIORS = f"""
 WITH asked AS (
-    SELECT * REPLACE (if(isfinite(x), x, avg(x) FILTER (isfinite(x) AND label IS NOT NULL) OVER (PARTITION BY feature)) AS x)
+    SELECT * REPLACE (
+        if(isfinite(x), x, avg(x) FILTER (isfinite(x) AND label IS NOT NULL) OVER (PARTITION BY feature)) AS x)
     FROM ({cells_of("flowers", "0 AS model, row_id, species AS label", FLOWER_MEASUREMENTS)})),
 fitted AS (SELECT * FROM asked WHERE label IS NOT NULL),
 {NAIVE_BAYES}

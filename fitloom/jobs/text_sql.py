@@ -14,8 +14,8 @@ _LOWERED = "lower(replace(coalesce(title, ''), chr(304), 'i' || chr(775)))"
 TITLE_VECTORS = rf"""
 WITH titles AS (SELECT row_id, regexp_extract_all({_LOWERED}, '(?:[^ \t\n[:punct:]]|'')+') AS words FROM articles),
 padded AS (
-    SELECT row_id, ([0, 0, 0, 0, 0, 0, 0, 0] || list_transform(words, lambda w: (1 + {md5_bits("w")} % 9999)::INT))[-8:] AS word_ids
-    FROM titles)
+    SELECT row_id, ([0, 0, 0, 0, 0, 0, 0, 0] || ids)[-8:] AS word_ids
+    FROM (SELECT row_id, list_transform(words, lambda w: (1 + {md5_bits("w")} % 9999)::INT) AS ids FROM titles))
 SELECT row_id, word_ids, list(weights ORDER BY place) AS vectors
 FROM (SELECT *, unnest(word_ids) AS row_no, unnest(range(8)) AS place FROM padded)
 JOIN network_weights USING (row_no) WHERE matrix_name = 'word_embedding' GROUP BY row_id, word_ids"""

@@ -7,7 +7,8 @@ WITH used AS (
     SELECT row_id, (churn = 'Yes')::INT AS label, (gender IS NOT DISTINCT FROM 'Female')::INT AS female,
            {", ".join(f"coalesce({present(c)}, avg({present(c)}) OVER ()) AS {c}" for c in SUBSCRIBER_NUMBERS)}
     FROM subscribers WHERE churn IN ('Yes', 'No')),
-dealt AS (SELECT *, ((row_number() OVER (PARTITION BY label ORDER BY row_id) - 1) % 5)::INT AS fold FROM used WHERE {trains(0.7)}),
+dealt AS (SELECT *, ((row_number() OVER (PARTITION BY label ORDER BY row_id) - 1) % 5)::INT AS fold
+          FROM used WHERE {trains(0.7)}),
 cells AS ({cells_of("dealt", "row_id, label, fold", ["female", *SUBSCRIBER_NUMBERS])}),
 fitted AS (SELECT * FROM (SELECT *, unnest(range(5)) AS model FROM cells) WHERE model != fold),
 asked AS (SELECT *, fold AS model FROM cells),

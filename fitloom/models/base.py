@@ -4,10 +4,9 @@ import copy
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, replace
-from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
@@ -16,14 +15,12 @@ from fitloom.functions.cells import is_numeric
 from fitloom.functions.randomness import bootstrap_count, bootstrap_counts
 from fitloom.functions.scores import first_maximum, threshold_label
 from fitloom.functions.sql import aggregate, all_of, assign, literal, quote, select
-from fitloom.models.blocks import Block, Blocks, shard_count
+from fitloom.models.blocks import MIN_SHARD_ROWS, Block, Blocks, block_rows, shard_count
 from fitloom.operators.splitting import FOLD, MAX_CLASSES
 from fitloom.operators.validation import is_usable, parse_names, require_columns, require_complete, require_numeric
 from fitloom.sources.tables import collect_at_most
 from fitloom.stages import ROW_KEY, Fitted, Step
 
-MIN_SHARD_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Sample:
@@ -49,7 +46,8 @@ class Sample:
 class TrainingSet:
     """Rows to learn ``target`` from. Absent columns, text and missing values are refused before any fit.
 
-    With ``n_folds`` the rows must have the column ``fold``.
+    A feature may be an array column, whose entries all count towards the ``width``. With ``n_folds`` the rows
+    must have the column ``fold``.
     """
 
     def __init__(
@@ -68,37 +66,49 @@ class TrainingSet:
         bookkeeping = [key, FOLD] if n_folds else [key]
         require_columns(rows, bookkeeping)
         self.rows = select(rows, *parse_names([*bookkeeping, *self.features, target]))
-        self.target, self.key, self.n_folds, self.spark = target, key, n_folds, rows.sparkSession
-
-        complete = all_of(is_usable(rows.schema[name]) for name in [target, *self.features])
-        groups = aggregate(
+        self.target = target
+        self.key = key
+        self.n_folds = n_folds
+        self.spark = rows.sparkSession
+
+        groups = self._checked_groups(classify)
+        targets = sorted(group.lowest_target for group in groups)
+        self.classes = targets if classify else None
+        self.lowest_target = float(targets[0])
+        self.n_rows = sum(group.n_rows for group in groups)
+        self.width = groups[0].narrowest
+
+    def _checked_groups(self, classify: bool) -> list[Row]:
+        """One scan that sizes up each class, or all rows of a regression, and refuses what cannot be fitted."""
+        columns = [self.target, *self.features]
+        rows = select(
             self.rows,
-            [target] if classify else [],
-            _lowest=f"min({quote(target)})",
-            _rows="count(*)",
-            _complete=f"bool_and({complete})",
+            target=quote(self.target),
+            is_complete=all_of(is_usable(self.rows.schema[name]) for name in columns),
+            width=f"size({vector_of(self.rows, self.features)})" if self.has_arrays else str(len(self.features)),
         )
-        found = collect_at_most(groups, MAX_CLASSES, f"classes in {target}")
-        self.n_rows = sum(group["_rows"] for group in found)
-        if not self.n_rows:
+        groups = aggregate(
+            rows,
+            ["target"] if classify else [],
+            n_rows="count(*)",
+            lowest_target="min(target)",
+            is_complete="bool_and(is_complete)",
+            narrowest="min(width)",
+            widest="max(width)",
+        )
+        found = collect_at_most(groups.where("n_rows > 0"), MAX_CLASSES, f"classes in {self.target}")
+        if not found:
             raise InputError("There are no rows to fit on")
-        if not all(group["_complete"] for group in found):
-            require_complete(rows, [target, *self.features])
-        values = sorted(group["_lowest"] for group in found)
-        self.lowest_target = float(values[0])
-        self.classes = values if classify else None
+        if not all(group.is_complete for group in found):
+            require_complete(self.rows, columns)
+        if min(group.narrowest for group in found) != max(group.widest for group in found):
+            raise InputError("Array features must be equally long in every row")
+        return found
 
     @property
     def has_arrays(self) -> bool:
         return not all(is_numeric(self.rows.schema[name]) for name in self.features)
 
-    @cached_property
-    def width(self) -> int:
-        """The number of features, counting every entry of an array column."""
-        if not self.has_arrays:
-            return len(self.features)
-        return self.rows.selectExpr(f"size({vector_of(self.rows, self.features)})").first()[0]
-
     @property
     def fold_samples(self) -> list[Sample]:
         if self.n_folds < 2:
@@ -120,7 +130,8 @@ class TrainingSet:
         """The same checked rows with only some of the features."""
         self.require_plain_features()
         narrower = copy.copy(self)
-        narrower.features, narrower.width = [self.features[position] for position in positions], len(positions)
+        narrower.features = [self.features[position] for position in positions]
+        narrower.width = len(positions)
         return narrower
 
     def rows_of(self, sample: Sample) -> DataFrame:
@@ -129,17 +140,17 @@ class TrainingSet:
         return self.rows.selectExpr("*", f"explode(array_repeat(0, {sample.copies(self.key)})) AS _copy").drop("_copy")
 
     def blocks(
-        self, n_models: int = 1, min_rows: int = MIN_SHARD_ROWS, recode: Callable = lambda x: x
+        self, n_models: int = 1, min_rows: int = MIN_SHARD_ROWS, recode: Callable | None = None, must_mix: bool = False
     ) -> Blocks:
         """Cache the rows for passes, with features ``recode(x)`` and classes numbered from 0."""
         classes = None if self.classes is None else np.array(self.classes, float)
 
         def prepare(block: Block) -> Block:
-            return replace(block, x=recode(block.x), y=block.y if classes is None else classes.searchsorted(block.y))
+            x = recode(block.x) if recode else block.x
+            return replace(block, x=x, y=block.y if classes is None else classes.searchsorted(block.y))
 
-        n_shards = shard_count(self.rows, self.n_rows, self.width, min_rows, n_models)
-        fold = FOLD if self.n_folds else None
-        return Blocks.pack(self.rows, self.features, self.key, n_shards, self.target, fold, prepare)
+        rows = block_rows(self.rows, self.features, self.key, self.target, FOLD if self.n_folds else None)
+        return Blocks.pack(rows, shard_count(rows, self.n_rows, self.width, min_rows, n_models), prepare, must_mix)
 
 
 @dataclass(eq=False)

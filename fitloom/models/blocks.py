@@ -10,6 +10,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -23,10 +24,13 @@ from fitloom.functions.randomness import random_bits
 from fitloom.functions.sql import as_double, quote, select
 
 BLOCK_BYTES = 16 * 2**20
+MIN_SHARD_ROWS = 10_000
 MAX_SHARD_CELLS = 2**24
+MAX_DEALT_SHARDS_PER_CORE = 8
 MAX_COLLECTED_BYTES = 256 * 2**20
 MAX_LOCALLY_FINISHED_BYTES = 8 * 2**20
 FAN_IN = 32
+TASKS_PER_CORE = 2
 
 
 @dataclass
@@ -59,17 +63,56 @@ def _tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
+def block_rows(
+    df: DataFrame, features: Sequence[str], key: str, target: str | None = None, fold: str | None = None
+) -> DataFrame:
+    """The columns that a ``Block`` is made from."""
+    return select(
+        df,
+        bits=random_bits(quote(key), "block"),
+        x=vector_of(df, features),
+        y=as_double(target) if target else "0D",
+        fold=f"CAST({quote(fold) if fold else 0} AS SMALLINT)",
+    )
+
+
 def _block(rows: pa.Table) -> Block:
     bits, y, fold = (to_vector(rows[name]) for name in ("bits", "y", "fold"))
     return Block(bits.view(np.uint64), to_matrix(rows["x"]), y, fold)
 
 
+def _sum_by_key(entries: Iterable[tuple]) -> dict:
+    totals = {}
+    for key, amount in entries:
+        totals[key] = add(totals[key], amount) if key in totals else amount
+    return totals
+
+
+def _merged(rdd: RDD, n_tasks: int, measure: Callable[[Iterable], Any], n_bytes: int, merge: Callable) -> Any:
+    """Measure every partition that has blocks. If the results are too large to collect, tasks merge them first."""
+
+    def measure_partition(blocks: Iterable) -> Iterator:
+        settle_worker()
+        blocks = iter(blocks)
+        for first in blocks:
+            yield measure(chain([first], blocks))
+
+    results = rdd.mapPartitions(measure_partition)
+    fan_in = min(max(MAX_COLLECTED_BYTES // max(n_bytes, 1), 2), FAN_IN**2)
+    if n_tasks <= fan_in:
+        return reduce(merge, results.collect())
+    return results.treeReduce(merge, depth=math.ceil(math.log(n_tasks, fan_in)))
+
+
 class Blocks:
     """Cached blocks of rows; the blocks of one partition form a shard."""
 
     def __init__(self, rdd: RDD, n_shards: int, n_cores: int):
         self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK)
-        self.n_shards, self._n_cores = n_shards, n_cores
+        self.n_shards = n_shards
+        self.n_lanes = max(n_cores // max(n_shards, 1), 1)
+        self._n_cores = n_cores
+        self._n_tasks = min(n_shards, TASKS_PER_CORE * n_cores)
 
     @classmethod
     def of_tables(cls, df: DataFrame, to_block: Callable[[pa.Table], Any]) -> "Blocks":
@@ -83,25 +126,17 @@ class Blocks:
 
     @classmethod
     def pack(
-        cls,
-        df: DataFrame,
-        features: Sequence[str],
-        key: str,
-        n_shards: int,
-        target: str | None = None,
-        fold: str | None = None,
-        prepare: Callable[[Block], Block] = lambda block: block,
+        cls, rows: DataFrame, n_shards: int, prepare: Callable[[Block], Block] | None = None, must_mix: bool = False
     ) -> "Blocks":
-        """Deal rows evenly and in random order to shards, whatever the order and skew of the table."""
-        rows = select(
-            df,
-            bits=random_bits(quote(key), "block"),
-            x=vector_of(df, features),
-            y=as_double(target) if target else "0D",
-            fold=f"CAST({quote(fold) if fold else 0} AS SMALLINT)",
-        )
-        dealt = rows.repartition(n_shards, "bits").sortWithinPartitions("bits")
-        return cls.of_tables(dealt, lambda table: prepare(_block(table)))
+        """Cache ``block_rows``, dealt evenly and in random order to ``n_shards``.
+
+        A table of many shards per core balances itself and stays where it is, unless its rows ``must_mix``.
+        """
+        n_cores = parallelism(rows.sparkSession)
+        if must_mix or n_shards <= MAX_DEALT_SHARDS_PER_CORE * n_cores:
+            n_shards = min(n_shards, TASKS_PER_CORE * n_cores)
+            rows = rows.repartition(n_shards, "bits").sortWithinPartitions("bits")
+        return cls.of_tables(rows, lambda table: prepare(_block(table)) if prepare else _block(table))
 
     def map(self, function: Callable[[Block], Block]) -> "Blocks":
         return Blocks(self._rdd.map(function), self.n_shards, self._n_cores)
@@ -115,54 +150,58 @@ class Blocks:
     def __exit__(self, *_) -> None:
         self.release()
 
+    def _for_summing(self) -> RDD:
+        """With many shards a task sums several, so that the sums sent on grow with the cluster, not the table."""
+        return self._rdd if self._n_tasks == self.n_shards else self._rdd.coalesce(self._n_tasks)
+
     def total(self, measure: Callable[[Block], Any], n_bytes: int = 0, merge: Callable = add) -> Any:
         """One pass: the merged ``measure`` of all blocks. ``n_bytes`` is the size of one measure."""
-        return self.total_by_shard(lambda blocks: reduce(merge, map(measure, blocks)), n_bytes, merge)
 
-    def total_by_shard(self, measure: Callable[[list[Block]], Any], n_bytes: int = 0, merge: Callable = add) -> Any:
-        """``total`` for a measure that takes all blocks of a shard together."""
+        def measure_task(blocks: Iterable[Block]) -> Any:
+            return reduce(merge, map(measure, blocks))
 
-        def measure_shard(blocks):
-            settle_worker()
-            blocks = list(blocks)
-            return [measure(blocks)] if blocks else []
+        return _merged(self._for_summing(), self._n_tasks, measure_task, n_bytes, merge)
 
-        partial = self._rdd.mapPartitions(measure_shard)
-        fan_in = min(max(MAX_COLLECTED_BYTES // max(n_bytes, 1), 2), FAN_IN**2)
-        if self.n_shards <= fan_in:
-            return reduce(merge, partial.collect())
-        return partial.treeReduce(merge, depth=math.ceil(math.log(self.n_shards, fan_in)))
+    def total_by_shard(self, measure: Callable[[Iterable[Block]], Any], n_bytes: int) -> Any:
+        """``total`` for a measure that goes through all blocks of one shard."""
+        return _merged(self._rdd, self.n_shards, measure, n_bytes, add)
 
     def total_each(self, items: Sequence, measure: Callable, finish: Callable, n_bytes: int) -> list:
         """One pass for many items: ``finish(item, sum of measure(block, item))`` for each.
 
-        Cores that the shards leave idle take a share of the items. Sums of more than a few megabytes in all
-        (``n_bytes``) are merged and finished on the executors, so that only the results are collected.
+        Cores that the shards leave idle form further lanes, each with a share of the items. Sums of more than a
+        few megabytes in all (``n_bytes``) are merged and finished on the executors, and only the results collected.
         """
-        n_shards, n_lanes = self.n_shards, min(len(items), max(self._n_cores // self.n_shards, 1))
+        n_tasks = self._n_tasks
+        n_lanes = min(len(items), self.n_lanes)
+        fan_in = FAN_IN
 
-        def measure_lane(index, blocks):
+        def measure_lane(index: int, blocks: Iterable[Block]) -> Iterator:
             settle_worker()
-            (lane, shard), blocks = divmod(index, n_shards), list(blocks)
-            for number in range(lane, len(items) if blocks else 0, n_lanes):
-                yield (number, shard), reduce(add, (measure(block, items[number]) for block in blocks))
-
-        lanes = self._rdd if n_lanes == 1 else self._rdd.context.union([self._rdd] * n_lanes)
-        sums, n_groups = lanes.mapPartitionsWithIndex(measure_lane), n_shards
-        while n_groups > 1 and n_groups * n_bytes > MAX_LOCALLY_FINISHED_BYTES * min(n_groups, FAN_IN):
-            n_groups = math.ceil(n_groups / FAN_IN)
-            regrouped = sums.map(lambda entry, fan_in=FAN_IN: ((entry[0][0], entry[0][1] // fan_in), entry[1]))
-            sums = regrouped.reduceByKey(add, min(len(items) * n_groups, 4 * self._n_cores))
+            lane, task = divmod(index, n_tasks)
+            numbers = range(lane, len(items), n_lanes)
+            sums = _sum_by_key((number, measure(block, items[number])) for block in blocks for number in numbers)
+            return (((number, task), total) for number, total in sums.items())
+
+        lanes = self._for_summing() if n_lanes == 1 else self._rdd.context.union([self._rdd] * n_lanes)
+        sums = lanes.mapPartitionsWithIndex(measure_lane)
+        n_groups = n_tasks
+        while n_groups > fan_in or (n_groups > 1 and n_bytes > MAX_LOCALLY_FINISHED_BYTES):
+            n_groups = math.ceil(n_groups / fan_in)
+            regrouped = sums.map(lambda entry: ((entry[0][0], entry[0][1] // fan_in), entry[1]))
+            sums = regrouped.reduceByKey(add, min(len(items) * n_groups, self._n_cores))
         if n_groups == 1:
             finished = sums.map(lambda entry: (entry[0][0], finish(items[entry[0][0]], entry[1]))).collectAsMap()
             return [finished[number] for number in range(len(items))]
-        totals = {}
-        for (number, _), part in sums.collect():
-            totals[number] = add(totals[number], part) if number in totals else part
+        totals = _sum_by_key((number, total) for (number, _), total in sums.collect())
         return [finish(item, totals[number]) for number, item in enumerate(items)]
 
 
-def shard_count(df: DataFrame, n_rows: int, width: int, min_rows: int, n_models: int = 1) -> int:
+def shard_count(df: DataFrame, n_rows: int, width: int, min_rows: int = MIN_SHARD_ROWS, n_models: int = 1) -> int:
     """Enough shards to bound their size and, with the models side by side, to keep every core busy."""
     busy = min(math.ceil(parallelism(df.sparkSession) / n_models), math.ceil(n_rows / min_rows))
     return max(busy, math.ceil(n_rows * (width + 2) / MAX_SHARD_CELLS), 1)
+
+
+def unlabelled_blocks(df: DataFrame, columns: Sequence[str], key: str, n_rows: int) -> Blocks:
+    return Blocks.pack(block_rows(df, columns, key), shard_count(df, n_rows, len(columns)))

@@ -38,7 +38,8 @@ def elastic_net(found: Moments, l1: float, l2: float) -> np.ndarray:
     """Minimise half the mean squared error + ``l1`` * sum|w| + ``l2`` * sum(w^2)/2 by coordinate descent."""
     covariance = found.covariance
     gram, links = covariance[:-1, :-1], covariance[:-1, -1]
-    spreads, weights = np.sqrt(gram.diagonal()), np.zeros(len(links))
+    spreads = np.sqrt(gram.diagonal())
+    weights = np.zeros(len(links))
     for _ in range(MAX_SWEEPS):
         before = weights.copy()
         for column in np.flatnonzero(spreads):
@@ -94,7 +95,8 @@ class LinearRegression(Learner):
     def solve(self, found: Moments, features: Sequence[str]) -> LinearModel:
         """The model for these moments. Other penalties can reuse them without another scan."""
         if self.alpha:
-            weights, is_unique = elastic_net(found, self.alpha * self.l1_ratio, self.alpha * (1 - self.l1_ratio)), True
+            weights = elastic_net(found, self.alpha * self.l1_ratio, self.alpha * (1 - self.l1_ratio))
+            is_unique = True
         else:
             weights, is_unique = least_squares(found)
         intercept = float(found.mean[-1] - found.mean[:-1] @ weights)

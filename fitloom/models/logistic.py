@@ -5,7 +5,7 @@ where MLlib's first-order solver needs a hundred or more for features of very di
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -27,15 +27,16 @@ def binary_sums(design: np.ndarray, y: np.ndarray, weights: np.ndarray, probe: P
     return sum_single_output(design, weights, np.logaddexp(0, scores) - y * scores, share - y, share * (1 - share))
 
 
-def _softmax_sums(design: np.ndarray, y: np.ndarray, weights: np.ndarray, probe: Probe, exact: bool) -> list:
+def _softmax_sums(design: np.ndarray, y: np.ndarray, weights: np.ndarray, probe: Probe) -> list:
     scores, n_classes = design @ probe.point, probe.point.shape[1]
     scores -= scores.max(axis=1, keepdims=True)
     scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    shares, is_actual = np.exp(scores), y[:, None] == np.arange(n_classes)
+    shares = np.exp(scores)
+    is_actual = y[:, None] == np.arange(n_classes)
     sums = [-(weights @ scores[is_actual]), design.T @ ((shares - is_actual) * weights[:, None])]
-    if not probe.wants_curvature:
+    if not probe.curvature_side:
         return [*sums, 0.0]
-    if not exact:
+    if probe.curvature_side < probe.point.size:
         scaled = design * np.sqrt(weights * (shares * (1 - shares)).mean(axis=1))[:, None]
         return [*sums, scaled.T @ scaled]
     hessian = np.zeros((probe.point.size, probe.point.size))
@@ -81,12 +82,13 @@ class LogisticRegression(Learner):
 
         def measure(block, number, probe):
             terms = block.x, block.y, samples[number].weights(block).astype(float), probe
-            return binary_sums(*terms) if n_classes == 2 else _softmax_sums(*terms, exact)
+            return binary_sums(*terms) if n_classes == 2 else _softmax_sums(*terms)
 
         solvers = [newton(start, penalty, 1e-9) if exact else quasi_newton(start, penalty, 1e-3) for _ in samples]
-        with data.blocks(min_rows=max(MIN_SHARD_CELLS // (start.size * len(samples)), 1000)) as raw:
+        with data.blocks(min_rows=max(MIN_SHARD_CELLS // (start.size * len(samples)), 1000)) as blocks:
             # Centring changes only the intercept, and keeps it from being nearly collinear with a feature.
-            mean = raw.total(lambda block: block.x.sum(axis=0, dtype=float)) / data.n_rows
-            with raw.map(lambda block: replace(block, x=with_intercept(block.x - mean))) as centred:
-                points = solve_together(centred, solvers, measure)
-        return [LogisticModel(data.features, data.classes, point[-1] - mean @ point[:-1], point[:-1]) for point in points]
+            mean = blocks.total(lambda block: block.x.sum(axis=0, dtype=float)) / data.n_rows
+            points = solve_together(blocks, solvers, measure, lambda x: with_intercept(x) - np.append(mean, 0.0))
+        return [
+            LogisticModel(data.features, data.classes, point[-1] - mean @ point[:-1], point[:-1]) for point in points
+        ]

@@ -7,23 +7,30 @@ problems, such as the folds of a cross-validation, advance in the same Spark pas
 import warnings
 from collections import deque
 from collections.abc import Callable, Generator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 
 from fitloom.errors import ConvergenceWarning
-from fitloom.models.blocks import Block, Blocks
+from fitloom.functions.arrays import chunks
+from fitloom.models.blocks import Block, Blocks, add
 
 MAX_STEPS = 500
 SMALLEST_STEP = 1e-10
+CHUNK_CELLS = 2**18
+MIN_CHUNK_ROWS = 1024
 
 
 class Probe(NamedTuple):
-    """What to measure: coefficients with one column per output, a loss's smoothing width, and if curvature too."""
+    """What to measure: coefficients with one column per output, a loss's smoothing width, and which curvature.
+
+    A side of ``point.size`` asks for the full Hessian, ``len(point)`` for one that the outputs share, 0 for none.
+    """
 
     point: np.ndarray
+    curvature_side: int
     smoothing: float = 0.0
-    wants_curvature: bool = True
 
 
 Solver = Generator[Probe, Sequence, np.ndarray]
@@ -54,13 +61,14 @@ def _inverse(curvature: np.ndarray, penalty: np.ndarray) -> np.ndarray:
 
 def newton(point: np.ndarray, penalty: np.ndarray, tolerance: float, smoothing: float = 0.0) -> Solver:
     """Damped Newton steps; the curvature is the full Hessian of the coefficients, flattened by row."""
-    value, gradient, hessian = yield from _measure(Probe(point, smoothing), penalty)
+    value, gradient, hessian = yield from _measure(Probe(point, point.size, smoothing), penalty)
     for _ in range(MAX_STEPS):
         step = -(_inverse(hessian, penalty.repeat(point.shape[1])) @ gradient.ravel()).reshape(point.shape)
         slope = np.vdot(gradient, step)
         if -slope <= tolerance * (1 + value):
             return point + step
-        point, value, gradient, hessian = yield from _line_search(Probe(point, smoothing), step, value, slope, penalty)
+        probe = Probe(point, point.size, smoothing)
+        point, value, gradient, hessian = yield from _line_search(probe, step, value, slope, penalty)
     warnings.warn("Newton's method did not settle", ConvergenceWarning, stacklevel=2)
     return point
 
@@ -84,16 +92,17 @@ def quasi_newton(point: np.ndarray, penalty: np.ndarray, tolerance: float, memor
 
     The curvature is one matrix that all outputs share. It preconditions the steps and is renewed ever more rarely.
     """
-    value, gradient, curvature = yield from _measure(Probe(point), penalty)
-    inverse, history = _inverse(curvature, penalty), deque(maxlen=memory)
+    value, gradient, curvature = yield from _measure(Probe(point, len(point)), penalty)
+    inverse = _inverse(curvature, penalty)
+    history = deque(maxlen=memory)
     for number in range(1, MAX_STEPS):
         step = _quasi_newton_step(gradient, history, inverse)
         slope = np.vdot(gradient, step)
         if -slope <= max(tolerance, 1e-12 * value):
             return point + step
-        probe = Probe(point, wants_curvature=number > 1 and number.bit_count() == 1)
+        probe = Probe(point, len(point) if number > 1 and number.bit_count() == 1 else 0)
         moved, value, new_gradient, curvature = yield from _line_search(probe, step, value, slope, penalty)
-        if probe.wants_curvature:
+        if probe.curvature_side:
             inverse = _inverse(curvature, penalty)
         if np.vdot(moved - point, new_gradient - gradient) > 0:
             history.append((moved - point, new_gradient - gradient))
@@ -103,15 +112,29 @@ def quasi_newton(point: np.ndarray, penalty: np.ndarray, tolerance: float, memor
 
 
 def solve_together(
-    blocks: Blocks, solvers: Sequence[Solver], measure: Callable[[Block, int, Probe], Sequence]
+    blocks: Blocks,
+    solvers: Sequence[Solver],
+    measure: Callable[[Block, int, Probe], Sequence],
+    design: Callable[[np.ndarray], np.ndarray],
 ) -> list[np.ndarray]:
-    """Run all solvers to their end. ``measure(block, number, probe)`` gives a block's loss, gradient and curvature."""
-    waiting, solutions = {number: next(solver) for number, solver in enumerate(solvers)}, {}
+    """Run all solvers to their end.
+
+    ``measure(rows, number, probe)`` gives the loss, gradient and curvature of a few rows, whose features have
+    been through ``design``. That is computed once for all solvers and never cached, since it may be very wide.
+    """
+    waiting = {number: next(solver) for number, solver in enumerate(solvers)}
+    solutions = {}
+    chunk_rows = max(CHUNK_CELLS // len(waiting[0].point), MIN_CHUNK_ROWS)
+
+    def measure_all(requests: list[tuple[int, Probe]], block: Block) -> list:
+        spans = chunks(len(block.y), chunk_rows)
+        parts = (Block(block.bits[span], design(block.x[span]), block.y[span], block.fold[span]) for span in spans)
+        return reduce(add, ([measure(rows, *request) for request in requests] for rows in parts))
+
     while waiting:
         requests = list(waiting.items())
-        n_bytes = sum(probe.point.nbytes * (1 + len(probe.point) * probe.wants_curvature) for _, probe in requests)
-        sums = blocks.total(lambda block, asked=requests: [measure(block, *request) for request in asked], n_bytes)
-        for (number, _), measured in zip(requests, sums):
+        n_bytes = sum(probe.point.nbytes + 8 * probe.curvature_side**2 for _, probe in requests)
+        for (number, _), measured in zip(requests, blocks.total(partial(measure_all, requests), n_bytes)):
             try:
                 waiting[number] = solvers[number].send(measured)
             except StopIteration as finished:
@@ -120,11 +143,25 @@ def solve_together(
     return [solutions[number] for number in range(len(solvers))]
 
 
+def in_basis(solver: Solver, basis: np.ndarray) -> Solver:
+    """A solver whose points are coefficients of the columns of ``basis``, as one over the plain coefficients."""
+    probe = next(solver)
+    while True:
+        value, gradient, hessian = yield probe._replace(point=basis @ probe.point)
+        try:
+            probe = solver.send([value, basis.T @ gradient, basis.T @ hessian @ basis])
+        except StopIteration as finished:
+            return basis @ finished.value
+
+
 def with_intercept(x: np.ndarray) -> np.ndarray:
     return np.column_stack([x, np.ones(len(x), x.dtype)])
 
 
-def sum_single_output(design: np.ndarray, weights: np.ndarray, loss, slope, curvature) -> list:
+def sum_single_output(design: np.ndarray, weights: np.ndarray, loss, slope, curvature, negligible: float = 0.0) -> list:
     """The sums of a model with one output, from each row's loss and its two derivatives by the score."""
-    scaled = design * np.sqrt(weights * curvature)[:, None]
+    bends = weights * curvature
+    rows = np.flatnonzero(bends > negligible)
+    scaled = design[rows]
+    scaled *= np.sqrt(bends[rows])[:, None]
     return [weights @ loss, ((weights * slope) @ design)[:, None], scaled.T @ scaled]

@@ -127,7 +127,9 @@ class RandomForest(Learner):
         with data.blocks(self.n_trees, recode=bins.codes) as blocks:
             yield refit
 
-    def _fit_binned(self, data: TrainingSet, bins: Bins, blocks: Blocks, samples: Sequence[Sample]) -> list[ForestModel]:
+    def _fit_binned(
+        self, data: TrainingSet, bins: Bins, blocks: Blocks, samples: Sequence[Sample]
+    ) -> list[ForestModel]:
         saplings = [sapling for sample in samples for sapling in self.saplings(data, bins, sample, [self.shape])]
         trees = [bins.restore(sapling.tree(self.shape)) for sapling in self.grow(data, blocks, saplings)]
         trees = [replace(tree, value=np.maximum(tree.value, 0) + (self.target_offset(data) or 0.0)) for tree in trees]

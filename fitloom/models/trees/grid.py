@@ -100,7 +100,8 @@ class GridPlan:
             by_node[:, :, node] = by_node[:, :, self.scout.left[node]] + by_node[:, :, self.scout.left[node] + 1]
         below = by_node.cumsum(axis=-1)
         gains = self.rules.purity_after(below, below[..., -1:] - below) - self.rules.criterion.purity(below[..., -1:])
-        best, cuts = gains.max(axis=-1).ravel(), gains.argmax(axis=-1).ravel()
+        best = gains.max(axis=-1).ravel()
+        cuts = gains.argmax(axis=-1).ravel()
         order = np.argsort(-best, kind="stable")[: (best > 0).sum()]
         return zip((order // len(self.scout.left)).tolist(), cuts[order].tolist())
 

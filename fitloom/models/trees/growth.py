@@ -17,7 +17,7 @@ from fitloom.models.trees.criteria import Criterion
 from fitloom.models.trees.tree import MAX_BINS, Tree, descend
 
 MAX_TREE_HISTOGRAM_BYTES = 32 * 2**20
-MAX_PASS_HISTOGRAM_BYTES = 1024 * 2**20
+MAX_TASK_HISTOGRAM_BYTES = 256 * 2**20
 LEVELS_BETWEEN_THINNING = 3
 
 
@@ -70,7 +70,9 @@ class Amounts(NamedTuple):
 
 def histogram_of(rules: Rules, codes: np.ndarray, amounts: Amounts, places: np.ndarray, n_nodes: int) -> np.ndarray:
     """Sums by kind of sum, feature, node and bin; ``places`` gives the node of each row that takes part."""
-    rows, starts, n_cells = amounts.rows, places * rules.n_bins, n_nodes * rules.n_bins
+    rows = amounts.rows
+    starts = places * rules.n_bins
+    n_cells = n_nodes * rules.n_bins
     if amounts.labels is not None:
         starts += amounts.labels.take(rows) * n_cells
     weights = [values.take(rows).astype(float, copy=False) for values in amounts.values]
@@ -98,9 +100,11 @@ class Sapling:
     def _reach_frontier(self, codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows that end in a frontier node, and that node's place in the frontier."""
         n_levels = int(self.depth[self.frontier].max())
-        leads_there, ancestors = np.zeros(len(self.left), bool), self.frontier
+        leads_there = np.zeros(len(self.left), bool)
+        ancestors = self.frontier
         for _ in range(n_levels + 1):
-            leads_there[ancestors], ancestors = True, self.parent[ancestors]
+            leads_there[ancestors] = True
+            ancestors = self.parent[ancestors]
         nodes = np.zeros(len(rows), np.intp)
         for done in range(0, n_levels, LEVELS_BETWEEN_THINNING):
             n_steps = min(LEVELS_BETWEEN_THINNING, n_levels - done)
@@ -119,7 +123,9 @@ class Sapling:
 
     def split(self, histogram: np.ndarray) -> "Sapling":
         """Split the frontier by the histogram of all rows, and choose the next one."""
-        rules, criterion, nodes = self.rules, self.rules.criterion, self.frontier
+        rules = self.rules
+        criterion = self.rules.criterion
+        nodes = self.frontier
         below = histogram.cumsum(axis=-1)
         whole = below[..., -1:]
         above = whole - below
@@ -133,7 +139,9 @@ class Sapling:
         is_split = (gains > 1e-12 * np.abs(criterion.purity(totals))) & (criterion.size(totals) >= rules.min_split)
 
         self.is_open[nodes] = False
-        places, features, cuts = places[is_split], features[is_split], cuts[is_split]
+        places = places[is_split]
+        features = features[is_split]
+        cuts = cuts[is_split]
         sides = np.stack([below[:, features, places, cuts], above[:, features, places, cuts]], axis=-1)
         # Where empty bins follow the cut, it moves to their middle.
         sizes = criterion.size(below[:, features, places])
@@ -144,7 +152,8 @@ class Sapling:
 
     def _among_candidates(self, best: np.ndarray) -> np.ndarray:
         """Rule out all but a random choice of the features that can split each node."""
-        n_features, n_candidates = self.rules.n_features, self.rules.n_candidates
+        n_features = self.rules.n_features
+        n_candidates = self.rules.n_candidates
         if n_candidates is None or n_candidates >= n_features:
             return best
         lots = scramble(self.luck[self.frontier] ^ scramble(np.arange(n_features, dtype=np.uint64))[:, None])
@@ -154,7 +163,10 @@ class Sapling:
     def _branch(self, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray, gains: np.ndarray, sums: np.ndarray):
         rules, parents = self.rules, nodes.repeat(2)
         children = len(self.left) + np.arange(len(parents))
-        self.feature[nodes], self.cut[nodes], self.gain[nodes], self.left[nodes] = features, cuts, gains, children[::2]
+        self.feature[nodes] = features
+        self.cut[nodes] = cuts
+        self.gain[nodes] = gains
+        self.left[nodes] = children[::2]
         is_large = rules.criterion.size(sums) >= max(rules.min_split, 2 * rules.min_leaf)
 
         def extended(known: np.ndarray, new) -> np.ndarray:
@@ -163,13 +175,17 @@ class Sapling:
         self.luck = extended(self.luck, scramble(self.luck[parents] + (children % 2).astype(np.uint64)))
         self.depth = extended(self.depth, self.depth[parents] + 1)
         self.is_open = extended(self.is_open, is_large & rules.criterion.is_mixed(sums))
-        self.left, self.parent = extended(self.left, children), extended(self.parent, parents)
-        self.feature, self.cut = extended(self.feature, 0), extended(self.cut, MAX_BINS)
-        self.gain, self.sums = extended(self.gain, 0.0), np.hstack([self.sums, sums])
+        self.left = extended(self.left, children)
+        self.parent = extended(self.parent, parents)
+        self.feature = extended(self.feature, 0)
+        self.cut = extended(self.cut, MAX_BINS)
+        self.gain = extended(self.gain, 0.0)
+        self.sums = np.hstack([self.sums, sums])
 
     def _next_frontier(self) -> np.ndarray:
         """The unexamined children of splits that, for some shape, are chosen with a leaf still to spare."""
-        is_wanted, reached = np.zeros(len(self.left), bool), int(self.depth.max()) + 1
+        is_wanted = np.zeros(len(self.left), bool)
+        reached = int(self.depth.max()) + 1
         max_leaves = max(shape.max_leaves for shape in self.rules.shapes)
         for max_depth in {min(shape.max_depth, reached) for shape in self.rules.shapes}:
             splits = self.best_splits(Shape(max_depth, max_leaves - 1))
@@ -179,7 +195,8 @@ class Sapling:
 
     def best_splits(self, shape: Shape) -> np.ndarray:
         """The known splits in best-first order, as far as the shape allows."""
-        gains, left = np.where(self.depth < shape.max_depth, self.gain, 0.0).tolist(), self.left.tolist()
+        gains = np.where(self.depth < shape.max_depth, self.gain, 0.0).tolist()
+        left = self.left.tolist()
         queue, chosen = [(-gains[0], 0)] if gains[0] else [], []
         while queue and len(chosen) < shape.max_leaves - 1:
             chosen.append(heapq.heappop(queue)[1])
@@ -217,7 +234,7 @@ def grow(blocks: Blocks, saplings: Sequence[Sapling], amounts_of: Callable[[Bloc
     saplings = list(saplings)
     while True:
         sizes = np.array([len(sapling.frontier) * sapling.rules.node_bytes for sapling in saplings])
-        turn = np.flatnonzero((sizes > 0) & (sizes.cumsum() - sizes < MAX_PASS_HISTOGRAM_BYTES))
+        turn = np.flatnonzero((sizes > 0) & (sizes.cumsum() - sizes < MAX_TASK_HISTOGRAM_BYTES * blocks.n_lanes))
         if not len(turn):
             return saplings
         grown = blocks.total_each(

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from fitloom.errors import InputError
-from fitloom.functions.sql import array_of, as_double, literal
+from fitloom.functions.sql import array_of, as_double, number_list
 from fitloom.models.base import TrainingSet
 
 MAX_BINS = 255
@@ -15,7 +15,8 @@ def descend(
     columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray, feature, threshold, left, n_levels: int
 ) -> np.ndarray:
     """Move ``rows`` of the contiguous features-by-rows matrix down from their ``nodes``. A leaf leads to itself."""
-    cells, starts = columns.ravel(), feature.astype(np.intp) * columns.shape[1]
+    cells = columns.ravel()
+    starts = feature.astype(np.intp) * columns.shape[1]
     left = left.astype(np.intp)
     for _ in range(n_levels):
         places = starts.take(nodes)
@@ -64,7 +65,7 @@ class Bins:
         if not 2 <= n_bins <= MAX_BINS:
             raise InputError(f"The number of bins must be from 2 to {MAX_BINS}")
         data.require_plain_features()
-        levels = literal(np.arange(1, n_bins) / n_bins)
+        levels = number_list(np.arange(1, n_bins) / n_bins)
         sketches = array_of(f"percentile_approx({as_double(name)}, {levels}, {4 * n_bins})" for name in data.features)
         ranges = array_of(f"array(min({as_double(name)}), max({as_double(name)}))" for name in data.features)
         edges = []

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations, groupby, islice
 
 import numpy as np
@@ -74,7 +75,8 @@ def _bitmaps(items: pa.Array, baskets: pa.Table) -> np.ndarray:
     return bits
 
 
-def _count(bits: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+def _count(candidates: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """For each row of item numbers, how many baskets have the bits of all those items."""
     parts = (candidates[rows] for rows in chunks(len(candidates), 2**16 // bits.shape[1]))
     return np.concatenate([np.bitwise_count(np.bitwise_and.reduce(bits[part.T])).sum(axis=1) for part in parts])
 
@@ -105,7 +107,7 @@ def _apriori(baskets: DataFrame, min_count: int) -> DataFrame | None:
         while candidates := list(islice(_extensions(list(level)), MAX_CANDIDATES + 1)):
             if len(found) + len(candidates) > MAX_CANDIDATES:
                 return None
-            counts = bitmaps.total(lambda bits, wanted=np.array(candidates, np.int16): _count(bits, wanted), 8 * len(candidates))
+            counts = bitmaps.total(partial(_count, np.array(candidates, np.int16)), 8 * len(candidates))
             level = {itemset: n for itemset, n in zip(candidates, counts.tolist()) if n >= min_count}
             found |= level
     rows = [([names[code] for code in itemset], n) for itemset, n in found.items()]
@@ -140,7 +142,8 @@ class Itemsets:
             antecedent="filter(itemset, (item, place) -> getbit(mask, place) = 1)",
             consequent="filter(itemset, (item, place) -> getbit(mask, place) = 0)",
         )
-        whole_n, whole_a = "CAST(n AS DECIMAL(18))", "CAST(n_a AS DECIMAL(18))"
+        whole_n = "CAST(n AS DECIMAL(18))"
+        whole_a = "CAST(n_a AS DECIMAL(18))"
         strong = sides.join(select(self.table, antecedent="itemset", n_a="n_baskets"), "antecedent").where(
             f"{whole_n} * {limit.denominator} >= {whole_a} * {limit.numerator}"
         )

@@ -13,7 +13,8 @@ def parse_numbers(df: DataFrame, column: str, strict: bool = False, key: str = R
     """Each row's ``raw_text``, its ``amount`` and a ``status`` of ``ok``, ``missing`` or ``bad``."""
     require_columns(df, [key, column])
     parsed = select(df, key, raw_text=quote(column), amount=to_number(quote(column)))
-    parsed = assign(parsed, {"status": "CASE WHEN raw_text IS NULL THEN 'missing' WHEN amount IS NULL THEN 'bad' ELSE 'ok' END"})
+    status = "CASE WHEN raw_text IS NULL THEN 'missing' WHEN amount IS NULL THEN 'bad' ELSE 'ok' END"
+    parsed = assign(parsed, {"status": status})
     if strict:
         n_bad, first = parsed.where("status = 'bad'").selectExpr("count(*)", f"min({quote(key)})").first()
         if n_bad:

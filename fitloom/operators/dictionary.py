@@ -72,9 +72,11 @@ def build_dictionary(df: DataFrame, columns: Sequence[str], first_seen_by: str |
         values = aggregate(cells.rows, ["slot", *cells.value_columns], first_seen=f"min({quote(first_seen_by)})")
         order = ["first_seen"]
     else:
-        values, order = cells.rows.distinct(), [F.asc_nulls_last(name) for name in cells.value_columns]
+        values = cells.rows.distinct()
+        order = [F.asc_nulls_last(name) for name in cells.value_columns]
     text_bytes = sum_of(f"coalesce(octet_length({field.name}), 0)" for field in values.schema if is_text(field))
     numbered = number_rows(values, order, "code", section="slot", weight=text_bytes)
     slots = range(len(columns))
-    sizes, weights = [numbered.sizes[slot] for slot in slots], [numbered.weights[slot] for slot in slots]
+    sizes = [numbered.sizes[slot] for slot in slots]
+    weights = [numbered.weights[slot] for slot in slots]
     return Dictionary(list(columns), cells.holders, sizes, weights, numbered.rows)

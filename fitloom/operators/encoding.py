@@ -196,13 +196,13 @@ class HashedCounts(Fitted):
     n_buckets: int = 8
 
     def _bucket(self, column: str) -> str:
-        """The 128-bit digest modulo the bucket count, from those of its 32-bit words that matter."""
+        """The 128-bit digest modulo the bucket count, from its last digit if that settles it, else by 32-bit words."""
         digest = f"md5(CAST({quote(column)} AS STRING))"
+        if 16 % self.n_buckets == 0:
+            return f"(instr('0123456789abcdef', substr({digest}, 32)) - 1L) % {self.n_buckets}"
         units = {25 - 8 * word: pow(2, 32 * word, self.n_buckets) for word in range(4)}
         words = (
-            f"CAST(conv(substr({digest}, {start}, 8), 16, 10) AS BIGINT) * {unit}"
-            for start, unit in units.items()
-            if unit or start == 25
+            f"CAST(conv(substr({digest}, {start}, 8), 16, 10) AS BIGINT) * {unit}" for start, unit in units.items()
         )
         return f"{sum_of(words)} % {self.n_buckets}"
 

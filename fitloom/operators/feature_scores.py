@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from fitloom.errors import InputError
 from fitloom.functions.cells import is_present, present_value
-from fitloom.functions.sql import aggregate, all_of, array_of, as_double, literal, select
+from fitloom.functions.sql import aggregate, all_of, array_of, as_double, literal, number_list, select
 from fitloom.operators.splitting import MAX_CLASSES
 from fitloom.operators.validation import checked_statistics, require_complete, require_numeric
 from fitloom.sources.tables import collect_at_most
@@ -16,20 +16,24 @@ from fitloom.sources.tables import collect_at_most
 MAX_INFORMATION_BINS = 120
 
 
+def _finite_values(df: DataFrame, features: Sequence[str]) -> list[str]:
+    return [f"CAST({present_value(df.schema[name])} AS DOUBLE)" for name in features]
+
+
 def variances(df: DataFrame, features: Sequence[str]) -> np.ndarray:
     """The population variance of each feature's finite values; exactly 0 for a constant."""
     require_numeric(df, features)
-    values = [f"CAST({present_value(df.schema[name])} AS DOUBLE)" for name in features]
-    return np.array(df.selectExpr(array_of(f"IF(min({x}) = max({x}), 0D, var_pop({x}))" for x in values)).first()[0], float)
+    scores = array_of(f"IF(min({x}) = max({x}), 0D, var_pop({x}))" for x in _finite_values(df, features))
+    return np.array(df.selectExpr(scores).first()[0], float)
 
 
 def correlations(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray:
     """Pearson's correlation with the target, over the rows where both are finite."""
     require_numeric(df, [*features, target])
-    values = array_of(f"CAST({present_value(df.schema[name])} AS DOUBLE)" for name in features)
-    pairs = df.where(is_present(df.schema[target])).selectExpr(f"{as_double(target)} AS y", f"posexplode({values}) AS (slot, x)")
+    y, *values = _finite_values(df, [target, *features])
+    pairs = df.selectExpr(f"{y} AS y", f"posexplode({array_of(values)}) AS (slot, x)").dropna()
     score = "IF(min(x) < max(x) AND min(y) < max(y), try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"
-    found = dict(aggregate(pairs.where("x IS NOT NULL"), ["slot"], score=score).collect())
+    found = dict(aggregate(pairs, ["slot"], score=score).collect())
     return np.array([found.get(slot) for slot in range(len(features))], float)
 
 
@@ -68,34 +72,47 @@ def anova_f(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray:
     return between / np.where(within > 0, within, np.nan)
 
 
+def _bin_limits(marks: np.ndarray, n_bins: int) -> list[float]:
+    """The limits of equally full bins, from evenly spaced quantiles.
+
+    A value on a limit stays in the bin below, unless it is the maximum, which then has a bin to itself.
+    """
+    inner = marks[np.linspace(0, len(marks) - 1, n_bins + 1)[1:-1].round().astype(int)]
+    return [-np.inf, *np.unique(np.minimum(np.nextafter(inner, np.inf), marks[-1])).tolist(), np.inf]
+
+
+def _information_by_slot(cells: DataFrame, n_rows: int) -> dict[int, float]:
+    """H(x) + H(y) - H(x, y) for each ``slot``, with every entropy corrected for its bias (Miller, 1955)."""
+    joint = aggregate(cells, ["slot", "x", "y"], n="count(*)")
+    margins = joint.selectExpr("slot", "n", "stack(3, -1, x, y, 1, x, NULL, 1, NULL, y) AS (sign, x, y)")
+    shares = aggregate(margins, ["slot", "sign", "x", "y"], share=f"sum(n) / {n_rows}")
+    bias = literal(0.5 / n_rows)
+    information = f"greatest(sum(sign * ({bias} - share * ln(share))) - {bias}, 0D)"
+    return dict(aggregate(shares, ["slot"], information=information).collect())
+
+
 def _binned_information(df: DataFrame, features: Sequence[str], target: str, bin_target: bool) -> np.ndarray:
-    """Mutual information in nats, from the joint counts of equally full bins, less its bias (Miller, 1955).
+    """Mutual information in nats, from the joint counts of bins that get finer with more rows.
 
-    With more rows the bins get finer. Unlike a nearest-neighbour estimate, this needs no sort and no noise.
+    Unlike a nearest-neighbour estimate, this needs no sort and no noise.
     """
-    columns, levels = [*features, target], np.linspace(0, 1, 4 * MAX_INFORMATION_BINS + 1)
-    found = checked_statistics(df, columns, marks=f"percentile_approx({{x}}, {literal(levels)}, 2000)")
+    columns = [*features, target]
+    levels = number_list(np.linspace(0, 1, 4 * MAX_INFORMATION_BINS + 1))
+    found = checked_statistics(df, columns, marks=f"percentile_approx({{x}}, {levels}, 2000)")
     if not found.n_rows:
         return np.zeros(len(features))
     # Against a few classes the joint table has far fewer cells, so the feature can afford twice the bins.
     n_bins = int(np.clip((1.2 if bin_target else 2.4) * found.n_rows ** (1 / 3), 2, MAX_INFORMATION_BINS))
-    edges = found.marks[:, np.linspace(0, len(levels) - 1, n_bins + 1).round().astype(int)]
-    # A value on an edge stays in the bin below, unless it is the maximum, which then has a bin to itself.
-    splits = [[-np.inf, *np.unique(np.minimum(np.nextafter(own[1:-1], np.inf), own[-1])).tolist(), np.inf] for own in edges]
 
     names = [f"x{slot}" for slot in range(len(columns))]
-    binned = names if bin_target else names[:-1]
-    bucketizer = Bucketizer(splitsArray=splits[: len(binned)], inputCols=binned, outputCols=[f"{x}_bin" for x in binned])
-    cells = bucketizer.transform(select(df, **dict(zip(names, map(as_double, columns))))).selectExpr(
-        f"{names[-1]}{'_bin' if bin_target else ''} AS y",
-        f"posexplode({array_of(f'{x}_bin' for x in names[:-1])}) AS (slot, x)",
-    )
-    joint = aggregate(cells, ["slot", "x", "y"], n="count(*)")
-    margins = joint.selectExpr("slot", "n", "stack(3, -1, x, y, 1, x, NULL, 1, NULL, y) AS (sign, x, y)")
-    shares = aggregate(margins, ["slot", "sign", "x", "y"], share=f"sum(n) / {found.n_rows}")
-    bias = literal(0.5 / found.n_rows)
-    scores = dict(aggregate(shares, ["slot"], score=f"sum(sign * ({bias} - share * ln(share))) - {bias}").collect())
-    return np.where(edges[:, 0] < edges[:, -1], [max(scores.get(slot, 0.0), 0.0) for slot in range(len(columns))], 0.0)[:-1]
+    bins = {name: f"{name}_bin" for name in (names if bin_target else names[:-1])}
+    limits = [_bin_limits(marks, n_bins) for marks in found.marks[: len(bins)]]
+    bucketizer = Bucketizer(splitsArray=limits, inputCols=list(bins), outputCols=list(bins.values()))
+    binned = bucketizer.transform(select(df, **dict(zip(names, map(as_double, columns)))))
+    *xs, y = (bins.get(name, name) for name in names)
+    cells = binned.selectExpr(f"{y} AS y", f"posexplode({array_of(xs)}) AS (slot, x)")
+    scores = _information_by_slot(cells, found.n_rows)
+    return np.array([scores[slot] if marks[0] < marks[-1] else 0.0 for slot, marks in enumerate(found.marks[:-1])])
 
 
 def information_with_class(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray:

@@ -141,7 +141,8 @@ class FillRandomly(Fitted):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         filled = {}
         for field in _fields(dataset, self.columns):
-            cell, source = present_value(field, self.marks), (quote(self.key), self.seed, field.name)
+            cell = present_value(field, self.marks)
+            source = (quote(self.key), self.seed, field.name)
             if is_numeric(field):
                 draw = f"{literal(float(self.low))} + {literal(float(self.high - self.low))} * {uniform(*source)}"
                 filled[field.name] = f"coalesce(CAST({cell} AS DOUBLE), {draw})"

@@ -92,8 +92,11 @@ class IsolationForest(Step):
         return model, scored
 
     def _grow(self, df: DataFrame, n_rows: int, tree_rows: int) -> list[Tree]:
-        spark, seed, max_depth = df.sparkSession, self.seed, math.ceil(math.log2(max(self.tree_rows, 2)))
-        n_pooled, rng = min(self.n_trees * tree_rows, n_rows), np.random.default_rng(seed)
+        spark = df.sparkSession
+        seed = self.seed
+        max_depth = math.ceil(math.log2(max(self.tree_rows, 2)))
+        n_pooled = min(self.n_trees * tree_rows, n_rows)
+        rng = np.random.default_rng(seed)
         points = select(df, self.key, _point=vector_of(df, self.columns))
         pool = sample_without_replacement(points, n_pooled, seed, self.key, n_rows)
         draws = np.concatenate([rng.choice(n_pooled, tree_rows, replace=False) for _ in range(self.n_trees)])
@@ -107,4 +110,5 @@ class IsolationForest(Step):
         ship_package(spark)
         samples = look_up(pool, members, ["draw_no"], len(draws), how="inner")
         by_tree = samples.repartition(min(parallelism(spark), self.n_trees), "_tree").groupBy("_tree")
-        return [pickle.loads(tree) for _, tree in sorted(by_tree.applyInArrow(grow, "number BIGINT, tree BINARY").collect())]
+        grown = by_tree.applyInArrow(grow, "number BIGINT, tree BINARY").collect()
+        return [pickle.loads(tree) for _, tree in sorted(grown)]

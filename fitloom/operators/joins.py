@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType
 
 from fitloom.cluster import parallelism
 from fitloom.errors import InputError
-from fitloom.functions.sql import all_of, assign, literal, quote, quoted, select
+from fitloom.functions.sql import all_of, assign, literal, quote, select
 from fitloom.operators.validation import require_columns
 from fitloom.stages import ROW_KEY
 

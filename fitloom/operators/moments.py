@@ -70,7 +70,8 @@ class Moments:
     def merge(self, other: "Moments") -> "Moments":
         n, shift = self.n + other.n, other.mean - self.mean
         stacked = np.vstack([self.factor, other.factor, np.sqrt(self.n * other.n / n) * shift])
-        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        low = np.minimum(self.low, other.low)
+        high = np.maximum(self.high, other.high)
         return Moments(n, self.mean + shift * (other.n / n), np.linalg.qr(stacked, mode="r"), low, high)
 
     def take(self, columns: Sequence[int]) -> "Moments":
@@ -128,17 +129,21 @@ class PairMoments:
     def of_matrix(cls, x: np.ndarray) -> "PairMoments":
         present = np.isfinite(x)
         origin = np.array([np.median(column[ok]) if ok.any() else 0.0 for column, ok in zip(x.T, present.T)])
-        centred, mask = np.where(present, x - origin, 0.0), present.astype(float)
+        centred = np.where(present, x - origin, 0.0)
+        mask = present.astype(float)
         n, sums = mask.T @ mask, centred.T @ mask
         mean = sums / np.maximum(n, 1)
-        floor, ceiling = np.where(present, x, np.inf).T.copy(), np.where(present, x, -np.inf).T.copy()
+        floor = np.where(present, x, np.inf).T.copy()
+        ceiling = np.where(present, x, -np.inf).T.copy()
         low = np.column_stack([floor.min(axis=1, where=ok, initial=np.inf) for ok in present.T.copy()])
         high = np.column_stack([ceiling.max(axis=1, where=ok, initial=-np.inf) for ok in present.T.copy()])
-        squares, products = (centred**2).T @ mask - sums * mean, centred.T @ centred - sums * mean.T
+        squares = (centred**2).T @ mask - sums * mean
+        products = centred.T @ centred - sums * mean.T
         return cls(len(x), n, mean + origin[:, None], squares, products, low, high)
 
     def merge(self, other: "PairMoments") -> "PairMoments":
-        share, shift = other.n / np.maximum(self.n + other.n, 1), other.mean - self.mean
+        share = other.n / np.maximum(self.n + other.n, 1)
+        shift = other.mean - self.mean
         return PairMoments(
             self.n_rows + other.n_rows,
             self.n + other.n,

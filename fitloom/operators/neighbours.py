@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
-from fitloom.cluster import checkpoint, parallelism, together
+from fitloom.cluster import checkpoint, counted_checkpoint, parallelism, together
 from fitloom.errors import InputError, require_choice
-from fitloom.functions.arrays import batch_function, chunks, to_matrix, to_ragged_lists, to_vector, vector_of
+from fitloom.functions.arrays import batch_function, chunks, to_lists, to_matrix, to_ragged_lists, to_vector, vector_of
 from fitloom.functions.randomness import scramble, uniform
 from fitloom.functions.sql import aggregate, literal, quote, select
 from fitloom.operators.joins import look_up
@@ -37,7 +37,9 @@ FOUND_TYPE = "ARRAY<STRUCT<rounded: DOUBLE, id: BIGINT, distance: DOUBLE, label:
 def as_points(df: DataFrame, columns: Sequence[str], key: str, /, **extra: str) -> DataFrame:
     if not isinstance(df.schema[key].dataType, IntegralType):
         raise InputError(f"The key {key} must be a whole number")
-    return select(df, id=f"CAST({quote(key)} AS BIGINT)", point=f"CAST({vector_of(df, columns)} AS ARRAY<DOUBLE>)", **extra)
+    return select(
+        df, id=f"CAST({quote(key)} AS BIGINT)", point=f"CAST({vector_of(df, columns)} AS ARRAY<DOUBLE>)", **extra
+    )
 
 
 @dataclass
@@ -83,7 +85,12 @@ class Tiling:
         return to_ragged_lists(rows.repeat(counts)[kept], pa.array(tiles[kept], pa.int32()), len(points))
 
     def meet(
-        self, points: DataFrame, queries: DataFrame, n_queries: int, search: Callable[[pa.Table, pa.Table], pa.Table], schema
+        self,
+        points: DataFrame,
+        queries: DataFrame,
+        n_queries: int,
+        search: Callable[[pa.Table, pa.Table], pa.Table],
+        schema,
     ) -> DataFrame:
         """Run ``search`` on the points and the queries of each ``tile``; there are ``n_queries`` distinct queries.
 
@@ -94,7 +101,9 @@ class Tiling:
         if n_queries <= MAX_TASK_QUERIES:
             points, queries = (side.selectExpr("*", "0 AS lane") for side in (points, queries))
         else:
-            loads = checkpoint(aggregate(queries, ["tile"], n_lanes=f"CAST(ceil(count(*) / {MAX_TASK_QUERIES}) AS INT)"))
+            loads = checkpoint(
+                aggregate(queries, ["tile"], n_lanes=f"CAST(ceil(count(*) / {MAX_TASK_QUERIES}) AS INT)")
+            )
             points, queries = (look_up(side, loads, ["tile"], self.n_tiles, how="inner") for side in (points, queries))
             points = points.selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane").drop("n_lanes")
             queries = queries.selectExpr("*", "CAST(pmod(xxhash64(id), n_lanes) AS INT) AS lane").drop("n_lanes")
@@ -102,7 +111,9 @@ class Tiling:
         def search_tile(own: pa.Table, asking: pa.Table) -> pa.Table:
             return search(own, asking) if own.num_rows and asking.num_rows else pa.table({})
 
-        points, queries = (side.repartition(2 * n_tasks, "tile", "lane").groupBy("tile", "lane") for side in (points, queries))
+        points, queries = (
+            side.repartition(2 * n_tasks, "tile", "lane").groupBy("tile", "lane") for side in (points, queries)
+        )
         return points.cogroup(queries).applyInArrow(search_tile, schema)
 
 
@@ -112,30 +123,43 @@ def search_tiling(points: DataFrame, n_points: int, width: int) -> Tiling:
     return Tiling.learn(points, n_points, width, min(max(per_core, MIN_TILE_POINTS), MAX_TILE_POINTS))
 
 
-def _nearest_in_tile(k: int, metric: str, reach: float, tiling: Tiling | None, own: pa.Table, asking: pa.Table) -> pa.Table:
+def _nearest_in_tile(
+    k: int, metric: str, reach: float, tiling: Tiling | None, own: pa.Table, asking: pa.Table
+) -> pa.Table:
     """Each query's ``k`` nearest points of the tile. Given the tiling, also the tiles that it has yet to visit."""
-    search, ids, labels = LocalSearch(to_matrix(own["point"]), metric, k), to_vector(own["id"]), to_vector(own["label"])
-    answers = []
-    for part in chunks(asking.num_rows, QUERY_CHUNK):
-        batch = asking[part]
-        queries = to_matrix(batch["point"])
-        radii = search.kth_distance_bound(queries, k) if tiling else to_vector(batch["radius"])
+    search = LocalSearch(to_matrix(own["point"]), metric, k)
+    ids = to_vector(own["id"])
+    labels = to_vector(own["label"])
+    distinct, copies = np.unique(to_matrix(asking["point"]), axis=0, return_inverse=True)
+    # Equal queries from different tiles may come with different radii; the widest serves them all.
+    widest = np.zeros(len(distinct))
+    if not tiling:
+        np.maximum.at(widest, copies, to_vector(asking["radius"]))
+
+    def answers(part: slice) -> pa.Table:
+        queries = distinct[part]
+        radii = search.kth_distance_bound(queries, k) if tiling else widest[part]
         rows, points, distances = search.within(queries, radii, k, reach)
         rounded = distances.round(DISTANCE_DECIMALS)
         order = np.lexsort((ids[points], rounded, rows))
         places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
         best, last = order[places < k], order[places == k - 1]
-        entries = pa.StructArray.from_arrays(
-            [rounded[best], ids[points[best]], distances[best], labels[points[best]]], ["rounded", "id", "distance", "label"]
-        )
-        answer = {"id": batch["id"], "found": to_ragged_lists(rows[best], entries, len(queries))}
-        if tiling:
-            radii = np.full(len(queries), np.inf)
-            radii[rows[last]] = distances[last] + TIE_MARGIN
-            others = tiling.tiles_within(queries, radii * reach, metric, without=batch["tile"][0].as_py())
-            answer |= {"point": batch["point"], "radius": radii, "others": others}
-        answers.append(pa.table(answer))
-    return pa.concat_tables(answers)
+        entries = {
+            "rounded": rounded[best],
+            "id": ids[points[best]],
+            "distance": distances[best],
+            "label": labels[points[best]],
+        }
+        found = to_ragged_lists(rows[best], pa.record_batch(entries).to_struct_array(), len(queries))
+        if not tiling:
+            return pa.table({"found": found})
+        radii = np.full(len(queries), np.inf)
+        radii[rows[last]] = distances[last] + TIE_MARGIN
+        others = tiling.tiles_within(queries, radii * reach, metric, without=asking["tile"][0].as_py())
+        return pa.table({"found": found, "point": to_lists(queries), "radius": radii, "others": others})
+
+    answered = pa.concat_tables(map(answers, chunks(len(distinct), QUERY_CHUNK)))
+    return answered.take(copies).add_column(0, "id", asking["id"])
 
 
 class NeighbourIndex:
@@ -147,8 +171,9 @@ class NeighbourIndex:
         # Ties go to the smaller id, so only the first k of equal points can be anyone's neighbours. Spark applies
         # this limit before the shuffle too, which makes a point with millions of copies harmless.
         ranked = points.selectExpr("*", "row_number() OVER (PARTITION BY point ORDER BY id) AS copy")
-        thinned = checkpoint(ranked.where(f"copy <= {k}").drop("copy"))
-        self.k, self._tiling = k, search_tiling(thinned, thinned.count(), width)
+        thinned, n_points = counted_checkpoint(ranked.where(f"copy <= {k}").drop("copy"))
+        self.k = k
+        self._tiling = search_tiling(thinned, n_points, width)
         self._points = self._tiling.assign(thinned)
 
     def nearest(self, queries: DataFrame, metric: str = "euclidean", reach: float = 1.0) -> DataFrame:
@@ -158,10 +183,14 @@ class NeighbourIndex:
         distance are searched, so no neighbour is more than ``1 / reach`` times as far as the true one.
         """
         require_choice("metric", metric, METRICS)
-        tiling, search, n_queries = self._tiling, partial(_nearest_in_tile, self.k, metric, reach), queries.count()
+        tiling = self._tiling
+        search = partial(_nearest_in_tile, self.k, metric, reach)
+        n_queries = queries.count()
         answer = f"id BIGINT, found {FOUND_TYPE}"
         unsettled = f"{answer}, point ARRAY<DOUBLE>, radius DOUBLE, others ARRAY<INT>"
-        home = checkpoint(tiling.meet(self._points, tiling.assign(queries), n_queries, partial(search, tiling), unsettled))
+        home = checkpoint(
+            tiling.meet(self._points, tiling.assign(queries), n_queries, partial(search, tiling), unsettled)
+        )
         visits = home.selectExpr("id", "point", "radius", "explode(others) AS tile")
         away = tiling.meet(self._points, visits, n_queries, partial(search, None), answer)
         best = f"slice(sort_array(flatten(collect_list(found))), 1, {self.k})"

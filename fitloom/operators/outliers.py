@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from fitloom.clustering.density import DensityScan
 from fitloom.errors import InputError
-from fitloom.functions.sql import all_of, as_double, assign, linear_form, literal, quote
+from fitloom.functions.sql import all_of, array_of, as_double, assign, linear_form, literal, quote
 from fitloom.operators.moments import moments
 from fitloom.operators.quantiles import exact, quantiles, sorted_near
 from fitloom.operators.validation import checked_statistics, require_numeric
@@ -33,7 +33,9 @@ class WithinBounds(Fitted):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_numeric(dataset, list(self.bounds))
-        ranges = (f"{quote(name)} BETWEEN {literal(low)} AND {literal(high)}" for name, (low, high) in self.bounds.items())
+        ranges = (
+            f"{quote(name)} BETWEEN {literal(low)} AND {literal(high)}" for name, (low, high) in self.bounds.items()
+        )
         return dataset.where(all_of(ranges))
 
 
@@ -111,15 +113,22 @@ class InterquartileRule(Step):
 
 @dataclass(eq=False)
 class PercentileRule(Step):
-    """Drop rows outside two exact quantiles in any column."""
+    """Drop rows outside two exact quantiles in any column: the column's own, or if ``pooled`` those of all cells."""
 
     columns: Sequence[str]
     lower: float = 0.05
     upper: float = 0.95
+    pooled: bool = False
 
     def _fit(self, dataset: DataFrame) -> WithinBounds:
-        values = [as_double(name) for name in self.columns] if _has_rows(dataset, self.columns) else []
-        return WithinBounds(dict(zip(self.columns, quantiles(dataset, values, [self.lower, self.upper]))))
+        if not _has_rows(dataset, self.columns):
+            return WithinBounds({})
+        values = [as_double(name) for name in self.columns]
+        levels = [self.lower, self.upper]
+        if self.pooled:
+            (shared,) = quantiles(dataset.selectExpr(f"explode({array_of(values)}) AS cell"), ["cell"], levels)
+            return WithinBounds(dict.fromkeys(self.columns, shared))
+        return WithinBounds(dict(zip(self.columns, quantiles(dataset, values, levels))))
 
 
 @dataclass(eq=False)
@@ -132,7 +141,8 @@ class Clipping(Fitted):
         require_numeric(dataset, list(self.bounds))
 
         def clipped(name: str) -> str:
-            x, kind = quote(name), dataset.schema[name].dataType.simpleString()
+            x = quote(name)
+            kind = dataset.schema[name].dataType.simpleString()
             low, high = (f"CAST({literal(bound)} AS {kind})" for bound in self.bounds[name])
             return f"CASE WHEN {x} < {low} THEN {low} WHEN {x} > {high} AND NOT isnan({x}) THEN {high} ELSE {x} END"
 
@@ -175,7 +185,8 @@ class SmallResiduals(Fitted):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_numeric(dataset, self.columns)
-        return dataset.where(all_of(f"{size} <= {literal(limit)}" for size, limit in zip(self.residuals(), self.limits)))
+        is_small = (f"{size} <= {literal(limit)}" for size, limit in zip(self.residuals(), self.limits))
+        return dataset.where(all_of(is_small))
 
 
 @dataclass(eq=False)
@@ -210,4 +221,5 @@ class DensityRule(Fitted):
     drops_rows = True
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return DensityScan(dataset, self.columns, self.radius, self.min_neighbours, self.key).without_noise().drop("is_core")
+        scan = DensityScan(dataset, self.columns, self.radius, self.min_neighbours, self.key)
+        return scan.without_noise().drop("is_core")

@@ -55,7 +55,8 @@ class SortedColumn:
         if not self.n:
             return None
         position = exact(level) * (self.n - 1)
-        low, high = self.at(math.floor(position)), self.at(math.ceil(position))
+        low = self.at(math.floor(position))
+        high = self.at(math.ceil(position))
         return low / 2 + high / 2 if position % 1 == Fraction(1, 2) else low + (high - low) * float(position % 1)
 
 
@@ -100,7 +101,9 @@ def sorted_near(df: DataFrame, values: Sequence[str], levels: Sequence[float]) -
 
     most_inside = sum(sizes) * len(levels) * 3 * margin
     if most_inside > MAX_COLLECTED_VALUES:
-        near = any_of(f"{literal(float(level))} * n_total BETWEEN n_so_far - n - 3 AND n_so_far + 3" for level in levels)
+        near = any_of(
+            f"{literal(float(level))} * n_total BETWEEN n_so_far - n - 3 AND n_so_far + 3" for level in levels
+        )
         return _columns_from(running_totals(tallies, ["slot"], "low", ["n"]).where(near).collect(), sizes)
 
     ordered = sorted(tallies.collect(), key=lambda tally: tally.low)

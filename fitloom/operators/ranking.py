@@ -39,7 +39,8 @@ def number_rows(
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     ranged = checkpoint(ranged.selectExpr("*", "monotonically_increasing_id() AS _serial"))
 
-    part, group = f"CAST(shiftright(_serial, {_PLACE_BITS}) AS INT)", quote(section) if section else "0"
+    part = f"CAST(shiftright(_serial, {_PLACE_BITS}) AS INT)"
+    group = quote(section) if section else "0"
     pieces = ranged.selectExpr(f"{part} AS part", f"{group} AS section", f"{weight} AS weight")
     part_sizes, sizes, weights = Counter(), Counter(), Counter()
     for piece in aggregate(pieces, ["part", "section"], size="count(*)", weight="sum(weight)").collect():

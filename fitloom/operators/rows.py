@@ -68,10 +68,9 @@ def first_rows(df: DataFrame, order: Sequence[str], count: int, name: str) -> Da
 def rows_at(df: DataFrame, positions: Sequence[int | range], key: str = ROW_KEY, name: str = "row_no") -> DataFrame:
     """The rows at the given zero-based positions and ranges of positions, in key order."""
     spans = [range(item, item + 1) if isinstance(item, int) else item for item in positions]
-    if any(span.start < 0 or span.step < 1 for span in spans):
-        raise InputError("Positions count upwards from 0")
-    place = quote(name)
-    wanted = any_of(f"{place} >= {s.start} AND {place} < {s.stop} AND ({place} - {s.start}) % {s.step} = 0" for s in spans)
+    if any(span.start < 0 or span.step != 1 for span in spans):
+        raise InputError("Positions count upwards from 0, one by one")
+    wanted = any_of(f"{quote(name)} BETWEEN {span.start} AND {span.stop - 1}" for span in spans)
     return first_rows(df, [key], max((span.stop for span in spans), default=0), name).where(wanted)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from fitloom.errors import ConvergenceWarning, require_choice
 from fitloom.functions.arrays import matrix_function
-from fitloom.functions.sql import aggregate, array_of, as_double, assign, literal
+from fitloom.functions.sql import array_of, as_double, assign, literal
+from fitloom.operators.moments import summarise
 from fitloom.operators.quantiles import evenly_spaced_quantiles, quantiles
 from fitloom.operators.validation import checked_statistics, require_complete, require_numeric
 from fitloom.stages import Fitted, Step
@@ -111,12 +112,14 @@ class PowerScaling(Fitted):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_numeric(dataset, self.columns)
-        powered = assign(dataset, dict(zip(self.columns, map(self._powered, self.columns, self.exponents, self.pivots))))
+        expressions = map(self._powered, self.columns, self.exponents, self.pivots)
+        powered = assign(dataset, dict(zip(self.columns, expressions)))
         return self.standardise.transform(powered) if self.standardise else powered
 
     @staticmethod
     def _powered(column: str, exponent: float, pivot: float) -> str:
-        is_negative, power = f"{as_double(column)} < 0", literal(exponent)
+        is_negative = f"{as_double(column)} < 0"
+        power = literal(exponent)
         near_pivot = _yeo_johnson(_log_size(column, pivot), is_negative, power)
         if pivot == 0:
             return near_pivot
@@ -127,6 +130,40 @@ class PowerScaling(Fitted):
         return f"IF(({is_negative}) = {literal(pivot < 0)}, {near_pivot}, {beyond_zero})"
 
 
+@dataclass
+class _Spreads:
+    """The mean and the summed squared deviations of each column under each of its trial exponents."""
+
+    n: int
+    means: np.ndarray
+    squares: np.ndarray
+
+    @np.errstate(all="ignore")
+    def merge(self, other: "_Spreads") -> "_Spreads":
+        share = other.n / (self.n + other.n)
+        shift = other.means - self.means
+        squares = self.squares + other.squares + self.n * share * shift**2
+        return _Spreads(self.n + other.n, self.means + share * shift, squares)
+
+    @property
+    def log_variances(self) -> np.ndarray:
+        """Infinite where an exponent is too extreme for double precision, which rules it out."""
+        return np.log(self.squares / self.n, where=self.squares > 0, out=np.full(self.squares.shape, np.inf))
+
+
+@np.errstate(all="ignore")
+def _spreads_of(grids: np.ndarray, pivots: np.ndarray, x: np.ndarray) -> _Spreads:
+    means, squares = np.empty((2, *grids.shape))
+    for slot, (column, grid) in enumerate(zip(x.T, grids[:, :, None])):
+        values, counts = np.unique(column, return_counts=True)
+        sizes = np.log1p(np.abs(values)) - abs(pivots[slot])
+        powers = np.where(values < 0, 2 - grid, grid)
+        powered = np.where(powers == 0, sizes, np.expm1(powers * sizes) / powers) * np.where(values < 0, -1, 1)
+        means[slot] = powered @ counts / len(x)
+        squares[slot] = (powered - means[slot, :, None]) ** 2 @ counts
+    return _Spreads(len(x), means, squares)
+
+
 @dataclass(eq=False)
 class PowerScaler(Step):
     """Make columns nearly normal with the Yeo-Johnson exponents of highest likelihood.
@@ -145,16 +182,18 @@ class PowerScaler(Step):
             dataset, self.columns, low="min({x})", high="max({x})", log="avg(signum({x}) * log1p(abs({x})))"
         )
         pivots = np.where((found.low >= 0) | (found.high < 0), found.log, 0.0)
-        exponents, steps = np.ones(len(self.columns)), np.ones(len(self.columns))
+        exponents = np.ones(len(self.columns))
+        steps = np.ones(len(self.columns))
         offsets = np.arange(-self.half_grid, self.half_grid + 1)
         unsettled = np.flatnonzero(found.low < found.high).tolist()
         for _ in range(self.max_scans):
             if not unsettled:
                 break
-            grids = {slot: exponents[slot] + steps[slot] * offsets for slot in unsettled}
-            log_variance = self._log_variances(dataset, grids, pivots)
-            for slot, grid in grids.items():
-                fit = grid * (found.log[slot] - pivots[slot]) - np.array([log_variance[slot, e] for e in grid]) / 2
+            grids = exponents[unsettled, None] + steps[unsettled, None] * offsets
+            values = [as_double(self.columns[slot]) for slot in unsettled]
+            spreads = summarise(dataset, values, partial(_spreads_of, grids, pivots[unsettled]))
+            for slot, grid, log_variances in zip(list(unsettled), grids, spreads.log_variances):
+                fit = grid * (found.log[slot] - pivots[slot]) - log_variances / 2
                 best = int(fit.argmax())
                 exponents[slot] = grid[best]
                 if best in (0, len(grid) - 1):
@@ -170,20 +209,6 @@ class PowerScaler(Step):
         scaling.standardise = LinearScaler(self.columns).fit(scaling.transform(dataset))
         return scaling
 
-    def _log_variances(self, df: DataFrame, grids: dict[int, np.ndarray], pivots: np.ndarray) -> dict[tuple, float]:
-        cells = array_of(
-            f"struct({slot} AS slot, {_log_size(self.columns[slot], pivots[slot])} AS log_size, "
-            f"{as_double(self.columns[slot])} < 0 AS is_negative)"
-            for slot in grids
-        )
-        grid = f"CASE slot {' '.join(f'WHEN {slot} THEN {literal(grid)}' for slot, grid in grids.items())} END"
-        trials = df.selectExpr(f"inline({cells})").selectExpr("*", f"explode({grid}) AS exponent")
-        spread = f"ln(var_pop({_yeo_johnson('log_size', 'is_negative', 'exponent')}))"
-        return {
-            (slot, exponent): value if value is not None and math.isfinite(value) else math.inf
-            for slot, exponent, value in aggregate(trials, ["slot", "exponent"], spread=spread).collect()
-        }
-
 
 def _parabola_peak(before: float, peak: float, after: float) -> float:
     """Where the parabola through three evenly spaced heights peaks, in steps from the middle one."""
@@ -195,7 +220,8 @@ def _quantile_levels(landmarks: np.ndarray, column: np.ndarray) -> np.ndarray:
     x, last = column[:, 0], len(landmarks) - 1
     if last < 1:
         return np.zeros(len(x))
-    first_equal, after = np.searchsorted(landmarks, x, "left"), np.searchsorted(landmarks, x, "right")
+    first_equal = np.searchsorted(landmarks, x, "left")
+    after = np.searchsorted(landmarks, x, "right")
     below = np.clip(first_equal - 1, 0, last - 1)
     gap = landmarks[below + 1] - landmarks[below]
     between = below + (x - landmarks[below]) / np.where(gap > 0, gap, 1.0)

@@ -135,7 +135,8 @@ class RecursiveEliminator(Step):
         require_choice("elimination model", self.method, ELIMINATION_MODELS)
         if self.n_kept < 1:
             raise InputError("At least one feature must be kept")
-        remaining, ranking = list(range(len(self.features))), np.ones(len(self.features), int)
+        remaining = list(range(len(self.features)))
+        ranking = np.ones(len(self.features), int)
         with self._strengths(dataset) as strengths:
             while len(remaining) > self.n_kept:
                 weakest = remaining.pop(int(strengths(remaining).argmin()))
@@ -176,7 +177,8 @@ class Components(Fitted):
         require_numeric(dataset, self.features)
         centred = [f"({as_double(name)} - {literal(mean)})" for name, mean in zip(self.features, self.means)]
         others = [name for name in dataset.columns if name not in self.features]
-        projected = select(dataset, *others, **{n: linear_form(centred, row) for n, row in zip(self.names, self.loadings)})
+        projections = {name: linear_form(centred, row) for name, row in zip(self.names, self.loadings)}
+        projected = select(dataset, *others, **projections)
         return select(projected, *sorted(projected.columns, key=lambda name: name == self.target))
 
 
@@ -194,4 +196,5 @@ class PrincipalComponents(Step):
         variances, directions = found.divided(found.scale).principal_axes()
         count = min(int((variances.cumsum() < self.variance_share * variances.sum()).sum()) + 1, len(variances))
         shares = (variances[:count] / (variances.sum() or 1.0)).tolist()
-        return Components(list(self.features), self.target, found.mean.tolist(), directions[:count] / found.scale, shares)
+        loadings = directions[:count] / found.scale
+        return Components(list(self.features), self.target, found.mean.tolist(), loadings, shares)

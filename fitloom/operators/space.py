@@ -58,7 +58,8 @@ class SpaceTree:
             steps = np.flatnonzero(values[1:] > values[:-1])
             cut = values[steps[np.abs(steps + 1 - len(values) / 2).argmin()]]
             nodes.append((axis, cut, len(boxes), -1, low, high))
-            is_low, on_axis = inside[:, axis] <= cut, np.arange(len(low)) == axis
+            is_low = inside[:, axis] <= cut
+            on_axis = np.arange(len(low)) == axis
             boxes.append((inside[is_low], low, np.where(on_axis, cut, high)))
             boxes.append((inside[~is_low], np.where(on_axis, cut, low), high))
         return cls(*map(np.array, zip(*nodes)))
@@ -69,14 +70,17 @@ class SpaceTree:
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The leaf of each point."""
-        nodes, rows = np.zeros(len(points), np.intp), np.arange(len(points))
+        nodes = np.zeros(len(points), np.intp)
+        rows = np.arange(len(points))
         while (self.leaf[nodes] < 0).any():
             nodes = self.left[nodes] + (points[rows, self.axis[nodes]] > self.cut[nodes])
         return self.leaf[nodes]
 
     def within(self, points: np.ndarray, radii: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a point's position and a leaf whose box lies within that point's radius."""
-        rows, nodes, found = np.arange(len(points)), np.zeros(len(points), np.intp), []
+        rows = np.arange(len(points))
+        nodes = np.zeros(len(points), np.intp)
+        found = []
         while True:
             at_leaf = self.leaf[nodes] >= 0
             found.append((rows[at_leaf], self.leaf[nodes[at_leaf]]))
@@ -85,7 +89,8 @@ class SpaceTree:
                 return tuple(map(np.concatenate, zip(*found)))
             offsets = points[rows, self.axis[nodes]] - self.cut[nodes]
             crossing = np.abs(offsets) <= radii[rows]
-            far_rows, far = rows[crossing], (self.left[nodes] + (offsets <= 0))[crossing]
+            far_rows = rows[crossing]
+            far = (self.left[nodes] + (offsets <= 0))[crossing]
             gaps = points[far_rows] - np.clip(points[far_rows], self.low[far], self.high[far])
             reached = length(metric, iter(gaps.T)) <= radii[far_rows]
             rows = np.concatenate([rows, far_rows[reached]])
@@ -96,7 +101,8 @@ class LocalSearch:
     """Neighbour search among the points of one task."""
 
     def __init__(self, points: np.ndarray, metric: str, k: int = 1):
-        self._tree, self._metric = SpaceTree.build(points, max(LEAF_POINTS, 6 * k)), metric
+        self._tree = SpaceTree.build(points, max(LEAF_POINTS, 6 * k))
+        self._metric = metric
         self._leaves = {leaf: (own, points[own].T.copy()) for leaf, own in members_by_label(self._tree.locate(points))}
 
     def _distances(self, queries: np.ndarray, leaf: int) -> np.ndarray:

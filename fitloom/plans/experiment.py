@@ -79,7 +79,8 @@ class Experiment:
 
     def in_folds(self, n_folds: int = 5, stratified: bool = False) -> TrainingSet:
         if stratified:
-            rows = stratified_folds(select(self.train, self.key, *self.features, self.target), self.target, n_folds, self.key)
+            needed = select(self.train, self.key, *self.features, self.target)
+            rows = stratified_folds(needed, self.target, n_folds, self.key)
         else:
             rows = random_folds(self.train, n_folds, self.holdout.seed, self.key)
         return TrainingSet(rows, self.features, self.target, self.classify, self.key, n_folds)
@@ -113,14 +114,17 @@ class Experiment:
 
         return append_rows(*concurrently(self.table.sparkSession, named, models))
 
-    def evaluate(self, model: Predictor, workspace: Workspace, keep: Sequence[str] = (), per_class: bool = False) -> Result:
+    def evaluate(
+        self, model: Predictor, workspace: Workspace, keep: Sequence[str] = (), per_class: bool = False
+    ) -> Result:
         """Write the test predictions, their report and the packaged model."""
         outcomes = workspace.save(self.outcomes(model, keep=keep), "test_predictions")
         writes = [self.saving(model, workspace)]
         if per_class:
             writes.append(lambda: workspace.save(class_report(outcomes), "class_report"))
         n_terms = len(model.coefficients if isinstance(model, LinearModel) else model.features)
-        return Result(model, outcomes, save_report(outcomes, model.classes, workspace, n_terms=n_terms, meanwhile=writes))
+        metrics = save_report(outcomes, model.classes, workspace, n_terms=n_terms, meanwhile=writes)
+        return Result(model, outcomes, metrics)
 
     def run(self, learner: Learner, workspace: Workspace, keep: Sequence[str] = (), per_class: bool = False) -> Result:
         return self.evaluate(learner.fit(self.data), workspace, keep, per_class)
@@ -153,7 +157,9 @@ def classify_raw_table(
     require_numeric(table, [target, *features])
     distinct = DropDuplicates(holdout.key).transform(missing_as_null(table, table.columns, marks=()))
     experiment = Experiment.of(workspace.save(distinct, "distinct_rows"), features, target, True, holdout).prepared(
-        Imputer(features, "median"), LinearScaler(features), UnivariateSelector(features, target, "f_classif", n_features)
+        Imputer(features, "median"),
+        LinearScaler(features),
+        UnivariateSelector(features, target, "f_classif", n_features),
     )
     workspace.save(experiment.prepared_table(), "prepared")
     return experiment, experiment.run(learner, workspace)

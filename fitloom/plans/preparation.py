@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from fitloom.cluster import together
 from fitloom.errors import require_choice
 from fitloom.functions.cells import numeric_columns, text_columns
+from fitloom.functions.sql import assign
 from fitloom.operators import encoding, imputation, outliers, scaling, selection
 from fitloom.operators.isolation import IsolationForest
 from fitloom.operators.rows import DropDuplicates, KeepColumns
@@ -67,7 +68,7 @@ MODES: dict[str, dict[str, Callable[..., Step | Fitted]]] = {
 
 @dataclass(frozen=True)
 class PreparationStep:
-    """A ``kind`` of step and its ``mode`` from ``MODES``, the stage's own ``options``, and columns to ``keep`` after it."""
+    """A ``kind`` and ``mode`` from ``MODES``, that stage's own ``options``, and the columns to ``keep`` after it."""
 
     kind: str
     mode: str
@@ -87,13 +88,27 @@ class PreparationStep:
     def fit(self, df: DataFrame, target: str, key: str = ROW_KEY) -> Chain:
         if self.kind == "encode":
             require_complete(df, numeric_columns(df))
-        stage, columns = MODES[self.kind][self.mode], self._columns(df, target, key)
+        stage = MODES[self.kind][self.mode]
+        columns = self._columns(df, target, key)
         offered = {"columns": columns, "features": columns, "target": target, "key": key}
         arguments = {name: value for name, value in offered.items() if name in signature(stage).parameters}
         fitted = fit_stage(stage(**arguments | dict(self.options)), df)
         return Chain([fitted] if self.keep is None else [fitted, KeepColumns([key, *self.keep])])
 
 
+@dataclass(eq=False)
+class OptionalTarget(Fitted):
+    """Give rows that come without the target a null one, since steps may have been fitted on it too."""
+
+    target: str
+    target_type: str
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.target in dataset.columns:
+            return dataset
+        return assign(dataset, {self.target: f"CAST(NULL AS {self.target_type})"})
+
+
 class Prepared(NamedTuple):
     """The last stage's table and name, and the ``chain`` that prepares new rows in the same way."""
 
@@ -110,7 +125,7 @@ def prepare_table(
     Run again on the same workspace, the stages that are complete are read instead of being made again.
     """
     require_columns(df, [key, target])
-    stages = []
+    stages = [OptionalTarget(target, dict(df.dtypes)[target])]
     for step in steps:
         name = f"{name}_{step.mode}"
         fitted = workspace.model_once(f"fitted/{name}", partial(step.fit, df, target, key))
@@ -122,5 +137,9 @@ def prepare_table(
 def apply_and_save(stage: Step | Fitted, df: DataFrame, name: str, workspace: Workspace) -> DataFrame:
     """Fit a single stage, and save both its result and its fitted values."""
     fitted = fit_stage(stage, df)
-    saving = partial(workspace.save, fitted.transform(df), name), partial(workspace.save_model, fitted, f"fitted/{name}")
-    return together(workspace.spark, *saving)[0]
+    saved, _ = together(
+        workspace.spark,
+        lambda: workspace.save(fitted.transform(df), name),
+        lambda: workspace.save_model(fitted, f"fitted/{name}"),
+    )
+    return saved

@@ -10,7 +10,9 @@ from fitloom.sources.tables import small_table
 from fitloom.sources.workspace import Workspace
 
 
-def metrics_of(outcomes: DataFrame, classes: Sequence | None, by: Sequence[str] = (), n_terms: int | None = None) -> DataFrame:
+def metrics_of(
+    outcomes: DataFrame, classes: Sequence | None, by: Sequence[str] = (), n_terms: int | None = None
+) -> DataFrame:
     """All metrics that apply: those of a classifier of ``classes``, or of a regression with ``n_terms``."""
     if classes is None:
         return evaluation.regression_metrics(outcomes, by, n_terms)

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.cluster import is_single_machine, parallelism
+from fitloom.cluster import parallelism
 from fitloom.errors import InputError, require_choice
 from fitloom.functions.sql import select
 from fitloom.operators.imputation import missing_as_null
@@ -13,6 +13,7 @@ from fitloom.operators.validation import parse_names, require_columns
 from fitloom.sources.folders import open_folder
 
 SETTINGS_PREFIX = "spark.fitloom.jdbc."
+ROWS_PER_TRIP = 10_000
 SAVE_MODES = {"append": "append", "replace": "overwrite", "create": "errorifexists"}
 
 
@@ -28,36 +29,43 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
         """The database named by ``spark.fitloom.jdbc.url``; the other settings under that prefix are its properties."""
-        settings = spark.conf.getAll.items()
-        options = {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)}
+        options = {
+            name.removeprefix(SETTINGS_PREFIX): spark.conf.get(name)
+            for name in spark.conf.getAll
+            if name.startswith(SETTINGS_PREFIX)
+        }
         return cls(spark, options.pop("url"), options) if "url" in options else None
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
-        """The Derby database that ships with Spark, kept in a folder. It opens no port, so only this process sees it."""
-        if not is_single_machine(spark):
+        """The Derby database that ships with Spark, in a folder. It opens no port, so only this process sees it."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise InputError(f"Executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
-        return cls(spark, f"jdbc:derby:{open_folder(folder)[1]};create=true", max_connections=4)
+        files, path = open_folder(folder)
+        files.create_dir(path)
+        spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{path}/derby.log")
+        return cls(spark, f"jdbc:derby:{path}/tables;create=true", max_connections=4)
 
     @property
     def _n_connections(self) -> int:
         return min(self.max_connections, parallelism(self.spark))
 
     def save(self, df: DataFrame, table: str, mode: str = "append") -> None:
-        """Create the table if it is absent, and ``append`` to or ``replace`` its rows. Non-finite numbers become null."""
-        options = {"batchsize": "10000", "numPartitions": str(self._n_connections), **self.properties}
+        """Create the table if absent, and ``append`` to or ``replace`` its rows. Non-finite numbers become null."""
+        options = {"batchsize": str(ROWS_PER_TRIP), "numPartitions": str(self._n_connections), **self.properties}
         stored = missing_as_null(df, df.columns, marks=())
         stored.write.jdbc(self.url, table, SAVE_MODES[require_choice("save mode", mode, SAVE_MODES)], options)
 
     def read(self, table: str, columns: str | Sequence[str] | None = None, split_by: str | None = None) -> DataFrame:
         """Read only ``columns``. Given a whole-number column ``split_by``, each task reads one range of it."""
-        stored = self.spark.read.jdbc(self.url, table, properties={"fetchsize": "10000", **self.properties})
+        properties = {"fetchsize": str(ROWS_PER_TRIP), **self.properties}
+        stored = self.spark.read.jdbc(self.url, table, properties=properties)
         names = stored.columns if columns is None else parse_names(columns)
         require_columns(stored, [*names, *([split_by] if split_by else [])])
         low, high = self._range_of(table, split_by) if split_by else (None, None)
         if low is not None:
-            properties = {"fetchsize": "10000", **self.properties}
-            stored = self.spark.read.jdbc(self.url, table, split_by, low, high + 1, self._n_connections, properties=properties)
+            ranges = split_by, low, high + 1, self._n_connections
+            stored = self.spark.read.jdbc(self.url, table, *ranges, properties=properties)
         return select(stored, *names)
 
     def _range_of(self, table: str, column: str) -> tuple[int | None, int | None]:

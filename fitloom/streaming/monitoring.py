@@ -49,8 +49,9 @@ def monitor_runs(scores: DataFrame, workspace: Workspace, interval: str | None =
 
 def current_metrics(workspace: Workspace) -> DataFrame:
     """The latest version of every run's row."""
-    stored = workspace.exists(METRICS_TABLE)
-    reader = workspace.spark.read.schema(_METRICS_SCHEMA)
-    versions = reader.parquet(workspace.path(METRICS_TABLE)) if stored else small_table(workspace.spark, [], _METRICS_SCHEMA)
+    if workspace.exists(METRICS_TABLE):
+        versions = workspace.spark.read.schema(_METRICS_SCHEMA).parquet(workspace.path(METRICS_TABLE))
+    else:
+        versions = small_table(workspace.spark, [], _METRICS_SCHEMA)
     latest = aggregate(versions, ["run_id"], latest="max_by(struct(n_rows, n_correct, accuracy, log_loss), batch)")
     return latest.select("run_id", "latest.*")

@@ -22,7 +22,9 @@ def read(data_dir: str, name: str, complete=()) -> pd.DataFrame:
 
 
 def split(rows: pd.DataFrame, share: float = 0.8, seed: int = 42) -> tuple[pd.DataFrame, pd.DataFrame]:
-    trains = np.array([int(hashlib.md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16) < share * 2**32 for key in rows.index])
+    trains = np.array(
+        [int(hashlib.md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16) < share * 2**32 for key in rows.index]
+    )
     return rows[trains], rows[~trains]
 
 
@@ -36,7 +38,9 @@ def distances(a: np.ndarray, b: np.ndarray, metric: str = "euclidean") -> np.nda
     return np.array([np.linalg.norm(b - point, order, axis=1) for point in a])
 
 
-def nearest(queries: np.ndarray, points: np.ndarray, k: int, metric: str = "euclidean") -> tuple[np.ndarray, np.ndarray]:
+def nearest(
+    queries: np.ndarray, points: np.ndarray, k: int, metric: str = "euclidean"
+) -> tuple[np.ndarray, np.ndarray]:
     table = distances(queries, points, metric)
     places = np.argsort(table.round(9), axis=1, kind="stable")[:, :k]
     return places, np.take_along_axis(table, places, axis=1)
@@ -78,7 +82,9 @@ def softmax_fit(x: np.ndarray, y: np.ndarray, n_steps: int) -> tuple[np.ndarray,
     weights = previous = np.zeros((design.shape[1], targets.shape[1]))
     for _ in range(n_steps):
         ahead = weights + (1 - 2 * math.sqrt(rate)) * (weights - previous)
-        previous, weights = weights, ahead - rate * (design.T @ (softmax(design @ ahead) - targets) + is_penalised * ahead)
+        previous, weights = weights, ahead - rate * (
+            design.T @ (softmax(design @ ahead) - targets) + is_penalised * ahead
+        )
     return weights[-1] - mean @ weights[:-1], weights[:-1]
 
 
@@ -88,7 +94,9 @@ def elastic_net_fit(x: np.ndarray, y: np.ndarray, alpha: float, l1_ratio: float)
         for place, values in enumerate(centred.T):
             residual = residual + values * weights[place]
             pull = values @ residual / len(y)
-            weights[place] = np.sign(pull) * max(abs(pull) - alpha * l1_ratio, 0) / (values.var() + alpha * (1 - l1_ratio))
+            weights[place] = np.sign(pull) * max(abs(pull) - alpha * l1_ratio, 0) / (
+                values.var() + alpha * (1 - l1_ratio)
+            )
             residual = residual - values * weights[place]
     return y.mean() - x.mean(axis=0) @ weights, weights
 
@@ -184,7 +192,9 @@ def assert_good_ward_clusters(x: np.ndarray, labels, threshold: float) -> None:
 
     labels = np.array(labels)
     assert list(dict.fromkeys(labels)) == list(range(labels.max() + 1))
-    sizes, centres = np.bincount(labels), np.array([x[labels == label].mean(axis=0) for label in range(labels.max() + 1)])
+    sizes, centres = np.bincount(labels), np.array(
+        [x[labels == label].mean(axis=0) for label in range(labels.max() + 1)]
+    )
     apart = np.sqrt(2 * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)) * distances(centres, centres)
     assert (apart[np.triu_indices(len(sizes), 1)] >= threshold).all()
     assert cost(labels) <= 1.15 * cost(np.array(ward_labels(x, threshold)))

@@ -62,13 +62,19 @@ def frame(spark):
 @pytest.fixture(scope="module")
 def data_dir(request):
     """The module's ``TABLES`` folder."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", None) or request.module.TABLES)
+    return os.path.join(
+        os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", None) or request.module.TABLES
+    )
 
 
 @pytest.fixture(scope="module")
 def job_results(request, spark, data_dir):
     """The results of the module's selected ``job`` parameters, computed a few at a time to save waiting."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and hasattr(item, "callspec")
+    ]
     pool = ThreadPoolExecutor(4)
     jobs = dict.fromkeys(case["job"] for case in cases if "job" in case)
     yield {job: pool.submit(lambda job=job: job(spark, data_dir).toArrow()) for job in jobs}

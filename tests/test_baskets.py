@@ -10,7 +10,9 @@ from fitloom.operators import baskets
 
 RNG = np.random.default_rng(0)
 ITEMS = ["", "Tea", "tea", "tea ", "é", "milk", None]
-BASKETS = [list(RNG.choice(ITEMS, RNG.integers(9))) for _ in range(97)] + [None, [], [f"rare {n}" for n in range(300)] + ITEMS]
+BASKETS = [
+    list(RNG.choice(ITEMS, RNG.integers(9))) for _ in range(97)
+] + [None, [], [f"rare {n}" for n in range(300)] + ITEMS]
 
 
 def counted(min_count: int) -> dict[tuple, int]:
@@ -48,7 +50,9 @@ def test_rules_may_have_several_items_on_either_side(deliveries):
 
 def test_independent_items_have_no_leverage_and_certain_rules_no_conviction(table):
     pairs = table("products ARRAY<STRING>", zip([["a", "b"], ["b"], ["b"]]))
-    assert baskets.frequent_itemsets(pairs, "products", 0.1).rules(1.0).collect() == [(["a"], ["b"], 1 / 3, 1, 1, 0, None)]
+    assert baskets.frequent_itemsets(pairs, "products", 0.1).rules(1.0).collect() == [
+        (["a"], ["b"], 1 / 3, 1, 1, 0, None)
+    ]
 
 
 def test_no_baskets_give_no_rules(deliveries):

@@ -21,12 +21,19 @@ COLUMNS = ["Income($)", "n.rooms", "town", "empty"]
 
 @pytest.fixture
 def gappy(table):
-    rows = [(1, 10.0, 8, "b", None), (2, nan, 27, "?", None), (3, inf, None, "a", None), (4, 15.0, 10, " ", None), (5, 2.0, 15, None, None)]
+    rows = [
+        (1, 10.0, 8, "b", None),
+        (2, nan, 27, "?", None),
+        (3, inf, None, "a", None),
+        (4, 15.0, 10, " ", None),
+        (5, 2.0, 15, None, None),
+    ]
     return table("row_id BIGINT, `Income($)` DOUBLE, `n.rooms` INT, town STRING, empty DOUBLE", rows)
 
 
 @pytest.mark.parametrize(
-    ("statistic", "income", "rooms"), [("mean", 9.0, 15.0), ("median", 10.0, 12.5), ("floored_median", 10.0, 12.0), ("most_frequent", 2.0, 8)]
+    ("statistic", "income", "rooms"),
+    [("mean", 9.0, 15.0), ("median", 10.0, 12.5), ("floored_median", 10.0, 12.0), ("most_frequent", 2.0, 8)],
 )
 def test_missing_cells_get_their_columns_statistic(gappy, statistic, income, rooms):
     filled = Imputer(COLUMNS, statistic).fit(gappy).transform(gappy).collect()
@@ -63,7 +70,10 @@ def test_a_lone_space_is_a_value(gappy):
 
 
 def test_duplicates_keep_their_smallest_key_and_nan_equals_null(table):
-    rows = table("row_id BIGINT, x DOUBLE, s STRING", [(9, nan, "a"), (4, None, "a"), (5, 0.0, "a"), (6, -0.0, "a"), (7, 0.0, "A")])
+    rows = table(
+        "row_id BIGINT, x DOUBLE, s STRING",
+        [(9, nan, "a"), (4, None, "a"), (5, 0.0, "a"), (6, -0.0, "a"), (7, 0.0, "A")],
+    )
     assert sorted(DropDuplicates().transform(rows).collect()) == [(4, None, "a"), (5, 0.0, "a"), (7, 0.0, "A")]
     assert DropDuplicates().transform(rows.drop("row_id")).count() == 3
 
@@ -110,11 +120,15 @@ def test_a_constant_feature_falls_into_the_middle_bin(table):
 
 def test_readiness_notices_each_kind_of_trouble(table):
     assert profiling.check_readiness(table("a INT, b INT", [(1, 1), (2, 5), (3, 1)])) == (False,) * 5
-    assert profiling.check_readiness(table("PC1 DOUBLE, b INT", [(1.0, 1), (2.0, 2), (nan, 3), (None, 3)])) == (False,) + (True,) * 4
+    assert profiling.check_readiness(
+        table("PC1 DOUBLE, b INT", [(1.0, 1), (2.0, 2), (nan, 3), (None, 3)])
+    ) == (False,) + (True,) * 4
 
 
 def test_missing_cells_can_change_a_columns_task_kind(table):
-    rows = table("a DOUBLE, b DOUBLE, c STRING, d STRING", [(0.0, 1.0, "y", "1"), (1.0, nan, "n", "2"), (None, None, "n", "3")])
+    rows = table(
+        "a DOUBLE, b DOUBLE, c STRING, d STRING", [(0.0, 1.0, "y", "1"), (1.0, nan, "n", "2"), (None, None, "n", "3")]
+    )
     assert list(profiling.task_kinds(rows, rows.columns).values()) == [
         ("continuous", "categorical"),
         ("categorical", "continuous"),

@@ -16,11 +16,25 @@ from fitloom.functions.stemming import porter_stem
 @pytest.fixture
 def apply(table):
     """An expression's value for each of some cells, which it sees as ``x``."""
-    return lambda expression, kind, values: [row[0] for row in table(f"x {kind}", zip(values)).selectExpr(expression).collect()]
+    return lambda expression, kind, values: [
+        row[0] for row in table(f"x {kind}", zip(values)).selectExpr(expression).collect()
+    ]
 
 
 def test_constants_survive_being_written_as_sql(spark):
-    values = ["it's", "back\\slash", "${spark.app.name}", "a\nb\té", -(2**63), 0.1 + 0.2, 5e-324, -math.inf, True, None, [1.5, -2.0]]
+    values = [
+        "it's",
+        "back\\slash",
+        "${spark.app.name}",
+        "a\nb\té",
+        -(2**63),
+        0.1 + 0.2,
+        5e-324,
+        -math.inf,
+        True,
+        None,
+        [1.5, -2.0],
+    ]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
@@ -36,12 +50,16 @@ def test_whole_numerals_must_fit_64_bits(apply):
 
 
 def test_only_real_days_in_the_two_spellings_are_dates(apply):
-    texts = ["2024-02-29", "20230514T235959", "2023-02-29", "20230514T240000", "2023-5-14", "20230514", "?", "2023-05-14 "]
+    texts = [
+        "2024-02-29", "20230514T235959", "2023-02-29", "20230514T240000", "2023-5-14", "20230514", "?", "2023-05-14 "
+    ]
     assert apply(cells.to_date("x"), "STRING", texts) == [date(2024, 2, 29), date(2023, 5, 14)] + [None] * 6
 
 
 def test_finite_excludes_null_nan_and_infinity(apply):
-    assert apply(cells.is_finite("x"), "DOUBLE", [0.0, -1e308, None, math.nan, math.inf, -math.inf]) == [True] * 2 + [False] * 4
+    assert apply(
+        cells.is_finite("x"), "DOUBLE", [0.0, -1e308, None, math.nan, math.inf, -math.inf]
+    ) == [True] * 2 + [False] * 4
 
 
 def test_shuffle_rank_is_the_md5_prefix(apply):
@@ -50,7 +68,9 @@ def test_shuffle_rank_is_the_md5_prefix(apply):
 
 
 def test_bootstrap_counts_are_independent_poisson_draws(spark):
-    in_sql = np.array(spark.range(20_000).selectExpr(*(randomness.bootstrap_count("id", seed) for seed in (0, 1))).toPandas()).T
+    in_sql = np.array(
+        spark.range(20_000).selectExpr(*(randomness.bootstrap_count("id", seed) for seed in (0, 1))).toPandas()
+    ).T
     bits = randomness.scramble(np.arange(20_000, dtype=np.uint64))
     for counts in (in_sql, np.array([randomness.bootstrap_counts(bits, seed) for seed in (0, 1)])):
         np.testing.assert_allclose(counts.mean(axis=1), 1, atol=0.03)
@@ -65,12 +85,16 @@ def test_scores_become_labels(apply):
 
 def test_tensors_rescale_and_reshape_without_loss(apply):
     pixels = list(range(256))
-    assert apply(tensors.restore_pixels(tensors.rescale_pixels("x", -1, 1), -1, 1), "ARRAY<SMALLINT>", [pixels]) == [pixels]
+    assert apply(
+        tensors.restore_pixels(tensors.rescale_pixels("x", -1, 1), -1, 1), "ARRAY<SMALLINT>", [pixels]
+    ) == [pixels]
     for shape in ([2, 3, 4], [6, 4, 1]):
         nested = tensors.reshape("x", shape)
         assert apply(nested, "ARRAY<INT>", [pixels[:24], None]) == [np.reshape(pixels[:24], shape).tolist(), None]
         assert apply(tensors.flatten(nested, 3), "ARRAY<INT>", [pixels[:24]]) == [pixels[:24]]
-    assert apply(tensors.is_image("x", 2), "ARRAY<INT>", [[0, 255], [0, 256], [0, None], [0], None]) == [True] + [False] * 4
+    assert apply(
+        tensors.is_image("x", 2), "ARRAY<INT>", [[0, 255], [0, 256], [0, None], [0], None]
+    ) == [True] + [False] * 4
 
 
 def test_words_are_split_before_they_are_lower_cased(apply):

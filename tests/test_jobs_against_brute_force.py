@@ -3,6 +3,7 @@
 import hashlib
 import json
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -23,11 +24,13 @@ from fitloom.jobs import (
     rows,
     scaling,
     selection,
+    streams,
     text,
     tuning,
 )
 from fitloom.jobs.datasets import FLOWER_MEASUREMENTS, HOUSE_FEATURES, PATIENT_FEATURES, WINE_MEASUREMENTS
 from tests import brute_force as brute
+from tests import plain_readers
 from tests.brute_force import read, split
 
 TABLES = "sf0.01"
@@ -77,7 +80,9 @@ def test_boosted_probabilities_beat_the_base_rate(found, patients):
     train, test = split(patients)
     assert_binary_outcomes(found, test.death_event)
     assert brute.roc_auc(found.actual, found.probability) >= 0.79
-    assert brute.log_loss(found.actual, found.probability) <= 0.85 * brute.log_loss(found.actual, train.death_event.mean())
+    assert brute.log_loss(found.actual, found.probability) <= 0.85 * brute.log_loss(
+        found.actual, train.death_event.mean()
+    )
 
 
 @of(classification.newton_boosting_classifier, classification.adaboost_classifier, classification.svm_classifier)
@@ -125,14 +130,24 @@ def test_random_search_tries_distinct_settings(found):
     assert found.index[found.is_best].tolist() == [found.accuracy.idxmax()] and found.accuracy.max() >= 0.75
 
 
+@of(tuning.forest_sweep)
+def test_every_swept_forest_predicts_species(found):
+    assert tuple(zip(found.n_trees, found.criterion)) == tuning.FOREST_SETTINGS
+    assert found.accuracy.min() >= 0.9
+
+
 @of(tuning.wine_elastic_net_run, tuning.parameter_sweep)
 def test_elastic_net_runs_reach_the_minimiser(found, wines):
     train, test = split(wines, 0.75, 40)
     for run in found.itertuples():
-        intercept, weights = brute.elastic_net_fit(train[WINE].to_numpy(), train.quality.to_numpy(), run.alpha, run.l1_ratio)
+        intercept, weights = brute.elastic_net_fit(
+            train[WINE].to_numpy(), train.quality.to_numpy(), run.alpha, run.l1_ratio
+        )
         errors = test.quality - test[WINE] @ weights - intercept
         mse = (errors**2).mean()
-        assert_allclose([run.rmse, run.mae, run.r2], [mse**0.5, errors.abs().mean(), 1 - mse / test.quality.var(ddof=0)])
+        assert_allclose(
+            [run.rmse, run.mae, run.r2], [mse**0.5, errors.abs().mean(), 1 - mse / test.quality.var(ddof=0)]
+        )
         if "coefficients" in found:
             assert_allclose([run.intercept, *run.coefficients], [intercept, *weights])
             assert (run.n_train, run.n_test) == (len(train), len(test))
@@ -205,7 +220,9 @@ def test_image_softmax_is_near_the_minimiser(found, data_dir):
     labelled = read(data_dir, "images", ["label"])
     train, test = split(labelled[labelled.pixels.map(is_whole_image)])
     intercepts, weights = brute.softmax_fit(np.stack(train.pixels) / 255, train.label.to_numpy(int), n_steps=1000)
-    assert_allclose(np.stack(found.probabilities), brute.softmax(np.stack(test.pixels) / 255 @ weights + intercepts), atol=0.01)
+    assert_allclose(
+        np.stack(found.probabilities), brute.softmax(np.stack(test.pixels) / 255 @ weights + intercepts), atol=0.01
+    )
 
 
 @of(churn.churn_network)
@@ -213,7 +230,7 @@ def test_churn_network_ranks_test_subscribers(found):
     assert brute.roc_auc(found.actual, found.probability) >= 0.77
 
 
-@of(text.news_title_classifier)
+@of(text.news_title_classifier, text.news_title_bidirectional)
 def test_title_network_detects_fake_news(found, data_dir):
     assert_binary_outcomes(found, split(read(data_dir, "articles").dropna(), 0.67)[1].label)
     assert (found.prediction == found.actual).mean() >= 0.75
@@ -283,7 +300,9 @@ def test_lasso_coefficients_are_the_minimisers(found, wines):
 @of(selection.select_mutual_info_class)
 def test_binned_information_is_near_the_neighbour_estimate_for_classes(found, patients):
     labels = patients.death_event.to_numpy()
-    assert_allclose(found.score, [brute.information_with_class(patients[f].to_numpy(), labels) for f in found.feature], atol=0.03)
+    assert_allclose(
+        found.score, [brute.information_with_class(patients[f].to_numpy(), labels) for f in found.feature], atol=0.03
+    )
     assert found.selected.sum() == 10 and found.score[found.selected].min() >= found.score[~found.selected].max() >= 0
 
 
@@ -345,7 +364,9 @@ def test_segments_are_a_good_fixed_point(found, flowers):
 @of(clustering.kmeans_elbow)
 def test_elbow_errors_are_true_and_near_the_best(found, flowers):
     x = unit_range(flowers)
-    assert found.k.tolist() == found.centres.map(len).tolist() == list(range(1, 10)) and found.sse.is_monotonic_decreasing
+    assert found.k.tolist() == found.centres.map(len).tolist() == list(
+        range(1, 10)
+    ) and found.sse.is_monotonic_decreasing
     for size in found.itertuples():
         assert_allclose(size.sse, (brute.distances(np.stack(size.centres), x).min(axis=0) ** 2).sum())
         assert size.sse <= 1.1 * brute.kmeans_error(x, size.k, n_restarts=3)
@@ -384,7 +405,9 @@ def test_ward_clusters_are_apart_and_compact(found, flowers):
 
 def title_sequence(title: str, stop_words: set[str]) -> tuple[str, list[int]]:
     stems = [porter_stem(word) for word in map(str.lower, re.findall("[A-Za-z]+", title)) if word not in stop_words]
-    return " ".join(stems), ([0] * 20 + [1 + int(hashlib.md5(s.encode()).hexdigest()[:8], 16) % 4999 for s in stems])[-20:]
+    return " ".join(stems), (
+        [0] * 20 + [1 + int(hashlib.md5(s.encode()).hexdigest()[:8], 16) % 4999 for s in stems]
+    )[-20:]
 
 
 @of(text.news_title_sequences)
@@ -411,7 +434,9 @@ def test_image_scores_match_a_window_by_window_convolution(found, matrices, data
     *filters, dense, dense_bias, out, out_bias = (matrices[name] for name in images.IMAGE_MATRICES)
     names = read(data_dir, "word_lists").loc["image_class"].set_index("code").word
     for key, scored in found.dropna()[::40].iterrows():
-        seen = brute.convolve_and_pool(brute.convolve_and_pool(pixels[key].reshape(28, 28, 1) / 255, *filters[:2]), *filters[2:])
+        seen = brute.convolve_and_pool(
+            brute.convolve_and_pool(pixels[key].reshape(28, 28, 1) / 255, *filters[:2]), *filters[2:]
+        )
         expected = brute.softmax(np.maximum(seen.ravel() @ dense + dense_bias, 0) @ out + out_bias)[0]
         assert_allclose(scored.probabilities, expected, rtol=1e-10)
         assert scored.class_name == names[expected.argmax()]
@@ -454,3 +479,38 @@ def test_json_records_parse_back_to_the_rows(found, data_dir):
     subscribers = read(data_dir, "subscribers").reset_index()
     expected = subscribers.astype(object).where(subscribers.notna(), None).to_dict("records")
     assert [list(json.loads(record).items()) for record in found.record] == [list(row.items()) for row in expected]
+
+
+def rows_of(result) -> Counter:
+    return Counter(tuple(row.values()) for row in result.to_pylist())
+
+
+@of(files.infer_csv_schemas)
+def test_column_types_match_a_cell_by_cell_inspection(result, data_dir):
+    def kind(cells: list) -> str:
+        if cells and all(plain_readers.whole(cell) is not None for cell in cells):
+            return "BIGINT"
+        numerals = (cell is None or re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", cell) for cell in cells)
+        return "DOUBLE" if cells and all(numerals) else "STRING"
+
+    assert rows_of(result) == Counter(
+        (key, number, header, kind(cells), cells.count(None))
+        for key, name, payload in plain_readers.uploads(data_dir)
+        if name.endswith(".csv")
+        for number, (header, *cells) in enumerate(zip(*(plain_readers.csv_rows(payload) or [])))
+    )
+
+
+@of(files.append_rows)
+def test_appended_people_keep_their_own_columns(result, data_dir):
+    numbers = "age", "income($)", "bought_insurance"
+    assert rows_of(result) == Counter(
+        (key, record.get("name"), *(plain_readers.whole(record.get(name)) for name in numbers))
+        for key, record in plain_readers.csv_records(data_dir, "Income.csv", "policies.csv")
+    )
+
+
+@of(streams.stream_upload_ingest)
+def test_streamed_tables_hold_every_readable_upload(result, data_dir):
+    loaded = pd.DataFrame(plain_readers.receipts(data_dir), columns=["id", "status", "table", "n_rows"]).dropna()
+    assert rows_of(result) == Counter(loaded.groupby("table").n_rows.agg(["size", "sum"]).itertuples(name=None))

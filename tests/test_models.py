@@ -37,6 +37,8 @@ def test_a_fit_names_every_violation(frame):
         TrainingSet(rows, "x, s", "price", classify=True)
     with pytest.raises(InputError, match="v has missing values"):
         TrainingSet(rows, "v", "y", classify=False)
+    with pytest.raises(InputError, match="equally long"):
+        TrainingSet(frame(v=[[1.0], [1.0, 2.0]], y=[0, 1]), "v", "y", classify=True)
     with pytest.raises(InputError, match="no rows"):
         TrainingSet(rows.where("y > 0"), "x", "y", classify=False)
     with pytest.raises(InputError, match="only one class"):
@@ -85,7 +87,9 @@ def test_posteriors_sum_to_one_far_from_every_class(training, frame):
 
 @pytest.mark.parametrize("kernel", KERNELS)
 def test_every_kernel_separates_three_classes(training, kernel):
-    shares = SupportVectorMachine(kernel, n_landmarks=24, calibrate=kernel == "rbf").fit(training(GROUPS[:300], LABELS[:300])).predict(GROUPS[300:])
+    shares = SupportVectorMachine(
+        kernel, n_landmarks=24, calibrate=kernel == "rbf"
+    ).fit(training(GROUPS[:300], LABELS[:300])).predict(GROUPS[300:])
     assert_allclose(shares.sum(axis=1), 1)
     assert (shares.argmax(axis=1) == LABELS[300:]).mean() > 0.93
 
@@ -107,11 +111,16 @@ def test_an_unknown_base_is_refused():
         Bagging("perceptron")
 
 
-def test_sums_are_the_same_when_merged_on_the_executors(training, monkeypatch):
+@pytest.mark.parametrize("max_dealt_shards_per_core", [0, 8])
+def test_sums_are_the_same_when_merged_on_the_executors(training, monkeypatch, max_dealt_shards_per_core):
+    monkeypatch.setattr(blocks, "MAX_DEALT_SHARDS_PER_CORE", max_dealt_shards_per_core)
     monkeypatch.setattr(blocks, "MAX_SHARD_CELLS", 200)
-    monkeypatch.setattr(blocks, "FAN_IN", 3)
-    with training(GROUPS, LABELS).blocks() as cached:
-        assert cached.n_shards == 9
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
+    monkeypatch.setattr(blocks, "parallelism", lambda _: 3)
+    data = training(GROUPS, LABELS)
+    data.rows = data.rows.repartition(9, "y")
+    with data.blocks() as cached:
+        assert cached.n_shards == (6 if max_dealt_shards_per_core else 9)
         assert_allclose(cached.total(lambda block: block.x.sum(axis=0), n_bytes=2**40), GROUPS.sum(axis=0))
         counts = cached.total_each(range(3), lambda block, label: (block.y == label).sum(), lambda _, n: -n, 2**40)
         assert counts == (-np.bincount(LABELS)).tolist()
@@ -119,7 +128,11 @@ def test_sums_are_the_same_when_merged_on_the_executors(training, monkeypatch):
 
 def test_stages_work_in_a_saved_spark_pipeline(frame, tmp_path):
     rows = frame(np.where(RNG.random(GROUPS.shape) < 0.05, np.nan, GROUPS), y=LABELS)
-    stages = [Imputer(["x0", "x1"]), LinearScaler(["x0", "x1"]), Supervised(Bagging("naive_bayes", 3), ["x0", "x1"], "y", True)]
+    stages = [
+        Imputer(["x0", "x1"]),
+        LinearScaler(["x0", "x1"]),
+        Supervised(Bagging("naive_bayes", 3), ["x0", "x1"], "y", True),
+    ]
     model = Pipeline(stages=stages).fit(rows)
     model.save(str(tmp_path / "model"))
     predictions = column(PipelineModel.load(str(tmp_path / "model")).transform(rows), "prediction")

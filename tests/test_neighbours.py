@@ -5,7 +5,7 @@ from numpy.testing import assert_allclose
 from fitloom.errors import InputError
 from fitloom.models import knn
 from fitloom.models.bagging import Bagging
-from fitloom.models.base import Sample, TrainingSet
+from fitloom.models.base import TrainingSet
 from fitloom.operators import neighbours
 from fitloom.operators.neighbours import NeighbourIndex, as_points
 from tests import brute_force as brute
@@ -29,7 +29,11 @@ def small_tiles(monkeypatch):
 
 @pytest.mark.parametrize(
     ("metric", "limit", "value"),
-    [("euclidean", "MAX_TASK_QUERIES", 20), ("manhattan", "MAX_SAMPLE_CELLS", 200), ("chebyshev", "MIN_TILE_POINTS", 1)],
+    [
+        ("euclidean", "MAX_TASK_QUERIES", 20),
+        ("manhattan", "MAX_SAMPLE_CELLS", 200),
+        ("chebyshev", "MIN_TILE_POINTS", 1),
+    ],
 )
 def test_search_is_exact_across_tiles_lanes_and_shared_boxes(frame, monkeypatch, small_tiles, metric, limit, value):
     monkeypatch.setattr(neighbours, limit, value)
@@ -51,7 +55,9 @@ def test_pairs_within_each_querys_own_radius(frame, small_tiles):
 
 def test_exact_matches_take_all_the_weight_and_ties_go_to_the_lowest_class(frame):
     data = TrainingSet(frame(x=[0.0, 0.0, 4.0], y=[7, 5, 9]), ["x"], "y", classify=True)
-    scored = sorted(knn.NearestNeighbours(10, "Manhattan", "DISTANCE").fit(data).transform(frame(x=[0.0, 3.0, None])).collect())
+    scored = sorted(
+        knn.NearestNeighbours(10, "Manhattan", "DISTANCE").fit(data).transform(frame(x=[0.0, 3.0, None])).collect()
+    )
     assert [row.prediction for row in scored] == [5, 9, None]
     assert_allclose([row.probabilities for row in scored[:2]], [[0.5, 0.5, 0], [0.2, 0.2, 0.6]])
 
@@ -62,7 +68,7 @@ def test_bagged_votes_equal_those_of_separate_resamples(frame, monkeypatch):
     points, labels, queries = rng.normal(size=(80, 3)), rng.integers(2, size=80), rng.normal(size=(30, 3))
     data = TrainingSet(frame(points, y=labels), AXES, "y", classify=True)
     found = column(Bagging(knn.NearestNeighbours(3), 2).fit(data).transform(frame(queries)), "probabilities")
-    resamples = [np.array(column(data.rows_of(Sample(bootstrap=seed)), "row_id")) for seed in range(2)]
+    resamples = [np.arange(80).repeat(knn.resample_counts(np.arange(80), seed)) for seed in range(2)]
     shares = [labels[drawn][brute.nearest(queries, points[drawn], 3)[0]].mean(axis=1) for drawn in resamples]
     assert_allclose(np.array(found)[:, 1], np.mean(shares, axis=0))
 

@@ -30,14 +30,18 @@ WEIGHTS = "matrix_name STRING, row_no INT, weights ARRAY<FLOAT>"
 )
 def test_gradients_match_finite_differences(architecture, width, n_outputs):
     rng, layers = np.random.default_rng(0), architecture.layers(width, n_outputs)
-    x = rng.integers(7, size=(6, width)) if isinstance(architecture, network.RecurrentNetwork) else rng.normal(size=(6, width))
+    x = rng.integers(7, size=(6, width)) if isinstance(
+        architecture, network.RecurrentNetwork
+    ) else rng.normal(size=(6, width))
     y = rng.integers(max(n_outputs, 2), size=6)
     weights = rng.normal(size=len(network.initial_weights(layers, 0))) / 3
 
     def measure(at: np.ndarray):
         return network.loss_and_gradients(layers, network.unflatten(layers, at), x, y, np.random.default_rng(1))
 
-    differences = [(measure(weights + step)[0] - measure(weights - step)[0]) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    differences = [
+        (measure(weights + step)[0] - measure(weights - step)[0]) / 2e-6 for step in 1e-6 * np.eye(len(weights))
+    ]
     assert_allclose(np.concatenate([part.ravel() for part in measure(weights)[1]]), differences, atol=1e-7)
 
 
@@ -74,7 +78,9 @@ def test_the_decoder_starts_from_the_encoders_state(frame):
 
     encoder, decoder, (matrix, bias) = network.unflatten(model.layers, model.weights)
     outputs, cell = brute.read_sequence(source, *encoder, *np.zeros((2, 6)))
-    assert_allclose(found[0], brute.softmax(brute.read_sequence(target, *decoder, outputs[-1], cell)[0] @ matrix + bias))
+    assert_allclose(
+        found[0], brute.softmax(brute.read_sequence(target, *decoder, outputs[-1], cell)[0] @ matrix + bias)
+    )
     assert found[1:] == [None, None]
 
 

@@ -15,7 +15,9 @@ RNG = np.random.default_rng(0)
 
 
 def test_rows_are_numbered_across_ranges_and_within_sections(frame):
-    given = pd.DataFrame({"value": RNG.permutation(500), "kind": RNG.choice([0, 1, 3], 500, p=[0.8, 0.1, 0.1]).astype("int32")})
+    given = pd.DataFrame(
+        {"value": RNG.permutation(500), "kind": RNG.choice([0, 1, 3], 500, p=[0.8, 0.1, 0.1]).astype("int32")}
+    )
     numbered = number_rows(frame(**given), ["value"], section="kind", weight="value")
     assert column(numbered.rows, "position") == (given.groupby("kind").value.rank() - 1).tolist()
     assert numbered.sizes == given.kind.value_counts().to_dict()
@@ -23,10 +25,14 @@ def test_rows_are_numbered_across_ranges_and_within_sections(frame):
 
 
 def test_running_totals_carry_over_in_a_group_that_fills_many_ranges(frame):
-    given = pd.DataFrame({"owner": RNG.choice(["hot", None, *"abcdef"], 400, p=[0.6, 0.1] + [0.05] * 6), "n": RNG.integers(9, size=400)})
+    given = pd.DataFrame(
+        {"owner": RNG.choice(["hot", None, *"abcdef"], 400, p=[0.6, 0.1] + [0.05] * 6), "n": RNG.integers(9, size=400)}
+    )
     found = running_totals(frame(**given), ["owner"], "row_id", ["n"]).toPandas().sort_values("row_id")
     groups = given.groupby("owner", dropna=False).n
-    assert found.n_so_far.tolist() == groups.cumsum().tolist() and found.n_total.tolist() == groups.transform("sum").tolist()
+    assert found.n_so_far.tolist() == groups.cumsum().tolist() and found.n_total.tolist() == groups.transform(
+        "sum"
+    ).tolist()
 
 
 @pytest.mark.parametrize("n_rows", [1, 2, 7, 20_001])
@@ -41,7 +47,9 @@ def test_quantiles_are_exact(frame, n_rows):
 def test_quantiles_stay_exact_when_the_brackets_are_too_large_to_collect(frame, monkeypatch):
     monkeypatch.setattr(quantiles, "MAX_COLLECTED_VALUES", 0)
     x = np.column_stack([RNG.normal(size=30_000), RNG.normal(size=30_000) * (RNG.random(30_000) < 0.6)])
-    assert_allclose(quantiles.quantiles(frame(x), ["x0", "x1"], [0.25, 0.5]), np.quantile(x, [0.25, 0.5], axis=0).T, rtol=1e-14)
+    assert_allclose(
+        quantiles.quantiles(frame(x), ["x0", "x1"], [0.25, 0.5]), np.quantile(x, [0.25, 0.5], axis=0).T, rtol=1e-14
+    )
 
 
 @pytest.mark.parametrize(("n_rows", "count"), [(1, 1), (9, 9), (5000, 37)])
@@ -61,8 +69,8 @@ def test_group_medians_are_exact(frame):
 def test_rows_are_found_by_position_not_by_key(spark, monkeypatch, max_top_rows):
     monkeypatch.setattr(rows, "MAX_TOP_ROWS", max_top_rows)
     gapped = spark.range(300, 0, -3).toDF("row_id")
-    assert sorted(map(tuple, rows.rows_at(gapped, [range(2), range(10, 15, 4), 99, 500]).collect())) == [
-        (3 + 3 * position, position) for position in (0, 1, 10, 14, 99)
+    assert sorted(map(tuple, rows.rows_at(gapped, [range(2), range(10, 13), 99, 500]).collect())) == [
+        (3 + 3 * position, position) for position in (0, 1, 10, 11, 12, 99)
     ]
 
 
@@ -82,7 +90,9 @@ def test_a_small_table_is_drawn_whole_or_evenly(spark):
     assert counts.sum() == 2000 and counts.min() > 420
 
 
-@pytest.mark.parametrize(("n_rows", "sizes"), [(0, {}), (1, {"test": 1}), (103, {"train": 72, "test": 21, "validation": 10})])
+@pytest.mark.parametrize(
+    ("n_rows", "sizes"), [(0, {}), (1, {"test": 1}), (103, {"train": 72, "test": 21, "validation": 10})]
+)
 def test_splits_have_exact_sizes(spark, n_rows, sizes):
     split = splitting.split_exactly(spark.range(n_rows).toDF("row_id"), 0.7, 0.2, 0.1)
     assert dict(split.groupBy("split_name").count().collect()) == sizes
@@ -103,11 +113,15 @@ def test_shares_must_make_a_whole(spark):
 
 def test_a_holdout_gives_each_row_one_role(spark):
     holdout = splitting.Holdout(0.6, validation_share=0.1)
-    roles = np.array(spark.range(4000).toDF("row_id").selectExpr(holdout.is_train, holdout.is_test, holdout.is_validation).collect())
+    roles = np.array(
+        spark.range(4000).toDF("row_id").selectExpr(holdout.is_train, holdout.is_test, holdout.is_validation).collect()
+    )
     assert (roles.sum(axis=1) == 1).all()
     assert_allclose(roles.mean(axis=0), [0.6, 0.3, 0.1], atol=0.03)
 
 
 def test_each_class_is_dealt_to_the_folds_in_turn(frame):
     labels = pd.Series(RNG.choice(["a", "b", "c"], 200, p=[0.7, 0.2, 0.1]))
-    assert column(splitting.stratified_folds(frame(label=labels), "label", 5), "fold") == (labels.groupby(labels).cumcount() % 5).tolist()
+    assert column(
+        splitting.stratified_folds(frame(label=labels), "label", 5), "fold"
+    ) == (labels.groupby(labels).cumcount() % 5).tolist()

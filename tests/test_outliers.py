@@ -34,6 +34,11 @@ def test_a_value_on_a_percentile_stays(frame):
     assert kept(outliers.PercentileRule(["x"]), frame(x=np.arange(21) / 10)) == list(range(1, 20))
 
 
+def test_pooled_percentiles_come_from_all_cells(frame):
+    rows = frame(a=np.arange(10), b=np.arange(10, 20))
+    assert kept(outliers.PercentileRule(["a", "b"], 0.1, 0.9, pooled=True), rows) == list(range(2, 8))
+
+
 def test_clipping_uses_exact_positions_and_settles_at_once(frame):
     rows = frame(x=np.arange(20, dtype="int32"))
     once = outliers.Winsorizer(["x"]).fit(rows).transform(rows)
@@ -51,11 +56,16 @@ def test_perfectly_reconstructed_rows_all_stay(frame):
 
 def test_planted_outliers_are_the_most_isolated(frame):
     rng = np.random.default_rng(0)
-    rows = frame(np.vstack([rng.normal(size=(490, 2)), rng.choice([-1, 1], (10, 2)) * rng.uniform(8, 30, (10, 2))]), flat=np.ones(500))
+    rows = frame(
+        np.vstack([rng.normal(size=(490, 2)), rng.choice([-1, 1], (10, 2)) * rng.uniform(8, 30, (10, 2))]),
+        flat=np.ones(500),
+    )
     assert kept(IsolationForest(["x0", "x1", "flat"], contamination=0.02, n_trees=40), rows) == list(range(490))
 
 
-@pytest.mark.parametrize("mode", ["zscore", "robustzscore", "iqr", "percentile", "winsorization", "isolation_forest", "pca_residual"])
+@pytest.mark.parametrize(
+    "mode", ["zscore", "robustzscore", "iqr", "percentile", "winsorization", "isolation_forest", "pca_residual"]
+)
 def test_gaps_are_refused(frame, mode):
     with pytest.raises(InputError, match="x2 has missing values"):
         MODES["outliers"][mode](["x0", "x1", "x2"]).fit(frame([[1, 2, 3], [4, 5, np.nan]]))

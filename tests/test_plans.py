@@ -39,15 +39,19 @@ def halves(frame) -> Experiment:
 
 def test_a_stopped_preparation_resumes_after_its_last_complete_stage(frame, workspace):
     raw = frame(size=[1.0, None, 3.0, 3.0, 1.0], town=["a", "?", "b", "b", "c"], y=[0, 1, 1, 1, 0])
-    modes = [("impute", "mean"), ("deduplicate", "removed_duplicates"), ("encode", "ordinal_encoding"), ("scale", "min_max")]
+    modes = [
+        ("impute", "mean"), ("deduplicate", "removed_duplicates"), ("encode", "ordinal_encoding"), ("scale", "min_max")
+    ]
     steps = [PreparationStep(*mode) for mode in modes]
     stopped = prepare_table(raw, "raw", "y", steps[:3], workspace)
     (Path(workspace.path(stopped.name)) / "_SUCCESS").unlink()
 
     done = prepare_table(raw.where("raise_error('the first stage ran again') IS NULL"), "raw", "y", steps, workspace)
     assert done.name == "raw_mean_removed_duplicates_ordinal_encoding_min_max"
-    assert sorted(done.table.select(raw.columns).collect()) == [(0, 0, 0, 0), (1, 0.5, 0.5, 1), (2, 1, 0.5, 1), (4, 0, 1, 0)]
-    assert column(done.chain.transform(raw), "town") == [0, 0.5, 0.5, 0.5, 1]
+    assert sorted(done.table.select(raw.columns).collect()) == [
+        (0, 0, 0, 0), (1, 0.5, 0.5, 1), (2, 1, 0.5, 1), (4, 0, 1, 0)
+    ]
+    assert column(done.chain.transform(raw.drop("y")), "town") == [0, 0.5, 0.5, 0.5, 1]
 
 
 def test_steps_in_the_wrong_order_and_unknown_modes_are_refused(frame):
@@ -77,7 +81,9 @@ def test_test_rows_neither_teach_nor_get_dropped(curve):
 def test_a_saved_model_finds_features_by_name(frame, workspace):
     sales = frame(a=[1.0, 2.0, 3.0, None], b=[0, 0, 1, 1], y=[2.0, 4.0, 16.0, None])
     folder = fit_and_save(sales, LinearRegression(), ["a", "b"], "y", False, workspace)
-    assert column(score_with_saved(sales.select("b", "a", "row_id"), folder), "prediction") == pytest.approx([2, 4, 16, 14])
+    assert column(
+        score_with_saved(sales.select("b", "a", "row_id"), folder), "prediction"
+    ) == pytest.approx([2, 4, 16, 14])
     assert workspace.load_model().inputs == {"a": "double", "b": "bigint"}
     with pytest.raises(InputError, match="lacks the columns: a"):
         score_with_saved(sales.drop("a"), folder)
@@ -105,7 +111,9 @@ def test_sweeps_append_their_runs_and_keep_their_models(halves, workspace):
     sweep(halves, [RandomForest(3, "gini", max_depth=2), RandomForest(5, "entropy", max_depth=2)], "first", workspace)
     sweep(halves, [DecisionTree()], "second", workspace)
     runs = sorted(workspace.load("runs").collect(), key=lambda run: run.params["n_trees"])
-    assert [(run.experiment, run.params["n_trees"]) for run in runs] == [("second", "1"), ("first", "3"), ("first", "5")]
+    assert [
+        (run.experiment, run.params["n_trees"]) for run in runs
+    ] == [("second", "1"), ("first", "3"), ("first", "5")]
     assert runs[0].metrics["accuracy"] > 0.95 and score_with_saved(halves.table, runs[2].model_path).count() == 300
 
 
@@ -113,7 +121,10 @@ def test_a_tracked_run_reads_semicolon_files_like_a_table(spark, frame, tmp_path
     wines = frame(**dict(zip(WINE_MEASUREMENTS, RNG.normal(size=(11, 60)) * 9)), quality=RNG.integers(3, 9, 60))
     wines.write.parquet(str(tmp_path / "wines.parquet"))
     wines.write.csv(str(tmp_path / "text"), sep=";", header=True)
-    runs = [wine_elastic_net_run(spark, str(tmp_path), csv_path=path, workspace=workspace).first() for path in (None, str(tmp_path / "text"))]
+    runs = [
+        wine_elastic_net_run(spark, str(tmp_path), csv_path=path, workspace=workspace).first()
+        for path in (None, str(tmp_path / "text"))
+    ]
     assert runs[0].coefficients == pytest.approx(runs[1].coefficients) and runs[0].rmse == pytest.approx(runs[1].rmse)
 
 
@@ -149,9 +160,13 @@ def test_the_command_line_prepares_trains_and_scores(curve, tmp_path, capsys):
         return main(line.replace("@", f"{tmp_path}/").split())
 
     curve.table.write.parquet(str(tmp_path / "raw"))
-    assert run("prepare --input @raw --output @work --target y --step impute fixed_value value=0 --step scale standard") == 0
+    assert run(
+        "prepare --input @raw --output @work --target y --step impute fixed_value value=0 --step scale standard"
+    ) == 0
     prepared = "--input @work/table_fixed_value_standard"
-    assert run(f"train {prepared} --output @fit --target y --features x0,x1 --model linear --regression --set degree=2") == 0
+    assert run(
+        f"train {prepared} --output @fit --target y --features x0,x1 --model linear --regression --set degree=2"
+    ) == 0
     assert run(f"score {prepared} --output @scored --model @fit/model") == 0
     scored = curve.table.sparkSession.read.parquet(str(tmp_path / "scored" / "predictions"))
     assert column(scored, "prediction") == pytest.approx(CURVE)

@@ -13,7 +13,9 @@ from tests.brute_force import column
 @pytest.mark.parametrize("mode", MODES["scale"])
 def test_saved_scalings_keep_order_and_flatten_constants(frame, workspace, mode):
     rows = frame(**{"a.b": [-3.0, 0.0, 1.0, 2.0, 50.0], "flat": [0.1] * 5, "target": [9] * 5})
-    scaled = Fitted.load(workspace.save_model(MODES["scale"][mode](["a.b", "flat"]).fit(rows))).transform(rows).toPandas()
+    scaled = Fitted.load(
+        workspace.save_model(MODES["scale"][mode](["a.b", "flat"]).fit(rows))
+    ).transform(rows).toPandas()
     scaled = scaled.sort_values("row_id")
     assert (np.diff(scaled["a.b"]) > 0).all() and (scaled.target == 9).all()
     assert (scaled.flat == (mode == "max_abs")).all()
@@ -38,8 +40,12 @@ def test_power_exponents_are_found_for_any_sign_and_skew(frame):
     new = np.vstack([x, -x])
     scaled = np.array(sorted(scaling.transform(frame(new)).collect()))[:, 1:]
     for values, others, power, found in zip(x.T, new.T, scaling.exponents, scaled.T):
-        assert brute.power_likelihood(values, power) > max(brute.power_likelihood(values, power + s) for s in (-1e-3, 1e-3))
-        assert_allclose(found, brute.standardised(brute.yeo_johnson(others, power), brute.yeo_johnson(values, power)), atol=1e-8)
+        assert brute.power_likelihood(values, power) > max(
+            brute.power_likelihood(values, power + s) for s in (-1e-3, 1e-3)
+        )
+        assert_allclose(
+            found, brute.standardised(brute.yeo_johnson(others, power), brute.yeo_johnson(values, power)), atol=1e-8
+        )
 
 
 def test_tied_landmarks_give_their_middle_level(frame):

@@ -16,7 +16,9 @@ def test_ties_go_to_the_later_feature_and_undefined_scores_come_last():
 
 def test_constant_and_empty_features_have_no_score(frame):
     rows = frame([[0.1, np.nan, n] for n in range(30)], y=-np.arange(30))
-    assert selection.VarianceSelector(FEATURES, "y").fit(rows).scores == {"x0": 0.0, "x1": None, "x2": pytest.approx(899 / 12)}
+    assert selection.VarianceSelector(FEATURES, "y").fit(rows).scores == {
+        "x0": 0.0, "x1": None, "x2": pytest.approx(899 / 12)
+    }
     correlated = selection.CorrelationSelector(FEATURES, "y", 0.9).fit(rows)
     assert correlated.scores == {"x0": None, "x1": None, "x2": pytest.approx(-1)}
     assert correlated.transform(rows).columns == ["row_id", "x2", "y"]
@@ -40,10 +42,14 @@ def test_class_scores_on_degenerate_features(frame):
 def test_mutual_information_sees_links_that_are_not_linear(frame):
     rng = np.random.default_rng(0)
     signal, noise = rng.normal(size=(2, 8000))
-    rows = frame(x0=signal, x1=rng.normal(size=8000), x2=np.ones(8000), label=(abs(signal) > 0.6745) * 1, y=signal + noise)
+    rows = frame(
+        x0=signal, x1=rng.normal(size=8000), x2=np.ones(8000), label=(abs(signal) > 0.6745) * 1, y=signal + noise
+    )
     by_class = feature_scores.information_with_class(rows, FEATURES, "label")
     np.testing.assert_allclose(by_class, [np.log(2), 0, 0], atol=0.04)
-    np.testing.assert_allclose(feature_scores.information_with_value(rows, FEATURES, "y"), [np.log(2) / 2, 0, 0], atol=0.03)
+    np.testing.assert_allclose(
+        feature_scores.information_with_value(rows, FEATURES, "y"), [np.log(2) / 2, 0, 0], atol=0.03
+    )
     assert by_class[2] == 0
 
 

@@ -25,7 +25,9 @@ SHEET = """
 def workbook() -> bytes:
     """A workbook whose first sheet is stored second."""
     parts = {
-        "workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "workbook.xml": (
+            f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>'
+        ),
         "_rels/workbook.xml.rels": (
             '<Relationships><Relationship Id="a" Target="sheet1.xml"/><Relationship Id="b" Target="/xl/sheet2.xml"/>'
             f'<Relationship Id="c" Type="{LINKS}/sharedStrings" Target="strings.xml"/></Relationships>'
@@ -66,7 +68,9 @@ def inbox(tmp_path) -> str:
 
 
 def test_a_quoted_empty_cell_is_a_record_but_an_empty_line_is_not():
-    assert [record.cells for record in csv_records('a;b\n\n""\n;é'.encode(), "utf-8", ";")] == [["a", "b"], [""], ["", "é"]]
+    assert [
+        record.cells for record in csv_records('a;b\n\n""\n;é'.encode(), "utf-8", ";")
+    ] == [["a", "b"], [""], ["", "é"]]
     with pytest.raises(UnreadableFile):
         list(csv_records(b"a\n\xff", "utf-8", ","))
 
@@ -118,13 +122,30 @@ def test_workbook_cells_are_numbers_or_text(spark, inbox):
 
 def test_every_record_counts_for_a_columns_type(table):
     content = b"whole,gap,huge,odd,none\n 1 ,1,9223372036854775808,1,NA\n-2,,1, \n"
-    uploads = table("upload_id BIGINT, file_name STRING, payload BINARY", [(1, "a.csv", content), (2, "b.csv", b"bare\n")])
+    uploads = table(
+        "upload_id BIGINT, file_name STRING, payload BINARY", [(1, "a.csv", content), (2, "b.csv", b"bare\n")]
+    )
     types = [row[3:] for row in sorted(DecodedUploads.of(uploads).column_types().collect())]
     assert types == [("BIGINT", 0), ("DOUBLE", 1), ("DOUBLE", 0), ("STRING", 0), ("DOUBLE", 2), ("STRING", 0)]
 
 
 def test_exported_text_survives_any_reader(spark, table, tmp_path):
-    texts = [" padded ", 'say "hi", ok', '"', "ends\\", '\\"', "a\nb", "a\r\nb", "lone\rreturn", "\ttab", "NA", "#x", "漢😀", "", None]
+    texts = [
+        " padded ",
+        'say "hi", ok',
+        '"',
+        "ends\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "lone\rreturn",
+        "\ttab",
+        "NA",
+        "#x",
+        "漢😀",
+        "",
+        None,
+    ]
     rows = table("text STRING, n INT", [(text, n) for n, text in enumerate(texts)])
     text_files.write_csv(rows, str(tmp_path / "csv"))
     assert [row.text for row in text_files.read_exported_csv(spark, str(tmp_path / "csv"), rows.schema).collect()] == [
@@ -135,13 +156,17 @@ def test_exported_text_survives_any_reader(spark, table, tmp_path):
 
 
 def test_delimited_files_get_the_narrowest_types(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes("n;x.y;day;note\n1;NA;2024-01-31;é\nnull;2.5;20240201T000000;7\n".encode("latin-1"))
+    (tmp_path / "a.csv").write_bytes(
+        "n;x.y;day;note\n1;NA;2024-01-31;é\nnull;2.5;20240201T000000;7\n".encode("latin-1")
+    )
     typed = text_files.read_delimited(spark, str(tmp_path / "a.csv"), ";", "ISO-8859-1", parse_dates=True)
     assert typed.collect() == [(1, None, date(2024, 1, 31), "é"), (None, 2.5, date(2024, 2, 1), "7")]
 
 
 def test_json_records_keep_null_fields(table, tmp_path):
-    text_files.write_json_records(table("`a b` DOUBLE, s STRING", [(nan, 'x\n"'), (1e-7, None)]), str(tmp_path / "json"))
+    text_files.write_json_records(
+        table("`a b` DOUBLE, s STRING", [(nan, 'x\n"'), (1e-7, None)]), str(tmp_path / "json")
+    )
     lines = next((tmp_path / "json").glob("*.txt")).read_text().splitlines()
     assert list(map(json.loads, lines)) == [{"a b": None, "s": 'x\n"'}, {"a b": 1e-7, "s": None}]
 
@@ -152,7 +177,9 @@ def test_a_database_table_is_created_appended_to_and_replaced(spark, table, tmp_
     database.save(rows, "things")
     database.save(rows, "things")
     stored = database.read("things", " s ,x", split_by="k")
-    assert sorted(stored.collect(), key=str) == sorted(rows.replace([inf, nan], None).select("s", "x").collect() * 2, key=str)
+    assert sorted(stored.collect(), key=str) == sorted(
+        rows.replace([inf, nan], None).select("s", "x").collect() * 2, key=str
+    )
     database.save(rows.limit(1), "things", "replace")
     assert database.read("things").count() == 1
     with pytest.raises(InputError, match="lacks the columns: X"):

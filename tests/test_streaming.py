@@ -40,12 +40,16 @@ def test_each_upload_is_loaded_once(spark, arrive, workspace):
     arrive("uploads", UPLOAD_SCHEMA, [upload(4, "x/Bare.csv", b"a\n"), upload(5, "Homes.csv", b"")])
     sizes = streams.stream_upload_ingest(spark, data, workspace, files_per_batch=1)
     assert sorted(sizes.collect()) == [("bare_table", 1, 0), ("homes_table", 2, 4)]
-    assert sorted(row.upload_id for row in DecodedUploads.open(spark, workspace.path("tables")).rejected.collect()) == [2, 5]
+    assert sorted(
+        row.upload_id for row in DecodedUploads.open(spark, workspace.path("tables")).rejected.collect()
+    ) == [2, 5]
 
 
 def test_later_rows_are_scored_once_and_by_the_first_model(spark, arrive, workspace):
     schema = f"{streams.FLOWER_SCHEMA}, species INT"
-    data = arrive("flowers", schema, [(n, size, size, size, size, n // 3) for n, size in enumerate([1.0, 2.0, 3.0, 9.0, 9.5])])
+    data = arrive(
+        "flowers", schema, [(n, size, size, size, size, n // 3) for n, size in enumerate([1.0, 2.0, 3.0, 9.0, 9.5])]
+    )
     first = sorted(streams.stream_score_saved_model(spark, data, workspace).collect())
     crash_before_commit(workspace, 0)
     arrive("flowers", schema, [(5, 9.0, 9.0, 9.0, 9.0, 2), (6, None, math.nan, 2.0, 2.0, None)])
@@ -55,8 +59,14 @@ def test_later_rows_are_scored_once_and_by_the_first_model(spark, arrive, worksp
 
 def test_copies_count_once_however_late_they_come(spark, arrive, workspace):
     early = [(1, 10, 0, [0.5, 0.5]), (2, 20, 1, [0.75, 0.25])]
-    data = arrive("holdout_scores", SCORE_SCHEMA, [*early, (3, 30, 2, [0.5, 0.5]), (4, 30, 0, [math.nan, 1.0]), (5, 30, None, None)])
-    assert sorted(streams.stream_run_accuracy(spark, data, workspace).collect()) == [(10, 1, 1, 1.0, None), (20, 1, 0, 0.0, None)]
+    data = arrive(
+        "holdout_scores",
+        SCORE_SCHEMA,
+        [*early, (3, 30, 2, [0.5, 0.5]), (4, 30, 0, [math.nan, 1.0]), (5, 30, None, None)],
+    )
+    assert sorted(
+        streams.stream_run_accuracy(spark, data, workspace).collect()
+    ) == [(10, 1, 1, 1.0, None), (20, 1, 0, 0.0, None)]
     crash_before_commit(workspace, 0)
     arrive("holdout_scores", SCORE_SCHEMA, [(6, 10, 1, [0.5, 0.5])])
     arrive("holdout_scores", SCORE_SCHEMA, early)

@@ -31,7 +31,9 @@ def training(frame, monkeypatch):
     return build
 
 
-def best_first_leaves(purity, max_leaves: int, max_depth: int, min_leaf: int = 1, min_split: int = 2, splits=None) -> list:
+def best_first_leaves(
+    purity, max_leaves: int, max_depth: int, min_leaf: int = 1, min_split: int = 2, splits=None
+) -> list:
     """Row masks of the leaves, found by trying every split of every leaf at each step."""
     splits = splits or [(feature, cut) for feature in range(3) for cut in range(11)]
     leaves = [(np.ones(len(X), bool), 0)]
@@ -54,7 +56,9 @@ def best_first_leaves(purity, max_leaves: int, max_depth: int, min_leaf: int = 1
     [("squared_error", lambda y: -y.var() * len(y)), ("poisson", lambda y: y.sum() * np.log(y.mean()))],
 )
 def test_a_regression_tree_equals_exhaustive_best_first_growth(training, criterion, purity):
-    tree = DecisionTree(criterion=criterion, max_leaves=14, max_depth=4, min_leaf=12, min_split=40).fit(training(VALUES))
+    tree = DecisionTree(
+        criterion=criterion, max_leaves=14, max_depth=4, min_leaf=12, min_split=40
+    ).fit(training(VALUES))
     leaves = best_first_leaves(lambda rows: purity(VALUES[rows]), 14, 4, 12, 40)
     assert_allclose(tree.predict(X), sum(rows * VALUES[rows].mean() for rows in leaves))
 
@@ -73,7 +77,9 @@ def test_a_tree_of_three_classes_equals_exhaustive_best_first_growth(training, c
 def test_degenerate_rows_give_a_single_leaf(training):
     assert DecisionTree().fit(training([1.0, 3.0], np.ones((2, 1)))).predict(np.zeros((1, 1))) == [2.0]
     assert RandomForest(n_trees=3).fit(training([4, 4, 4])).predict(X[:1]).tolist() == [[1.0]]
-    assert_allclose(GradientBoosting(n_stages=2).fit(training([0, 1, 1, 1], np.ones((4, 1)))).predict(X[:1, :1]), [[0.25, 0.75]])
+    assert_allclose(
+        GradientBoosting(n_stages=2).fit(training([0, 1, 1, 1], np.ones((4, 1)))).predict(X[:1, :1]), [[0.25, 0.75]]
+    )
 
 
 def test_an_unsupported_criterion_is_refused(training):
@@ -89,7 +95,10 @@ def test_a_saved_forest_predicts_the_same(training, workspace):
 
 def test_shared_forests_score_exactly_like_separate_ones(training, monkeypatch):
     forest, data = RandomForest(max_features=2), training(VALUES)
-    grid = [replace(forest, n_trees=n, max_depth=d, max_leaves=k) for n, d, k in [(2, 2, 9), (4, 5, 9), (3, 3, 5), (4, 3, 9)]]
+    grid = [
+        replace(forest, n_trees=n, max_depth=d, max_leaves=k)
+        for n, d, k in [(2, 2, 9), (4, 5, 9), (3, 3, 5), (4, 3, 9)]
+    ]
     shared = tuning.cross_validate(grid, data)
     monkeypatch.setattr(tuning, "share_trees", lambda learners: False)
     assert_allclose(shared, tuning.cross_validate(grid, data))
@@ -128,7 +137,8 @@ def test_adaboost_stops_at_a_perfect_or_a_useless_tree(training):
 
 
 @pytest.mark.parametrize(
-    "learner", [GradientBoosting(6, 0.5), HistogramBoosting(4, 0.5, min_leaf=5), NewtonBoosting(3), AdaBoost(5, max_depth=3)]
+    "learner",
+    [GradientBoosting(6, 0.5), HistogramBoosting(4, 0.5, min_leaf=5), NewtonBoosting(3), AdaBoost(5, max_depth=3)],
 )
 def test_boosting_takes_more_than_two_classes(training, learner):
     shares = learner.fit(training(CLASSES[:400])).predict(X[400:])
