@@ -25,7 +25,9 @@ _UNIT_RANGE = "coalesce(({c} - min({c}) OVER ()) / nullif(max({c}) OVER () - min
 
 CHURN_FEATURES = f"""
 WITH usable AS (
-    SELECT * FROM (SELECT * REPLACE ({FLAG_CODES}, {numeral("total_charges")} AS total_charges) FROM subscribers)
+    SELECT *
+    FROM (SELECT * REPLACE ({FLAG_CODES}, tenure::DOUBLE AS tenure, {numeral("total_charges")} AS total_charges)
+          FROM subscribers)
     WHERE {finite([*_NUMBERS, "churn"])} AND {each("{c} NOT IN " + MARKS, SUBSCRIBER_CATEGORIES, " AND ")}),
 scaled AS (SELECT * REPLACE ({each(_UNIT_RANGE, ["tenure", "monthly_charges", "total_charges"])}) FROM usable)
 SELECT row_id, ([{each("{c}::DOUBLE", _NUMBERS)}] || {INDICATOR_LISTS})::DOUBLE[] AS features, churn

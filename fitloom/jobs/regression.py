@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.cluster import together
 from fitloom.functions.sql import array_of, select
 from fitloom.jobs.datasets import WINE_MEASUREMENTS, dated_house_prices, house_prices, wine_quality
-from fitloom.models.base import TrainingSet
 from fitloom.models.linear import LinearRegression
 from fitloom.models.svm import SupportVectorMachine
 from fitloom.models.trees.forest import DecisionTree, RandomForest
 from fitloom.operators.evaluation import regression_metrics
 from fitloom.operators.imputation import Imputer
+from fitloom.operators.moments import moments
 from fitloom.operators.rows import complete_rows
 from fitloom.operators.scaling import LinearScaler
 from fitloom.plans.experiment import regress_raw_table
@@ -35,11 +35,12 @@ def house_price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain prices by area, age and bedrooms, after filling missing ages with the floored median."""
     sales = complete_rows(load_table(spark, data_dir, "house_sales"), ["price", "area", "bedrooms"])
     fill = Imputer(["age"], "floored_median").fit(sales)
-    data = TrainingSet(fill.transform(sales), ["area", "age", "bedrooms"], "price", classify=False)
-    model = LinearRegression().fit(data)
+    features = ["area", "age", "bedrooms"]
+    found = moments(fill.transform(sales), [*features, "price"])
+    model = LinearRegression().solve(found, features)
     solution = [value if model.is_unique else None for value in (model.intercept, *model.coefficients)]
     schema = "n_rows BIGINT, age_fill DOUBLE, intercept DOUBLE, coef_area DOUBLE, coef_age DOUBLE, coef_bedrooms DOUBLE"
-    return small_table(spark, [(data.n_rows, fill.values["age"], *solution)], schema)
+    return small_table(spark, [(found.n, fill.values["age"], *solution)], schema)
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,8 @@ SELECT row_id, price AS actual, price - residual AS prediction
 FROM ({with_residual(_split_sales(["area"]), ["area"])}) WHERE NOT trains"""
 
 _MONOMIALS = (
-    "area", "grade", "age", "area::DOUBLE * area", "area::DOUBLE * grade", "area * age", "grade * grade", "grade * age",
-    "age * age",
+    "area", "grade", "age", "area::DOUBLE * area", "area::DOUBLE * grade", "area * age",
+    "grade::DOUBLE * grade", "grade * age", "age * age",
 )
 
 QUADRATIC_PRICES = f"""

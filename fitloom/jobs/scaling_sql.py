@@ -8,7 +8,8 @@ from fitloom.jobs.shared_sql import cells_of, each, finite
 
 def _scaled(head: str, features: Sequence[str], centre: str, divisor: str) -> str:
     columns = each(f"({{c}} - {centre}) / coalesce(nullif({divisor}, 0), 1) AS {{c}}", features)
-    return f"SELECT {head}, {columns}, price FROM house_sales WHERE {finite([*features, 'price'])}"
+    doubles = f"SELECT * REPLACE ({each('{c}::DOUBLE AS {c}', features)}) FROM house_sales"
+    return f"SELECT {head}, {columns}, price FROM ({doubles}) WHERE {finite([*features, 'price'])}"
 
 
 LINEARLY_SCALED = " UNION ALL ".join(

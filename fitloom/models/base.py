@@ -14,10 +14,10 @@ from fitloom.functions.arrays import matrix_function, vector_of
 from fitloom.functions.cells import is_numeric
 from fitloom.functions.randomness import bootstrap_count, bootstrap_counts
 from fitloom.functions.scores import first_maximum, threshold_label
-from fitloom.functions.sql import aggregate, all_of, assign, literal, quote, select
+from fitloom.functions.sql import aggregate, assign, literal, quote, select
 from fitloom.models.blocks import MIN_SHARD_ROWS, Block, Blocks, block_rows, shard_count
 from fitloom.operators.splitting import FOLD, MAX_CLASSES
-from fitloom.operators.validation import is_usable, parse_names, require_columns, require_complete, require_numeric
+from fitloom.operators.validation import all_usable, parse_names, require_columns, require_complete, require_numeric
 from fitloom.sources.tables import collect_at_most
 from fitloom.stages import ROW_KEY, Fitted, Step
 
@@ -84,7 +84,7 @@ class TrainingSet:
         rows = select(
             self.rows,
             target=quote(self.target),
-            is_complete=all_of(is_usable(self.rows.schema[name]) for name in columns),
+            is_complete=all_usable(self.rows, columns),
             width=f"size({vector_of(self.rows, self.features)})" if self.has_arrays else str(len(self.features)),
         )
         groups = aggregate(
@@ -171,7 +171,7 @@ class Predictor(Fitted):
     def scores(self, df: DataFrame) -> Column:
         native = all(is_numeric(df.schema[name]) for name in self.features) and self.scores_sql()
         if native:
-            return F.expr(f"IF({all_of(is_usable(df.schema[name]) for name in self.features)}, {native}, NULL)")
+            return F.expr(f"IF({all_usable(df, self.features)}, {native}, NULL)")
         result_type = "double" if self.classes is None else "array<double>"
         return matrix_function(self.predict, vector_of(df, self.features), result_type)
 

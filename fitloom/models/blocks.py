@@ -24,6 +24,7 @@ from fitloom.functions.randomness import random_bits
 from fitloom.functions.sql import as_double, quote, select
 
 BLOCK_BYTES = 16 * 2**20
+MIN_SHARDS = 4
 MIN_SHARD_ROWS = 10_000
 MAX_SHARD_CELLS = 2**24
 MAX_DEALT_SHARDS_PER_CORE = 8
@@ -200,7 +201,7 @@ class Blocks:
 def shard_count(df: DataFrame, n_rows: int, width: int, min_rows: int = MIN_SHARD_ROWS, n_models: int = 1) -> int:
     """Enough shards to bound their size and, with the models side by side, to keep every core busy."""
     busy = min(math.ceil(parallelism(df.sparkSession) / n_models), math.ceil(n_rows / min_rows))
-    return max(busy, math.ceil(n_rows * (width + 2) / MAX_SHARD_CELLS), 1)
+    return max(busy, math.ceil(n_rows * (width + 2) / MAX_SHARD_CELLS), MIN_SHARDS)
 
 
 def unlabelled_blocks(df: DataFrame, columns: Sequence[str], key: str, n_rows: int) -> Blocks:

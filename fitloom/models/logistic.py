@@ -87,8 +87,9 @@ class LogisticRegression(Learner):
         solvers = [newton(start, penalty, 1e-9) if exact else quasi_newton(start, penalty, 1e-3) for _ in samples]
         with data.blocks(min_rows=max(MIN_SHARD_CELLS // (start.size * len(samples)), 1000)) as blocks:
             # Centring changes only the intercept, and keeps it from being nearly collinear with a feature.
-            mean = blocks.total(lambda block: block.x.sum(axis=0, dtype=float)) / data.n_rows
-            points = solve_together(blocks, solvers, measure, lambda x: with_intercept(x) - np.append(mean, 0.0))
+            # Medians do that even if a few values are wild.
+            centre = blocks.total(lambda block: np.median(block.x, axis=0).astype(float) * len(block.x)) / data.n_rows
+            points = solve_together(blocks, solvers, measure, lambda x: with_intercept(x) - np.append(centre, 0.0))
         return [
-            LogisticModel(data.features, data.classes, point[-1] - mean @ point[:-1], point[:-1]) for point in points
+            LogisticModel(data.features, data.classes, point[-1] - centre @ point[:-1], point[:-1]) for point in points
         ]

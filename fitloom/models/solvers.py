@@ -60,7 +60,10 @@ def _inverse(curvature: np.ndarray, penalty: np.ndarray) -> np.ndarray:
 
 
 def newton(point: np.ndarray, penalty: np.ndarray, tolerance: float, smoothing: float = 0.0) -> Solver:
-    """Damped Newton steps; the curvature is the full Hessian of the coefficients, flattened by row."""
+    """Damped Newton steps; the curvature is the full Hessian of the coefficients, flattened by row.
+
+    It stops once a step promises less than the share ``tolerance`` of the loss, or rounding leaves nothing to gain.
+    """
     value, gradient, hessian = yield from _measure(Probe(point, point.size, smoothing), penalty)
     for _ in range(MAX_STEPS):
         step = -(_inverse(hessian, penalty.repeat(point.shape[1])) @ gradient.ravel()).reshape(point.shape)
@@ -68,7 +71,10 @@ def newton(point: np.ndarray, penalty: np.ndarray, tolerance: float, smoothing:
         if -slope <= tolerance * (1 + value):
             return point + step
         probe = Probe(point, point.size, smoothing)
-        point, value, gradient, hessian = yield from _line_search(probe, step, value, slope, penalty)
+        point, lower, gradient, hessian = yield from _line_search(probe, step, value, slope, penalty)
+        if not lower < value:
+            return probe.point
+        value = lower
     warnings.warn("Newton's method did not settle", ConvergenceWarning, stacklevel=2)
     return point
 

@@ -30,14 +30,13 @@ class ForestModel(Predictor):
     trees: list[Tree]
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        columns = np.ascontiguousarray(x.T)
-        mean = sum(tree.values(columns) for tree in self.trees) / len(self.trees)
+        x = np.ascontiguousarray(x)
+        mean = sum(tree.values(x) for tree in self.trees) / len(self.trees)
         return mean[:, 0] if self.classes is None else mean
 
     def leaf_id(self, df: DataFrame) -> Column:
         """The number of the first tree's leaf that holds each row."""
-        tree = self.trees[0]
-        return matrix_function(lambda x: tree.leaves(np.ascontiguousarray(x.T)), vector_of(df, self.features), "bigint")
+        return matrix_function(self.trees[0].leaves, vector_of(df, self.features), "bigint")
 
     @property
     def importances(self) -> np.ndarray:
@@ -100,7 +99,7 @@ class RandomForest(Learner):
             shapes=tuple(shapes),
             min_leaf=self.min_leaf,
             min_split=self.min_split,
-            n_candidates=self.max_features or (math.isqrt(data.width) if classify and self.bootstrap else None),
+            max_features=self.max_features or (math.isqrt(data.width) if classify and self.bootstrap else None),
         )
         seeds = [(self.seed + 1) * 2**32 + number for number in range(self.n_trees)]
         return [Sapling(rules, (sample, seed if self.bootstrap else None), seed) for seed in seeds]
@@ -121,7 +120,7 @@ class RandomForest(Learner):
 
         def refit(positions: list[int]) -> ForestModel:
             own_bins = Bins([bins.edges[position] for position in positions])
-            with blocks.map(lambda block, kept=list(positions): replace(block, x=block.x[kept])) as narrower:
+            with blocks.map(lambda block: replace(block, x=block.x.take(positions, axis=1))) as narrower:
                 return self._fit_binned(data.with_features(positions), own_bins, narrower, [Sample()])[0]
 
         with data.blocks(self.n_trees, recode=bins.codes) as blocks:

@@ -47,7 +47,8 @@ class GridPlan:
         (shape,), rules = grown.rules.shapes, grown.rules
         if proposals is None:
             splits = grown.best_splits(shape)
-            proposals = zip(grown.feature[splits].tolist(), grown.cut[splits].tolist())
+            splits = splits[np.argsort(-grown.gain[splits])]
+            proposals = zip(grown.feature[splits].tolist(), grown.threshold[splits].tolist())
         cuts = _within_budget(proposals, rules.n_features, CELLS_PER_LEAF * shape.most_leaves)
         return cls(rules, grown.tag, cuts, grown.tree(Shape(shape.max_depth, min(shape.max_leaves, SCOUTED_LEAVES))))
 
@@ -61,16 +62,17 @@ class GridPlan:
 
     def sums(self, codes: np.ndarray, amounts: Amounts) -> list[np.ndarray]:
         """One block's sums by grid cell, and its histogram of all bins by the scout's leaves."""
-        cells = np.zeros(codes.shape[1], np.intp)
-        for column, own in zip(codes, self.cuts):
+        cells = np.zeros(len(codes), np.intp)
+        for column, own in zip(codes.T, self.cuts):
             if len(own):
                 cells *= len(own) + 1
-                cells += own.searchsorted(np.arange(MAX_BINS)).take(column)
+                cells += own.searchsorted(np.arange(MAX_BINS))[column.astype(np.intp)]
         leaf_places = self.scout.is_leaf.cumsum() - 1
-        places = leaf_places.take(self.scout.leaves(codes).take(amounts.rows))
+        own_codes = codes.take(amounts.rows, axis=0)
+        places = leaf_places[self.scout.leaves(own_codes)]
         return [
             np.array([np.bincount(cells, values, self.n_cells) for values in amounts.values]),
-            histogram_of(self.rules, codes, amounts, places, leaf_places[-1] + 1),
+            histogram_of(self.rules, amounts, own_codes, places, leaf_places[-1] + 1),
         ]
 
     def finish(self, totals: Sequence[np.ndarray]) -> tuple[Sapling, "GridPlan"]:
@@ -80,15 +82,15 @@ class GridPlan:
     def _grow(self, by_cell: np.ndarray) -> Sapling:
         """Treat each occupied cell as one weighted row."""
         cells = rest = np.flatnonzero(self.rules.criterion.size(by_cell))
-        codes = np.zeros((len(self.cuts), len(cells)), np.uint8)
+        codes = np.zeros((len(cells), len(self.cuts)), np.uint8)
         for feature in reversed(range(len(self.cuts))):
-            rest, codes[feature] = np.divmod(rest, len(self.cuts[feature]) + 1)
+            rest, codes[:, feature] = np.divmod(rest, len(self.cuts[feature]) + 1)
         amounts = Amounts(np.arange(len(cells)), by_cell[:, cells])
         sapling = Sapling(replace(self.rules, n_bins=max(map(len, self.cuts)) + 1), self.tag)
         while len(sapling.frontier):
             sapling.split(sapling.histogram(codes, amounts))
         for node in np.flatnonzero(sapling.gain):
-            sapling.cut[node] = self.cuts[sapling.feature[node]][sapling.cut[node]]
+            sapling.threshold[node] = self.cuts[sapling.feature[node]][sapling.threshold[node]]
         sapling.rules = self.rules
         return sapling
 

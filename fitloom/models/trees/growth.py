@@ -5,6 +5,7 @@ be among the best, and the best-first order is read off afterwards: the same tre
 """
 
 import heapq
+import pickle
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -14,7 +15,7 @@ import numpy as np
 from fitloom.functions.randomness import scramble
 from fitloom.models.blocks import Block, Blocks
 from fitloom.models.trees.criteria import Criterion
-from fitloom.models.trees.tree import MAX_BINS, Tree, descend
+from fitloom.models.trees.tree import MAX_BINS, Routes, Tree
 
 MAX_TREE_HISTOGRAM_BYTES = 32 * 2**20
 MAX_TASK_HISTOGRAM_BYTES = 256 * 2**20
@@ -34,7 +35,7 @@ class Shape(NamedTuple):
 class Rules:
     """How to grow a tree. It grows far enough to be cut back to any of the ``shapes``.
 
-    Each split chooses among ``n_candidates`` random features. ``n_sums`` is how many sums the criterion takes.
+    Each split chooses among ``max_features`` random features. ``n_sums`` is how many sums the criterion takes.
     """
 
     criterion: Criterion
@@ -44,11 +45,15 @@ class Rules:
     shapes: tuple[Shape, ...]
     min_leaf: float = 1
     min_split: float = 2
-    n_candidates: int | None = None
+    max_features: int | None = None
+
+    @property
+    def n_candidates(self) -> int:
+        return min(self.max_features or self.n_features, self.n_features)
 
     @property
     def node_bytes(self) -> int:
-        return 8 * self.n_sums * self.n_features * self.n_bins
+        return 8 * self.n_sums * self.n_candidates * self.n_bins
 
     def purity_after(self, below: np.ndarray, above: np.ndarray) -> np.ndarray:
         """The purity of splits with these sums on their two sides; minus infinity where a side is too small."""
@@ -68,29 +73,36 @@ class Amounts(NamedTuple):
     labels: np.ndarray | None = None
 
 
-def histogram_of(rules: Rules, codes: np.ndarray, amounts: Amounts, places: np.ndarray, n_nodes: int) -> np.ndarray:
-    """Sums by kind of sum, feature, node and bin; ``places`` gives the node of each row that takes part."""
-    rows = amounts.rows
-    starts = places * rules.n_bins
+def histogram_of(rules: Rules, amounts: Amounts, codes: np.ndarray, places: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Sums by kind of sum, candidate feature, node and bin.
+
+    ``codes`` holds the candidates' bins, and ``places`` the node, for each row that takes part.
+    """
     n_cells = n_nodes * rules.n_bins
+    starts = places * rules.n_bins
     if amounts.labels is not None:
-        starts += amounts.labels.take(rows) * n_cells
-    weights = [values.take(rows).astype(float, copy=False) for values in amounts.values]
-    sums = np.empty((rules.n_features, len(weights), rules.n_sums // len(weights) * n_cells))
-    for column, feature_sums in zip(codes if len(rows) == codes.shape[1] else codes.take(rows, axis=1), sums):
+        starts += amounts.labels[amounts.rows] * n_cells
+    weights = [values[amounts.rows].astype(float, copy=False) for values in amounts.values]
+    sums = np.empty((rules.n_candidates, len(weights), rules.n_sums // len(weights) * n_cells))
+    for column, column_sums in zip(codes.T, sums):
         cells = starts + column
-        for values, target in zip(weights, feature_sums):
+        for values, target in zip(weights, column_sums):
             target[:] = np.bincount(cells, values, len(target))
-    return sums.reshape(rules.n_features, rules.n_sums, n_nodes, rules.n_bins).swapaxes(0, 1)
+    return sums.reshape(rules.n_candidates, rules.n_sums, n_nodes, rules.n_bins).swapaxes(0, 1)
 
 
-class Sapling:
-    """A growing tree. ``frontier`` holds the nodes whose histograms the next pass has to sum."""
+class Sapling(Routes):
+    """A growing tree over bin codes. ``frontier`` holds the nodes whose histograms the next pass has to sum.
+
+    A node is open until it has been examined. Its ``luck``, which follows from the seed and its path alone,
+    picks its candidate features. The ``tag`` tells the caller which rows and targets the tree is for.
+    """
 
     def __init__(self, rules: Rules, tag: Any, seed: int = 0):
+        super().__init__(np.zeros(1, np.int32), np.full(1, MAX_BINS, np.uint8), np.zeros(1, np.int32))
         self.rules, self.tag = rules, tag
-        self.feature, self.left, self.parent, self.depth = np.zeros((4, 1), np.int32)
-        self.cut = np.full(1, MAX_BINS, np.uint8)
+        self.parent = np.zeros(1, np.int32)
+        self.depth = np.zeros(1, np.int32)
         self.gain = np.zeros(1)
         self.is_open = np.ones(1, bool)
         self.luck = scramble(np.array([seed % 2**64], np.uint64))
@@ -107,100 +119,101 @@ class Sapling:
             ancestors = self.parent[ancestors]
         nodes = np.zeros(len(rows), np.intp)
         for done in range(0, n_levels, LEVELS_BETWEEN_THINNING):
-            n_steps = min(LEVELS_BETWEEN_THINNING, n_levels - done)
-            nodes = descend(codes, rows, nodes, self.feature, self.cut, self.left, n_steps)
-            kept = np.flatnonzero(leads_there.take(nodes))
+            nodes = self.descend(codes, rows, nodes, min(LEVELS_BETWEEN_THINNING, n_levels - done))
+            kept = np.flatnonzero(leads_there[nodes])
             if len(kept) < len(rows):
-                rows, nodes = rows.take(kept), nodes.take(kept)
+                rows, nodes = rows[kept], nodes[kept]
         places = np.zeros(len(self.left), np.intp)
         places[self.frontier] = np.arange(len(self.frontier))
-        return rows, places.take(nodes)
+        return rows, places[nodes]
+
+    def _candidates(self) -> np.ndarray:
+        """For each frontier node, the ascending features that it may split on."""
+        lots = scramble(self.luck[self.frontier, None] ^ scramble(np.arange(self.rules.n_features, dtype=np.uint64)))
+        return np.sort(lots.argsort(axis=1)[:, : self.rules.n_candidates], axis=1)
 
     def histogram(self, codes: np.ndarray, amounts: Amounts) -> np.ndarray:
         """One block's sums for the frontier."""
         rows, places = self._reach_frontier(codes, amounts.rows)
-        return histogram_of(self.rules, codes, amounts._replace(rows=rows), places, len(self.frontier))
-
-    def split(self, histogram: np.ndarray) -> "Sapling":
+        if self.rules.n_candidates == self.rules.n_features:
+            own_codes = codes.take(rows, axis=0)
+        else:
+            cells, row_starts = codes.ravel(), rows * codes.shape[1]
+            own_codes = np.array([cells[row_starts + features[places]] for features in self._candidates().T]).T
+        return histogram_of(self.rules, amounts._replace(rows=rows), own_codes, places, len(self.frontier))
+
+    def split(self, histogram: np.ndarray) -> None:
         """Split the frontier by the histogram of all rows, and choose the next one."""
-        rules = self.rules
-        criterion = self.rules.criterion
-        nodes = self.frontier
+        criterion, nodes = self.rules.criterion, self.frontier
         below = histogram.cumsum(axis=-1)
-        whole = below[..., -1:]
-        above = whole - below
-        purity = rules.purity_after(below, above)
-
-        best = self._among_candidates(purity.max(axis=-1))
-        places, features = np.arange(len(nodes)), best.argmax(axis=0)
-        cuts = purity[features, places].argmax(axis=-1)
-        self.sums[:, nodes] = totals = whole[:, features, places, 0]
-        gains = best[features, places] - criterion.purity(totals)
-        is_split = (gains > 1e-12 * np.abs(criterion.purity(totals))) & (criterion.size(totals) >= rules.min_split)
+        above = below[..., -1:] - below
+        purity = self.rules.purity_after(below, above)
+
+        places = np.arange(len(nodes))
+        choices = purity.max(axis=-1).argmax(axis=0)
+        below = below[:, choices, places]
+        above = above[:, choices, places]
+        purity = purity[choices, places]
+        cuts = purity.argmax(axis=-1)
+        sides = np.stack([below[:, places, cuts], above[:, places, cuts]], axis=-1)
+        totals = below[..., -1]
+        gains = purity.max(axis=-1) - criterion.purity(totals)
+        # Where empty bins follow the cut, it moves to their middle.
+        cuts += ((criterion.size(below) == criterion.size(sides[..., 0])[:, None]).sum(axis=1) - 1) // 2
 
+        self.sums[:, nodes] = totals
         self.is_open[nodes] = False
-        places = places[is_split]
-        features = features[is_split]
-        cuts = cuts[is_split]
-        sides = np.stack([below[:, features, places, cuts], above[:, features, places, cuts]], axis=-1)
-        # Where empty bins follow the cut, it moves to their middle.
-        sizes = criterion.size(below[:, features, places])
-        cuts = cuts + ((sizes == criterion.size(sides[..., 0])[:, None]).sum(axis=1) - 1) // 2
-        self._branch(nodes[is_split], features, cuts, gains[is_split], sides.reshape(rules.n_sums, -1))
+        splits = (gains > 1e-12 * np.abs(criterion.purity(totals))) & (criterion.size(totals) >= self.rules.min_split)
+        self.feature[nodes[splits]] = self._candidates()[places, choices][splits]
+        self.threshold[nodes[splits]] = cuts[splits]
+        self.gain[nodes[splits]] = gains[splits]
+        self._add_children(nodes[splits], sides[:, splits].reshape(self.rules.n_sums, -1))
         self.frontier = self._next_frontier()
-        return self
-
-    def _among_candidates(self, best: np.ndarray) -> np.ndarray:
-        """Rule out all but a random choice of the features that can split each node."""
-        n_features = self.rules.n_features
-        n_candidates = self.rules.n_candidates
-        if n_candidates is None or n_candidates >= n_features:
-            return best
-        lots = scramble(self.luck[self.frontier] ^ scramble(np.arange(n_features, dtype=np.uint64))[:, None])
-        lots[np.isinf(best)] = np.iinfo(np.uint64).max
-        return np.where(lots <= np.sort(lots, axis=0)[n_candidates - 1], best, -np.inf)
-
-    def _branch(self, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray, gains: np.ndarray, sums: np.ndarray):
+
+    def _add_children(self, nodes: np.ndarray, sums: np.ndarray) -> None:
         rules, parents = self.rules, nodes.repeat(2)
         children = len(self.left) + np.arange(len(parents))
-        self.feature[nodes] = features
-        self.cut[nodes] = cuts
-        self.gain[nodes] = gains
         self.left[nodes] = children[::2]
         is_large = rules.criterion.size(sums) >= max(rules.min_split, 2 * rules.min_leaf)
 
         def extended(known: np.ndarray, new) -> np.ndarray:
             return np.concatenate([known, np.full(len(children), new, known.dtype)])
 
-        self.luck = extended(self.luck, scramble(self.luck[parents] + (children % 2).astype(np.uint64)))
-        self.depth = extended(self.depth, self.depth[parents] + 1)
-        self.is_open = extended(self.is_open, is_large & rules.criterion.is_mixed(sums))
+        self.feature = extended(self.feature, 0)
+        self.threshold = extended(self.threshold, MAX_BINS)
         self.left = extended(self.left, children)
         self.parent = extended(self.parent, parents)
-        self.feature = extended(self.feature, 0)
-        self.cut = extended(self.cut, MAX_BINS)
+        self.depth = extended(self.depth, self.depth[parents] + 1)
         self.gain = extended(self.gain, 0.0)
+        self.is_open = extended(self.is_open, is_large & rules.criterion.is_mixed(sums))
+        self.luck = extended(self.luck, scramble(self.luck[parents] + (children % 2).astype(np.uint64)))
         self.sums = np.hstack([self.sums, sums])
 
     def _next_frontier(self) -> np.ndarray:
-        """The unexamined children of splits that, for some shape, are chosen with a leaf still to spare."""
+        """The open children of splits that, for some shape, are chosen with a leaf still to spare."""
         is_wanted = np.zeros(len(self.left), bool)
-        reached = int(self.depth.max()) + 1
         max_leaves = max(shape.max_leaves for shape in self.rules.shapes)
-        for max_depth in {min(shape.max_depth, reached) for shape in self.rules.shapes}:
+        for max_depth in {self.effective(shape).max_depth for shape in self.rules.shapes}:
             splits = self.best_splits(Shape(max_depth, max_leaves - 1))
             first = self.left[splits[self.depth[splits] + 1 < max_depth]]
             is_wanted[first] = is_wanted[first + 1] = True
         return np.flatnonzero(is_wanted & self.is_open)[: max(MAX_TREE_HISTOGRAM_BYTES // self.rules.node_bytes, 1)]
 
+    def effective(self, shape: Shape) -> Shape:
+        """The shape with all depth limits that the tree has not come near made equal."""
+        return Shape(min(shape.max_depth, int(self.depth.max()) + 1), shape.max_leaves)
+
     def best_splits(self, shape: Shape) -> np.ndarray:
-        """The known splits in best-first order, as far as the shape allows."""
-        gains = np.where(self.depth < shape.max_depth, self.gain, 0.0).tolist()
-        left = self.left.tolist()
-        queue, chosen = [(-gains[0], 0)] if gains[0] else [], []
-        while queue and len(chosen) < shape.max_leaves - 1:
-            chosen.append(heapq.heappop(queue)[1])
-            for child in (left[chosen[-1]], left[chosen[-1]] + 1):
+        """The known splits that growing the best one first would make within the shape."""
+        allowed = np.where(self.depth < shape.max_depth, self.gain, 0.0)
+        if np.count_nonzero(allowed) < shape.max_leaves:
+            return np.flatnonzero(allowed)
+        gains, left = allowed.tolist(), self.left.tolist()
+        queue, chosen = [(-gains[0], 0)], []
+        while len(chosen) < shape.max_leaves - 1:
+            _, node = heapq.heappop(queue)
+            chosen.append(node)
+            for child in (left[node], left[node] + 1):
                 if gains[child]:
                     heapq.heappush(queue, (-gains[child], child))
         return np.array(chosen, np.intp)
@@ -216,12 +229,12 @@ class Sapling:
 
     def tree(self, shape: Shape) -> Tree:
         """The tree of that shape, over bin codes."""
-        splits = np.sort(self.best_splits(shape))
+        splits = self.best_splits(shape)
         kept = np.sort(np.concatenate([[0], self.left[splits], self.left[splits] + 1]))
         is_split = np.isin(kept, splits)
         return Tree(
             feature=self.feature[kept],
-            threshold=np.where(is_split, self.cut[kept], MAX_BINS).astype(np.uint8),
+            threshold=np.where(is_split, self.threshold[kept], MAX_BINS).astype(np.uint8),
             left=np.where(is_split, kept.searchsorted(self.left[kept]), np.arange(len(kept))).astype(np.int32),
             value=self.rules.criterion.value(self.sums[:, kept]),
             gain=self.gain[kept] * is_split,
@@ -229,19 +242,40 @@ class Sapling:
         )
 
 
+class _Parcel(NamedTuple):
+    """A sapling between passes. It stays pickled, since thousands travel but each task opens only its own."""
+
+    histogram_bytes: int
+    content: bytes
+
+    @classmethod
+    def of(cls, sapling: Sapling) -> "_Parcel":
+        return cls(len(sapling.frontier) * sapling.rules.node_bytes, pickle.dumps(sapling, pickle.HIGHEST_PROTOCOL))
+
+    def open(self) -> Sapling:
+        return pickle.loads(self.content)
+
+    def split(self, histogram: np.ndarray) -> "_Parcel":
+        sapling = self.open()
+        sapling.split(histogram)
+        return _Parcel.of(sapling)
+
+
 def grow(blocks: Blocks, saplings: Sequence[Sapling], amounts_of: Callable[[Block, Any], Amounts]) -> list[Sapling]:
     """Grow the saplings to their end on blocks of bin codes; ``amounts_of(block, tag)`` gives each one's rows."""
-    saplings = list(saplings)
+
+    def histogram(block: Block, parcel: _Parcel) -> np.ndarray:
+        sapling = parcel.open()
+        return sapling.histogram(block.x, amounts_of(block, sapling.tag))
+
+    parcels = [_Parcel.of(sapling) for sapling in saplings]
     while True:
-        sizes = np.array([len(sapling.frontier) * sapling.rules.node_bytes for sapling in saplings])
+        sizes = np.array([parcel.histogram_bytes for parcel in parcels])
         turn = np.flatnonzero((sizes > 0) & (sizes.cumsum() - sizes < MAX_TASK_HISTOGRAM_BYTES * blocks.n_lanes))
         if not len(turn):
-            return saplings
+            return [parcel.open() for parcel in parcels]
         grown = blocks.total_each(
-            [saplings[number] for number in turn],
-            lambda block, sapling: sapling.histogram(block.x, amounts_of(block, sapling.tag)),
-            Sapling.split,
-            int(sizes[turn].sum()),
+            [parcels[number] for number in turn], histogram, _Parcel.split, int(sizes[turn].sum())
         )
-        for number, sapling in zip(turn, grown):
-            saplings[number] = sapling
+        for number, parcel in zip(turn, grown):
+            parcels[number] = parcel

@@ -5,52 +5,56 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from fitloom.errors import InputError
-from fitloom.functions.sql import array_of, as_double, number_list
+from fitloom.functions.randomness import uniform
+from fitloom.functions.sql import aggregate, array_of, as_double, literal, number_list, quote
 from fitloom.models.base import TrainingSet
 
 MAX_BINS = 255
-
-
-def descend(
-    columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray, feature, threshold, left, n_levels: int
-) -> np.ndarray:
-    """Move ``rows`` of the contiguous features-by-rows matrix down from their ``nodes``. A leaf leads to itself."""
-    cells = columns.ravel()
-    starts = feature.astype(np.intp) * columns.shape[1]
-    left = left.astype(np.intp)
-    for _ in range(n_levels):
-        places = starts.take(nodes)
-        places += rows
-        goes_right = cells.take(places) > threshold.take(nodes)
-        nodes = left.take(nodes)
-        nodes += goes_right
-    return nodes
+SKETCHED_ROWS_PER_BIN = 200
 
 
 @dataclass
-class Tree:
+class Routes:
     """Rows with ``x[feature] <= threshold`` go to the node ``left``, the others to the one after it.
 
-    ``value`` has a row for each node, and ``gain`` tells how much each split lowered the impurity.
+    A leaf leads to itself.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
-    value: np.ndarray
-    gain: np.ndarray
-    depth: int
 
     @property
     def is_leaf(self) -> np.ndarray:
         return self.left == np.arange(len(self.left))
 
-    def leaves(self, columns: np.ndarray) -> np.ndarray:
-        rows = np.arange(columns.shape[1])
-        return descend(columns, rows, np.zeros_like(rows), self.feature, self.threshold, self.left, self.depth)
+    def descend(self, x: np.ndarray, rows: np.ndarray, nodes: np.ndarray, n_levels: int) -> np.ndarray:
+        """Move the ``rows`` of a matrix down from their ``nodes``, all at once."""
+        cells, row_starts = x.ravel(), rows * x.shape[1]
+        feature = self.feature.astype(np.intp)
+        left = self.left.astype(np.intp)
+        for _ in range(n_levels):
+            places = feature[nodes]
+            places += row_starts
+            goes_right = cells[places] > self.threshold[nodes]
+            nodes = left[nodes]
+            nodes += goes_right
+        return nodes
+
+
+@dataclass
+class Tree(Routes):
+    """``value`` has a row for each node, and ``gain`` tells how much each split lowered the impurity."""
+
+    value: np.ndarray
+    gain: np.ndarray
+    depth: int
+
+    def leaves(self, x: np.ndarray) -> np.ndarray:
+        return self.descend(x, np.arange(len(x)), np.zeros(len(x), np.intp), self.depth)
 
-    def values(self, columns: np.ndarray) -> np.ndarray:
-        return self.value.take(self.leaves(columns), axis=0)
+    def values(self, x: np.ndarray) -> np.ndarray:
+        return self.value.take(self.leaves(x), axis=0)
 
 
 @dataclass
@@ -61,18 +65,22 @@ class Bins:
 
     @classmethod
     def learn(cls, data: TrainingSet, n_bins: int) -> "Bins":
-        """Bins of about equal frequency, from a quantile sketch of all training rows."""
+        """Bins of about equal frequency. The edges need not be exact, so a uniform sample is enough to place them."""
         if not 2 <= n_bins <= MAX_BINS:
             raise InputError(f"The number of bins must be from 2 to {MAX_BINS}")
         data.require_plain_features()
+        share = literal(SKETCHED_ROWS_PER_BIN * n_bins / data.n_rows)
+        sample = data.rows.where(f"{uniform(quote(data.key), 'bins')} < {share}")
+        cells = sample.selectExpr(f"posexplode({array_of(map(as_double, data.features))}) AS (slot, x)")
         levels = number_list(np.arange(1, n_bins) / n_bins)
-        sketches = array_of(f"percentile_approx({as_double(name)}, {levels}, {4 * n_bins})" for name in data.features)
-        ranges = array_of(f"array(min({as_double(name)}), max({as_double(name)}))" for name in data.features)
+        sketch = f"percentile_approx(x, {levels}, {4 * n_bins})"
         edges = []
-        for found, (low, high) in zip(*data.rows.selectExpr(sketches, ranges).first()):
+        for _, low, high, marks in sorted(
+            aggregate(cells, ["slot"], low="min(x)", high="max(x)", marks=sketch).collect()
+        ):
             # An edge at the maximum would separate nothing; just below it, it sets the maximum apart.
-            cuts = np.unique(np.minimum(found, np.nextafter(high, -np.inf)))
-            edges.append(cuts[cuts >= low])
+            cuts = np.minimum(marks, np.nextafter(high, -np.inf)) if low < high else marks
+            edges.append(np.unique(cuts))
         return cls(edges)
 
     @property
@@ -80,8 +88,8 @@ class Bins:
         return max(map(len, self.edges)) + 1
 
     def codes(self, x: np.ndarray) -> np.ndarray:
-        """The bin of every cell, as a features-by-rows matrix of single bytes."""
-        return np.array([edges.searchsorted(column) for edges, column in zip(self.edges, x.T)], np.uint8)
+        """The bin of every cell, as a single byte."""
+        return np.column_stack([edges.searchsorted(column).astype(np.uint8) for edges, column in zip(self.edges, x.T)])
 
     def restore(self, tree: Tree) -> Tree:
         """A tree over bin codes as one over raw values."""

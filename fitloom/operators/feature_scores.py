@@ -7,10 +7,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from fitloom.errors import InputError
-from fitloom.functions.cells import is_present, present_value
-from fitloom.functions.sql import aggregate, all_of, array_of, as_double, literal, number_list, select
+from fitloom.functions.cells import present_value
+from fitloom.functions.sql import aggregate, array_of, as_double, literal, number_list, select
 from fitloom.operators.splitting import MAX_CLASSES
-from fitloom.operators.validation import checked_statistics, require_complete, require_numeric
+from fitloom.operators.validation import all_usable, checked_statistics, require_complete, require_numeric
 from fitloom.sources.tables import collect_at_most
 
 MAX_INFORMATION_BINS = 120
@@ -40,7 +40,7 @@ def correlations(df: DataFrame, features: Sequence[str], target: str) -> np.ndar
 def _by_class(df: DataFrame, features: Sequence[str], target: str, *templates: str) -> list[np.ndarray]:
     """The class sizes as a column, then a classes-by-features matrix per template. Gaps are refused."""
     require_numeric(df, [*features, target])
-    complete = all_of(is_present(df.schema[name]) for name in [*features, target])
+    complete = all_usable(df, [*features, target])
     lists = array_of(array_of(template.format(x=as_double(name)) for name in features) for template in templates)
     groups = aggregate(df, [target], _rows="count(*)", _complete=f"bool_and({complete})", _lists=lists)
     found = sorted(collect_at_most(groups, MAX_CLASSES, f"classes in {target}"), key=str)

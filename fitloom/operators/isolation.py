@@ -3,14 +3,13 @@
 import math
 import pickle
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fitloom.cluster import checkpoint, parallelism, ship_package
-from fitloom.errors import InputError
 from fitloom.functions.arrays import matrix_function, to_matrix, vector_of
 from fitloom.functions.sql import literal, select
 from fitloom.models.trees.tree import Tree
@@ -54,9 +53,10 @@ class IsolationModel(Fitted):
     drops_rows = True
 
     def _scores(self, x: np.ndarray) -> np.ndarray:
-        columns = np.ascontiguousarray(x.T)
-        depths = sum(tree.values(columns)[:, 0] for tree in self.trees) / len(self.trees)
-        return 2 ** (-depths / expected_depth(self.tree_rows)) if self.tree_rows > 1 else np.full(len(x), 0.5)
+        if self.tree_rows < 2:
+            return np.full(len(x), 0.5)
+        depths = sum(tree.values(x)[:, 0] for tree in self.trees) / len(self.trees)
+        return 2 ** (-depths / expected_depth(self.tree_rows))
 
     def with_score(self, df: DataFrame, name: str = "score") -> DataFrame:
         require_numeric(df, self.columns)
@@ -83,13 +83,11 @@ class IsolationForest(Step):
     def fit_and_score(self, df: DataFrame) -> tuple[IsolationModel, DataFrame]:
         """The model, and the rows with the ``score`` that was computed to find its limit."""
         n_rows = checked_statistics(df, self.columns).n_rows
-        if not n_rows:
-            raise InputError("There are no rows to fit on")
         tree_rows = min(self.tree_rows, n_rows)
-        model = IsolationModel(list(self.columns), self._grow(df, n_rows, tree_rows), tree_rows)
+        model = IsolationModel(list(self.columns), self._grow(df, n_rows, tree_rows) if n_rows else [], tree_rows)
         scored = checkpoint(model.with_score(df))
-        ((model.limit,),) = quantiles(scored, ["score"], [1 - exact(self.contamination)])
-        return model, scored
+        ((limit,),) = quantiles(scored, ["score"], [1 - exact(self.contamination)])
+        return replace(model, limit=limit or 1.0), scored
 
     def _grow(self, df: DataFrame, n_rows: int, tree_rows: int) -> list[Tree]:
         spark = df.sparkSession

@@ -84,12 +84,12 @@ class Moments:
     @property
     def covariance(self) -> np.ndarray:
         """Population covariances."""
-        return self.factor.T @ self.factor / self.n
+        return self.factor.T @ self.factor / max(self.n, 1)
 
     @property
     def scale(self) -> np.ndarray:
         """Population standard deviations, with 1 for a constant column."""
-        deviation = np.linalg.norm(self.factor, axis=0) / np.sqrt(self.n)
+        deviation = np.linalg.norm(self.factor, axis=0) / np.sqrt(max(self.n, 1))
         return np.where(deviation > 0, deviation, 1.0)
 
     def principal_axes(self) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +97,7 @@ class Moments:
         _, lengths, directions = np.linalg.svd(self.factor)
         largest = np.abs(directions).round(12).argmax(axis=1)
         signs = np.sign(directions[np.arange(len(directions)), largest])
-        return np.pad(lengths**2 / self.n, (0, len(directions) - len(lengths))), directions * signs[:, None]
+        return np.pad(lengths**2 / max(self.n, 1), (0, len(directions) - len(lengths))), directions * signs[:, None]
 
 
 def moments(df: DataFrame, columns: Sequence[str], values: Sequence[str] | None = None) -> Moments:
@@ -105,7 +105,8 @@ def moments(df: DataFrame, columns: Sequence[str], values: Sequence[str] | None
     require_numeric(df, columns)
     total = summarise(df, values or [as_double(name) for name in columns], Moments.of_matrix)
     if total is None:
-        raise InputError("There are no rows to fit on")
+        zeros = np.zeros(len(values or columns))
+        return Moments(0, zeros, zeros[None], zeros, zeros)
     if not (np.isfinite(total.low).all() and np.isfinite(total.high).all()):
         require_complete(df, columns)
         raise InputError("The values are too large for double precision")

@@ -9,21 +9,16 @@ from pyspark.sql import DataFrame
 
 from fitloom.clustering.density import DensityScan
 from fitloom.errors import InputError
-from fitloom.functions.sql import all_of, array_of, as_double, assign, linear_form, literal, quote
+from fitloom.functions.sql import all_of, array_of, as_double, assign, linear_form, literal, quote, select
 from fitloom.operators.moments import moments
-from fitloom.operators.quantiles import exact, quantiles, sorted_near
-from fitloom.operators.validation import checked_statistics, require_numeric
+from fitloom.operators.quantiles import column_quantiles, exact, quantiles, sorted_columns, sorted_near
+from fitloom.operators.validation import checked_statistics, require_complete, require_numeric
 from fitloom.stages import ROW_KEY, Fitted, Step
 
 # The upper quartile of the normal distribution, which puts a MAD on the scale of a standard deviation.
 NORMAL_QUARTILE = 0.6745
 
 
-def _has_rows(df: DataFrame, columns: Sequence[str]) -> bool:
-    """Refuse text and missing values, and tell whether there is anything to fit on."""
-    return checked_statistics(df, columns).n_rows > 0
-
-
 @dataclass(eq=False)
 class WithinBounds(Fitted):
     """Keep the rows whose values lie from the low to the high bound of each column."""
@@ -83,17 +78,14 @@ class RobustDeviationRule(Step):
     skip_flat_columns: bool = False
 
     def _fit(self, dataset: DataFrame) -> NearCentre:
-        if not _has_rows(dataset, self.columns):
-            return NearCentre({}, {})
-        values = [as_double(name) for name in self.columns]
-        medians = [median for (median,) in quantiles(dataset, values, [0.5])]
-        spreads = quantiles(dataset, [f"abs({x} - {literal(median)})" for x, median in zip(values, medians)], [0.5])
+        medians = {name: median for name, (median,) in column_quantiles(dataset, self.columns, [0.5]).items()}
+        distances = [f"abs({as_double(name)} - {literal(median)})" for name, median in medians.items()]
         limits = {
             name: self.threshold * spread
-            for name, (spread,) in zip(self.columns, spreads)
+            for name, (spread,) in zip(medians, quantiles(dataset, distances, [0.5]))
             if spread or not self.skip_flat_columns
         }
-        return NearCentre(dict(zip(self.columns, medians)), limits, NORMAL_QUARTILE)
+        return NearCentre(medians, limits, NORMAL_QUARTILE)
 
 
 @dataclass(eq=False)
@@ -105,8 +97,12 @@ class InterquartileRule(Step):
 
     def _fit(self, dataset: DataFrame) -> WithinBounds:
         fences = WithinBounds({})
-        for name in self.columns if _has_rows(dataset, self.columns) else []:
-            ((lower, upper),) = quantiles(fences.transform(dataset), [as_double(name)], [0.25, 0.75])
+        for name in self.columns:
+            unchecked = () if fences.bounds else self.columns
+            (column,) = sorted_near(fences.transform(dataset), [quote(name)], [0.25, 0.75], complete=unchecked)
+            if not column.n:
+                break
+            lower, upper = column.quantile(0.25), column.quantile(0.75)
             fences.bounds[name] = [lower - self.whisker * (upper - lower), upper + self.whisker * (upper - lower)]
         return fences
 
@@ -121,14 +117,13 @@ class PercentileRule(Step):
     pooled: bool = False
 
     def _fit(self, dataset: DataFrame) -> WithinBounds:
-        if not _has_rows(dataset, self.columns):
-            return WithinBounds({})
-        values = [as_double(name) for name in self.columns]
         levels = [self.lower, self.upper]
-        if self.pooled:
-            (shared,) = quantiles(dataset.selectExpr(f"explode({array_of(values)}) AS cell"), ["cell"], levels)
-            return WithinBounds(dict.fromkeys(self.columns, shared))
-        return WithinBounds(dict(zip(self.columns, quantiles(dataset, values, levels))))
+        if not self.pooled:
+            return WithinBounds(column_quantiles(dataset, self.columns, levels))
+        require_complete(dataset, self.columns)
+        cells = select(dataset, cell=f"explode({array_of(map(as_double, self.columns))})")
+        shared = column_quantiles(cells, ["cell"], levels)
+        return WithinBounds(dict.fromkeys(self.columns, shared["cell"]) if shared else {})
 
 
 @dataclass(eq=False)
@@ -161,12 +156,11 @@ class Winsorizer(Step):
         lower, upper = exact(self.lower), exact(self.upper)
         if min(lower, upper) < 0 or lower + upper >= 1:
             raise InputError("The clipped shares cannot be negative and must leave some rows")
-        values = [as_double(name) for name in self.columns] if _has_rows(dataset, self.columns) else []
-        bounds = (
-            [column.at(math.floor(lower * column.n)), column.at(column.n - math.floor(upper * column.n) - 1)]
-            for column in sorted_near(dataset, values, [lower, 1 - upper])
-        )
-        return Clipping(dict(zip(self.columns, bounds)))
+        bounds = {
+            name: [column.at(math.floor(lower * column.n)), column.at(column.n - math.floor(upper * column.n) - 1)]
+            for name, column in sorted_columns(dataset, self.columns, [lower, 1 - upper]).items()
+        }
+        return Clipping(bounds)
 
 
 @dataclass(eq=False)

@@ -5,13 +5,13 @@ from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from fitloom.functions.sql import aggregate, any_of, array_of, literal, select
+from fitloom.functions.sql import aggregate, any_of, array_of, literal, quoted, select, sum_of
 from fitloom.operators.ranking import running_totals
+from fitloom.operators.validation import all_usable, require_complete, require_numeric
 
 SKETCH_ACCURACY = 2000
 MAX_COLLECTED_VALUES = 100_000
@@ -60,10 +60,21 @@ class SortedColumn:
         return low / 2 + high / 2 if position % 1 == Fraction(1, 2) else low + (high - low) * float(position % 1)
 
 
-def _columns_from(tallies: Sequence[Row], sizes: Sequence[int]) -> list[SortedColumn]:
+def _collect_placed(tallies: DataFrame, sizes: Sequence[int]) -> list[SortedColumn]:
+    """Collect tallies that carry their running count."""
     columns = [SortedColumn(size, []) for size in sizes]
-    for tally in sorted(tallies, key=lambda tally: tally.low):
-        columns[tally.slot].stretches.append(Stretch(tally.n_so_far - tally.n, tally.n_so_far, tally.low, tally.high))
+    for slot, stop, n, low, high in sorted(tallies.select("slot", "n_so_far", "n", "low", "high").collect()):
+        columns[slot].stretches.append(Stretch(stop - n, stop, low, high))
+    return columns
+
+
+def _collect_all(tallies: DataFrame, sizes: Sequence[int]) -> list[SortedColumn]:
+    """Collect tallies that together cover all values."""
+    columns = [SortedColumn(size, []) for size in sizes]
+    for slot, low, high, n in sorted(tallies.select("slot", "low", "high", "n").collect()):
+        stretches = columns[slot].stretches
+        start = stretches[-1].stop if stretches else 0
+        stretches.append(Stretch(start, start + n, low, high))
     return columns
 
 
@@ -71,48 +82,45 @@ def _zone(value: str, brackets: Sequence[float]) -> str:
     """0 inside any bracket; otherwise the number of the gap between brackets, from 1."""
     lows, highs = brackets[::2], brackets[1::2]
     inside = any_of(f"{value} BETWEEN {literal(low)} AND {literal(high)}" for low, high in zip(lows, highs))
-    return f"IF({inside}, 0, 1 {''.join(f' + CAST({value} > {literal(high)} AS INT)' for high in highs)})"
+    return f"IF({inside}, 0, 1 + {sum_of(f'CAST({value} > {literal(high)} AS INT)' for high in highs)})"
 
 
-def sorted_near(df: DataFrame, values: Sequence[str], levels: Sequence[float]) -> list[SortedColumn]:
+def sorted_near(
+    df: DataFrame, values: Sequence[str], levels: Sequence[float], complete: Sequence[str] = ()
+) -> list[SortedColumn]:
     """Look up each expression's sorted order around the quantile ``levels``, in two scans. Nulls are left out.
 
-    The first scan brackets every level with a sketch. The second counts the rows between the brackets and
-    tallies only the few values inside them, so that the table is neither sorted nor shuffled.
+    The first scan brackets every level with a sketch, and refuses text or gaps in the columns that must be
+    ``complete``. The second counts the rows between the brackets and tallies only the few values inside them, so
+    that the table is neither sorted nor shuffled.
     """
     if not values:
         return []
-    numbers = df.selectExpr(*(f"CAST({value} AS DOUBLE) AS v{slot}" for slot, value in enumerate(values)))
-    names = [f"v{slot}" for slot in range(len(values))]
+    require_numeric(df, complete)
+    numbers = {f"v{slot}": f"CAST({value} AS DOUBLE)" for slot, value in enumerate(values)}
     margin = 2 / SKETCH_ACCURACY
     probes = literal([min(max(float(level) + side, 0.0), 1.0) for level in levels for side in (-margin, margin)])
-    sizes, brackets = numbers.selectExpr(
-        array_of(f"count({name})" for name in names),
-        array_of(f"percentile_approx({name}, {probes}, {SKETCH_ACCURACY})" for name in names),
+    sizes, brackets, n_unusable = df.selectExpr(
+        array_of(f"count({number})" for number in numbers.values()),
+        array_of(f"percentile_approx({number}, {probes}, {SKETCH_ACCURACY})" for number in numbers.values()),
+        f"count_if(NOT {all_usable(df, complete)})",
     ).first()
+    if n_unusable:
+        require_complete(df, complete)
 
     cells = array_of(
         f"struct({slot} AS slot, {name} AS value, {_zone(name, brackets[slot] or [])} AS zone)"
-        for slot, name in enumerate(names)
+        for slot, name in enumerate(numbers)
     )
-    zoned = numbers.selectExpr(f"inline({cells})").where("value IS NOT NULL")
+    zoned = select(df, **numbers).selectExpr(f"inline({cells})").where("value IS NOT NULL")
     zoned = zoned.selectExpr("*", "IF(zone = 0, value, NULL) AS inside")
     tallies = aggregate(zoned, ["slot", "zone", "inside"], n="count(*)", low="min(value)", high="max(value)")
 
     most_inside = sum(sizes) * len(levels) * 3 * margin
-    if most_inside > MAX_COLLECTED_VALUES:
-        near = any_of(
-            f"{literal(float(level))} * n_total BETWEEN n_so_far - n - 3 AND n_so_far + 3" for level in levels
-        )
-        return _columns_from(running_totals(tallies, ["slot"], "low", ["n"]).where(near).collect(), sizes)
-
-    ordered = sorted(tallies.collect(), key=lambda tally: tally.low)
-    columns = []
-    for slot, size in enumerate(sizes):
-        own = [tally for tally in ordered if tally.slot == slot]
-        stops = accumulate(tally.n for tally in own)
-        columns.append(SortedColumn(size, [Stretch(stop - t.n, stop, t.low, t.high) for t, stop in zip(own, stops)]))
-    return columns
+    if most_inside <= MAX_COLLECTED_VALUES:
+        return _collect_all(tallies, sizes)
+    near = any_of(f"{literal(float(level))} * n_total BETWEEN n_so_far - n - 3 AND n_so_far + 3" for level in levels)
+    return _collect_placed(running_totals(tallies, ["slot"], "low", ["n"]).where(near), sizes)
 
 
 def quantiles(df: DataFrame, values: Sequence[str], levels: Sequence[float]) -> list[list[float | None]]:
@@ -120,6 +128,17 @@ def quantiles(df: DataFrame, values: Sequence[str], levels: Sequence[float]) ->
     return [[column.quantile(level) for level in levels] for column in sorted_near(df, values, levels)]
 
 
+def sorted_columns(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, SortedColumn]:
+    """``sorted_near`` for columns that must be complete. A table without rows gives no entries."""
+    found = sorted_near(df, quoted(columns), levels, complete=columns)
+    return {name: column for name, column in zip(columns, found) if column.n}
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
+    """``quantiles`` for columns that must be complete. A table without rows gives no entries."""
+    return {name: list(map(column.quantile, levels)) for name, column in sorted_columns(df, columns, levels).items()}
+
+
 def evenly_spaced_quantiles(df: DataFrame, values: Sequence[str], n_rows: int, count: int) -> list[list[float]]:
     """``count`` exact quantiles from the minimum to the maximum of expressions that have ``n_rows`` values each."""
     cells = df.selectExpr(f"posexplode({array_of(values)}) AS (slot, low)")
@@ -127,8 +146,7 @@ def evenly_spaced_quantiles(df: DataFrame, values: Sequence[str], n_rows: int, c
     steps, span = max(count - 1, 1), max(n_rows - 1, 1)
     # Two positions have different quotients exactly when a quantile's position lies between them.
     near = f"(n_so_far + 1) * {steps} DIV {span} > (n_so_far - n - 2) * {steps} DIV {span} OR n_so_far - n < 2"
-    tallies = ranked.where(near).selectExpr("slot", "n", "n_so_far", "low", "low AS high").collect()
-    columns = _columns_from(tallies, [n_rows] * len(values))
+    columns = _collect_placed(ranked.where(near).selectExpr("*", "low AS high"), [n_rows] * len(values))
     return [[column.quantile(Fraction(step, steps)) for step in range(count)] for column in columns]
 
 

@@ -17,8 +17,8 @@ from fitloom.errors import ConvergenceWarning, require_choice
 from fitloom.functions.arrays import matrix_function
 from fitloom.functions.sql import array_of, as_double, assign, literal
 from fitloom.operators.moments import summarise
-from fitloom.operators.quantiles import evenly_spaced_quantiles, quantiles
-from fitloom.operators.validation import checked_statistics, require_complete, require_numeric
+from fitloom.operators.quantiles import column_quantiles, evenly_spaced_quantiles
+from fitloom.operators.validation import checked_statistics, require_numeric
 from fitloom.stages import Fitted, Step
 
 LINEAR_MODES = ("standard", "min_max", "max_abs")
@@ -78,9 +78,8 @@ class RobustScaler(Step):
     columns: Sequence[str]
 
     def _fit(self, dataset: DataFrame) -> LinearScaling:
-        require_complete(dataset, self.columns)
-        quartiles = quantiles(dataset, [as_double(name) for name in self.columns], [0.25, 0.5, 0.75])
-        lower, median, upper = np.array(quartiles, float).reshape(-1, 3).T
+        quartiles = column_quantiles(dataset, self.columns, [0.25, 0.5, 0.75])
+        lower, median, upper = np.reshape([quartiles.get(name, [0.0] * 3) for name in self.columns], (-1, 3)).T
         return LinearScaling.of(self.columns, median, upper - lower)
 
 

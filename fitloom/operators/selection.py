@@ -139,7 +139,7 @@ class RecursiveEliminator(Step):
         ranking = np.ones(len(self.features), int)
         with self._strengths(dataset) as strengths:
             while len(remaining) > self.n_kept:
-                weakest = remaining.pop(int(strengths(remaining).argmin()))
+                weakest = remaining.pop(int(strengths(list(remaining)).argmin()))
                 ranking[weakest] = len(remaining) - self.n_kept + 2
         return Selection.of(self.features, ranking, ranking == 1)
 

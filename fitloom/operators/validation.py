@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from fitloom.errors import InputError
 from fitloom.functions.cells import is_finite, is_numeric, is_present
-from fitloom.functions.sql import array_of, as_double, quote
+from fitloom.functions.sql import all_of, array_of, as_double, quote
 from fitloom.sources.tables import small_table
 from fitloom.stages import ROW_KEY
 
@@ -32,20 +32,24 @@ def _holds_numbers(field: StructField) -> bool:
     return is_numeric(field) or (isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType))
 
 
-def is_usable(field: StructField) -> str:
+def _is_usable(field: StructField) -> str:
     """True if the cell is present and, for an array of numbers, so are all its entries."""
     if _holds_numbers(field) and not is_numeric(field):
         return f"coalesce(forall({quote(field.name)}, entry -> {is_finite('entry')}), false)"
     return is_present(field)
 
 
+def all_usable(df: DataFrame, columns: Sequence[str]) -> str:
+    return all_of(_is_usable(df.schema[name]) for name in columns)
+
+
 def _violations(df: DataFrame, names: Sequence[str], key: str | None = None) -> list[tuple]:
     fields = [df.schema[name] for name in names if name in df.columns]
     found = [(name, "absent", None, None) for name in names if name not in df.columns]
     found += [(field.name, "text", None, None) for field in fields if not _holds_numbers(field)]
     if fields:
         row_key = quote(key) if key else "0"
-        gaps = [f"struct(count_if(NOT {ok}), min(IF({ok}, NULL, {row_key})))" for ok in map(is_usable, fields)]
+        gaps = [f"struct(count_if(NOT {ok}), min(IF({ok}, NULL, {row_key})))" for ok in map(_is_usable, fields)]
         tallies = df.selectExpr(array_of(gaps)).first()[0]
         found += [(field.name, "missing", *tally) for field, tally in zip(fields, tallies) if tally[0]]
     return found
@@ -79,9 +83,8 @@ def checked_statistics(df: DataFrame, columns: Sequence[str], **templates: str)
     The result has ``n_rows`` and, under each template's name, an array with one value per column.
     """
     require_numeric(df, columns)
-    gaps = array_of(f"count_if(NOT {is_present(df.schema[name])})" for name in columns)
     lists = [array_of(template.format(x=as_double(name)) for name in columns) for template in templates.values()]
-    n_rows, n_missing, *values = df.selectExpr("count(*)", gaps, *lists).first()
-    if any(n_missing):
+    n_rows, n_unusable, *values = df.selectExpr("count(*)", f"count_if(NOT {all_usable(df, columns)})", *lists).first()
+    if n_unusable:
         require_complete(df, columns)
     return SimpleNamespace(n_rows=n_rows, **{name: np.array(row, float) for name, row in zip(templates, values)})

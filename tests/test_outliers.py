@@ -66,6 +66,7 @@ def test_planted_outliers_are_the_most_isolated(frame):
 @pytest.mark.parametrize(
     "mode", ["zscore", "robustzscore", "iqr", "percentile", "winsorization", "isolation_forest", "pca_residual"]
 )
-def test_gaps_are_refused(frame, mode):
+def test_gaps_are_refused_but_an_empty_table_is_not(frame, mode):
     with pytest.raises(InputError, match="x2 has missing values"):
         MODES["outliers"][mode](["x0", "x1", "x2"]).fit(frame([[1, 2, 3], [4, 5, np.nan]]))
+    assert kept(MODES["outliers"][mode](["x0", "x1", "x2"]), frame([[1, 2, 3]]).where("row_id < 0")) == []

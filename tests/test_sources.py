@@ -75,6 +75,10 @@ def test_a_quoted_empty_cell_is_a_record_but_an_empty_line_is_not():
         list(csv_records(b"a\n\xff", "utf-8", ","))
 
 
+def test_a_lone_carriage_return_does_not_end_a_line():
+    assert [record.cells for record in csv_records(b"a\r\nx\ry\r\n", "latin-1", ",")] == [["a"], ["x\ry"]]
+
+
 def test_workbook_cells_keep_their_places():
     assert list(workbook_records(workbook())) == [
         (1, ["Name", "Age"], [False, False]),
