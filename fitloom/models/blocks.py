@@ -1,24 +1,25 @@
 """Training rows cached on the executors as NumPy blocks, and sums over them.
 
-Iterative fits make dozens of passes over the same rows. This is the only place where the library leaves
-the DataFrame API: a pass over a cached RDD needs neither planning nor conversion of rows. Tasks keep no state
-and every cache can be rebuilt from its lineage, so losing an executor only costs time.
+Iterative fits make dozens of passes over the same rows, so the rows are converted once. Tasks keep no state and
+every cache can be rebuilt from its lineage, so losing an executor only costs time.
 """
 
 import math
 import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from fitloom.cluster import parallelism, settle_worker
+from fitloom.cluster import parallelism
 from fitloom.functions.arrays import map_batches, to_matrix, to_vector, vector_of
 from fitloom.functions.randomness import random_bits
 from fitloom.functions.sql import as_double, quote, select
@@ -29,10 +30,12 @@ MIN_SHARD_ROWS = 10_000
 MAX_SHARD_CELLS = 2**24
 MAX_DEALT_SHARDS_PER_CORE = 8
 MAX_COLLECTED_BYTES = 256 * 2**20
-MAX_LOCALLY_FINISHED_BYTES = 8 * 2**20
+MAX_LOCALLY_FINISHED_BYTES = 32 * 2**20
 FAN_IN = 32
 TASKS_PER_CORE = 2
 
+_ENTRY_SCHEMA = StructType([StructField("key", LongType()), StructField("value", BinaryType())])
+
 
 @dataclass
 class Block:
@@ -82,48 +85,62 @@ def _block(rows: pa.Table) -> Block:
     return Block(bits.view(np.uint64), to_matrix(rows["x"]), y, fold)
 
 
-def _sum_by_key(entries: Iterable[tuple]) -> dict:
+def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
+    """The keys and values in batches of ``_ENTRY_SCHEMA``."""
+    for batch in batches:
+        yield from zip(batch["key"].to_pylist(), (pickle.loads(value.as_buffer()) for value in batch["value"]))
+
+
+def _batches(entries: Iterable[tuple[int, Any]]) -> Iterator[pa.RecordBatch]:
+    """The inverse of ``_entries``."""
+    for key, value in entries:
+        yield pa.record_batch({"key": [key], "value": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
+
+
+def _map_entries(df: DataFrame, function: Callable[[Iterator], Iterable]) -> DataFrame:
+    return map_batches(df, lambda batches: _batches(function(_entries(batches))), _ENTRY_SCHEMA)
+
+
+def _merged_by_key(entries: Iterable[tuple[int, Any]], merge: Callable) -> Iterable[tuple[int, Any]]:
     totals = {}
     for key, amount in entries:
-        totals[key] = add(totals[key], amount) if key in totals else amount
-    return totals
+        totals[key] = merge(totals[key], amount) if key in totals else amount
+    return totals.items()
 
 
-def _merged(rdd: RDD, n_tasks: int, measure: Callable[[Iterable], Any], n_bytes: int, merge: Callable) -> Any:
-    """Measure every partition that has blocks. If the results are too large to collect, tasks merge them first."""
+def _merge_in_tasks(sums: DataFrame, n_tasks: int, merge: Callable) -> DataFrame:
+    return _map_entries(sums.repartition(n_tasks), partial(_merged_by_key, merge=merge))
 
-    def measure_partition(blocks: Iterable) -> Iterator:
-        settle_worker()
-        blocks = iter(blocks)
-        for first in blocks:
-            yield measure(chain([first], blocks))
 
-    results = rdd.mapPartitions(measure_partition)
-    fan_in = min(max(MAX_COLLECTED_BYTES // max(n_bytes, 1), 2), FAN_IN**2)
-    if n_tasks <= fan_in:
-        return reduce(merge, results.collect())
-    return results.treeReduce(merge, depth=math.ceil(math.log(n_tasks, fan_in)))
+def _collect(df: DataFrame) -> Iterator[tuple[int, Any]]:
+    return _entries(df.toArrow().to_batches())
 
 
 class Blocks:
-    """Cached blocks of rows; the blocks of one partition form a shard."""
+    """A cached frame with one pickled block per row; the blocks that one task sums form a shard.
+
+    Cores that the shards leave idle form further lanes, in which the same blocks serve other items of a pass.
+    """
 
-    def __init__(self, rdd: RDD, n_shards: int, n_cores: int):
-        self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK)
-        self.n_shards = n_shards
-        self.n_lanes = max(n_cores // max(n_shards, 1), 1)
-        self._n_cores = n_cores
-        self._n_tasks = min(n_shards, TASKS_PER_CORE * n_cores)
+    def __init__(self, entries: DataFrame, n_shards: int):
+        self._entries = entries.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._n_cores = parallelism(entries.sparkSession)
+        # With many shards a task sums several, so that the sums sent on grow with the cluster, not the table.
+        self.n_shards = min(n_shards, TASKS_PER_CORE * self._n_cores)
+        self.n_lanes = max(self._n_cores // self.n_shards, 1)
+        self._lanes = {}
 
     @classmethod
-    def of_tables(cls, df: DataFrame, to_block: Callable[[pa.Table], Any]) -> "Blocks":
+    def of_tables(cls, df: DataFrame, to_block: Callable[[pa.Table], Any], n_shards: int | None = None) -> "Blocks":
         """Cache ``to_block`` of each run of rows where they are, without a shuffle."""
 
-        def pack(batches):
-            return (pa.record_batch({"block": [pickle.dumps(to_block(rows))]}) for rows in _tables(batches))
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _batches((0, to_block(table)) for table in _tables(batches))
 
-        rdd = map_batches(df, pack, "block BINARY").rdd.map(lambda row: pickle.loads(row.block))
-        return cls(rdd, rdd.getNumPartitions(), parallelism(df.sparkSession))
+        # Spark shares one cache between equal plans. A name of its own keeps a fit from releasing another's.
+        pack.__name__ = f"pack_{uuid.uuid4().hex}"
+        entries = map_batches(df, pack, _ENTRY_SCHEMA)
+        return cls(entries, n_shards or TASKS_PER_CORE * parallelism(df.sparkSession))
 
     @classmethod
     def pack(
@@ -135,15 +152,15 @@ class Blocks:
         """
         n_cores = parallelism(rows.sparkSession)
         if must_mix or n_shards <= MAX_DEALT_SHARDS_PER_CORE * n_cores:
-            n_shards = min(n_shards, TASKS_PER_CORE * n_cores)
-            rows = rows.repartition(n_shards, "bits").sortWithinPartitions("bits")
-        return cls.of_tables(rows, lambda table: prepare(_block(table)) if prepare else _block(table))
+            rows = rows.repartition(min(n_shards, TASKS_PER_CORE * n_cores), "bits").sortWithinPartitions("bits")
+        return cls.of_tables(rows, lambda table: prepare(_block(table)) if prepare else _block(table), n_shards)
 
     def map(self, function: Callable[[Block], Block]) -> "Blocks":
-        return Blocks(self._rdd.map(function), self.n_shards, self._n_cores)
+        mapped = _map_entries(self._entries, lambda entries: ((key, function(block)) for key, block in entries))
+        return Blocks(mapped, self.n_shards)
 
     def release(self) -> None:
-        self._rdd.unpersist()
+        self._entries.unpersist()
 
     def __enter__(self) -> "Blocks":
         return self
@@ -151,51 +168,57 @@ class Blocks:
     def __exit__(self, *_) -> None:
         self.release()
 
-    def _for_summing(self) -> RDD:
-        """With many shards a task sums several, so that the sums sent on grow with the cluster, not the table."""
-        return self._rdd if self._n_tasks == self.n_shards else self._rdd.coalesce(self._n_tasks)
+    def _in_lanes(self, n_lanes: int) -> DataFrame:
+        """The blocks once per lane, keyed by its number."""
+        if n_lanes not in self._lanes:
+            shards = self._entries.coalesce(self.n_shards)
+            lanes = (shards.selectExpr(f"{lane}L AS key", "value") for lane in range(1, n_lanes))
+            self._lanes[n_lanes] = reduce(DataFrame.union, lanes, shards)
+        return self._lanes[n_lanes]
 
     def total(self, measure: Callable[[Block], Any], n_bytes: int = 0, merge: Callable = add) -> Any:
         """One pass: the merged ``measure`` of all blocks. ``n_bytes`` is the size of one measure."""
+        return self.total_by_shard(lambda blocks: reduce(merge, map(measure, blocks)), n_bytes, merge)
 
-        def measure_task(blocks: Iterable[Block]) -> Any:
-            return reduce(merge, map(measure, blocks))
+    def total_by_shard(self, measure: Callable[[Iterable[Block]], Any], n_bytes: int, merge: Callable = add) -> Any:
+        """``total`` for a measure that goes through all blocks of one shard."""
 
-        return _merged(self._for_summing(), self._n_tasks, measure_task, n_bytes, merge)
+        def measure_shard(entries: Iterator) -> Iterator:
+            blocks = (block for _, block in entries)
+            for first in blocks:
+                yield 0, measure(chain([first], blocks))
 
-    def total_by_shard(self, measure: Callable[[Iterable[Block]], Any], n_bytes: int) -> Any:
-        """``total`` for a measure that goes through all blocks of one shard."""
-        return _merged(self._rdd, self.n_shards, measure, n_bytes, add)
+        sums = _map_entries(self._in_lanes(1), measure_shard)
+        n_sums = self.n_shards
+        while n_sums > 1 and n_sums * n_bytes > MAX_COLLECTED_BYTES:
+            n_sums = math.ceil(n_sums / FAN_IN)
+            sums = _merge_in_tasks(sums, n_sums, merge)
+        return reduce(merge, (total for _, total in _collect(sums)))
 
     def total_each(self, items: Sequence, measure: Callable, finish: Callable, n_bytes: int) -> list:
         """One pass for many items: ``finish(item, sum of measure(block, item))`` for each.
 
-        Cores that the shards leave idle form further lanes, each with a share of the items. Sums of more than a
-        few megabytes in all (``n_bytes``) are merged and finished on the executors, and only the results collected.
+        If all sums together (``n_bytes`` per shard) are large, they are merged and finished on the executors, and
+        only the results are collected.
         """
-        n_tasks = self._n_tasks
         n_lanes = min(len(items), self.n_lanes)
-        fan_in = FAN_IN
-
-        def measure_lane(index: int, blocks: Iterable[Block]) -> Iterator:
-            settle_worker()
-            lane, task = divmod(index, n_tasks)
-            numbers = range(lane, len(items), n_lanes)
-            sums = _sum_by_key((number, measure(block, items[number])) for block in blocks for number in numbers)
-            return (((number, task), total) for number, total in sums.items())
-
-        lanes = self._for_summing() if n_lanes == 1 else self._rdd.context.union([self._rdd] * n_lanes)
-        sums = lanes.mapPartitionsWithIndex(measure_lane)
-        n_groups = n_tasks
-        while n_groups > fan_in or (n_groups > 1 and n_bytes > MAX_LOCALLY_FINISHED_BYTES):
-            n_groups = math.ceil(n_groups / fan_in)
-            regrouped = sums.map(lambda entry: ((entry[0][0], entry[0][1] // fan_in), entry[1]))
-            sums = regrouped.reduceByKey(add, min(len(items) * n_groups, self._n_cores))
-        if n_groups == 1:
-            finished = sums.map(lambda entry: (entry[0][0], finish(items[entry[0][0]], entry[1]))).collectAsMap()
-            return [finished[number] for number in range(len(items))]
-        totals = _sum_by_key((number, total) for (number, _), total in sums.collect())
-        return [finish(item, totals[number]) for number, item in enumerate(items)]
+
+        def measure_lane(entries: Iterator) -> Iterable:
+            pairs = ((number, block) for lane, block in entries for number in range(lane, len(items), n_lanes))
+            return _merged_by_key(((number, measure(block, items[number])) for number, block in pairs), add)
+
+        def finished(entries: Iterator) -> Iterator:
+            return ((number, finish(items[number], total)) for number, total in _merged_by_key(entries, add))
+
+        sums = _map_entries(self._in_lanes(n_lanes), measure_lane)
+        if n_bytes * self.n_shards <= MAX_LOCALLY_FINISHED_BYTES:
+            results = dict(finished(_collect(sums)))
+        else:
+            if self.n_shards > FAN_IN * len(items):
+                sums = _merge_in_tasks(sums, math.ceil(self.n_shards / FAN_IN), add)
+            by_item = sums.repartition(min(len(items), self._n_cores), "key")
+            results = dict(_collect(_map_entries(by_item, finished)))
+        return [results[number] for number in range(len(items))]
 
 
 def shard_count(df: DataFrame, n_rows: int, width: int, min_rows: int = MIN_SHARD_ROWS, n_models: int = 1) -> int:

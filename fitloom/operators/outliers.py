@@ -200,7 +200,7 @@ class ResidualRule(Step):
         rest = directions[self.n_components :][variances[self.n_components :] > 1e-26 * variances[0]]
         rule = SmallResiduals(list(self.columns), found.mean.tolist(), (rest * (found.low < found.high)).T @ rest)
         spreads = dataset.selectExpr(*(f"stddev_pop({size})" for size in rule.residuals())).first()
-        rule.limits = [self.threshold * spread for spread in spreads]
+        rule.limits = [self.threshold * (spread or 0.0) for spread in spreads]
         return rule
 
 

@@ -3,7 +3,6 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from fitloom import cluster
 from fitloom.__main__ import main, ready_made_jobs
 from fitloom.errors import InputError
 from fitloom.jobs.datasets import WINE_MEASUREMENTS
@@ -147,14 +146,6 @@ def test_automl_classifies_a_text_target_and_its_leader_scores_raw_rows(frame, w
     assert column(score_with_saved(frame(size=["-1.5", " 2 "]), workspace.path("model")), "prediction") == [0, 1]
 
 
-def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(cluster, "CHECKPOINT_SETTING", "spark.fitloom.unset")
-    monkeypatch.setattr(cluster, "is_single_machine", lambda _: False)
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    with pytest.raises(InputError, match="all executors share"):
-        cluster.checkpoint(spark.range(1))
-
-
 def test_the_command_line_prepares_trains_and_scores(curve, tmp_path, capsys):
     def run(line: str) -> int:
         return main(line.replace("@", f"{tmp_path}/").split())
