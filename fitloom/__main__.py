@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom import jobs
 from fitloom.errors import InputError, require_choice
 from fitloom.models.catalogue import LEARNERS
+from fitloom.operators.ranking import with_row_key
 from fitloom.operators.splitting import Holdout
 from fitloom.plans.automl import automl
 from fitloom.plans.experiment import Experiment
@@ -20,7 +21,8 @@ from fitloom.plans.preparation import PreparationStep, prepare_table
 from fitloom.plans.scoring import score_with_saved
 from fitloom.plans.tracking import record_result
 from fitloom.session import build_session
-from fitloom.sources.uploads import ingest_folder
+from fitloom.sources.text_files import read_delimited
+from fitloom.sources.uploads import DecodedUploads, ingest_folder
 from fitloom.sources.workspace import OUTPUT_SETTING, Workspace
 from fitloom.stages import ROW_KEY
 
@@ -48,6 +50,16 @@ def _settings(pairs: Sequence[str]) -> dict:
     return settings
 
 
+def _input_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """An ingested table, CSV files or a Parquet table; with a row key, even if it came without."""
+    if options.table:
+        return DecodedUploads.open(spark, options.input).keyed_table(options.table)
+    is_csv = options.input.rstrip("/").endswith(".csv")
+    return with_row_key(
+        read_delimited(spark, options.input) if is_csv else spark.read.parquet(options.input), options.key
+    )
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     catalogue = ready_made_jobs()
     job = catalogue[require_choice("job", options.job, catalogue)]
@@ -62,7 +74,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     steps = [PreparationStep(kind, mode, _settings(pairs)) for kind, mode, *pairs in options.step]
-    table = spark.read.parquet(options.input)
+    table = _input_table(spark, options)
     workspace = Workspace(spark, options.output)
     return prepare_table(table, options.name, options.target, steps, workspace, options.key).table
 
@@ -71,7 +83,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     learner = LEARNERS[options.model](**_settings(options.set))
     workspace = Workspace(spark, options.output)
     holdout = Holdout(options.train_share, options.seed, options.validation_share, options.key)
-    table = spark.read.parquet(options.input)
+    table = _input_table(spark, options)
     experiment = Experiment.of(table, options.features, options.target, not options.regression, holdout)
     result = experiment.run(learner, workspace)
     record_result(result, learner, options.model, workspace)
@@ -80,13 +92,13 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _automl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     budget = {"max_models": options.max_models, "max_seconds": options.max_seconds}
-    table = spark.read.parquet(options.input)
+    table = _input_table(spark, options)
     holdout = Holdout(seed=options.seed, key=options.key)
     return automl(table, options.target, Workspace(spark, options.output), seed=options.seed, holdout=holdout, **budget)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    scored = score_with_saved(spark.read.parquet(options.input), options.model, options.key)
+    scored = score_with_saved(_input_table(spark, options), options.model, options.key)
     return Workspace(spark, options.output).save(scored, "predictions")
 
 
@@ -95,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the ready-made jobs")
 
-    def command(name: str, action: Callable, purpose: str, source: str = "a Parquet table") -> Callable:
+    def command(name: str, action: Callable, purpose: str, source: str = "a Parquet or .csv table") -> Callable:
         own = commands.add_parser(name, help=purpose, description=purpose)
         own.set_defaults(action=action)
         own.add_argument("--input", required=True, help=source)
@@ -128,7 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     for add in (prepare, train, search):
         add("--target", required=True)
     for add in (prepare, train, search, score):
-        add("--key", default=ROW_KEY, help="the column that identifies a row")
+        add("--key", default=ROW_KEY, help="the column that identifies a row; made up if absent")
+        add("--table", help="read this table from the output folder of an ingest")
     return parser
 
 

@@ -91,7 +91,11 @@ def settle_worker() -> None:
 
 
 def parallelism(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+    """How many tasks can run at once. Under dynamic allocation, the executors present so far understate that."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_machine(spark) or spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -1,7 +1,7 @@
 """What a cell holds: finite numbers, placeholder marks, numerals and dates."""
 
 import sys
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
@@ -46,18 +46,20 @@ def is_finite(number: str) -> str:
     return f"({number} IS NOT NULL AND abs(CAST({number} AS DOUBLE)) <= {literal(sys.float_info.max)})"
 
 
-def is_present(field: StructField, marks: Iterable[str] = ()) -> str:
+def is_present(field: StructField, marks: Sequence[str] = ()) -> str:
     """True unless the cell is null, a non-finite number or one of the text ``marks``."""
     cell = quote(field.name)
     if is_floating(field):
         return is_finite(cell)
     if is_text(field) and marks:
         # An IN list is compiled entry by entry, which for a dozen columns gives a method too long for the JIT.
-        return f"({cell} IS NOT NULL AND NOT array_contains({literal(list(marks))}, {cell}))"
+        is_mark = f"array_contains({literal(list(marks))}, {cell})"
+        longest = max(len(mark.encode()) for mark in marks)
+        return f"({cell} IS NOT NULL AND (octet_length({cell}) > {longest} OR NOT {is_mark}))"
     return f"({cell} IS NOT NULL)"
 
 
-def present_value(field: StructField, marks: Iterable[str] = ()) -> str:
+def present_value(field: StructField, marks: Sequence[str] = ()) -> str:
     """The cell, or null where it is not present."""
     if is_floating(field) or (is_text(field) and marks):
         return f"IF({is_present(field, marks)}, {quote(field.name)}, NULL)"

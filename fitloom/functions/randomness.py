@@ -21,9 +21,18 @@ def md5_prefix(text: str) -> str:
     return f"CAST(conv(substr(md5({text}), 1, 8), 16, 10) AS BIGINT)"
 
 
+def _seeded_key(key: str, seed: int) -> str:
+    return f"concat('{seed:d}:', CAST({quote(key)} AS STRING))"
+
+
 def shuffle_rank(key: str, seed: int) -> str:
     """A row's place in a seeded shuffle, from ``MD5('<seed>:<key>')``, which any other tool can reproduce."""
-    return md5_prefix(f"concat('{seed:d}:', CAST({quote(key)} AS STRING))")
+    return md5_prefix(_seeded_key(key, seed))
+
+
+def shuffle_rank_below(key: str, seed: int, bound: int) -> str:
+    """``shuffle_rank < bound``, decided on the hex digits, which saves converting them."""
+    return f"md5({_seeded_key(key, seed)}) < '{bound:08x}'" if bound < HASH_RANGE else "true"
 
 
 def random_bits(key: str, *seeds) -> str:

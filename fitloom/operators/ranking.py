@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint
 from fitloom.functions.sql import aggregate, assign, literal, quote, quoted
+from fitloom.stages import ROW_KEY
 
 # monotonically_increasing_id() keeps the partition above, and the row's place in it within, this many bits.
 _PLACE_BITS = 33
@@ -55,6 +56,13 @@ def number_rows(
     return Numbered(ranged.selectExpr(*quoted(df.columns), f"{position} AS {quote(name)}"), sizes, weights)
 
 
+def with_row_key(df: DataFrame, key: str = ROW_KEY) -> DataFrame:
+    """Give a table that has no key one that follows its stored order. The checkpoint keeps it from ever changing."""
+    if key in df.columns:
+        return df
+    return checkpoint(df.selectExpr(f"monotonically_increasing_id() AS {quote(key)}", "*"))
+
+
 def running_totals(df: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_so_far``, the sum up to and including the row, and ``<amount>_total`` within each group.
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fitloom.errors import InputError
-from fitloom.functions.randomness import HASH_RANGE, random_bits, shuffle_rank
+from fitloom.functions.randomness import HASH_RANGE, random_bits, shuffle_rank, shuffle_rank_below
 from fitloom.functions.sql import assign, literal, quote, select
 from fitloom.operators.quantiles import SortedColumn, exact, sorted_near
 from fitloom.operators.ranking import number_rows
@@ -34,7 +34,7 @@ class Holdout:
             raise InputError("Shares must be positive and sum to at most 1")
 
     def _below(self, share: float) -> str:
-        return f"{shuffle_rank(self.key, self.seed)} < {math.ceil(exact(share) * HASH_RANGE)}"
+        return shuffle_rank_below(self.key, self.seed, math.ceil(exact(share) * HASH_RANGE))
 
     @property
     def is_train(self) -> str:

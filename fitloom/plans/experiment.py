@@ -21,7 +21,7 @@ from fitloom.operators.scaling import LinearScaler
 from fitloom.operators.selection import UnivariateSelector
 from fitloom.operators.splitting import Holdout, random_folds, stratified_folds
 from fitloom.operators.validation import parse_names, require_columns, require_numeric
-from fitloom.plans.reports import save_report
+from fitloom.plans.reports import metrics_of, save_report
 from fitloom.plans.scoring import OUTPUT_COLUMNS, ScoringPackage
 from fitloom.sources.workspace import Workspace
 from fitloom.stages import Chain, Fitted, Step, fit_chain
@@ -67,6 +67,10 @@ class Experiment:
     def test(self) -> DataFrame:
         return self.preparation.keeping_rows().transform(self.holdout.test(self.table))
 
+    @cached_property
+    def validation(self) -> DataFrame:
+        return self.preparation.keeping_rows().transform(self.table.where(self.holdout.is_validation))
+
     @cached_property
     def data(self) -> TrainingSet:
         return TrainingSet(self.train, self.features, self.target, self.classify, self.key)
@@ -122,6 +126,9 @@ class Experiment:
         writes = [self.saving(model, workspace)]
         if per_class:
             writes.append(lambda: workspace.save(class_report(outcomes), "class_report"))
+        if self.holdout.validation_share:
+            validated = self.outcomes(model, self.validation)
+            writes.append(lambda: workspace.save(metrics_of(validated, model.classes), "validation_metrics"))
         n_terms = len(model.coefficients if isinstance(model, LinearModel) else model.features)
         metrics = save_report(outcomes, model.classes, workspace, n_terms=n_terms, meanwhile=writes)
         return Result(model, outcomes, metrics)

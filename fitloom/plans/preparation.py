@@ -48,6 +48,7 @@ MODES: dict[str, dict[str, Callable[..., Step | Fitted]]] = {
         "dbscan": outliers.DensityRule,
         "isolation_forest": IsolationForest,
         "pca_residual": outliers.ResidualRule,
+        "linear_regression": outliers.ResidualRule,
     },
     "scale": {
         **{mode: partial(scaling.LinearScaler, mode=mode) for mode in scaling.LINEAR_MODES},

@@ -51,7 +51,10 @@ class Database:
         return min(self.max_connections, parallelism(self.spark))
 
     def save(self, df: DataFrame, table: str, mode: str = "append") -> None:
-        """Create the table if absent, and ``append`` to or ``replace`` its rows. Non-finite numbers become null."""
+        """Create the table if absent, and ``append`` to or ``replace`` its rows. Non-finite numbers become null.
+
+        Each task writes in one transaction, so one that is lost half way leaves nothing behind.
+        """
         options = {"batchsize": str(ROWS_PER_TRIP), "numPartitions": str(self._n_connections), **self.properties}
         stored = missing_as_null(df, df.columns, marks=())
         stored.write.jdbc(self.url, table, SAVE_MODES[require_choice("save mode", mode, SAVE_MODES)], options)

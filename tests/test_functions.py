@@ -67,6 +67,11 @@ def test_shuffle_rank_is_the_md5_prefix(apply):
     assert apply(randomness.shuffle_rank("x", 42), "BIGINT", [1, -5, 2**62]) == expected
 
 
+def test_a_rank_on_the_bound_is_not_below_it(apply):
+    bounds = {0: False, 1494077868: False, 1494077869: True, 2**32: True}
+    assert {bound: apply(randomness.shuffle_rank_below("x", 42, bound), "BIGINT", [1])[0] for bound in bounds} == bounds
+
+
 def test_bootstrap_counts_are_independent_poisson_draws(spark):
     in_sql = np.array(
         spark.range(20_000).selectExpr(*(randomness.bootstrap_count("id", seed) for seed in (0, 1))).toPandas()

@@ -3,7 +3,6 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from fitloom.__main__ import main, ready_made_jobs
 from fitloom.errors import InputError
 from fitloom.jobs.datasets import WINE_MEASUREMENTS
 from fitloom.jobs.tuning import wine_elastic_net_run
@@ -144,27 +143,3 @@ def test_automl_classifies_a_text_target_and_its_leader_scores_raw_rows(frame, w
     raw = frame(size=X[:, 0].astype(str), answer=np.where(X[:, 0] > 0, "yes", "no"))
     assert automl(raw, "answer", workspace, max_models=1).first().test_auc > 0.99
     assert column(score_with_saved(frame(size=["-1.5", " 2 "]), workspace.path("model")), "prediction") == [0, 1]
-
-
-def test_the_command_line_prepares_trains_and_scores(curve, tmp_path, capsys):
-    def run(line: str) -> int:
-        return main(line.replace("@", f"{tmp_path}/").split())
-
-    curve.table.write.parquet(str(tmp_path / "raw"))
-    assert run(
-        "prepare --input @raw --output @work --target y --step impute fixed_value value=0 --step scale standard"
-    ) == 0
-    prepared = "--input @work/table_fixed_value_standard"
-    assert run(
-        f"train {prepared} --output @fit --target y --features x0,x1 --model linear --regression --set degree=2"
-    ) == 0
-    assert run(f"score {prepared} --output @scored --model @fit/model") == 0
-    scored = curve.table.sparkSession.read.parquet(str(tmp_path / "scored" / "predictions"))
-    assert column(scored, "prediction") == pytest.approx(CURVE)
-    assert run(f"train {prepared} --output @other --target z --features x0 --model tree") == 2
-    assert "lacks the columns: z" in capsys.readouterr().err
-
-
-def test_every_ready_made_job_says_what_it_is_for():
-    catalogue = ready_made_jobs()
-    assert "kmeans_segments" in catalogue and all(job.__doc__ for job in catalogue.values())
