@@ -25,14 +25,19 @@ from fitloom.functions.randomness import random_bits
 from fitloom.functions.sql import as_double, quote, select
 
 BLOCK_BYTES = 16 * 2**20
+BATCH_BYTES = 2**20
+
+# How rows are dealt to shards.
 MIN_SHARDS = 4
 MIN_SHARD_ROWS = 10_000
 MAX_SHARD_CELLS = 2**24
 MAX_DEALT_SHARDS_PER_CORE = 8
+TASKS_PER_CORE = 2
+
+# When, and how many at a time, sums are merged on the executors before they are collected.
 MAX_COLLECTED_BYTES = 256 * 2**20
 MAX_LOCALLY_FINISHED_BYTES = 32 * 2**20
 FAN_IN = 32
-TASKS_PER_CORE = 2
 
 _ENTRY_SCHEMA = StructType([StructField("key", LongType()), StructField("value", BinaryType())])
 
@@ -92,9 +97,17 @@ def _entries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
 
 
 def _batches(entries: Iterable[tuple[int, Any]]) -> Iterator[pa.RecordBatch]:
-    """The inverse of ``_entries``."""
+    """The inverse of ``_entries``. Small entries share a batch."""
+    keys, values, n_bytes = [], [], 0
     for key, value in entries:
-        yield pa.record_batch({"key": [key], "value": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
+        keys.append(key)
+        values.append(pickle.dumps(value, pickle.HIGHEST_PROTOCOL))
+        n_bytes += len(values[-1])
+        if n_bytes >= BATCH_BYTES:
+            yield pa.record_batch({"key": keys, "value": values})
+            keys, values, n_bytes = [], [], 0
+    if keys:
+        yield pa.record_batch({"key": keys, "value": values})
 
 
 def _map_entries(df: DataFrame, function: Callable[[Iterator], Iterable]) -> DataFrame:

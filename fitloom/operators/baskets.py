@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
-from fitloom.cluster import checkpoint
+from fitloom.cluster import checkpoint, parallelism
 from fitloom.errors import InputError, require_choice
 from fitloom.functions.arrays import chunks, to_vector
 from fitloom.functions.sql import aggregate, quote, select
@@ -133,7 +133,8 @@ class Itemsets:
         Either side may hold several items; MLlib's rules have only one on the right.
         """
         total, limit = self.n_baskets, exact(min_confidence)
-        divisions = self.table.where("size(itemset) > 1").selectExpr(
+        divisible = self.table.where("size(itemset) > 1").repartition(parallelism(self.table.sparkSession), "itemset")
+        divisions = divisible.selectExpr(
             "itemset", "n_baskets AS n", "explode(sequence(1L, shiftleft(1L, size(itemset)) - 2)) AS mask"
         )
         sides = select(

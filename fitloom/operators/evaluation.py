@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fitloom.functions.cells import is_finite
-from fitloom.functions.sql import aggregate, literal, quote, quoted, select
-from fitloom.operators.quantiles import grouped_median
+from fitloom.functions.sql import aggregate, assign, literal, quote, quoted, select
+from fitloom.operators.quantiles import grouped_median, quantiles
 from fitloom.operators.ranking import running_totals
 from fitloom.operators.rows import append_rows
 
@@ -178,6 +178,14 @@ def probability_metrics(outcomes: DataFrame, by: Sequence[str] = (), classes: Se
     )
 
 
+def _with_median_error(sums: DataFrame, errors: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The medians of many groups need a sort; a single one is found without."""
+    if by:
+        return side_by_side([sums, grouped_median(errors, by, "abs(error)", "median_absolute_error")], by)
+    ((median,),) = quantiles(errors, ["abs(error)"], [0.5])
+    return assign(sums, {"median_absolute_error": f"CAST({literal(median)} AS DOUBLE)"})
+
+
 def regression_metrics(outcomes: DataFrame, by: Sequence[str] = (), n_terms: int | None = None) -> DataFrame:
     """Absolute, squared, relative and logarithmic errors and goodness of fit; undefined values are null.
 
@@ -197,9 +205,8 @@ def regression_metrics(outcomes: DataFrame, by: Sequence[str] = (), n_terms: int
         mape="IF(bool_or(actual = 0), NULL, 100 * avg(abs(try_divide(error, actual))))",
         msle="IF(min(least(actual, estimate)) <= -1, NULL, avg(pow(log1p(actual) - log1p(estimate), 2)))",
     )
-    medians = grouped_median(errors, by, "abs(error)", "median_absolute_error")
     adjusted = f"1 - try_divide(try_divide(mse, variance) * (n_rows - 1), n_rows - {n_terms} - 1) AS adj_r2"
-    return side_by_side([sums, medians], by).selectExpr(
+    return _with_median_error(sums, errors, by).selectExpr(
         *quoted(by),
         "n_rows",
         "mse",

@@ -43,14 +43,18 @@ def all_usable(df: DataFrame, columns: Sequence[str]) -> str:
     return all_of(_is_usable(df.schema[name]) for name in columns)
 
 
+def _gap_tally(field: StructField, key: str | None) -> str:
+    """The number of unusable cells and, given a key, the smallest one among their rows."""
+    first = f"min(IF({_is_usable(field)}, NULL, {quote(key)}))" if key else "NULL"
+    return f"struct(count_if(NOT {_is_usable(field)}) AS n_rows, {first} AS first_key)"
+
+
 def _violations(df: DataFrame, names: Sequence[str], key: str | None = None) -> list[tuple]:
     fields = [df.schema[name] for name in names if name in df.columns]
     found = [(name, "absent", None, None) for name in names if name not in df.columns]
     found += [(field.name, "text", None, None) for field in fields if not _holds_numbers(field)]
     if fields:
-        row_key = quote(key) if key else "0"
-        gaps = [f"struct(count_if(NOT {ok}), min(IF({ok}, NULL, {row_key})))" for ok in map(_is_usable, fields)]
-        tallies = df.selectExpr(array_of(gaps)).first()[0]
+        tallies = df.selectExpr(array_of(_gap_tally(field, key) for field in fields)).first()[0]
         found += [(field.name, "missing", *tally) for field, tally in zip(fields, tallies) if tally[0]]
     return found
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from fitloom.cluster import concurrently
+from fitloom.cluster import concurrently, together
 from fitloom.functions.sql import assign, literal, quote, select
 from fitloom.models.base import Learner, Predictor, TrainingSet
 from fitloom.models.bayes import NaiveBayes
@@ -20,7 +20,7 @@ from fitloom.operators.rows import DropDuplicates, append_rows
 from fitloom.operators.scaling import LinearScaler
 from fitloom.operators.selection import UnivariateSelector
 from fitloom.operators.splitting import Holdout, random_folds, stratified_folds
-from fitloom.operators.validation import parse_names, require_columns, require_numeric
+from fitloom.operators.validation import parse_names, require_columns, require_complete, require_numeric
 from fitloom.plans.reports import metrics_of, save_report
 from fitloom.plans.scoring import OUTPUT_COLUMNS, ScoringPackage
 from fitloom.sources.workspace import Workspace
@@ -46,6 +46,7 @@ class Experiment:
     classify: bool
     holdout: Holdout
     preparation: Chain = field(default_factory=lambda: Chain([]))
+    stored_rows: DataFrame | None = None
 
     @classmethod
     def of(
@@ -61,10 +62,14 @@ class Experiment:
 
     @cached_property
     def train(self) -> DataFrame:
+        if self.stored_rows is not None:
+            return self.stored_rows.where("NOT is_test")
         return self.preparation.transform(self.holdout.train(self.table))
 
     @cached_property
     def test(self) -> DataFrame:
+        if self.stored_rows is not None:
+            return self.stored_rows.where("is_test")
         return self.preparation.keeping_rows().transform(self.holdout.test(self.table))
 
     @cached_property
@@ -73,23 +78,41 @@ class Experiment:
 
     @cached_property
     def data(self) -> TrainingSet:
-        return TrainingSet(self.train, self.features, self.target, self.classify, self.key)
+        return self._checked(self.train)
+
+    def _checked(self, rows: DataFrame, n_folds: int = 0) -> TrainingSet:
+        """The test rows are checked too, so that a gap in them is refused before the fit and not after it."""
+        data, _ = together(
+            rows.sparkSession,
+            lambda: TrainingSet(rows, self.features, self.target, self.classify, self.key, n_folds),
+            lambda: require_complete(self.test, [self.target, *self.features]),
+        )
+        return data
 
     def prepared(self, *steps: Step | Fitted) -> "Experiment":
         """Learn more steps. Columns that they add become features, and rows that they drop stay in the test set."""
         chain, output = fit_chain(steps, self.train)
         features = [name for name in output.columns if name in self.features or name not in self.train.columns]
-        return replace(self, features=features, preparation=Chain(self.preparation.stages + chain.stages))
+        preparation = Chain(self.preparation.stages + chain.stages)
+        return replace(self, features=features, preparation=preparation, stored_rows=None)
+
+    def stored(self, workspace: Workspace) -> "Experiment":
+        """Write the ``prepared`` training and test rows, and go on from that table instead of preparing them again."""
+        columns = self.key, *self.features, self.target
+        rows = append_rows(select(self.train, *columns, is_test="false"), select(self.test, *columns, is_test="true"))
+        return replace(self, stored_rows=workspace.save(rows, "prepared"))
 
     def in_folds(self, n_folds: int = 5, stratified: bool = False) -> TrainingSet:
+        """The training rows for cross-validation, in random folds or dealt to them class by class."""
         if stratified:
             needed = select(self.train, self.key, *self.features, self.target)
             rows = stratified_folds(needed, self.target, n_folds, self.key)
         else:
             rows = random_folds(self.train, n_folds, self.holdout.seed, self.key)
-        return TrainingSet(rows, self.features, self.target, self.classify, self.key, n_folds)
+        return self._checked(rows, n_folds)
 
     def package(self, model: Predictor) -> ScoringPackage:
+        """The model behind its preparation, ready to score raw rows."""
         chain = Chain([*self.preparation.keeping_rows().stages, model])
         return ScoringPackage.of(chain, select(self.table, self.key, *self.inputs), self.key)
 
@@ -144,11 +167,6 @@ class Experiment:
         save_report(outcomes, data.classes, workspace, by=[column])
         return outcomes
 
-    def prepared_table(self) -> DataFrame:
-        """The key, features and target of the rows that are fitted and tested, with ``is_test``."""
-        columns = self.key, *self.features, self.target
-        return append_rows(select(self.train, *columns, is_test="false"), select(self.test, *columns, is_test="true"))
-
 
 def classify_raw_table(
     table: DataFrame,
@@ -168,7 +186,7 @@ def classify_raw_table(
         LinearScaler(features),
         UnivariateSelector(features, target, "f_classif", n_features),
     )
-    workspace.save(experiment.prepared_table(), "prepared")
+    experiment = experiment.stored(workspace)
     return experiment, experiment.run(learner, workspace)
 
 
@@ -186,5 +204,5 @@ def regress_raw_table(
     experiment = Experiment.of(table, features, target, False, holdout).prepared(
         Imputer(features, "mean"), DeviationRule([*features, target]), LinearScaler(features)
     )
-    workspace.save(experiment.prepared_table(), "prepared")
+    experiment = experiment.stored(workspace)
     return experiment, experiment.run(learner, workspace)

@@ -76,6 +76,12 @@ def test_test_rows_neither_teach_nor_get_dropped(curve):
     assert other.test.count() == curve.test.count() > 0
 
 
+def test_a_gap_in_the_test_rows_is_refused_before_fitting(curve, workspace):
+    gappy = curve.table.selectExpr("row_id", f"IF({curve.holdout.is_train}, x0, NULL) AS x0", "y")
+    with pytest.raises(InputError, match="x0 has missing values"):
+        Experiment.of(gappy, "x0", "y", classify=False).run(LinearRegression(), workspace)
+
+
 def test_a_saved_model_finds_features_by_name(frame, workspace):
     sales = frame(a=[1.0, 2.0, 3.0, None], b=[0, 0, 1, 1], y=[2.0, 4.0, 16.0, None])
     folder = fit_and_save(sales, LinearRegression(), ["a", "b"], "y", False, workspace)
