@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from fitloom.cluster import checkpoint, counted_checkpoint, together
-from fitloom.clustering.cells import CellGrid
+from fitloom.clustering.cell_grid import CellGrid
 from fitloom.errors import InputError
 from fitloom.functions.sql import aggregate, select
 from fitloom.operators.components import connected_components

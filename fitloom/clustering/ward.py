@@ -33,35 +33,40 @@ STALLED_SHARE = 0.9
 _STEP_SCHEMA = "id BIGINT, parent BIGINT, size DOUBLE, point ARRAY<DOUBLE>"
 
 
+def _nearest_partners(centres: np.ndarray, sizes: np.ndarray, rows: np.ndarray, alive: np.ndarray) -> tuple:
+    """For the clusters ``rows``, the nearest other one among those ``alive`` and the squared Ward distance to it."""
+    table = squared_distances(centres[rows], centres[alive])
+    table /= 0.5 / sizes[rows, None] + 0.5 / sizes[alive]
+    table[np.arange(len(rows)), alive.searchsorted(rows)] = np.inf
+    return alive[table.argmin(axis=1)], table.min(axis=1)
+
+
 def _merges(centres: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
     """All merges below the threshold as pairs of positions, from the closest pair on.
 
-    Clusters that are each other's nearest can merge at once: no other merge brings a third one closer.
+    Clusters that are each other's nearest can merge at once, since no merge brings a third cluster closer. For the
+    same reason, only those whose partner has changed are ``stale`` and have to look for a new one.
     """
-    centres, sizes, alive = centres.copy(), sizes.copy(), np.arange(len(sizes))
-    nearest = alive.copy()
-    costs = np.zeros(len(sizes))
-    stale = alive
+    centres, sizes = centres.copy(), sizes.copy()
+    alive = stale = np.arange(len(sizes))
+    nearest, costs = alive.copy(), np.zeros(len(sizes))
     merges = [np.empty((0, 3))]
     while len(alive) > 1:
         for rows in (stale[part] for part in chunks(len(stale), 128)):
-            table = squared_distances(centres[rows], centres[alive])
-            table /= 0.5 / sizes[rows, None] + 0.5 / sizes[alive]
-            table[np.arange(len(rows)), alive.searchsorted(rows)] = np.inf
-            nearest[rows] = alive[table.argmin(axis=1)]
-            costs[rows] = table.min(axis=1)
+            nearest[rows], costs[rows] = _nearest_partners(centres, sizes, rows, alive)
         close = alive[costs[alive] < threshold**2]
         if not len(close):
             break
         kept = close[(nearest[nearest[close]] == close) & (close < nearest[close])]
-        kept = kept if len(kept) else close[[costs[close].argmin()]]
+        if not len(kept):
+            # Among tied distances the choices can run in a circle.
+            kept = close[[costs[close].argmin()]]
         gone = nearest[kept]
         merges.append(np.column_stack([kept, gone, costs[kept]]))
         sizes[kept] += sizes[gone]
         centres[kept] += (centres[gone] - centres[kept]) * (sizes[gone] / sizes[kept])[:, None]
         alive = np.setdiff1d(alive, gone, assume_unique=True)
-        changed = np.concatenate([kept, gone])
-        stale = alive[np.isin(nearest[alive], changed)]
+        stale = alive[np.isin(nearest[alive], np.concatenate([kept, gone]))]
     merges = np.vstack(merges)
     return merges[np.argsort(merges[:, 2], kind="stable"), :2].astype(np.intp)
 

@@ -44,9 +44,9 @@ def array_of(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
-def number_list(values: Iterable[float]) -> str:
-    """A long constant array of doubles. As one piece of text it parses far faster than entry by entry."""
-    return f"CAST(split('{' '.join(repr(float(value)) for value in values)}', ' ') AS ARRAY<DOUBLE>)"
+def number_list(values: Iterable[float], element_type: str = "DOUBLE") -> str:
+    """A long constant array of numbers. As one piece of text it parses far faster than entry by entry."""
+    return f"CAST(split('{' '.join(map(str, values))}', ' ') AS ARRAY<{element_type}>)"
 
 
 def _balanced(operator: str, terms: Sequence[str], empty: str) -> str:

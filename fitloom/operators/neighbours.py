@@ -7,7 +7,6 @@ about as many points; a query visits its own tile and then only those that could
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -123,43 +122,54 @@ def search_tiling(points: DataFrame, n_points: int, width: int) -> Tiling:
     return Tiling.learn(points, n_points, width, min(max(per_core, MIN_TILE_POINTS), MAX_TILE_POINTS))
 
 
-def _nearest_in_tile(
-    k: int, metric: str, reach: float, tiling: Tiling | None, own: pa.Table, asking: pa.Table
-) -> pa.Table:
-    """Each query's ``k`` nearest points of the tile. Given the tiling, also the tiles that it has yet to visit."""
-    search = LocalSearch(to_matrix(own["point"]), metric, k)
-    ids = to_vector(own["id"])
-    labels = to_vector(own["label"])
-    distinct, copies = np.unique(to_matrix(asking["point"]), axis=0, return_inverse=True)
-    # Equal queries from different tiles may come with different radii; the widest serves them all.
-    widest = np.zeros(len(distinct))
-    if not tiling:
-        np.maximum.at(widest, copies, to_vector(asking["radius"]))
-
-    def answers(part: slice) -> pa.Table:
-        queries = distinct[part]
-        radii = search.kth_distance_bound(queries, k) if tiling else widest[part]
-        rows, points, distances = search.within(queries, radii, k, reach)
+@dataclass(frozen=True)
+class _TileSearch:
+    """What a task does with the points ``own`` to a tile and the queries ``asking`` there."""
+
+    tiling: Tiling
+    k: int
+    metric: str
+    reach: float
+
+    def _nearest(self, own: pa.Table, search: LocalSearch, queries: np.ndarray, radii: np.ndarray) -> tuple:
+        """Each query's list of up to ``k`` nearest points, and its k-th distance, which is infinite if it has fewer."""
+        rows, points, distances = search.within(queries, radii, self.k, self.reach)
         rounded = distances.round(DISTANCE_DECIMALS)
-        order = np.lexsort((ids[points], rounded, rows))
+        ids, labels = to_vector(own["id"])[points], to_vector(own["label"])[points]
+        order = np.lexsort((ids, rounded, rows))
         places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-        best, last = order[places < k], order[places == k - 1]
-        entries = {
-            "rounded": rounded[best],
-            "id": ids[points[best]],
-            "distance": distances[best],
-            "label": labels[points[best]],
-        }
-        found = to_ragged_lists(rows[best], pa.record_batch(entries).to_struct_array(), len(queries))
-        if not tiling:
+        best, last = order[places < self.k], order[places == self.k - 1]
+        entries = pa.record_batch({"rounded": rounded, "id": ids, "distance": distances, "label": labels}).take(best)
+        kth_distances = np.full(len(queries), np.inf)
+        kth_distances[rows[last]] = distances[last] + TIE_MARGIN
+        return to_ragged_lists(rows[best], entries.to_struct_array(), len(queries)), kth_distances
+
+    def _answer(self, own: pa.Table, asking: pa.Table, answers_for: Callable) -> pa.Table:
+        """Search once for equal queries, a few at a time, and hand every query its answer."""
+        search = LocalSearch(to_matrix(own["point"]), self.metric, self.k)
+        _, firsts, copies = np.unique(to_matrix(asking["point"]), axis=0, return_index=True, return_inverse=True)
+        answers = (answers_for(search, asking.take(firsts[part])) for part in chunks(len(firsts), QUERY_CHUNK))
+        return pa.concat_tables(answers).take(copies).add_column(0, "id", asking["id"])
+
+    def at_home(self, own: pa.Table, asking: pa.Table) -> pa.Table:
+        """The first search, which also gives each query's ``radius`` and the ``others`` among the tiles within it."""
+
+        def answers_for(search: LocalSearch, batch: pa.Table) -> pa.Table:
+            queries = to_matrix(batch["point"])
+            found, radii = self._nearest(own, search, queries, search.kth_distance_bound(queries, self.k))
+            others = self.tiling.tiles_within(queries, radii * self.reach, self.metric, batch["tile"][0].as_py())
+            return pa.table({"found": found, "point": to_lists(queries), "radius": radii, "others": others})
+
+        return self._answer(own, asking, answers_for)
+
+    def away(self, own: pa.Table, asking: pa.Table) -> pa.Table:
+        """The search for visitors. Any radius that holds ``k`` points somewhere serves all queries at that spot."""
+
+        def answers_for(search: LocalSearch, batch: pa.Table) -> pa.Table:
+            found, _ = self._nearest(own, search, to_matrix(batch["point"]), to_vector(batch["radius"]))
             return pa.table({"found": found})
-        radii = np.full(len(queries), np.inf)
-        radii[rows[last]] = distances[last] + TIE_MARGIN
-        others = tiling.tiles_within(queries, radii * reach, metric, without=asking["tile"][0].as_py())
-        return pa.table({"found": found, "point": to_lists(queries), "radius": radii, "others": others})
 
-    answered = pa.concat_tables(map(answers, chunks(len(distinct), QUERY_CHUNK)))
-    return answered.take(copies).add_column(0, "id", asking["id"])
+        return self._answer(own, asking, answers_for)
 
 
 class NeighbourIndex:
@@ -184,15 +194,13 @@ class NeighbourIndex:
         """
         require_choice("metric", metric, METRICS)
         tiling = self._tiling
-        search = partial(_nearest_in_tile, self.k, metric, reach)
+        search = _TileSearch(tiling, self.k, metric, reach)
         n_queries = queries.count()
         answer = f"id BIGINT, found {FOUND_TYPE}"
         unsettled = f"{answer}, point ARRAY<DOUBLE>, radius DOUBLE, others ARRAY<INT>"
-        home = checkpoint(
-            tiling.meet(self._points, tiling.assign(queries), n_queries, partial(search, tiling), unsettled)
-        )
+        home = checkpoint(tiling.meet(self._points, tiling.assign(queries), n_queries, search.at_home, unsettled))
         visits = home.selectExpr("id", "point", "radius", "explode(others) AS tile")
-        away = tiling.meet(self._points, visits, n_queries, partial(search, None), answer)
+        away = tiling.meet(self._points, visits, n_queries, search.away, answer)
         best = f"slice(sort_array(flatten(collect_list(found))), 1, {self.k})"
         return aggregate(home.select("id", "found").unionByName(away), ["id"], neighbours=best)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint
-from fitloom.functions.sql import aggregate, assign, literal, quote, quoted
+from fitloom.functions.sql import aggregate, assign, number_list, quote, quoted
 from fitloom.stages import ROW_KEY
 
 # monotonically_increasing_id() keeps the partition above, and the row's place in it within, this many bits.
@@ -50,7 +50,7 @@ def number_rows(
         weights[piece.section] += piece.weight or 0
 
     def starts(counts: Counter) -> str:
-        return literal([0, *accumulate(counts[number] for number in range(max(counts, default=0)))])
+        return number_list([0, *accumulate(counts[number] for number in range(max(counts, default=0)))], "BIGINT")
 
     position = f"(_serial & {2**_PLACE_BITS - 1}) + {starts(part_sizes)}[{part}] - {starts(sizes)}[{group}]"
     return Numbered(ranged.selectExpr(*quoted(df.columns), f"{position} AS {quote(name)}"), sizes, weights)

@@ -7,7 +7,7 @@ column to 0.5, and they need the columns packed into vectors.
 import math
 import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -181,32 +181,36 @@ class PowerScaler(Step):
             dataset, self.columns, low="min({x})", high="max({x})", log="avg(signum({x}) * log1p(abs({x})))"
         )
         pivots = np.where((found.low >= 0) | (found.high < 0), found.log, 0.0)
+        varying = np.flatnonzero(found.low < found.high).tolist()
+        exponents = self._best_exponents(dataset, varying, found.log, pivots)
+        scaling = PowerScaling(list(self.columns), exponents.tolist(), pivots.tolist())
+        return replace(scaling, standardise=LinearScaler(self.columns).fit(scaling.transform(dataset)))
+
+    def _best_exponents(self, df: DataFrame, slots: list[int], mean_logs: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+        """Search for the columns at ``slots``; the others keep the exponent 1."""
         exponents = np.ones(len(self.columns))
         steps = np.ones(len(self.columns))
         offsets = np.arange(-self.half_grid, self.half_grid + 1)
-        unsettled = np.flatnonzero(found.low < found.high).tolist()
+        unsettled = list(slots)
         for _ in range(self.max_scans):
             if not unsettled:
-                break
+                return exponents
             grids = exponents[unsettled, None] + steps[unsettled, None] * offsets
             values = [as_double(self.columns[slot]) for slot in unsettled]
-            spreads = summarise(dataset, values, partial(_spreads_of, grids, pivots[unsettled]))
+            spreads = summarise(df, values, partial(_spreads_of, grids, pivots[unsettled]))
             for slot, grid, log_variances in zip(list(unsettled), grids, spreads.log_variances):
-                fit = grid * (found.log[slot] - pivots[slot]) - log_variances / 2
-                best = int(fit.argmax())
+                likelihoods = grid * (mean_logs[slot] - pivots[slot]) - log_variances / 2
+                best = int(likelihoods.argmax())
                 exponents[slot] = grid[best]
                 if best in (0, len(grid) - 1):
                     steps[slot] *= 2
                 elif steps[slot] > self.finest_step:
                     steps[slot] /= self.half_grid
                 else:
-                    exponents[slot] += steps[slot] * _parabola_peak(*fit[best - 1 : best + 2])
+                    exponents[slot] += steps[slot] * _parabola_peak(*likelihoods[best - 1 : best + 2])
                     unsettled.remove(slot)
-        if unsettled:
-            warnings.warn("The search for power exponents did not settle", ConvergenceWarning, stacklevel=2)
-        scaling = PowerScaling(list(self.columns), exponents.tolist(), pivots.tolist())
-        scaling.standardise = LinearScaler(self.columns).fit(scaling.transform(dataset))
-        return scaling
+        warnings.warn("The search for power exponents did not settle", ConvergenceWarning, stacklevel=2)
+        return exponents
 
 
 def _parabola_peak(before: float, peak: float, after: float) -> float:

@@ -1,7 +1,9 @@
 """A k-d tree over arrays of points: it cuts space into tiles for Spark, and searches within a tile in a task."""
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
@@ -27,6 +29,17 @@ def members_by_label(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct.tolist(), np.split(order, starts[1:]))
 
 
+def _halving(points: np.ndarray) -> tuple[int, float] | None:
+    """The axis of widest spread and the value that divides the points most evenly; None if they are all equal."""
+    spreads = points.var(axis=0) * (np.ptp(points, axis=0) > 0)
+    if not spreads.any():
+        return None
+    axis = int(spreads.argmax())
+    values = np.sort(points[:, axis])
+    before_rises = np.flatnonzero(values[1:] > values[:-1])
+    return axis, values[before_rises[np.abs(before_rises + 1 - len(values) / 2).argmin()]]
+
+
 @dataclass
 class SpaceTree:
     """Points up to ``cut`` on a node's ``axis`` go to the node ``left``, the others to the one after it.
@@ -45,23 +58,20 @@ class SpaceTree:
     def build(cls, points: np.ndarray, leaf_points: float) -> "SpaceTree":
         """Halve the points along their widest axis until a leaf has few enough, or only equal ones."""
         endless = np.full(points.shape[1], np.inf)
-        boxes, nodes, n_leaves = [(points, -endless, endless)], [], 0
-        for number, (inside, low, high) in enumerate(boxes):
-            boxes[number] = None
-            spreads = inside.var(axis=0) * (np.ptp(inside, axis=0) > 0) if len(inside) > leaf_points else np.zeros(1)
-            if not spreads.any():
-                nodes.append((0, np.inf, number, n_leaves, low, high))
-                n_leaves += 1
+        waiting = deque([(points, -endless, endless)])
+        nodes, leaf_numbers = [], count()
+        while waiting:
+            inside, low, high = waiting.popleft()
+            halving = _halving(inside) if len(inside) > leaf_points else None
+            if halving is None:
+                nodes.append((0, np.inf, len(nodes), next(leaf_numbers), low, high))
                 continue
-            axis = int(spreads.argmax())
-            values = np.sort(inside[:, axis])
-            steps = np.flatnonzero(values[1:] > values[:-1])
-            cut = values[steps[np.abs(steps + 1 - len(values) / 2).argmin()]]
-            nodes.append((axis, cut, len(boxes), -1, low, high))
+            axis, cut = halving
+            nodes.append((axis, cut, len(nodes) + len(waiting) + 1, -1, low, high))
             is_low = inside[:, axis] <= cut
             on_axis = np.arange(len(low)) == axis
-            boxes.append((inside[is_low], low, np.where(on_axis, cut, high)))
-            boxes.append((inside[~is_low], np.where(on_axis, cut, low), high))
+            waiting.append((inside[is_low], low, np.where(on_axis, cut, high)))
+            waiting.append((inside[~is_low], np.where(on_axis, cut, low), high))
         return cls(*map(np.array, zip(*nodes)))
 
     @property
@@ -87,6 +97,7 @@ class SpaceTree:
             rows, nodes = rows[~at_leaf], nodes[~at_leaf]
             if not len(rows):
                 return tuple(map(np.concatenate, zip(*found)))
+            # Every point goes on to the child on its own side, and to the other one if it reaches that box.
             offsets = points[rows, self.axis[nodes]] - self.cut[nodes]
             crossing = np.abs(offsets) <= radii[rows]
             far_rows = rows[crossing]

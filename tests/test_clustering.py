@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from fitloom.clustering import cells, centres, density, ward
+from fitloom.clustering import cell_grid, centres, density, ward
 from fitloom.clustering.kmeans import KMeans, kmeans_models
 from fitloom.clustering.mean_shift import MeanShift
 from fitloom.clustering.summary import grid_summary
@@ -63,7 +63,7 @@ def test_density_clusters_of_rings_noise_and_a_shared_border_row(frame):
 
 
 def test_crowded_cells_are_joined_only_if_two_of_their_rows_are_neighbours(frame, monkeypatch):
-    monkeypatch.setattr(cells, "MAX_DIRECT_ROWS", 40)
+    monkeypatch.setattr(cell_grid, "MAX_DIRECT_ROWS", 40)
     line = np.column_stack([np.linspace(0.02, 0.33, 100), np.linspace(0.33, 0.02, 100)])
     just_apart = np.vstack([line, line + 0.36])
     x = np.vstack([just_apart, just_apart + 35.3553, line[[10]] + 35.3553 + 0.35])

@@ -62,6 +62,12 @@ def test_finite_excludes_null_nan_and_infinity(apply):
     ) == [True] * 2 + [False] * 4
 
 
+def test_recoding_matches_whole_cells(apply):
+    texts = ["No service", "No", "no", None]
+    assert apply(cells.recode("x", {"No": 0}), "STRING", texts) == [None, 0, None, None]
+    assert apply(cells.recode("x", {"No service": "No"}, keep_others=True), "STRING", texts) == ["No", "No", "no", None]
+
+
 def test_shuffle_rank_is_the_md5_prefix(apply):
     expected = [int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) for key in (1, -5, 2**62)]
     assert apply(randomness.shuffle_rank("x", 42), "BIGINT", [1, -5, 2**62]) == expected
