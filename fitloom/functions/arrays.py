@@ -60,6 +60,17 @@ def map_batches(df: DataFrame, function: Callable[[Iterator], Iterator], schema)
     return df.mapInArrow(apply, schema)
 
 
+def map_groups(df: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema) -> DataFrame:
+    """``applyInArrow`` for functions that use this package. Each group must be of a bounded size."""
+    ship_package(df.sparkSession)
+
+    def apply(group):
+        settle_worker()
+        return function(group)
+
+    return df.groupBy(*keys).applyInArrow(apply, schema)
+
+
 def batch_function(function: Callable[[pa.Array], pa.Array], argument: str, result_type: str) -> Column:
     """A column computed by ``function`` from Arrow batches of the expression ``argument``."""
     ship_package(SparkSession.active())

@@ -19,11 +19,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_spread(spark: SparkSession, data_dir: str, name: str, bytes_per_core: int = MIN_BYTES_PER_CORE) -> DataFrame:
     """``load_table`` for work that is heavy per row: a table too small to occupy all cores is dealt to them."""
     table = load_table(spark, data_dir, name)
     files, location = hadoop_path(spark, f"{data_dir}/{name}.parquet")
-    if files.getContentSummary(location).getLength() >= MIN_BYTES_PER_CORE * parallelism(spark):
+    if files.getContentSummary(location).getLength() >= bytes_per_core * parallelism(spark):
         return table
     return table.repartition(parallelism(spark), quote(table.columns[0]))
 
