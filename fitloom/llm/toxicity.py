@@ -4,14 +4,15 @@ A text's margin is its log-likelihood under the toxic model less that under the
 discounts its own bigram counts and backs off to its own continuation counts, and those back off to the continuation
 counts of both classes together. So an expression that one class has never shown is unlikely there, not impossible.
 
-Only markers, the words that are significantly commoner in toxic documents, are predicted one by one. All other words
-are predicted as one outcome, within which both classes share one distribution that cancels out of the margin.
+Only markers, the words and stems that are significantly commoner in toxic documents, are predicted one by one. All
+other words are one outcome, within which both classes share one distribution that cancels out of the margin.
 Without that, chance differences in topic and language between the classes would drown a few abusive words.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -38,25 +39,33 @@ class KneserNeySettings:
     """The discount, the choice of markers, and the bounds on the size of the models, which are broadcast.
 
     A marker is in at least ``min_lift`` times the share of toxic as of ordinary documents, by so much that about
-    ``chance_markers`` words at most pass by chance. Words beyond the ``max_histories`` commonest are one history, and
-    bigrams beyond the ``max_bigrams`` commonest leave their counts to the backoff.
+    ``chance_markers`` words at most pass by chance. A word that is no marker counts as the longest of its beginnings
+    of ``stem_bytes`` that is one, which catches rare inflections. Words beyond the ``max_histories`` commonest are one
+    history, and bigrams beyond the ``max_bigrams`` commonest leave their counts to the backoff.
     """
 
     discount: float = 0.75
     min_lift: float = 4.0
     chance_markers: float = 5.0
+    stem_bytes: tuple[int, ...] = (4, 6, 8)
     max_markers: int = 2**14
     max_histories: int = 2**15
     max_bigrams: int = 2**19
     folds: int = 3
 
 
+def _forms(words: Words, stem_bytes: Sequence[int]) -> list[np.ndarray]:
+    """The hashes of each word's beginnings from the shortest on, and last those of the whole words."""
+    return [hashes.view(np.int64) for hashes in (*map(words.beginnings, sorted(stem_bytes)), words.hashes)]
+
+
 @dataclass
 class Lexicon:
     """Numbers the outcomes, 0 for any word but a marker; and the histories, 0 for a rare word and 1 for a start."""
 
     markers: pd.Index
     histories: pd.Index
+    stem_bytes: Sequence[int]
 
     @property
     def n_outcomes(self) -> int:
@@ -64,11 +73,14 @@ class Lexicon:
 
     def bigrams(self, words: Words) -> np.ndarray:
         """For each word, ``history * n_outcomes + outcome``."""
-        hashes = words.hashes.view(np.int64)
-        known = np.roll(self.histories.get_indexer(hashes), 1)
+        forms = _forms(words, self.stem_bytes)
+        outcomes = 0
+        for markers in map(self.markers.get_indexer, forms):
+            outcomes = np.where(markers < 0, outcomes, markers + 1)
+        known = np.roll(self.histories.get_indexer(forms[-1]), 1)
         histories = np.where(known < 0, 0, known + 2)
         histories[words.first[:-1][words.counts > 0]] = 1
-        return histories * self.n_outcomes + self.markers.get_indexer(hashes) + 1
+        return histories * self.n_outcomes + outcomes
 
 
 @dataclass
@@ -139,28 +151,31 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str, folds: int) -> Dat
     return stored(select(distinct, "label", "text", fold=f"pmod(family, {folds})"))
 
 
-def _slice_document_counts(batch: pa.RecordBatch) -> dict:
+def _slice_document_counts(batch: pa.RecordBatch, stem_bytes: Sequence[int]) -> dict:
     words = Words(batch["text"], LOWER_CASE)
-    numbers, distinct = pd.factorize(words.hashes.view(np.int64))
-    numbers, owners = np.divmod(pd.unique(numbers * len(batch) + words.owners), len(batch))
+    numbers, distinct = pd.factorize(np.concatenate(_forms(words, stem_bytes)))
+    numbers, owners = np.divmod(pd.unique(numbers * len(batch) + np.resize(words.owners, len(numbers))), len(batch))
     counts = np.bincount(2 * numbers + to_vector(batch["label"])[owners], minlength=2 * len(distinct))
     return {"word": distinct, "ordinary": counts[0::2], "toxic": counts[1::2]}
 
 
 def _lexicon(examples: DataFrame, settings: KneserNeySettings) -> Lexicon:
     """Markers are chosen by the likelihood-ratio test (Dunning, 1993) on the numbers of documents with the word."""
-    counts = map_texts(examples, _slice_document_counts, "word BIGINT, ordinary BIGINT, toxic BIGINT")
+    count = partial(_slice_document_counts, stem_bytes=settings.stem_bytes)
+    counts = map_texts(examples, count, "word BIGINT, ordinary BIGINT, toxic BIGINT")
     counts = aggregate(counts, ["word"], ordinary="sum(ordinary)", toxic="sum(toxic)")
     counts = stored(counts.where("ordinary + toxic > 1"))
     sizes = dict(zip(CLASSES, examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()))
     shares = {name: literal((size + 0.5) / (sum(sizes.values()) + 1)) for name, size in sizes.items()}
     terms = (f"coalesce({name} * ln({name} / ((ordinary + toxic) * {shares[name]})), 0)" for name in CLASSES)
-    lifted = counts.where(f"toxic / {shares['toxic']} >= {literal(settings.min_lift)} * ordinary / {shares['ordinary']}")
+    lift = literal(settings.min_lift)
+    lifted = counts.where(f"toxic / {shares['toxic']} >= {lift} * ordinary / {shares['ordinary']}")
     needed = math.log1p(counts.count() / settings.chance_markers)
     significant = select(lifted, "word", surprise=" + ".join(terms)).where(f"surprise > {literal(needed)}")
     markers = most_frequent(significant, "surprise", settings.max_markers)
     histories = most_frequent(counts, "ordinary + toxic", settings.max_histories)
-    return Lexicon(*(pd.Index(np.sort(to_vector(table["word"]))) for table in (markers, histories)))
+    indexes = (pd.Index(np.sort(to_vector(table["word"]))) for table in (markers, histories))
+    return Lexicon(*indexes, settings.stem_bytes)
 
 
 def _bigram_counts(examples: DataFrame, lexicon: Lexicon, folds: int) -> DataFrame:
