@@ -5,6 +5,7 @@ has for one bucket travel together as a binary value, a parcel. Spark groups the
 enough buckets for each to fit into a task.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -18,14 +19,15 @@ from fitloom.llm.words import binary_parts, binary_values, run_starts
 
 PARCELS = "bucket BIGINT, records BINARY"
 RECORDS_PER_BUCKET = 2**19
+RECORDS_PER_PARCEL = 256
 BUCKETS_PER_PARTITION = 4
 BYTES_PER_WORD = 6
 
 
 def bucket_count(spark: SparkSession, n_records: int) -> int:
-    """Enough buckets to bound each, and to load the shuffle partitions evenly."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(n_records // RECORDS_PER_BUCKET, BUCKETS_PER_PARTITION * partitions)
+    """Enough buckets to bound each. More load the shuffle partitions evenly, as long as parcels stay large."""
+    even_load = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_records // RECORDS_PER_BUCKET + 1, min(even_load, math.isqrt(n_records // RECORDS_PER_PARCEL)))
 
 
 def word_bucket_count(texts: DataFrame, waves: int) -> int:
