@@ -1,11 +1,12 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from fitloom.cluster import checkpoint
+from fitloom.cluster import checkpoint, hadoop_path
 from fitloom.functions.arrays import batch_function, map_batches
 from fitloom.functions.sql import aggregate, quote, select
 from fitloom.llm.words import SLICE_BYTES, text_slices
@@ -31,6 +32,22 @@ def stored(df: DataFrame) -> DataFrame:
     return checkpoint(cleaning_up)
 
 
+class Relay:
+    """A chain of checkpoints in which each is computed from the one before, whose files are then removed."""
+
+    def __init__(self):
+        self._folders: list[str] = []
+
+    def store(self, *parts: DataFrame) -> DataFrame:
+        """Store the parts one after another, and give their union. The frame given before can no longer be read."""
+        parts = [stored(part) for part in parts]
+        for folder in self._folders:
+            files, location = hadoop_path(parts[0].sparkSession, folder)
+            files.delete(location, True)
+        self._folders = [part._jdf.queryExecution().logical().rdd().getCheckpointFile().get() for part in parts]
+        return reduce(DataFrame.union, parts)
+
+
 def total(df: DataFrame, amount: str):
     """The sum of an expression over all rows, 0 if there are none."""
     return df.selectExpr(f"sum({amount})").first()[0] or 0

@@ -7,7 +7,7 @@ than the one before.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from fitloom.errors import InputError
 from fitloom.functions.arrays import to_ragged_lists, to_vector
 from fitloom.functions.sql import aggregate, select
-from fitloom.llm.frames import DOC_ID, TEXT, attach, boxed, map_texts, stored, text_function, unboxed
+from fitloom.llm.frames import DOC_ID, TEXT, Relay, attach, boxed, map_texts, stored, text_function, unboxed
 from fitloom.llm.parcels import PARCELS, bucket_of, per_bucket, to_parcels, to_records, word_bucket_count
 from fitloom.llm.words import Words, binary_values, covered, hash_pairs, run_starts
 from fitloom.sources.tables import small_table
@@ -26,11 +26,17 @@ from fitloom.sources.tables import small_table
 ALONE, REPEATED, LATER = np.arange(3, dtype=np.uint8)
 
 _WINDOW = np.dtype([("name", "<u8"), ("start", "<i4"), ("variant", "<i4"), ("order", "<i8"), ("state", "u1")])
-# Documents are ordered by id, null last; the variant tells apart different texts under one id.
-_DOCUMENT = {"order": f"coalesce({DOC_ID}, {2**63 - 1})", "variant": f"hash({TEXT})"}
+_DOCUMENT = ("order", "variant")
 _SPANS = "order BIGINT, variant INT, spans ARRAY<STRUCT<start: INT, end: INT>>"
 
 
+def _identity(docs: DataFrame) -> dict[str, str]:
+    """Documents are ordered by id, null last. If ids repeat, a variant tells apart the different texts under one."""
+    order = f"coalesce({DOC_ID}, {2**63 - 1})"
+    (are_unique,) = docs.selectExpr(f"count(*) = count(DISTINCT {order})").first()
+    return {"order": order, "variant": "0" if are_unique else f"hash({TEXT})"}
+
+
 def _compared(windows: np.ndarray) -> np.ndarray:
     """Raise each window's state by what the others show. States never fall, so any subset may be compared first."""
     order = np.argsort(windows["name"])
@@ -92,25 +98,24 @@ def _extended(windows: np.ndarray, step: int, n_buckets: int) -> dict:
     return _to_names(longer, n_buckets)
 
 
-def _levels(docs: DataFrame, length: int, waves: int, max_length: float) -> Iterator[tuple[int, DataFrame]]:
-    """Each length at which windows repeat, with parcels of those windows by document."""
+def _levels(texts: DataFrame, length: int, waves: int, max_length: float) -> Iterator[tuple[int, DataFrame]]:
+    """Each length at which windows repeat, with parcels of those windows by document that last until the next."""
     if min(length, waves) < 1:
         raise InputError("Window lengths and the number of waves must be at least 1")
-    texts = select(docs, **_DOCUMENT, text=TEXT)
-    n_buckets = word_bucket_count(texts, waves)
+    n_buckets, relay = word_bucket_count(texts, waves), Relay()
 
     def surviving(candidates: DataFrame) -> DataFrame:
-        return stored(per_bucket(candidates, _WINDOW, partial(_to_documents, n_buckets=n_buckets)))
+        return per_bucket(candidates, _WINDOW, partial(_to_documents, n_buckets=n_buckets))
 
-    seeds = partial(_seed_windows, length=length, waves=waves, n_buckets=n_buckets)
-    parts = [surviving(map_texts(texts, partial(seeds, wave=wave), PARCELS)) for wave in range(waves)]
-    survivors = reduce(DataFrame.union, parts)
+    seeds = (partial(_seed_windows, length=length, wave=n, waves=waves, n_buckets=n_buckets) for n in range(waves))
+    survivors = relay.store(*(surviving(map_texts(texts, wave, PARCELS)) for wave in seeds))
     while not survivors.isEmpty():
         yield length, survivors
         step = min(length, max_length - length)
         if step == 0:
             return
-        survivors = surviving(per_bucket(survivors, _WINDOW, partial(_extended, step=step, n_buckets=n_buckets)))
+        candidates = relay.store(per_bucket(survivors, _WINDOW, partial(_extended, step=step, n_buckets=n_buckets)))
+        survivors = relay.store(surviving(candidates))
         length += step
 
 
@@ -149,11 +154,11 @@ def remove_repeats(docs: DataFrame, window: int = 20, seed_length: int = 5, wave
     Null, empty and short texts stay as they are. Rows equal in id and text are one document and are cut alike.
     Null ids come last, and different texts under one id are ordered by their hash.
     """
-    spans = small_table(docs.sparkSession, [], _SPANS)
-    for length, survivors in _levels(docs, min(seed_length, window), waves, window):
+    spans, identity = small_table(docs.sparkSession, [], _SPANS), _identity(docs)
+    for length, survivors in _levels(select(docs, **identity, text=TEXT), min(seed_length, window), waves, window):
         if length == window:
             spans = stored(per_bucket(survivors, _WINDOW, partial(_later_spans, length=window), _SPANS))
-    rows = attach(boxed(docs, **_DOCUMENT), spans, list(_DOCUMENT), row_bytes="32 * size(spans)")
+    rows = attach(boxed(docs, **identity), spans, _DOCUMENT, row_bytes="32 * size(spans)")
     cut = text_function(_cut, "STRUCT<text: STRING, n_words: BIGINT>", "CAST(row.text AS STRING)", "spans")
     return unboxed(
         rows.withColumn("cut", cut),
@@ -175,7 +180,7 @@ def longest_repeats(docs: DataFrame, seed_length: int = 5, waves: int = 2) -> Da
         return {"order": np.unique(windows["order"])}
 
     reached = small_table(docs.sparkSession, [], "order BIGINT, length INT")
-    for length, survivors in _levels(docs, seed_length, waves, np.inf):
+    for length, survivors in _levels(select(docs, **_identity(docs), text=TEXT), seed_length, waves, np.inf):
         level = select(per_bucket(survivors, _WINDOW, documents, "order BIGINT"), "order", length=str(length))
         reached = reached.union(stored(level))
     by_id = select(reached, "length", doc_id=f"nullif(`order`, {2**63 - 1})")
