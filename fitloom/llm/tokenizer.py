@@ -7,26 +7,30 @@ met yet. The ids are those of encoding the whole text. Other kinds of tokenizer
 
 import json
 import os
-from array import array
 from collections.abc import Callable
 from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fitloom.functions.arrays import chunks, to_vector
-from fitloom.llm.words import binary_parts, binary_values, ended_bytes
+from fitloom.llm.words import binary_parts, binary_values, ended_bytes, hash_spans
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-MAX_REMEMBERED_PIECES = 690_000
-MAX_REMEMBERED_BYTES = 32
-PIECES_PER_CALL = 4096
+CACHE_SLOTS = 2**21
+PIECES_PER_TEXT = 64
+TEXTS_PER_CALL = 64
 
 _SPACES, _PUNCTUATION = " \t\n\r", ".,;:!?"
 _UNSURE, _VISIBLE, _LETTER, _NEVER = range(4)
+# A slot of the cache is 16 numbers, one line of the processor's cache: a piece and its length, a count, and ids.
+_KEY_NUMBERS, _SLOT_IDS = 5, 10
+_ID_LISTS = pa.large_list(pa.uint32())
 
 
 def default_tokenizer() -> str:
@@ -50,14 +54,57 @@ def _cutting_rules() -> tuple[np.ndarray, np.ndarray]:
     return needed, shown
 
 
+def _sure_splits(data: np.ndarray) -> np.ndarray:
+    """Before which bytes the pattern is sure to split; there is one more entry, for the end."""
+    needed, shown = _cutting_rules()
+    needs = np.frombuffer(data.tobytes().translate(needed.tobytes()), np.uint8)[2:]
+    splits, places = np.zeros(len(data) + 1, bool), np.flatnonzero(needs != _NEVER)
+    splits[2:][places] = shown[data[places], data[1:][places]] >= needs[places]
+    return splits
+
+
 def _splits_between_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     spanning_tokens = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(_SPACES + _PUNCTUATION)
+        token["lstrip"] or token["rstrip"] or token["single_word"] or {*token["content"]} & {*_SPACES, *_PUNCTUATION}
         for token in definition.get("added_tokens", ())
     )
-    return by_pattern and not (splitter["add_prefix_space"] or definition.get("normalizer") or spanning_tokens)
+    alters_text = splitter.get("add_prefix_space") or definition.get("normalizer")
+    has_every_byte = by_pattern and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
+    return has_every_byte and not alters_text and not spanning_tokens
+
+
+class _PieceCache:
+    """The ids of short pieces, in a table of fixed size. A piece has one slot, and takes it from any other."""
+
+    def __init__(self):
+        self._table = np.zeros((CACHE_SLOTS, _KEY_NUMBERS + 1 + _SLOT_IDS), np.uint32)
+
+    def ids_of(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct, non-empty pieces. Those that the table lacks come from ``encode``, and are stored."""
+        data, bounds = binary_parts(pieces)
+        lengths, places = np.diff(bounds), np.arange(4 * _KEY_NUMBERS)
+        keys = sliding_window_view(np.pad(data, (0, len(places))), len(places))[bounds[:-1]]
+        keys *= places < lengths[:, None]
+        keys[:, -1] = np.minimum(lengths, len(places))
+        keys, slots = keys.view(np.uint32), (hash_spans(data, bounds[:-1], bounds[1:]) % CACHE_SLOTS).astype(np.intp)
+        entries = self._table.take(slots, axis=0)
+        is_known = (entries[:, :_KEY_NUMBERS] == keys).all(axis=1)
+        counts, ids = entries[is_known, _KEY_NUMBERS], entries[is_known, -_SLOT_IDS:]
+        in_use = np.arange(_SLOT_IDS) < counts[:, None]
+        known = pa.LargeListArray.from_arrays(np.append(0, counts).cumsum(), ids[in_use])
+        new = encode(pieces.filter(~is_known))
+        is_stored = (lengths[~is_known] < len(places)) & (to_vector(new.value_lengths()) <= _SLOT_IDS)
+        self._store(slots[~is_known][is_stored], keys[~is_known][is_stored], new.filter(is_stored))
+        order = np.where(is_known, is_known.cumsum(), len(known) + (~is_known).cumsum()) - 1
+        return pa.concat_arrays([known, new]).take(order)
+
+    def _store(self, slots: np.ndarray, keys: np.ndarray, id_lists: pa.Array) -> None:
+        counts, ids = to_vector(id_lists.value_lengths()), np.zeros((len(slots), _SLOT_IDS), np.uint32)
+        ids[np.arange(_SLOT_IDS) < counts[:, None]] = id_lists.flatten()
+        slots, winners = np.unique(slots, return_index=True)
+        self._table[slots] = np.column_stack([keys, counts, ids])[winners]
 
 
 class Encoder:
@@ -68,41 +115,46 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_words = _splits_between_words(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        self._cache = _PieceCache()
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {n: len(added.content.encode()) for n, added in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, each text followed by ``end_id``, and the texts' bounds in them."""
         data, bounds = ended_bytes(texts)
         cuts = self._cuts(data, bounds)
         pieces = binary_values(data, cuts).dictionary_encode()
-        encoded = [*self._encoded(pieces.dictionary.to_numpy(False).tolist()), array("I", [end_id]).tobytes()]
+        encoded = self._cache.ids_of(pieces.dictionary, self._encoded)
+        encoded = pa.concat_arrays([encoded, pa.array([[end_id]], _ID_LISTS)])
         numbers, first_pieces = to_vector(pieces.indices).copy(), np.searchsorted(cuts, bounds)
         numbers[first_pieces[1:] - 1] = len(encoded) - 1
-        id_bytes, piece_bounds = binary_parts(pa.array(encoded, pa.large_binary()).take(numbers))
+        as_bytes = binary_values(to_vector(encoded.values), to_vector(encoded.offsets)).cast(pa.large_binary())
+        id_bytes, piece_bounds = binary_parts(as_bytes.take(numbers))
         return id_bytes.view(np.uint32), piece_bounds[first_pieces] // 4
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The bounds of the pieces. The line feed that ends each text is a piece, and stands for the end id."""
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_words:
-            needed, shown = _cutting_rules()
-            needs = np.frombuffer(data.tobytes().translate(needed.tobytes()), np.uint8)
-            places = np.flatnonzero(needs[2:] != _NEVER)
-            is_cut[2:][places] = shown[data[places], data[1:][places]] >= needs[2:][places]
+        is_cut = _sure_splits(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = is_cut[bounds[1:] - 1] = True
         return np.flatnonzero(is_cut)
 
-    def _encoded(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, pieces))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for part in chunks(len(unknown), PIECES_PER_CALL):
-            texts = [pieces[place].decode() for place in unknown[part]]
-            for place, found in zip(unknown[part], self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = array("I", found.ids).tobytes()
-        newcomers = unknown[: MAX_REMEMBERED_PIECES - len(self._remembered)]
-        short = (place for place in newcomers if len(pieces[place]) <= MAX_REMEMBERED_BYTES)
-        self._remembered.update((pieces[place], encoded[place]) for place in short)
-        return encoded
+    def _encoded(self, pieces: pa.Array) -> pa.Array:
+        """The library is slow to start on a text, so pieces that it is sure to split again go to it as one."""
+        if not self._cuts_words:
+            return self._by_library(pieces)
+        data, bounds = binary_parts(pieces)
+        parted = ~_sure_splits(data)[bounds]
+        parted[::PIECES_PER_TEXT] = True
+        ids = to_vector(self._by_library(binary_values(data, bounds[parted])).flatten())
+        return pa.LargeListArray.from_arrays(self._token_bytes[ids].cumsum().searchsorted(bounds, "right"), ids)
+
+    def _by_library(self, texts: pa.Array) -> pa.Array:
+        texts, parts = to_vector(texts.cast(pa.string())).tolist(), [pa.array([], _ID_LISTS)]
+        for part in chunks(len(texts), TEXTS_PER_CALL):
+            found = self._tokenizer.encode_batch_fast(texts[part], add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in found], _ID_LISTS))
+        return pa.concat_arrays(parts)
 
 
 @lru_cache(maxsize=1)
