@@ -4,6 +4,7 @@ import copy
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, replace
+from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -15,7 +16,7 @@ from fitloom.functions.cells import is_numeric
 from fitloom.functions.randomness import bootstrap_count, bootstrap_counts
 from fitloom.functions.scores import first_maximum, threshold_label
 from fitloom.functions.sql import aggregate, assign, literal, quote, select
-from fitloom.models.blocks import MIN_SHARD_ROWS, Block, Blocks, block_rows, shard_count
+from fitloom.models.blocks import MIN_SHARD_ROWS, Block, Blocks, Rounds, block_rows, shard_count
 from fitloom.operators.splitting import FOLD, MAX_CLASSES
 from fitloom.operators.validation import all_usable, parse_names, require_columns, require_complete, require_numeric
 from fitloom.sources.tables import collect_at_most
@@ -139,27 +140,43 @@ class TrainingSet:
             return self.rows
         return self.rows.selectExpr("*", f"explode(array_repeat(0, {sample.copies(self.key)})) AS _copy").drop("_copy")
 
-    def blocks(
-        self, n_models: int = 1, min_rows: int = MIN_SHARD_ROWS, recode: Callable | None = None, must_mix: bool = False
-    ) -> Blocks:
-        """Cache the rows for passes, with features ``recode(x)`` and classes numbered from 0."""
+    def _block_rows(self) -> DataFrame:
+        return block_rows(self.rows, self.features, self.key, self.target, FOLD if self.n_folds else None)
+
+    def _preparation(self, recode: Callable | None) -> Callable[[Block], Block]:
         classes = None if self.classes is None else np.array(self.classes, float)
 
         def prepare(block: Block) -> Block:
             x = recode(block.x) if recode else block.x
             return replace(block, x=x, y=block.y if classes is None else classes.searchsorted(block.y))
 
-        rows = block_rows(self.rows, self.features, self.key, self.target, FOLD if self.n_folds else None)
-        return Blocks.pack(rows, shard_count(rows, self.n_rows, self.width, min_rows, n_models), prepare, must_mix)
+        return prepare
+
+    def blocks(self, n_models: int = 1, min_rows: int = MIN_SHARD_ROWS, recode: Callable | None = None) -> Blocks:
+        """Cache the rows for passes, with features ``recode(x)`` and classes numbered from 0."""
+        n_shards = shard_count(self.rows, self.n_rows, self.width, min_rows, n_models)
+        return Blocks.pack(self._block_rows(), n_shards, self._preparation(recode))
+
+    def rounds(self, n_rounds: int, n_blocks: int) -> Rounds:
+        """Store the rows for passes that go round by round, with classes numbered from 0."""
+        return Rounds(self._block_rows(), n_rounds, n_blocks, self._preparation(None))
 
 
 @dataclass(eq=False)
 class Predictor(Fitted):
     """A fitted model. It finds its features by name and adds ``prediction`` and, for classes, ``probabilities``."""
 
+    # Whether ``predict`` works. A model that keeps a table can only ``transform`` whole tables.
+    scores_batches: ClassVar[bool] = True
+
     features: list[str]
     classes: list | None
 
+    @property
+    def output(self) -> str:
+        """The column that holds what ``predict`` gives."""
+        return "prediction" if self.classes is None else "probabilities"
+
     def predict(self, x: np.ndarray) -> np.ndarray:
         """For a batch of rows inside a task: a row of class probabilities, or one value, for each."""
         raise NotImplementedError(f"{type(self).__name__} scores tables, not single batches")

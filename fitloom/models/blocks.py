@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -19,8 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from fitloom.cluster import parallelism
-from fitloom.functions.arrays import map_batches, to_matrix, to_vector, vector_of
+from fitloom.cluster import checkpoint, hadoop_path, parallelism, shared_folder
+from fitloom.functions.arrays import map_batches, map_groups, to_matrix, to_vector, vector_of
 from fitloom.functions.randomness import random_bits
 from fitloom.functions.sql import as_double, quote, select
 
@@ -129,6 +128,14 @@ def _collect(df: DataFrame) -> Iterator[tuple[int, Any]]:
     return _entries(df.toArrow().to_batches())
 
 
+def _total(entries: DataFrame, n_tasks: int, measure: Callable[[Block], Any], n_bytes: int, merge: Callable) -> Any:
+    sums = _map_entries(entries, lambda own: _merged_by_key(((0, measure(block)) for _, block in own), merge))
+    while n_tasks > 1 and n_tasks * n_bytes > MAX_COLLECTED_BYTES:
+        n_tasks = math.ceil(n_tasks / FAN_IN)
+        sums = _merge_in_tasks(sums, n_tasks, merge)
+    return reduce(merge, (total for _, total in _collect(sums)))
+
+
 class Blocks:
     """A cached frame with one pickled block per row; the blocks that one task sums form a shard.
 
@@ -156,21 +163,19 @@ class Blocks:
         return cls(entries, n_shards or TASKS_PER_CORE * parallelism(df.sparkSession))
 
     @classmethod
-    def pack(
-        cls, rows: DataFrame, n_shards: int, prepare: Callable[[Block], Block] | None = None, must_mix: bool = False
-    ) -> "Blocks":
-        """Cache ``block_rows``, dealt evenly and in random order to ``n_shards``.
+    def pack(cls, rows: DataFrame, n_shards: int, prepare: Callable[[Block], Block] | None = None) -> "Blocks":
+        """Cache ``block_rows``, dealt evenly and in random order to ``n_shards``, whose size is bounded.
 
-        A table of many shards per core balances itself and stays where it is, unless its rows ``must_mix``.
+        A table of many shards per core balances itself and stays where it is.
         """
-        n_cores = parallelism(rows.sparkSession)
-        if must_mix or n_shards <= MAX_DEALT_SHARDS_PER_CORE * n_cores:
-            rows = rows.repartition(min(n_shards, TASKS_PER_CORE * n_cores), "bits").sortWithinPartitions("bits")
+        if n_shards <= MAX_DEALT_SHARDS_PER_CORE * parallelism(rows.sparkSession):
+            rows = rows.repartition(n_shards, "bits").sortWithinPartitions("bits")
         return cls.of_tables(rows, lambda table: prepare(_block(table)) if prepare else _block(table), n_shards)
 
-    def map(self, function: Callable[[Block], Block]) -> "Blocks":
+    def map(self, function: Callable[[Block], Block], reliably: bool = False) -> "Blocks":
+        """Changed blocks. Those made ``reliably`` are written to a checkpoint, and so do not depend on these."""
         mapped = _map_entries(self._entries, lambda entries: ((key, function(block)) for key, block in entries))
-        return Blocks(mapped, self.n_shards)
+        return Blocks(checkpoint(mapped) if reliably else mapped, self.n_shards)
 
     def release(self) -> None:
         self._entries.unpersist()
@@ -191,22 +196,18 @@ class Blocks:
 
     def total(self, measure: Callable[[Block], Any], n_bytes: int = 0, merge: Callable = add) -> Any:
         """One pass: the merged ``measure`` of all blocks. ``n_bytes`` is the size of one measure."""
-        return self.total_by_shard(lambda blocks: reduce(merge, map(measure, blocks)), n_bytes, merge)
+        return _total(self._in_lanes(1), self.n_shards, measure, n_bytes, merge)
 
-    def total_by_shard(self, measure: Callable[[Iterable[Block]], Any], n_bytes: int, merge: Callable = add) -> Any:
-        """``total`` for a measure that goes through all blocks of one shard."""
+    def emit(self, n_items: int, produce: Callable[[Block, int], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """One pass for many items, as a table of the batches that ``produce(block, number of the item)`` gives."""
+        n_lanes = min(n_items, self.n_lanes)
 
-        def measure_shard(entries: Iterator) -> Iterator:
-            blocks = (block for _, block in entries)
-            for first in blocks:
-                yield 0, measure(chain([first], blocks))
+        def produce_lane(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lane, block in _entries(batches):
+                for number in range(lane, n_items, n_lanes):
+                    yield from produce(block, number)
 
-        sums = _map_entries(self._in_lanes(1), measure_shard)
-        n_sums = self.n_shards
-        while n_sums > 1 and n_sums * n_bytes > MAX_COLLECTED_BYTES:
-            n_sums = math.ceil(n_sums / FAN_IN)
-            sums = _merge_in_tasks(sums, n_sums, merge)
-        return reduce(merge, (total for _, total in _collect(sums)))
+        return map_batches(self._entries if n_lanes == 1 else self._in_lanes(n_lanes), produce_lane, schema)
 
     def total_each(self, items: Sequence, measure: Callable, finish: Callable, n_bytes: int) -> list:
         """One pass for many items: ``finish(item, sum of measure(block, item))`` for each.
@@ -234,6 +235,43 @@ class Blocks:
         return [results[number] for number in range(len(items))]
 
 
+class Rounds:
+    """``block_rows`` dealt at random to ``n_rounds`` of ``n_blocks`` each, by their keys alone.
+
+    Each round has its own folder of files, so going through all rounds reads every block once. The files are
+    written to a new place in the shared folder, and removed from there when the rounds are left.
+    """
+
+    def __init__(self, rows: DataFrame, n_rounds: int, n_blocks: int, prepare: Callable[[Block], Block]):
+        def pack(group: pa.Table) -> pa.Table:
+            entry = group["block"][0].as_py() // n_blocks, prepare(_block(group.sort_by("bits")))
+            return pa.Table.from_batches(_batches([entry]))
+
+        spark = self._spark = rows.sparkSession
+        self._n_blocks, self._folder = n_blocks, f"{shared_folder(spark)}/rounds-{uuid.uuid4().hex}"
+        dealt = rows.selectExpr("*", f"pmod(bits, {n_rounds * n_blocks}) AS block")
+        blocks_per_file = math.ceil(n_blocks / (TASKS_PER_CORE * parallelism(spark)))
+        layout = {"maxRecordsPerFile": blocks_per_file, "parquet.page.size.row.check.min": 1}
+        blocks = map_groups(dealt, ["block"], pack, _ENTRY_SCHEMA)
+        blocks.write.options(**layout).partitionBy("key").parquet(self._folder)
+        stored = spark.read.schema(_ENTRY_SCHEMA).parquet(self._folder)
+        self._rounds = [stored.where(f"key = {key}") for (key,) in sorted(stored.select("key").distinct().collect())]
+
+    def __len__(self) -> int:
+        return len(self._rounds)
+
+    def total(self, number: int, measure: Callable[[Block], Any], n_bytes: int) -> Any:
+        """The summed ``measure`` of one round's blocks. ``n_bytes`` is the size of one measure."""
+        return _total(self._rounds[number], self._n_blocks, measure, n_bytes, add)
+
+    def __enter__(self) -> "Rounds":
+        return self
+
+    def __exit__(self, *_) -> None:
+        files, location = hadoop_path(self._spark, self._folder)
+        files.delete(location, True)
+
+
 def shard_count(df: DataFrame, n_rows: int, width: int, min_rows: int = MIN_SHARD_ROWS, n_models: int = 1) -> int:
     """Enough shards to bound their size and, with the models side by side, to keep every core busy."""
     busy = min(math.ceil(parallelism(df.sparkSession) / n_models), math.ceil(n_rows / min_rows))

@@ -16,7 +16,6 @@ from fitloom.functions.sql import as_double, linear_form
 from fitloom.models.base import Learner, Predictor, Sample, TrainingSet
 from fitloom.models.solvers import Probe, newton, quasi_newton, solve_together, sum_single_output, with_intercept
 
-MAX_NEWTON_COEFFICIENTS = 800
 MIN_SHARD_CELLS = 2**20
 
 
@@ -68,9 +67,16 @@ class LogisticModel(Predictor):
 
 @dataclass(frozen=True)
 class LogisticRegression(Learner):
-    """Minimise the summed log loss plus ``1 / (2 c)`` times the squared coefficients of the unscaled features."""
+    """Minimise the summed log loss plus ``1 / (2 c)`` times the squared coefficients of the unscaled features.
+
+    Up to ``max_newton_coefficients`` are found by Newton steps, to within ``tolerance``. For more, the table of second
+    derivatives would be too large, and quasi-Newton steps go on to within ``wide_tolerance``.
+    """
 
     c: float = 1.0
+    max_newton_coefficients: int = 800
+    tolerance: float = 1e-9
+    wide_tolerance: float = 1e-3
 
     def fit_many(self, data: TrainingSet, samples: Sequence[Sample]) -> list[LogisticModel]:
         if self.c <= 0:
@@ -78,13 +84,14 @@ class LogisticRegression(Learner):
         n_classes = len(data.require_classes())
         start = np.zeros((data.width + 1, 1 if n_classes == 2 else n_classes))
         penalty = np.append(np.full(data.width, 1 / self.c), 0.0)
-        exact = start.size <= MAX_NEWTON_COEFFICIENTS
+        is_wide = start.size > self.max_newton_coefficients
+        solver, tolerance = (quasi_newton, self.wide_tolerance) if is_wide else (newton, self.tolerance)
 
         def measure(block, number, probe):
             terms = block.x, block.y, samples[number].weights(block).astype(float), probe
             return binary_sums(*terms) if n_classes == 2 else _softmax_sums(*terms)
 
-        solvers = [newton(start, penalty, 1e-9) if exact else quasi_newton(start, penalty, 1e-3) for _ in samples]
+        solvers = [solver(start, penalty, tolerance) for _ in samples]
         with data.blocks(min_rows=max(MIN_SHARD_CELLS // (start.size * len(samples)), 1000)) as blocks:
             # Centring changes only the intercept, and keeps it from being nearly collinear with a feature.
             # Medians do that even if a few values are wild.

@@ -1,17 +1,23 @@
 """Split criteria. Each rates a node by sums over its rows, which lie along the first axis of an array."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
-from fitloom.errors import require_choice
-
 TINY = 1e-300
 
 
 class Gini:
     """The sums are the weights of the classes."""
 
+    def amounts(self, y: np.ndarray, weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray | None]:
+        """What each row adds and, if there are more sums than that, the label that chooses among them."""
+        return [weights], y
+
+    def row_sums(self, y: np.ndarray, weights: np.ndarray, n_sums: int) -> np.ndarray:
+        """The sums of each single row."""
+        return weights * (y == np.arange(n_sums)[:, None])
+
     def size(self, sums: np.ndarray) -> np.ndarray:
         return sums.sum(axis=0)
 
@@ -33,8 +39,17 @@ class Entropy(Gini):
         return (sums * np.log(np.maximum(sums, TINY) / np.maximum(self.size(sums), TINY))).sum(axis=0)
 
 
+@dataclass(frozen=True)
 class SquaredError:
-    """The sums are the rows and their targets."""
+    """The sums are the rows and their targets above an ``origin``, whose large common part would swamp the gains."""
+
+    origin: float = field(default=0.0, kw_only=True)
+
+    def amounts(self, y: np.ndarray, weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray | None]:
+        return [weights, weights * (y - self.origin)], None
+
+    def row_sums(self, y: np.ndarray, weights: np.ndarray, n_sums: int) -> np.ndarray:
+        return np.stack(self.amounts(y, weights)[0])
 
     def size(self, sums: np.ndarray) -> np.ndarray:
         return sums[0]
@@ -46,7 +61,7 @@ class SquaredError:
         return sums[0] > 1
 
     def value(self, sums: np.ndarray) -> np.ndarray:
-        return (sums[1] / np.maximum(sums[0], 1))[:, None]
+        return self.origin + (np.maximum(sums[1], 0) / np.maximum(sums[0], 1))[:, None]
 
 
 class Poisson(SquaredError):
@@ -54,6 +69,64 @@ class Poisson(SquaredError):
         return sums[1] * np.log(np.maximum(sums[1], TINY) / np.maximum(sums[0], 1))
 
 
+@dataclass(frozen=True, eq=False)
+class AbsoluteError(SquaredError):
+    """The sums are the rows, and then their targets, in each bin of the target between the ``edges``.
+
+    That gives the deviations from the median exactly but for those within the median's own bin. The medians that
+    leaves predict cannot be read from sums; they are found from the rows once the tree has grown.
+    """
+
+    edges: np.ndarray
+
+    def amounts(self, y: np.ndarray, weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray | None]:
+        return super().amounts(y, weights)[0], self.edges.searchsorted(y)
+
+    def size(self, sums: np.ndarray) -> np.ndarray:
+        return sums[: len(sums) // 2].sum(axis=0)
+
+    def purity(self, sums: np.ndarray) -> np.ndarray:
+        counts, totals = np.split(sums, 2)
+        above_median = np.clip((counts.cumsum(axis=0) - self.size(sums) / 2) / np.maximum(counts, 1), 0, 1)
+        return (totals * (1 - 2 * above_median)).sum(axis=0)
+
+    def is_mixed(self, sums: np.ndarray) -> np.ndarray:
+        return self.size(sums) > 1
+
+    def value(self, sums: np.ndarray) -> np.ndarray:
+        return np.full((sums.shape[1], 1), self.origin)
+
+
+def deviations_and_medians(y: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """For many runs of weighted values at once, the summed absolute deviation from the median, and the lower median.
+
+    The values are partitioned by one bit of their rank after another, and each run follows the part that holds its
+    median (a wavelet matrix; Claude and Navarro, 2012).
+    """
+
+    def running(values: np.ndarray) -> np.ndarray:
+        return np.append(0, np.cumsum(values))
+
+    def per_run(values: np.ndarray) -> np.ndarray:
+        sums = running(values)
+        return sums[ends] - sums[starts]
+
+    distinct, ranks = np.unique(y, return_inverse=True)
+    excess = distinct - distinct[0]
+    deviations, wanted = per_run(weights * excess[ranks]), per_run(weights) / 2
+    for bit in reversed(range((len(distinct) - 1).bit_length())):
+        is_low = ranks >> bit & 1 == 0
+        low_weight, n_low = per_run(weights * is_low), running(is_low)
+        goes_high = wanted > low_weight
+        deviations -= 2 * goes_high * per_run(weights * excess[ranks] * is_low)
+        wanted -= goes_high * low_weight
+        starts, ends = (np.where(goes_high, n_low[-1] + at - n_low[at], n_low[at]) for at in (starts, ends))
+        order = np.argsort(~is_low, kind="stable")
+        ranks, weights = ranks[order], weights[order]
+    middle = ranks.take(starts, mode="clip")
+    return deviations - 2 * wanted * excess[middle], distinct[middle]
+
+
 @dataclass(frozen=True)
 class NewtonStep(SquaredError):
     """The sums are the rows and a loss's first and second derivatives, G and H. A leaf takes a damped Newton step.
@@ -79,10 +152,4 @@ Criterion = Gini | SquaredError
 
 CLASS_CRITERIA = {"gini": Gini(), "entropy": Entropy(), "log_loss": Entropy()}
 # Friedman's improvement score ranks the splits of a node exactly as the squared error does.
-VALUE_CRITERIA = {"squared_error": SquaredError(), "friedman_mse": SquaredError(), "poisson": Poisson()}
-
-
-def criterion_named(name: str | None, classify: bool) -> Criterion:
-    """The criterion of that name; without one, Gini for classes and squared error for values."""
-    options = CLASS_CRITERIA if classify else VALUE_CRITERIA
-    return options[require_choice("criterion", name or next(iter(options)), options)]
+VALUE_CRITERIA = ("squared_error", "friedman_mse", "absolute_error", "poisson")

@@ -9,18 +9,20 @@ from functools import partial
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from fitloom.errors import InputError
+from fitloom.errors import InputError, require_choice
 from fitloom.functions.arrays import chunks, matrix_function, vector_of
 from fitloom.functions.randomness import bootstrap_counts
+from fitloom.functions.sql import assign
 from fitloom.models.base import Learner, Predictor, Sample, TrainingSet
 from fitloom.models.blocks import Block, Blocks
-from fitloom.models.trees.criteria import criterion_named
+from fitloom.models.trees import criteria
+from fitloom.models.trees.branches import Crowns
 from fitloom.models.trees.growth import Amounts, Rules, Sapling, Shape, grow
+from fitloom.models.trees.spread import SpreadForest
 from fitloom.models.trees.tree import MAX_BINS, Bins, Tree
 
-# A model is sent to every task, so even a tree "without limits" has a size that does not grow with the table.
-DEFAULT_MAX_DEPTH = 64
-DEFAULT_MAX_LEAVES = 2**14
+# The branches of one fit are collected up to this size; larger ones stay in their table.
+MAX_COLLECTED_BRANCH_BYTES = 32 * 2**20
 
 
 @dataclass(eq=False)
@@ -45,101 +47,145 @@ class ForestModel(Predictor):
         return gains / (gains.sum() or 1.0)
 
 
-def _amounts(offset: float | None, block: Block, tag: tuple[Sample, int | None]) -> Amounts:
+Forest = ForestModel | SpreadForest
+
+
+def _row_counts(block: Block, tag: tuple[Sample, int | None]) -> np.ndarray:
     sample, bootstrap = tag
     counts = sample.weights(block)
-    if bootstrap is not None:
-        counts = counts * bootstrap_counts(block.bits, bootstrap)
-    rows = np.flatnonzero(counts > 0)
-    return Amounts(rows, [counts], block.y) if offset is None else Amounts(rows, [counts, counts * (block.y - offset)])
+    return counts if bootstrap is None else counts * bootstrap_counts(block.bits, bootstrap)
+
+
+def _amounts(criterion: criteria.Criterion, block: Block, tag: tuple[Sample, int | None]) -> Amounts:
+    counts = _row_counts(block, tag)
+    return Amounts(np.flatnonzero(counts > 0), *criterion.amounts(block.y, counts))
+
+
+def grow_crowns(blocks: Blocks, saplings: Sequence[Sapling]) -> list[Sapling]:
+    return grow(blocks, saplings, partial(_amounts, saplings[0].rules.criterion))
+
+
+def _grafted(crowns: Sequence[Tree], branches: DataFrame) -> list[Tree]:
+    by_tree = [{} for _ in crowns]
+    for row in branches.toArrow().to_pylist():
+        by_tree[row["tree"]][row["node"]] = Tree.from_bytes(row["nodes"], crowns[0].value.shape[1], row["depth"])
+    return [crown.grafted(own) for crown, own in zip(crowns, by_tree)]
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """Trees grown best split first, each on its own bootstrap resample.
+    """Trees that each grow on their own bootstrap resample, by default until no leaf can be split.
 
     By default a split chooses among a random square root of the features for classes, and among all for values.
+    The root and nodes of more than ``branch_rows`` rows split at the edges of ``n_bins`` bins, and smaller nodes at
+    any threshold. With ``max_leaves`` a tree grows best split first, and at bin edges throughout. The criterion
+    ``absolute_error`` rates splits at bin edges by ``n_target_bins`` bins of the target, and predicts exact medians.
     """
 
     n_trees: int = 100
     criterion: str | None = None
-    max_depth: int = 10
-    max_leaves: int = DEFAULT_MAX_LEAVES
+    max_depth: int | None = None
+    max_leaves: int | None = None
     min_leaf: int = 1
     min_split: int = 2
     max_features: int | None = None
     bootstrap: bool = True
-    n_bins: int = 32
+    n_bins: int = MAX_BINS
+    n_target_bins: int = 64
+    branch_rows: int = 2**16
     seed: int = 0
 
     def __post_init__(self):
         limits = (self.n_trees, self.max_depth, self.max_leaves, self.min_leaf, self.min_split, self.max_features)
-        if any(limit is not None and limit < 1 for limit in limits):
+        if any(limit is not None and limit < 1 for limit in (*limits, self.branch_rows)):
             raise InputError("Tree counts and limits must be at least 1")
 
     @property
     def shape(self) -> Shape:
-        return Shape(self.max_depth, self.max_leaves)
+        return Shape.of(self.max_depth, self.max_leaves)
 
-    def target_offset(self, data: TrainingSet) -> float | None:
-        """Values are summed from their minimum, so that a large common part does not swamp the gains."""
+    def _criterion(self, data: TrainingSet) -> tuple[criteria.Criterion, int]:
+        """The criterion, by default Gini or squared error, and the number of its sums."""
         if data.classes is not None:
-            return None
-        if self.criterion == "poisson" and data.lowest_target < 0:
+            name = require_choice("criterion", self.criterion or "gini", criteria.CLASS_CRITERIA)
+            return criteria.CLASS_CRITERIA[name], len(data.classes)
+        name = require_choice("criterion", self.criterion or "squared_error", criteria.VALUE_CRITERIA)
+        if name == "absolute_error":
+            (edges,) = Bins.learn(data, self.n_target_bins, [data.target]).edges
+            return criteria.AbsoluteError(edges, origin=data.lowest_target), 2 * (len(edges) + 1)
+        if name == "poisson" and data.lowest_target < 0:
             raise InputError("The Poisson criterion needs a target that is not negative")
-        return 0.0 if self.criterion == "poisson" else data.lowest_target
+        return criteria.Poisson() if name == "poisson" else criteria.SquaredError(origin=data.lowest_target), 2
 
-    def saplings(self, data: TrainingSet, bins: Bins, sample: Sample, shapes: Sequence[Shape]) -> list[Sapling]:
-        classify = data.classes is not None
-        rules = Rules(
-            criterion_named(self.criterion, classify),
-            n_sums=len(data.classes) if classify else 2,
+    def rules(self, data: TrainingSet, bins: Bins, shapes: Sequence[Shape]) -> Rules:
+        subsets_features = data.classes is not None and self.bootstrap
+        return Rules(
+            *self._criterion(data),
             n_features=data.width,
             n_bins=bins.count,
             shapes=tuple(shapes),
             min_leaf=self.min_leaf,
             min_split=self.min_split,
-            max_features=self.max_features or (math.isqrt(data.width) if classify and self.bootstrap else None),
+            max_features=self.max_features or (math.isqrt(data.width) if subsets_features else None),
+            branch_rows=0 if self.max_leaves else self.branch_rows,
         )
+
+    def saplings(self, rules: Rules, sample: Sample) -> list[Sapling]:
         seeds = [(self.seed + 1) * 2**32 + number for number in range(self.n_trees)]
         return [Sapling(rules, (sample, seed if self.bootstrap else None), seed) for seed in seeds]
 
-    def grow(self, data: TrainingSet, blocks: Blocks, saplings: Sequence[Sapling]) -> list[Sapling]:
-        return grow(blocks, saplings, partial(_amounts, self.target_offset(data)))
-
-    def fit_many(self, data: TrainingSet, samples: Sequence[Sample]) -> list[ForestModel]:
-        criterion_named(self.criterion, data.classes is not None)
+    def fit_many(self, data: TrainingSet, samples: Sequence[Sample]) -> list[Forest]:
         bins = Bins.learn(data, self.n_bins)
-        with data.blocks(self.n_trees * len(samples), recode=bins.codes) as blocks:
-            return self._fit_binned(data, bins, blocks, samples)
+        with self._blocks(data, bins, len(samples)) as (binned, raw):
+            return self._fit_blocks(data, bins, binned, raw, samples)
 
     @contextmanager
-    def refits(self, data: TrainingSet) -> Iterator[Callable[[list[int]], ForestModel]]:
+    def refits(self, data: TrainingSet) -> Iterator[Callable[[list[int]], Forest]]:
         """A function that fits on the features at some positions; the rows are binned and cached only once."""
         bins = Bins.learn(data, self.n_bins)
 
-        def refit(positions: list[int]) -> ForestModel:
+        def refit(positions: list[int]) -> Forest:
+            def narrowed(block: Block) -> Block:
+                return replace(block, x=block.x.take(positions, axis=1))
+
             own_bins = Bins([bins.edges[position] for position in positions])
-            with blocks.map(lambda block: replace(block, x=block.x.take(positions, axis=1))) as narrower:
-                return self._fit_binned(data.with_features(positions), own_bins, narrower, [Sample()])[0]
+            with binned.map(narrowed) as own_binned, raw.map(narrowed) as own_raw:
+                return self._fit_blocks(data.with_features(positions), own_bins, own_binned, own_raw, [Sample()])[0]
 
-        with data.blocks(self.n_trees, recode=bins.codes) as blocks:
+        with self._blocks(data, bins, 1) as (binned, raw):
             yield refit
 
-    def _fit_binned(
-        self, data: TrainingSet, bins: Bins, blocks: Blocks, samples: Sequence[Sample]
-    ) -> list[ForestModel]:
-        saplings = [sapling for sample in samples for sapling in self.saplings(data, bins, sample, [self.shape])]
-        trees = [bins.restore(sapling.tree(self.shape)) for sapling in self.grow(data, blocks, saplings)]
-        trees = [replace(tree, value=np.maximum(tree.value, 0) + (self.target_offset(data) or 0.0)) for tree in trees]
-        return [ForestModel(data.features, data.classes, trees[own]) for own in chunks(len(trees), self.n_trees)]
+    @contextmanager
+    def _blocks(self, data: TrainingSet, bins: Bins, n_samples: int) -> Iterator[tuple[Blocks, Blocks]]:
+        """The rows as bin codes and as raw values. The latter are read only if branches or medians need them."""
+        n_models = self.n_trees * n_samples
+        with data.blocks(n_models, recode=bins.codes) as binned, data.blocks(n_models) as raw:
+            yield binned, raw
+
+    def _fit_blocks(
+        self, data: TrainingSet, bins: Bins, binned: Blocks, raw: Blocks, samples: Sequence[Sample]
+    ) -> list[Forest]:
+        rules = self.rules(data, bins, [self.shape])
+        saplings = grow_crowns(binned, [sapling for sample in samples for sapling in self.saplings(rules, sample)])
+        trees, tags = [bins.restore(sapling.tree(self.shape)) for sapling in saplings], [s.tag for s in saplings]
+        crowns = Crowns(trees, saplings, lambda block, number: _row_counts(block, tags[number]))
+        forests = list(chunks(len(trees), self.n_trees))
+        if isinstance(rules.criterion, criteria.AbsoluteError):
+            for number, node, median in crowns.leaf_medians(raw).collect():
+                trees[number].value[node] = median
+        if any(sapling.is_bud.any() for sapling in saplings):
+            branches = crowns.grow_branches(raw)
+            if branches.selectExpr("coalesce(sum(length(nodes)), 0)").first()[0] > MAX_COLLECTED_BRANCH_BYTES:
+                numbered = [assign(branches, {"tree": f"tree - {own.start}"}) for own in forests]
+                tables = (table.where(f"tree >= 0 AND tree < {self.n_trees}") for table in numbered)
+                return [SpreadForest(data.features, data.classes, trees[own], t) for own, t in zip(forests, tables)]
+            trees = _grafted(trees, branches)
+        return [ForestModel(data.features, data.classes, trees[own]) for own in forests]
 
 
 @dataclass(frozen=True)
 class DecisionTree(RandomForest):
-    """One tree on all rows and features, with fine bins."""
+    """One tree on all rows and features."""
 
     n_trees: int = 1
-    max_depth: int = DEFAULT_MAX_DEPTH
     bootstrap: bool = False
-    n_bins: int = MAX_BINS

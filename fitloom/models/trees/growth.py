@@ -14,28 +14,35 @@ import numpy as np
 
 from fitloom.functions.randomness import scramble
 from fitloom.models.blocks import Block, Blocks
-from fitloom.models.trees.criteria import Criterion
+from fitloom.models.trees.criteria import TINY, Criterion, Gini
 from fitloom.models.trees.tree import MAX_BINS, Routes, Tree
 
 MAX_TREE_HISTOGRAM_BYTES = 32 * 2**20
 MAX_TASK_HISTOGRAM_BYTES = 256 * 2**20
 LEVELS_BETWEEN_THINNING = 3
+UNLIMITED = 2**31 - 1
 
 
 class Shape(NamedTuple):
     max_depth: int
     max_leaves: int
 
-    @property
-    def most_leaves(self) -> int:
-        return min(self.max_leaves, 2**self.max_depth)
+    @classmethod
+    def of(cls, max_depth: int | None, max_leaves: int | None) -> "Shape":
+        return cls(max_depth or UNLIMITED, max_leaves or UNLIMITED)
+
+
+def child_luck(luck: np.ndarray) -> np.ndarray:
+    """The random bits of the two children of each node. They follow from the seed and a node's path alone."""
+    return scramble(luck[:, None] + np.array([1, 0], np.uint64)).ravel()
 
 
 @dataclass(frozen=True)
 class Rules:
     """How to grow a tree. It grows far enough to be cut back to any of the ``shapes``.
 
-    Each split chooses among ``max_features`` random features. ``n_sums`` is how many sums the criterion takes.
+    Each split chooses among ``max_features`` random features, and among more if none of those can split the node.
+    ``n_sums`` is how many sums the criterion takes. Nodes of up to ``branch_rows`` rows are left to ``branches``.
     """
 
     criterion: Criterion
@@ -46,6 +53,7 @@ class Rules:
     min_leaf: float = 1
     min_split: float = 2
     max_features: int | None = None
+    branch_rows: int = 0
 
     @property
     def n_candidates(self) -> int:
@@ -55,6 +63,12 @@ class Rules:
     def node_bytes(self) -> int:
         return 8 * self.n_sums * self.n_candidates * self.n_bins
 
+    def feature_order(self, luck: np.ndarray) -> np.ndarray:
+        """For each node, all features in the order in which it tries them."""
+        if self.n_candidates == self.n_features:
+            return np.tile(np.arange(self.n_features), (len(luck), 1))
+        return scramble(luck[:, None] ^ scramble(np.arange(self.n_features, dtype=np.uint64))).argsort(axis=1)
+
     def purity_after(self, below: np.ndarray, above: np.ndarray) -> np.ndarray:
         """The purity of splits with these sums on their two sides; minus infinity where a side is too small."""
         purity = self.criterion.purity(below) + self.criterion.purity(above)
@@ -94,8 +108,8 @@ def histogram_of(rules: Rules, amounts: Amounts, codes: np.ndarray, places: np.n
 class Sapling(Routes):
     """A growing tree over bin codes. ``frontier`` holds the nodes whose histograms the next pass has to sum.
 
-    A node is open until it has been examined. Its ``luck``, which follows from the seed and its path alone,
-    picks its candidate features. The ``tag`` tells the caller which rows and targets the tree is for.
+    A node is open until it has been examined, and stuck if no bin edge can split it. Its ``luck`` picks its
+    candidate features. The ``tag`` tells the caller which rows and targets the tree is for.
     """
 
     def __init__(self, rules: Rules, tag: Any, seed: int = 0):
@@ -105,11 +119,23 @@ class Sapling(Routes):
         self.depth = np.zeros(1, np.int32)
         self.gain = np.zeros(1)
         self.is_open = np.ones(1, bool)
+        self.n_failed = np.zeros(1, np.int32)
         self.luck = scramble(np.array([seed % 2**64], np.uint64))
         self.sums = np.zeros((rules.n_sums, 1))
         self.frontier = np.zeros(1, np.intp)
 
-    def _reach_frontier(self, codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    @property
+    def is_stuck(self) -> np.ndarray:
+        return self.n_failed >= self.rules.n_features
+
+    @property
+    def is_bud(self) -> np.ndarray:
+        """Which leaves go on as branches."""
+        rules = self.rules
+        is_small = rules.criterion.size(self.sums) <= rules.branch_rows
+        return self.is_leaf & (is_small | self.is_stuck & rules.criterion.is_mixed(self.sums)) & (rules.branch_rows > 0)
+
+    def reach_frontier(self, codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows that end in a frontier node, and that node's place in the frontier."""
         n_levels = int(self.depth[self.frontier].max())
         leads_there = np.zeros(len(self.left), bool)
@@ -129,12 +155,12 @@ class Sapling(Routes):
 
     def _candidates(self) -> np.ndarray:
         """For each frontier node, the ascending features that it may split on."""
-        lots = scramble(self.luck[self.frontier, None] ^ scramble(np.arange(self.rules.n_features, dtype=np.uint64)))
-        return np.sort(lots.argsort(axis=1)[:, : self.rules.n_candidates], axis=1)
+        turns = (self.n_failed[self.frontier, None] + np.arange(self.rules.n_candidates)) % self.rules.n_features
+        return np.sort(np.take_along_axis(self.rules.feature_order(self.luck[self.frontier]), turns, axis=1), axis=1)
 
     def histogram(self, codes: np.ndarray, amounts: Amounts) -> np.ndarray:
         """One block's sums for the frontier."""
-        rows, places = self._reach_frontier(codes, amounts.rows)
+        rows, places = self.reach_frontier(codes, amounts.rows)
         if self.rules.n_candidates == self.rules.n_features:
             own_codes = codes.take(rows, axis=0)
         else:
@@ -142,8 +168,9 @@ class Sapling(Routes):
             own_codes = np.array([cells[row_starts + features[places]] for features in self._candidates().T]).T
         return histogram_of(self.rules, amounts._replace(rows=rows), own_codes, places, len(self.frontier))
 
-    def split(self, histogram: np.ndarray) -> None:
-        """Split the frontier by the histogram of all rows, and choose the next one."""
+    def split(self, histogram: np.ndarray, candidates: np.ndarray | None = None) -> None:
+        """Split the frontier by the histogram of all rows over its candidate features, and choose the next one."""
+        candidates = self._candidates() if candidates is None else candidates
         criterion, nodes = self.rules.criterion, self.frontier
         below = histogram.cumsum(axis=-1)
         above = below[..., -1:] - below
@@ -162,11 +189,17 @@ class Sapling(Routes):
         cuts += ((criterion.size(below) == criterion.size(sides[..., 0])[:, None]).sum(axis=1) - 1) // 2
 
         self.sums[:, nodes] = totals
-        self.is_open[nodes] = False
-        splits = (gains > 1e-12 * np.abs(criterion.purity(totals))) & (criterion.size(totals) >= self.rules.min_split)
-        self.feature[nodes[splits]] = self._candidates()[places, choices][splits]
+        failed = gains == -np.inf
+        is_useful = gains > 1e-12 * np.abs(criterion.purity(totals))
+        if self.rules.branch_rows and isinstance(criterion, Gini):
+            # Without a limit on leaves, mixed classes are split even where only the next split gains.
+            is_useful = ~failed & criterion.is_mixed(totals)
+        splits = is_useful & (criterion.size(totals) >= self.rules.min_split)
+        self.feature[nodes[splits]] = candidates[places, choices][splits]
         self.threshold[nodes[splits]] = cuts[splits]
-        self.gain[nodes[splits]] = gains[splits]
+        self.gain[nodes[splits]] = np.maximum(gains[splits], TINY)
+        self.n_failed[nodes[failed]] += self.rules.n_candidates
+        self.is_open[nodes] = failed & ~self.is_stuck[nodes]
         self._add_children(nodes[splits], sides[:, splits].reshape(self.rules.n_sums, -1))
         self.frontier = self._next_frontier()
 
@@ -174,7 +207,8 @@ class Sapling(Routes):
         rules, parents = self.rules, nodes.repeat(2)
         children = len(self.left) + np.arange(len(parents))
         self.left[nodes] = children[::2]
-        is_large = rules.criterion.size(sums) >= max(rules.min_split, 2 * rules.min_leaf)
+        sizes = rules.criterion.size(sums)
+        is_large = (sizes >= max(rules.min_split, 2 * rules.min_leaf)) & (sizes > rules.branch_rows)
 
         def extended(known: np.ndarray, new) -> np.ndarray:
             return np.concatenate([known, np.full(len(children), new, known.dtype)])
@@ -186,7 +220,8 @@ class Sapling(Routes):
         self.depth = extended(self.depth, self.depth[parents] + 1)
         self.gain = extended(self.gain, 0.0)
         self.is_open = extended(self.is_open, is_large & rules.criterion.is_mixed(sums))
-        self.luck = extended(self.luck, scramble(self.luck[parents] + (children % 2).astype(np.uint64)))
+        self.n_failed = extended(self.n_failed, 0)
+        self.luck = extended(self.luck, child_luck(self.luck[nodes]))
         self.sums = np.hstack([self.sums, sums])
 
     def _next_frontier(self) -> np.ndarray:

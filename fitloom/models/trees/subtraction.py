@@ -1,0 +1,85 @@
+"""Growing a few trees that use all features, with fewer and smaller histograms (Ke and others, 2017).
+
+Of two siblings only the smaller is summed; the other is what is left of their parent. The bins of all features lie
+end to end, so an indicator takes two places however many bins the finest feature has.
+"""
+
+import copy
+from collections.abc import Callable, Sequence
+from itertools import pairwise
+from typing import Any
+
+import numpy as np
+
+from fitloom.models.blocks import Block, Blocks
+from fitloom.models.trees.growth import Amounts, Sapling
+from fitloom.models.trees.tree import Bins
+
+
+def _histogram(sapling: Sapling, bounds: np.ndarray, codes: np.ndarray, amounts: Amounts) -> np.ndarray:
+    """One block's sums by kind of sum, frontier node and bin."""
+    rows, places = sapling.reach_frontier(codes, amounts.rows)
+    weights = [values[rows].astype(float, copy=False) for values in amounts.values]
+    sums = np.empty((len(weights), len(sapling.frontier), bounds[-1]))
+    for column, (start, stop) in zip(codes.take(rows, axis=0).T, pairwise(bounds.tolist())):
+        cells = places * (stop - start) + column
+        for values, target in zip(weights, sums[..., start:stop]):
+            target[:] = np.bincount(cells, values, target.size).reshape(target.shape)
+    return sums
+
+
+class _Growing:
+    """A sapling whose first sum counts rows, with the histograms of its last frontier."""
+
+    def __init__(self, sapling: Sapling, bounds: np.ndarray):
+        self.sapling, self._bounds, self._known = sapling, bounds, {}
+
+    def _derivable(self) -> dict[int, int]:
+        """The frontier nodes whose histogram is that of their parent less that of the given sibling."""
+        sapling, frontier = self.sapling, set(self.sapling.frontier.tolist())
+        siblings = ((first, first + 1) for first in sapling.left[list(self._known)].tolist())
+        by_size = (sorted(pair, key=sapling.sums[0].take) for pair in siblings if frontier.issuperset(pair))
+        return {larger: smaller for smaller, larger in by_size}
+
+    def request(self) -> Sapling:
+        """The sapling with only those frontier nodes that the tasks have to sum."""
+        asking = copy.copy(self.sapling)
+        asking.frontier = np.setdiff1d(asking.frontier, list(self._derivable()))
+        return asking
+
+    def split(self, summed: Sapling, histogram: np.ndarray) -> None:
+        found = dict(zip(summed.frontier.tolist(), histogram.swapaxes(0, 1)))
+        for node, sibling in self._derivable().items():
+            rest = self._known[self.sapling.parent[node]] - found[sibling]
+            found[node] = rest * (rest[0] > 0)
+        self._known = found
+        histogram = np.stack([found[node] for node in self.sapling.frontier], axis=1)
+        features = self._best_features(histogram)[:, None]
+        places = self._bounds[features] + np.arange(self.sapling.rules.n_bins)
+        is_own = places < self._bounds[features + 1]
+        of_best = np.take_along_axis(histogram, (places * is_own)[None], axis=-1) * is_own
+        self.sapling.split(of_best[:, None], features)
+
+    def _best_features(self, histogram: np.ndarray) -> np.ndarray:
+        below = np.dstack([own.cumsum(axis=-1) for own in np.dsplit(histogram, self._bounds[1:-1])])
+        above = below[..., self._bounds[1:] - 1].repeat(np.diff(self._bounds), axis=-1) - below
+        return self._bounds.searchsorted(self.sapling.rules.purity_after(below, above).argmax(axis=-1), "right") - 1
+
+
+def grow_by_subtraction(
+    bins: Bins, blocks: Blocks, saplings: Sequence[Sapling], amounts_of: Callable[[Block, Any], Amounts]
+) -> list[Sapling]:
+    """Gives the same trees as ``growth.grow``."""
+    bounds = np.cumsum([0, *(len(edges) + 1 for edges in bins.edges)])
+
+    def measure(block: Block, sapling: Sapling) -> np.ndarray:
+        return _histogram(sapling, bounds, block.x, amounts_of(block, sapling.tag))
+
+    growing = [_Growing(sapling, bounds) for sapling in saplings]
+    while growing := [tree for tree in growing if len(tree.sapling.frontier)]:
+        requests = [tree.request() for tree in growing]
+        n_bytes = sum(8 * request.rules.n_sums * len(request.frontier) * int(bounds[-1]) for request in requests)
+        totals = blocks.total_each(requests, measure, lambda _, total: total, n_bytes)
+        for tree, request, total in zip(growing, requests, totals):
+            tree.split(request, total)
+    return list(saplings)

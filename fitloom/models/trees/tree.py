@@ -1,16 +1,21 @@
 """A finished tree as flat arrays, and the bins that features are cut into."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 from fitloom.errors import InputError
-from fitloom.functions.randomness import uniform
-from fitloom.functions.sql import aggregate, array_of, as_double, literal, number_list, quote
+from fitloom.functions.sql import aggregate, array_of, as_double, number_list
 from fitloom.models.base import TrainingSet
 
 MAX_BINS = 255
-SKETCHED_ROWS_PER_BIN = 200
+LEVELS_AT_ONCE = 8
+
+
+def _node_layout(n_outputs: int) -> np.dtype:
+    routes = [("feature", "<i4"), ("threshold", "<f8"), ("left", "<i4")]
+    return np.dtype([*routes, ("value", "<f8", (n_outputs,)), ("gain", "<f8")])
 
 
 @dataclass
@@ -51,11 +56,42 @@ class Tree(Routes):
     depth: int
 
     def leaves(self, x: np.ndarray) -> np.ndarray:
-        return self.descend(x, np.arange(len(x)), np.zeros(len(x), np.intp), self.depth)
+        rows = np.arange(len(x))
+        nodes = self.descend(x, rows, np.zeros(len(x), np.intp), min(self.depth, LEVELS_AT_ONCE))
+        for _ in range(LEVELS_AT_ONCE, self.depth, LEVELS_AT_ONCE):
+            rows = rows[self.left[nodes[rows]] != nodes[rows]]
+            nodes[rows] = self.descend(x, rows, nodes[rows], LEVELS_AT_ONCE)
+        return nodes
 
     def values(self, x: np.ndarray) -> np.ndarray:
         return self.value.take(self.leaves(x), axis=0)
 
+    def _nodes(self) -> np.ndarray:
+        nodes = np.empty(len(self.left), _node_layout(self.value.shape[1]))
+        for name in nodes.dtype.names:
+            nodes[name] = getattr(self, name)
+        return nodes
+
+    def to_bytes(self) -> bytes:
+        return self._nodes().tobytes()
+
+    @classmethod
+    def from_bytes(cls, content: bytes, n_outputs: int, depth: int) -> "Tree":
+        nodes = np.frombuffer(content, _node_layout(n_outputs))
+        return cls(*(nodes[name].copy() for name in nodes.dtype.names), depth)
+
+    def grafted(self, branches: Mapping[int, "Tree"]) -> "Tree":
+        """The tree with some of its leaves replaced by whole trees. Its ``depth`` is then an upper bound."""
+        parts, n_nodes = [self._nodes()], len(self.left)
+        for leaf, branch in sorted(branches.items()):
+            nodes = branch._nodes()
+            nodes["left"] = np.where(branch.left == 0, leaf, branch.left + n_nodes - 1)
+            parts[0][leaf] = nodes[0]
+            parts.append(nodes[1:])
+            n_nodes += len(nodes) - 1
+        depth = self.depth + max((branch.depth for branch in branches.values()), default=0)
+        return Tree.from_bytes(np.concatenate(parts).tobytes(), self.value.shape[1], depth)
+
 
 @dataclass
 class Bins:
@@ -64,14 +100,12 @@ class Bins:
     edges: list[np.ndarray]
 
     @classmethod
-    def learn(cls, data: TrainingSet, n_bins: int) -> "Bins":
-        """Bins of about equal frequency. The edges need not be exact, so a uniform sample is enough to place them."""
+    def learn(cls, data: TrainingSet, n_bins: int, columns: Sequence[str] | None = None) -> "Bins":
+        """Bins of about equal frequency for the features or other ``columns``, from a quantile sketch of all rows."""
         if not 2 <= n_bins <= MAX_BINS:
             raise InputError(f"The number of bins must be from 2 to {MAX_BINS}")
         data.require_plain_features()
-        share = literal(SKETCHED_ROWS_PER_BIN * n_bins / data.n_rows)
-        sample = data.rows.where(f"{uniform(quote(data.key), 'bins')} < {share}")
-        cells = sample.selectExpr(f"posexplode({array_of(map(as_double, data.features))}) AS (slot, x)")
+        cells = data.rows.selectExpr(f"posexplode({array_of(map(as_double, columns or data.features))}) AS (slot, x)")
         levels = number_list(np.arange(1, n_bins) / n_bins)
         sketch = f"percentile_approx(x, {levels}, {4 * n_bins})"
         edges = []

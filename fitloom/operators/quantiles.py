@@ -150,9 +150,12 @@ def evenly_spaced_quantiles(df: DataFrame, values: Sequence[str], n_rows: int, c
     return [[column.quantile(Fraction(step, steps)) for step in range(count)] for column in columns]
 
 
-def grouped_median(df: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact median of an expression in each group, however many groups there are and however large."""
-    tallies = aggregate(select(df, *groups, _value=value), [*groups, "_value"], _n="count(*)")
+def grouped_median(df: DataFrame, groups: Sequence[str], value: str, name: str, weight: str = "1") -> DataFrame:
+    """The exact median of an expression in each group, however many groups there are and however large.
+
+    A row counts ``weight`` times.
+    """
+    tallies = aggregate(select(df, *groups, _value=value, _n=weight), [*groups, "_value"], _n="sum(_n)")
     ranked = running_totals(tallies, groups, "_value", ["_n"])
     middle = ranked.where("_n_so_far > (_n_total - 1) DIV 2 AND _n_so_far - _n <= _n_total DIV 2")
     return aggregate(middle, groups, **{name: "min(_value) / 2 + max(_value) / 2"})

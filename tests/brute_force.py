@@ -1,6 +1,7 @@
 """Plain single-machine versions of what the library computes on Spark, written for clarity alone."""
 
 import hashlib
+import heapq
 import math
 from pathlib import Path
 
@@ -216,3 +217,52 @@ def convolve_and_pool(image: np.ndarray, filters: np.ndarray, bias: np.ndarray)
     seen = np.maximum([[image[r : r + 3, c : c + 3].ravel() @ filters + bias[0] for c in spots] for r in spots], 0)
     corners = range(0, len(seen) - 1, 2)
     return np.array([[seen[r : r + 2, c : c + 2].max(axis=(0, 1)) for c in corners] for r in corners])
+
+
+def best_first_purity(x, gradients, weights, l2: float, max_leaves: float, max_depth: float, min_leaf: int) -> float:
+    """The sum of G^2 / (W + l2) over the leaves of a tree that tries every threshold of every feature."""
+    splits = np.array([values <= cut for values in x.T for cut in np.unique(values)[:-1]])
+
+    def purity(rows: np.ndarray):
+        return (rows @ gradients) ** 2 / np.maximum(rows @ weights + l2, 1e-12)
+
+    def examined(rows: np.ndarray, depth: int) -> tuple:
+        left, right = splits & rows, ~splits & rows
+        allowed = (np.minimum(left.sum(axis=1), right.sum(axis=1)) >= min_leaf) & (depth < max_depth)
+        gains = np.where(allowed, purity(left) + purity(right) - purity(rows), 0)
+        return gains.max(), rows, left[gains.argmax()], depth
+
+    leaves = [examined(np.ones(len(x), bool), 0)]
+    while len(leaves) < max_leaves and leaves[-1][0] > 1e-9:
+        _, rows, left, depth = leaves.pop()
+        leaves += [examined(left, depth + 1), examined(rows & ~left, depth + 1)]
+        leaves.sort(key=lambda leaf: leaf[0])
+    return sum(purity(rows) for _, rows, *_ in leaves)
+
+
+def least_absolute_error(x: np.ndarray, y: np.ndarray, max_depth: int, min_leaf: int) -> float:
+    """The summed absolute error of a tree of medians that tries every threshold of every feature."""
+
+    def running_deviations(values: list[float]) -> np.ndarray:
+        lower, upper, balance, found = [], [], 0.0, []
+        for value in values:
+            moved = -heapq.heappushpop(lower, -value)
+            heapq.heappush(upper, moved)
+            balance += 2 * moved - value
+            if len(upper) > len(lower):
+                balance -= 2 * upper[0]
+                heapq.heappush(lower, -heapq.heappop(upper))
+            found.append(balance - lower[0] * (len(lower) - len(upper)))
+        return np.array(found)
+
+    best, goes_left = abs(y - np.median(y)).sum(), None
+    for values in x.T if max_depth else []:
+        order = np.argsort(values)
+        errors = running_deviations(y[order].tolist())[:-1] + running_deviations(y[order[::-1]].tolist())[-2::-1]
+        sizes = np.arange(1, len(y))
+        errors[(np.diff(values[order]) == 0) | (np.minimum(sizes, len(y) - sizes) < min_leaf)] = np.inf
+        if errors.min() < best:
+            best, goes_left = errors.min(), values <= values[order[errors.argmin()]]
+    if goes_left is None:
+        return best
+    return sum(least_absolute_error(x[side], y[side], max_depth - 1, min_leaf) for side in (goes_left, ~goes_left))

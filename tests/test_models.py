@@ -63,10 +63,10 @@ def test_a_polynomial_is_recovered_from_large_raw_values(training):
 
 
 @pytest.mark.parametrize("max_newton_coefficients", [0, 100])
-def test_both_softmax_solvers_reach_the_minimiser(training, monkeypatch, max_newton_coefficients):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_COEFFICIENTS", max_newton_coefficients)
+def test_both_softmax_solvers_reach_the_minimiser(training, max_newton_coefficients):
+    learner = logistic.LogisticRegression(max_newton_coefficients=max_newton_coefficients)
     intercepts, weights = brute.softmax_fit(GROUPS, LABELS, n_steps=3000)
-    found = logistic.LogisticRegression().fit(training(GROUPS, LABELS * 10)).predict(GROUPS)
+    found = learner.fit(training(GROUPS, LABELS * 10)).predict(GROUPS)
     assert_allclose(found, brute.softmax(GROUPS @ weights + intercepts), atol=1e-6 if max_newton_coefficients else 5e-3)
 
 

@@ -5,6 +5,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from fitloom.errors import InputError
+from fitloom.models import blocks
 from fitloom.models.base import TrainingSet
 from fitloom.models.networks import network
 from fitloom.models.networks.supplied import EncoderDecoder, load_matrices
@@ -23,6 +24,7 @@ WEIGHTS = "matrix_name STRING, row_no INT, weights ARRAY<FLOAT>"
     [
         (network.DenseNetwork((5, 4)), 3),
         (network.ConvolutionalNetwork((11, 11, 2), (3, 4), dense_units=5, divisor=1.0), 242),
+        (network.ConvolutionalNetwork((8, 8, 1), (2, 3), (5, 3), dense_units=4, pooled=False, divisor=1.0), 64),
         (network.RecurrentNetwork(7, 3, 4), 5),
         (network.RecurrentNetwork(7, 3, 4, bidirectional=True, dropout=0.3), 5),
         (network.RecurrentNetwork(7, 3, 4, cell="simple"), 5),
@@ -50,10 +52,35 @@ def test_averaged_shards_learn_exclusive_or_from_rows_sorted_by_label(frame, wor
     y = (x.prod(axis=1) > 0) * 1
     by_label = np.argsort(y[:2000])
     data = TrainingSet(frame(x[by_label], y=y[by_label]), ["x0", "x1"], "y", classify=True)
-    model = NeuralNetwork(network.DenseNetwork((16, 8)), learning_rate=0.03, n_steps=100).fit(data)
+    model = NeuralNetwork(network.DenseNetwork((16, 8)), learning_rate=0.03, n_passes=10).fit(data)
     assert (Fitted.load(workspace.save_model(model)).predict(x[2000:]).argmax(axis=1) == y[2000:]).mean() > 0.93
 
 
+def test_a_network_is_the_same_whatever_the_cores_and_partitions(frame, monkeypatch):
+    x = np.random.default_rng(0).normal(size=(900, 2))
+    rows, found = frame(x, y=(x[:, 0] > 0) * 1), []
+    learner = NeuralNetwork(network.DenseNetwork((4,)), 0.03, batch_size=8, n_passes=2, shard_batches=8)
+    for n_cores in (1, 12):
+        monkeypatch.setattr(blocks, "parallelism", lambda _, n_cores=n_cores: n_cores)
+        found.append(learner.fit(TrainingSet(rows.repartition(n_cores), ["x0", "x1"], "y", classify=True)).predict(x))
+    assert_allclose(*found, atol=1e-6)
+
+
+@pytest.mark.parametrize(("n_rows", "n_rounds"), [(30, 1), (3000, 3)])
+def test_a_pass_reads_every_row_once_at_any_size(frame, monkeypatch, n_rows, n_rounds):
+    total, rows_read = blocks.Rounds.total, []
+
+    def counting(*arguments):
+        sums = total(*arguments)
+        rows_read.append(sums[0])
+        return sums
+
+    monkeypatch.setattr(blocks.Rounds, "total", counting)
+    data = TrainingSet(frame(x=np.arange(n_rows), y=np.arange(n_rows) % 2), ["x"], "y", classify=True)
+    NeuralNetwork(network.DenseNetwork((2,)), n_passes=2, shard_batches=1, max_rounds=3).fit(data)
+    assert (len(rows_read), sum(rows_read)) == (2 * n_rounds, 2 * n_rows)
+
+
 @pytest.mark.parametrize(
     "rows",
     [

@@ -7,11 +7,13 @@ from numpy.testing import assert_allclose
 from fitloom.errors import InputError
 from fitloom.models import blocks
 from fitloom.models.base import TrainingSet
+from fitloom.models.trees import forest as forest_module
 from fitloom.models.trees.boosting import AdaBoost, GradientBoosting, HistogramBoosting, NewtonBoosting
 from fitloom.models.trees.forest import DecisionTree, RandomForest
 from fitloom.plans import tuning
 from fitloom.stages import Fitted
 from tests import brute_force as brute
+from tests.brute_force import column
 
 RNG = np.random.default_rng(0)
 X = RNG.integers(12, size=(600, 3)).astype(float)
@@ -31,17 +33,15 @@ def training(frame, monkeypatch):
     return build
 
 
-def best_first_leaves(
-    purity, max_leaves: int, max_depth: int, min_leaf: int = 1, min_split: int = 2, splits=None
-) -> list:
+def best_first_leaves(purity, max_leaves: int, max_depth: int, min_leaf: int = 1, min_split: int = 2, x=X) -> list:
     """Row masks of the leaves, found by trying every split of every leaf at each step."""
-    splits = splits or [(feature, cut) for feature in range(3) for cut in range(11)]
-    leaves = [(np.ones(len(X), bool), 0)]
+    splits = [values <= cut for values in x.T for cut in np.unique(values)[:-1]]
+    leaves = [(np.ones(len(x), bool), 0)]
     while len(leaves) < max_leaves:
         options = [
             (purity(left) + purity(right) - purity(rows), place, [(left, depth + 1), (right, depth + 1)])
             for place, (rows, depth) in enumerate(leaves)
-            for left, right in ((rows & (X[:, f] <= cut), rows & (X[:, f] > cut)) for f, cut in splits)
+            for left, right in ((rows & goes_left, rows & ~goes_left) for goes_left in splits)
             if depth < max_depth and rows.sum() >= min_split and min(left.sum(), right.sum()) >= min_leaf
         ]
         gain, place, children = max(options, key=lambda option: option[0], default=(0, 0, []))
@@ -74,6 +74,60 @@ def test_a_tree_of_three_classes_equals_exhaustive_best_first_growth(training, c
     assert_allclose(tree.predict(X), shares)
 
 
+@pytest.mark.parametrize("branch_rows", [1, 100, 10_000])
+def test_crown_and_branches_together_equal_exhaustive_growth(training, branch_rows):
+    tree = DecisionTree(max_depth=5, min_leaf=6, branch_rows=branch_rows).fit(training(VALUES))
+    leaves = best_first_leaves(lambda rows: -VALUES[rows].var() * rows.sum(), 32, 5, 6)
+    assert_allclose(tree.predict(X), sum(rows * VALUES[rows].mean() for rows in leaves))
+
+
+def test_without_limits_only_equal_rows_share_a_mixed_leaf(training):
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(400, 3))[rng.integers(400, size=600)], rng.integers(3, size=600)
+    equal = (x[:, None] == x).all(axis=2)
+    # Two bins soon leave large nodes that no edge divides.
+    tree = DecisionTree(n_bins=2, branch_rows=20, max_features=1)
+    assert_allclose(tree.fit(training(y, x)).predict(x), equal @ np.eye(3)[y] / equal.sum(axis=1, keepdims=True))
+    assert_allclose(tree.fit(training(y / 7, x)).predict(x), equal @ y / 7 / equal.sum(axis=1), atol=1e-12)
+
+
+def test_classes_are_split_even_where_the_first_split_gains_nothing(training):
+    corners = np.array([[0.0, 0], [0, 1], [1, 0], [1, 1]])
+    assert DecisionTree().fit(training([0, 1, 1, 0], corners)).predict(corners)[:, 1].tolist() == [0, 1, 1, 0]
+
+
+def test_an_absolute_error_tree_equals_exhaustive_growth(training):
+    y = VALUES * np.where(np.arange(600) % 40, 1, 10)
+    tree = DecisionTree(criterion="absolute_error", max_depth=3, min_leaf=5).fit(training(y))
+    leaves = best_first_leaves(lambda rows: -abs(y[rows] - np.median(y[rows])).sum(), 8, 3, 5)
+    assert_allclose(tree.predict(X), sum(rows * np.median(y[rows]) for rows in leaves))
+
+
+@pytest.mark.parametrize("limits", [{"max_leaves": 9}, {"max_depth": 3, "branch_rows": 70}])
+def test_large_leaves_predict_exact_medians_too(training, limits):
+    (tree,) = DecisionTree(criterion="absolute_error", **limits).fit(training(VALUES)).trees
+    leaves = tree.leaves(X)
+    assert_allclose(tree.values(X)[:, 0], [np.median(VALUES[leaves == leaf]) for leaf in leaves])
+
+
+def test_typos_steer_an_absolute_error_forest_less(training):
+    data = training(VALUES * np.where(np.arange(600) % 20, 1, 100))
+    robust, usual = (RandomForest(4, name, min_leaf=8).fit(data) for name in ("absolute_error", "squared_error"))
+    assert abs(robust.predict(X) - VALUES).mean() < abs(usual.predict(X) - VALUES).mean() / 5
+
+
+@pytest.mark.parametrize(("y", "output"), [(CLASSES, "probabilities"), (VALUES, "prediction")])
+def test_a_forest_too_large_to_collect_predicts_the_same(training, frame, workspace, monkeypatch, y, output):
+    learner, data = RandomForest(n_trees=3, branch_rows=200), training(y)
+    whole = learner.fit(data)
+    monkeypatch.setattr(forest_module, "MAX_COLLECTED_BRANCH_BYTES", 0)
+    spread = Fitted.load(workspace.save_model(learner.fit(data)))
+    *found, unusable = column(spread.transform(frame(np.vstack([X, [np.nan, 0, 0]]))), output)
+    assert not spread.scores_batches and unusable is None
+    assert_allclose(found, whole.predict(X))
+    assert_allclose(spread.importances, whole.importances)
+
+
 def test_degenerate_rows_give_a_single_leaf(training):
     assert DecisionTree().fit(training([1.0, 3.0], np.ones((2, 1)))).predict(np.zeros((1, 1))) == [2.0]
     assert RandomForest(n_trees=3).fit(training([4, 4, 4])).predict(X[:1]).tolist() == [[1.0]]
@@ -104,16 +158,24 @@ def test_shared_forests_score_exactly_like_separate_ones(training, monkeypatch):
     assert_allclose(shared, tuning.cross_validate(grid, data))
 
 
-@pytest.mark.parametrize("all_thresholds", [True, False])
-def test_each_boosted_tree_takes_exact_newton_steps_over_all_rows(training, all_thresholds):
-    model = NewtonBoosting(n_stages=6, max_depth=2, all_thresholds=all_thresholds).fit(training(BINARY))
-    scores = np.full(len(X), np.log(BINARY.mean() / (1 - BINARY.mean())))
+@pytest.mark.parametrize("kind", [GradientBoosting, HistogramBoosting, NewtonBoosting])
+def test_every_boosted_tree_equals_exhaustive_best_first_growth_over_twelve_useful_features(frame, kind):
+    rng, learner = np.random.default_rng(2), kind(n_stages=7)
+    x = rng.integers(25, size=(1500, 12))
+    y = (np.sin(x / 4).sum(axis=1) + rng.normal(size=len(x)) > 0) * 1
+    rows = frame(x, y=y)
+    model = learner.fit(TrainingSet(rows, rows.columns[1:-1], "y", classify=True))
+    scores = np.full(len(x), np.log(y.mean() / (1 - y.mean())))
     for tree in model.total.trees:
-        g, h = brute.sigmoid(scores) - BINARY, brute.sigmoid(scores) * brute.sigmoid(-scores)
-        used = None if all_thresholds else list(zip(tree.feature[~tree.is_leaf], tree.threshold[~tree.is_leaf]))
-        leaves = best_first_leaves(lambda rows, g=g, h=h: g[rows].sum() ** 2 / (h[rows].sum() + 1), 4, 2, splits=used)
-        scores = scores - 0.3 * sum(rows * g[rows].sum() / (h[rows].sum() + 1) for rows in leaves)
-    assert_allclose(model.predict(X)[:, 1], brute.sigmoid(scores))
+        g, h = brute.sigmoid(scores) - y, brute.sigmoid(scores) * brute.sigmoid(-scores)
+        weights, l2 = (h, learner.l2) if learner.second_order else (np.ones(len(x)), 0)
+        limits = learner.max_leaves or np.inf, learner.max_depth or np.inf, learner.min_leaf
+        leaves = tree.leaves(x.astype(float))
+        same_leaf = leaves == np.unique(leaves)[:, None]
+        purity = ((same_leaf @ g) ** 2 / (same_leaf @ weights + l2)).sum()
+        assert purity == pytest.approx(brute.best_first_purity(x, g, weights, l2, *limits), rel=1e-9)
+        scores = scores - learner.learning_rate * (same_leaf @ g / (same_leaf @ h + learner.l2)) @ same_leaf
+    assert_allclose(model.predict(x.astype(float))[:, 1], brute.sigmoid(scores))
 
 
 def test_adaboost_equals_explicit_reweighting(training):
