@@ -2,7 +2,8 @@
 
 The rows of one grid cell are all neighbours. A cell with enough rows is dense: its rows are core rows of one
 cluster, and nothing more is computed for them. Only the few rows of each sparse cell look for their neighbours.
-The denser the data, the less work there is per row.
+The denser the data, the less work there is per row. With more than three columns, ``tiled_density`` finds the same
+clusters without a grid.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from fitloom.cluster import checkpoint, counted_checkpoint, together
 from fitloom.clustering.cell_grid import CellGrid
+from fitloom.clustering.tiled_density import TiledDensity
 from fitloom.errors import InputError
-from fitloom.functions.sql import aggregate, select
+from fitloom.functions.sql import aggregate, array_of, as_double, assign, quote, select
 from fitloom.operators.components import connected_components
 from fitloom.operators.joins import look_up
 from fitloom.operators.neighbours import as_points
@@ -23,24 +25,17 @@ from fitloom.operators.validation import require_complete
 from fitloom.stages import ROW_KEY
 
 NOISE = -1
+MAX_GRID_AXES = 3
 
 
-class DensityScan:
-    """Rows within ``radius`` of each other are neighbours; a core row has ``min_neighbours``, itself included."""
+class GridDensity:
+    """Labels rows of ``id`` and ``point`` by their cell where that is dense, and by their id elsewhere."""
 
-    def __init__(
-        self, df: DataFrame, columns: Sequence[str], radius: float = 0.5, min_neighbours: int = 5, key: str = ROW_KEY
-    ):
-        if radius <= 0 or min_neighbours < 1:
-            raise InputError("The radius and the number of neighbours must be positive")
-        require_complete(df, columns)
-        self._df = df
-        self._key = key
+    def __init__(self, points: DataFrame, width: int, radius: float, min_neighbours: int):
         self._min_neighbours = min_neighbours
-        self._grid = grid = CellGrid(len(columns), float(radius))
+        self._grid = grid = CellGrid(width, radius)
 
-        coordinates = {x: f"point[{axis}]" for axis, x in enumerate(grid.axes)}
-        located = grid.locate(select(as_points(df, columns, key), "id", **coordinates))
+        located = grid.locate(select(points, "id", **{x: f"point[{axis}]" for axis, x in enumerate(grid.axes)}))
         cells = checkpoint(grid.cells_of(located).selectExpr("*", f"n >= {min_neighbours} AS is_dense"))
         self._n_cells, self._n_sparse = cells.selectExpr("count(*)", "coalesce(sum(IF(is_dense, 0, n)), 0)").first()
         names = select(cells, *grid.places, "cell", "is_dense")
@@ -73,7 +68,7 @@ class DensityScan:
 
     def _components(self) -> DataFrame:
         """Connect cells by the links that are known, then examine only the dense pairs that are still apart."""
-        attached, pairs = together(self._df.sparkSession, lambda: self._attached, self._dense_pairs)
+        attached, pairs = together(self._rows.sparkSession, lambda: self._attached, self._dense_pairs)
         sparse_links = attached.where("is_core").selectExpr("cell AS a", "explode(core_cells) AS b")
         known = checkpoint(connected_components(append_rows(sparse_links, pairs.where("is_linked"))))
         doubtful = pairs.where("NOT is_linked").select("a", "b")
@@ -85,32 +80,54 @@ class DensityScan:
         more_links = self._grid.holding_neighbours(doubtful, n_doubtful, self._dense_rows)
         return checkpoint(connected_components(append_rows(select(known, a="node", b="component"), more_links)))
 
-    def _onto_rows(self, labels: DataFrame, how: str) -> DataFrame:
-        return self._df.join(labels.withColumnRenamed("id", self._key), self._key, how)
+    def _clusters_of_cells(self) -> DataFrame:
+        components = self._components()
+        cores = append_rows(select(self._dense_cells, "cell", id="cell"), self._attached.where("is_core"))
+        first_cores = aggregate(cores, ["cell"], id="min(id)")
+        cores = checkpoint(self._with_component(first_cores, components, "cell", "component"))
+        numbers = number_rows(aggregate(cores, ["component"], first="min(id)"), ["first"], "cluster_id")
+        return look_up(cores, numbers.rows, ["component"], numbers.sizes[0]).select("cell", "cluster_id")
+
+    def label(self, rows: DataFrame, clusters: bool) -> DataFrame:
+        """Add ``_core`` and ``_cluster`` to rows with an ``_id`` and a ``_point``; both are null for noise."""
+        if clusters:
+            of_cell = self._clusters_of_cells()
+            claims = select(self._attached, "id", "is_core", cell="explode(IF(is_core, array(cell), core_cells))")
+            claims = look_up(claims, of_cell, ["cell"], self._n_cells)
+            sparse = aggregate(claims, ["id", "is_core"], cluster_id="min(cluster_id)")
+            dense = self._dense_cells.join(of_cell, "cell")
+        else:
+            sparse, dense = (assign(part, {"cluster_id": "0L"}) for part in (self._attached, self._dense_cells))
+        places = {f"_{at}": f"rint(_point[{axis}] / {self._grid.side()})" for axis, at in enumerate(self._grid.places)}
+        dense = select(dense, **{f"_{at}": at for at in self._grid.places}, _of_cell="cluster_id")
+        rows = look_up(assign(rows, places), dense, list(places), self._n_cells)
+        rows = look_up(rows, select(sparse, _id="id", _core="is_core", _cluster="cluster_id"), ["_id"], self._n_sparse)
+        return assign(rows, {"_core": "nvl2(_of_cell, true, _core)", "_cluster": "coalesce(_of_cell, _cluster)"})
+
+
+class DensityScan:
+    """Rows within ``radius`` of each other are neighbours; a core row has ``min_neighbours``, itself included."""
+
+    def __init__(
+        self, df: DataFrame, columns: Sequence[str], radius: float = 0.5, min_neighbours: int = 5, key: str = ROW_KEY
+    ):
+        if radius <= 0 or min_neighbours < 1:
+            raise InputError("The radius and the number of neighbours must be positive")
+        require_complete(df, columns)
+        search = GridDensity if len(columns) <= MAX_GRID_AXES else TiledDensity
+        self._search = search(as_points(df, columns, key), len(columns), float(radius), min_neighbours)
+        self._columns = df.columns
+        self._rows = assign(df, {"_id": f"CAST({quote(key)} AS BIGINT)", "_point": array_of(map(as_double, columns))})
 
     def without_noise(self) -> DataFrame:
         """The core rows and their neighbours, with ``is_core``."""
-        kept = append_rows(select(self._dense_rows, "id", is_core="true"), self._attached.select("id", "is_core"))
-        return select(self._onto_rows(kept, "inner"), *self._df.columns, "is_core")
+        labelled = self._search.label(self._rows, clusters=False)
+        return select(labelled.where("_core IS NOT NULL"), *self._columns, is_core="_core")
 
     def clusters(self) -> DataFrame:
         """All rows with ``cluster_id`` and ``is_core``.
 
         Clusters are numbered by their smallest core key. Other rows take their lowest neighbouring cluster, or -1.
         """
-        components = self._components()
-        cores = append_rows(select(self._dense_cells, "cell", id="cell"), self._attached.where("is_core"))
-        first_cores = aggregate(cores, ["cell"], id="min(id)")
-        cores = checkpoint(self._with_component(first_cores, components, "cell", "component"))
-        numbers = number_rows(aggregate(cores, ["component"], first="min(id)"), ["first"], "cluster_id")
-        of_cell = look_up(cores, numbers.rows, ["component"], numbers.sizes[0]).select("cell", "cluster_id")
-
-        claims = append_rows(
-            select(self._dense_rows, "id", "cell", is_core="true"),
-            select(self._attached, "id", "is_core", cell="explode(IF(is_core, array(cell), core_cells))"),
-        )
-        labels = look_up(claims, of_cell, ["cell"], self._n_cells)
-        labelled = self._onto_rows(aggregate(labels, ["id"], _id="min(cluster_id)", _core="max(is_core)"), "left")
-        return select(
-            labelled, *self._df.columns, cluster_id=f"coalesce(_id, {NOISE})", is_core="coalesce(_core, false)"
-        )
+        labelled = self._search.label(self._rows, clusters=True)
+        return select(labelled, *self._columns, cluster_id=f"coalesce(_cluster, {NOISE})", is_core="_core IS TRUE")

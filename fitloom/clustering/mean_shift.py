@@ -10,22 +10,18 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fitloom.cluster import parallelism
 from fitloom.clustering.centres import DISTANCES_PER_CHUNK, Centres
 from fitloom.clustering.summary import GridSummary, grid_summary
 from fitloom.errors import ConvergenceWarning, InputError
-from fitloom.functions.arrays import chunks, matrix_function, squared_distances, to_lists, to_matrix, vector_of
+from fitloom.functions.arrays import chunks, matrix_function, squared_distances
 from fitloom.functions.sql import aggregate, array_of, as_double, literal, select
 from fitloom.models.blocks import Block, Blocks, unlabelled_blocks
-from fitloom.operators.rows import sample_without_replacement
 from fitloom.sources.tables import collect_at_most
 from fitloom.stages import ROW_KEY, Step
 
-SUMMARY_CELLS = 8192
-BANDWIDTH_SAMPLE_ROWS = 8000
 MAX_PEAKS = 50_000
 MAX_MOVES = 300
 # A climb has arrived when it moves less than this share of the bandwidth.
@@ -83,43 +79,50 @@ def _strongest_apart(peaks: np.ndarray, counts: np.ndarray, bandwidth: float) ->
 
 @dataclass(eq=False)
 class MeanShift(Step):
-    """Without a ``bandwidth``, use the rows' mean distance to the neighbour at the ``quantile`` of all rows."""
+    """Without a ``bandwidth``, use the rows' mean distance to the neighbour at the ``quantile`` of all rows.
+
+    Every row's distance is taken against a weighted summary of all rows in up to ``summary_cells`` grid cells.
+    """
 
     columns: Sequence[str]
     bandwidth: float | None = None
     quantile: float = 0.3
-    seed: int = 0
+    summary_cells: int = 4096
     key: str = ROW_KEY
 
     def _fit(self, dataset: DataFrame) -> MeanShiftModel:
-        summary = grid_summary(dataset, self.columns, SUMMARY_CELLS)
+        summary = grid_summary(dataset, self.columns, self.summary_cells)
         n_rows = round(summary.weights.sum())
-        bandwidth = self._estimate_bandwidth(dataset, n_rows) if self.bandwidth is None else float(self.bandwidth)
+        bandwidth = self._estimate_bandwidth(dataset, summary) if self.bandwidth is None else float(self.bandwidth)
         if len(summary.points) == 1 and bandwidth >= 0:
             return MeanShiftModel(list(self.columns), summary.points, bandwidth)
         if bandwidth <= summary.unit:
             raise InputError("The bandwidth must be positive; give one for a table of few distinct rows")
+        if bandwidth < summary.side:
+            raise InputError(f"The bandwidth is below the summary's cell size {summary.side:.3g}; allow more cells")
 
         starts = self._rough_peaks(dataset, summary, bandwidth)
         with unlabelled_blocks(dataset, self.columns, self.key, n_rows) as blocks:
             peaks, counts = _climb(starts, partial(_window_sums_of_all_rows, blocks, bandwidth), ARRIVED * bandwidth)
         return MeanShiftModel(list(self.columns), _strongest_apart(peaks, counts, bandwidth), bandwidth)
 
-    def _estimate_bandwidth(self, df: DataFrame, n_rows: int) -> float:
-        """A quantile of distances is the same in a uniform sample, whose size alone sets the error (under 1%)."""
-        drawn = sample_without_replacement(df, BANDWIDTH_SAMPLE_ROWS, self.seed, self.key, n_rows)
-        sample = to_matrix(drawn.selectExpr(vector_of(df, self.columns)).toArrow().column(0))
-        place = max(int(len(sample) * self.quantile), 1) - 1
+    def _estimate_bandwidth(self, df: DataFrame, summary: GridSummary) -> float:
+        place = max(int(round(summary.weights.sum()) * self.quantile), 1)
+
+        def reach_of(x: np.ndarray) -> np.ndarray:
+            squares, rows = squared_distances(x, summary.points), np.arange(len(x))
+            nearest_first = squares.argsort(axis=1)
+            n_short = (summary.weights[nearest_first].cumsum(axis=1) < place).sum(axis=1)
+            return np.sqrt(squares[rows, nearest_first[rows, n_short]])
 
         def reach(x: np.ndarray) -> np.ndarray:
-            tables = (squared_distances(x[rows], sample) for rows in chunks(len(x), DISTANCES_PER_CHUNK // len(sample)))
-            squares = [np.sort(table.astype(np.float32))[:, place].astype(float) for table in tables]
-            return np.sqrt(np.concatenate(squares))
+            parts = chunks(len(x), DISTANCES_PER_CHUNK // len(summary.points))
+            return np.concatenate([reach_of(x[rows]) for rows in parts])
 
-        spark = df.sparkSession
-        probes = spark.createDataFrame(pa.table({"point": to_lists(sample)})).repartition(min(parallelism(spark), 32))
-        reaches = probes.withColumn("reach", matrix_function(reach, "point", "double"))
-        return reaches.selectExpr("avg(reach)").first()[0]
+        points = aggregate(select(df, point=array_of(map(as_double, self.columns))), ["point"], n="count(*)")
+        spread = points.repartition(parallelism(df.sparkSession))
+        reaches = spread.withColumn("reach", matrix_function(reach, "point", "double"))
+        return reaches.selectExpr("sum(n * reach) / sum(n)").first()[0]
 
     def _rough_peaks(self, df: DataFrame, summary: GridSummary, bandwidth: float) -> np.ndarray:
         def cell_means(points: DataFrame, side: float) -> DataFrame:
@@ -132,9 +135,7 @@ class MeanShift(Step):
             return _climb(starts, on_summary, ARRIVED_ON_SUMMARY * bandwidth)[0]
 
         starts = cell_means(select(df, point=array_of(map(as_double, self.columns))), bandwidth / 2)
-        if summary.side <= bandwidth:
-            spread = starts.repartition(parallelism(df.sparkSession))
-            ends = spread.withColumn("point", matrix_function(climb, "point", "array<double>"))
-            starts = cell_means(ends, bandwidth / 16)
-        found = collect_at_most(starts, MAX_PEAKS, "possible density peaks; use a wider bandwidth")
+        spread = starts.repartition(parallelism(df.sparkSession))
+        ends = cell_means(spread.withColumn("point", matrix_function(climb, "point", "array<double>")), bandwidth / 16)
+        found = collect_at_most(ends, MAX_PEAKS, "possible density peaks; use a wider bandwidth")
         return np.array(sorted(row.point for row in found))

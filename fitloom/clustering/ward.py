@@ -1,11 +1,12 @@
 """Hierarchical clustering with Ward linkage (Ward, 1963), merged tile by tile.
 
 The cheapest merges are local, so each tile of space makes its own and hands on far fewer clusters. These are
-tiled afresh, with other borders, until one tile holds them all. A table that fits one tile gets the exact
-result; otherwise a few early merges across borders are missed, which costs a little compactness.
+tiled afresh, with other borders, until no tile has anything left to merge; pairs that are then still too close,
+across borders, are merged last. A few early merges across borders are missed, which costs a little compactness.
 """
 
 import math
+import warnings
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -15,19 +16,16 @@ from pyspark.sql import DataFrame
 
 from fitloom.cluster import checkpoint, counted_checkpoint
 from fitloom.clustering.summary import sums_by
-from fitloom.errors import InputError
+from fitloom.errors import ConvergenceWarning, InputError
 from fitloom.functions.arrays import chunks, squared_distances, to_lists, to_matrix, to_vector
 from fitloom.functions.sql import aggregate, array_of, as_double, assign, literal, select
 from fitloom.operators.components import smallest_connected
 from fitloom.operators.joins import look_up
-from fitloom.operators.neighbours import Tiling, as_points, pairs_within
+from fitloom.operators.neighbours import Nearby, Tiling, as_points, search_within
 from fitloom.operators.ranking import number_rows
 from fitloom.operators.validation import require_complete
 from fitloom.stages import ROW_KEY
 
-TILE_CLUSTERS = 2048
-LAST_TILE_CLUSTERS = 4096
-MAX_REQUESTED_CLUSTERS = 1024
 SHRINKAGE = 16
 STALLED_SHARE = 0.9
 _STEP_SCHEMA = "id BIGINT, parent BIGINT, size DOUBLE, point ARRAY<DOUBLE>"
@@ -92,20 +90,25 @@ def _merge_within_tiles(clusters: DataFrame, tiling: Tiling, merge_tile: Callabl
     return tiling.assign(clusters).repartition(n_tasks, "tile").groupBy("tile").applyInArrow(merge, _STEP_SCHEMA)
 
 
-def _close_pairs(clusters: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The ids ``low`` and ``high`` and the Ward distance ``cost`` of all clusters closer than the threshold."""
-    # The smaller of two such clusters, of size a, finds the other within threshold / sqrt(a).
-    askers = assign(clusters, {"radius": f"{literal(threshold)} / sqrt(size)"})
-    pairs = pairs_within(clusters, askers, width).where("id != other")
-    sized = pairs.join(select(clusters, "id", a="size"), "id").join(select(clusters, other="id", b="size"), "other")
-    cost = "distance * sqrt(2 * a * b / (a + b))"
-    costs = select(sized, low="least(id, other)", high="greatest(id, other)", cost=cost)
-    return costs.where(f"cost < {literal(threshold)}")
+def _best_offers(own: pa.Table, asking: pa.Table, nearby: Nearby) -> pa.Table:
+    """For each visitor, the nearest ``other`` cluster of a tile that comes after it by size and id."""
+    ids, sizes, our_ids, our_sizes = (to_vector(side[name]) for side in (own, asking) for name in ("id", "size"))
+    lowest, partners = np.full(len(asking), np.inf), our_ids.copy()
+    for rows, others, distances in nearby:
+        ours, theirs = our_sizes[rows, None], sizes[others]
+        comes_after = (theirs > ours) | (theirs == ours) & (ids[others] > our_ids[rows, None])
+        costs = np.where(comes_after, distances * np.sqrt(2 * ours * theirs / (ours + theirs)), np.inf)
+        partners[rows] = np.where(costs.min(axis=1) < lowest[rows], ids[others[costs.argmin(axis=1)]], partners[rows])
+        lowest[rows] = np.minimum(lowest[rows], costs.min(axis=1))
+    return pa.table({"low": np.minimum(our_ids, partners), "high": np.maximum(our_ids, partners), "cost": lowest})
 
 
 def _merge_across_tiles(clusters: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Merge the clusters that are each other's nearest below the threshold, wherever they lie."""
-    offers = assign(_close_pairs(clusters, width, threshold), {"member": "explode(array(low, high))"})
+    """Merge the clusters that are each other's best offer below the threshold, wherever they lie."""
+    # The smaller of two such clusters, of size a, finds the other within threshold / sqrt(a).
+    askers = assign(clusters, {"radius": f"{literal(threshold)} / sqrt(size)"})
+    offers = search_within(clusters, askers, width, _best_offers, "low BIGINT, high BIGINT, cost DOUBLE")
+    offers = assign(offers.where(f"cost < {literal(threshold)}"), {"member": "explode(array(low, high))"})
     choices = aggregate(offers, ["member"], best="min(struct(cost, low, high))").select("best.low", "best.high")
     mutual = select(aggregate(choices, ["low", "high"], n="count(*)").where("n = 2"), "low", id="high")
     members = select(clusters.join(mutual, "id", "left"), "id", "size", "point", parent="coalesce(low, id)")
@@ -131,21 +134,21 @@ class _Hierarchy:
         self._steps.append((step.select("id", "parent"), self._count))
         return self._count / max(before, 1)
 
-    def _take_tile_by_tile(self, tile_clusters: int, merge_tile: Callable) -> float:
-        tiling = Tiling.learn(self._clusters, self._count, self._width, tile_clusters, seed=len(self._steps))
-        return self._take(_merge_within_tiles(self._clusters, tiling, merge_tile))
-
-    def merge(self, threshold: float, at_least: int) -> None:
-        while self._count > LAST_TILE_CLUSTERS:
-            shrinkage = min(2 * self._count / LAST_TILE_CLUSTERS, SHRINKAGE)
-            if self._take_tile_by_tile(TILE_CLUSTERS, partial(_merge_tile, threshold, shrinkage, 1)) > STALLED_SHARE:
-                break
-        if self._count <= LAST_TILE_CLUSTERS:
-            self._take_tile_by_tile(LAST_TILE_CLUSTERS, partial(_merge_tile, threshold, math.inf, at_least))
-            return
+    def merge(self, threshold: float, at_least: int, tile_clusters: int, max_rounds: int) -> None:
+        """Tiles leave their larger merges for later, when the clusters concerned may share one tile."""
         share_left = 0.0
-        while share_left < 1:
-            share_left = self._take(_merge_across_tiles(self._clusters, self._width, threshold))
+        while share_left <= STALLED_SHARE or threshold == math.inf:
+            tiling = Tiling.learn(self._clusters, self._count, self._width, tile_clusters, seed=len(self._steps))
+            has_borders = self._count > tile_clusters
+            limits = (min(2 * self._count / tile_clusters, SHRINKAGE), 1) if has_borders else (math.inf, at_least)
+            merge_tile = partial(_merge_tile, threshold, *limits)
+            share_left = self._take(_merge_within_tiles(self._clusters, tiling, merge_tile))
+            if not has_borders:
+                return
+        for _ in range(max_rounds):
+            if self._take(_merge_across_tiles(self._clusters, self._width, threshold)) == 1:
+                return
+        warnings.warn("Some Ward clusters are still closer than the threshold", ConvergenceWarning, stacklevel=3)
 
     def labelled_sites(self) -> DataFrame:
         """Each distinct ``point`` with its ``cluster_id``, handed down from the last step to the first."""
@@ -161,15 +164,21 @@ def ward_clusters(
     threshold: float | None = None,
     n_clusters: int | None = None,
     key: str = ROW_KEY,
+    tile_clusters: int = 1024,
+    max_rounds: int = 100,
 ) -> DataFrame:
-    """Add ``cluster_id``, numbered by smallest key. Merging stops at a Ward distance or at a number of clusters."""
+    """Add ``cluster_id``, numbered by smallest key. Merging stops at a Ward distance or at a number of clusters.
+
+    A task merges about ``tile_clusters`` clusters exactly, so larger tiles come nearer to the exact result. Merges
+    across borders take at most ``max_rounds`` rounds; a warning tells if those were too few.
+    """
     if (threshold is None) == (n_clusters is None):
         raise InputError("Give either a distance threshold or a number of clusters")
-    if n_clusters is not None and not 1 <= n_clusters <= MAX_REQUESTED_CLUSTERS:
-        raise InputError(f"Ask for 1 to {MAX_REQUESTED_CLUSTERS} clusters, or give a threshold")
+    if n_clusters is not None and not 1 <= n_clusters <= tile_clusters // 2:
+        raise InputError(f"Ask for 1 to {tile_clusters // 2} clusters, or for larger tiles, or give a threshold")
     require_complete(df, columns)
     hierarchy = _Hierarchy(as_points(df, columns, key), len(columns))
-    hierarchy.merge(math.inf if threshold is None else float(threshold), n_clusters or 1)
+    hierarchy.merge(math.inf if threshold is None else float(threshold), n_clusters or 1, tile_clusters, max_rounds)
 
     rows = assign(df, {"_point": array_of(map(as_double, columns))})
     sites = hierarchy.labelled_sites().withColumnRenamed("point", "_point")

@@ -66,9 +66,14 @@ def dbscan_clusters(
 
 
 def ward_clusters(
-    spark: SparkSession, data_dir: str, threshold: float = 10.0, n_clusters: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 10.0,
+    n_clusters: int | None = None,
+    tile_clusters: int = 1024,
 ) -> DataFrame:
     """Merge the flowers by Ward linkage up to a distance, or down to ``n_clusters`` if that is given."""
     flowers = load_complete(spark, data_dir, "flowers", FLOWER_MEASUREMENTS)
-    clustered = ward.ward_clusters(flowers, FLOWER_MEASUREMENTS, None if n_clusters else threshold, n_clusters)
+    stop = {"n_clusters": n_clusters} if n_clusters else {"threshold": threshold}
+    clustered = ward.ward_clusters(flowers, FLOWER_MEASUREMENTS, **stop, tile_clusters=tile_clusters)
     return Workspace.fresh(spark, "ward_clusters").save(clustered, "flowers_clustered").select(ROW_KEY, "cluster_id")

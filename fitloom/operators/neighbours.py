@@ -5,7 +5,7 @@ about as many points; a query visits its own tile and then only those that could
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,9 @@ APPROXIMATE_REACH = 0.5
 
 FOUND_TYPE = "ARRAY<STRUCT<rounded: DOUBLE, id: BIGINT, distance: DOUBLE, label: INT>>"
 
+# Bounded pieces of a search: positions of queries, positions of points, and a table of their distances.
+Nearby = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 def as_points(df: DataFrame, columns: Sequence[str], key: str, /, **extra: str) -> DataFrame:
     if not isinstance(df.schema[key].dataType, IntegralType):
@@ -184,7 +187,7 @@ class NeighbourIndex:
         thinned, n_points = counted_checkpoint(ranked.where(f"copy <= {k}").drop("copy"))
         self.k = k
         self._tiling = search_tiling(thinned, n_points, width)
-        self._points = self._tiling.assign(thinned)
+        self._points = checkpoint(self._tiling.assign(thinned))
 
     def nearest(self, queries: DataFrame, metric: str = "euclidean", reach: float = 1.0) -> DataFrame:
         """Each query's ``id`` and its ``neighbours``, ordered by distance rounded to 9 decimals and then by id.
@@ -205,8 +208,18 @@ class NeighbourIndex:
         return aggregate(home.select("id", "found").unionByName(away), ["id"], neighbours=best)
 
 
-def pairs_within(points: DataFrame, queries: DataFrame, width: int) -> DataFrame:
-    """``id``, ``other`` and Euclidean ``distance`` of every query and point within the query's own ``radius``."""
+def search_within(
+    points: DataFrame,
+    queries: DataFrame,
+    width: int,
+    summarise: Callable[[pa.Table, pa.Table, Nearby], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``summarise`` makes of each tile's distinct points, its visiting queries, and the distances between them.
+
+    A Euclidean distance is infinite beyond the query's own ``radius``. Pairs are seen a bounded piece at a time,
+    and never leave their task.
+    """
     n_points, n_queries = together(points.sparkSession, points.count, queries.count)
     tiling = search_tiling(points, n_points, width)
 
@@ -215,10 +228,14 @@ def pairs_within(points: DataFrame, queries: DataFrame, width: int) -> DataFrame
 
     def search(own: pa.Table, asking: pa.Table) -> pa.Table:
         local = LocalSearch(to_matrix(own["point"]), "euclidean")
-        rows, others, distances = local.within(to_matrix(asking["point"]), to_vector(asking["radius"]))
-        return pa.table({"id": asking["id"].take(rows), "other": own["id"].take(others), "distance": distances})
+        asked, radii = to_matrix(asking["point"]), to_vector(asking["radius"])
+        nearby = (
+            (part.start + rows, others, distances)
+            for part in chunks(len(asked), QUERY_CHUNK)
+            for rows, others, distances in local.leaf_tables(asked[part], radii[part])
+        )
+        return summarise(own, asking, nearby)
 
     visits = queries.withColumn("tiles", batch_function(tiles, "struct(point, radius)", "array<int>"))
-    visits = select(visits, id="id", point="point", radius="radius", tile="explode(tiles)")
-    own = tiling.assign(points.select("id", "point"))
-    return tiling.meet(own, visits, n_queries, search, "id BIGINT, other BIGINT, distance DOUBLE")
+    visits = select(visits, **{name: quote(name) for name in queries.columns}, tile="explode(tiles)")
+    return tiling.meet(tiling.assign(points), visits, n_queries, search, schema)

@@ -127,10 +127,18 @@ class LocalSearch:
                 radii[rows] = np.partition(self._distances(queries[rows], leaf), k - 1)[:, k - 1] + TIE_MARGIN
         return radii
 
-    def within(self, queries: np.ndarray, radii: np.ndarray, k: int | None = None, reach: float = 1.0) -> tuple:
+    def leaf_tables(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each leaf, the queries that reach it, its points, and their distances: infinite beyond the radius."""
+        askers, leaves = self._tree.within(queries, radii, self._metric)
+        for leaf, places in members_by_label(leaves):
+            rows = askers[places]
+            distances = self._distances(queries[rows], leaf)
+            yield rows, self._leaves[leaf][0], np.where(distances <= radii[rows, None], distances, np.inf)
+
+    def within(self, queries: np.ndarray, radii: np.ndarray, k: int, reach: float = 1.0) -> tuple:
         """Query positions, point positions and distances of the pairs within each query's radius.
 
-        With ``k``, a radius shrinks as soon as one leaf has that many points nearer. A ``reach`` below 1 skips
+        A radius shrinks as soon as one leaf has ``k`` points nearer. A ``reach`` below 1 skips
         the leaves that only touch the outer part of the radius.
         """
         radii, found = radii.copy(), []
@@ -139,7 +147,7 @@ class LocalSearch:
             rows = askers[places]
             distances = self._distances(queries[rows], leaf)
             inside = distances <= radii[rows, None]
-            crowded = np.flatnonzero(inside.sum(axis=1) > 2 * k) if k else []
+            crowded = np.flatnonzero(inside.sum(axis=1) > 2 * k)
             if len(crowded):
                 radii[rows[crowded]] = np.partition(distances[crowded], k - 1)[:, k - 1] + TIE_MARGIN
                 inside = distances <= radii[rows, None]

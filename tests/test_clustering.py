@@ -7,6 +7,7 @@ from fitloom.clustering.kmeans import KMeans, kmeans_models
 from fitloom.clustering.mean_shift import MeanShift
 from fitloom.clustering.summary import grid_summary
 from fitloom.errors import InputError
+from fitloom.operators import neighbours
 from tests import brute_force as brute
 from tests.brute_force import column
 
@@ -45,6 +46,11 @@ def test_mean_shift_numbers_peaks_by_their_rows(frame, blobs):
     assert len(MeanShift(PLANE).fit(frame([[1.0, 2.0]] * 3)).centres) == 1
 
 
+def test_the_bandwidth_comes_from_all_rows(frame, blobs):
+    x = np.vstack([blobs, blobs[:1].repeat(95, axis=0)])
+    assert MeanShift(PLANE).fit(frame(x)).bandwidth == pytest.approx(np.sort(brute.distances(x, x))[:, 299].mean())
+
+
 def assert_exact_density_clusters(frame, x: np.ndarray, radius: float, min_neighbours: int) -> list[int]:
     rows = frame(x)
     found = sorted(density.DensityScan(rows, rows.columns[1:], radius, min_neighbours).clusters().collect())
@@ -77,6 +83,21 @@ def test_density_clusters_in_other_dimensions(frame, width, radius):
     assert len(set(assert_exact_density_clusters(frame, np.vstack([x, x[:5].repeat(4, axis=0)]), radius, 4))) > 2
 
 
+def test_a_dense_table_of_six_columns_is_clustered_without_a_table_of_pairs(frame, monkeypatch):
+    rng, meet, n_rows = np.random.default_rng(0), neighbours.Tiling.meet, []
+    x = np.vstack([rng.normal(0, 0.3, (900, 6)), rng.normal(3, 0.4, (500, 6)), rng.uniform(-2, 5, (100, 6))])
+
+    def counting(*arguments):
+        found = meet(*arguments)
+        n_rows.append(found.count())
+        return found
+
+    monkeypatch.setattr(neighbours, "MIN_TILE_POINTS", 400)
+    monkeypatch.setattr(neighbours.Tiling, "meet", counting)
+    assert set(assert_exact_density_clusters(frame, x, 1.0, 30)) == {-1, 0, 1}
+    assert max(n_rows) < 6 * len(x) < (brute.distances(x, x) <= 1).sum() / 40
+
+
 def test_rows_without_any_neighbours_are_all_noise(frame):
     assert assert_exact_density_clusters(frame, np.array([[0.0, 0], [5, 5], [1e150, -1e150]]), 0.5, 2) == [-1] * 3
 
@@ -87,12 +108,9 @@ def test_ward_is_exact_within_one_tile(frame, blobs, stop):
     assert column(ward.ward_clusters(frame(x), PLANE, **stop), "cluster_id") == brute.ward_labels(x, **stop)
 
 
-@pytest.mark.parametrize("last_tile", [120, 10])
-def test_ward_stays_close_to_exact_across_many_tiles(frame, blobs, monkeypatch, last_tile):
-    monkeypatch.setattr(ward, "TILE_CLUSTERS", 60)
-    monkeypatch.setattr(ward, "LAST_TILE_CLUSTERS", last_tile)
-    threshold = 2.0 if last_tile > 60 else 0.7
-    labels = column(ward.ward_clusters(frame(blobs), PLANE, threshold), "cluster_id")
+@pytest.mark.parametrize("threshold", [2.0, 0.7])
+def test_ward_stays_close_to_exact_across_many_tiles(frame, blobs, threshold):
+    labels = column(ward.ward_clusters(frame(blobs), PLANE, threshold, tile_clusters=60), "cluster_id")
     brute.assert_good_ward_clusters(blobs, labels, threshold)
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
@@ -49,7 +50,14 @@ def test_pairs_within_each_querys_own_radius(frame, small_tiles):
     x = np.random.default_rng(0).normal(size=(300, 3))
     radii = np.linspace(0, 0.8, 300)
     points = as_points(frame(x, radius=radii), AXES, "row_id", radius="radius")
-    found = sorted([row.id, row.other] for row in neighbours.pairs_within(points, points, 3).collect())
+
+    def list_pairs(own, asking, nearby):
+        ours, theirs = asking["id"].to_numpy(), own["id"].to_numpy()
+        pairs = [[ours[a[n]], theirs[b[m]]] for a, b, apart in nearby for n, m in np.argwhere(np.isfinite(apart))]
+        return pa.table({"pair": pa.array(pairs, pa.list_(pa.int64()))})
+
+    pairs = neighbours.search_within(points, points, 3, list_pairs, "pair ARRAY<BIGINT>")
+    found = sorted(row.pair for row in pairs.collect())
     assert found == np.argwhere(brute.distances(x, x) <= radii[:, None]).tolist()
 
 
