@@ -21,10 +21,11 @@ from fitloom.plans.preparation import PreparationStep, prepare_table
 from fitloom.plans.scoring import score_with_saved
 from fitloom.plans.tracking import record_result
 from fitloom.session import build_session
+from fitloom.sources.table_store import TableStore, ingest_folder
 from fitloom.sources.text_files import read_delimited
-from fitloom.sources.uploads import DecodedUploads, ingest_folder
 from fitloom.sources.workspace import OUTPUT_SETTING, Workspace
 from fitloom.stages import ROW_KEY
+from fitloom.streaming.ingest import ingest_watched_folder
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -53,7 +54,7 @@ def _settings(pairs: Sequence[str]) -> dict:
 def _input_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """An ingested table, CSV files or a Parquet table; with a row key, even if it came without."""
     if options.table:
-        return DecodedUploads.open(spark, options.input).keyed_table(options.table)
+        return TableStore(Workspace(spark, options.input)).keyed_table(options.table)
     is_csv = options.input.rstrip("/").endswith(".csv")
     return with_row_key(
         read_delimited(spark, options.input) if is_csv else spark.read.parquet(options.input), options.key
@@ -69,7 +70,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return ingest_folder(spark, options.input, options.output, options.encoding, options.separator).table_sizes()
+    store = ingest_folder(spark, options.input, options.output, options.encoding, options.separator, options.typed)
+    return store.table_sizes()
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = TableStore(Workspace(spark, options.output), options.typed)
+    ingest_watched_folder(options.input, store, options.interval).awaitTermination()
+    return store.table_sizes()
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -91,7 +99,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _automl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    budget = {"max_models": options.max_models, "max_seconds": options.max_seconds}
+    budget = {"max_models": options.max_models, "max_seconds": options.max_seconds, "stacked": options.stacked}
     table = _input_table(spark, options)
     holdout = Holdout(seed=options.seed, key=options.key)
     return automl(table, options.target, Workspace(spark, options.output), seed=options.seed, holdout=holdout, **budget)
@@ -119,6 +127,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "load CSV files and workbooks into tables", "the folder of uploaded files")
     ingest("--encoding", default="latin-1")
     ingest("--separator", default=",")
+    watch = command("watch", _watch, "load each file once as it arrives; run it again to resume", "the watched folder")
+    watch("--interval", help="look again this often, such as '1 minute', instead of stopping when all is loaded")
+    for add in (ingest, watch):
+        add("--typed", action="store_true", help="type each table by its first file, and set aside what does not fit")
     prepare = command("prepare", _prepare, "take a table through preparation steps; run it again to resume")
     prepare("--step", nargs="+", action="append", required=True, metavar="KIND MODE [NAME=VALUE]")
     prepare("--name", default="table", help="the name that the stages' names start from")
@@ -131,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     search = command("automl", _automl, "rank a budget of models on a raw table")
     search("--max-models", type=int, default=10)
     search("--max-seconds", type=float)
+    search("--stacked", action="store_true", help="also rank a model that learns from all the others")
     score = command("score", _score, "score a table with a saved model")
     score("--model", required=True, help="the folder of the saved model")
     for add in (run, train):

@@ -5,12 +5,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.cluster import parallelism
+from fitloom.cluster import hadoop_path, parallelism
 from fitloom.errors import InputError, require_choice
 from fitloom.functions.sql import select
 from fitloom.operators.imputation import missing_as_null
 from fitloom.operators.validation import parse_names, require_columns
-from fitloom.sources.folders import open_folder
 
 SETTINGS_PREFIX = "spark.fitloom.jdbc."
 ROWS_PER_TRIP = 10_000
@@ -39,10 +38,11 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """The Derby database that ships with Spark, in a folder. It opens no port, so only this process sees it."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        files, location = hadoop_path(spark, folder)
+        if spark.sparkContext.master.partition("[")[0] != "local" or files.getScheme() != "file":
             raise InputError(f"Executors cannot reach an embedded database; set {SETTINGS_PREFIX}url")
-        files, path = open_folder(folder)
-        files.create_dir(path)
+        files.mkdirs(location)
+        path = files.makeQualified(location).toUri().getPath()
         spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{path}/derby.log")
         return cls(spark, f"jdbc:derby:{path}/tables;create=true", max_connections=4)
 

@@ -1,5 +1,6 @@
 """Parquet tables in a data folder, and small tables made from computed values."""
 
+import hashlib
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -41,3 +42,9 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     if len(rows) > limit:
         raise InputError(f"There are more than {limit} {what}")
     return rows
+
+
+def table_identity(df: DataFrame) -> dict[str, str]:
+    """What tells one input from another without reading it: its columns, and a digest of the names of its files."""
+    names = "\n".join(sorted(df.inputFiles()))
+    return {"columns": df.schema.simpleString(), "files": hashlib.sha256(names.encode()).hexdigest()}

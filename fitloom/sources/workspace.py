@@ -1,12 +1,16 @@
 """A folder that holds the named tables and models of one piece of work."""
 
+import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.cluster import concurrently, hadoop_path, shared_folder
+from fitloom.errors import InputError
+from fitloom.sources.tables import small_table
 from fitloom.stages import Fitted
 
 OUTPUT_SETTING = "spark.fitloom.output.dir"
@@ -32,6 +36,11 @@ class Workspace:
         files, location = hadoop_path(self.spark, self.path(name))
         return files.exists(location)
 
+    def has_parts(self, name: str) -> bool:
+        """Whether a folder holds a completely written table."""
+        files, markers = hadoop_path(self.spark, self.path(f"{name}/*/_SUCCESS"))
+        return bool(files.globStatus(markers))
+
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
@@ -51,6 +60,15 @@ class Workspace:
     def load_model(self, name: str = "model") -> Fitted:
         return Fitted.read().session(self.spark).load(self.path(name))
 
+    def claim(self, name: str, request: Mapping) -> None:
+        """Record what ``name`` is to be made from, or refuse if an earlier run made it from something else."""
+        asked = {key: json.dumps(value, default=repr, sort_keys=True) for key, value in request.items()}
+        table = partial(small_table, self.spark, asked.items(), "setting STRING, value STRING")
+        earlier = dict(self.table_once(f"requests/{name}", table).collect())
+        changed = sorted(key for key in asked | earlier if asked.get(key) != earlier.get(key))
+        if changed:
+            raise InputError(f"{self.path(name)} was made with other {', '.join(changed)}; use a new workspace")
+
     def table_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table that an earlier run completed, or else the one built and saved now."""
         return self.load(name) if self._is_complete(name, "_SUCCESS") else self.save(build(), name)
@@ -64,10 +82,10 @@ class Workspace:
         return model
 
     def _is_complete(self, name: str, marker: str) -> bool:
-        """Look for Spark's commit marker. What an interrupted write left behind is kept under another name."""
+        """Look for Spark's commit marker. What an interrupted write left behind is kept under a hidden name."""
         files, location = hadoop_path(self.spark, self.path(name))
         if files.exists(location.suffix(f"/{marker}")):
             return True
         if files.exists(location):
-            files.rename(location, location.suffix(f".interrupted-{uuid.uuid4().hex[:12]}"))
+            files.rename(location, location.getParent().suffix(f"/.interrupted-{uuid.uuid4().hex[:12]}"))
         return False

@@ -6,21 +6,24 @@ from pyspark.sql.streaming import StreamingQuery
 from fitloom.functions.scores import first_maximum
 from fitloom.functions.sql import aggregate, select
 from fitloom.operators.evaluation import is_scored, surprise
-from fitloom.sources.tables import small_table
+from fitloom.sources.keyed_table import KeyedTable
 from fitloom.sources.workspace import Workspace
 from fitloom.streaming.sources import start, state_on_disk
 
 SCORE_SCHEMA = "score_id BIGINT, run_id BIGINT, actual_class INT, probabilities ARRAY<DOUBLE>"
 METRICS_TABLE = "run_metrics"
-_METRICS_SCHEMA = "run_id BIGINT, n_rows BIGINT, n_correct BIGINT, accuracy DOUBLE, log_loss DOUBLE, batch BIGINT"
+_METRICS_SCHEMA = "run_id BIGINT, n_rows BIGINT, n_correct BIGINT, accuracy DOUBLE, log_loss DOUBLE"
+
+
+def metrics_table(workspace: Workspace) -> KeyedTable:
+    """The table with one row per run."""
+    return KeyedTable(workspace, METRICS_TABLE, _METRICS_SCHEMA, "run_id")
 
 
 def monitor_runs(scores: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
-    """Update or insert the metrics of the runs that each batch touches; ``current_metrics`` reads them.
+    """Update or insert the ``metrics_table`` row of each run that a batch touches.
 
-    A copy of a case may come at any time, so the ids are remembered without a watermark, on disk. Each batch
-    appends a new version of its runs' rows. A batch that is repeated after a failure appends the same version
-    again, which changes nothing for a reader.
+    A copy of a case may come at any time, so the ids are remembered without a watermark, on disk.
     """
     cases = select(
         scores.where(is_scored("actual_class", "probabilities")),
@@ -38,20 +41,6 @@ def monitor_runs(scores: DataFrame, workspace: Workspace, interval: str | None =
         accuracy="count_if(is_correct) / count(*)",
         log_loss="IF(min(actual_class) < max(actual_class), avg(loss), NULL)",
     )
-
-    def store(changed: DataFrame, batch: int) -> None:
-        changed.selectExpr("*", f"{batch}L AS batch").write.parquet(workspace.path(METRICS_TABLE), mode="append")
-
-    writer = metrics.writeStream.outputMode("update").foreachBatch(store)
+    writer = metrics.writeStream.outputMode("update").foreachBatch(metrics_table(workspace).upsert)
     with state_on_disk(scores.sparkSession):
         return start(writer, workspace.path("checkpoint"), interval)
-
-
-def current_metrics(workspace: Workspace) -> DataFrame:
-    """The latest version of every run's row."""
-    if workspace.exists(METRICS_TABLE):
-        versions = workspace.spark.read.schema(_METRICS_SCHEMA).parquet(workspace.path(METRICS_TABLE))
-    else:
-        versions = small_table(workspace.spark, [], _METRICS_SCHEMA)
-    latest = aggregate(versions, ["run_id"], latest="max_by(struct(n_rows, n_correct, accuracy, log_loss), batch)")
-    return latest.select("run_id", "latest.*")

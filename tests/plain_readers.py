@@ -29,7 +29,7 @@ def csv_rows(payload: bytes) -> list[list] | None:
     ]
 
 
-def sheet_rows(payload: bytes) -> dict[int, dict] | None:
+def sheet_rows(payload: bytes, read_number=float) -> dict[int, dict] | None:
     try:
         book = zipfile.ZipFile(io.BytesIO(payload))
     except zipfile.BadZipFile:
@@ -44,7 +44,7 @@ def sheet_rows(payload: bytes) -> dict[int, dict] | None:
         value = html.unescape(re.sub("<.*?>", "", body))
         rows.setdefault(int(number), {})[ord(letter) - 65] = (
             None if value in MISSING else value
-        ) if kind else float(value)
+        ) if kind else read_number(value)
     return rows
 
 
@@ -52,6 +52,17 @@ def whole(cell: str | None) -> int | None:
     return int(cell) if cell and re.fullmatch(r" *[+-]?[0-9]+ *", cell) and -(2**63) <= int(cell) < 2**63 else None
 
 
+def number(cell: str | None) -> float | None:
+    is_numeral = cell and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", cell)
+    return float(cell) if is_numeral else None
+
+
+def column_type(cells: list) -> str:
+    if cells and all(whole(cell) is not None for cell in cells):
+        return "BIGINT"
+    return "DOUBLE" if cells and all(cell is None or number(cell) is not None for cell in cells) else "STRING"
+
+
 def uploads(data_dir: str) -> list[tuple[int, str, bytes]]:
     return list(read(data_dir, "uploads")[["file_name", "payload"]].itertuples())
 
@@ -73,3 +84,15 @@ def receipts(data_dir: str) -> list[tuple]:
         else:
             found.append((key, "unreadable" if reader else "unsupported", None, None))
     return found
+
+
+def loaded_records(data_dir: str) -> list[tuple[int, str, dict]]:
+    """The upload id, table name and text cells by header name of every record of every readable file."""
+    found = []
+    for (key, name, payload), (_, status, table_name, _) in zip(uploads(data_dir), receipts(data_dir)):
+        if status == "loaded":
+            is_csv = name.endswith(".csv")
+            rows = map(dict, map(enumerate, csv_rows(payload))) if is_csv else sheet_rows(payload, str).values()
+            header, *records = rows
+            found += [(key, table_name, {name: row.get(place) for place, name in header.items()}) for row in records]
+    return found

@@ -4,15 +4,19 @@ import json
 import zipfile
 from datetime import date
 from math import inf, nan
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fitloom.errors import InputError
 from fitloom.jobs import files
 from fitloom.sources import text_files
 from fitloom.sources.database import Database
+from fitloom.sources.folders import read_folder
 from fitloom.sources.formats import UnreadableFile, csv_records, workbook_records
-from fitloom.sources.uploads import DecodedUploads, ingest_folder
+from fitloom.sources.table_store import TableStore, ingest_folder
+from fitloom.sources.uploads import DecodedUploads
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -20,9 +24,11 @@ SHEET = """
 <row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="inlineStr"><is><t>Age</t></is></c></row><row r="2"/>
 <row r="3"><c r="B3"><v>41.50</v></c></row>
 <row r="7"><c t="inlineStr"><is><r><t> Zo</t></r><r><t>ë</t></r></is></c><c t="s"><v>1</v></c></row>"""
+LONG_ROW = '<row r="8"><c r="A8"><v>1</v></c><c r="C8"><v>99</v></c></row>'
+FILES = "upload_id BIGINT, file_name STRING, payload BINARY"
 
 
-def workbook() -> bytes:
+def workbook(more_rows: str = "") -> bytes:
     """A workbook whose first sheet is stored second."""
     parts = {
         "workbook.xml": (
@@ -34,7 +40,7 @@ def workbook() -> bytes:
         ),
         "strings.xml": f"<sst {MAIN}><si><t>Name</t></si><si><t>N/A</t></si></sst>",
         "sheet1.xml": f"<worksheet {MAIN}><sheetData/></worksheet>",
-        "sheet2.xml": f"<worksheet {MAIN}><sheetData>{SHEET}</sheetData></worksheet>",
+        "sheet2.xml": f"<worksheet {MAIN}><sheetData>{SHEET}{more_rows}</sheetData></worksheet>",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -43,7 +49,7 @@ def workbook() -> bytes:
     return content.getvalue()
 
 
-# The people are made up, and the last five files are broken on purpose.
+# The people are made up, and the last six files are broken on purpose.
 UPLOADS = {
     "desk 1/Income.csv": 'Name,Age,Income($)\r\n"Ørn, ""A""\r\nB", +7 ,NA\r\n\r\nback\\,?\r\n'.encode("latin-1"),
     "desk 1/old/income.csv": b"Income($),Name\n5, \n",
@@ -54,6 +60,7 @@ UPLOADS = {
     "blank.csv": b"\n\r\n",
     "desk 2/Income.csv": b'Name,Age\nfine,1\n"never closed,2\n',
     "long.csv": b"a,b\n1,2\n1,2,3\n",
+    "long.xlsx": workbook(LONG_ROW),
     "cut.xlsx": workbook()[:200],
 }
 
@@ -88,7 +95,7 @@ def test_workbook_cells_keep_their_places():
 
 
 def test_every_file_is_accounted_for_and_tables_grow_by_column_name(spark, inbox, workspace):
-    stored = ingest_folder(spark, inbox, workspace.path("tables"))
+    stored = ingest_folder(spark, inbox, workspace.root)
     receipts = {row.file_name: (row.status, row.table_name, row.n_rows) for row in stored.receipts.collect()}
     assert [receipts[name] for name in UPLOADS] == [
         ("loaded", "income_table", 2),
@@ -96,39 +103,78 @@ def test_every_file_is_accounted_for_and_tables_grow_by_column_name(spark, inbox
         ("loaded", "income_table", 2),
         ("loaded", "_Notes.v2_table", 0),
         ("unsupported", None, None),
-        *[("unreadable", None, None)] * 5,
+        *[("unreadable", None, None)] * 6,
     ]
-    assert set(stored.table("income_table").select("Name", "Age", "`Income($)`").collect()) == {
+    incomes = spark.read.parquet(workspace.path("tables/income_table"))
+    assert set(incomes.select("Name", "Age", "`Income($)`").collect()) == {
         ('Ørn, "A"\r\nB', " +7 ", None),
         ("back\\", "?", None),
-        (" ", None, 5.0),
+        (" ", None, "5"),
         (None, "41.50", None),
         (" Zoë", None, None),
     }
-    again = ingest_folder(spark, inbox, workspace.path("tables"))
+    again = ingest_folder(spark, inbox, workspace.root)
     assert sorted(again.table_sizes().collect()) == [("_Notes.v2_table", 2, 0), ("income_table", 6, 10)]
     assert sorted(row.row_id for row in again.keyed_table("income_table").collect()) == list(range(10))
 
 
+def test_a_folder_is_read_whole_through_any_file_system_of_the_session(spark, tmp_path):
+    names = ["a b+%41é.csv", "sub/.dot.csv", "sub/_deep/er/x.csv", "_k=v/_y", "_k=v/z", "sub/empty", "_empty"]
+    contents = {name: b"" if "empty" in name else name.encode() for name in names}
+    for name, content in (contents | {"upload_id=7/d%2FHomes.csv": b"7"}).items():
+        (tmp_path / "in [1]" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in [1]" / name).write_bytes(content)
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.uploads.link./box", tmp_path.as_uri())
+    found = read_folder(spark, "viewfs://uploads/box/in [1]/").orderBy("upload_id").collect()
+    assert found[0] == (7, "d/Homes.csv", b"7") and sorted(row[1:] for row in found[1:]) == sorted(contents.items())
+
+
+def test_repeated_and_new_header_names_each_get_a_column(table, workspace):
+    store = TableStore(workspace)
+    store.load(DecodedUploads.of(table(FILES, [(1, "t.csv", b"a,a,A,\n007,2,3,4\n")])))
+    store.load(DecodedUploads.of(table(FILES, [(2, "t.csv", b"new,A\n5,6\n")])))
+    assert sorted(store.table("t_table").select("a", "`a.1`", "A_", "_", "new").collect(), key=str) == [
+        ("007", "2", "3", "4", None),
+        (None, None, "6", None, "5"),
+    ]
+
+
+def test_a_typed_table_sets_aside_what_its_first_upload_does_not_allow(table, workspace):
+    store = TableStore(workspace, typed=True)
+    early = [(1, "t.csv", b"other\n"), (2, "t.csv", b"n,x,s\n 1 ,2.5,a\n"), (3, "t.csv", b"x,n\n1,1.5\n7,\n")]
+    store.load(DecodedUploads.of(table(FILES, early)))
+    store.load(DecodedUploads.of(table(FILES, [(0, "t.csv", b"s,extra,x\n9,,\nb,c,\n,,1e999\n")])))
+    parts = Path(workspace.path("tables/t_table")).rglob("*.parquet")
+    stored = [tuple(row.values()) for part in parts for row in pq.ParquetFile(part).read(["n", "x", "s"]).to_pylist()]
+    assert sorted(stored, key=str) == [(1, 2.5, "a"), (None, 7.0, None), (None, None, "9")]
+    assert store.quarantine.orderBy("upload_id", "row_no").select("upload_id", "cells").collect() == [
+        (0, ["b", "c", None]),
+        (0, [None, None, "1e999"]),
+        (3, ["1", "1.5"]),
+    ]
+
+
 def test_income_files_are_read_under_one_schema(spark, inbox):
     people = files.read_income_folder(spark, inbox).drop("upload_id")
     assert set(people.collect()) == {('Ørn, "A"\r\nB', 7, None), ("back\\", None, None), (" ", None, 5)}
 
 
-def test_workbook_cells_are_numbers_or_text(spark, inbox):
-    assert sorted(files.read_workbook_folder(spark, inbox).drop("upload_id").collect()) == [
+def test_workbook_cells_are_numbers_or_text(spark, tmp_path):
+    (tmp_path / "long.xlsx").write_bytes(workbook(LONG_ROW))
+    (tmp_path / "cut.xlsx").write_bytes(workbook()[:200])
+    assert sorted(files.read_workbook_folder(spark, str(tmp_path)).drop("upload_id").collect()) == [
         (3, 0, "Name", None, None),
         (3, 1, "Age", 41.5, None),
         (7, 0, "Name", None, " Zoë"),
         (7, 1, "Age", None, None),
+        (8, 0, "Name", 1.0, None),
+        (8, 1, "Age", None, None),
     ]
 
 
 def test_every_record_counts_for_a_columns_type(table):
     content = b"whole,gap,huge,odd,none\n 1 ,1,9223372036854775808,1,NA\n-2,,1, \n"
-    uploads = table(
-        "upload_id BIGINT, file_name STRING, payload BINARY", [(1, "a.csv", content), (2, "b.csv", b"bare\n")]
-    )
+    uploads = table(FILES, [(1, "a.csv", content), (2, "b.csv", b"bare\n")])
     types = [row[3:] for row in sorted(DecodedUploads.of(uploads).column_types().collect())]
     assert types == [("BIGINT", 0), ("DOUBLE", 1), ("DOUBLE", 0), ("STRING", 0), ("DOUBLE", 2), ("STRING", 0)]
 
@@ -167,6 +213,19 @@ def test_delimited_files_get_the_narrowest_types(spark, tmp_path):
     assert typed.collect() == [(1, None, date(2024, 1, 31), "é"), (None, 2.5, date(2024, 2, 1), "7")]
 
 
+def test_a_quoted_line_break_stays_in_its_record_and_a_short_record_is_padded(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'n,note,more\r\n1,"two\nlines, ""here""",x\r\n2,"a,b,c"\r\n')
+    found = text_files.read_delimited(spark, str(tmp_path / "a.csv"))
+    assert found.collect() == [(1, 'two\nlines, "here"', "x"), (2, "a,b,c", None)]
+
+
+@pytest.mark.parametrize("content", [b"a,b\n1,2\n1,2,99\n", b'a,b\n"x\ny",2,,99\n1,2\n'])
+def test_a_delimited_record_longer_than_the_header_is_refused(spark, tmp_path, content):
+    (tmp_path / "a.csv").write_bytes(content)
+    with pytest.raises(InputError, match="longer than the header.*99"):
+        text_files.read_delimited(spark, str(tmp_path / "a.csv"))
+
+
 def test_json_records_keep_null_fields(table, tmp_path):
     text_files.write_json_records(
         table("`a b` DOUBLE, s STRING", [(nan, 'x\n"'), (1e-7, None)]), str(tmp_path / "json")

@@ -1,15 +1,18 @@
 """Streams are stopped and started again as files arrive, also after losing the record of their last batch."""
 
 import math
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from fitloom.jobs import streams
-from fitloom.sources.uploads import DecodedUploads
+from fitloom.sources.keyed_table import KeyedTable
+from fitloom.sources.table_store import TableStore
 from fitloom.streaming.ingest import UPLOAD_SCHEMA
-from fitloom.streaming.monitoring import SCORE_SCHEMA
+from fitloom.streaming.monitoring import METRICS_TABLE, SCORE_SCHEMA
+from tests.test_sources import LONG_ROW, workbook
 
 
 @pytest.fixture
@@ -40,9 +43,32 @@ def test_each_upload_is_loaded_once(spark, arrive, workspace):
     arrive("uploads", UPLOAD_SCHEMA, [upload(4, "x/Bare.csv", b"a\n"), upload(5, "Homes.csv", b"")])
     sizes = streams.stream_upload_ingest(spark, data, workspace, files_per_batch=1)
     assert sorted(sizes.collect()) == [("bare_table", 1, 0), ("homes_table", 2, 4)]
-    assert sorted(
-        row.upload_id for row in DecodedUploads.open(spark, workspace.path("tables")).rejected.collect()
-    ) == [2, 5]
+    assert sorted(row.upload_id for row in TableStore(workspace).rejected.collect()) == [2, 5]
+
+
+def test_each_file_of_a_watched_folder_is_accounted_for_once(spark, tmp_path, workspace):
+    def drop_off(number: int, name: str, content: bytes) -> Path:
+        path = tmp_path / "inbox" / f"upload_id={number}" / name
+        path.parent.mkdir(parents=True)
+        path.write_bytes(content)
+        return path
+
+    def catch_up() -> list:
+        account = streams.catch_up_with_folder(spark, str(tmp_path / "inbox"), workspace, files_per_batch=2)
+        return sorted(account.collect())
+
+    drop_off(1, "Homes.csv", b"a\n1\n2\n")
+    drop_off(2, "Homes.csv", b"")
+    first = [(1, "loaded", "homes_table", 2), (2, "unreadable", None, None)]
+    assert catch_up() == first
+    crash_before_commit(workspace, 0)
+    next(Path(workspace.path("tables")).rglob("_SUCCESS")).unlink()
+    os.utime(drop_off(3, "Homes.csv", b"b,a\n3,4\n"), (86_400, 86_400))
+    drop_off(4, "Homes.xlsx", workbook(LONG_ROW))
+    drop_off(5, "notes", b"")
+    later = [(3, "loaded", "homes_table", 1), (4, "unreadable", None, None), (5, "unsupported", None, None)]
+    assert catch_up() == first + later
+    assert sorted(TableStore(workspace).table("homes_table").collect()) == [("1", None), ("2", None), ("4", "3")]
 
 
 def test_later_rows_are_scored_once_and_by_the_first_model(spark, arrive, workspace):
@@ -72,3 +98,27 @@ def test_copies_count_once_however_late_they_come(spark, arrive, workspace):
     arrive("holdout_scores", SCORE_SCHEMA, early)
     metrics = streams.stream_run_accuracy(spark, data, workspace, files_per_batch=1)
     assert sorted(metrics.collect()) == [(10, 2, 1, 0.5, math.log(2)), (20, 1, 0, 0.0, None)]
+    assert sorted(row.run_id for row in workspace.load(METRICS_TABLE).collect()) == [10, 20]
+
+
+def test_an_upsert_that_was_cut_short_is_finished_by_repeating_it(table, workspace, monkeypatch):
+    schema, move, n_moves = "k INT, v STRING", KeyedTable._move, iter(range(100))
+
+    def failing(*arguments):
+        if next(n_moves) == 1:
+            raise OSError("made-up failure between two moves")
+        move(*arguments)
+
+    def opened() -> KeyedTable:
+        return KeyedTable(workspace, "things", schema, "k", n_buckets=2)
+
+    opened().upsert(table(schema, [(k, "old") for k in range(20)]), 0)
+    change = table(schema, [(k, "new") for k in range(10, 30)])
+    monkeypatch.setattr(KeyedTable, "_move", failing)
+    with pytest.raises(OSError):
+        opened().upsert(change, 1)
+    things = opened()
+    things.upsert(change, 1)
+    for number in (2, 3):
+        things.upsert(table(schema, [(0, f"v{number}")]), number)
+    assert sorted(things.read().collect()) == [(0, "v3"), *((k, "old" if k < 10 else "new") for k in range(1, 30))]
