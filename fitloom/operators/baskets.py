@@ -47,7 +47,7 @@ class BasketIndicators(Fitted):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         items = select(dataset, self.key, item=f"explode_outer({distinct_items(self.column)})")
-        coded = self.dictionary.add_code(items, "item", "position")
+        coded = self.dictionary.add_codes(items, {"item": "position"})
         baskets = aggregate(coded, [self.key], positions="sort_array(collect_list(CAST(position AS INT)))")
         return select(baskets, self.key, width=f"CAST({self.dictionary.size('item')} AS INT)", positions="positions")
 

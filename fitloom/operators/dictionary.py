@@ -1,6 +1,6 @@
 """Codes for the distinct values of columns, kept as a table because there may be as many values as rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -57,10 +57,12 @@ class Dictionary:
         slot = self.columns.index(column)
         return select(self.table.where(f"slot = {slot}"), **{column: self.holders[slot], code: "code"})
 
-    def add_code(self, df: DataFrame, column: str, code: str) -> DataFrame:
-        """Add the code of each row's value; a value that was not seen in fitting gets null."""
-        slot = self.columns.index(column)
-        return look_up(df, self.entries(column, code), [column], self.sizes[slot], self.text_bytes[slot])
+    def add_codes(self, df: DataFrame, codes: Mapping[str, str]) -> DataFrame:
+        """Add the code of each row's value in each column; a value that was not seen in fitting gets null."""
+        coded = df
+        for column, size, n_bytes in zip(self.columns, self.sizes, self.text_bytes):
+            coded = look_up(coded, self.entries(column, codes[column]), [column], size, n_bytes, keys_from=df)
+        return coded
 
 
 def build_dictionary(df: DataFrame, columns: Sequence[str], first_seen_by: str | None = None) -> Dictionary:

@@ -15,7 +15,6 @@ from fitloom.operators.validation import require_columns, require_complete
 from fitloom.sources.tables import collect_at_most
 from fitloom.stages import ROW_KEY, Fitted, Step
 
-MAX_DUMMY_COLUMNS = 10_000
 NULL_LEVEL = "nan"
 
 
@@ -28,9 +27,7 @@ def _with_codes(df: DataFrame, dictionary: Dictionary) -> tuple[DataFrame, dict[
     """The table with a code for every column of the dictionary, and the names of those codes."""
     require_columns(df, dictionary.columns)
     codes = {name: f"_code_{slot}" for slot, name in enumerate(dictionary.columns)}
-    for name, code in codes.items():
-        df = dictionary.add_code(df, name, code)
-    return df, codes
+    return dictionary.add_codes(df, codes), codes
 
 
 @dataclass(eq=False)
@@ -108,7 +105,7 @@ class OneHotEncoder(Step):
 
 @dataclass(eq=False)
 class DummyColumns(Fitted):
-    """Replace columns by a 0/1 column ``<column>_<level>`` per level. Null and other values give all zeros."""
+    """Replace columns by a 0/1 column ``<column>_<level>`` per level, which may be null. Other values give zeros."""
 
     levels: dict[str, list]
 
@@ -117,7 +114,7 @@ class DummyColumns(Fitted):
         indicators, taken = {}, set()
         for column, levels in self.levels.items():
             for level in levels:
-                name = f"{column}_{level}"
+                name = f"{column}_{NULL_LEVEL if level is None else level}"
                 while name.lower() in taken:
                     name += "_"
                 taken.add(name.lower())
@@ -130,20 +127,26 @@ class DummyColumns(Fitted):
 
 @dataclass(eq=False)
 class DummyEncoder(Step):
-    """A named indicator column per sorted level, optionally without the first. For many levels use one-hot."""
+    """A named indicator column per sorted level, optionally without the first or with one for null.
+
+    More than ``max_columns`` levels are refused; ``OneHotEncoder`` takes any number.
+    """
 
     columns: Sequence[str]
     drop_first: bool = False
+    null_level: bool = False
+    max_columns: int = 10_000
 
     def _fit(self, dataset: DataFrame) -> DummyColumns:
         require_columns(dataset, self.columns)
         levels = {name: [] for name in self.columns}
         if self.columns:
             cells = stack_cells(dataset, self.columns)
-            values = cells.rows.dropna("all", subset=cells.value_columns).distinct()
-            for row in collect_at_most(values, MAX_DUMMY_COLUMNS, "levels; use the sparse OneHotEncoder"):
+            values = cells.rows if self.null_level else cells.rows.dropna("all", subset=cells.value_columns)
+            for row in collect_at_most(values.distinct(), self.max_columns, "levels; use the sparse OneHotEncoder"):
                 levels[self.columns[row.slot]].append(row[cells.holders[row.slot]])
-        return DummyColumns({name: sorted(found)[self.drop_first :] for name, found in levels.items()})
+        ordered = {name: sorted(found, key=lambda level: (level is None, level)) for name, found in levels.items()}
+        return DummyColumns({name: found[self.drop_first :] for name, found in ordered.items()})
 
 
 def digits(code: str, largest: int, base: int) -> list[str]:

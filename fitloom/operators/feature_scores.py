@@ -91,18 +91,21 @@ def _information_by_slot(cells: DataFrame, n_rows: int) -> dict[int, float]:
     return dict(aggregate(shares, ["slot"], information=information).collect())
 
 
-def _binned_information(df: DataFrame, features: Sequence[str], target: str, bin_target: bool) -> np.ndarray:
-    """Mutual information in nats, from the joint counts of bins that get finer with more rows.
+def _binned_information(
+    df: DataFrame, features: Sequence[str], target: str, bin_target: bool, n_bins: int | None
+) -> np.ndarray:
+    """Mutual information in nats, from the joint counts of ``n_bins`` bins per column.
 
+    By default their number follows the cube root of the rows, up to ``MAX_INFORMATION_BINS``.
     Unlike a nearest-neighbour estimate, this needs no sort and no noise.
     """
     columns = [*features, target]
-    levels = number_list(np.linspace(0, 1, 4 * MAX_INFORMATION_BINS + 1))
+    levels = number_list(np.linspace(0, 1, 4 * (n_bins or MAX_INFORMATION_BINS) + 1))
     found = checked_statistics(df, columns, marks=f"percentile_approx({{x}}, {levels}, 2000)")
     if not found.n_rows:
         return np.zeros(len(features))
     # Against a few classes the joint table has far fewer cells, so the feature can afford twice the bins.
-    n_bins = int(np.clip((1.2 if bin_target else 2.4) * found.n_rows ** (1 / 3), 2, MAX_INFORMATION_BINS))
+    n_bins = n_bins or int(np.clip((1.2 if bin_target else 2.4) * found.n_rows ** (1 / 3), 2, MAX_INFORMATION_BINS))
 
     names = [f"x{slot}" for slot in range(len(columns))]
     bins = {name: f"{name}_bin" for name in (names if bin_target else names[:-1])}
@@ -115,9 +118,13 @@ def _binned_information(df: DataFrame, features: Sequence[str], target: str, bin
     return np.array([scores[slot] if marks[0] < marks[-1] else 0.0 for slot, marks in enumerate(found.marks[:-1])])
 
 
-def information_with_class(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray:
-    return _binned_information(df, features, target, bin_target=False)
+def information_with_class(
+    df: DataFrame, features: Sequence[str], target: str, n_bins: int | None = None
+) -> np.ndarray:
+    return _binned_information(df, features, target, bin_target=False, n_bins=n_bins)
 
 
-def information_with_value(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray:
-    return _binned_information(df, features, target, bin_target=True)
+def information_with_value(
+    df: DataFrame, features: Sequence[str], target: str, n_bins: int | None = None
+) -> np.ndarray:
+    return _binned_information(df, features, target, bin_target=True, n_bins=n_bins)

@@ -24,15 +24,18 @@ def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> Dat
     return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that deals the rows of each hot key to many tasks and copies that key's ``table`` rows to all.
 
-    One scan finds the hot keys; there are at most ``1 / HOT_SHARE`` of them.
+    One scan finds the hot keys; there are at most ``1 / HOT_SHARE`` of them. It reads ``keys_from``, if a frame with
+    the same keys is cheaper than ``rows``.
     """
     # The hash depends on the type, so both sides take that of the rows.
     keys = (f"try_cast({quote(name)} AS {rows.schema[name].dataType.simpleString()})" for name in on)
     digest = f"xxhash64({', '.join(keys)})"
-    hot = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_SHARE).first()[0]
+    hot = (keys_from or rows).selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_SHARE).first()[0]
     is_hot = f"{digest} IN ({', '.join(map(literal, hot))})" if hot else "false"
     n_salts = min(parallelism(rows.sparkSession), round(1 / HOT_SHARE))
     identity = ", ".join(quote(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
@@ -42,7 +45,13 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], n_entries: int, extra_bytes: int = 0, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    n_entries: int,
+    extra_bytes: int = 0,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of ``table`` to ``rows``: by broadcast if its measured size allows, else by a salted join.
 
@@ -52,7 +61,7 @@ def look_up(
         return _join(rows, F.broadcast(table), on, how)
     if rows.isStreaming:
         return _join(rows, table, on, how)
-    return salted_join(rows, table, on, how)
+    return salted_join(rows, table, on, how, keys_from)
 
 
 def align(left: DataFrame, right: DataFrame, key: str = ROW_KEY, sides: Sequence[str] = ("left", "right")) -> DataFrame:

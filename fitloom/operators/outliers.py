@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from fitloom.cluster import checkpoint
 from fitloom.clustering.density import DensityScan
 from fitloom.errors import InputError
 from fitloom.functions.sql import all_of, array_of, as_double, assign, linear_form, literal, quote, select
@@ -96,10 +97,11 @@ class InterquartileRule(Step):
     whisker: float = 1.5
 
     def _fit(self, dataset: DataFrame) -> WithinBounds:
-        fences = WithinBounds({})
+        require_numeric(dataset, self.columns)
+        fences, judged = WithinBounds({}), checkpoint(select(dataset, *self.columns))
         for name in self.columns:
             unchecked = () if fences.bounds else self.columns
-            (column,) = sorted_near(fences.transform(dataset), [quote(name)], [0.25, 0.75], complete=unchecked)
+            (column,) = sorted_near(fences.transform(judged), [quote(name)], [0.25, 0.75], complete=unchecked)
             if not column.n:
                 break
             lower, upper = column.quantile(0.25), column.quantile(0.75)

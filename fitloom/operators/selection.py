@@ -25,6 +25,9 @@ UNIVARIATE_SCORES = {
     "mutual_info_classif": feature_scores.information_with_class,
     "r_regression": feature_scores.correlations,
     "mutual_info_regression": feature_scores.information_with_value,
+    # Other spellings in use.
+    "fclassif": feature_scores.anova_f,
+    "mutual_info_classify": feature_scores.information_with_class,
 }
 ELIMINATION_MODELS = ("linear_regression", "random_forest_regressor", "random_forest_classifier", "svr", "svc")
 
@@ -89,17 +92,22 @@ class CorrelationSelector(Step):
 
 @dataclass(eq=False)
 class UnivariateSelector(Step):
-    """Keep the ``k`` best features by one of ``UNIVARIATE_SCORES``; ``absolute`` ignores a correlation's sign."""
+    """Keep the ``k`` best features by one of ``UNIVARIATE_SCORES``; ``absolute`` ignores a correlation's sign.
+
+    ``n_bins`` fixes the number of bins from which mutual information is estimated.
+    """
 
     features: Sequence[str]
     target: str
     method: str = "f_classif"
     k: int = 10
     absolute: bool = False
+    n_bins: int | None = None
 
     def _fit(self, dataset: DataFrame) -> Selection:
         score = UNIVARIATE_SCORES[require_choice("score", self.method, UNIVARIATE_SCORES)]
-        scores = score(dataset, self.features, self.target)
+        options = {"n_bins": self.n_bins} if self.method.startswith("mutual_info") else {}
+        scores = score(dataset, self.features, self.target, **options)
         return Selection.best(self.features, np.abs(scores) if self.absolute else scores, self.k)
 
 
@@ -128,7 +136,7 @@ class RecursiveEliminator(Step):
     target: str
     n_kept: int = 5
     method: str = "linear_regression"
-    forest: RandomForest = RandomForest(max_depth=5)
+    forest: RandomForest = RandomForest()
     key: str = ROW_KEY
 
     def _fit(self, dataset: DataFrame) -> Selection:

@@ -139,6 +139,12 @@ def test_missing_cells_can_change_a_columns_task_kind(table):
 
 def test_raw_columns_become_numbers_or_common_levels(frame):
     raw = frame(amount=["2"] * 199 + ["?"], plan=["a", "A"] * 99 + ["typo", None], name=[f"n{n}" for n in range(200)])
-    features = Featurizer(["amount", "plan", "name"]).fit(raw).transform(raw)
+    features = Featurizer(["amount", "plan", "name"], max_shared=0).fit(raw).transform(raw)
     assert features.columns == ["row_id", "amount", "plan_A", "plan_a_"]
     assert sorted(features.collect())[-3:] == [(197, 2.0, 1, 0), (198, 2.0, 0, 0), (199, 2.0, 0, 0)]
+
+
+def test_a_column_of_many_small_levels_does_not_vanish(frame):
+    raw = frame(town=[f"t{n % 500}" for n in range(1000)] + [None])
+    *towns, missing = (row[1:] for row in sorted(Featurizer(["town"]).fit(raw).transform(raw).collect()))
+    assert towns[:500] == towns[500:] and len(set(towns)) == 8 and set(map(sum, towns)) == {1} and not any(missing)

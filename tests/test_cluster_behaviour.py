@@ -65,7 +65,7 @@ def test_a_dictionary_is_broadcast_only_within_the_size_limit(stored, monkeypatc
     ranks = LabelEncoder(["x0"]).fit(stored)
     salted = []
     monkeypatch.setattr(
-        joins, "salted_join", lambda rows, table, on, how: salted.append(on) or rows.join(table, on, how)
+        joins, "salted_join", lambda rows, table, on, how, _: salted.append(on) or rows.join(table, on, how)
     )
     ranks.transform(stored)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 399 * joins.BYTES_PER_ENTRY)
@@ -86,7 +86,7 @@ def test_positions_stay_the_same_after_executors_are_lost(spark, stored, many_pa
     assert column(numbered, "position") == X[:, 0].argsort().argsort().tolist()
 
 
-@pytest.mark.parametrize("learner", [GradientBoosting(n_stages=6), NeuralNetwork(DenseNetwork((4,)), max_passes=2)])
+@pytest.mark.parametrize("learner", [GradientBoosting(n_stages=6), NeuralNetwork(DenseNetwork((4,)), n_passes=2)])
 def test_a_fit_gives_the_same_model_if_executors_are_lost_before_every_pass(spark, stored, monkeypatch, learner):
     data = TrainingSet(stored, ["x0", "x1"], "y", classify=True)
     undisturbed, collect = learner.fit(data), blocks._collect
