@@ -8,11 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from fitloom.cluster import concurrently, together
+from fitloom.errors import InputError
 from fitloom.functions.sql import assign, literal, quote, select
 from fitloom.models.base import Learner, Predictor, TrainingSet
 from fitloom.models.bayes import NaiveBayes
 from fitloom.models.linear import LinearModel, LinearRegression
-from fitloom.models.trees.forest import ForestModel
+from fitloom.models.trees.forest import Forest
 from fitloom.operators.evaluation import class_report
 from fitloom.operators.imputation import Imputer, missing_as_null
 from fitloom.operators.outliers import DeviationRule
@@ -56,6 +57,11 @@ class Experiment:
         require_columns(table, [holdout.key, target, *features])
         return cls(table, features, features, target, classify, holdout)
 
+    @classmethod
+    def already_split(cls, rows: DataFrame, features: str | Sequence[str], target: str, classify: bool) -> "Experiment":
+        """An experiment on rows whose column ``is_test`` parts them."""
+        return replace(cls.of(rows, features, target, classify), stored_rows=rows)
+
     @property
     def key(self) -> str:
         return self.holdout.key
@@ -120,8 +126,10 @@ class Experiment:
         """The action that saves the packaged model, to be run beside other writes."""
         return lambda: workspace.save_model(self.package(model))
 
-    def leaves(self, tree: ForestModel) -> DataFrame:
+    def leaves(self, tree: Forest) -> DataFrame:
         """Every row's outcome under a single tree, with ``is_test`` and the ``leaf_id`` that it falls into."""
+        if not tree.scores_batches:
+            raise InputError("The tree is too large to number its leaves; limit its depth or their number")
         rows = self.preparation.keeping_rows().transform(self.table)
         rows = assign(rows.withColumn("leaf_id", tree.leaf_id(rows)), {"is_test": self.holdout.is_test})
         outcomes = self.outcomes(tree, rows, keep=["is_test", "leaf_id"])
@@ -133,11 +141,17 @@ class Experiment:
         outputs = {name: name for name in OUTPUT_COLUMNS if name in scored.columns}
         return select(scored, self.key, *keep, actual=quote(self.target), **outputs)
 
-    def outcomes_of_each(self, models: Mapping[str | int, Predictor], column: str) -> DataFrame:
-        """The test outcomes of several models, with each one's name in ``column``."""
+    def outcomes_of_each(
+        self,
+        models: Mapping[str | int, Predictor],
+        column: str,
+        rows: DataFrame | None = None,
+        keep: Sequence[str] = (),
+    ) -> DataFrame:
+        """The ``outcomes`` of several models, with each one's name in ``column``."""
 
         def named(name: str | int) -> DataFrame:
-            return self.outcomes(models[name]).selectExpr(f"{literal(name)} AS {quote(column)}", "*")
+            return self.outcomes(models[name], rows, keep).selectExpr(f"{literal(name)} AS {quote(column)}", "*")
 
         return append_rows(*concurrently(self.table.sparkSession, named, models))
 

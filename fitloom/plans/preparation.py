@@ -16,6 +16,7 @@ from fitloom.operators import encoding, imputation, outliers, scaling, selection
 from fitloom.operators.isolation import IsolationForest
 from fitloom.operators.rows import DropDuplicates, KeepColumns
 from fitloom.operators.validation import require_columns, require_complete
+from fitloom.sources.tables import table_identity
 from fitloom.sources.workspace import Workspace
 from fitloom.stages import ROW_KEY, Chain, Fitted, Step, fit_stage
 
@@ -32,7 +33,7 @@ MODES: dict[str, dict[str, Callable[..., Step | Fitted]]] = {
     "encode": {
         "label_encoding": encoding.LabelEncoder,
         "ordinal_encoding": partial(encoding.LabelEncoder, ordinal=True),
-        "one_hot_encoding": encoding.DummyEncoder,
+        "one_hot_encoding": partial(encoding.DummyEncoder, null_level=True),
         "dummy_encoding": partial(encoding.DummyEncoder, drop_first=True),
         "binary_encoding": encoding.BaseNEncoder,
         "base_n_encoding": encoding.BaseNEncoder,
@@ -123,12 +124,15 @@ def prepare_table(
 ) -> Prepared:
     """Save each stage as ``<previous name>_<mode>``, and its fitted values under ``fitted/``.
 
-    Run again on the same workspace, the stages that are complete are read instead of being made again.
+    Run again on the same workspace, the stages that are complete are read instead of being made again. A stage
+    that was made with other options, or from a table with other columns or files, is refused.
     """
     require_columns(df, [key, target])
     stages = [OptionalTarget(target, dict(df.dtypes)[target])]
+    source = table_identity(df) | {"target": target, "key": key}
     for step in steps:
         name = f"{name}_{step.mode}"
+        workspace.claim(name, source | {"options": dict(step.options), "kept columns": step.keep})
         fitted = workspace.model_once(f"fitted/{name}", partial(step.fit, df, target, key))
         df = workspace.table_once(name, partial(fitted.transform, df))
         stages += fitted.stages

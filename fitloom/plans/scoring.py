@@ -29,7 +29,7 @@ class ScoringPackage(Fitted):
     def of(cls, chain: Chain, example: DataFrame, key: str = ROW_KEY) -> "ScoringPackage":
         """``example`` has the key and the raw features; only its schema is used."""
         inputs = {name: kind for name, kind in example.dtypes if name != key}
-        outputs = {name: kind for name, kind in chain.transform(example).dtypes if name in OUTPUT_COLUMNS}
+        outputs = {name: kind for name, kind in chain.transform(example.limit(0)).dtypes if name in OUTPUT_COLUMNS}
         return cls(inputs, outputs, chain)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ import pytest
 
 from fitloom.errors import InputError
 from fitloom.jobs.datasets import WINE_MEASUREMENTS
-from fitloom.jobs.tuning import wine_elastic_net_run
+from fitloom.jobs.tuning import train_from_folder, wine_elastic_net_run
 from fitloom.models.knn import NearestNeighbours
 from fitloom.models.linear import LinearRegression
+from fitloom.models.trees import forest
 from fitloom.models.trees.forest import DecisionTree, RandomForest
 from fitloom.operators.imputation import Imputer
 from fitloom.operators.outliers import DeviationRule
@@ -37,6 +38,7 @@ def halves(frame) -> Experiment:
 
 def test_a_stopped_preparation_resumes_after_its_last_complete_stage(frame, workspace):
     raw = frame(size=[1.0, None, 3.0, 3.0, 1.0], town=["a", "?", "b", "b", "c"], y=[0, 1, 1, 1, 0])
+    raw = workspace.save(raw, "input")
     modes = [
         ("impute", "mean"), ("deduplicate", "removed_duplicates"), ("encode", "ordinal_encoding"), ("scale", "min_max")
     ]
@@ -52,6 +54,29 @@ def test_a_stopped_preparation_resumes_after_its_last_complete_stage(frame, work
     assert column(done.chain.transform(raw.drop("y")), "town") == [0, 0.5, 0.5, 0.5, 1]
 
 
+def test_resuming_with_other_options_or_another_table_is_refused(frame, workspace):
+    def prepare(rows, threshold: float):
+        prepare_table(rows, "raw", "y", [PreparationStep("outliers", "zscore", {"threshold": threshold})], workspace)
+
+    raw, other = (workspace.save(frame(X, y=CURVE), name) for name in ("one", "another"))
+    prepare(raw, 3)
+    with pytest.raises(InputError, match="other options"):
+        prepare(raw, 1)
+    with pytest.raises(InputError, match="other files"):
+        prepare(other, 3)
+
+
+def test_the_one_hot_mode_gives_null_an_indicator(frame):
+    raw = frame(town=["a", None], y=[0, 1])
+    assert column(PreparationStep("encode", "one_hot_encoding").fit(raw, "y").transform(raw), "town_nan") == [0, 1]
+
+
+@pytest.mark.parametrize("method", ["fclassif", "mutual_info_classify"])
+def test_other_spellings_of_the_univariate_scores(halves, method):
+    chosen = PreparationStep("select", "univariate", {"method": method, "k": 1, "n_bins": 4}).fit(halves.table, "y")
+    assert chosen.transform(halves.table).columns == ["row_id", "x0", "y"]
+
+
 def test_steps_in_the_wrong_order_and_unknown_modes_are_refused(frame):
     with pytest.raises(InputError, match="Unknown scale mode"):
         PreparationStep("scale", "unit")
@@ -109,6 +134,8 @@ def test_a_restarted_random_search_skips_finished_trials(curve, workspace, monke
     monkeypatch.setattr(LinearRegression, "fit_many", lambda *_: pytest.fail("a finished trial was fitted again"))
     again = tuning.random_search(curve, LinearRegression, space, workspace, n_trials=3, seed=4)
     assert again.trials.collect() == first.trials.collect() and again.model.coefficients == first.model.coefficients
+    with pytest.raises(InputError, match="other settings"):
+        tuning.random_search(curve, LinearRegression, space, workspace, n_trials=3, seed=5)
 
 
 def test_sweeps_append_their_runs_and_keep_their_models(halves, workspace):
@@ -132,14 +159,44 @@ def test_a_tracked_run_reads_semicolon_files_like_a_table(spark, frame, tmp_path
     assert runs[0].coefficients == pytest.approx(runs[1].coefficients) and runs[0].rmse == pytest.approx(runs[1].rmse)
 
 
+def test_a_tracked_run_needs_no_key_in_its_files(spark, frame, tmp_path):
+    wines = frame(**dict(zip(WINE_MEASUREMENTS, RNG.normal(size=(11, 60)))), quality=RNG.integers(3, 9, 60))
+    wines.drop("row_id").write.csv(str(tmp_path / "text"), sep=";", header=True)
+    run = wine_elastic_net_run(spark, str(tmp_path), csv_path=str(tmp_path / "text")).first()
+    assert run.n_train + run.n_test == 60
+
+
+def test_training_from_files_reports_what_it_leaves_out(spark, tmp_path, workspace):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "Homes.csv").write_text("cost,area\n5,1\n6,?\n")
+    (inbox / "notes.txt").write_text("not a table")
+    assert train_from_folder(spark, str(inbox), features=["area"]).collect() == [(1, 5, True, None)]
+    with pytest.raises(InputError, match="has the columns: age, bedrooms"):
+        train_from_folder(spark, str(inbox))
+
+    (inbox / "homes.csv").write_text("area,cost\n" + "".join(f" {n}e0 ,{2 * n + 3}\n" for n in range(2, 10)))
+    found = train_from_folder(spark, str(inbox), features=["area"], alpha=0.0, workspace=workspace).collect()
+    assert sum(row.is_test for row in found) == 3 and all(row.prediction == pytest.approx(row.cost) for row in found)
+    assert workspace.load("left_out").first().cells == ["6", "?"] and workspace.load("rejected_files").count() == 1
+    (run,) = workspace.load("runs").collect()
+    assert run.metrics["r2"] == pytest.approx(1) and Path(run.model_path).exists()
+
+
 def test_a_stack_relies_on_its_better_base(curve, workspace):
     bases = {"line": LinearRegression(), "parabola": LinearRegression(degree=2)}
-    model, contributions = stack(bases, curve.in_folds(2), workspace)
+    model, contributions, *_ = stack(bases, curve.in_folds(2), workspace)
     assert contributions["parabola"] > 1 and contributions["line"] == pytest.approx(0, abs=1e-6)
     np.testing.assert_allclose(model.predict(X), CURVE, atol=1e-8)
     assert workspace.load("out_of_fold").count() == curve.data.n_rows
 
 
+def test_a_stack_takes_bases_that_only_score_tables(halves, workspace, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_COLLECTED_BRANCH_BYTES", 0)
+    model, *_ = stack({"forest": RandomForest(3), "stump": DecisionTree(max_leaves=2)}, halves.in_folds(2), workspace)
+    assert not model.scores_batches and halves.evaluate(model, workspace).metrics.first().accuracy > 0.95
+
+
 def test_automl_regresses_a_continuous_target_until_its_time_is_up(curve, workspace):
     board = sorted(automl(curve.table, "y", workspace, max_models=None, max_seconds=0).collect())
     assert len(board) == 3 and board[0].cv_rmse <= board[1].cv_rmse <= board[2].cv_rmse < CURVE.std()
@@ -147,5 +204,6 @@ def test_automl_regresses_a_continuous_target_until_its_time_is_up(curve, worksp
 
 def test_automl_classifies_a_text_target_and_its_leader_scores_raw_rows(frame, workspace):
     raw = frame(size=X[:, 0].astype(str), answer=np.where(X[:, 0] > 0, "yes", "no"))
-    assert automl(raw, "answer", workspace, max_models=1).first().test_auc > 0.99
+    board = sorted(automl(raw, "answer", workspace, max_models=1, stacked=True).collect())
+    assert board[0].test_auc > 0.99 and {row.family for row in board if row.cv_auc > 0.99} == {"linear", "stacked"}
     assert column(score_with_saved(frame(size=["-1.5", " 2 "]), workspace.path("model")), "prediction") == [0, 1]
