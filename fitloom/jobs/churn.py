@@ -58,9 +58,9 @@ def churn_features(spark: SparkSession, data_dir: str, workspace: Workspace | No
     return workspace.save_all(tables)[0]
 
 
-def churn_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_network(spark: SparkSession, data_dir: str, n_passes: int = 10) -> DataFrame:
     """Predict from raw records who will leave, with a small dense network."""
     workspace = Workspace.fresh(spark, "churn_network")
     experiment = Experiment.of(churn_features(spark, data_dir, workspace), ["features"], "churn", True, Holdout(seed=5))
-    network = NeuralNetwork(DenseNetwork((26, 15)), learning_rate=0.005, n_steps=200, max_passes=100)
+    network = NeuralNetwork(DenseNetwork((26, 15)), learning_rate=0.005, n_passes=n_passes)
     return binary_outcomes(experiment.run(network, workspace, per_class=True).outcomes)

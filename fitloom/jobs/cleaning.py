@@ -30,10 +30,9 @@ def sentinels_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the subscribers' missing numbers with the column's mean, and missing text with its commonest value."""
-    columns = ["gender", "tenure", "contract_term", "payment_method", "monthly_charges"]
-    subscribers = select(load_table(spark, data_dir, "subscribers"), ROW_KEY, *columns)
+    subscribers = load_table(spark, data_dir, "subscribers")
     workspace = Workspace.fresh(spark, "impute_mean")
-    return apply_and_save(Imputer(columns, "mean"), subscribers, "subscribers_mean", workspace)
+    return apply_and_save(Imputer(_content(subscribers), "mean"), subscribers, "subscribers_mean", workspace)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:

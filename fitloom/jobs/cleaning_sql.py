@@ -5,7 +5,7 @@ from fitloom.jobs.shared_sql import HOUSE_COLUMNS, SUBSCRIBER_COLUMNS, each, fil
 
 MARKS_AS_NULL = f"SELECT row_id, {', '.join(f'{present(c)} AS {c}' for c in SUBSCRIBER_COLUMNS)} FROM subscribers"
 
-MEAN_FILLED = filled("subscribers", ["gender", "tenure", "contract_term", "payment_method", "monthly_charges"], "avg")
+MEAN_FILLED = filled("subscribers", SUBSCRIBER_COLUMNS, "avg")
 
 MEDIAN_FILLED = filled("house_sales", ["sale_date", "price", "bedrooms", "lot_area", "age", "postcode"], "median")
 

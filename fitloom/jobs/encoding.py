@@ -24,9 +24,9 @@ def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank only the subscribers' categories, and leave their tenure as it is."""
-    subscribers = select(load_table(spark, data_dir, "subscribers"), ROW_KEY, "tenure", *SUBSCRIBER_CATEGORIES)
-    encoder = LabelEncoder(SUBSCRIBER_CATEGORIES, ordinal=True)
+    """Rank every text column of the subscribers, and leave their numbers as they are."""
+    subscribers = load_table(spark, data_dir, "subscribers")
+    encoder = LabelEncoder(text_columns(subscribers), ordinal=True)
     workspace = Workspace.fresh(spark, "encode_ordinal")
     return apply_and_save(encoder, subscribers, "subscribers_ordinal_encoding", workspace)
 

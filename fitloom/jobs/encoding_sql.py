@@ -1,7 +1,7 @@
 """The encoding jobs' results in DuckDB's SQL."""
 
 from fitloom.jobs.datasets import SUBSCRIBER_CATEGORIES
-from fitloom.jobs.shared_sql import MARKS, SUBSCRIBER_TEXT, each
+from fitloom.jobs.shared_sql import MARKS, SUBSCRIBER_NUMBERS, SUBSCRIBER_TEXT, each
 
 _RANK = "dense_rank() OVER (ORDER BY {c} NULLS LAST) - 1"
 
@@ -10,7 +10,8 @@ SELECT row_id, {each(_RANK + " AS {c}", ["sale_date", "price", "x_km", "postcode
 FROM house_sales WHERE isfinite(price) AND isfinite(x_km)"""
 
 RANKED_CATEGORIES = f"""
-SELECT {each(f"({_RANK})::DOUBLE AS {{c}}", SUBSCRIBER_CATEGORIES)}, row_id, tenure FROM subscribers"""
+SELECT {each(f"({_RANK})::DOUBLE AS {{c}}", SUBSCRIBER_TEXT)}, row_id, {", ".join(SUBSCRIBER_NUMBERS)}
+FROM subscribers"""
 
 SPARSE_INDICATORS = f"""
 SELECT row_id, (max(sale_date_rank) OVER () + max(postcode_rank) OVER () + 2)::INT AS width,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.functions.cells import is_finite
 from fitloom.functions.scores import first_maximum
 from fitloom.functions.sql import select
 from fitloom.operators import evaluation
@@ -22,8 +23,11 @@ def _labelled_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def argmax_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every logged case the class of its first highest probability."""
-    return _labelled_cases(spark, data_dir)
+    """Give every logged case the class of its first highest probability, whether or not its true class is known."""
+    has_maximum = f"size(probabilities) > 0 AND forall(probabilities, p -> {is_finite('p')})"
+    cases = load_table(spark, data_dir, "holdout_scores").where(has_maximum)
+    labelled = select(cases, "score_id", "run_id", actual="actual_class", prediction=first_maximum("probabilities"))
+    return labelled.distinct()
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,10 @@ scores AS (
 _HEADLINE = "if(list(label ORDER BY label) = [0, 1], arg_max(s.{c}, label), avg(s.{c}))"
 _MEASURES = ("precision_score", "recall_score", "f1_score", "specificity", "balanced_accuracy")
 
-PREDICTED_CLASSES = f"WITH {CLASSIFIED_CASES} SELECT score_id, run_id, actual, prediction FROM cases"
+PREDICTED_CLASSES = """
+SELECT score_id, run_id, actual_class AS actual, first(place ORDER BY p DESC, place) AS prediction
+FROM (SELECT *, unnest(probabilities) AS p, unnest(range(len(probabilities))) AS place FROM holdout_scores)
+GROUP BY score_id, run_id, actual_class HAVING count(*) = count(*) FILTER (isfinite(p))"""
 
 CONFUSION_COUNTS = f"""
 WITH {_CLASSES}

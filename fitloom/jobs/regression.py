@@ -63,26 +63,45 @@ def polynomial_regression(spark: SparkSession, data_dir: str, degree: int = 2) -
     )
 
 
+def _price_segments(spark: SparkSession, data_dir: str, job: str, learner: DecisionTree) -> DataFrame:
+    experiment, workspace = house_prices(spark, data_dir), Workspace.fresh(spark, job)
+    tree = learner.fit(experiment.data)
+    leaves = workspace.save(experiment.leaves(tree), "leaves")
+    save_report(leaves.where("is_test"), None, workspace, meanwhile=[experiment.saving(tree, workspace)])
+    return leaves
+
+
 def tree_regressor(
     spark: SparkSession,
     data_dir: str,
     criterion: str = "squared_error",
-    max_depth: int = 8,
-    max_leaves: int = 256,
+    max_depth: int | None = 8,
+    max_leaves: int | None = None,
     min_leaf: int = 5,
     min_split: int = 2,
 ) -> DataFrame:
     """Sort all sales into the leaves of one tree, each a market segment with its mean training price."""
-    experiment = house_prices(spark, data_dir)
-    workspace = Workspace.fresh(spark, "tree_regressor")
     limits = {"max_depth": max_depth, "max_leaves": max_leaves, "min_leaf": min_leaf, "min_split": min_split}
-    tree = DecisionTree(criterion=criterion, **limits).fit(experiment.data)
-    leaves = workspace.save(experiment.leaves(tree), "leaves")
-    save_report(leaves.where("is_test"), None, workspace, meanwhile=[experiment.saving(tree, workspace)])
-    return leaves
+    return _price_segments(spark, data_dir, "tree_regressor", DecisionTree(criterion=criterion, **limits))
 
 
-def house_price_forest(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 8) -> DataFrame:
+def absolute_error_tree(
+    spark: SparkSession,
+    data_dir: str,
+    criterion: str = "absolute_error",
+    max_depth: int | None = 8,
+    max_leaves: int | None = None,
+    min_leaf: int = 5,
+    min_split: int = 2,
+) -> DataFrame:
+    """Sort all sales into market segments with their median training price, which mistyped prices cannot steer."""
+    limits = {"max_depth": max_depth, "max_leaves": max_leaves, "min_leaf": min_leaf, "min_split": min_split}
+    return _price_segments(spark, data_dir, "absolute_error_tree", DecisionTree(criterion=criterion, **limits))
+
+
+def house_price_forest(
+    spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int | None = None
+) -> DataFrame:
     """Predict prices with a random forest, and write training errors beside test errors to show any overfit."""
     experiment = dated_house_prices(spark, data_dir)
     workspace = Workspace.fresh(spark, "house_price_forest")

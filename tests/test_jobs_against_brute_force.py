@@ -3,13 +3,14 @@
 import hashlib
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from fitloom.__main__ import ready_made_jobs
 from fitloom.functions.stemming import porter_stem
 from fitloom.jobs import (
     churn,
@@ -32,6 +33,9 @@ from fitloom.jobs.datasets import FLOWER_MEASUREMENTS, HOUSE_FEATURES, PATIENT_F
 from tests import brute_force as brute
 from tests import plain_readers
 from tests.brute_force import read, split
+from tests.comparison import run_sql
+from tests.job_outputs import WRITTEN, assert_outputs_open
+from tests.test_jobs_against_sql import STATEMENTS
 
 TABLES = "sf0.01"
 PATIENT, WINE, FLOWER = list(PATIENT_FEATURES), list(WINE_MEASUREMENTS), list(FLOWER_MEASUREMENTS)
@@ -63,6 +67,12 @@ def flowers(data_dir):
     return read(data_dir, "flowers", FLOWER)
 
 
+@pytest.fixture(scope="module")
+def labelled_images(data_dir):
+    labelled = read(data_dir, "images", ["label"])
+    return labelled[labelled.pixels.map(is_whole_image)]
+
+
 @pytest.fixture(scope="module")
 def matrices(data_dir):
     by_name = read(data_dir, "network_weights").sort_values("row_no").groupby("matrix_name")
@@ -108,6 +118,24 @@ def test_leaderboard_is_ranked_and_its_leader_tested(found):
     assert found.test_auc.count() == 1 and ranked.test_auc.iloc[0] >= 0.79
 
 
+@of(tuning.automl_regression_leaderboard)
+def test_price_leaderboard_ranks_a_stacked_model_too(found, data_dir):
+    train, test = split(read(data_dir, "house_sales", ["price"]), seed=1)
+    ranked = found.sort_values(["cv_rmse", "model_name"])
+    assert ranked.place.tolist() == list(range(1, 12)) and (found.n_train == len(train)).all()
+    assert (found.family == "stacked").sum() == found.test_rmse.count() == found.test_mae.count() == 1
+    assert ranked.test_mae.iloc[0] <= 0.55 * (test.price - train.price.median()).abs().mean()
+
+
+@of(tuning.image_conv_search)
+def test_the_best_convolutional_trial_is_trained_further(found, labelled_images):
+    assert found.trial.tolist() == list(range(5))
+    assert not found.loc[:, "conv1_filters":"learning_rate"].duplicated().any()
+    assert (found.n_validation == len(split(labelled_images, 0.9)[1])).all()
+    assert found.index[found.is_best].tolist() == [found.accuracy.idxmax()] == [found.final_accuracy.idxmax()]
+    assert found.final_accuracy.count() == 1 and found.final_accuracy.max() >= 0.85
+
+
 @of(tuning.stacked_ensemble)
 def test_ensemble_keeps_up_with_its_best_base(found, patients):
     found = found.set_index("model_name")
@@ -180,8 +208,22 @@ def test_regression_tree_predicts_leaf_means(found, data_dir):
     assert (test.actual - test.prediction).abs().mean() <= 0.6 * (test.actual - train.actual.median()).abs().mean()
 
 
+@of(regression.absolute_error_tree)
+def test_absolute_error_tree_predicts_leaf_medians_as_well_as_an_exhaustive_one(found, data_dir):
+    train, test = split(read(data_dir, "house_sales", [*HOUSE_FEATURES, "price"]))
+    leaves, errors = found[~found.is_test].groupby("leaf_id").actual, (found.actual - found.prediction).abs()
+    assert found.index[found.is_test].equals(test.index) and len(leaves) <= 256 and leaves.size().min() >= 5
+    assert_allclose(found.prediction, found.leaf_id.map(leaves.median()))
+    least = brute.least_absolute_error(train[list(HOUSE_FEATURES)].to_numpy(), train.price.to_numpy(), 8, 5)
+    assert errors[train.index].sum() <= 1.02 * least
+    assert errors[test.index].mean() <= 0.55 * (test.price - train.price.median()).abs().mean()
+
+
 @of(regression.house_price_forest)
-def test_price_forest_beats_the_median(found):
+def test_price_forest_beats_the_median(found, data_dir):
+    _, test = split(read(data_dir, "house_sales", [*HOUSE_FEATURES, "price"]), 0.7, 64)
+    dated = [pd.to_datetime(test.sale_date, format=form, errors="coerce") for form in ("%Y-%m-%d", "%Y%m%dT%H%M%S")]
+    assert found.actual.to_dict() == test.price[dated[0].notna() | dated[1].notna()].to_dict()
     assert set(found.sale_year) == {2023, 2024} and set(found.sale_month) == set(range(1, 13))
     assert (found.actual - found.prediction).abs().mean() <= 0.6 * (found.actual - found.actual.median()).abs().mean()
 
@@ -195,7 +237,21 @@ def assert_class_outcomes(found: pd.DataFrame, classes, min_accuracy: float) ->
 
 @of(classification.forest_classifier)
 def test_forest_predicts_wine_grades(found, wines):
-    assert_class_outcomes(found, sorted(set(split(wines)[0].quality)), 0.55)
+    train, test = split(wines)
+    assert found.actual.to_dict() == test.quality.to_dict()
+    assert_class_outcomes(found, sorted(set(train.quality)), 0.6)
+
+
+@of(classification.fully_grown_trees)
+def test_fully_grown_trees_tell_all_different_training_rows_apart(found, wines):
+    train, test = split(wines)
+    classes, (tree, forest) = sorted(set(train.quality)), (found[found.model_name == n] for n in ("tree", "forest"))
+    assert tree.index.equals(wines.index) and forest.index[forest.is_test].equals(test.index)
+    shares = pd.get_dummies(train.quality, dtype=float).groupby([train[name] for name in WINE]).transform("mean")
+    assert_allclose(np.stack(tree.probabilities[train.index]), shares)
+    assert_class_outcomes(tree.loc[test.index], classes, 0.48)
+    assert_class_outcomes(forest.loc[train.index], classes, 0.99)
+    assert_class_outcomes(forest.loc[test.index], classes, 0.6)
 
 
 @of(classification.bagging_classifier)
@@ -207,7 +263,8 @@ def test_every_bagged_base_predicts_species(found, flowers):
 
 
 @of(images.image_conv_classifier, images.image_dense_classifier)
-def test_networks_recognise_test_images(found):
+def test_networks_recognise_test_images(found, labelled_images):
+    assert found.actual.to_dict() == split(labelled_images)[1].label.to_dict()
     assert_class_outcomes(found, range(10), 0.85)
 
 
@@ -216,9 +273,8 @@ def is_whole_image(pixels) -> bool:
 
 
 @of(images.image_logistic_classifier)
-def test_image_softmax_is_near_the_minimiser(found, data_dir):
-    labelled = read(data_dir, "images", ["label"])
-    train, test = split(labelled[labelled.pixels.map(is_whole_image)])
+def test_image_softmax_is_near_the_minimiser(found, labelled_images):
+    train, test = split(labelled_images)
     intercepts, weights = brute.softmax_fit(np.stack(train.pixels) / 255, train.label.to_numpy(int), n_steps=1000)
     assert_allclose(
         np.stack(found.probabilities), brute.softmax(np.stack(test.pixels) / 255 @ weights + intercepts), atol=0.01
@@ -226,7 +282,9 @@ def test_image_softmax_is_near_the_minimiser(found, data_dir):
 
 
 @of(churn.churn_network)
-def test_churn_network_ranks_test_subscribers(found):
+def test_churn_network_ranks_test_subscribers(found, data_dir):
+    usable = run_sql(data_dir, STATEMENTS[churn.churn_features]).to_pandas().set_index("row_id").sort_index()
+    assert_binary_outcomes(found, split(usable, seed=5)[1].churn)
     assert brute.roc_auc(found.actual, found.probability) >= 0.77
 
 
@@ -237,7 +295,8 @@ def test_title_network_detects_fake_news(found, data_dir):
 
 
 @of(regression.svm_regressor)
-def test_kernel_regression_explains_wine_quality(found):
+def test_kernel_regression_explains_wine_quality(found, wines):
+    assert found.actual.to_dict() == split(wines)[1].quality.to_dict()
     assert 1 - ((found.actual - found.prediction) ** 2).mean() / found.actual.var(ddof=0) >= 0.6
 
 
@@ -442,6 +501,19 @@ def test_image_scores_match_a_window_by_window_convolution(found, matrices, data
         assert scored.class_name == names[expected.argmax()]
 
 
+@of(images.score_two_input_network)
+def test_two_input_scores_match_a_step_by_step_reading(found, data_dir):
+    by_name = read(data_dir, "sequence_weights").sort_values("row_no").groupby("matrix_name")
+    weights = [np.stack(by_name.get_group(name).weights).astype(float) for name in images.HALVES_MATRICES]
+    pixels = read(data_dir, "images").pixels
+    assert found.step_probabilities.notna().to_dict() == pixels.map(is_whole_image).to_dict()
+    for key, steps in found.step_probabilities.dropna()[::100].items():
+        upper, lower = pixels[key].reshape(2, 14, 28) / 255
+        outputs, cell = brute.read_sequence(upper, *weights[:3], *np.zeros((2, 256)))
+        outputs, _ = brute.read_sequence(lower, *weights[3:6], outputs[-1], cell)
+        assert_allclose(np.stack(steps), brute.softmax(outputs @ weights[6] + weights[7]), rtol=1e-6)
+
+
 @of(profiling.approx_column_profile)
 def test_sketches_stay_within_their_error(found, data_dir):
     sales = read(data_dir, "house_sales")
@@ -487,14 +559,8 @@ def rows_of(result) -> Counter:
 
 @of(files.infer_csv_schemas)
 def test_column_types_match_a_cell_by_cell_inspection(result, data_dir):
-    def kind(cells: list) -> str:
-        if cells and all(plain_readers.whole(cell) is not None for cell in cells):
-            return "BIGINT"
-        numerals = (cell is None or re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", cell) for cell in cells)
-        return "DOUBLE" if cells and all(numerals) else "STRING"
-
     assert rows_of(result) == Counter(
-        (key, number, header, kind(cells), cells.count(None))
+        (key, number, header, plain_readers.column_type(cells), cells.count(None))
         for key, name, payload in plain_readers.uploads(data_dir)
         if name.endswith(".csv")
         for number, (header, *cells) in enumerate(zip(*(plain_readers.csv_rows(payload) or [])))
@@ -503,14 +569,40 @@ def test_column_types_match_a_cell_by_cell_inspection(result, data_dir):
 
 @of(files.append_rows)
 def test_appended_people_keep_their_own_columns(result, data_dir):
-    numbers = "age", "income($)", "bought_insurance"
+    numbers, whole = ("Income($)", "bought_insurance"), plain_readers.whole
     assert rows_of(result) == Counter(
-        (key, record.get("name"), *(plain_readers.whole(record.get(name)) for name in numbers))
-        for key, record in plain_readers.csv_records(data_dir, "Income.csv", "policies.csv")
+        (key, cells.get("Name"), *map(whole, [cells.get("Age", cells.get("age")), *map(cells.get, numbers)]))
+        for key, _, cells in plain_readers.loaded_records(data_dir)
+        if cells.keys() & numbers
     )
 
 
+@of(files.ingest_typed_tables)
+def test_typed_tables_hold_the_records_that_fit_their_first_upload(found, data_dir):
+    readers = {"BIGINT": plain_readers.whole, "DOUBLE": plain_readers.number, "STRING": lambda cell: cell}
+    arrivals, tables, expected = read(data_dir, "uploads").uploaded_at, defaultdict(list), {}
+    for key, table_name, cells in plain_readers.loaded_records(data_dir):
+        tables[table_name].append(((arrivals[key], key), cells))
+    for table_name, records in tables.items():
+        earliest = min(origin for origin, _ in records)
+        first = [cells for origin, cells in records if origin == earliest]
+        types = {name: plain_readers.column_type([cells[name] for cells in first]) for name in first[0]}
+        typed = [({name: readers[types[name]](cells.get(name)) for name in types}, cells) for _, cells in records]
+        fit = [row for row, cells in typed if all(row.get(name) is not None for name in cells if cells[name])]
+        for name, kind in types.items():
+            values = [row[name] for row in fit if row[name] is not None]
+            total = pytest.approx(sum(values) if values and kind != "STRING" else np.nan, nan_ok=True)
+            counts = len(fit), len(records) - len(fit), len(fit) - len(values), len(set(values))
+            expected[table_name, name] = (kind, *counts, total)
+    assert {row[:2]: row[2:] for row in found.itertuples(index=False)} == expected
+
+
 @of(streams.stream_upload_ingest)
 def test_streamed_tables_hold_every_readable_upload(result, data_dir):
     loaded = pd.DataFrame(plain_readers.receipts(data_dir), columns=["id", "status", "table", "n_rows"]).dropna()
     assert rows_of(result) == Counter(loaded.groupby("table").n_rows.agg(["size", "sum"]).itertuples(name=None))
+
+
+@of(*(job for name, job in ready_made_jobs().items() if name in WRITTEN and job not in STATEMENTS))
+def test_job_leaves_its_tables_and_models(job, result, spark):
+    assert_outputs_open(spark, job)
