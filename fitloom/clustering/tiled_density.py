@@ -59,8 +59,8 @@ class TiledDensity:
     @cached_property
     def _cores(self) -> DataFrame:
         cores = self._sites.where("is_core")
-        components = connected_components(search_within(cores, cores, self._width, _spanning_links, "a BIGINT, b BIGINT"))
-        joined = cores.join(components.withColumnRenamed("node", "id"), "id", "left")
+        links = search_within(cores, cores, self._width, _spanning_links, "a BIGINT, b BIGINT")
+        joined = cores.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
         cores = checkpoint(select(joined, "id", "point", component="coalesce(component, id)"))
         numbers = number_rows(aggregate(cores, ["component"], first="min(id)"), ["first"], "cluster_id")
         return look_up(cores, numbers.rows, ["component"], numbers.sizes[0]).select("id", "point", "cluster_id")

@@ -32,6 +32,7 @@ MIN_SHARD_ROWS = 10_000
 MAX_SHARD_CELLS = 2**24
 MAX_DEALT_SHARDS_PER_CORE = 8
 TASKS_PER_CORE = 2
+MAX_SHARDS_PER_TASK = 8
 
 # When, and how many at a time, sums are merged on the executors before they are collected.
 MAX_COLLECTED_BYTES = 256 * 2**20
@@ -145,8 +146,8 @@ class Blocks:
     def __init__(self, entries: DataFrame, n_shards: int):
         self._entries = entries.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._n_cores = parallelism(entries.sparkSession)
-        # With many shards a task sums several, so that the sums sent on grow with the cluster, not the table.
-        self.n_shards = min(n_shards, TASKS_PER_CORE * self._n_cores)
+        # With many shards a task sums several, so that fewer sums are sent on, but never more than a bounded number.
+        self.n_shards = max(min(n_shards, TASKS_PER_CORE * self._n_cores), math.ceil(n_shards / MAX_SHARDS_PER_TASK))
         self.n_lanes = max(self._n_cores // self.n_shards, 1)
         self._lanes = {}
 
@@ -273,9 +274,12 @@ class Rounds:
 
 
 def shard_count(df: DataFrame, n_rows: int, width: int, min_rows: int = MIN_SHARD_ROWS, n_models: int = 1) -> int:
-    """Enough shards to bound their size and, with the models side by side, to keep every core busy."""
+    """Enough shards to bound their size and, with the models side by side, to keep every core busy.
+
+    Every shard sends on its own sums for every model, so many models get no more shards than they need.
+    """
     busy = min(math.ceil(parallelism(df.sparkSession) / n_models), math.ceil(n_rows / min_rows))
-    return max(busy, math.ceil(n_rows * (width + 2) / MAX_SHARD_CELLS), MIN_SHARDS)
+    return max(busy, math.ceil(n_rows * (width + 2) / MAX_SHARD_CELLS), MIN_SHARDS // n_models, 2)
 
 
 def unlabelled_blocks(df: DataFrame, columns: Sequence[str], key: str, n_rows: int) -> Blocks:

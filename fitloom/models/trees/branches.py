@@ -4,9 +4,11 @@ Histogram passes grow a tree's crown, where nodes are few and large. Below it th
 each are shuffled to one task, which grows that branch to its end over all thresholds. The branches stay in a table.
 """
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +30,44 @@ _BRANCHES = "tree BIGINT, node BIGINT, depth BIGINT, gains ARRAY<DOUBLE>, nodes
 RowCounts = Callable[[Block, int], np.ndarray]
 
 
+class _Rows(NamedTuple):
+    """Rows on their way to a branch, the target last. Columns of small whole numbers take one byte a cell."""
+
+    is_narrow: np.ndarray
+    narrow: np.ndarray
+    wide: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray, counts: np.ndarray) -> "_Rows":
+        is_narrow = (cells == cells.clip(0, 255).round()).all(axis=0)
+        return cls(is_narrow, cells.compress(is_narrow, 1).astype(np.uint8), cells.compress(~is_narrow, 1), counts)
+
+    def take(self, rows: np.ndarray) -> "_Rows":
+        return _Rows(self.is_narrow, *(part.take(rows, axis=0) for part in self[1:]))
+
+    def columns(self) -> np.ndarray:
+        columns = np.empty((len(self.is_narrow), len(self.counts)))
+        columns[self.is_narrow], columns[~self.is_narrow] = self.narrow.T, self.wide.T
+        return columns
+
+    def without_copies(self) -> "_Rows":
+        """A large node that no bin edge divides is mostly copies of few rows, which travel once with their count."""
+        distinct, numbers = np.unique(self.columns().T, axis=0, return_inverse=True)
+        return _Rows.of(distinct, np.bincount(numbers, self.counts))
+
+
 class _Branch:
     """The rows of one branch. Each level is searched for all its nodes at once, with the rows in order of node."""
 
-    def __init__(self, rules: Rules, x: np.ndarray, y: np.ndarray, weights: np.ndarray):
-        self.rules, self.x, self.y, self.weights = rules, np.ascontiguousarray(x.T), y, weights
-        self.amounts = rules.criterion.row_sums(y, weights, rules.n_sums)
+    def __init__(self, rules: Rules, parts: Sequence[_Rows]):
+        columns = np.hstack([part.columns() for part in parts])
+        self.rules, self.x, self.y = rules, columns[:-1], columns[-1]
+        self.weights = np.concatenate([part.counts for part in parts], dtype=float)
+        self.amounts = rules.criterion.row_sums(self.y, self.weights, rules.n_sums)
         self.by_rank = self.x.argsort(axis=1)
         self.ranks = np.empty_like(self.by_rank)
-        np.put_along_axis(self.ranks, self.by_rank, np.arange(len(y)), axis=1)
+        np.put_along_axis(self.ranks, self.by_rank, np.arange(len(self.y)), axis=1)
 
     def grow(self, luck: np.ndarray, max_depth: int) -> Tree:
         rules, levels, n_nodes = self.rules, [], 0
@@ -74,10 +105,13 @@ class _Branch:
         order, n_tried = self.rules.feature_order(luck), 0
         while n_tried < self.rules.n_features and searching.any():
             nodes, own_rows = np.flatnonzero(searching), rows[searching.repeat(sizes)]
-            n_now = max(min(CELLS_AT_ONCE // len(own_rows), self.rules.n_candidates - n_tried), 1)
+            are_candidates = n_tried < self.rules.n_candidates
+            n_left = (self.rules.n_candidates if are_candidates else self.rules.n_features) - n_tried
+            n_now = max(min(CELLS_AT_ONCE // len(own_rows), n_left), 1)
             features = order[nodes, n_tried : n_tried + n_now].T.ravel()
             purity, cut = self._best_cuts(np.tile(own_rows, n_now), np.tile(sizes[nodes], n_now), features)
-            chosen = purity.reshape(n_now, -1).argmax(axis=0) * len(nodes) + np.arange(len(nodes))
+            merit = purity if are_candidates else purity > -np.inf
+            chosen = merit.reshape(n_now, -1).argmax(axis=0) * len(nodes) + np.arange(len(nodes))
             better = purity[chosen] > best[nodes]
             nodes, chosen = nodes[better], chosen[better]
             best[nodes], feature[nodes], threshold[nodes] = purity[chosen], features[chosen], cut[chosen]
@@ -122,12 +156,14 @@ class Crowns:
     saplings: Sequence[Sapling]
     row_counts: RowCounts
 
-    def _rows_by_leaf(self, block: Block, number: int, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For the wanted leaves of one tree, the features, target and count of their rows."""
+    def _rows_by_leaf(self, block: Block, number: int, wanted: np.ndarray) -> Iterator[tuple[int, _Rows]]:
+        """The rows that one tree holds in each of its wanted leaves."""
+        if "rows" not in block.carries:
+            block.carries["rows"] = _Rows.of(np.column_stack([block.x, block.y]), np.ones(len(block.y)))
         counts = self.row_counts(block, number)
-        rows = np.column_stack([block.x, block.y, counts]).astype(float)[counts > 0]
-        leaves = members_by_label(self.trees[number].leaves(rows))
-        return ((leaf, rows[members]) for leaf, members in leaves if wanted[leaf])
+        rows, held = block.carries["rows"]._replace(counts=counts), np.flatnonzero(counts)
+        leaves = members_by_label(self.trees[number].leaves(block.x)[held])
+        return ((leaf, rows.take(held[members])) for leaf, members in leaves if wanted[leaf])
 
     def grow_branches(self, blocks: Blocks) -> DataFrame:
         """A stored row for each ``tree`` and ``node`` that goes on as a branch. ``blocks`` must hold raw values."""
@@ -135,7 +171,7 @@ class Crowns:
         def parcels(block: Block, number: int) -> Iterator[pa.RecordBatch]:
             sapling = self.saplings[number]
             found = {
-                leaf: (_without_copies(rows) if sapling.is_stuck[leaf] else rows).tobytes()
+                leaf: pickle.dumps(rows.without_copies() if sapling.is_stuck[leaf] else rows)
                 for leaf, rows in self._rows_by_leaf(block, number, sapling.is_bud)
             }
             if found:
@@ -145,9 +181,9 @@ class Crowns:
             number, node = (group[name][0].as_py() for name in ("tree", "node"))
             sapling = self.saplings[number]
             rules = sapling.rules
-            rows = np.frombuffer(b"".join(sorted(group["rows"].to_pylist()))).reshape(-1, rules.n_features + 2)
+            parts = [pickle.loads(part) for part in sorted(group["rows"].to_pylist())]
             levels_left = rules.shapes[0].max_depth - sapling.depth[node]
-            branch = _Branch(rules, rows[:, :-2], *rows[:, -2:].T.copy()).grow(sapling.luck[[node]], levels_left)
+            branch = _Branch(rules, parts).grow(sapling.luck[[node]], levels_left)
             gains = to_lists(np.bincount(branch.feature, branch.gain, rules.n_features)[None])
             columns = {"tree": [number], "node": [node], "depth": [branch.depth], "gains": gains}
             return pa.table(columns | {"nodes": [branch.to_bytes()]})
@@ -164,14 +200,8 @@ class Crowns:
             sapling = self.saplings[number]
             stays = ~sapling.is_bud if sapling.rules.branch_rows else self.trees[number].is_leaf
             for leaf, rows in self._rows_by_leaf(block, number, stays):
-                place = {"tree": np.full(len(rows), number), "node": np.full(len(rows), leaf)}
-                yield pa.record_batch(place | {"y": rows[:, -2], "n": rows[:, -1].astype(np.int64)})
+                place = {"tree": np.full(len(rows.counts), number), "node": np.full(len(rows.counts), leaf)}
+                yield pa.record_batch(place | {"y": rows.columns()[-1], "n": rows.counts.astype(np.int64)})
 
         rows = blocks.emit(len(self.trees), targets, "tree BIGINT, node BIGINT, y DOUBLE, n BIGINT")
         return grouped_median(rows, ["tree", "node"], "y", "median", weight="n")
-
-
-def _without_copies(rows: np.ndarray) -> np.ndarray:
-    """A large node that no bin edge divides is mostly copies of few rows, which travel once with their count."""
-    distinct, numbers = np.unique(rows[:, :-1], axis=0, return_inverse=True)
-    return np.column_stack([distinct, np.bincount(numbers, rows[:, -1])])

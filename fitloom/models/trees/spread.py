@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint, counted_checkpoint
 from fitloom.functions.arrays import map_batches, to_matrix, to_vector, vector_of
-from fitloom.functions.sql import aggregate, array_of, assign, select
+from fitloom.functions.sql import aggregate, array_of, assign
 from fitloom.models.base import Predictor
 from fitloom.models.trees.tree import Tree
 from fitloom.operators.joins import look_up
@@ -73,7 +73,8 @@ class SpreadForest(Predictor):
 
         outputs = [f"output_{slot}" for slot in range(self.crowns[0].value.shape[1])]
         visits = map_batches(points, partial(_visits, self.crowns), _VISITS)
-        meetings = visits.unionByName(self.branches.drop("gains"), allowMissingColumns=True)
+        branches = self.branches if n_points else self.branches.limit(0)
+        meetings = visits.unionByName(branches.drop("gains"), allowMissingColumns=True)
         meetings = meetings.repartition("tree", "node").sortWithinPartitions("tree", "node", F.desc_nulls_last("depth"))
         schema = ", ".join(["id BIGINT", *(f"{name} DOUBLE" for name in outputs)])
         votes = map_batches(meetings, partial(_votes, self.crowns, outputs), schema)
