@@ -63,7 +63,7 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def most_frequent(table: DataFrame, count: str, limit: int) -> pa.Table:
-    """The rows whose ``count`` is above a cut that leaves at most ``limit``. A histogram finds it; nothing is sorted."""
+    """The rows whose ``count`` is above a cut that leaves at most ``limit``. A histogram finds it without a sort."""
     level = f"floor(16 * log2({count}))"
     histogram = aggregate(select(table, level=level), ["level"], n_rows="count(*)").collect()
     for cut, n_rows in sorted(histogram, reverse=True):

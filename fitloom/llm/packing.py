@@ -11,26 +11,24 @@ from bisect import bisect_left, insort
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, count, pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from fitloom.errors import InputError
-from fitloom.functions.arrays import map_batches, to_ragged_lists
+from fitloom.functions.arrays import to_ragged_lists
 from fitloom.functions.sql import select
-from fitloom.llm.frames import DOC_ID, TEXT
+from fitloom.llm.frames import DOC_ID, TEXT, map_texts
 from fitloom.llm.tokenizer import encoding_function
-from fitloom.llm.words import binary_values, text_slices
+from fitloom.llm.words import binary_values
 
-SEQUENCES = (
-    "sequence_id BIGINT, step_id BIGINT, replica BIGINT, tier BIGINT, ids BINARY, "
+_WINDOWS = (
+    "place BIGINT, replica BIGINT, tier BIGINT, ids BINARY, "
     "pieces ARRAY<STRUCT<doc_id: BIGINT, start: BIGINT, length: BIGINT, doc_tokens: BIGINT, offset: BIGINT>>"
 )
-_IDS_PER_TASK = 2**33
 
 
 class Piece(NamedTuple):
@@ -143,9 +141,10 @@ def _sequence_columns(windows: Sequence[Window], doc_ids: pa.Array, ids: np.ndar
 def pack_documents(
     docs: DataFrame, end_id: int, tiers: Tiers = Tiers(), tokenizer_file: str | None = None, group_bytes: int = 2**22
 ) -> DataFrame:
-    """One row per sequence, as in ``SEQUENCES``; ``ids`` holds its tokens as little-endian unsigned 32-bit numbers.
+    """For each sequence: ``sequence_id``, ``step_id``, ``replica``, ``tier``, its token ``ids`` and its ``pieces``.
 
-    A document is its token ids followed by ``end_id``, and each of those lies in exactly one of the ``pieces``.
+    Ids are little-endian unsigned 32-bit numbers, and a step is named by its first sequence. A document is its token
+    ids followed by ``end_id``, and each of those lies in exactly one piece.
     Documents are packed in groups of about ``group_bytes`` of text. Every sequence is as long as its ``tier``, but
     for at most one per group, and only a group's last step of each tier can be short of windows.
 
@@ -154,23 +153,22 @@ def pack_documents(
     """
     encode = encoding_function(docs.sparkSession, tokenizer_file, end_id)
 
-    def pack(batches):
-        first_id = TaskContext.get().partitionId() * _IDS_PER_TASK
-        sequence_ids, step_ids = count(first_id), count(first_id)
-        for group in (batch[rows] for batch in batches for rows in text_slices(batch["text"], group_bytes)):
-            ids, bounds = encode(group["text"])
-            labels, windows = [], []
-            for (tier, step), step_id in zip(tiers.steps(np.diff(bounds).tolist()), step_ids):
-                labels += [(next(sequence_ids), step_id, tiers.replica(place), tier) for place in range(len(step))]
-                windows += step
-            columns = dict(zip(("sequence_id", "step_id", "replica", "tier"), np.array(labels).T))
-            yield pa.record_batch(columns | _sequence_columns(windows, group["doc_id"], ids, bounds))
+    def pack(group: pa.RecordBatch) -> dict:
+        ids, bounds = encode(group["text"])
+        steps = list(tiers.steps(np.diff(bounds).tolist()))
+        labels = [(place, tiers.replica(place), tier) for tier, step in steps for place in range(len(step))]
+        columns = dict(zip(("place", "replica", "tier"), np.array(labels).T))
+        windows = [window for _, step in steps for window in step]
+        return columns | _sequence_columns(windows, group["doc_id"], ids, bounds)
 
-    return map_batches(select(docs, doc_id=DOC_ID, text=TEXT), pack, SEQUENCES)
+    packed = map_texts(select(docs, doc_id=DOC_ID, text=TEXT), pack, _WINDOWS, group_bytes)
+    numbered = packed.selectExpr("monotonically_increasing_id() AS sequence_id", "*")
+    return numbered.selectExpr("sequence_id", "sequence_id - place AS step_id", "replica", "tier", "ids", "pieces")
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece, with its own ``ids`` as they stand in the sequence."""
-    with_ids = "transform(pieces, piece -> struct(piece, substring(ids, 4 * piece.offset + 1, 4 * piece.length) AS ids))"
+    own_ids = "substring(ids, 4 * piece.offset + 1, 4 * piece.length)"
+    with_ids = f"transform(pieces, piece -> struct(piece, {own_ids} AS ids))"
     labels = ("sequence_id", "step_id", "replica", "tier")
     return sequences.selectExpr(*labels, f"inline({with_ids})").select("piece.*", *labels, "ids")

@@ -37,7 +37,7 @@ def _search(docs: DataFrame, similarity: Similarity, plan: JoinPlan) -> tuple[Da
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), plan: JoinPlan = JoinPlan()) -> SimilarPairs:
-    """Every link between different sets. Near copies give a row per pair, so prefer ``similar_groups`` if it will do."""
+    """Every link between different sets. Near copies give a row per pair, which ``similar_groups`` avoids."""
     rows, links, crowds = _search(docs, similarity, plan)
     names = stored(aggregate(rows, ["node"], representative="min(doc_id)"))
     pairs = links.union(crowds.all_links()).distinct()

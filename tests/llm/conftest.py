@@ -1,5 +1,6 @@
 import pytest
 
+from fitloom.operators import joins
 from fitloom.sources.tables import small_table
 from tests.llm.corpora import DOCUMENTS
 
@@ -8,3 +9,9 @@ from tests.llm.corpora import DOCUMENTS
 def documents(spark):
     """Build a frame of three partitions from rows of id, text and source."""
     return lambda rows: small_table(spark, rows, DOCUMENTS).repartition(3)
+
+
+@pytest.fixture
+def salted_joins(monkeypatch):
+    """Join as if no table were small enough to broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)

@@ -66,7 +66,7 @@ def test_the_plan_does_not_depend_on_partitions(documents, rows, plan, many_part
     assert [row.copies for row in again] == plan.copies.tolist()
 
 
-def test_odd_rows_are_copied_as_planned(documents):
+def test_odd_rows_are_copied_as_planned(documents, salted_joins):
     rows = [*rows_of(ODD_TEXTS), (None, "no id", "a"), (100, "twice", "a"), (100, "twice", "a")]
     docs = documents(rows).selectExpr("*", "'mine' AS copies", "1 AS place")
     plan = plan_mix(docs, {"a": 1, "b": 1, None: 1}, priority="double('NaN')")

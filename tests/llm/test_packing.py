@@ -1,5 +1,5 @@
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -60,7 +60,8 @@ def test_sequences_hold_the_documents_ids(documents):
 
 
 def test_repeated_rows_and_an_empty_table(documents):
-    assert pieces_of(pack_documents(documents([(1, None, None)] * 3), 1)).count() == 3
+    pieces = pieces_of(pack_documents(documents([(1, None, None)] * 3), 1)).coalesce(1).collect()
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces) == 3
     assert pack_documents(documents([]), 1).count() == 0
 
 

@@ -65,7 +65,7 @@ def test_a_prefix_grows_only_while_that_is_cheap():
     assert choose_matches(np.array([1] * 39 + [2] + [30] * 360), 40, plan) == 1
 
 
-def test_one_row_of_each_group_stays(documents):
+def test_one_row_of_each_group_stays(documents, salted_joins):
     text, other = (" ".join(prose(random.Random(seed), 100)) for seed in (2, 3))
     kept = [(1, text, "a"), (5, None, None), (6, "", None), (7, "", None), (None, other, None)]
     dropped = [(1, text, "a"), (2, f"{text} more", "b"), (None, text, None), (5, None, None), (None, other, None)]

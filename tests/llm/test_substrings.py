@@ -42,7 +42,7 @@ def test_doubling_goes_on_until_no_window_survives(documents, rows):
     assert dict(longest_repeats(documents(rows), waves=1).collect()) == expected
 
 
-def test_odd_ids_and_clashing_columns(documents):
+def test_odd_ids_and_clashing_columns(documents, salted_joins):
     rows = [(1, "a b c d", "x"), (1, "a b c d", "x"), (1, "q r s t", None), (None, "é\n a b  c\td\n\nü", None)]
     docs = documents(rows).selectExpr("*", "5 AS spans", "6 AS N_WORDS")
     found = remove_repeats(docs, window=4, seed_length=2).drop("removed_spans")

@@ -26,7 +26,8 @@ def model(documents, table):
     rows = [(key, text_of(key), None) for key in range(400)] + copies + rows_of(ODD_TEXTS, first_id=2000)
     labels = [(key, int(key % 5 == 0)) for key in range(400)] + [(key, 1) for key, *_ in copies]
     odd_labels = [(None, 1), (1, None), (2, 7), (5, 1), (9999, 1), *((key, 0) for key in range(2000, 2030))]
-    return fit_toxicity(documents(rows), table(LABELS, labels + odd_labels), settings=KneserNeySettings(max_bigrams=900))
+    settings = KneserNeySettings(max_bigrams=900)
+    return fit_toxicity(documents(rows), table(LABELS, labels + odd_labels), settings=settings)
 
 
 def test_unseen_texts_are_told_apart(documents, model):
@@ -48,7 +49,8 @@ def test_both_models_are_distributions_without_zeros(model):
 
 
 def test_the_margin_does_not_grow_with_length(documents, model):
-    once, often = sorted(model.score(documents([(1, text_of(405), None), (2, f"{text_of(405)} " * 50, None)])).collect())
+    docs = documents([(1, text_of(405), None), (2, f"{text_of(405)} " * 50, None)])
+    once, often = sorted(model.score(docs).collect())
     assert often.margin == pytest.approx(once.margin, rel=0.2)
 
 
