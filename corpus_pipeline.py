@@ -5,6 +5,8 @@ the columns of ``documents``. Null and empty texts pass the filters, other colum
 carried along, and an empty table stays empty. Of repeated rows, the near-duplicate stage keeps one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.sql import assign
@@ -15,7 +17,8 @@ from fitloom.llm.packing import pack_documents, pieces_of
 from fitloom.llm.similarity.join import drop_near_duplicates
 from fitloom.llm.similarity.sets import Similarity
 from fitloom.llm.substrings import remove_repeats
-from fitloom.sources.workspace import Workspace
+from fitloom.session import build_session
+from fitloom.sources.workspace import OUTPUT_SETTING, Workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = workspace.save(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages; nothing in it is overwritten")
+    options = parser.parse_args()
+    spark = build_session("corpus-pipeline", settings={OUTPUT_SETTING: options.output})
+    run(spark, options.input).groupBy("tier").sum("length").show()
+
+
+if __name__ == "__main__":
+    main()
