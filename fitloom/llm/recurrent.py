@@ -10,11 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fitloom.functions.arrays import expit
-
 END = 0
 PREDICTIONS_AT_ONCE = 8192
 MAX_GRADIENT_NORM = 1.0
+# Single-precision exponentials of scores up to this size neither overflow nor vanish.
+SAFE_SCORE = 80
 
 
 class Step(NamedTuple):
@@ -28,24 +28,43 @@ class Step(NamedTuple):
 
 
 class Prediction(NamedTuple):
-    """Predictions sorted by the class of their target. Shares are probabilities, with a column per prediction."""
+    """Predictions sorted by the class of their target. Odds have a column per prediction, and are not normalised."""
 
     order: np.ndarray
     features: np.ndarray
     classes: np.ndarray
     members: np.ndarray
     class_rows: list[slice]
-    class_shares: np.ndarray
-    member_shares: np.ndarray
+    class_odds: np.ndarray
+    member_odds: np.ndarray
+
 
+def _odds_in_place(scores: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """States lie between -1 and 1, so the weights bound the scores, and show whether those must be shifted first."""
+    if np.abs(weights).sum(axis=-1).max() > SAFE_SCORE:
+        scores -= scores.max(axis=0)
+    return np.exp(scores, out=scores)
 
-def _softmax_columns(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=0)
-    np.exp(scores, out=scores)
-    scores *= 1 / scores.sum(axis=0)
+
+def _logistic_in_place(scores: np.ndarray) -> np.ndarray:
+    scores *= 0.5
+    np.tanh(scores, out=scores)
+    scores += 1
+    scores *= 0.5
     return scores
 
 
+def _chosen_shares(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    return odds.take(chosen * len(chosen) + np.arange(len(chosen))) / odds.sum(axis=0)
+
+
+def _errors_in_place(odds: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The gradient of the log loss by the scores."""
+    odds *= 1 / odds.sum(axis=0)
+    odds.ravel()[chosen * len(chosen) + np.arange(len(chosen))] -= 1
+    return odds
+
+
 class Network(NamedTuple):
     """The weights. Gate rows are those of update, reset and candidate; the last column of an output is its bias."""
 
@@ -87,15 +106,20 @@ class Network(NamedTuple):
     def read(self, inputs: np.ndarray, state: np.ndarray, steps: list[Step] | None = None) -> np.ndarray:
         """The state after each row of ``inputs``. ``END`` starts a new text, and clears the state of its lane."""
         width = self.width
-        driven = self.from_input @ self.embedding.take(inputs, axis=0).transpose(0, 2, 1)
-        driven += self.gate_bias
+        embedded = np.column_stack([self.embedding, np.ones(len(self.embedding), state.dtype)])
+        from_input = np.hstack([self.from_input, self.gate_bias])
         states = np.empty((len(inputs), *state.shape), state.dtype)
-        for drive, goes_on, after in zip(driven, (inputs != END).astype(state.dtype), states):
-            before = state * goes_on
+        for units, goes_on, after in zip(inputs, (inputs != END).astype(state.dtype), states):
+            drive, before = from_input @ embedded.take(units, axis=0).T, state * goes_on
             recurrent = self.from_state @ before
-            gates, recalled = expit(drive[: 2 * width] + recurrent[: 2 * width]), recurrent[2 * width :]
-            candidate = np.tanh(drive[2 * width :] + gates[width:] * recalled)
-            state = np.add(candidate, gates[:width] * (before - candidate), out=after)
+            recurrent[: 2 * width] += drive[: 2 * width]
+            gates, recalled = _logistic_in_place(recurrent[: 2 * width]), recurrent[2 * width :]
+            candidate = gates[width:] * recalled
+            candidate += drive[2 * width :]
+            np.tanh(candidate, out=candidate)
+            state = np.subtract(before, candidate, out=after)
+            state *= gates[:width]
+            state += candidate
             if steps is not None:
                 steps.append(Step(goes_on, before, gates, recalled, candidate))
         return states
@@ -104,20 +128,22 @@ class Network(NamedTuple):
         n_classes, class_size, _ = self.to_member.shape
         places = np.flatnonzero(counted)
         order = places[np.argsort(targets.ravel()[places] // class_size, kind="stable")]
-        classes, members = np.divmod(targets.ravel()[order], class_size)
+        classes, members = (part.astype(np.intp) for part in np.divmod(targets.take(order), class_size))
         features = np.ones((*targets.shape, self.width + 1), states.dtype)
         features[..., :-1] = states.transpose(0, 2, 1)
         features = features.reshape(targets.size, -1).take(order, axis=0)
         class_rows = [slice(*ends) for ends in pairwise(np.searchsorted(classes, np.arange(n_classes + 1)).tolist())]
-        member_scores = np.hstack([weights @ features[rows].T for weights, rows in zip(self.to_member, class_rows)])
-        shares = _softmax_columns(self.to_class @ features.T), _softmax_columns(member_scores)
-        return Prediction(order, features, classes, members, class_rows, *shares)
+        member_scores = np.empty((class_size, len(order)), states.dtype)
+        for weights, rows in zip(self.to_member, class_rows):
+            np.matmul(weights, features[rows].T, out=member_scores[:, rows])
+        odds = _odds_in_place(self.to_class @ features.T, self.to_class), _odds_in_place(member_scores, self.to_member)
+        return Prediction(order, features, classes, members, class_rows, *odds)
 
     def log_probabilities(self, states: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The natural log probability of the ``counted`` targets of each lane."""
         found = self._predict(states, targets, counted)
-        columns = np.arange(len(found.order))
-        shares = found.class_shares[found.classes, columns].astype(float) * found.member_shares[found.members, columns]
+        shares = _chosen_shares(found.class_odds, found.classes).astype(float)
+        shares *= _chosen_shares(found.member_odds, found.members)
         return np.bincount(found.order % targets.shape[1], np.log(shares), targets.shape[1])
 
     def gradient(
@@ -127,42 +153,39 @@ class Network(NamedTuple):
         width, steps = self.width, []
         states = self.read(inputs, state, steps)
         found = self._predict(states, targets, counted)
-        class_errors, member_errors, columns = found.class_shares, found.member_shares, np.arange(len(found.order))
-        class_errors[found.classes, columns] -= 1
-        member_errors[found.members, columns] -= 1
+        class_errors = _errors_in_place(found.class_odds, found.classes)
+        member_errors = _errors_in_place(found.member_odds, found.members)
         to_member = np.stack([member_errors[:, rows] @ found.features[rows] for rows in found.class_rows])
-        by_member = [member_errors[:, rows].T @ weights for weights, rows in zip(self.to_member, found.class_rows)]
-        feature_errors = np.zeros((targets.size, width + 1), states.dtype)
-        feature_errors[found.order] = class_errors.T @ self.to_class + np.vstack(by_member)
-        state_errors = feature_errors.reshape(*targets.shape, -1)[..., :-1].transpose(0, 2, 1)
-
-        drive_errors = np.empty((len(inputs), 3 * width, inputs.shape[1]), states.dtype)
-        from_state, carried = np.zeros_like(self.from_state), np.zeros_like(state)
-        for step, own, drive in zip(steps[::-1], state_errors[::-1], drive_errors[::-1]):
-            error = carried + own
-            retained = error * step.gates[:width]
-            drive[2 * width :] = (error - retained) * (1 - step.candidate**2)
-            drive[:width] = error * (step.before - step.candidate)
-            drive[width : 2 * width] = drive[2 * width :] * step.recalled
-            drive[: 2 * width] *= step.gates * (1 - step.gates)
-            recurrent = drive.copy()
-            recurrent[2 * width :] *= step.gates[width:]
-            from_state += recurrent @ step.before.T
-            carried = (retained + self.from_state.T @ recurrent) * step.goes_on
-
-        embedded = self.embedding.take(inputs, axis=0)
-        input_errors = (self.from_input.T @ drive_errors).transpose(1, 0, 2).reshape(width, -1)
+        by_order = class_errors.T @ self.to_class[:, :-1]
+        for weights, rows in zip(self.to_member, found.class_rows):
+            by_order[rows] += member_errors[:, rows].T @ weights[:, :-1]
+        state_errors = np.zeros((*targets.shape, width), states.dtype)
+        state_errors.reshape(-1, width)[found.order] = by_order
+        through_time = self._back_through_time(inputs, steps, state_errors)
+        return Network(*through_time, class_errors @ found.features, to_member), states[-1]
+
+    def _back_through_time(self, inputs: np.ndarray, steps: list[Step], state_errors: np.ndarray) -> tuple:
+        """The gradients of the embedding and the gates, given those of each step's state by its own prediction."""
+        width, carried = self.width, 0
+        from_input, from_state, gate_bias = map(np.zeros_like, (self.from_input, self.from_state, self.gate_bias))
+        input_errors = np.empty((width, *inputs.shape))
+        for time, step in reversed(list(enumerate(steps))):
+            error = np.ascontiguousarray(state_errors[time].T) + carried
+            retained, drive = error * step.gates[:width], np.empty((3 * width, inputs.shape[1]), error.dtype)
+            np.multiply(error - retained, 1 - step.candidate**2, out=drive[2 * width :])
+            np.multiply(error, step.before - step.candidate, out=drive[:width])
+            np.multiply(drive[2 * width :], step.recalled, out=drive[width : 2 * width])
+            drive[: 2 * width] *= step.gates
+            drive[: 2 * width] *= 1 - step.gates
+            from_input += drive @ self.embedding.take(inputs[time], axis=0)
+            gate_bias += drive @ np.ones((inputs.shape[1], 1), error.dtype)
+            input_errors[:, time] = self.from_input.T @ drive
+            drive[2 * width :] *= step.gates[width:]
+            from_state += drive @ step.before.T
+            carried = (retained + self.from_state.T @ drive) * step.goes_on
         units = inputs.ravel().astype(np.intp)
-        embedding = np.stack([np.bincount(units, row, len(self.embedding)) for row in input_errors], axis=1)
-        gradient = Network(
-            embedding.astype(states.dtype),
-            (drive_errors @ embedded).sum(axis=0),
-            from_state,
-            drive_errors.sum(axis=0).sum(axis=1, keepdims=True),
-            class_errors @ found.features,
-            to_member,
-        )
-        return gradient, states[-1]
+        embedding = np.stack([np.bincount(units, row.ravel(), len(self.embedding)) for row in input_errors], axis=1)
+        return embedding.astype(self.embedding.dtype), from_input, from_state, gate_bias
 
 
 def _window(units: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_steps: int) -> tuple[np.ndarray, ...]:
