@@ -155,7 +155,7 @@ class TrainingSet:
     def blocks(self, n_models: int = 1, min_rows: int = MIN_SHARD_ROWS, recode: Callable | None = None) -> Blocks:
         """Cache the rows for passes, with features ``recode(x)`` and classes numbered from 0."""
         n_shards = shard_count(self.rows, self.n_rows, self.width, min_rows, n_models)
-        return Blocks.pack(self._block_rows(), n_shards, self._preparation(recode))
+        return Blocks.pack(self._block_rows(), n_shards, self._preparation(recode), self.n_rows * self.width)
 
     def rounds(self, n_rounds: int, n_blocks: int) -> Rounds:
         """Store the rows for passes that go round by round, with classes numbered from 0."""

@@ -33,6 +33,7 @@ MAX_SHARD_CELLS = 2**24
 MAX_DEALT_SHARDS_PER_CORE = 8
 TASKS_PER_CORE = 2
 MAX_SHARDS_PER_TASK = 8
+MIN_TASK_CELLS = 2**21
 
 # When, and how many at a time, sums are merged on the executors before they are collected.
 MAX_COLLECTED_BYTES = 256 * 2**20
@@ -141,18 +142,21 @@ class Blocks:
     """A cached frame with one pickled block per row; the blocks that one task sums form a shard.
 
     Cores that the shards leave idle form further lanes, in which the same blocks serve other items of a pass.
+    If the blocks' ``n_cells`` are known, no lane is opened for less work than starting its tasks takes.
     """
 
-    def __init__(self, entries: DataFrame, n_shards: int):
+    def __init__(self, entries: DataFrame, n_shards: int, n_cells: float = math.inf):
         self._entries = entries.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._n_cores = parallelism(entries.sparkSession)
         # With many shards a task sums several, so that fewer sums are sent on, but never more than a bounded number.
         self.n_shards = max(min(n_shards, TASKS_PER_CORE * self._n_cores), math.ceil(n_shards / MAX_SHARDS_PER_TASK))
         self.n_lanes = max(self._n_cores // self.n_shards, 1)
-        self._lanes = {}
+        self._n_cells, self._lanes = n_cells, {}
 
     @classmethod
-    def of_tables(cls, df: DataFrame, to_block: Callable[[pa.Table], Any], n_shards: int | None = None) -> "Blocks":
+    def of_tables(
+        cls, df: DataFrame, to_block: Callable[[pa.Table], Any], n_shards: int | None = None, n_cells: float = math.inf
+    ) -> "Blocks":
         """Cache ``to_block`` of each run of rows where they are, without a shuffle."""
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,22 +165,24 @@ class Blocks:
         # Spark shares one cache between equal plans. A name of its own keeps a fit from releasing another's.
         pack.__name__ = f"pack_{uuid.uuid4().hex}"
         entries = map_batches(df, pack, _ENTRY_SCHEMA)
-        return cls(entries, n_shards or TASKS_PER_CORE * parallelism(df.sparkSession))
+        return cls(entries, n_shards or TASKS_PER_CORE * parallelism(df.sparkSession), n_cells)
 
     @classmethod
-    def pack(cls, rows: DataFrame, n_shards: int, prepare: Callable[[Block], Block] | None = None) -> "Blocks":
+    def pack(
+        cls, rows: DataFrame, n_shards: int, prepare: Callable[[Block], Block] | None = None, n_cells: float = math.inf
+    ) -> "Blocks":
         """Cache ``block_rows``, dealt evenly and in random order to ``n_shards``, whose size is bounded.
 
         A table of many shards per core balances itself and stays where it is.
         """
         if n_shards <= MAX_DEALT_SHARDS_PER_CORE * parallelism(rows.sparkSession):
             rows = rows.repartition(n_shards, "bits").sortWithinPartitions("bits")
-        return cls.of_tables(rows, lambda table: prepare(_block(table)) if prepare else _block(table), n_shards)
+        return cls.of_tables(rows, lambda table: prepare(_block(table)) if prepare else _block(table), n_shards, n_cells)
 
     def map(self, function: Callable[[Block], Block], reliably: bool = False) -> "Blocks":
         """Changed blocks. Those made ``reliably`` are written to a checkpoint, and so do not depend on these."""
         mapped = _map_entries(self._entries, lambda entries: ((key, function(block)) for key, block in entries))
-        return Blocks(checkpoint(mapped) if reliably else mapped, self.n_shards)
+        return Blocks(checkpoint(mapped) if reliably else mapped, self.n_shards, self._n_cells)
 
     def release(self) -> None:
         self._entries.unpersist()
@@ -187,6 +193,9 @@ class Blocks:
     def __exit__(self, *_) -> None:
         self.release()
 
+    def _lanes_for(self, n_items: int) -> int:
+        return math.ceil(min(n_items, self.n_lanes, n_items * self._n_cells / (self.n_shards * MIN_TASK_CELLS)))
+
     def _in_lanes(self, n_lanes: int) -> DataFrame:
         """The blocks once per lane, keyed by its number."""
         if n_lanes not in self._lanes:
@@ -201,7 +210,7 @@ class Blocks:
 
     def emit(self, n_items: int, produce: Callable[[Block, int], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """One pass for many items, as a table of the batches that ``produce(block, number of the item)`` gives."""
-        n_lanes = min(n_items, self.n_lanes)
+        n_lanes = self._lanes_for(n_items)
 
         def produce_lane(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lane, block in _entries(batches):
@@ -216,7 +225,7 @@ class Blocks:
         If all sums together (``n_bytes`` per shard) are large, they are merged and finished on the executors, and
         only the results are collected.
         """
-        n_lanes = min(len(items), self.n_lanes)
+        n_lanes = self._lanes_for(len(items))
 
         def measure_lane(entries: Iterator) -> Iterable:
             pairs = ((number, block) for lane, block in entries for number in range(lane, len(items), n_lanes))
