@@ -118,10 +118,10 @@ def test_sums_are_the_same_when_merged_on_the_executors(training, monkeypatch, m
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     monkeypatch.setattr(blocks, "parallelism", lambda _: 3)
     data = training(GROUPS, LABELS)
-    data.rows = data.rows.repartition(9, "y")
+    data.rows = data.rows.repartition(11, "y")
     with data.blocks() as cached:
         assert cached.n_shards == 6
-        assert cached._entries.rdd.getNumPartitions() == (6 if max_dealt_shards_per_core else 9)
+        assert cached._entries.rdd.getNumPartitions() == (9 if max_dealt_shards_per_core else 11)
         assert_allclose(cached.total(lambda block: block.x.sum(axis=0), n_bytes=2**40), GROUPS.sum(axis=0))
         counts = cached.total_each(range(3), lambda block, label: (block.y == label).sum(), lambda _, n: -n, 2**40)
         assert counts == (-np.bincount(LABELS)).tolist()

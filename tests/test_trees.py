@@ -25,6 +25,7 @@ BINARY = (VALUES + RNG.normal(size=600) > 4) * 1
 @pytest.fixture
 def training(frame, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_SHARD_CELLS", 1200)
+    monkeypatch.setattr(blocks, "MIN_TASK_CELLS", 100)
 
     def build(y, x=X):
         rows = frame(x[: len(y)], y=y, fold=np.arange(len(y)) % 2)
