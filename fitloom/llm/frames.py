@@ -1,10 +1,10 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fitloom.cluster import checkpoint, hadoop_path
 from fitloom.functions.arrays import batch_function, map_batches
@@ -17,6 +17,16 @@ TEXT = "coalesce(CAST(text AS STRING), '')"
 TEXT_HASH = f"xxhash64({TEXT})"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on send Python about two slices of text at a time, unless the session has chosen a batch size.
+
+    The JVM and the worker each hold several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES * 15 // 8))
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -73,15 +83,19 @@ def most_frequent(table: DataFrame, count: str, limit: int) -> pa.Table:
     return table.toArrow()
 
 
-def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, n_bytes: int = SLICE_BYTES):
-    """Turn bounded slices of rows that have a ``text`` into the named arrays that ``function`` returns."""
+def text_batches(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Inside a task: its rows in bounded slices. At their end, freed memory goes back to the system.
+
+    Idle workers stay alive, and would each hold on to the most that they ever used.
+    """
+    yield from (batch[rows] for batch in batches for rows in text_slices(batch["text"], n_bytes))
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
-    def apply(batches):
-        for batch in batches:
-            for rows in text_slices(batch["text"], n_bytes):
-                yield pa.record_batch(function(batch[rows]))
 
-    return map_batches(df, apply, schema)
+def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, n_bytes: int = SLICE_BYTES):
+    """Turn bounded slices of rows that have a ``text`` into the named arrays that ``function`` returns."""
+    return map_batches(df, lambda batches: map(pa.record_batch, map(function, text_batches(batches, n_bytes))), schema)
 
 
 def text_function(function: Callable[..., pa.Array], result_type: str, text: str = TEXT, *others: str) -> Column:

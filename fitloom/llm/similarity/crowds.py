@@ -85,7 +85,7 @@ class Crowds:
         components = aggregate(labelled, ["crowd", "component"], n="count(*)")
         largest = stored(aggregate(components, ["crowd"], largest="max_by(component, n)"))
         divided = assign(attach(labelled, largest, ["crowd"]), {"outside": "component != largest"})
-        return links.union(self._compare_outsiders(divided, spanning=True))
+        return links.union(stored(self._compare_outsiders(divided, spanning=True)))
 
     @staticmethod
     def _with_totals(members: DataFrame, **totals: str) -> DataFrame:

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from fitloom.errors import require_choice
 from fitloom.functions.arrays import map_batches
 from fitloom.functions.sql import aggregate, select
-from fitloom.llm.frames import DOC_ID, TEXT, attach
+from fitloom.llm.frames import DOC_ID, TEXT, attach, text_batches
 from fitloom.llm.tokenizer import encoding_function
-from fitloom.llm.words import text_slices
 from fitloom.operators.ranking import running_totals
 
 ENCODINGS = ("dictionary", "delta")
@@ -72,7 +71,7 @@ class TokenStore:
 
         def to_shard(batches):
             shard, written = TaskContext.get().partitionId(), 0
-            for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            for part in text_batches(batches):
                 ids, bounds = encode(part["text"])
                 columns = {
                     "doc_id": part["doc_id"],

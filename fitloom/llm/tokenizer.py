@@ -8,7 +8,8 @@ met yet. The ids are those of encoding the whole text. Other kinds of tokenizer
 import json
 import os
 from collections.abc import Callable
-from functools import cache, lru_cache
+from dataclasses import dataclass
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +20,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from fitloom.functions.arrays import chunks, to_vector
+from fitloom.llm.frames import use_small_batches
 from fitloom.llm.words import binary_parts, binary_values, ended_bytes, hash_spans
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-CACHE_SLOTS = 2**21
+CACHE_SLOTS = 2**20
 PIECES_PER_TEXT = 64
 TEXTS_PER_CALL = 64
 
@@ -157,14 +159,22 @@ class Encoder:
         return pa.concat_arrays(parts)
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> Encoder:
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+@dataclass
+class _Shipped:
+    """A worker keeps a broadcast value only while its tasks use it, and so the encoder goes when the job is done."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(self.definition)
 
 
 def encoding_function(spark: SparkSession, tokenizer_file: str | None, end_id: int) -> Callable:
     """``Encoder.encode`` for use in tasks. The file, whose size is fixed, is sent along; executors need no copy."""
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8"))
-    return lambda texts: _worker_encoder(definition.value).encode(texts, end_id)
+    use_small_batches(spark)
+    definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
+    shipped = spark.sparkContext.broadcast(_Shipped(definition))
+    return lambda texts: shipped.value.encoder.encode(texts, end_id)

@@ -147,8 +147,9 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str, folds: int) -> Dat
     given = stored(aggregate(given.where("doc_id IS NOT NULL AND label IN (0, 1)"), ["doc_id"], label="max(label)"))
     labelled = attach(select(docs, doc_id=DOC_ID, text=TEXT), given, ["doc_id"], "inner")
     families = assign(labelled.withColumn("sketch", ScaledSketch(scale=2**32).of()), {"family": "get(sketch, 0)"})
-    distinct = aggregate(families, ["label", "family"], text="min(text)").where("family IS NOT NULL")
-    return stored(select(distinct, "label", "text", fold=f"pmod(family, {folds})"))
+    distinct = aggregate(families, ["label", "family"], text="min(text)")
+    # Before the checkpoint, Spark would push this filter down and sketch every text twice, in twice the workers.
+    return stored(select(distinct, "label", "text", fold=f"pmod(family, {folds})")).where("fold IS NOT NULL")
 
 
 def _slice_document_counts(batch: pa.RecordBatch, stem_bytes: Sequence[int]) -> dict:
