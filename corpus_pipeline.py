@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.sql import assign
 from fitloom.llm import jobs
-from fitloom.llm.frames import boxed, unboxed
+from fitloom.llm.frames import boxed, unboxed, use_small_batches
 from fitloom.llm.mixing import apply_mix, plan_mix
 from fitloom.llm.packing import pack_documents, pieces_of
 from fitloom.llm.similarity.join import drop_near_duplicates
@@ -23,16 +23,19 @@ from fitloom.sources.workspace import OUTPUT_SETTING, Workspace
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents finds toxic."""
+    use_small_batches(spark)
     return jobs.toxicity_model(jobs.load_documents(spark, sf_dir), sf_dir).remove_toxic(docs, jobs.TOXIC_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked by a similarity of 0.8 or more between five-word shingles."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that occur earlier, and drop the documents that lose every word."""
+    use_small_batches(spark)
     cut = remove_repeats(boxed(docs, doc_id="doc_id", text="text"), window=20)
     left = assign(cut.where("n_removed = 0 OR n_removed < n_words"), {"n_chars": "bigint(length(text))"})
     return unboxed(left, text="text", n_chars="IF(n_removed = 0, row.n_chars, n_chars)")
@@ -40,6 +43,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources weigh 1, 2, 3, 1, ...; a copy keeps its ``doc_id``."""
+    use_small_batches(spark)
     return apply_mix(docs, plan_mix(docs, jobs.rotating_weights, share=1.0, max_copies=3))
 
 
