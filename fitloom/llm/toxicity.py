@@ -19,7 +19,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from fitloom.cluster import concurrently
 from fitloom.functions.arrays import expit, to_vector
 from fitloom.functions.sql import aggregate, assign, literal, quote, select
 from fitloom.llm.fingerprints import ScaledSketch
@@ -30,7 +29,6 @@ CLASSES = ("ordinary", "toxic")
 # Margins far beyond this many nats per word add little certainty, so calibration sees them on a logarithmic scale.
 MARGIN_SCALE = 0.01
 
-_BY_CLASS = {name: f"sum(IF(label = {label}, n, 0))" for label, name in enumerate(CLASSES)}
 _EVIDENCE = f"asinh(margin / {literal(MARGIN_SCALE)})"
 
 
@@ -180,6 +178,7 @@ def _lexicon(examples: DataFrame, settings: KneserNeySettings) -> Lexicon:
 
 
 def _bigram_counts(examples: DataFrame, lexicon: Lexicon, folds: int) -> DataFrame:
+    """Each bigram's counts ``<class>_<fold>`` outside each fold. The last fold is empty, so those count everything."""
     shipped = examples.sparkSession.sparkContext.broadcast(lexicon)
 
     def count(batch: pa.RecordBatch) -> dict:
@@ -189,42 +188,48 @@ def _bigram_counts(examples: DataFrame, lexicon: Lexicon, folds: int) -> DataFra
         return {"bigram": keys // (2 * folds), "fold": keys // 2 % folds, "label": keys % 2, "n": counts}
 
     counts = map_texts(examples, count, "bigram BIGINT, fold BIGINT, label BIGINT, n BIGINT")
-    return stored(aggregate(counts, ["bigram", "fold", "label"], n="sum(n)"))
+    sums = {
+        f"{name}_{fold}": f"sum(IF(label = {label} AND fold != {fold}, n, 0))"
+        for fold in range(folds + 1)
+        for label, name in enumerate(CLASSES)
+    }
+    return stored(aggregate(counts, ["bigram"], **sums))
 
 
-def _class_rows(table: pa.Table) -> np.ndarray:
-    return np.stack([to_vector(table[name]) for name in CLASSES]).astype(float)
-
-
-def _estimate(counts: DataFrame, lexicon: Lexicon, settings: KneserNeySettings) -> ClassModels:
+def _estimate(bigrams: DataFrame, lexicon: Lexicon, settings: KneserNeySettings) -> list[ClassModels]:
+    """The models without each fold, and last those of all examples. They share their three aggregations."""
     n_outcomes, n_histories, discount = lexicon.n_outcomes, len(lexicon.histories) + 2, settings.discount
-    bigrams = aggregate(counts, ["bigram"], **_BY_CLASS)
+    columns = bigrams.columns[1:]
+
+    def rows_of(table: pa.Table) -> np.ndarray:
+        return np.stack([to_vector(table[name]) for name in columns]).astype(float)
 
     def summed(number: str, size: int, amount: str) -> np.ndarray:
-        sums = {name: amount.format(name) for name in CLASSES}
+        sums = {name: amount.format(name) for name in columns}
         table = aggregate(assign(bigrams, {"number": number}), ["number"], **sums).toArrow()
-        return np.stack([np.bincount(to_vector(table["number"]), row, size) for row in _class_rows(table)])
+        return np.stack([np.bincount(to_vector(table["number"]), row, size) for row in rows_of(table)])
 
     history_totals = summed(f"bigram DIV {n_outcomes}", n_histories, "sum({})")
     continuations = summed(f"bigram % {n_outcomes}", n_outcomes, "count_if({} > 0)")
-    shared = (continuations.sum(axis=0) + 1) / (continuations.sum() + n_outcomes)
+    pooled = (continuations[0::2] + continuations[1::2]).repeat(2, axis=0) + 1
     own = np.maximum(continuations - discount, 0) / np.maximum(continuations.sum(axis=1, keepdims=True), 1)
-    continuation = own + (1 - own.sum(axis=1, keepdims=True)) * shared
+    continuation = own + (1 - own.sum(axis=1, keepdims=True)) * pooled / pooled.sum(axis=1, keepdims=True)
 
-    listed = most_frequent(bigrams, "ordinary + toxic", settings.max_bigrams).sort_by("bigram")
+    listed = most_frequent(bigrams, " + ".join(columns[-2:]), settings.max_bigrams).sort_by("bigram")
     keys = to_vector(listed["bigram"])
-    discounted = np.maximum(_class_rows(listed) - discount, 0) / np.maximum(history_totals[:, keys // n_outcomes], 1)
+    discounted = np.maximum(rows_of(listed) - discount, 0) / np.maximum(history_totals[:, keys // n_outcomes], 1)
     backoff_weights = 1.0 - np.stack([np.bincount(keys // n_outcomes, row, n_histories) for row in discounted])
-    return ClassModels(lexicon, keys, discounted, backoff_weights, continuation)
+    tables = (np.split(table, settings.folds + 1) for table in (discounted, backoff_weights, continuation))
+    return [ClassModels(lexicon, keys, *own_tables) for own_tables in zip(*tables)]
 
 
 def _calibration(margins: DataFrame) -> tuple[float, float]:
     """Platt's logistic curve, fitted by Newton steps to a histogram of the margins of both classes."""
-    binned = select(margins, "label", evidence=f"round({_EVIDENCE}, 2)", n="1")
-    histogram = aggregate(binned, ["evidence"], **_BY_CLASS).toArrow().sort_by("evidence")
-    ordinary, toxic = _class_rows(histogram)
+    binned = select(margins, "label", evidence=f"round({_EVIDENCE}, 2)")
+    histogram = aggregate(binned, ["evidence"], ordinary="count_if(label = 0)", toxic="count_if(label = 1)")
+    evidence, ordinary, toxic = map(to_vector, histogram.toArrow().sort_by("evidence").columns)
     softened = toxic * (toxic.sum() + 1) / (toxic.sum() + 2) + ordinary / (ordinary.sum() + 2)
-    design = np.column_stack([to_vector(histogram["evidence"]), np.ones(len(histogram))])
+    design = np.column_stack([evidence, np.ones(len(evidence))])
     curve, ridge = np.zeros(2), 0.01
     for _ in range(100):
         shares = expit(design @ curve)
@@ -246,9 +251,7 @@ def fit_toxicity(
     spark = docs.sparkSession
     examples = _examples(docs, labels, label, settings.folds)
     lexicon = _lexicon(examples, settings)
-    counts = _bigram_counts(examples, lexicon, settings.folds)
-    parts = [counts, *(counts.where(f"fold != {fold}") for fold in range(settings.folds))]
-    models, *without_fold = concurrently(spark, lambda part: _estimate(part, lexicon, settings), parts)
+    *without_fold, models = _estimate(_bigram_counts(examples, lexicon, settings.folds), lexicon, settings)
     shipped = spark.sparkContext.broadcast(without_fold)
 
     def unseen_margins(batch: pa.RecordBatch) -> dict:
