@@ -21,6 +21,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+MIN_BYTES_PER_CORE = 32 * 2**20
 
 _setup_lock = threading.RLock()
 _contexts_with_package = weakref.WeakSet()
@@ -98,6 +99,13 @@ def parallelism(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread_if_small(table: DataFrame, bytes_per_core: int = MIN_BYTES_PER_CORE) -> DataFrame:
+    """For work that is heavy per row: a table whose files are too small to occupy all cores is dealt to them."""
+    cores = parallelism(table.sparkSession)
+    n_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return table if n_bytes >= bytes_per_core * cores else table.repartition(cores, table[0])
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, and return their results in order."""
     items = list(items)

@@ -71,15 +71,15 @@ def map_groups(df: DataFrame, keys: Sequence[str], function: Callable[[pa.Table]
     return df.groupBy(*keys).applyInArrow(apply, schema)
 
 
-def batch_function(function: Callable[[pa.Array], pa.Array], argument: str, result_type: str) -> Column:
-    """A column computed by ``function`` from Arrow batches of the expression ``argument``."""
+def batch_function(function: Callable[[pa.Array], pa.Array], argument: Column, result_type: str) -> Column:
+    """A column computed by ``function`` from Arrow batches of ``argument``."""
     ship_package(SparkSession.active())
 
     def apply(values: pa.Array) -> pa.Array:
         settle_worker()
         return function(values)
 
-    return F.arrow_udf(apply, result_type)(F.expr(argument))
+    return F.arrow_udf(apply, result_type)(F.expr(argument) if isinstance(argument, str) else argument)
 
 
 def matrix_function(function: Callable[[np.ndarray], np.ndarray], vector: str, result_type: str) -> Column:
