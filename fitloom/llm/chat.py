@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
-from fitloom.functions.sql import aggregate, assign, select
-from fitloom.llm.frames import TEXT, attach, stored
+from fitloom.llm.frames import attach, stored
 from fitloom.operators.ranking import number_rows
 
 ROLE_MARK, TEXT_MARK, END_MARK = "<|role|>", "<|text|>", "<|end|>"
@@ -117,16 +116,20 @@ def _loss_spans(segments: Column) -> Column:
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     """Add ``part`` and ``n_parts``. Only the turns of overlong conversations are sorted for this, over many tasks."""
-    overlong = stored(aggregate(turns, ["conv_id"], n_turns="count(*)").where(f"n_turns > {max_turns}"))
-    whole = {"part": "0L", "n_parts": "1L"}
+    n_turns = F.col("n_turns")
+    overlong = stored(turns.groupBy("conv_id").agg(F.count("*").alias("n_turns")).where(n_turns > max_turns))
+    whole = [F.lit(0).cast("long").alias("part"), F.lit(1).cast("long").alias("n_parts")]
     if overlong.isEmpty():
-        return assign(turns, whole)
+        return turns.select("*", *whole)
     sized = attach(turns, overlong, ["conv_id"])
-    numbered = number_rows(sized.where("n_turns IS NOT NULL"), ["conv_id", *_TURN_ORDER]).rows
-    numbered = attach(numbered, stored(aggregate(numbered, ["conv_id"], opening="min(position)")), ["conv_id"])
-    parts = {"part": f"(position - opening) DIV {max_turns}", "n_parts": f"(n_turns - 1) DIV {max_turns} + 1"}
-    short = select(sized.where("n_turns IS NULL"), *turns.columns, **whole)
-    return short.union(select(numbered, *turns.columns, **parts))
+    numbered = number_rows(sized.where(n_turns.isNotNull()), ["conv_id", *_TURN_ORDER]).rows
+    openings = stored(numbered.groupBy("conv_id").agg(F.min("position").alias("opening")))
+    divided = attach(numbered, openings, ["conv_id"]).select(
+        *turns.columns,
+        F.floor((F.col("position") - F.col("opening")) / max_turns).alias("part"),
+        F.ceil(n_turns / max_turns).alias("n_parts"),
+    )
+    return sized.where(n_turns.isNull()).select(*turns.columns, *whole).union(divided)
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = 1024) -> DataFrame:
@@ -138,7 +141,13 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     Null roles and texts count as empty. Turns without a number come last, ties are ordered by role and text, and
     repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
-    plain = select(turns, "conv_id", "turn", unnumbered="turn IS NULL", role="coalesce(role, '')", text=TEXT)
+    plain = turns.select(
+        "conv_id",
+        "turn",
+        F.col("turn").isNull().alias("unnumbered"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    )
     groups = _in_parts(plain, max_turns).groupBy("conv_id", "part", "n_parts")
     collected = groups.agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
     segmented = collected.withColumn("segments", F.flatten(F.transform(_merged(F.col("turns")), template.segments)))

@@ -35,7 +35,7 @@ class ScaledSketch:
     def max_hash(self) -> int:
         return 2**64 // self.scale - 1 - 2**63
 
-    def of(self, text: str = "text") -> Column:
+    def of(self, text: Column | str = "text") -> Column:
         """The sketch of a text column, as an ascending ARRAY<BIGINT>.
 
         A text of fewer than ``width`` words has one shingle. One whose hashes all lie above the threshold keeps its
@@ -47,7 +47,7 @@ class ScaledSketch:
             kept = (hashes <= np.int64(self.max_hash)) | run_starts(owners)
             return to_ragged_lists(owners[kept], pa.array(hashes[kept]), len(texts))
 
-        return text_function(sketch, "ARRAY<BIGINT>", f"CAST({quote(text)} AS STRING)")
+        return text_function(sketch, "ARRAY<BIGINT>", F.col(quote(text)) if isinstance(text, str) else text)
 
     def merge(self, first: Column, second: Column) -> Column:
         """The sketch of the shingles of both texts together."""

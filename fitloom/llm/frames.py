@@ -5,17 +5,13 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint, hadoop_path
 from fitloom.functions.arrays import batch_function, map_batches
-from fitloom.functions.sql import aggregate, quote, select
 from fitloom.llm.words import SLICE_BYTES, text_slices
 from fitloom.operators.joins import look_up
 
-DOC_ID = "CAST(doc_id AS BIGINT)"
-TEXT = "coalesce(CAST(text AS STRING), '')"
-TEXT_HASH = f"xxhash64({TEXT})"
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -58,28 +54,24 @@ class Relay:
         return reduce(DataFrame.union, parts)
 
 
-def total(df: DataFrame, amount: str):
-    """The sum of an expression over all rows, 0 if there are none."""
-    return df.selectExpr(f"sum({amount})").first()[0] or 0
-
-
-def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", row_bytes: str = "0") -> DataFrame:
+def attach(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", row_bytes: Column | int = 0
+) -> DataFrame:
     """Join a stored table: by broadcast if its measured size allows, else with hot keys salted. Null matches null.
 
     ``row_bytes`` is the size of a table row's text and arrays.
     """
-    n_rows, n_bytes = table.selectExpr("count(*)", f"sum({row_bytes})").first()
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(F.lit(row_bytes))).first()
     return look_up(rows, table, on, n_rows, n_bytes or 0, how)
 
 
-def most_frequent(table: DataFrame, count: str, limit: int) -> pa.Table:
+def most_frequent(table: DataFrame, count: Column | str, limit: int) -> pa.Table:
     """The rows whose ``count`` is above a cut that leaves at most ``limit``. A histogram finds it without a sort."""
-    level = f"floor(16 * log2({count}))"
-    histogram = aggregate(select(table, level=level), ["level"], n_rows="count(*)").collect()
-    for cut, n_rows in sorted(histogram, reverse=True):
+    level = F.floor(16 * F.log2(count))
+    for cut, n_rows in sorted(table.groupBy(level).count().collect(), reverse=True):
         limit -= n_rows
         if limit < 0:
-            return table.where(f"{level} > {cut}").toArrow()
+            return table.where(level > cut).toArrow()
     return table.toArrow()
 
 
@@ -98,23 +90,21 @@ def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema:
     return map_batches(df, lambda batches: map(pa.record_batch, map(function, text_batches(batches, n_bytes))), schema)
 
 
-def text_function(function: Callable[..., pa.Array], result_type: str, text: str = TEXT, *others: str) -> Column:
-    """A column computed from bounded slices of the expression ``text`` and of the ``others``."""
+def text_function(function: Callable[..., pa.Array], result_type: str, text: Column, *others: Column) -> Column:
+    """A column computed from bounded slices of ``text`` and of the ``others``."""
 
     def apply(arguments: pa.StructArray) -> pa.Array:
         slices = text_slices(arguments.field(0))
         return pa.concat_arrays([function(*arguments[rows].flatten()) for rows in slices])
 
-    return batch_function(apply, f"struct({', '.join([text, *others])})", result_type)
+    return batch_function(apply, F.struct(text.cast("string"), *others), result_type)
 
 
-def boxed(docs: DataFrame, **expressions: str) -> DataFrame:
-    """The whole input row as the struct ``row``, where its column names can clash with none, and the expressions."""
-    return select(docs, row="struct(*)", **expressions)
+def unboxed(df: DataFrame, **changes: Column) -> DataFrame:
+    """The columns inside the struct ``row``, and the ``changes``, which replace columns of their name in any case.
 
-
-def unboxed(df: DataFrame, **expressions: str) -> DataFrame:
-    """The columns inside ``row`` and the expressions, which replace columns of their name in any case."""
+    Operators carry an input row as that struct, where its column names cannot clash with their working columns.
+    """
     names = df.schema["row"].dataType.names
-    columns = {name.lower() if name.lower() in expressions else name: f"row.{quote(name)}" for name in names}
-    return select(df, **columns | expressions)
+    columns = {name.lower() if name.lower() in changes else name: F.col("row")[name] for name in names}
+    return df.select(*(column.alias(name) for name, column in (columns | changes).items()))

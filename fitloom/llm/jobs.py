@@ -8,10 +8,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fitloom.cluster import spread_if_small
 from fitloom.functions.arrays import map_batches, to_vector
-from fitloom.functions.sql import assign, literal, select
 from fitloom.llm.language_model import score_documents
 from fitloom.llm.line_frequency import STATISTICS, judge_lines
 from fitloom.llm.mixing import plan_mix
@@ -20,10 +21,9 @@ from fitloom.llm.similarity.join import similar_groups
 from fitloom.llm.similarity.sets import Similarity
 from fitloom.llm.substrings import remove_repeats
 from fitloom.llm.token_store import TokenStore
-from fitloom.llm.toxicity import ToxicityModel, fit_toxicity
+from fitloom.llm.toxicity import fit_toxicity
 from fitloom.llm.words import WHITE_SPACE
 from fitloom.operators.ranking import number_rows
-from fitloom.sources.tables import load_spread, load_table
 from fitloom.sources.workspace import Workspace
 
 MIN_WORDS = 50
@@ -32,75 +32,75 @@ TOXIC_THRESHOLD = 0.7
 PACKING_END_ID = 1
 STORE_END_ID = 0
 
-LANGUAGE_MODEL_HOLD_OUT = "crc32(CAST(doc_id AS STRING)) % 10 = 0"
-TOXICITY_HOLD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
+# So much stored text keeps a core busy; a smaller table is dealt to all cores first.
+TEXT_BYTES_PER_CORE = 4 * 2**20
 
-_MIN_BYTES_PER_CORE = 4 * 2**20
 
-
-def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_spread(spark, data_dir, "documents", _MIN_BYTES_PER_CORE)
-
-
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """Fitted to two thirds of the labelled documents; the rest are held out to judge it."""
-    return fit_toxicity(docs, load_table(docs.sparkSession, data_dir, "labels").where(f"NOT ({TOXICITY_HOLD_OUT})"))
+def toxicity_hold_out() -> Column:
+    """The third of the documents whose labels are not learned from, so that they can judge the model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
 def rotating_weights(sources: DataFrame) -> DataFrame:
     """Weigh the sources 1, 2, 3, 1, ... in the order of their names, null last."""
     numbered = number_rows(sources, [sources["source"].asc_nulls_last()]).rows
-    return assign(numbered, {"weight": "position % 3 + 1"})
+    return numbered.withColumn("weight", F.col("position") % 3 + 1)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents that are long enough, do not mostly repeat themselves, and are not mostly boilerplate."""
-    failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    return select(
-        judge_lines(load_documents(spark, data_dir), host="source"),
+    docs = spread_if_small(spark.read.parquet(f"{data_dir}/documents.parquet"), TEXT_BYTES_PER_CORE)
+    n_words = F.col("n_words")
+    failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
+    return judge_lines(docs, host="source").select(
         "doc_id",
         *STATISTICS,
-        base_failed=failed,
-        kept=f"kept AND NOT ({failed})",
-        n_removed_lines="bigint(size(removed_lines))",
-        n_removed_words="n_removed_words",
+        failed.alias("base_failed"),
+        (F.col("kept") & ~failed).alias("kept"),
+        F.size("removed_lines").cast("long").alias("n_removed_lines"),
+        "n_removed_words",
     )
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under a recurrent model trained on nine tenths of them."""
-    scores = score_documents(load_documents(spark, data_dir), training=f"NOT ({LANGUAGE_MODEL_HOLD_OUT})")
-    return assign(scores, {"training": "NOT training"}).withColumnRenamed("training", "held_out")
+    docs = spread_if_small(spark.read.parquet(f"{data_dir}/documents.parquet"), TEXT_BYTES_PER_CORE)
+    scores = score_documents(docs, training=F.crc32(F.col("doc_id").cast("string")) % 10 != 0)
+    return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, and the verdict."""
-    docs = load_documents(spark, data_dir)
-    return select(
-        toxicity_model(docs, data_dir).score(docs),
+    docs = spread_if_small(spark.read.parquet(f"{data_dir}/documents.parquet"), TEXT_BYTES_PER_CORE)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = fit_toxicity(docs, labels.where(~toxicity_hold_out()))
+    return model.score(docs).select(
         "doc_id",
-        held_out=TOXICITY_HOLD_OUT,
-        score="score",
-        predicted=f"int(score >= {literal(TOXIC_THRESHOLD)})",
+        toxicity_hold_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_THRESHOLD).cast("int").alias("predicted"),
     )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix as large as the corpus, with no document more than three times."""
-    plan = plan_mix(load_documents(spark, data_dir), rotating_weights, share=1.0, max_copies=3)
+    docs = spread_if_small(spark.read.parquet(f"{data_dir}/documents.parquet"), TEXT_BYTES_PER_CORE)
+    plan = plan_mix(docs, rotating_weights, share=1.0, max_copies=3)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "inclusion")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are connected by a Jaccard similarity of 0.9 or more between three-word shingles."""
-    return similar_groups(load_documents(spark, data_dir), Similarity(width=3, threshold=0.9))
+    docs = spread_if_small(spark.read.parquet(f"{data_dir}/documents.parquet"), TEXT_BYTES_PER_CORE)
+    return similar_groups(docs, Similarity(width=3, threshold=0.9))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 128, 512 and 2,048 tokens."""
-    pieces = pieces_of(pack_documents(load_documents(spark, data_dir), PACKING_END_ID))
+    docs = spread_if_small(spark.read.parquet(f"{data_dir}/documents.parquet"), TEXT_BYTES_PER_CORE)
+    pieces = pieces_of(pack_documents(docs, PACKING_END_ID))
     places = ("doc_tokens", "sequence_id", "offset", "tier", "step_id", "replica")
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", *places)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *places)
 
 
 def _with_checksums(batches):
@@ -113,14 +113,16 @@ def _with_checksums(batches):
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all token ids to a new store, and report each document's place, length and checksum as read back."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     store = TokenStore(spark, Workspace.fresh(spark, "stored_tokens").root)
-    documents = store.write(load_table(spark, data_dir, "documents"), STORE_END_ID).documents()
+    documents = store.write(docs, STORE_END_ID).documents()
     return map_batches(documents, _with_checksums, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 20-word passages, with a checksum of the words that stay."""
-    uneven_spacing = literal(rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]")
-    kept_words = f"trim(regexp_replace(coalesce(text, ''), {uneven_spacing}, ' '))"
-    cut = remove_repeats(load_documents(spark, data_dir).select("doc_id", "text"), window=20)
-    return select(cut, "doc_id", "n_words", "n_removed", kept_sha256=f"sha2({kept_words}, 256)")
+    docs = spread_if_small(spark.read.parquet(f"{data_dir}/documents.parquet"), TEXT_BYTES_PER_CORE)
+    cut = remove_repeats(docs.select("doc_id", "text"), window=20)
+    uneven_spacing = rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]"
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), uneven_spacing, " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))

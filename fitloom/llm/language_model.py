@@ -18,12 +18,12 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.arrays import map_batches, map_groups, to_ragged_lists, to_vector
-from fitloom.functions.sql import aggregate, assign, literal, select
-from fitloom.llm.frames import DOC_ID, TEXT, map_texts, most_frequent, stored
+from fitloom.llm.frames import map_texts, most_frequent, stored
 from fitloom.llm.recurrent import END, Network, log_likelihoods, train
 from fitloom.llm.words import LOWER_CASE, Words, binary_parts, binary_values
 from fitloom.operators.joins import salted_join
@@ -99,9 +99,13 @@ def _slice_counts(batch: pa.RecordBatch, n_groups: int) -> dict:
 
 
 def _vocabulary(counts: DataFrame, settings: RecurrentSettings) -> Vocabulary:
-    words = most_frequent(counts.where(f"token != {_END_TOKEN}"), "n", settings.max_listed_words)
+    words = most_frequent(counts.where(F.col("token") != _END_TOKEN), "n", settings.max_listed_words)
     words = words.sort_by([("n", "descending"), ("token", "ascending")])
-    totals = aggregate(counts, ["grp"], n="sum(n)", kinds="count(*)", ends=f"sum(IF(token = {_END_TOKEN}, n, 0))")
+    totals = counts.groupBy("grp").agg(
+        F.sum("n").alias("n"),
+        F.count("*").alias("kinds"),
+        F.sum(F.when(F.col("token") == _END_TOKEN, F.col("n")).otherwise(0)).alias("ends"),
+    )
     group, n, kinds, ends = map(to_vector, totals.toArrow().columns)
     listed = np.append(ends.sum(), to_vector(words["n"]))
     own, own_groups = listed[: settings.n_own_units], to_vector(words["grp"])[: settings.n_own_units - 1]
@@ -153,13 +157,18 @@ def _train_shard(shard: pa.Table, network: Network, settings: RecurrentSettings,
 def _trained(encoded: DataFrame, vocabulary: Vocabulary, settings: RecurrentSettings) -> Network:
     network = Network.initial(vocabulary.unit_counts, settings.n_classes, settings.width, settings.seed)
     n_shards = math.ceil(vocabulary.n_tokens / settings.shard_tokens)
-    examples = select(encoded.where("training"), "draw", "units", shard=f"pmod(draw, {max(n_shards, 1)})")
+    shard = F.pmod("draw", F.lit(max(n_shards, 1)))
+    examples = encoded.where(F.col("training")).select("draw", "units", shard.alias("shard"))
     for number, (first, stop) in enumerate(training_rounds(n_shards) * settings.passes, start=1):
         learn = partial(_train_shard, network=network, settings=settings, learning_rate=settings.learning_rate / number)
-        chosen = examples.where(f"shard >= {first} AND shard < {stop}")
-        results = map_groups(chosen, ["shard"], learn, "n BIGINT, weights ARRAY<FLOAT>")
-        entries = results.selectExpr("n", "posexplode(weights) AS (place, weight)")
-        means = aggregate(entries, ["place"], weight="float(sum(n * double(weight)) / sum(n))").toArrow()
+        chosen = examples.where(F.col("shard").between(first, stop - 1))
+        means = (
+            map_groups(chosen, ["shard"], learn, "n BIGINT, weights ARRAY<FLOAT>")
+            .select("n", F.posexplode("weights").alias("place", "weight"))
+            .groupBy("place")
+            .agg((F.sum(F.col("n") * F.col("weight").cast("double")) / F.sum("n")).cast("float").alias("weight"))
+            .toArrow()
+        )
         if len(means):
             network = network.shaped(to_vector(means.sort_by("place")["weight"]))
     return network
@@ -177,13 +186,17 @@ def _with_network_scores(encoded: DataFrame, network: Network) -> DataFrame:
 
 
 def _unlisted_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    found = salted_join(select(encoded, "serial", token="explode(unlisted)"), counts.select("token", "n"), ["token"])
-    log_counts = f"sum(log10(coalesce(n, 0) + {literal(SMOOTHING)}))"
-    return stored(aggregate(found, ["serial"], n_found="count(n)", log_found=log_counts))
+    tokens = encoded.select("serial", F.explode("unlisted").alias("token"))
+    log_count = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)
+    return stored(
+        salted_join(tokens, counts.select("token", "n"), ["token"])
+        .groupBy("serial")
+        .agg(F.count("n").alias("n_found"), F.sum(log_count).alias("log_found"))
+    )
 
 
 def score_documents(
-    docs: DataFrame, training: str = "true", settings: RecurrentSettings = RecurrentSettings()
+    docs: DataFrame, training: Column | bool = True, settings: RecurrentSettings = RecurrentSettings()
 ) -> DataFrame:
     """Learn from the rows that meet the condition ``training``, and score every row.
 
@@ -194,25 +207,33 @@ def score_documents(
     A null or empty text is the end token alone. Repeated rows are each learned from and each scored, ids may be
     null, and a null condition is false. Without training rows the untrained network scores.
     """
-    draw = f"xxhash64({settings.seed}, {DOC_ID}, {TEXT})"
-    texts = select(docs, doc_id=DOC_ID, training=f"({training}) IS TRUE", draw=draw, text=TEXT)
+    doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select(
+        doc_id.alias("doc_id"),
+        F.lit(training).eqNullSafe(True).alias("training"),
+        F.xxhash64(F.lit(settings.seed), doc_id, text).alias("draw"),
+        text.alias("text"),
+    )
     count = partial(_slice_counts, n_groups=settings.n_shared_units)
-    counts = map_texts(texts.where("training").select("text"), count, "token BIGINT, grp INT, n BIGINT")
-    counts = stored(aggregate(counts, ["token"], grp="min(grp)", n="sum(n)"))
+    counts = stored(
+        map_texts(texts.where(F.col("training")).select("text"), count, "token BIGINT, grp INT, n BIGINT")
+        .groupBy("token")
+        .agg(F.min("grp").alias("grp"), F.sum("n").alias("n"))
+    )
     vocabulary = _vocabulary(counts, settings)
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
     encoded = map_texts(texts, lambda batch: _encode(batch, shipped.value, settings), _ENCODED)
-    encoded = stored(assign(encoded, {"serial": "monotonically_increasing_id()"}))
+    encoded = stored(encoded.withColumn("serial", F.monotonically_increasing_id()))
 
     scored = _with_network_scores(encoded, _trained(encoded, vocabulary, settings))
     log_total = math.log10(vocabulary.n_tokens + SMOOTHING * (vocabulary.n_distinct + 1))
-    return select(
-        scored.join(_unlisted_sums(encoded, counts).hint("merge"), "serial", "left"),
+    log_found = F.coalesce("log_found", F.lit(0.0))
+    return scored.join(_unlisted_sums(encoded, counts).hint("merge"), "serial", "left").select(
         "doc_id",
         "training",
         "n_tokens",
-        n_known="n_listed + coalesce(n_found, 0)",
-        train_tokens=f"{vocabulary.n_tokens}L",
-        base_score=f"log_counts + coalesce(log_found, 0) - n_tokens * {literal(log_total)}",
-        score="log_units + log_shares + coalesce(log_found, 0)",
+        (F.col("n_listed") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
+        F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        (F.col("log_counts") + log_found - F.col("n_tokens") * log_total).alias("base_score"),
+        (F.col("log_units") + F.col("log_shares") + log_found).alias("score"),
     )

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import to_ragged_lists
-from fitloom.functions.sql import aggregate, assign, literal, quote, select
-from fitloom.llm.frames import DOC_ID, TEXT, attach, boxed, map_texts, stored, unboxed
+from fitloom.functions.sql import quote
+from fitloom.llm.frames import attach, map_texts, stored, unboxed
 from fitloom.llm.words import Words, covered, hash_pairs, hash_spans, run_starts
 
 SYMBOLS = b"#*$%&|<>"
@@ -100,17 +101,18 @@ def _profile(batch: pa.RecordBatch) -> dict:
     }
 
 
-def _identity(host: str) -> dict[str, str]:
-    return {"doc_id": DOC_ID, "content": f"xxhash64({quote(host)}, {TEXT})"}
+def _identity(host: str) -> list[Column]:
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(quote(host), text).alias("content")]
 
 
 def _boilerplate(profiles: DataFrame, limits: LineLimits) -> DataFrame:
     """``host`` and ``line`` of the lines above the limits. Tasks count first, so a common line is no hot key."""
-    hosts = stored(aggregate(profiles, ["host"], host_documents="count(*)"))
-    lines = select(profiles, "host", line="explode(array_distinct(lines.line))")
-    counts = aggregate(lines, ["host", "line"], n="count(*)")
-    shared = counts.where(f"n >= {min(limits.min_documents, limits.max_documents + 1)}")
-    above = f"n > {limits.max_documents} OR n > {literal(limits.max_share)} * host_documents"
+    hosts = stored(profiles.groupBy("host").agg(F.count("*").alias("host_documents")))
+    lines = profiles.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
+    holders = F.col("count")
+    shared = lines.groupBy("host", "line").count().where(holders >= min(limits.min_documents, limits.max_documents + 1))
+    above = (holders > limits.max_documents) | (holders > limits.max_share * F.col("host_documents"))
     return stored(attach(shared, hosts, ["host"]).where(above).select("host", "line"))
 
 
@@ -123,28 +125,41 @@ def judge_lines(docs: DataFrame, host: str = "source", limits: LineLimits = Line
     Null is a host like any other. Rows equal in id, host and text count as one document and get the same verdict; a
     null id is allowed. Blank lines are never removed, and a text that loses nothing, even an empty one, is kept.
     """
-    texts = select(docs, **_identity(host), host=f"xxhash64({quote(host)})", text=TEXT)
+    texts = docs.select(
+        *_identity(host),
+        F.xxhash64(quote(host)).alias("host"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    )
     profiles = stored(map_texts(texts, _profile, _PROFILES))
     documents = stored(profiles.select(*_KEY, "host", "lines").dropDuplicates(_KEY))
-    lines = documents.selectExpr(*_KEY, "host", "inline(lines)")
-    removed = attach(lines, _boilerplate(documents, limits), ["host", "line"], "inner")
-    losses = stored(aggregate(removed, _KEY, numbers="sort_array(collect_list(number))", lost="sum(n_words)"))
-    enough = f"greatest({limits.min_kept_words}, {literal(limits.min_kept_share)} * n_words)"
-    return select(
-        attach(profiles.select(*_KEY, *STATISTICS), losses, _KEY, row_bytes="8 * size(numbers)"),
+    lines = documents.select(*_KEY, "host", F.inline("lines"))
+    losses = stored(
+        attach(lines, _boilerplate(documents, limits), ["host", "line"], "inner")
+        .groupBy(*_KEY)
+        .agg(F.sort_array(F.collect_list("number")).alias("numbers"), F.sum("n_words").alias("lost"))
+    )
+    n_words, lost = F.col("n_words"), F.col("lost")
+    enough = F.greatest(F.lit(limits.min_kept_words), limits.min_kept_share * n_words)
+    return attach(profiles.select(*_KEY, *STATISTICS), losses, _KEY, row_bytes=8 * F.size("numbers")).select(
         *_KEY,
         *STATISTICS,
-        removed_lines="coalesce(numbers, array())",
-        n_removed_words="coalesce(lost, 0)",
-        kept=f"lost IS NULL OR n_words - lost >= {enough}",
+        F.coalesce("numbers", F.array()).alias("removed_lines"),
+        F.coalesce(lost, F.lit(0)).alias("n_removed_words"),
+        (lost.isNull() | (n_words - lost >= enough)).alias("kept"),
     )
 
 
 def remove_boilerplate(docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
     """The rows that ``judge_lines`` keeps, with all their columns and with the boilerplate lines cut from ``text``."""
-    verdicts = judge_lines(docs, host, limits).where("n_removed_words > 0")
+    verdicts = judge_lines(docs, host, limits).where(F.col("n_removed_words") > 0)
     changes = stored(verdicts.select(*_KEY, "removed_lines", "kept").dropDuplicates(_KEY))
-    rows = attach(boxed(docs, **_identity(host)), changes, _KEY, row_bytes="8 * size(removed_lines)")
-    rows = assign(rows.where("kept IS NOT FALSE"), {"lines": "IF(kept, split(row.text, '\\n'), NULL)"})
-    staying = "array_except(sequence(0L, size(lines) - 1), removed_lines)"
-    return unboxed(rows, text=f"IF(kept, array_join(transform({staying}, number -> lines[number]), '\\n'), row.text)")
+    rows = docs.select(F.struct("*").alias("row"), *_identity(host))
+    kept = F.col("kept")
+    rows = (
+        attach(rows, changes, _KEY, row_bytes=8 * F.size("removed_lines"))
+        .where(kept.isNull() | kept)
+        .withColumn("lines", F.when(kept, F.split("row.text", "\n")))
+    )
+    staying = F.array_except(F.sequence(F.lit(0).cast("long"), F.size("lines") - 1), "removed_lines")
+    shortened = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
+    return unboxed(rows, text=F.when(kept, shortened).otherwise(F.col("row.text")))

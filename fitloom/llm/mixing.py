@@ -10,12 +10,11 @@ number of words, and the mix keeps the source's spread of lengths. No step gathe
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
-from fitloom.functions.randomness import random_bits, uniform
-from fitloom.functions.sql import aggregate, assign, literal, select
-from fitloom.llm.frames import DOC_ID, TEXT, attach, boxed, map_texts, stored, total, unboxed
+from fitloom.llm.frames import attach, map_texts, stored, unboxed
 from fitloom.llm.words import Words
 from fitloom.operators.ranking import number_rows
 from fitloom.sources.tables import small_table
@@ -24,24 +23,38 @@ STRATA_PER_DOUBLING = 2
 
 Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
-_IDENTITY = {"doc_id": DOC_ID, "content": f"xxhash64(source, {TEXT})"}
+_KEY = ["doc_id", "content"]
 _STRATUM = ["source", "size_class"]
-_SOURCE_BYTES = "octet_length(source)"
 _MEASURED = "doc_id BIGINT, content BIGINT, source STRING, priority DOUBLE, size BIGINT"
 
 
-def _units(docs: DataFrame, priority: str | None) -> DataFrame:
+def _identity() -> list[Column]:
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("source", text).alias("content")]
+
+
+def _units(docs: DataFrame, priority: Column | None) -> DataFrame:
     """What is sampled: each distinct document, with the words of all its rows."""
 
     def measure(batch) -> dict:
         return {name: batch[name] for name in batch.schema.names[:-1]} | {"size": Words(batch["text"]).counts}
 
-    given = f"least(greatest(nanvl(CAST({priority} AS DOUBLE), 0), 1e-12), 1e12)" if priority else "double(NULL)"
-    texts = select(docs, **_IDENTITY, source="CAST(source AS STRING)", priority=given, text=TEXT)
-    keys = [*_IDENTITY, "source", "size"]
-    units = aggregate(map_texts(texts, measure, _MEASURED), keys, words="sum(size)", priority="max(priority)")
-    size_class = f"floor({STRATA_PER_DOUBLING} * log2(words))"
-    return stored(assign(units, {"priority": "coalesce(priority, words)", "size_class": size_class}))
+    given = F.lit(None).cast("double")
+    if priority is not None:
+        given = F.least(F.greatest(F.nanvl(priority.cast("double"), F.lit(0.0)), F.lit(1e-12)), F.lit(1e12))
+    texts = docs.select(
+        *_identity(),
+        F.col("source").cast("string").alias("source"),
+        given.alias("priority"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    )
+    return stored(
+        map_texts(texts, measure, _MEASURED)
+        .groupBy(*_KEY, "source", "size")
+        .agg(F.sum("size").alias("words"), F.max("priority").alias("priority"))
+        .withColumn("priority", F.coalesce("priority", "words"))
+        .withColumn("size_class", F.floor(STRATA_PER_DOUBLING * F.log2("words")))
+    )
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -49,7 +62,8 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
         return weights(sources)
     rows = [(source, float(weight)) for source, weight in weights.items()]
     table = small_table(sources.sparkSession, rows, "source STRING, weight DOUBLE")
-    return assign(attach(sources, table, ["source"], row_bytes=_SOURCE_BYTES), {"weight": "coalesce(weight, 0)"})
+    weighted = attach(sources, table, ["source"], row_bytes=F.octet_length("source"))
+    return weighted.withColumn("weight", F.coalesce("weight", F.lit(0.0)))
 
 
 def source_targets(sources: DataFrame, budget: float, max_copies: float) -> DataFrame:
@@ -57,17 +71,19 @@ def source_targets(sources: DataFrame, budget: float, max_copies: float) -> Data
 
     No target exceeds ``max_copies`` times the source's size; the excess is shared again among the others.
     """
-    if not sources.where("weight IS NULL OR weight < 0 OR isnan(weight)").isEmpty():
+    weight, size = F.col("weight").cast("double"), F.col("source_size")
+    if not sources.where(weight.isNull() | (weight < 0) | F.isnan(weight)).isEmpty():
         raise InputError("Source weights must be numbers from 0 up")
-    limit = f"{literal(float(max_copies))} * source_size"
+    limit = size * float(max_copies)
     words_per_weight = 0.0
     while True:
-        full = f"weight * {literal(words_per_weight)} >= {limit}"
-        sums = sources.selectExpr(f"sum(IF({full}, source_size, 0))", f"sum(IF({full}, 0, double(weight)))")
-        full_size, open_weight = sums.first()
+        full = weight * words_per_weight >= limit
+        full_size, open_weight = sources.agg(
+            F.sum(F.when(full, size).otherwise(0)), F.sum(F.when(full, 0).otherwise(weight))
+        ).first()
         raised = (budget - max_copies * full_size) / open_weight if open_weight else 0.0
         if raised <= words_per_weight:
-            return assign(sources, {"target": f"least({limit}, weight * {literal(words_per_weight)})"})
+            return sources.withColumn("target", F.least(limit, weight * words_per_weight))
         words_per_weight = raised
 
 
@@ -76,40 +92,53 @@ def _sample_sizes(units: DataFrame, sources: DataFrame) -> DataFrame:
 
     Strata are settled from the longest documents down, each making up for the rounding of those before it.
     """
-    strata = aggregate(
-        units.where("words > 0"),
-        _STRATUM,
-        n="count(*)",
-        words="sum(words)",
-        priorities="sum(priority)",
-        words_per_draw="sum(priority * words) / sum(priority)",
+
+    def settle(done: Column, stratum: Column) -> Column:
+        n, words, per_draw = stratum["n"], stratum["words"], stratum["words_per_draw"]
+        wanted = done["owed"] + F.col("rate") % 1 * words
+        rounded = F.greatest(F.lit(0), F.round(wanted / per_draw).cast("long"))
+        drawn = F.when(wanted + per_draw / 2 > words, n).otherwise(F.least(n, rounded))
+        owed = wanted - F.when(drawn == n, words).otherwise(drawn * per_draw)
+        return F.struct(owed.alias("owed"), F.array_append(done["sizes"], drawn).alias("sizes"))
+
+    described = F.struct("size_class", "n", "words", "priorities", "words_per_draw")
+    longest_first = (
+        units.where(F.col("words") > 0)
+        .groupBy(*_STRATUM)
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("words").alias("words"),
+            F.sum("priority").alias("priorities"),
+            (F.sum(F.col("priority") * F.col("words")) / F.sum("priority")).alias("words_per_draw"),
+        )
+        .groupBy("source")
+        .agg(F.sort_array(F.collect_list(described), asc=False).alias("strata"))
+    )
+    nothing_yet = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<bigint>").alias("sizes"))
+    sizes = F.aggregate("strata", nothing_yet, settle, lambda done: done["sizes"])
+    sized = F.zip_with("strata", sizes, lambda stratum, n: stratum.withField("sample_size", n))
+    return stored(
+        attach(longest_first, sources, ["source"], row_bytes=F.octet_length("source"))
+        .select("source", F.inline(sized))
+        .select(*_STRATUM, "priorities", "sample_size")
     )
-    longest_first = "sort_array(collect_list(struct(size_class, n, words, priorities, words_per_draw)), false)"
-    listed = attach(aggregate(strata, ["source"], strata=longest_first), sources, ["source"], row_bytes=_SOURCE_BYTES)
-    wanted = "(done.owed + rate % 1 * stratum.words)"
-    rounded = f"greatest(0, bigint(round({wanted} / stratum.words_per_draw)))"
-    drawn = f"IF({wanted} + stratum.words_per_draw / 2 > stratum.words, stratum.n, least(stratum.n, {rounded}))"
-    sizes = f"""aggregate(
-        strata,
-        struct(0D AS owed, CAST(array() AS ARRAY<BIGINT>) AS sizes),
-        (done, stratum) -> struct(
-            {wanted} - IF({drawn} = stratum.n, stratum.words, {drawn} * stratum.words_per_draw) AS owed,
-            array_append(done.sizes, {drawn}) AS sizes),
-        done -> done.sizes)"""
-    rows = f"zip_with(strata, {sizes}, (stratum, n) -> struct(stratum.size_class, stratum.priorities, n))"
-    return stored(listed.selectExpr("source", f"inline({rows}) AS (size_class, priorities, sample_size)"))
 
 
 def _pareto_sample(units: DataFrame, strata: DataFrame, seed: int) -> DataFrame:
     """Add ``inclusion`` and ``drawn``. A probability of 1 gives the rank 0, so such documents are taken for certain."""
-    units = attach(units, strata, _STRATUM, row_bytes=_SOURCE_BYTES)
-    inclusion = "least(1, coalesce(sample_size * priority / priorities, 0))"
-    units = assign(units, {"inclusion": inclusion, "draw": uniform("doc_id, content", "pareto", seed)})
-    rank = "coalesce(try_divide(draw * (1 - inclusion), (1 - draw) * inclusion), draw)"
-    ranked = number_rows(assign(units, {"rank": rank}), [*_STRATUM, "rank", *_IDENTITY]).rows
-    openings = stored(aggregate(ranked, _STRATUM, opening="min(position)"))
-    placed = attach(ranked, openings, _STRATUM, row_bytes=_SOURCE_BYTES)
-    return assign(placed, {"drawn": "position - opening < coalesce(sample_size, 0)"})
+    draw, inclusion, sample_size = F.col("draw"), F.col("inclusion"), F.col("sample_size")
+    expected = F.coalesce(sample_size * F.col("priority") / F.col("priorities"), F.lit(0.0))
+    random_bits = F.xxhash64(F.lit("pareto"), F.lit(seed), *_KEY)
+    with_ranks = (
+        attach(units, strata, _STRATUM, row_bytes=F.octet_length("source"))
+        .withColumn("inclusion", F.least(F.lit(1.0), expected))
+        .withColumn("draw", F.shiftrightunsigned(random_bits, 11) / 2.0**53)
+        .withColumn("rank", F.coalesce(F.try_divide(draw * (1 - inclusion), (1 - draw) * inclusion), draw))
+    )
+    ranked = number_rows(with_ranks, [*_STRATUM, "rank", *_KEY]).rows
+    openings = stored(ranked.groupBy(*_STRATUM).agg(F.min("position").alias("opening")))
+    placed = attach(ranked, openings, _STRATUM, row_bytes=F.octet_length("source"))
+    return placed.withColumn("drawn", F.col("position") - F.col("opening") < F.coalesce(sample_size, F.lit(0)))
 
 
 def plan_mix(
@@ -117,13 +146,13 @@ def plan_mix(
     weights: Weights,
     share: float = 1.0,
     max_copies: int = 3,
-    priority: str | None = None,
+    priority: Column | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """How many ``copies`` of each document make a mix of ``share`` times all words, divided by source weight.
 
     ``weights`` maps each value of ``source`` to its weight, 0 if absent, or is a function that adds ``weight`` to a
-    frame of ``source`` and ``source_size``. ``priority`` is an expression such as a quality score; by default it is
+    frame of ``source`` and ``source_size``. ``priority`` is a column such as a quality score; by default it is
     the document's size. Sizes count words. The plan also has ``size``, ``source_size``, ``target``, ``inclusion``
     and ``taken``, the words that all copies hold. It depends on the rows and the seed alone.
 
@@ -131,23 +160,28 @@ def plan_mix(
     plan. A document without words gets its source's whole copies only. A missing or negative priority is the lowest.
     """
     units = _units(docs, priority)
-    sources = stored(_weighted(aggregate(units, ["source"], source_size="sum(words)"), weights))
-    sources = source_targets(sources, share * total(sources, "source_size"), max_copies)
-    sources = select(sources, "source", "source_size", "target", rate="coalesce(try_divide(target, source_size), 0)")
+    sources = stored(_weighted(units.groupBy("source").agg(F.sum("words").alias("source_size")), weights))
+    n_words = sources.agg(F.sum("source_size")).first()[0] or 0
+    sources = source_targets(sources, share * n_words, max_copies).select(
+        "source", "source_size", "target", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate")
+    )
     sampled = _pareto_sample(units, _sample_sizes(units, sources), seed)
-    copies = "floor(rate) + int(drawn)"
-    return select(
-        attach(sampled, sources, ["source"], row_bytes=_SOURCE_BYTES),
-        *(*_IDENTITY, "source", "size", "source_size", "target", "inclusion"),
-        copies=copies,
-        taken=f"({copies}) * words",
+    return (
+        attach(sampled, sources, ["source"], row_bytes=F.octet_length("source"))
+        .withColumn("copies", F.floor("rate") + F.col("drawn").cast("int"))
+        .withColumn("taken", F.col("copies") * F.col("words"))
+        .select(*_KEY, "source", "size", "source_size", "target", "inclusion", "copies", "taken")
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 42) -> DataFrame:
     """Each row of ``docs`` as often as ``plan`` says, in a seeded order that interleaves sources and parts copies."""
-    chosen = stored(plan.where("copies > 0").select(*_IDENTITY, "copies"))
-    rows = attach(boxed(docs, **_IDENTITY), chosen, list(_IDENTITY), "inner")
-    copies = assign(rows, {"copy": "explode(sequence(1, copies))"})
-    placed = select(copies, "row", place=random_bits("doc_id, content, copy", "order", seed))
-    return unboxed(placed.repartition("place").sortWithinPartitions("place"))
+    chosen = stored(plan.where(F.col("copies") > 0).select(*_KEY, "copies"))
+    rows = docs.select(F.struct("*").alias("row"), *_identity())
+    return unboxed(
+        attach(rows, chosen, _KEY, "inner")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("row", F.xxhash64(F.lit("order"), F.lit(seed), *_KEY, "copy").alias("place"))
+        .repartition("place")
+        .sortWithinPartitions("place")
+    )

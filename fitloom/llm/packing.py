@@ -16,12 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.arrays import to_ragged_lists
-from fitloom.functions.sql import select
-from fitloom.llm.frames import DOC_ID, TEXT, map_texts
+from fitloom.llm.frames import map_texts
 from fitloom.llm.tokenizer import encoding_function
 from fitloom.llm.words import binary_values
 
@@ -161,14 +161,23 @@ def pack_documents(
         windows = [window for _, step in steps for window in step]
         return columns | _sequence_columns(windows, group["doc_id"], ids, bounds)
 
-    packed = map_texts(select(docs, doc_id=DOC_ID, text=TEXT), pack, _WINDOWS, group_bytes)
-    numbered = packed.selectExpr("monotonically_increasing_id() AS sequence_id", "*")
-    return numbered.selectExpr("sequence_id", "sequence_id - place AS step_id", "replica", "tier", "ids", "pieces")
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    )
+    return (
+        map_texts(texts, pack, _WINDOWS, group_bytes)
+        .withColumn("sequence_id", F.monotonically_increasing_id())
+        .withColumn("step_id", F.col("sequence_id") - F.col("place"))
+        .select("sequence_id", "step_id", "replica", "tier", "ids", "pieces")
+    )
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece, with its own ``ids`` as they stand in the sequence."""
-    own_ids = "substring(ids, 4 * piece.offset + 1, 4 * piece.length)"
-    with_ids = f"transform(pieces, piece -> struct(piece, {own_ids} AS ids))"
+
+    def with_ids(piece: Column) -> Column:
+        ids = F.col("ids").substr(4 * piece["offset"] + 1, 4 * piece["length"])
+        return F.struct(piece.alias("piece"), ids.alias("ids"))
+
     labels = ("sequence_id", "step_id", "replica", "tier")
-    return sequences.selectExpr(*labels, f"inline({with_ids})").select("piece.*", *labels, "ids")
+    return sequences.select(*labels, F.inline(F.transform("pieces", with_ids))).select("piece.*", *labels, "ids")

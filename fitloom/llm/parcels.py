@@ -11,10 +11,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import map_groups
 from fitloom.functions.randomness import scramble
-from fitloom.llm.frames import total
 from fitloom.llm.words import binary_parts, binary_values, run_starts
 
 PARCELS = "bucket BIGINT, records BINARY"
@@ -32,7 +32,8 @@ def bucket_count(spark: SparkSession, n_records: int) -> int:
 
 def word_bucket_count(texts: DataFrame, waves: int) -> int:
     """``bucket_count`` for a record per word of the column ``text``, sent in so many waves."""
-    return bucket_count(texts.sparkSession, total(texts, "octet_length(text)") // (BYTES_PER_WORD * waves))
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return bucket_count(texts.sparkSession, n_bytes // (BYTES_PER_WORD * waves))
 
 
 def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:

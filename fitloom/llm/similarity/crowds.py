@@ -11,11 +11,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import map_groups, to_vector
-from fitloom.functions.sql import aggregate, assign, select
 from fitloom.llm.frames import attach, stored
 from fitloom.llm.similarity.prefixes import JoinPlan
 from fitloom.llm.similarity.sets import Similarity
@@ -57,57 +56,69 @@ class Crowds:
 
     def __init__(self, prefixes: DataFrame, sets: DataFrame, similarity: Similarity, plan: JoinPlan):
         self.sets, self.similarity = sets, similarity
-        self.block_share = f"least(1, greatest(size / {plan.block_shingles}, 1 / {plan.block_sets}))"
-        entries = prefixes.selectExpr("node", "size", "inline(crowds)")
-        members = stored(aggregate(entries, ["crowd", "node", "size"], rest="max(rest)"))
-        members = self._with_totals(members, smallest="min(size)")
-        hopeful = members.where(similarity.reached(F.col("rest"), F.col("size"), F.col("smallest")))
-        self.members = hopeful.drop("smallest")
+        size = F.col("size")
+        self.block_share = F.least(F.lit(1.0), F.greatest(size / plan.block_shingles, F.lit(1 / plan.block_sets)))
+        entries = prefixes.select("node", "size", F.inline("crowds"))
+        members = stored(entries.groupBy("crowd", "node", "size").agg(F.max("rest").alias("rest")))
+        members = self._with_totals(members, F.min(size).alias("smallest"))
+        self.members = members.where(similarity.reached(F.col("rest"), size, F.col("smallest"))).drop("smallest")
 
     def all_links(self) -> DataFrame:
         """Every link, some more than once."""
-        return self._compare_outsiders(assign(self.members, {"outside": "true"}), spanning=False)
+        return self._compare_outsiders(self.members.withColumn("outside", F.lit(True)), spanning=False)
 
     def with_spanning_links(self, links: DataFrame) -> DataFrame:
         """``links`` and enough edges more to connect all that the links within crowds connect."""
         members = self._with_totals(
-            self.members, n_blocks=f"ceil(sum({self.block_share}))", hub="max_by(node, struct(rest / size, node))"
+            self.members,
+            F.ceil(F.sum(self.block_share)).alias("n_blocks"),
+            F.max_by("node", F.struct(F.col("rest") / F.col("size"), "node")).alias("hub"),
         )
         # The set with the fewest rarer shingles joins every block of its crowd, and ties them together.
-        blocks = "explode(IF(node = hub, sequence(0, n_blocks - 1), array(pmod(xxhash64(node), n_blocks))))"
-        diagonal = assign(select(members, "crowd", "node", block=blocks), {"partners": "array(block)"})
-        links = stored(links.union(self._compare(diagonal, spanning=True)))
-        unsettled = members.where("n_blocks > 1").select("crowd", "node", "size")
+        every_block, own_block = F.sequence(F.lit(0), F.col("n_blocks") - 1), F.pmod(F.xxhash64("node"), "n_blocks")
+        blocks = F.when(F.col("node") == F.col("hub"), every_block).otherwise(F.array(own_block))
+        placed = members.select("crowd", "node", F.explode(blocks).alias("block"))
+        links = stored(links.union(self._compare(placed.withColumn("partners", F.array("block")), spanning=True)))
+        unsettled = members.where(F.col("n_blocks") > 1).select("crowd", "node", "size")
         if unsettled.isEmpty():
             return links
         labelled = unsettled.join(connected_components(links), "node", "left")
-        labelled = stored(assign(labelled, {"component": "coalesce(component, node)"}))
-        components = aggregate(labelled, ["crowd", "component"], n="count(*)")
-        largest = stored(aggregate(components, ["crowd"], largest="max_by(component, n)"))
-        divided = assign(attach(labelled, largest, ["crowd"]), {"outside": "component != largest"})
+        labelled = stored(labelled.withColumn("component", F.coalesce("component", "node")))
+        components = labelled.groupBy("crowd", "component").count()
+        largest = stored(components.groupBy("crowd").agg(F.max_by("component", "count").alias("largest")))
+        divided = attach(labelled, largest, ["crowd"]).withColumn("outside", F.col("component") != F.col("largest"))
         return links.union(stored(self._compare_outsiders(divided, spanning=True)))
 
     @staticmethod
-    def _with_totals(members: DataFrame, **totals: str) -> DataFrame:
+    def _with_totals(members: DataFrame, *totals: Column) -> DataFrame:
         """Add totals of each member's crowd; a crowd of one is left out."""
-        crowds = aggregate(members, ["crowd"], **totals, n_members="count(*)").where("n_members > 1")
+        crowds = members.groupBy("crowd").agg(*totals, F.count("*").alias("n_members")).where(F.col("n_members") > 1)
         return attach(members, stored(crowds.drop("n_members")), ["crowd"], "inner")
 
     def _compare_outsiders(self, members: DataFrame, spanning: bool) -> DataFrame:
         """Compare each member that is ``outside`` with its whole crowd. Outsiders fill the first blocks."""
+        outside, n_outer, n_inner = F.col("outside"), F.col("n_outer"), F.col("n_inner")
         members = self._with_totals(
             members,
-            n_outer=f"ceil(sum(IF(outside, {self.block_share}, 0)))",
-            n_inner=f"ceil(sum(IF(outside, 0, {self.block_share})))",
+            F.ceil(F.sum(F.when(outside, self.block_share).otherwise(0))).alias("n_outer"),
+            F.ceil(F.sum(F.when(outside, 0).otherwise(self.block_share))).alias("n_inner"),
+        )
+        draw = F.xxhash64("node")
+        placed = members.where(n_outer > 0).select(
+            "crowd",
+            "node",
+            F.when(outside, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner)).alias("block"),
+            F.sequence(F.lit(0), n_outer + F.when(outside, n_inner).otherwise(0) - 1).alias("partners"),
         )
-        block = "IF(outside, pmod(xxhash64(node), n_outer), n_outer + pmod(xxhash64(node), n_inner))"
-        partners = "sequence(0, n_outer + IF(outside, n_inner, 0) - 1)"
-        placed = select(members.where("n_outer > 0"), "crowd", "node", block=block, partners=partners)
         return self._compare(placed, spanning)
 
     def _compare(self, placed: DataFrame, spanning: bool) -> DataFrame:
         """Send each set to the tiles of its ``block`` and each of its ``partners``."""
-        copies = assign(placed.join(self.sets.hint("merge"), "node"), {"partners": "explode(partners)"})
-        tiles = assign(copies, {"first": "least(block, partners)", "second": "greatest(block, partners)"})
+        tiles = (
+            placed.join(self.sets.hint("merge"), "node")
+            .withColumn("partner", F.explode("partners"))
+            .withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
+            .drop("partners", "partner")
+        )
         verify = partial(_tile_links, similarity=self.similarity, spanning=spanning)
         return map_groups(tiles, ["crowd", "first", "second"], verify, "a BIGINT, b BIGINT")

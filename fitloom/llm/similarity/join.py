@@ -7,9 +7,9 @@ and links with nothing. Repeated rows are copies of each other. Rows without an
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fitloom.functions.sql import aggregate, assign, select
-from fitloom.llm.frames import DOC_ID, TEXT_HASH, attach, boxed, stored, unboxed
+from fitloom.llm.frames import attach, stored, unboxed
 from fitloom.llm.similarity.crowds import Crowds
 from fitloom.llm.similarity.prefixes import JoinPlan, adaptive_prefixes, candidate_pairs, verified_links
 from fitloom.llm.similarity.sets import Similarity, shingle_sets
@@ -39,25 +39,25 @@ def _search(docs: DataFrame, similarity: Similarity, plan: JoinPlan) -> tuple[Da
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), plan: JoinPlan = JoinPlan()) -> SimilarPairs:
     """Every link between different sets. Near copies give a row per pair, which ``similar_groups`` avoids."""
     rows, links, crowds = _search(docs, similarity, plan)
-    names = stored(aggregate(rows, ["node"], representative="min(doc_id)"))
+    names = stored(rows.groupBy("node").agg(F.min("doc_id").alias("representative")))
     pairs = links.union(crowds.all_links()).distinct()
     for side in "ab":
         pairs = pairs.join(names.toDF(side, f"id_{side}"), side)
-    members = attach(rows, names, ["node"]).select("doc_id", "representative")
-    return SimilarPairs(select(pairs, a="IF(id_b < id_a, id_b, id_a)", b="IF(id_b < id_a, id_a, id_b)"), members)
+    a, b = F.col("id_a"), F.col("id_b")
+    ordered = pairs.select(F.when(b < a, b).otherwise(a).alias("a"), F.when(b < a, a).otherwise(b).alias("b"))
+    return SimilarPairs(ordered, attach(rows, names, ["node"]).select("doc_id", "representative"))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, plan: JoinPlan) -> DataFrame:
     rows, links, crowds = _search(docs, similarity, plan)
     components = stored(connected_components(crowds.with_spanning_links(links)))
-    rows = assign(attach(rows, components, ["node"]), {"component": "coalesce(component, node)"})
-    groups = aggregate(rows, ["component"], first_id="min(doc_id)", n_rows="count(*)").where("n_rows > 1")
-    return select(
-        attach(rows, stored(groups), ["component"]),
+    rows = attach(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+    groups = rows.groupBy("component").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+    return attach(rows, stored(groups.where(F.col("n_rows") > 1)), ["component"]).select(
         *_KEY,
-        n_shingles="size",
-        component_id="coalesce(first_id, doc_id)",
-        component_size="coalesce(n_rows, 1)",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("first_id", "doc_id").alias("component_id"),
+        F.coalesce("n_rows", F.lit(1)).alias("component_size"),
     )
 
 
@@ -76,11 +76,21 @@ def drop_near_duplicates(
 
     Of rows equal in id and text one stays. A component in which no row has an id keeps each of its texts.
     """
-    grouped = _grouped(docs, similarity, plan)
-    verdicts = aggregate(grouped, _KEY, stays="any(doc_id <=> component_id)", n_rows="count(*)")
-    exceptions = stored(verdicts.where("NOT stays OR n_rows > 1").drop("n_rows"))
-    rows = attach(boxed(docs, doc_id=DOC_ID, content=TEXT_HASH), exceptions, _KEY)
-    staying = rows.where("stays IS NULL")
-    if not exceptions.where("stays").isEmpty():
-        staying = staying.union(rows.where("stays").dropDuplicates(_KEY))
+    stays = F.col("stays")
+    exceptions = stored(
+        _grouped(docs, similarity, plan)
+        .groupBy(*_KEY)
+        .agg(F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"), F.count("*").alias("n_rows"))
+        .where(~stays | (F.col("n_rows") > 1))
+        .drop("n_rows")
+    )
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("content"),
+    )
+    rows = attach(rows, exceptions, _KEY)
+    staying = rows.where(stays.isNull())
+    if not exceptions.where(stays).isEmpty():
+        staying = staying.union(rows.where(stays).dropDuplicates(_KEY))
     return unboxed(staying)

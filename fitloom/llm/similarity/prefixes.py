@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import map_groups, to_ragged_lists, to_vector
-from fitloom.functions.sql import assign
-from fitloom.llm.frames import stored, total
+from fitloom.llm.frames import stored
 from fitloom.llm.parcels import PARCELS, bucket_count, bucket_of, from_parcels, per_bucket, to_parcels, to_records
 from fitloom.llm.similarity.sets import Similarity
 from fitloom.llm.words import run_starts
@@ -119,10 +118,10 @@ def adaptive_prefixes(sets: DataFrame, similarity: Similarity, plan: JoinPlan) -
     shingle. ``rest`` counts the set's shingles from that one on. Sets are dealt into blocks, and each block asks once
     for each of its shingles, so a common shingle is no hot key.
     """
-    n_buckets = bucket_count(sets.sparkSession, total(sets, "size"))
+    n_buckets = bucket_count(sets.sparkSession, sets.agg(F.sum("size")).first()[0] or 0)
 
     def in_blocks() -> DataFrame:
-        return assign(sets, {"block": f"pmod(xxhash64(node), {n_buckets})"})
+        return sets.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_buckets)))
 
     def prefixes(block, replies):
         return _block_prefixes(block, from_parcels(replies, _COUNT), similarity, plan)
@@ -138,12 +137,18 @@ def _side(df: DataFrame, side: str) -> DataFrame:
 
 def candidate_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Nodes ``a`` < ``b`` with enough matches. A match counts only if the shingles after it could make the link."""
-    postings = prefixes.selectExpr("node", "size", "matches", "inline(postings)")
+    postings = prefixes.select("node", "size", "matches", F.inline("postings"))
     needed = F.least("matches_a", "matches_b")
     best_overlap = F.least(F.least("rest_a", "rest_b") + needed - 1, "size_a", "size_b")
-    matching = _side(postings, "a").join(_side(postings, "b"), F.expr("shingle_a = shingle_b AND a < b"))
-    promising = matching.where(similarity.reached(best_overlap, F.col("size_a"), F.col("size_b")))
-    return promising.groupBy("a", "b", needed.alias("needed")).count().where("count >= needed").select("a", "b")
+    return (
+        _side(postings, "a")
+        .join(_side(postings, "b"), (F.col("shingle_a") == F.col("shingle_b")) & (F.col("a") < F.col("b")))
+        .where(similarity.reached(best_overlap, F.col("size_a"), F.col("size_b")))
+        .groupBy("a", "b", needed.alias("needed"))
+        .count()
+        .where(F.col("count") >= F.col("needed"))
+        .select("a", "b")
+    )
 
 
 def verified_links(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

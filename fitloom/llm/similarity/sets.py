@@ -13,12 +13,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from fitloom.errors import InputError
 from fitloom.functions.arrays import to_ragged_lists, to_vector
-from fitloom.functions.sql import aggregate, assign, select
-from fitloom.llm.frames import DOC_ID, TEXT, TEXT_HASH, attach, map_texts, stored
+from fitloom.llm.frames import attach, map_texts, stored
 from fitloom.llm.parcels import PARCELS, bucket_of, per_bucket, to_parcels, to_records, word_bucket_count
 from fitloom.llm.words import LOWER_CASE, Words, run_starts
 
@@ -97,7 +97,7 @@ def _private_counts(texts: DataFrame, width: int, waves: int) -> DataFrame:
         return stored(per_bucket(tallies, _TALLY, _summed, "content BIGINT, n_private BIGINT"))
 
     counts = reduce(DataFrame.union, map(count_wave, range(waves)))
-    return stored(aggregate(counts, ["content"], n_private="sum(n_private)"))
+    return stored(counts.groupBy("content").agg(F.sum("n_private").alias("n_private")))
 
 
 def _sets(batch: pa.RecordBatch, similarity: Similarity) -> dict:
@@ -119,12 +119,20 @@ def shingle_sets(docs: DataFrame, similarity: Similarity, waves: int) -> tuple[D
 
     Rows with the same set share a node, so a group of copies is joined once. Each wordless row is a node of its own.
     """
-    texts = select(docs, doc_id=DOC_ID, content=TEXT_HASH, text=TEXT)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("content"), text.alias("text")
+    )
     screened = attach(texts, _private_counts(texts, similarity.width, waves), ["content"])
     rows = map_texts(screened, partial(_sets, similarity=similarity), _SETS)
-    rows = stored(assign(rows, {"serial": "monotonically_increasing_id()"}))
-    copies = aggregate(rows.where("size > 0"), ["digest"], original="min(serial)", n="count(*)").where("n > 1")
-    rows = attach(rows, stored(copies.drop("n")), ["digest"], row_bytes="16")
-    rows = assign(rows, {"node": "coalesce(original, serial)"})
-    sets = rows.where("node = serial AND size(shingles) > 0").select("node", "size", "shingles")
+    rows = stored(rows.withColumn("serial", F.monotonically_increasing_id()))
+    copies = stored(
+        rows.where(F.col("size") > 0)
+        .groupBy("digest")
+        .agg(F.min("serial").alias("original"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+        .drop("n")
+    )
+    rows = attach(rows, copies, ["digest"], row_bytes=16).withColumn("node", F.coalesce("original", "serial"))
+    sets = rows.where((F.col("node") == F.col("serial")) & (F.size("shingles") > 0)).select("node", "size", "shingles")
     return stored(rows.select("doc_id", "content", "size", "node")), stored(sets)

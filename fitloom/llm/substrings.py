@@ -12,12 +12,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.arrays import to_ragged_lists, to_vector
-from fitloom.functions.sql import aggregate, select
-from fitloom.llm.frames import DOC_ID, TEXT, Relay, attach, boxed, map_texts, stored, text_function, unboxed
+from fitloom.llm.frames import Relay, attach, map_texts, stored, text_function, unboxed
 from fitloom.llm.parcels import PARCELS, bucket_of, per_bucket, to_parcels, to_records, word_bucket_count
 from fitloom.llm.words import Words, binary_values, covered, hash_pairs, run_starts
 from fitloom.sources.tables import small_table
@@ -27,14 +27,16 @@ ALONE, REPEATED, LATER = np.arange(3, dtype=np.uint8)
 
 _WINDOW = np.dtype([("name", "<u8"), ("start", "<i4"), ("variant", "<i4"), ("order", "<i8"), ("state", "u1")])
 _DOCUMENT = ("order", "variant")
+_NULL_ID_ORDER = 2**63 - 1
 _SPANS = "order BIGINT, variant INT, spans ARRAY<STRUCT<start: INT, end: INT>>"
 
 
-def _identity(docs: DataFrame) -> dict[str, str]:
+def _identity(docs: DataFrame) -> list[Column]:
     """Documents are ordered by id, null last. If ids repeat, a variant tells apart the different texts under one."""
-    order = f"coalesce({DOC_ID}, {2**63 - 1})"
-    (are_unique,) = docs.selectExpr(f"count(*) = count(DISTINCT {order})").first()
-    return {"order": order, "variant": "0" if are_unique else f"hash({TEXT})"}
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID_ORDER))
+    (are_unique,) = docs.agg(F.count("*") == F.count_distinct(order)).first()
+    variant = F.lit(0) if are_unique else F.hash(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return [order.alias("order"), variant.alias("variant")]
 
 
 def _compared(windows: np.ndarray) -> np.ndarray:
@@ -155,17 +157,19 @@ def remove_repeats(docs: DataFrame, window: int = 20, seed_length: int = 5, wave
     Null ids come last, and different texts under one id are ordered by their hash.
     """
     spans, identity = small_table(docs.sparkSession, [], _SPANS), _identity(docs)
-    for length, survivors in _levels(select(docs, **identity, text=TEXT), min(seed_length, window), waves, window):
+    texts = docs.select(*identity, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    for length, survivors in _levels(texts, min(seed_length, window), waves, window):
         if length == window:
             spans = stored(per_bucket(survivors, _WINDOW, partial(_later_spans, length=window), _SPANS))
-    rows = attach(boxed(docs, **identity), spans, _DOCUMENT, row_bytes="32 * size(spans)")
-    cut = text_function(_cut, "STRUCT<text: STRING, n_words: BIGINT>", "CAST(row.text AS STRING)", "spans")
+    rows = attach(docs.select(F.struct("*").alias("row"), *identity), spans, _DOCUMENT, row_bytes=32 * F.size("spans"))
+    cut = text_function(_cut, "STRUCT<text: STRING, n_words: BIGINT>", F.col("row.text"), F.col("spans"))
+    removed = F.coalesce("spans", F.array())
     return unboxed(
         rows.withColumn("cut", cut),
-        text="IF(row.text IS NULL, NULL, cut.text)",
-        n_words="cut.n_words",
-        n_removed="coalesce(aggregate(spans, 0L, (n, span) -> n + span.end - span.start), 0)",
-        removed_spans="coalesce(spans, array())",
+        text=F.when(F.col("row.text").isNotNull(), F.col("cut.text")),
+        n_words=F.col("cut.n_words"),
+        n_removed=F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]),
+        removed_spans=removed,
     )
 
 
@@ -180,8 +184,9 @@ def longest_repeats(docs: DataFrame, seed_length: int = 5, waves: int = 2) -> Da
         return {"order": np.unique(windows["order"])}
 
     reached = small_table(docs.sparkSession, [], "order BIGINT, length INT")
-    for length, survivors in _levels(select(docs, **_identity(docs), text=TEXT), seed_length, waves, np.inf):
-        level = select(per_bucket(survivors, _WINDOW, documents, "order BIGINT"), "order", length=str(length))
+    texts = docs.select(*_identity(docs), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    for length, survivors in _levels(texts, seed_length, waves, np.inf):
+        level = per_bucket(survivors, _WINDOW, documents, "order BIGINT").withColumn("length", F.lit(length))
         reached = reached.union(stored(level))
-    by_id = select(reached, "length", doc_id=f"nullif(`order`, {2**63 - 1})")
-    return aggregate(by_id, ["doc_id"], repeat_length="max(length)")
+    doc_id = F.nullif("order", F.lit(_NULL_ID_ORDER))
+    return reached.withColumn("doc_id", doc_id).groupBy("doc_id").agg(F.max("length").alias("repeat_length"))

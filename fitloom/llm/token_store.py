@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import require_choice
 from fitloom.functions.arrays import map_batches
-from fitloom.functions.sql import aggregate, select
-from fitloom.llm.frames import DOC_ID, TEXT, attach, text_batches
+from fitloom.llm.frames import attach, text_batches
 from fitloom.llm.tokenizer import encoding_function
 from fitloom.operators.ranking import running_totals
 
@@ -84,13 +83,23 @@ class TokenStore:
                 written += len(ids)
 
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-        texts = select(docs, doc_id=DOC_ID, text=TEXT).repartitionByRange(*order).sortWithinPartitions(*order)
+        texts = docs.select(
+            F.col("doc_id").cast("long").alias("doc_id"),
+            F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        )
+        texts = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         map_batches(texts, to_shard, _TOKENS).write.options(**layout.writer_options()).parquet(f"{self.path}/tokens")
 
-        extent = {"first_doc_id": "min(doc_id)", "last_doc_id": "max(doc_id)", "n_documents": "count(*)"}
-        shards = aggregate(self._tokens(), ["shard"], **extent, shard_tokens="sum(n_tokens)")
-        shards = running_totals(shards, [], "shard", ["shard_tokens"])
-        manifest = select(shards, "shard", *extent, "shard_tokens", shard_start="shard_tokens_so_far - shard_tokens")
+        tokens = self.spark.read.schema(_TOKENS).parquet(f"{self.path}/tokens")
+        shards = tokens.groupBy("shard").agg(
+            F.min("doc_id").alias("first_doc_id"),
+            F.max("doc_id").alias("last_doc_id"),
+            F.count("*").alias("n_documents"),
+            F.sum("n_tokens").alias("shard_tokens"),
+        )
+        manifest = running_totals(shards, [], "shard", ["shard_tokens"]).select(
+            *shards.columns, (F.col("shard_tokens_so_far") - F.col("shard_tokens")).alias("shard_start")
+        )
         manifest.write.parquet(f"{self.path}/manifest")
         return self
 
@@ -99,23 +108,22 @@ class TokenStore:
 
     def documents(self) -> DataFrame:
         """``doc_id``, ``start``, ``n_tokens`` and ``ids``. Filters on the id and choices of columns reach the files."""
-        return self._placed(self._tokens())
+        return self._placed(self.spark.read.schema(_TOKENS).parquet(f"{self.path}/tokens"))
 
     def token_range(self, start: int, stop: int) -> DataFrame:
         """``doc_id``, ``start`` and ``ids`` of the parts of documents from position ``start`` up to ``stop``."""
-        shards = self.manifest().where(f"shard_start < {stop:d} AND shard_start + shard_tokens > {start:d}")
-        first, last, last_start = shards.selectExpr("min(shard)", "max(shard)", "max(shard_start)").first()
-        pages = "false"
+        shard, shard_start = F.col("shard"), F.col("shard_start")
+        shards = self.manifest().where((shard_start < stop) & (shard_start + F.col("shard_tokens") > start))
+        first, last, last_start = shards.agg(F.min(shard), F.max(shard), F.max(shard_start)).first()
+        pages = F.lit(False)
         if first is not None and start < stop:
-            pages = f"shard BETWEEN {first} AND {last} AND (shard < {last} OR shard_offset < {stop - last_start})"
-        touched = self._placed(self._tokens().where(pages)).where(f"start + n_tokens > {start}")
-        begin = f"greatest(start, {start})"
-        length = f"least(start + n_tokens, {stop}) - {begin}"
-        return select(touched, "doc_id", start=begin, ids=f"slice(ids, int({begin} - start) + 1, int({length}))")
-
-    def _tokens(self) -> DataFrame:
-        return self.spark.read.schema(_TOKENS).parquet(f"{self.path}/tokens")
+            pages = shard.between(first, last) & ((shard < last) | (F.col("shard_offset") < stop - last_start))
+        tokens = self.spark.read.schema(_TOKENS).parquet(f"{self.path}/tokens").where(pages)
+        begin, end = F.greatest("start", F.lit(start)), F.col("start") + F.col("n_tokens")
+        skipped, length = (begin - F.col("start")).cast("int"), (F.least(end, F.lit(stop)) - begin).cast("int")
+        touched = self._placed(tokens).where(end > start)
+        return touched.select("doc_id", begin.alias("start"), F.slice("ids", skipped + 1, length).alias("ids"))
 
     def _placed(self, tokens: DataFrame) -> DataFrame:
         rows = attach(tokens, self.manifest().select("shard", "shard_start"), ["shard"])
-        return select(rows, "doc_id", start="shard_start + shard_offset", n_tokens="n_tokens", ids="ids")
+        return rows.select("doc_id", (F.col("shard_start") + F.col("shard_offset")).alias("start"), "n_tokens", "ids")

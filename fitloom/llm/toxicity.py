@@ -10,7 +10,7 @@ Without that, chance differences in topic and language between the classes would
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -18,19 +18,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import expit, to_vector
-from fitloom.functions.sql import aggregate, assign, literal, quote, select
+from fitloom.functions.sql import quote
 from fitloom.llm.fingerprints import ScaledSketch
-from fitloom.llm.frames import DOC_ID, TEXT, attach, boxed, map_texts, most_frequent, stored, text_function, unboxed
+from fitloom.llm.frames import attach, map_texts, most_frequent, stored, text_function, unboxed
 from fitloom.llm.words import LOWER_CASE, Words
 
 CLASSES = ("ordinary", "toxic")
 # Margins far beyond this many nats per word add little certainty, so calibration sees them on a logarithmic scale.
 MARGIN_SCALE = 0.01
 
-_EVIDENCE = f"asinh(margin / {literal(MARGIN_SCALE)})"
-
 
 @dataclass(frozen=True)
 class KneserNeySettings:
@@ -109,7 +108,7 @@ class ClassModels:
         sums = np.bincount(words.owners, np.log(toxic / ordinary)[numbers], len(texts))
         return pa.array(sums / np.maximum(words.counts, 1), mask=words.counts == 0)
 
-    def margin(self, spark: SparkSession, text: str) -> Column:
+    def margin(self, spark: SparkSession, text: Column) -> Column:
         shipped = spark.sparkContext.broadcast(self)
         return text_function(lambda texts: shipped.value.margins(texts), "DOUBLE", text)
 
@@ -127,27 +126,40 @@ class ToxicityModel:
 
         A null or wordless text has no margin and the score 0.
         """
-        return unboxed(self._scored(docs), margin="margin", score="score")
+        return unboxed(self._scored(docs), margin=F.col("margin"), score=F.col("score"))
 
     def remove_toxic(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """The rows, unchanged, whose score is below ``threshold``."""
-        return unboxed(self._scored(docs).where(f"score < {literal(threshold)}"))
+        return unboxed(self._scored(docs).where(F.col("score") < threshold))
 
     def _scored(self, docs: DataFrame) -> DataFrame:
-        rows = boxed(docs).withColumn("margin", self.models.margin(docs.sparkSession, "CAST(row.text AS STRING)"))
-        log_odds = f"{literal(self.slope)} * {_EVIDENCE} + {literal(self.intercept)}"
-        return assign(rows, {"score": f"coalesce(1 / (1 + exp(-({log_odds}))), 0)"})
+        log_odds = self.slope * F.asinh(F.col("margin") / MARGIN_SCALE) + self.intercept
+        return (
+            docs.select(F.struct("*").alias("row"))
+            .withColumn("margin", self.models.margin(docs.sparkSession, F.col("row.text")))
+            .withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
+        )
 
 
 def _examples(docs: DataFrame, labels: DataFrame, label: str, folds: int) -> DataFrame:
     """The labelled texts with their folds. Texts of one class that share their smallest shingle hash count once."""
-    given = select(labels, doc_id=DOC_ID, label=f"try_cast({quote(label)} AS INT)")
-    given = stored(aggregate(given.where("doc_id IS NOT NULL AND label IN (0, 1)"), ["doc_id"], label="max(label)"))
-    labelled = attach(select(docs, doc_id=DOC_ID, text=TEXT), given, ["doc_id"], "inner")
-    families = assign(labelled.withColumn("sketch", ScaledSketch(scale=2**32).of()), {"family": "get(sketch, 0)"})
-    distinct = aggregate(families, ["label", "family"], text="min(text)")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    given = stored(
+        labels.select(doc_id, F.col(quote(label)).try_cast("int").alias("label"))
+        .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
+    )
+    texts = docs.select(doc_id, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    distinct = stored(
+        attach(texts, given, ["doc_id"], "inner")
+        .withColumn("family", F.get(ScaledSketch(scale=2**32).of("text"), 0))
+        .groupBy("label", "family")
+        .agg(F.min("text").alias("text"))
+        .select("label", "text", F.pmod("family", F.lit(folds)).alias("fold"))
+    )
     # Before the checkpoint, Spark would push this filter down and sketch every text twice, in twice the workers.
-    return stored(select(distinct, "label", "text", fold=f"pmod(family, {folds})")).where("fold IS NOT NULL")
+    return distinct.where(F.col("fold").isNotNull())
 
 
 def _slice_document_counts(batch: pa.RecordBatch, stem_bytes: Sequence[int]) -> dict:
@@ -160,19 +172,27 @@ def _slice_document_counts(batch: pa.RecordBatch, stem_bytes: Sequence[int]) ->
 
 def _lexicon(examples: DataFrame, settings: KneserNeySettings) -> Lexicon:
     """Markers are chosen by the likelihood-ratio test (Dunning, 1993) on the numbers of documents with the word."""
+    ordinary, toxic = map(F.col, CLASSES)
     count = partial(_slice_document_counts, stem_bytes=settings.stem_bytes)
-    counts = map_texts(examples, count, "word BIGINT, ordinary BIGINT, toxic BIGINT")
-    counts = aggregate(counts, ["word"], ordinary="sum(ordinary)", toxic="sum(toxic)")
-    counts = stored(counts.where("ordinary + toxic > 1"))
-    sizes = dict(zip(CLASSES, examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()))
-    shares = {name: literal((size + 0.5) / (sum(sizes.values()) + 1)) for name, size in sizes.items()}
-    terms = (f"coalesce({name} * ln({name} / ((ordinary + toxic) * {shares[name]})), 0)" for name in CLASSES)
-    lift = literal(settings.min_lift)
-    lifted = counts.where(f"toxic / {shares['toxic']} >= {lift} * ordinary / {shares['ordinary']}")
-    needed = math.log1p(counts.count() / settings.chance_markers)
-    significant = select(lifted, "word", surprise=" + ".join(terms)).where(f"surprise > {literal(needed)}")
+    counts = stored(
+        map_texts(examples, count, "word BIGINT, ordinary BIGINT, toxic BIGINT")
+        .groupBy("word")
+        .agg(F.sum(ordinary).alias("ordinary"), F.sum(toxic).alias("toxic"))
+        .where(ordinary + toxic > 1)
+    )
+    sizes = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+    ordinary_share, toxic_share = ((size + 0.5) / (sum(sizes) + 1) for size in sizes)
+
+    def surprise(observed: Column, share: float) -> Column:
+        return F.coalesce(observed * F.log(observed / ((ordinary + toxic) * share)), F.lit(0.0))
+
+    significant = (
+        counts.where(toxic / toxic_share >= settings.min_lift * ordinary / ordinary_share)
+        .select("word", (surprise(ordinary, ordinary_share) + surprise(toxic, toxic_share)).alias("surprise"))
+        .where(F.col("surprise") > math.log1p(counts.count() / settings.chance_markers))
+    )
     markers = most_frequent(significant, "surprise", settings.max_markers)
-    histories = most_frequent(counts, "ordinary + toxic", settings.max_histories)
+    histories = most_frequent(counts, ordinary + toxic, settings.max_histories)
     indexes = (pd.Index(np.sort(to_vector(table["word"]))) for table in (markers, histories))
     return Lexicon(*indexes, settings.stem_bytes)
 
@@ -188,12 +208,12 @@ def _bigram_counts(examples: DataFrame, lexicon: Lexicon, folds: int) -> DataFra
         return {"bigram": keys // (2 * folds), "fold": keys // 2 % folds, "label": keys % 2, "n": counts}
 
     counts = map_texts(examples, count, "bigram BIGINT, fold BIGINT, label BIGINT, n BIGINT")
-    sums = {
-        f"{name}_{fold}": f"sum(IF(label = {label} AND fold != {fold}, n, 0))"
-        for fold in range(folds + 1)
-        for label, name in enumerate(CLASSES)
-    }
-    return stored(aggregate(counts, ["bigram"], **sums))
+    sums = []
+    for fold in range(folds + 1):
+        for label, name in enumerate(CLASSES):
+            counted = (F.col("label") == label) & (F.col("fold") != fold)
+            sums.append(F.sum(F.when(counted, F.col("n")).otherwise(0)).alias(f"{name}_{fold}"))
+    return stored(counts.groupBy("bigram").agg(*sums))
 
 
 def _estimate(bigrams: DataFrame, lexicon: Lexicon, settings: KneserNeySettings) -> list[ClassModels]:
@@ -204,18 +224,18 @@ def _estimate(bigrams: DataFrame, lexicon: Lexicon, settings: KneserNeySettings)
     def rows_of(table: pa.Table) -> np.ndarray:
         return np.stack([to_vector(table[name]) for name in columns]).astype(float)
 
-    def summed(number: str, size: int, amount: str) -> np.ndarray:
-        sums = {name: amount.format(name) for name in columns}
-        table = aggregate(assign(bigrams, {"number": number}), ["number"], **sums).toArrow()
+    def summed(number: Column, size: int, amount: Callable[[Column], Column]) -> np.ndarray:
+        sums = (amount(F.col(name)).alias(name) for name in columns)
+        table = bigrams.groupBy(number.alias("number")).agg(*sums).toArrow()
         return np.stack([np.bincount(to_vector(table["number"]), row, size) for row in rows_of(table)])
 
-    history_totals = summed(f"bigram DIV {n_outcomes}", n_histories, "sum({})")
-    continuations = summed(f"bigram % {n_outcomes}", n_outcomes, "count_if({} > 0)")
+    history_totals = summed(F.floor(F.col("bigram") / n_outcomes), n_histories, F.sum)
+    continuations = summed(F.col("bigram") % n_outcomes, n_outcomes, lambda n: F.count_if(n > 0))
     pooled = (continuations[0::2] + continuations[1::2]).repeat(2, axis=0) + 1
     own = np.maximum(continuations - discount, 0) / np.maximum(continuations.sum(axis=1, keepdims=True), 1)
     continuation = own + (1 - own.sum(axis=1, keepdims=True)) * pooled / pooled.sum(axis=1, keepdims=True)
 
-    listed = most_frequent(bigrams, " + ".join(columns[-2:]), settings.max_bigrams).sort_by("bigram")
+    listed = most_frequent(bigrams, F.col(columns[-2]) + F.col(columns[-1]), settings.max_bigrams).sort_by("bigram")
     keys = to_vector(listed["bigram"])
     discounted = np.maximum(rows_of(listed) - discount, 0) / np.maximum(history_totals[:, keys // n_outcomes], 1)
     backoff_weights = 1.0 - np.stack([np.bincount(keys // n_outcomes, row, n_histories) for row in discounted])
@@ -225,8 +245,9 @@ def _estimate(bigrams: DataFrame, lexicon: Lexicon, settings: KneserNeySettings)
 
 def _calibration(margins: DataFrame) -> tuple[float, float]:
     """Platt's logistic curve, fitted by Newton steps to a histogram of the margins of both classes."""
-    binned = select(margins, "label", evidence=f"round({_EVIDENCE}, 2)")
-    histogram = aggregate(binned, ["evidence"], ordinary="count_if(label = 0)", toxic="count_if(label = 1)")
+    histogram = margins.groupBy(F.round(F.asinh(F.col("margin") / MARGIN_SCALE), 2).alias("evidence")).agg(
+        F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic")
+    )
     evidence, ordinary, toxic = map(to_vector, histogram.toArrow().sort_by("evidence").columns)
     softened = toxic * (toxic.sum() + 1) / (toxic.sum() + 2) + ordinary / (ordinary.sum() + 2)
     design = np.column_stack([evidence, np.ones(len(evidence))])

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fitloom.llm import recurrent
 from fitloom.llm.language_model import RecurrentSettings, score_documents, training_rounds
@@ -75,7 +76,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def scores(documents, rows):
-    return score_documents(documents(rows).selectExpr("*", "1 AS draw"), "doc_id % 5 != 0", SETTINGS).collect()
+    return score_documents(documents(rows).withColumn("draw", F.lit(1)), F.col("doc_id") % 5 != 0, SETTINGS).collect()
 
 
 def test_counts_and_base_scores_are_exact(rows, scores):
@@ -101,11 +102,11 @@ def test_held_out_texts_gain_about_the_one_bit_that_their_language_is_worth(scor
 
 def test_scores_depend_neither_on_partitions_nor_on_which_counts_are_broadcast(documents, rows, scores):
     settings = replace(SETTINGS, max_listed_words=10**6)
-    again = score_documents(documents(rows[::-1]).coalesce(1), "doc_id % 5 != 0", settings).collect()
+    again = score_documents(documents(rows[::-1]).coalesce(1), F.col("doc_id") % 5 != 0, settings).collect()
     assert {r.doc_id: r.score for r in again} == pytest.approx({r.doc_id: r.score for r in scores}, rel=1e-4)
 
 
 def test_nothing_to_learn_from(documents):
     assert score_documents(documents([]), settings=SETTINGS).count() == 0
-    (row,) = score_documents(documents([(1, "a b", None)]), "false", SETTINGS).collect()
+    (row,) = score_documents(documents([(1, "a b", None)]), False, SETTINGS).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and -10 < row.score < 0

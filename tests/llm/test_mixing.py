@@ -3,9 +3,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
-from fitloom.functions.randomness import uniform
 from fitloom.llm.mixing import STRATA_PER_DOUBLING, apply_mix, plan_mix, source_targets
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, rows_of
@@ -22,7 +22,8 @@ def rows():
 
 @pytest.fixture(scope="module")
 def plan(documents, rows):
-    drawn = plan_mix(documents(rows), WEIGHTS).selectExpr("*", f"{uniform('doc_id, content', 'pareto', 42)} AS draw")
+    bits = F.xxhash64(F.lit("pareto"), F.lit(42), "doc_id", "content")
+    drawn = plan_mix(documents(rows), WEIGHTS).withColumn("draw", F.shiftrightunsigned(bits, 11) / 2.0**53)
     return drawn.toPandas().sort_values("doc_id")
 
 
@@ -56,7 +57,7 @@ def test_each_stratum_takes_a_fixed_number_of_the_lowest_odds_ratios(plan):
 
 def test_documents_are_drawn_in_proportion_to_their_priority(documents):
     docs = documents([(key, "one two", "a") for key in range(6000)])
-    plan = plan_mix(docs, {"a": 1}, share=0.3, priority="1 + doc_id % 3").toPandas()
+    plan = plan_mix(docs, {"a": 1}, share=0.3, priority=1 + F.col("doc_id") % 3).toPandas()
     assert plan.copies.sum() == 1800
     np.testing.assert_allclose(plan.groupby(plan.doc_id % 3).copies.mean(), [0.15, 0.3, 0.45], atol=0.03)
 
@@ -69,7 +70,7 @@ def test_the_plan_does_not_depend_on_partitions(documents, rows, plan, many_part
 def test_odd_rows_are_copied_as_planned(documents, salted_joins):
     rows = [*rows_of(ODD_TEXTS), (None, "no id", "a"), (100, "twice", "a"), (100, "twice", "a")]
     docs = documents(rows).selectExpr("*", "'mine' AS copies", "1 AS place")
-    plan = plan_mix(docs, {"a": 1, "b": 1, None: 1}, priority="double('NaN')")
+    plan = plan_mix(docs, {"a": 1, "b": 1, None: 1}, priority=F.lit(float("nan")))
     copies = {row.doc_id: row.copies for row in plan.collect()}
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns and copies[100] == 3

@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from fitloom.llm.frames import boxed, most_frequent, unboxed
+from fitloom.llm.frames import most_frequent, unboxed
 from fitloom.llm.parcels import from_parcels, to_parcels, to_records
 from fitloom.llm.tokenizer import Encoder, default_tokenizer
 from fitloom.llm.words import LOWER_CASE, Words, text_slices
@@ -70,4 +71,5 @@ def test_the_most_frequent_rows_never_exceed_their_limit(table):
 
 def test_boxed_rows_keep_odd_column_names(table):
     docs = table("`a.b` INT, row STRING, Score INT", [(1, "r", 2)])
-    assert unboxed(boxed(docs, other="3"), score="other").first().asDict() == {"a.b": 1, "row": "r", "score": 3}
+    boxed = docs.select(F.struct("*").alias("row"), F.lit(3).alias("other"))
+    assert unboxed(boxed, score=F.col("other")).first().asDict() == {"a.b": 1, "row": "r", "score": 3}
