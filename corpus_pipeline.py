@@ -8,15 +8,17 @@ carried along, and an empty table stays empty. Of repeated rows, the near-duplic
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fitloom.functions.sql import assign
+from fitloom.cluster import spread_if_small
 from fitloom.llm import jobs
-from fitloom.llm.frames import boxed, unboxed, use_small_batches
+from fitloom.llm.frames import unboxed, use_small_batches
 from fitloom.llm.mixing import apply_mix, plan_mix
 from fitloom.llm.packing import pack_documents, pieces_of
 from fitloom.llm.similarity.join import drop_near_duplicates
 from fitloom.llm.similarity.sets import Similarity
 from fitloom.llm.substrings import remove_repeats
+from fitloom.llm.toxicity import fit_toxicity
 from fitloom.session import build_session
 from fitloom.sources.workspace import OUTPUT_SETTING, Workspace
 
@@ -24,7 +26,9 @@ from fitloom.sources.workspace import OUTPUT_SETTING, Workspace
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents finds toxic."""
     use_small_batches(spark)
-    return jobs.toxicity_model(jobs.load_documents(spark, sf_dir), sf_dir).remove_toxic(docs, jobs.TOXIC_THRESHOLD)
+    labelled = spread_if_small(spark.read.parquet(f"{sf_dir}/documents.parquet"), jobs.TEXT_BYTES_PER_CORE)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~jobs.toxicity_hold_out())
+    return fit_toxicity(labelled, labels).remove_toxic(docs, jobs.TOXIC_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +40,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 20 words or more that occur earlier, and drop the documents that lose every word."""
     use_small_batches(spark)
-    cut = remove_repeats(boxed(docs, doc_id="doc_id", text="text"), window=20)
-    left = assign(cut.where("n_removed = 0 OR n_removed < n_words"), {"n_chars": "bigint(length(text))"})
-    return unboxed(left, text="text", n_chars="IF(n_removed = 0, row.n_chars, n_chars)")
+    cut = remove_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"), window=20)
+    untouched = F.col("n_removed") == 0
+    left = cut.where(untouched | (F.col("n_removed") < F.col("n_words")))
+    n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text").cast("long"))
+    return unboxed(left, text=F.col("text"), n_chars=n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +69,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` of a folder, keeping each result in a new workspace."""
-    workspace = Workspace.fresh(spark, "corpus_pipeline")
-    docs = jobs.load_documents(spark, sf_dir)
+    output = Workspace.fresh(spark, "corpus_pipeline").root
+    docs = spread_if_small(spark.read.parquet(f"{sf_dir}/documents.parquet"), jobs.TEXT_BYTES_PER_CORE)
     for name, stage in STAGES:
-        docs = workspace.save(stage(spark, docs, sf_dir), name)
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{output}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+        # Once nothing refers to the stage's plan, Spark can free its shuffle files and broadcasts.
+        del result
     return docs
 
 
