@@ -5,16 +5,16 @@ their columns begin with ``a_`` and ``b_``.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint, counted_checkpoint
-from fitloom.functions.sql import aggregate, assign, literal, select
 from fitloom.operators.joins import look_up
-from fitloom.operators.rows import append_rows
 
 MAX_DIRECT_ROWS = 64
 # The share by which cells are smaller, and search windows larger, than they could be, to absorb rounding.
@@ -38,52 +38,64 @@ class CellGrid:
     def places(self) -> list[str]:
         return [f"at_{x}" for x in self.axes]
 
-    def side(self, level: int = 0) -> str:
+    def side(self, level: int = 0) -> float:
         """The side of a cell after ``level`` halvings."""
-        return literal(self.radius / math.sqrt(self.width) * (1 - SLACK) / 2**level)
+        return self.radius / math.sqrt(self.width) * (1 - SLACK) / 2**level
 
     def locate(self, rows: DataFrame, level: int = 0) -> DataFrame:
         """Add the ``places`` of each row's cell."""
-        return assign(rows, {f"at_{x}": f"rint({x} / {self.side(level)})" for x in self.axes})
+        return rows.withColumns({f"at_{x}": F.rint(F.col(x) / self.side(level)) for x in self.axes})
 
     def cells_of(self, located: DataFrame, level: int = 0, within: Sequence[str] = ()) -> DataFrame:
         """Per cell: its name ``cell`` (the smallest id), ``n`` rows, their box, and the one nearest its middle."""
-        off_centre = " + ".join(f"abs({x} / {self.side(level)} - at_{x})" for x in self.axes)
-        box = {f"{end}_{x}": f"{pick}({x})" for x in self.axes for end, pick in (("low", "min"), ("high", "max"))}
-        middle = {x: f"min_by({x}, {off_centre})" for x in self.axes}
-        return aggregate(located, [*within, *self.places], cell="min(id)", n="count(*)", **box, **middle)
-
-    def _within_radius(self, gap: str) -> str:
-        squares = (f"({gap}) * ({gap})".format(x=x) for x in self.axes)
-        return f"({' + '.join(squares)} <= {literal(self.radius * self.radius)})"
+        off_centre = sum(F.abs(F.col(x) / self.side(level) - F.col(f"at_{x}")) for x in self.axes)
+        return located.groupBy(*within, *self.places).agg(
+            F.min("id").alias("cell"),
+            F.count("*").alias("n"),
+            *(F.min(x).alias(f"low_{x}") for x in self.axes),
+            *(F.max(x).alias(f"high_{x}") for x in self.axes),
+            *(F.min_by(x, off_centre).alias(x) for x in self.axes),
+        )
+
+    def _within_radius(self, gaps: Iterable[Column]) -> Column:
+        return sum(gap * gap for gap in gaps) <= self.radius * self.radius
 
     @property
-    def rows_touch(self) -> str:
-        return self._within_radius("a_{x} - b_{x}")
+    def rows_touch(self) -> Column:
+        return self._within_radius(F.col(f"a_{x}") - F.col(f"b_{x}") for x in self.axes)
 
     @property
-    def boxes_touch(self) -> str:
-        return self._within_radius("greatest(a_low_{x} - b_high_{x}, b_low_{x} - a_high_{x}, 0D)")
+    def boxes_touch(self) -> Column:
+        def gap(x: str) -> Column:
+            above, below = F.col(f"a_low_{x}") - F.col(f"b_high_{x}"), F.col(f"b_low_{x}") - F.col(f"a_high_{x}")
+            return F.greatest(above, below, F.lit(0.0))
+
+        return self._within_radius(map(gap, self.axes))
 
     def neighbours(self, askers: DataFrame, n_askers: int, rows: DataFrame) -> DataFrame:
         """Each asker ``a`` beside each of its neighbours ``b``. Askers must be few per cell; rows may crowd."""
         first, second = prefixed(askers, "a_"), prefixed(rows, "b_")
         # Blocks are as wide as a neighbourhood, so an asker has to look into two along each axis.
-        block = literal(2 * self.radius * (1 + SLACK))
+        block = 2 * self.radius * (1 + SLACK)
         for x in self.axes:
-            nearest = f"rint(a_{x} / {block} - 0.5)"
-            first = first.selectExpr("*", f"explode(array_distinct(array({nearest}, {nearest} + 1))) AS block_{x}")
-        blocks = {f"block_{x}": f"rint(b_{x} / {block})" for x in self.axes}
-        pairs = look_up(assign(second, blocks), first, list(blocks), n_askers * 2**self.width, how="inner")
+            nearest = F.rint(F.col(f"a_{x}") / block - 0.5)
+            first = first.withColumn(f"block_{x}", F.explode(F.array_distinct(F.array(nearest, nearest + 1))))
+        blocks = {f"block_{x}": F.rint(F.col(f"b_{x}") / block) for x in self.axes}
+        pairs = look_up(second.withColumns(blocks), first, list(blocks), n_askers * 2**self.width, how="inner")
         return pairs.where(self.rows_touch)
 
     def touching_boxes(self, cells: DataFrame) -> DataFrame:
         """Every two different cells, once, whose boxes are within the radius."""
-        first, second = prefixed(cells, "a_"), prefixed(cells, "b_")
-        steps = [step for step in product(range(-2, 3), repeat=self.width) if step > (0,) * self.width]
-        targets = {f"b_{place}": f"a_{place} + step[{axis}]" for axis, place in enumerate(self.places)}
-        around = select(first.selectExpr("*", f"explode({literal(steps)}) AS step"), *first.columns, **targets)
-        return around.join(second, list(targets)).where(self.boxes_touch)
+        steps = [list(step) for step in product(range(-2, 3), repeat=self.width) if step > (0,) * self.width]
+        targets = {f"b_{place}": F.col(f"a_{place}") + F.col("step")[axis] for axis, place in enumerate(self.places)}
+        return (
+            prefixed(cells, "a_")
+            .withColumn("step", F.explode(F.lit(steps)))
+            .withColumns(targets)
+            .drop("step")
+            .join(prefixed(cells, "b_"), list(targets))
+            .where(self.boxes_touch)
+        )
 
     def holding_neighbours(self, pairs: DataFrame, n_pairs: int, rows: DataFrame) -> DataFrame:
         """Those ``pairs`` of cells ``a`` and ``b`` in which two ``rows``, given with their ``cell``, are neighbours.
@@ -91,35 +103,38 @@ class CellGrid:
         Parts of two cells are compared row by row once one of them is small. Larger parts are halved along every
         axis, and only the halves that are neither clearly apart nor clearly linked are looked at again.
         """
-        rows = select(rows, "id", *self.axes, part="cell")
-        pairs = select(pairs, "a", "b", a_whole="a", b_whole="b")
+        rows = rows.select("id", *self.axes, F.col("cell").alias("part"))
+        pairs = pairs.select("a", "b", F.col("a").alias("a_whole"), F.col("b").alias("b_whole"))
+        a_is_smaller, is_linked = F.col("a_n") <= F.col("b_n"), F.col("is_linked")
+        small, large = F.col("is_small") & ~is_linked, ~F.col("is_small") & ~is_linked
         links, level = [], 0
         while n_pairs:
-            wanted = pairs.selectExpr("explode(array(a_whole, b_whole)) AS part").distinct()
+            wanted = pairs.select(F.explode(F.array("a_whole", "b_whole")).alias("part")).distinct()
             rows = look_up(rows, wanted, ["part"], 2 * n_pairs, how="left_semi").withColumnRenamed("part", "whole")
             located = self.locate(rows, level)
             parts, n_parts = counted_checkpoint(self.cells_of(located, level, within=["whole"]))
-            names = select(parts, "whole", *self.places, part="cell")
             address = ["whole", *self.places]
+            names = parts.select(*address, F.col("cell").alias("part"))
             rows = checkpoint(look_up(located, names, address, n_parts).drop(*address))
 
-            halves = pairs.join(prefixed(parts, "a_"), "a_whole").join(prefixed(parts, "b_"), "b_whole")
-            halves = select(
-                halves.where(self.boxes_touch),
-                "a",
-                "b",
-                a_part="IF(a_n <= b_n, a_cell, b_cell)",
-                b_part="IF(a_n <= b_n, b_cell, a_cell)",
-                is_small=f"least(a_n, b_n) <= {MAX_DIRECT_ROWS}",
-                is_linked=f"bool_or({self.rows_touch}) OVER (PARTITION BY a, b)",
+            halves = checkpoint(
+                pairs.join(prefixed(parts, "a_"), "a_whole")
+                .join(prefixed(parts, "b_"), "b_whole")
+                .where(self.boxes_touch)
+                .select(
+                    "a",
+                    "b",
+                    F.when(a_is_smaller, F.col("a_cell")).otherwise(F.col("b_cell")).alias("a_part"),
+                    F.when(a_is_smaller, F.col("b_cell")).otherwise(F.col("a_cell")).alias("b_part"),
+                    (F.least("a_n", "b_n") <= MAX_DIRECT_ROWS).alias("is_small"),
+                    F.bool_or(self.rows_touch).over(Window.partitionBy("a", "b")).alias("is_linked"),
+                )
             )
-            halves = checkpoint(halves)
-            small = "is_small AND NOT is_linked"
-            large = "NOT is_small AND NOT is_linked"
-            n_small, n_pairs = halves.selectExpr(f"count_if({small})", f"count_if({large})").first()
+            n_small, n_pairs = halves.agg(F.count_if(small), F.count_if(large)).first()
+
             askers = look_up(prefixed(rows, "a_"), halves.where(small), ["a_part"], n_small, how="inner")
             compared = look_up(prefixed(rows, "b_"), askers, ["b_part"], n_small * MAX_DIRECT_ROWS, how="inner")
-            links += [halves.where("is_linked").select("a", "b"), compared.where(self.rows_touch).select("a", "b")]
-            pairs = select(halves.where(large), "a", "b", a_whole="a_part", b_whole="b_part")
+            links += [halves.where(is_linked).select("a", "b"), compared.where(self.rows_touch).select("a", "b")]
+            pairs = halves.where(large).select("a", "b", "a_part", "b_part").toDF(*pairs.columns)
             level += 1
-        return append_rows(*links)
+        return reduce(DataFrame.unionByName, links)

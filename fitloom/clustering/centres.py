@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import chunks, matrix_function, squared_distances, vector_of
 from fitloom.functions.cells import is_finite
-from fitloom.functions.sql import all_of, array_of, as_double, assign, literal, sum_of
+from fitloom.functions.expressions import all_of, quote, sum_of
 from fitloom.operators.joins import look_up
 from fitloom.operators.validation import require_numeric
 from fitloom.sources.tables import small_table
@@ -43,16 +44,15 @@ class Centres(Fitted):
     def _labels(self, x: np.ndarray) -> np.ndarray:
         return nearest_centres(x, self.centres)[0].astype(np.int32)
 
-    def _label_sql(self) -> str:
-        values = [as_double(name) for name in self.columns]
-        distances = array_of(
-            sum_of(f"pow({x} - {literal(at)}, 2)" for x, at in zip(values, centre)) for centre in self.centres
-        )
-        nearest = f"CAST(array_position({distances}, array_min({distances})) - 1 AS INT)"
-        return f"IF({all_of(map(is_finite, values))}, {nearest}, NULL)"
+    def _native_labels(self) -> Column:
+        values = [F.col(quote(name)).cast("double") for name in self.columns]
+        squares = (sum_of(F.pow(x - at, 2) for x, at in zip(values, centre)) for centre in self.centres.tolist())
+        distances = F.array(*squares)
+        nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+        return F.when(all_of(map(is_finite, values)), nearest)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_numeric(dataset, self.columns)
         if self.centres.size <= MAX_NATIVE_TERMS:
-            return assign(dataset, {"cluster_id": self._label_sql()})
+            return dataset.withColumn("cluster_id", self._native_labels())
         return dataset.withColumn("cluster_id", matrix_function(self._labels, vector_of(dataset, self.columns), "int"))

@@ -10,17 +10,18 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint, counted_checkpoint, together
 from fitloom.clustering.cell_grid import CellGrid
 from fitloom.clustering.tiled_density import TiledDensity
 from fitloom.errors import InputError
-from fitloom.functions.sql import aggregate, array_of, as_double, assign, quote, select
+from fitloom.functions.arrays import vector_of
+from fitloom.functions.expressions import quote, quoted
 from fitloom.operators.components import connected_components
 from fitloom.operators.joins import look_up
 from fitloom.operators.neighbours import as_points
 from fitloom.operators.ranking import number_rows
-from fitloom.operators.rows import append_rows
 from fitloom.operators.validation import require_complete
 from fitloom.stages import ROW_KEY
 
@@ -34,75 +35,92 @@ class GridDensity:
     def __init__(self, points: DataFrame, width: int, radius: float, min_neighbours: int):
         self._min_neighbours = min_neighbours
         self._grid = grid = CellGrid(width, radius)
-
-        located = grid.locate(select(points, "id", **{x: f"point[{axis}]" for axis, x in enumerate(grid.axes)}))
-        cells = checkpoint(grid.cells_of(located).selectExpr("*", f"n >= {min_neighbours} AS is_dense"))
-        self._n_cells, self._n_sparse = cells.selectExpr("count(*)", "coalesce(sum(IF(is_dense, 0, n)), 0)").first()
-        names = select(cells, *grid.places, "cell", "is_dense")
+        located = grid.locate(points.select("id", *(F.col("point")[axis].alias(x) for axis, x in enumerate(grid.axes))))
+        cells = checkpoint(grid.cells_of(located).withColumn("is_dense", F.col("n") >= min_neighbours))
+        is_dense = F.col("is_dense")
+        n_sparse = F.coalesce(F.sum(F.when(~is_dense, F.col("n"))), F.lit(0))
+        self._n_cells, self._n_sparse = cells.agg(F.count("*"), n_sparse).first()
+        names = cells.select(*grid.places, "cell", "is_dense")
         self._rows = checkpoint(look_up(located, names, grid.places, self._n_cells, how="inner").drop(*grid.places))
-        self._dense_cells = cells.where("is_dense")
-        self._dense_rows = self._rows.where("is_dense").drop("is_dense")
+        self._dense_cells = cells.where(is_dense)
+        self._dense_rows = self._rows.where(is_dense).drop("is_dense")
 
     @cached_property
     def _attached(self) -> DataFrame:
         """The rows of sparse cells that have a core neighbour: ``is_core``, and the ``core_cells`` they touch."""
         grid, columns = self._grid, self._dense_rows.columns
-        pairs = grid.neighbours(self._rows.where("NOT is_dense").drop("is_dense"), self._n_sparse, self._rows)
-        counted = aggregate(pairs, [f"a_{name}" for name in columns], is_core=f"count(*) >= {self._min_neighbours}")
-        sparse = checkpoint(counted.toDF(*columns, "is_core"))
-
-        cores = append_rows(self._dense_rows, sparse.where("is_core").drop("is_core"))
-        pairs = grid.neighbours(sparse, self._n_sparse, cores)
-        contacts = select(pairs, id="a_id", cell="a_cell", is_core="a_is_core", core_cell="b_cell")
-        return checkpoint(aggregate(contacts, ["id", "cell", "is_core"], core_cells="collect_set(core_cell)"))
+        sparse = checkpoint(
+            grid.neighbours(self._rows.where(~F.col("is_dense")).drop("is_dense"), self._n_sparse, self._rows)
+            .groupBy([f"a_{name}" for name in columns])
+            .agg(F.count("*") >= self._min_neighbours)
+            .toDF(*columns, "is_core")
+        )
+        cores = self._dense_rows.unionByName(sparse.where(F.col("is_core")).drop("is_core"))
+        return checkpoint(
+            grid.neighbours(sparse, self._n_sparse, cores)
+            .groupBy("a_id", "a_cell", "a_is_core")
+            .agg(F.collect_set("b_cell"))
+            .toDF("id", "cell", "is_core", "core_cells")
+        )
 
     def _dense_pairs(self) -> DataFrame:
         """The dense cells ``a`` and ``b`` that may hold two neighbours, and whether their middle rows already are."""
         pairs = self._grid.touching_boxes(self._dense_cells)
-        return checkpoint(select(pairs, a="a_cell", b="b_cell", is_linked=self._grid.rows_touch))
+        return checkpoint(pairs.select("a_cell", "b_cell", self._grid.rows_touch).toDF("a", "b", "is_linked"))
 
     def _with_component(self, df: DataFrame, components: DataFrame, cell: str, name: str) -> DataFrame:
         """Add the component of a cell that occurs only a few times; a cell without links is its own."""
-        joined = df.join(select(components, **{cell: "node"}, _component="component"), cell, "left")
-        return select(joined, *df.columns, **{name: f"coalesce(_component, {cell})"})
+        joined = df.join(components.select("node", "component").toDF(cell, "_component"), cell, "left")
+        return joined.select(*df.columns, F.coalesce("_component", cell).alias(name))
 
     def _components(self) -> DataFrame:
         """Connect cells by the links that are known, then examine only the dense pairs that are still apart."""
         attached, pairs = together(self._rows.sparkSession, lambda: self._attached, self._dense_pairs)
-        sparse_links = attached.where("is_core").selectExpr("cell AS a", "explode(core_cells) AS b")
-        known = checkpoint(connected_components(append_rows(sparse_links, pairs.where("is_linked"))))
-        doubtful = pairs.where("NOT is_linked").select("a", "b")
+        sparse_links = attached.where(F.col("is_core")).select("cell", F.explode("core_cells")).toDF("a", "b")
+        known = checkpoint(connected_components(sparse_links.union(pairs.where(F.col("is_linked")).select("a", "b"))))
+        doubtful = pairs.where(~F.col("is_linked")).select("a", "b")
         for end in "ab":
             doubtful = self._with_component(doubtful, known, end, f"{end}_component")
-        doubtful, n_doubtful = counted_checkpoint(doubtful.where("a_component != b_component"))
+        doubtful, n_doubtful = counted_checkpoint(doubtful.where(F.col("a_component") != F.col("b_component")))
         if not n_doubtful:
             return known
         more_links = self._grid.holding_neighbours(doubtful, n_doubtful, self._dense_rows)
-        return checkpoint(connected_components(append_rows(select(known, a="node", b="component"), more_links)))
+        return checkpoint(connected_components(known.select("node", "component").toDF("a", "b").union(more_links)))
 
     def _clusters_of_cells(self) -> DataFrame:
         components = self._components()
-        cores = append_rows(select(self._dense_cells, "cell", id="cell"), self._attached.where("is_core"))
-        first_cores = aggregate(cores, ["cell"], id="min(id)")
+        first_cores = (
+            self._dense_cells.select("cell", F.col("cell").alias("id"))
+            .union(self._attached.where(F.col("is_core")).select("cell", "id"))
+            .groupBy("cell")
+            .agg(F.min("id").alias("id"))
+        )
         cores = checkpoint(self._with_component(first_cores, components, "cell", "component"))
-        numbers = number_rows(aggregate(cores, ["component"], first="min(id)"), ["first"], "cluster_id")
+        numbers = number_rows(cores.groupBy("component").agg(F.min("id").alias("first")), ["first"], "cluster_id")
         return look_up(cores, numbers.rows, ["component"], numbers.sizes[0]).select("cell", "cluster_id")
 
     def label(self, rows: DataFrame, clusters: bool) -> DataFrame:
         """Add ``_core`` and ``_cluster`` to rows with an ``_id`` and a ``_point``; both are null for noise."""
         if clusters:
             of_cell = self._clusters_of_cells()
-            claims = select(self._attached, "id", "is_core", cell="explode(IF(is_core, array(cell), core_cells))")
+            claimed = F.when(F.col("is_core"), F.array("cell")).otherwise(F.col("core_cells"))
+            claims = self._attached.select("id", "is_core", F.explode(claimed).alias("cell"))
             claims = look_up(claims, of_cell, ["cell"], self._n_cells)
-            sparse = aggregate(claims, ["id", "is_core"], cluster_id="min(cluster_id)")
+            sparse = claims.groupBy("id", "is_core").agg(F.min("cluster_id").alias("cluster_id"))
             dense = self._dense_cells.join(of_cell, "cell")
         else:
-            sparse, dense = (assign(part, {"cluster_id": "0L"}) for part in (self._attached, self._dense_cells))
-        places = {f"_{at}": f"rint(_point[{axis}] / {self._grid.side()})" for axis, at in enumerate(self._grid.places)}
-        dense = select(dense, **{f"_{at}": at for at in self._grid.places}, _of_cell="cluster_id")
-        rows = look_up(assign(rows, places), dense, list(places), self._n_cells)
-        rows = look_up(rows, select(sparse, _id="id", _core="is_core", _cluster="cluster_id"), ["_id"], self._n_sparse)
-        return assign(rows, {"_core": "nvl2(_of_cell, true, _core)", "_cluster": "coalesce(_of_cell, _cluster)"})
+            sparse = self._attached.withColumn("cluster_id", F.lit(0).cast("long"))
+            dense = self._dense_cells.withColumn("cluster_id", F.lit(0).cast("long"))
+        grid = self._grid
+        places = {f"_{at}": F.rint(F.col("_point")[axis] / grid.side()) for axis, at in enumerate(grid.places)}
+        dense = dense.select(*grid.places, "cluster_id").toDF(*places, "_of_cell")
+        sparse = sparse.select("id", "is_core", "cluster_id").toDF("_id", "_core", "_cluster")
+        rows = look_up(rows.withColumns(places), dense, list(places), self._n_cells)
+        return (
+            look_up(rows, sparse, ["_id"], self._n_sparse)
+            .withColumn("_core", F.when(F.col("_of_cell").isNotNull(), True).otherwise(F.col("_core")))
+            .withColumn("_cluster", F.coalesce("_of_cell", "_cluster"))
+        )
 
 
 class DensityScan:
@@ -117,17 +135,20 @@ class DensityScan:
         search = GridDensity if len(columns) <= MAX_GRID_AXES else TiledDensity
         self._search = search(as_points(df, columns, key), len(columns), float(radius), min_neighbours)
         self._columns = df.columns
-        self._rows = assign(df, {"_id": f"CAST({quote(key)} AS BIGINT)", "_point": array_of(map(as_double, columns))})
+        self._rows = df.withColumns({"_id": F.col(quote(key)).cast("long"), "_point": vector_of(df, columns)})
 
     def without_noise(self) -> DataFrame:
         """The core rows and their neighbours, with ``is_core``."""
-        labelled = self._search.label(self._rows, clusters=False)
-        return select(labelled.where("_core IS NOT NULL"), *self._columns, is_core="_core")
+        labelled = self._search.label(self._rows, clusters=False).where(F.col("_core").isNotNull())
+        return labelled.select(*quoted(self._columns), F.col("_core").alias("is_core"))
 
     def clusters(self) -> DataFrame:
         """All rows with ``cluster_id`` and ``is_core``.
 
         Clusters are numbered by their smallest core key. Other rows take their lowest neighbouring cluster, or -1.
         """
-        labelled = self._search.label(self._rows, clusters=True)
-        return select(labelled, *self._columns, cluster_id=f"coalesce(_cluster, {NOISE})", is_core="_core IS TRUE")
+        return self._search.label(self._rows, clusters=True).select(
+            *quoted(self._columns),
+            F.coalesce("_cluster", F.lit(NOISE)).alias("cluster_id"),
+            F.col("_core").eqNullSafe(True).alias("is_core"),
+        )

@@ -11,13 +11,13 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.cluster import parallelism
 from fitloom.clustering.centres import DISTANCES_PER_CHUNK, Centres
 from fitloom.clustering.summary import GridSummary, grid_summary
 from fitloom.errors import ConvergenceWarning, InputError
-from fitloom.functions.arrays import chunks, matrix_function, squared_distances
-from fitloom.functions.sql import aggregate, array_of, as_double, literal, select
+from fitloom.functions.arrays import chunks, matrix_function, squared_distances, vector_of
 from fitloom.models.blocks import Block, Blocks, unlabelled_blocks
 from fitloom.sources.tables import collect_at_most
 from fitloom.stages import ROW_KEY, Step
@@ -119,23 +119,24 @@ class MeanShift(Step):
             parts = chunks(len(x), DISTANCES_PER_CHUNK // len(summary.points))
             return np.concatenate([reach_of(x[rows]) for rows in parts])
 
-        points = aggregate(select(df, point=array_of(map(as_double, self.columns))), ["point"], n="count(*)")
+        points = df.select(vector_of(df, self.columns).alias("point")).groupBy("point").count()
         spread = points.repartition(parallelism(df.sparkSession))
-        reaches = spread.withColumn("reach", matrix_function(reach, "point", "double"))
-        return reaches.selectExpr("sum(n * reach) / sum(n)").first()[0]
+        reaches = spread.withColumn("reach", matrix_function(reach, F.col("point"), "double"))
+        return reaches.agg(F.sum(F.col("count") * F.col("reach")) / F.sum("count")).first()[0]
 
     def _rough_peaks(self, df: DataFrame, summary: GridSummary, bandwidth: float) -> np.ndarray:
         def cell_means(points: DataFrame, side: float) -> DataFrame:
-            axes = [f"point[{axis}]" for axis in range(len(self.columns))]
-            cells = select(points, "point", cell=array_of(f"floor({axis} / {literal(side)})" for axis in axes))
-            return aggregate(cells, ["cell"], point=array_of(f"avg({axis})" for axis in axes))
+            axes = [F.col("point")[axis] for axis in range(len(self.columns))]
+            cells = points.select("point", F.array(*(F.floor(axis / side) for axis in axes)).alias("cell"))
+            return cells.groupBy("cell").agg(F.array(*map(F.avg, axes)).alias("point"))
 
         def climb(starts: np.ndarray) -> np.ndarray:
             on_summary = partial(_window_sums, x=summary.points, weights=summary.weights, bandwidth=bandwidth)
             return _climb(starts, on_summary, ARRIVED_ON_SUMMARY * bandwidth)[0]
 
-        starts = cell_means(select(df, point=array_of(map(as_double, self.columns))), bandwidth / 2)
+        starts = cell_means(df.select(vector_of(df, self.columns).alias("point")), bandwidth / 2)
         spread = starts.repartition(parallelism(df.sparkSession))
-        ends = cell_means(spread.withColumn("point", matrix_function(climb, "point", "array<double>")), bandwidth / 16)
+        climbed = spread.withColumn("point", matrix_function(climb, F.col("point"), "array<double>"))
+        ends = cell_means(climbed, bandwidth / 16)
         found = collect_at_most(ends, MAX_PEAKS, "possible density peaks; use a wider bandwidth")
         return np.array(sorted(row.point for row in found))

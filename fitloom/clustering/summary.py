@@ -5,10 +5,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
+from fitloom.functions.expressions import quoted
 from fitloom.functions.randomness import scramble
-from fitloom.functions.sql import as_double
 from fitloom.operators.moments import summarise
 from fitloom.operators.validation import checked_statistics
 
@@ -66,10 +67,10 @@ class GridSummary:
 
 def grid_summary(df: DataFrame, columns: Sequence[str], max_cells: int) -> GridSummary:
     """Summarise all rows in two scans. Unlike a sample, the summary cannot miss a small, distant group."""
-    found = checked_statistics(df, columns, low="min({x})", high="max({x})")
+    found = checked_statistics(df, columns, low=F.min, high=F.max)
     if not found.n_rows:
         raise InputError("There are no rows to cluster")
     origin = found.low
     unit = float((found.high - found.low).max() or 1.0) / 2**FINEST_BITS
-    values = [as_double(name) for name in columns]
+    values = quoted(columns)
     return summarise(df, values, lambda x: GridSummary(origin, unit, max_cells, x, np.ones(len(x))).coarsened())

@@ -9,10 +9,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint, counted_checkpoint
 from fitloom.functions.arrays import to_vector
-from fitloom.functions.sql import aggregate, assign, literal, select
 from fitloom.operators.components import connected_components, smallest_connected
 from fitloom.operators.joins import look_up
 from fitloom.operators.neighbours import Nearby, search_within
@@ -50,29 +50,28 @@ class TiledDensity:
     """Labels the distinct ``point`` of rows that also have an ``id``."""
 
     def __init__(self, points: DataFrame, width: int, radius: float, min_neighbours: int):
-        sites = aggregate(points, ["point"], id="min(id)", n="count(*)")
-        sites, self._n_sites = counted_checkpoint(assign(sites, {"radius": literal(radius)}))
+        sites = points.groupBy("point").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+        sites, self._n_sites = counted_checkpoint(sites.withColumn("radius", F.lit(radius)))
         counts = search_within(sites, sites, width, _counts, "id BIGINT, n BIGINT")
-        self._sites = checkpoint(sites.join(aggregate(counts, ["id"], is_core=f"sum(n) >= {min_neighbours}"), "id"))
+        verdicts = counts.groupBy("id").agg((F.sum("n") >= min_neighbours).alias("is_core"))
+        self._sites = checkpoint(sites.join(verdicts, "id"))
         self._width = width
 
     @cached_property
     def _cores(self) -> DataFrame:
-        cores = self._sites.where("is_core")
+        cores = self._sites.where(F.col("is_core"))
         links = search_within(cores, cores, self._width, _spanning_links, "a BIGINT, b BIGINT")
         joined = cores.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
-        cores = checkpoint(select(joined, "id", "point", component="coalesce(component, id)"))
-        numbers = number_rows(aggregate(cores, ["component"], first="min(id)"), ["first"], "cluster_id")
+        cores = checkpoint(joined.select("id", "point", F.coalesce("component", "id").alias("component")))
+        numbers = number_rows(cores.groupBy("component").agg(F.min("id").alias("first")), ["first"], "cluster_id")
         return look_up(cores, numbers.rows, ["component"], numbers.sizes[0]).select("id", "point", "cluster_id")
 
     def label(self, rows: DataFrame, clusters: bool) -> DataFrame:
         """Add ``_core`` and ``_cluster`` to rows with a ``_point``; both are null for noise."""
-        cores = self._cores if clusters else assign(self._sites.where("is_core"), {"cluster_id": "0L"})
+        is_core = F.col("is_core")
+        cores = self._cores if clusters else self._sites.where(is_core).withColumn("cluster_id", F.lit(0).cast("long"))
         schema = "point ARRAY<DOUBLE>, cluster_id BIGINT"
-        reached = search_within(cores, self._sites.where("NOT is_core"), self._width, _lowest_clusters, schema)
-        borders = aggregate(reached, ["point"], cluster_id="min(cluster_id)")
-        labels = [
-            select(sites, _point="point", _cluster="cluster_id", _core=is_core)
-            for sites, is_core in ((cores, "true"), (borders, "false"))
-        ]
-        return look_up(rows, DataFrame.union(*labels), ["_point"], self._n_sites, 8 * self._width * self._n_sites)
+        reached = search_within(cores, self._sites.where(~is_core), self._width, _lowest_clusters, schema)
+        borders = reached.groupBy("point").agg(F.min("cluster_id")).withColumn("is_core", F.lit(False))
+        labels = cores.select("point", "cluster_id", F.lit(True)).union(borders).toDF("_point", "_cluster", "_core")
+        return look_up(rows, labels, ["_point"], self._n_sites, 8 * self._width * self._n_sites)

@@ -12,13 +12,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint, counted_checkpoint
 from fitloom.clustering.summary import sums_by
 from fitloom.errors import ConvergenceWarning, InputError
-from fitloom.functions.arrays import chunks, squared_distances, to_lists, to_matrix, to_vector
-from fitloom.functions.sql import aggregate, array_of, as_double, assign, literal, select
+from fitloom.functions.arrays import chunks, squared_distances, to_lists, to_matrix, to_vector, vector_of
 from fitloom.operators.components import smallest_connected
 from fitloom.operators.joins import look_up
 from fitloom.operators.neighbours import Nearby, Tiling, as_points, search_within
@@ -106,22 +106,29 @@ def _best_offers(own: pa.Table, asking: pa.Table, nearby: Nearby) -> pa.Table:
 def _merge_across_tiles(clusters: DataFrame, width: int, threshold: float) -> DataFrame:
     """Merge the clusters that are each other's best offer below the threshold, wherever they lie."""
     # The smaller of two such clusters, of size a, finds the other within threshold / sqrt(a).
-    askers = assign(clusters, {"radius": f"{literal(threshold)} / sqrt(size)"})
-    offers = search_within(clusters, askers, width, _best_offers, "low BIGINT, high BIGINT, cost DOUBLE")
-    offers = assign(offers.where(f"cost < {literal(threshold)}"), {"member": "explode(array(low, high))"})
-    choices = aggregate(offers, ["member"], best="min(struct(cost, low, high))").select("best.low", "best.high")
-    mutual = select(aggregate(choices, ["low", "high"], n="count(*)").where("n = 2"), "low", id="high")
-    members = select(clusters.join(mutual, "id", "left"), "id", "size", "point", parent="coalesce(low, id)")
-    family = "OVER (PARTITION BY parent)"
-    mean = array_of(f"sum(point[{axis}] * size) {family} / sum(size) {family}" for axis in range(width))
-    return select(members, "id", "parent", size=f"sum(size) {family}", point=mean)
+    askers = clusters.withColumn("radius", threshold / F.sqrt("size"))
+    mutual = (
+        search_within(clusters, askers, width, _best_offers, "low BIGINT, high BIGINT, cost DOUBLE")
+        .where(F.col("cost") < threshold)
+        .withColumn("member", F.explode(F.array("low", "high")))
+        .groupBy("member")
+        .agg(F.min(F.struct("cost", "low", "high")).alias("best"))
+        .groupBy(F.col("best.low").alias("low"), F.col("best.high").alias("id"))
+        .count()
+        .where(F.col("count") == 2)
+    )
+    members = clusters.join(mutual, "id", "left").select("id", "size", "point", F.coalesce("low", "id").alias("parent"))
+    family = Window.partitionBy("parent")
+    size = F.sum("size").over(family)
+    mean = F.array(*(F.sum(F.col("point")[axis] * F.col("size")).over(family) / size for axis in range(width)))
+    return members.select("id", "parent", size.alias("size"), mean.alias("point"))
 
 
 class _Hierarchy:
     """The clusters so far, and each step that led to them from the distinct points."""
 
     def __init__(self, points: DataFrame, width: int):
-        distinct = aggregate(points, ["point"], id="min(id)", size="CAST(count(*) AS DOUBLE)")
+        distinct = points.groupBy("point").agg(F.min("id").alias("id"), F.count("*").cast("double").alias("size"))
         self.sites, self.n_sites = counted_checkpoint(distinct)
         self._clusters, self._count = self.sites, self.n_sites
         self._width, self._steps = width, []
@@ -129,7 +136,7 @@ class _Hierarchy:
     def _take(self, step: DataFrame) -> float:
         """Move on to the parents of a step, and return the share of the clusters that is left."""
         step, before = checkpoint(step), self._count
-        self._clusters = step.where("id = parent").drop("parent")
+        self._clusters = step.where(F.col("id") == F.col("parent")).drop("parent")
         self._count = self._clusters.count()
         self._steps.append((step.select("id", "parent"), self._count))
         return self._count / max(before, 1)
@@ -154,8 +161,8 @@ class _Hierarchy:
         """Each distinct ``point`` with its ``cluster_id``, handed down from the last step to the first."""
         labels = number_rows(self._clusters.select("id"), ["id"], "cluster_id").rows
         for step, n_parents in reversed(self._steps):
-            labels = look_up(step, select(labels, "cluster_id", parent="id"), ["parent"], n_parents).drop("parent")
-        return select(self.sites.join(labels, "id"), "point", cluster_id="CAST(cluster_id AS INT)")
+            labels = look_up(step, labels.withColumnRenamed("id", "parent"), ["parent"], n_parents).drop("parent")
+        return self.sites.join(labels, "id").select("point", F.col("cluster_id").cast("int"))
 
 
 def ward_clusters(
@@ -180,6 +187,6 @@ def ward_clusters(
     hierarchy = _Hierarchy(as_points(df, columns, key), len(columns))
     hierarchy.merge(math.inf if threshold is None else float(threshold), n_clusters or 1, tile_clusters, max_rounds)
 
-    rows = assign(df, {"_point": array_of(map(as_double, columns))})
+    rows = df.withColumn("_point", vector_of(df, columns))
     sites = hierarchy.labelled_sites().withColumnRenamed("point", "_point")
     return look_up(rows, sites, ["_point"], hierarchy.n_sites, 8 * len(columns) * hierarchy.n_sites).drop("_point")

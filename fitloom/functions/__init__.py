@@ -1,5 +1 @@
-"""Row-level expressions.
-
-Most are built as Spark SQL text, for ``selectExpr`` and ``where``. Steps repeat an expression for every column
-of a wide table, and text reaches the JVM in one call where a ``Column`` tree takes several calls per node.
-"""
+"""Row-level expressions, as functions that return a ``Column``."""

@@ -11,16 +11,17 @@ from pyspark.sql.types import ArrayType
 
 from fitloom.cluster import settle_worker, ship_package
 from fitloom.errors import InputError
-from fitloom.functions.sql import array_of, as_double, quote
+from fitloom.functions.expressions import quote
 
 
-def vector_of(df: DataFrame, columns: Sequence[str]) -> str:
+def vector_of(df: DataFrame, columns: Sequence[str]) -> Column:
     """Number columns and array columns, in order, as one array."""
+    cells = [F.col(quote(name)) for name in columns]
     is_array = [isinstance(df.schema[name].dataType, ArrayType) for name in columns]
     if not any(is_array):
-        return array_of(map(as_double, columns))
-    parts = [quote(name) if array else array_of([as_double(name)]) for name, array in zip(columns, is_array)]
-    return parts[0] if len(parts) == 1 else f"concat({', '.join(parts)})"
+        return F.array(*(cell.cast("double") for cell in cells))
+    parts = [cell if array else F.array(cell.cast("double")) for cell, array in zip(cells, is_array)]
+    return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
 def to_vector(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -79,10 +80,10 @@ def batch_function(function: Callable[[pa.Array], pa.Array], argument: Column, r
         settle_worker()
         return function(values)
 
-    return F.arrow_udf(apply, result_type)(F.expr(argument) if isinstance(argument, str) else argument)
+    return F.arrow_udf(apply, result_type)(argument)
 
 
-def matrix_function(function: Callable[[np.ndarray], np.ndarray], vector: str, result_type: str) -> Column:
+def matrix_function(function: Callable[[np.ndarray], np.ndarray], vector: Column, result_type: str) -> Column:
     """A column computed from batches of rows as a matrix. Rows with a missing value give null."""
 
     def apply(lists: pa.Array) -> pa.Array:

@@ -3,10 +3,11 @@
 import sys
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
-from fitloom.functions.sql import literal, quote
+from fitloom.functions.expressions import quote
 
 # Cells that stand for a missing value when they make up the whole text.
 PLACEHOLDER_MARKS = ("?", "!", "#", "@", "$", "%", "^", "&", "*", "~")
@@ -41,62 +42,54 @@ def text_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     return [field.name for field in df.schema if is_text(field) and field.name not in excluded]
 
 
-def is_finite(number: str) -> str:
+def is_finite(number: Column) -> Column:
     """Neither null, NaN nor infinite. Spark orders NaN above infinity."""
-    return f"({number} IS NOT NULL AND abs(CAST({number} AS DOUBLE)) <= {literal(sys.float_info.max)})"
+    return number.isNotNull() & (F.abs(number.cast("double")) <= sys.float_info.max)
 
 
-def is_present(field: StructField, marks: Sequence[str] = ()) -> str:
+def is_present(field: StructField, marks: Sequence[str] = ()) -> Column:
     """True unless the cell is null, a non-finite number or one of the text ``marks``."""
-    cell = quote(field.name)
+    cell = F.col(quote(field.name))
     if is_floating(field):
         return is_finite(cell)
     if is_text(field) and marks:
         # An IN list is compiled entry by entry, which for a dozen columns gives a method too long for the JIT.
-        is_mark = f"array_contains({literal(list(marks))}, {cell})"
+        is_mark = F.array_contains(F.lit(list(marks)), cell)
         longest = max(len(mark.encode()) for mark in marks)
-        return f"({cell} IS NOT NULL AND (octet_length({cell}) > {longest} OR NOT {is_mark}))"
-    return f"({cell} IS NOT NULL)"
+        return cell.isNotNull() & ((F.octet_length(cell) > longest) | ~is_mark)
+    return cell.isNotNull()
 
 
-def present_value(field: StructField, marks: Sequence[str] = ()) -> str:
+def present_value(field: StructField, marks: Sequence[str] = ()) -> Column:
     """The cell, or null where it is not present."""
-    if is_floating(field) or (is_text(field) and marks):
-        return f"IF({is_present(field, marks)}, {quote(field.name)}, NULL)"
-    return quote(field.name)
+    cell = F.col(quote(field.name))
+    return F.when(is_present(field, marks), cell) if is_floating(field) or (is_text(field) and marks) else cell
 
 
-def nan_as_null(field: StructField) -> str:
-    cell = quote(field.name)
-    return f"IF(isnan({cell}), NULL, {cell})" if is_floating(field) else cell
+def nan_as_null(field: StructField) -> Column:
+    cell = F.col(quote(field.name))
+    return F.when(~F.isnan(cell), cell) if is_floating(field) else cell
 
 
-def matches(text: str, pattern: str) -> str:
-    return f"({text} RLIKE {literal(pattern)})"
-
-
-def to_number(text: str) -> str:
+def to_number(text: Column) -> Column:
     """The value of a finite decimal numeral, else null. A plain cast would also accept ``NaN`` and ``1d``."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"IF({matches(text, DECIMAL_NUMERAL)} AND abs({value}) <= {literal(sys.float_info.max)}, {value}, NULL)"
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_NUMERAL) & (F.abs(value) <= sys.float_info.max), value)
 
 
-def to_whole_number(text: str) -> str:
+def to_whole_number(text: Column) -> Column:
     """The value of a whole numeral that fits 64 bits, else null."""
-    return f"IF({matches(text, WHOLE_NUMERAL)}, try_cast({text} AS BIGINT), NULL)"
+    return F.when(text.rlike(WHOLE_NUMERAL), text.try_cast("long"))
 
 
-def to_date(text: str) -> str:
+def to_date(text: Column) -> Column:
     """A real day written as ``yyyy-MM-dd`` or ``yyyyMMddTHHmmss``, else null; no time zone is involved."""
-    dashed = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return (
-        f"try_cast(CASE WHEN {matches(text, DASHED_DATE)} THEN {text} "
-        f"WHEN {matches(text, COMPACT_TIMESTAMP)} THEN {dashed} END AS DATE)"
-    )
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(DASHED_DATE), text).when(text.rlike(COMPACT_TIMESTAMP), dashed).try_cast("date")
 
 
-def recode(cell: str, replacements: Mapping, keep_others: bool = False) -> str:
+def recode(cell: Column, replacements: Mapping, keep_others: bool = False) -> Column:
     """Replace whole cells by a mapping. Other cells stay if ``keep_others``, and become null if not."""
-    mapping = f"map_from_arrays({literal(list(replacements))}, {literal(list(replacements.values()))})"
-    recoded = f"try_element_at({mapping}, {cell})"
-    return f"IF(map_contains_key({mapping}, {cell}), {recoded}, {cell})" if keep_others else recoded
+    keys = F.lit(list(replacements))
+    recoded = F.try_element_at(F.map_from_arrays(keys, F.lit(list(replacements.values()))), cell)
+    return F.when(F.array_contains(keys, cell), recoded).otherwise(cell) if keep_others else recoded

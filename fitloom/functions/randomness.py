@@ -6,8 +6,10 @@ Unlike ``rand()``, they do not change when a task is retried or the table is sto
 import math
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from fitloom.functions.sql import literal, quote
+from fitloom.functions.expressions import number_list, quote
 
 HASH_RANGE = 2**32
 
@@ -16,44 +18,45 @@ _BOOTSTRAP_LEVELS = np.cumsum([math.exp(-1) / math.factorial(count) for count in
 _BOOTSTRAP_COUNTS = np.searchsorted(_BOOTSTRAP_LEVELS, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
-def md5_prefix(text: str) -> str:
+def md5_prefix(text: Column) -> Column:
     """The first 32 bits of the text's MD5, unsigned."""
-    return f"CAST(conv(substr(md5({text}), 1, 8), 16, 10) AS BIGINT)"
+    return F.conv(F.md5(text).substr(1, 8), 16, 10).cast("long")
 
 
-def _seeded_key(key: str, seed: int) -> str:
-    return f"concat('{seed:d}:', CAST({quote(key)} AS STRING))"
+def _seeded_key(key: str, seed: int) -> Column:
+    return F.concat(F.lit(f"{seed:d}:"), F.col(quote(key)).cast("string"))
 
 
-def shuffle_rank(key: str, seed: int) -> str:
+def shuffle_rank(key: str, seed: int) -> Column:
     """A row's place in a seeded shuffle, from ``MD5('<seed>:<key>')``, which any other tool can reproduce."""
     return md5_prefix(_seeded_key(key, seed))
 
 
-def shuffle_rank_below(key: str, seed: int, bound: int) -> str:
+def shuffle_rank_below(key: str, seed: int, bound: int) -> Column:
     """``shuffle_rank < bound``, decided on the hex digits, which saves converting them."""
-    return f"md5({_seeded_key(key, seed)}) < '{bound:08x}'" if bound < HASH_RANGE else "true"
+    return F.md5(_seeded_key(key, seed)) < f"{bound:08x}" if bound < HASH_RANGE else F.lit(True)
 
 
-def random_bits(key: str, *seeds) -> str:
-    """64 random bits for the expression ``key``."""
-    return f"xxhash64({', '.join([*map(literal, seeds), key])})"
+def random_bits(key: str, *seeds) -> Column:
+    """64 random bits for each value of the column ``key``."""
+    return F.xxhash64(*map(F.lit, seeds), quote(key))
 
 
-def uniform(key: str, *seeds) -> str:
+def uniform(key: str, *seeds) -> Column:
     """A uniform draw from 0 up to, not including, 1."""
-    return f"(shiftrightunsigned({random_bits(key, *seeds)}, 11) / {literal(2.0**53)})"
+    return F.shiftrightunsigned(random_bits(key, *seeds), 11) / 2.0**53
 
 
-def random_letters(length: int, key: str, *seeds) -> str:
-    letters = (f"char(ascii('a') + pmod({random_bits(key, *seeds, place)}, 26))" for place in range(length))
-    return f"concat({', '.join(letters)})"
+def random_letters(length: int, key: str, *seeds) -> Column:
+    letters = (F.char(ord("a") + F.pmod(random_bits(key, *seeds, place), F.lit(26))) for place in range(length))
+    return F.concat(*letters)
 
 
-def bootstrap_count(key: str, seed: int) -> str:
+def bootstrap_count(key: str, seed: int) -> Column:
     """How many copies of the row one bootstrap resample holds."""
-    draw = uniform(key, "bootstrap", seed)
-    return f"(CAST(array_position(sort_array(array_append({literal(_BOOTSTRAP_LEVELS)}, {draw})), {draw}) AS INT) - 1)"
+    draw = uniform(key, "bootstrap", int(seed))
+    levels = F.sort_array(F.array_append(number_list(_BOOTSTRAP_LEVELS), draw))
+    return F.array_position(levels, draw).cast("int") - 1
 
 
 def scramble(bits: np.ndarray) -> np.ndarray:

@@ -1,17 +1,18 @@
 """From scores to probabilities and labels."""
 
-from fitloom.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def sigmoid(score: str) -> str:
-    return f"(1D / (1D + exp(-({score}))))"
+def sigmoid(score: Column) -> Column:
+    return 1.0 / (1.0 + F.exp(-score))
 
 
-def threshold_label(probability: str, threshold: float = 0.5) -> str:
+def threshold_label(probability: Column, threshold: float = 0.5) -> Column:
     """1 for a probability strictly above the threshold, else 0."""
-    return f"CAST({probability} > {literal(float(threshold))} AS INT)"
+    return (probability > float(threshold)).cast("int")
 
 
-def first_maximum(values: str) -> str:
+def first_maximum(values: Column | str) -> Column:
     """The position of an array's first maximum, counted from 0."""
-    return f"CAST(array_position({values}, array_max({values})) - 1 AS INT)"
+    return (F.array_position(values, F.array_max(values)) - 1).cast("int")

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators import baskets
-from fitloom.sources.tables import load_table
 from fitloom.sources.workspace import Workspace
 
 
 def _itemsets(spark: SparkSession, data_dir: str, min_support: float, method: str = "apriori") -> baskets.Itemsets:
-    return baskets.frequent_itemsets(load_table(spark, data_dir, "baskets"), "products", min_support, method)
+    return baskets.frequent_itemsets(spark.read.parquet(f"{data_dir}/baskets.parquet"), "products", min_support, method)
 
 
 def encode_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn ragged product lists into sparse indicator rows, and write the numbered product list."""
-    deliveries = load_table(spark, data_dir, "baskets")
+    deliveries = spark.read.parquet(f"{data_dir}/baskets.parquet")
     indicators = baskets.BasketEncoder("products", "basket_id").fit(deliveries)
     Workspace.fresh(spark, "encode_baskets").save(indicators.items(), "products")
     return indicators.transform(deliveries)

@@ -1,10 +1,11 @@
 """Jobs that take raw subscriber records to model-ready tables and to a churn network."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint, together
+from fitloom.functions.arrays import vector_of
 from fitloom.functions.cells import PLACEHOLDER_MARKS, to_number
-from fitloom.functions.sql import array_of, as_double, assign, select
 from fitloom.jobs.cleaning import coded_flags
 from fitloom.jobs.datasets import SUBSCRIBER_CATEGORIES, binary_outcomes
 from fitloom.models.networks.network import DenseNetwork
@@ -16,7 +17,7 @@ from fitloom.operators.scaling import LinearScaler
 from fitloom.operators.splitting import Holdout
 from fitloom.plans.experiment import Experiment
 from fitloom.plans.preparation import PreparationStep, prepare_table
-from fitloom.sources.tables import load_table, small_table
+from fitloom.sources.tables import small_table
 from fitloom.sources.workspace import Workspace
 from fitloom.stages import ROW_KEY, Chain
 
@@ -32,16 +33,16 @@ STAGED_STEPS = (
 
 def prepare_table_staged(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Fill, de-duplicate, encode, trim and scale the subscribers. Given an earlier run's workspace, resume it."""
-    subscribers = load_table(spark, data_dir, "subscribers")
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet")
     workspace = workspace or Workspace.fresh(spark, "prepare_table_staged")
     return prepare_table(subscribers, "subscribers_table", "churn", STAGED_STEPS, workspace).table
 
 
 def churn_features(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Turn every usable subscriber into a feature vector: parsed charges, 0/1 flags, dummies and unit ranges."""
-    subscribers = load_table(spark, data_dir, "subscribers").drop("customer_id")
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet").drop("customer_id")
     workspace = workspace or Workspace.fresh(spark, "churn_features")
-    parsed = assign(subscribers, coded_flags() | {"total_charges": to_number("total_charges")})
+    parsed = subscribers.withColumns(coded_flags() | {"total_charges": to_number(F.col("total_charges"))})
     usable = checkpoint(complete_rows(parsed, marks=PLACEHOLDER_MARKS))
     stages = together(
         spark,
@@ -51,9 +52,9 @@ def churn_features(spark: SparkSession, data_dir: str, workspace: Workspace | No
     prepared = Chain(stages).transform(usable)
     names = [name for name in prepared.columns if name not in (ROW_KEY, "churn")]
     tables = {
-        "churn_features": select(prepared, ROW_KEY, features=array_of(map(as_double, names)), churn="churn"),
+        "churn_features": prepared.select(ROW_KEY, vector_of(prepared, names).alias("features"), "churn"),
         "feature_names": small_table(spark, enumerate(names), "position INT, feature STRING"),
-        "unreadable_total_charges": parse_numbers(subscribers, "total_charges").where("status != 'ok'"),
+        "unreadable_total_charges": parse_numbers(subscribers, "total_charges").where(F.col("status") != "ok"),
     }
     return workspace.save_all(tables)[0]
 

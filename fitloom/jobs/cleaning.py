@@ -1,15 +1,14 @@
 """Jobs that repair raw tables: missing cells, repeated rows, numerals, flags and dates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.functions.cells import PLACEHOLDER_MARKS, is_present, recode
-from fitloom.functions.sql import select, sum_of
 from fitloom.jobs.datasets import SUBSCRIBER_FLAGS, with_sale_month
 from fitloom.operators.conversion import parse_numbers
 from fitloom.operators.imputation import ConstantImputer, DropIncomplete, FillRandomly, Imputer, missing_as_null
 from fitloom.operators.rows import DropDuplicates
 from fitloom.plans.preparation import apply_and_save
-from fitloom.sources.tables import load_table
 from fitloom.sources.workspace import Workspace
 from fitloom.stages import ROW_KEY
 
@@ -24,13 +23,13 @@ def _content(df: DataFrame) -> list[str]:
 
 def sentinels_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the subscribers' placeholder marks and non-finite numbers null, so that later steps see them as gaps."""
-    subscribers = load_table(spark, data_dir, "subscribers")
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet")
     return missing_as_null(subscribers, _content(subscribers))
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the subscribers' missing numbers with the column's mean, and missing text with its commonest value."""
-    subscribers = load_table(spark, data_dir, "subscribers")
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet")
     workspace = Workspace.fresh(spark, "impute_mean")
     return apply_and_save(Imputer(_content(subscribers), "mean"), subscribers, "subscribers_mean", workspace)
 
@@ -38,14 +37,14 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the sales' missing numbers with the exact median, which typos cannot drag, and text with its mode."""
     columns = ["sale_date", "price", "bedrooms", "lot_area", "age", "postcode"]
-    sales = select(load_table(spark, data_dir, "house_sales"), ROW_KEY, *columns)
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet").select(ROW_KEY, *columns)
     workspace = Workspace.fresh(spark, "impute_median")
     return apply_and_save(Imputer(columns, "median"), sales, "house_sales_median", workspace)
 
 
 def impute_most_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every column of the sales with its commonest value, which keeps all column types."""
-    sales = load_table(spark, data_dir, "house_sales")
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
     workspace = Workspace.fresh(spark, "impute_most_frequent")
     return apply_and_save(Imputer(_content(sales), "most_frequent"), sales, "house_sales_most_frequent", workspace)
 
@@ -53,17 +52,17 @@ def impute_most_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_random(spark: SparkSession, data_dir: str, low: float = 0.0, high: float = 1.0, seed: int = 0) -> DataFrame:
     """Fill four subscriber columns with repeatable random numbers and letters, counting each row's filled cells."""
     columns = ["tenure", "monthly_charges", "contract_term", "payment_method"]
-    subscribers = load_table(spark, data_dir, "subscribers")
-    gaps = sum_of(f"CAST(NOT {is_present(subscribers.schema[name], PLACEHOLDER_MARKS)} AS INT)" for name in columns)
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet")
+    gaps = sum((~is_present(subscribers.schema[name], PLACEHOLDER_MARKS)).cast("int") for name in columns)
     filled = FillRandomly(columns, low, high, seed=seed).transform(
-        select(subscribers, ROW_KEY, *columns, n_filled=gaps)
+        subscribers.select(ROW_KEY, *columns, gaps.alias("n_filled"))
     )
     return Workspace.fresh(spark, "impute_random").save(filled, "subscribers_random_values")
 
 
 def impute_fixed(spark: SparkSession, data_dir: str, value: str = "0") -> DataFrame:
     """Fill every missing subscriber cell with one constant, as a number or as text according to its column."""
-    subscribers = load_table(spark, data_dir, "subscribers")
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet")
     workspace = Workspace.fresh(spark, "impute_fixed")
     imputer = ConstantImputer(_content(subscribers), value)
     return apply_and_save(imputer, subscribers, "subscribers_fixed_value", workspace)
@@ -71,34 +70,36 @@ def impute_fixed(spark: SparkSession, data_dir: str, value: str = "0") -> DataFr
 
 def drop_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the subscribers without a null, a non-finite number or a placeholder mark."""
-    subscribers = load_table(spark, data_dir, "subscribers")
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet")
     complete = DropIncomplete(subscribers.columns).transform(subscribers)
     return Workspace.fresh(spark, "drop_missing_rows").save(complete, "subscribers_remove_rows")
 
 
 def remove_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of each group of sales that are equal in everything but their key."""
-    distinct = DropDuplicates().transform(load_table(spark, data_dir, "house_sales"))
+    distinct = DropDuplicates().transform(spark.read.parquet(f"{data_dir}/house_sales.parquet"))
     return Workspace.fresh(spark, "remove_duplicates").save(distinct, "house_sales_removed_duplicates")
 
 
 def find_non_numeric_cells(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Read the subscribers' total charges as numbers, and list the cells that are not; ``strict`` refuses those."""
-    parsed = parse_numbers(load_table(spark, data_dir, "subscribers"), "total_charges", strict)
-    Workspace.fresh(spark, "find_non_numeric_cells").save(parsed.where("status = 'bad'"), "bad_rows")
+    parsed = parse_numbers(spark.read.parquet(f"{data_dir}/subscribers.parquet"), "total_charges", strict)
+    Workspace.fresh(spark, "find_non_numeric_cells").save(parsed.where(F.col("status") == "bad"), "bad_rows")
     return parsed
 
 
-def coded_flags() -> dict[str, str]:
+def coded_flags() -> dict[str, Column]:
     """Gender and the Yes/No columns as 0/1 expressions, which are null for any other spelling."""
-    return {"gender": recode("gender", GENDER_CODES)} | {name: recode(name, YES_NO_CODES) for name in SUBSCRIBER_FLAGS}
+    codes = {"gender": GENDER_CODES} | dict.fromkeys(SUBSCRIBER_FLAGS, YES_NO_CODES)
+    return {name: recode(F.col(name), replacements) for name, replacements in codes.items()}
 
 
 def recode_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recode every subscriber's flags as 0 and 1, leaving null where a cell needs repair."""
-    return select(load_table(spark, data_dir, "subscribers"), ROW_KEY, **coded_flags())
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet")
+    return subscribers.select(ROW_KEY, *(flag.alias(name) for name, flag in coded_flags().items()))
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the year and month from both spellings of the sale date; marks and impossible days give null."""
-    return with_sale_month(load_table(spark, data_dir, "house_sales").select(ROW_KEY, "sale_date"))
+    return with_sale_month(spark.read.parquet(f"{data_dir}/house_sales.parquet").select(ROW_KEY, "sale_date"))

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.clustering import ward
 from fitloom.clustering.centres import Centres
 from fitloom.clustering.density import DensityScan
 from fitloom.clustering.kmeans import KMeans, kmeans_models
 from fitloom.clustering.mean_shift import MeanShift
-from fitloom.functions.sql import assign, literal
-from fitloom.jobs.datasets import FLOWER_MEASUREMENTS, HOUSE_PLACE, load_complete
+from fitloom.jobs.datasets import FLOWER_MEASUREMENTS, HOUSE_PLACE, complete_cases
 from fitloom.operators.scaling import LinearScaler
 from fitloom.sources.tables import small_table
 from fitloom.sources.workspace import Workspace
@@ -18,7 +18,8 @@ from fitloom.stages import ROW_KEY
 
 
 def _scaled_flowers(spark: SparkSession, data_dir: str, scaler: LinearScaler) -> DataFrame:
-    flowers = load_complete(spark, data_dir, "flowers", scaler.columns)
+    flowers = spark.read.parquet(f"{data_dir}/flowers.parquet")
+    flowers = complete_cases(flowers, scaler.columns)
     return scaler.fit(flowers).transform(flowers)
 
 
@@ -48,7 +49,7 @@ def mean_shift_clusters(spark: SparkSession, data_dir: str, bandwidth: float | N
     flowers = _scaled_flowers(spark, data_dir, LinearScaler(sepals))
     model = MeanShift(sepals, bandwidth).fit(flowers)
     clustered = _saved_clusters(model, flowers, Workspace.fresh(spark, "mean_shift_clusters"))
-    return assign(clustered, {"bandwidth": literal(model.bandwidth)})
+    return clustered.withColumn("bandwidth", F.lit(model.bandwidth))
 
 
 def dbscan_clusters(
@@ -59,7 +60,8 @@ def dbscan_clusters(
     min_neighbours: int = 5,
 ) -> DataFrame:
     """Find the settlements on the map of sales, whatever their shape, and mark lone houses as noise."""
-    places = load_complete(spark, data_dir, "house_sales", columns)
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
+    places = complete_cases(sales, columns)
     clustered = DensityScan(places, columns, radius, min_neighbours).clusters()
     saved = Workspace.fresh(spark, "dbscan_clusters").save(clustered, "house_sales_clustered")
     return saved.select(ROW_KEY, "cluster_id", "is_core")
@@ -73,7 +75,8 @@ def ward_clusters(
     tile_clusters: int = 1024,
 ) -> DataFrame:
     """Merge the flowers by Ward linkage up to a distance, or down to ``n_clusters`` if that is given."""
-    flowers = load_complete(spark, data_dir, "flowers", FLOWER_MEASUREMENTS)
+    flowers = spark.read.parquet(f"{data_dir}/flowers.parquet")
+    flowers = complete_cases(flowers, FLOWER_MEASUREMENTS)
     stop = {"n_clusters": n_clusters} if n_clusters else {"threshold": threshold}
     clustered = ward.ward_clusters(flowers, FLOWER_MEASUREMENTS, **stop, tile_clusters=tile_clusters)
     return Workspace.fresh(spark, "ward_clusters").save(clustered, "flowers_clustered").select(ROW_KEY, "cluster_id")

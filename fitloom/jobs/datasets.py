@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.functions.cells import to_date
+from fitloom.functions.expressions import quoted
 from fitloom.functions.scores import threshold_label
-from fitloom.functions.sql import assign, select
 from fitloom.operators.rows import complete_rows
 from fitloom.operators.splitting import Holdout
 from fitloom.plans.experiment import Experiment
-from fitloom.sources.tables import load_table
 from fitloom.stages import ROW_KEY
 
 HOUSE_FEATURES = (
@@ -34,29 +34,31 @@ SUBSCRIBER_FLAGS = (
 SUBSCRIBER_CATEGORIES = ("internet_service", "contract_term", "payment_method")
 
 
-def load_complete(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str]) -> DataFrame:
+def complete_cases(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The key and ``columns`` of the rows in which all those columns are finite."""
-    return select(complete_rows(load_table(spark, data_dir, table), columns), ROW_KEY, *columns)
+    return complete_rows(table, columns).select(ROW_KEY, *quoted(columns))
 
 
 def complete_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_complete(spark, data_dir, "patients", [*PATIENT_FEATURES, "death_event"]).where("death_event IN (0, 1)")
+    patients = spark.read.parquet(f"{data_dir}/patients.parquet")
+    return complete_cases(patients, [*PATIENT_FEATURES, "death_event"]).where(F.col("death_event").isin(0, 1))
 
 
 def complete_wines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_complete(spark, data_dir, "wines", [*WINE_MEASUREMENTS, "quality"])
+    wines = spark.read.parquet(f"{data_dir}/wines.parquet")
+    return complete_cases(wines, [*WINE_MEASUREMENTS, "quality"])
 
 
 def labelled_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribers whose churn is exactly Yes or No, with that as 1 or 0."""
-    subscribers = load_table(spark, data_dir, "subscribers").where("churn IN ('Yes', 'No')")
-    return assign(subscribers, {"churn": "CAST(churn = 'Yes' AS INT)"})
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet").where(F.col("churn").isin("Yes", "No"))
+    return subscribers.withColumn("churn", (F.col("churn") == "Yes").cast("int"))
 
 
 def with_sale_month(sales: DataFrame) -> DataFrame:
     """Add ``sale_year`` and ``sale_month``, which are null unless the sale date is a real day."""
-    day = to_date("sale_date")
-    return assign(sales, {"sale_year": f"year({day})", "sale_month": f"month({day})"})
+    day = to_date(F.col("sale_date"))
+    return sales.withColumns({"sale_year": F.year(day), "sale_month": F.month(day)})
 
 
 def patient_deaths(spark: SparkSession, data_dir: str, holdout: Holdout = Holdout()) -> Experiment:
@@ -68,28 +70,31 @@ def wine_quality(spark: SparkSession, data_dir: str, classify: bool, holdout: Ho
 
 
 def flower_species(spark: SparkSession, data_dir: str) -> Experiment:
-    flowers = load_complete(spark, data_dir, "flowers", [*FLOWER_MEASUREMENTS, "species"])
+    flowers = spark.read.parquet(f"{data_dir}/flowers.parquet")
+    flowers = complete_cases(flowers, [*FLOWER_MEASUREMENTS, "species"])
     return Experiment.of(flowers, FLOWER_MEASUREMENTS, "species", classify=True)
 
 
 def house_prices(spark: SparkSession, data_dir: str, features: Sequence[str] = HOUSE_FEATURES) -> Experiment:
-    return Experiment.of(load_complete(spark, data_dir, "house_sales", [*features, "price"]), features, "price", False)
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
+    return Experiment.of(complete_cases(sales, [*features, "price"]), features, "price", False)
 
 
 def dated_house_prices(spark: SparkSession, data_dir: str) -> Experiment:
     """Prices from all numeric features and the year and month of the sale, on a 70/30 split."""
-    sales = load_complete(spark, data_dir, "house_sales", [*HOUSE_FEATURES, "price", "sale_date"])
-    dated = with_sale_month(sales).where("sale_year IS NOT NULL")
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
+    sales = complete_cases(sales, [*HOUSE_FEATURES, "price", "sale_date"])
+    dated = with_sale_month(sales).where(F.col("sale_year").isNotNull())
     return Experiment.of(dated, [*HOUSE_FEATURES, "sale_year", "sale_month"], "price", False, Holdout(0.7, seed=64))
 
 
 def binary_outcomes(outcomes: DataFrame, classes: Sequence[int] = (0, 1)) -> DataFrame:
     """Outcomes for a 0/1 target, with the ``probability`` of class 1 in place of all probabilities."""
-    probability = f"probabilities[{list(classes).index(1)}]" if 1 in classes else "0D"
-    others = [name for name in outcomes.columns if name not in ("probabilities", "prediction")]
-    return select(outcomes, *others, probability=probability, prediction=threshold_label(probability))
+    probability = F.col("probabilities")[list(classes).index(1)] if 1 in classes else F.lit(0.0)
+    others = quoted(name for name in outcomes.columns if name not in ("probabilities", "prediction"))
+    return outcomes.select(*others, probability.alias("probability"), threshold_label(probability).alias("prediction"))
 
 
 def winning_outcomes(outcomes: DataFrame) -> DataFrame:
     """Outcomes with the ``probability`` of the predicted class in place of all probabilities."""
-    return assign(outcomes, {"probability": "array_max(probabilities)"}).drop("probabilities")
+    return outcomes.withColumn("probability", F.array_max("probabilities")).drop("probabilities")

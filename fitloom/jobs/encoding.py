@@ -1,16 +1,16 @@
 """Jobs that turn text columns into numbers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fitloom.cluster import together
+from fitloom.cluster import spread_if_small, together
 from fitloom.functions.cells import text_columns
-from fitloom.functions.sql import array_of, quote, select, sum_of
+from fitloom.functions.expressions import quoted
 from fitloom.jobs.datasets import SUBSCRIBER_CATEGORIES
 from fitloom.operators.encoding import BaseNEncoder, DummyEncoder, HashedCounts, LabelEncoder, OneHotEncoder, digits
 from fitloom.operators.imputation import missing_as_null
 from fitloom.operators.rows import complete_rows
 from fitloom.plans.preparation import apply_and_save
-from fitloom.sources.tables import load_spread, load_table
 from fitloom.sources.workspace import Workspace
 from fitloom.stages import ROW_KEY
 
@@ -18,14 +18,15 @@ from fitloom.stages import ROW_KEY
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the sales' dates, prices, places and postcodes by their ranks, however many values there are."""
     columns = ["sale_date", "price", "x_km", "postcode"]
-    sales = select(complete_rows(load_table(spark, data_dir, "house_sales"), ["price", "x_km"]), ROW_KEY, *columns)
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
+    sales = complete_rows(sales, ["price", "x_km"]).select(ROW_KEY, *columns)
     workspace = Workspace.fresh(spark, "encode_label")
     return apply_and_save(LabelEncoder(columns), sales, "house_sales_label_encoding", workspace)
 
 
 def encode_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every text column of the subscribers, and leave their numbers as they are."""
-    subscribers = load_table(spark, data_dir, "subscribers")
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet")
     encoder = LabelEncoder(text_columns(subscribers), ordinal=True)
     workspace = Workspace.fresh(spark, "encode_ordinal")
     return apply_and_save(encoder, subscribers, "subscribers_ordinal_encoding", workspace)
@@ -33,7 +34,7 @@ def encode_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand sale dates and postcodes, which have thousands of levels, into sparse indicators."""
-    sales = load_table(spark, data_dir, "house_sales")
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
     workspace = Workspace.fresh(spark, "encode_one_hot")
     indicators = OneHotEncoder(["sale_date", "postcode"]).fit(sales)
     encoded, _ = together(
@@ -46,32 +47,30 @@ def encode_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the subscribers' categories a 0/1 column per level but the first, as a linear model needs them."""
-    subscribers = select(load_table(spark, data_dir, "subscribers"), ROW_KEY, *SUBSCRIBER_CATEGORIES)
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet").select(ROW_KEY, *SUBSCRIBER_CATEGORIES)
     cleaned = missing_as_null(subscribers, SUBSCRIBER_CATEGORIES)
     workspace = Workspace.fresh(spark, "encode_dummies")
     encoder = DummyEncoder(SUBSCRIBER_CATEGORIES, drop_first=True)
     encoded = apply_and_save(encoder, cleaned, "subscribers_dummy_encoding", workspace)
-    return select(encoded, ROW_KEY, dummies=f"CAST({array_of(map(quote, encoded.columns[1:]))} AS ARRAY<INT>)")
+    return encoded.select(ROW_KEY, F.array(*quoted(encoded.columns[1:])).cast("array<int>").alias("dummies"))
 
 
 def encode_base_n(spark: SparkSession, data_dir: str, base: int = 2) -> DataFrame:
     """Store postcodes as a few digit columns, and show each code in base 2 and base 5."""
-    sales = load_table(spark, data_dir, "house_sales")
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
     workspace = Workspace.fresh(spark, "encode_base_n")
     encoding = BaseNEncoder(["postcode"], base).fit(sales)
     encoded = apply_and_save(encoding, sales, "house_sales_base_n_encoding", workspace)
     stored = [name for name in encoded.columns if name.startswith("postcode_")]
-    coded = select(
-        encoded, ROW_KEY, code=sum_of(f"{name} * {base**place}L" for place, name in enumerate(reversed(stored)))
-    )
+    code = sum(F.col(name).cast("long") * base**place for place, name in enumerate(reversed(stored)))
     largest = encoding.dictionary.size("postcode")
-    binary, base5 = (array_of(digits("code", largest, shown)) for shown in (2, 5))
-    return select(coded, ROW_KEY, "code", binary_digits=binary, base5_digits=base5)
+    binary, base5 = (F.array(*digits(F.col("code"), largest, shown)) for shown in (2, 5))
+    return encoded.select(ROW_KEY, code.alias("code")).withColumns({"binary_digits": binary, "base5_digits": base5})
 
 
 def encode_hash(spark: SparkSession, data_dir: str, n_buckets: int = 8) -> DataFrame:
     """Hash all subscriber text into a few shared count columns, which needs no dictionary and no fitting."""
-    subscribers = load_spread(spark, data_dir, "subscribers")
+    subscribers = spread_if_small(spark.read.parquet(f"{data_dir}/subscribers.parquet"))
     hashed = HashedCounts(text_columns(subscribers), n_buckets).transform(subscribers)
     saved = Workspace.fresh(spark, "encode_hash").save(hashed, "subscribers_hash_encoding")
     return saved.select(ROW_KEY, *(f"col_{bucket}" for bucket in range(n_buckets)))

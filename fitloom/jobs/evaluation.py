@@ -1,33 +1,39 @@
 """Jobs that evaluate every model run in the log of scored test cases."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.functions.cells import is_finite
 from fitloom.functions.scores import first_maximum
-from fitloom.functions.sql import select
 from fitloom.operators import evaluation
 from fitloom.operators.rows import complete_rows
-from fitloom.sources.tables import load_table
 
 BY_RUN = ("run_id",)
 
 
-def _classified_cases(spark: SparkSession, data_dir: str, **outputs: str) -> DataFrame:
+def _classified_cases(spark: SparkSession, data_dir: str, output: Column) -> DataFrame:
     """Each usable case once. Narrowing the rows first keeps the shuffle that removes the copies small."""
-    scores = load_table(spark, data_dir, "holdout_scores").where(evaluation.is_scored("actual_class", "probabilities"))
-    return select(scores, "score_id", "run_id", actual="actual_class", **outputs).distinct()
+    return (
+        spark.read.parquet(f"{data_dir}/holdout_scores.parquet")
+        .where(evaluation.is_scored(F.col("actual_class"), F.col("probabilities")))
+        .select("score_id", "run_id", F.col("actual_class").alias("actual"), output)
+        .distinct()
+    )
 
 
 def _labelled_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _classified_cases(spark, data_dir, prediction=first_maximum("probabilities"))
+    return _classified_cases(spark, data_dir, first_maximum("probabilities").alias("prediction"))
 
 
 def argmax_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every logged case the class of its first highest probability, whether or not its true class is known."""
-    has_maximum = f"size(probabilities) > 0 AND forall(probabilities, p -> {is_finite('p')})"
-    cases = load_table(spark, data_dir, "holdout_scores").where(has_maximum)
-    labelled = select(cases, "score_id", "run_id", actual="actual_class", prediction=first_maximum("probabilities"))
-    return labelled.distinct()
+    prediction = first_maximum("probabilities")
+    return (
+        spark.read.parquet(f"{data_dir}/holdout_scores.parquet")
+        .where((F.size("probabilities") > 0) & F.forall("probabilities", is_finite))
+        .select("score_id", "run_id", F.col("actual_class").alias("actual"), prediction.alias("prediction"))
+        .distinct()
+    )
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +54,13 @@ def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each run's probabilities, apart from any threshold, by exact log loss, ROC AUC and average precision."""
-    return evaluation.probability_metrics(_classified_cases(spark, data_dir, probabilities="probabilities"), BY_RUN)
+    return evaluation.probability_metrics(_classified_cases(spark, data_dir, F.col("probabilities")), BY_RUN)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each regression run's errors on absolute, relative and logarithmic scales, and its goodness of fit."""
-    scores = complete_rows(load_table(spark, data_dir, "holdout_scores"), ["actual_value", "estimate"])
-    cases = select(scores, "score_id", "run_id", actual="actual_value", prediction="estimate").distinct()
+    scores = complete_rows(spark.read.parquet(f"{data_dir}/holdout_scores.parquet"), ["actual_value", "estimate"])
+    cases = scores.select(
+        "score_id", "run_id", F.col("actual_value").alias("actual"), F.col("estimate").alias("prediction")
+    ).distinct()
     return evaluation.regression_metrics(cases, BY_RUN)

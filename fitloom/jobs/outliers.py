@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.clustering.density import DensityScan
-from fitloom.functions.sql import assign, literal
-from fitloom.jobs.datasets import HOUSE_PLACE, load_complete
+from fitloom.jobs.datasets import HOUSE_PLACE, complete_cases
 from fitloom.operators.isolation import IsolationForest
 from fitloom.plans.preparation import MODES, apply_and_save
 from fitloom.sources.workspace import Workspace
@@ -16,7 +16,8 @@ JUDGED_COLUMNS = ("price", "bedrooms", "area", "lot_area", "age")
 
 
 def _apply_rule(spark: SparkSession, data_dir: str, job: str, mode: str) -> DataFrame:
-    sales = load_complete(spark, data_dir, "house_sales", JUDGED_COLUMNS)
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
+    sales = complete_cases(sales, JUDGED_COLUMNS)
     rule = MODES["outliers"][mode](JUDGED_COLUMNS)
     return apply_and_save(rule, sales, f"house_sales_{mode}", Workspace.fresh(spark, job))
 
@@ -59,7 +60,8 @@ def outlier_density(
     min_neighbours: int = 5,
 ) -> DataFrame:
     """Remove sales that lie in no dense neighbourhood on the map."""
-    places = load_complete(spark, data_dir, "house_sales", columns)
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
+    places = complete_cases(sales, columns)
     kept = DensityScan(places, columns, radius, min_neighbours).without_noise()
     return Workspace.fresh(spark, "outlier_density").save(kept, "house_sales_dbscan")
 
@@ -68,9 +70,10 @@ def outlier_isolation_forest(
     spark: SparkSession, data_dir: str, contamination: float = 0.05, seed: int = 0
 ) -> DataFrame:
     """Score how easily each sale is isolated, flag the most isolated ones and save the rest."""
-    sales = load_complete(spark, data_dir, "house_sales", JUDGED_COLUMNS)
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
+    sales = complete_cases(sales, JUDGED_COLUMNS)
     forest, scored = IsolationForest(JUDGED_COLUMNS, contamination, seed=seed).fit_and_score(sales)
-    flagged = assign(scored, {"is_outlier": f"score > {literal(forest.limit)}"})
-    usual = flagged.where("NOT is_outlier").select(sales.columns)
+    flagged = scored.withColumn("is_outlier", F.col("score") > forest.limit)
+    usual = flagged.where(~F.col("is_outlier")).select(sales.columns)
     Workspace.fresh(spark, "outlier_isolation_forest").save(usual, "house_sales_isolation_forest")
     return flagged.select(ROW_KEY, "score", "is_outlier")

@@ -7,7 +7,7 @@ from fitloom.functions.cells import PLACEHOLDER_MARKS, text_columns
 from fitloom.jobs.datasets import HOUSE_FEATURES
 from fitloom.operators import profiling
 from fitloom.operators.validation import find_violations
-from fitloom.sources.tables import load_table, small_table
+from fitloom.sources.tables import small_table
 from fitloom.stages import ROW_KEY
 
 HOUSE_NUMBERS = ("price", *HOUSE_FEATURES)
@@ -15,41 +15,42 @@ HOUSE_NUMBERS = ("price", *HOUSE_FEATURES)
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the sales in one scan: type, gaps, zeros, range, mean and spread."""
-    return profiling.describe(load_table(spark, data_dir, "house_sales").drop(ROW_KEY))
+    return profiling.describe(spark.read.parquet(f"{data_dir}/house_sales.parquet").drop(ROW_KEY))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the distinct counts and quantiles of the sales' numbers, as a cheap guide to encoders and limits."""
-    sales = load_table(spark, data_dir, "house_sales")
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
     return profiling.sketch_columns(sales, HOUSE_NUMBERS, levels=[0.05, 0.25, 0.5, 0.75, 0.95])
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each subscriber column's nulls, non-finite numbers and placeholder marks, to choose how to fill them."""
-    return profiling.missing_counts(load_table(spark, data_dir, "subscribers").drop(ROW_KEY), PLACEHOLDER_MARKS)
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet")
+    return profiling.missing_counts(subscribers.drop(ROW_KEY), PLACEHOLDER_MARKS)
 
 
 def duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the groups of repeated wine samples by their first key, before any are removed."""
-    repeated = profiling.repeated_rows(load_table(spark, data_dir, "wines"), ROW_KEY)
+    repeated = profiling.repeated_rows(spark.read.parquet(f"{data_dir}/wines.parquet"), ROW_KEY)
     return repeated.select(f"first_{ROW_KEY}", "n_copies")
 
 
 def text_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every value of every subscriber text column, which brings stray spellings to light."""
-    subscribers = load_table(spark, data_dir, "subscribers")
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet")
     return profiling.value_counts(subscribers, text_columns(subscribers))
 
 
 def class_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the tenure and monthly charges of those who left and those who stayed, in ten shared bins."""
-    subscribers = load_table(spark, data_dir, "subscribers")
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet")
     return profiling.class_histogram(subscribers, ["tenure", "monthly_charges"], "churn", classes=["Yes", "No"])
 
 
 def correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all pairs of the sales' numbers, and flag those so alike that a linear model needs only one."""
-    return profiling.correlated_pairs(load_table(spark, data_dir, "house_sales"), HOUSE_NUMBERS)
+    return profiling.correlated_pairs(spark.read.parquet(f"{data_dir}/house_sales.parquet"), HOUSE_NUMBERS)
 
 
 def check_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def check_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def check(name: str) -> tuple:
         table, left_out = sources[name]
-        return name, *profiling.check_readiness(load_table(spark, data_dir, table).drop(ROW_KEY, *left_out))
+        rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+        return name, *profiling.check_readiness(rows.drop(ROW_KEY, *left_out))
 
     flags = ", ".join(f"{flag} BOOLEAN" for flag in profiling.Readiness._fields)
     return small_table(spark, concurrently(spark, check, sources), f"table_name STRING, {flags}")
@@ -70,14 +72,14 @@ def validate_training_input(
     spark: SparkSession, data_dir: str, target: str = "price", features: str = "area, age ,postcode,garage, grade"
 ) -> DataFrame:
     """List all that is wrong with a request to fit on the sales, instead of stopping at the first fault."""
-    return find_violations(load_table(spark, data_dir, "house_sales"), target, features)
+    return find_violations(spark.read.parquet(f"{data_dir}/house_sales.parquet"), target, features)
 
 
 def suggest_task_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest classification, regression or neither for every column of the subscribers and the patients."""
 
     def kinds(name: str) -> list[tuple]:
-        table = load_table(spark, data_dir, name).drop(ROW_KEY)
+        table = spark.read.parquet(f"{data_dir}/{name}.parquet").drop(ROW_KEY)
         return [(name, column, *kind) for column, kind in profiling.task_kinds(table, table.columns).items()]
 
     rows = [row for found in concurrently(spark, kinds, ["subscribers", "patients"]) for row in found]

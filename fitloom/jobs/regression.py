@@ -1,9 +1,9 @@
 """Jobs that predict house prices and wine quality as numbers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.cluster import together
-from fitloom.functions.sql import array_of, select
 from fitloom.jobs.datasets import WINE_MEASUREMENTS, dated_house_prices, house_prices, wine_quality
 from fitloom.models.linear import LinearRegression
 from fitloom.models.svm import SupportVectorMachine
@@ -15,25 +15,26 @@ from fitloom.operators.rows import complete_rows
 from fitloom.operators.scaling import LinearScaler
 from fitloom.plans.experiment import regress_raw_table
 from fitloom.plans.reports import save_coefficients, save_report
-from fitloom.sources.tables import load_table, small_table
+from fitloom.sources.tables import small_table
 from fitloom.sources.workspace import Workspace
 from fitloom.stages import ROW_KEY
 
 
 def regression_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw sales to a linear price model's test report, with no step learning from a test row."""
-    sales = complete_rows(load_table(spark, data_dir, "house_sales"), ["price"])
+    sales = complete_rows(spark.read.parquet(f"{data_dir}/house_sales.parquet"), ["price"])
     features = ["area", "lot_area", "bedrooms", "bathrooms", "grade", "age"]
     workspace = Workspace.fresh(spark, "regression_end_to_end")
     experiment, result = regress_raw_table(sales, "price", features, workspace)
     errors = "mse", "rmse", "mae", "mean_error", "median_absolute_error", "r2", "explained_variance", "adj_r2"
-    report = result.metrics.selectExpr(f"{experiment.data.n_rows}L AS n_train", "n_rows AS n_test", *errors)
+    n_train = F.lit(experiment.data.n_rows).cast("long")
+    report = result.metrics.select(n_train.alias("n_train"), F.col("n_rows").alias("n_test"), *errors)
     return workspace.save(report, "report")
 
 
 def house_price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain prices by area, age and bedrooms, after filling missing ages with the floored median."""
-    sales = complete_rows(load_table(spark, data_dir, "house_sales"), ["price", "area", "bedrooms"])
+    sales = complete_rows(spark.read.parquet(f"{data_dir}/house_sales.parquet"), ["price", "area", "bedrooms"])
     fill = Imputer(["age"], "floored_median").fit(sales)
     features = ["area", "age", "bedrooms"]
     found = moments(fill.transform(sales), [*features, "price"])
@@ -58,16 +59,14 @@ def polynomial_regression(spark: SparkSession, data_dir: str, degree: int = 2) -
     experiment = house_prices(spark, data_dir, features)
     model, outcomes, _ = experiment.run(LinearRegression(degree=degree), workspace, keep=features)
     save_coefficients(model.intercept, dict(zip(model.terms, model.coefficients)), workspace)
-    return select(
-        outcomes, ROW_KEY, terms=array_of(["1D", *model.terms.values()]), actual="actual", prediction="prediction"
-    )
+    return outcomes.select(ROW_KEY, F.array(F.lit(1.0), *model.terms.values()).alias("terms"), "actual", "prediction")
 
 
 def _price_segments(spark: SparkSession, data_dir: str, job: str, learner: DecisionTree) -> DataFrame:
     experiment, workspace = house_prices(spark, data_dir), Workspace.fresh(spark, job)
     tree = learner.fit(experiment.data)
     leaves = workspace.save(experiment.leaves(tree), "leaves")
-    save_report(leaves.where("is_test"), None, workspace, meanwhile=[experiment.saving(tree, workspace)])
+    save_report(leaves.where(F.col("is_test")), None, workspace, meanwhile=[experiment.saving(tree, workspace)])
     return leaves
 
 

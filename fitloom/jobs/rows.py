@@ -1,17 +1,18 @@
 """Jobs that pick, divide and line up rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.functions.cells import numeric_columns
-from fitloom.functions.sql import select
-from fitloom.jobs.datasets import load_complete
+from fitloom.functions.expressions import quoted
+from fitloom.jobs.datasets import complete_cases
 from fitloom.operators import joins, rows
 from fitloom.operators.outliers import DeviationRule
 from fitloom.operators.sequences import name_codes
 from fitloom.operators.splitting import split_exactly
-from fitloom.sources.tables import load_table
 from fitloom.sources.workspace import Workspace
 from fitloom.stages import ROW_KEY
 
@@ -24,7 +25,7 @@ def split_three_way(
     spark: SparkSession, data_dir: str, train: float = 0.7, test: float = 0.2, validation: float = 0.1, seed: int = 42
 ) -> DataFrame:
     """Shuffle the sales repeatably into training, test and validation sets of exact sizes, one folder each."""
-    split = split_exactly(load_table(spark, data_dir, "house_sales"), train, test, validation, seed)
+    split = split_exactly(spark.read.parquet(f"{data_dir}/house_sales.parquet"), train, test, validation, seed)
     return _saved_split(split, "house_sales_split", Workspace.fresh(spark, "split_three_way"))
 
 
@@ -32,58 +33,65 @@ def split_train_test(
     spark: SparkSession, data_dir: str, train: float = 0.8, test: float = 0.2, seed: int = 42
 ) -> DataFrame:
     """Hold out an exact share of the patients for testing."""
-    split = split_exactly(load_table(spark, data_dir, "patients"), train, test, seed=seed)
+    split = split_exactly(spark.read.parquet(f"{data_dir}/patients.parquet"), train, test, seed=seed)
     return _saved_split(split, "patients_split", Workspace.fresh(spark, "split_train_test"))
 
 
 def sample_rows(spark: SparkSession, data_dir: str, size: int = 500, seed: int = 0) -> DataFrame:
     """Draw an exact number of sales for inspection, once without and once with replacement."""
-    sales = load_table(spark, data_dir, "house_sales").select(ROW_KEY, "price", "postcode")
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet").select(ROW_KEY, "price", "postcode")
     samplers = {
         "without_replacement": rows.sample_without_replacement,
         "with_replacement": rows.sample_with_replacement,
     }
     n_rows = sales.count()
     samples = (
-        draw(sales, size, seed, n_rows=n_rows).selectExpr(f"'{mode}' AS mode", "CAST(draw_no AS INT)", *sales.columns)
-        for mode, draw in samplers.items()
+        draw(sales, size, seed, n_rows=n_rows).withColumn("mode", F.lit(mode)) for mode, draw in samplers.items()
     )
-    return rows.append_rows(*samples)
+    return reduce(DataFrame.unionByName, samples).select("mode", F.col("draw_no").cast("int"), *sales.columns)
 
 
 def slice_rows(
     spark: SparkSession,
     data_dir: str,
-    condition: str = "total_charges IS DISTINCT FROM ' '",
+    condition: Column | str | None = None,
     positions: Sequence[int | range] = (range(5), range(45, 55), 488),
 ) -> DataFrame:
-    """Look at the subscribers that meet a condition by position: the head, a range and a single row."""
-    subscribers = load_table(spark, data_dir, "subscribers").where(condition)
+    """Look at the subscribers that meet a condition by position: the head, a range and a single row.
+
+    Without a condition, those whose total charges are not blank are looked at.
+    """
+    if condition is None:
+        condition = ~F.col("total_charges").eqNullSafe(" ")
+    subscribers = spark.read.parquet(f"{data_dir}/subscribers.parquet").where(condition)
     shown = subscribers.select(ROW_KEY, "customer_id", "tenure", "total_charges")
     return rows.rows_at(shown, positions).select("row_no", *shown.columns)
 
 
 def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the sales' features and price, each cleaned on its own, side by side again by key."""
-    features = load_complete(spark, data_dir, "house_sales", ["area", "age"])
-    target = load_complete(spark, data_dir, "house_sales", ["price"]).where("price > 0")
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
+    features = rows.complete_rows(sales, ["area", "age"]).select(ROW_KEY, "area", "age")
+    target = rows.complete_rows(sales, ["price"]).where(F.col("price") > 0).select(ROW_KEY, "price")
     return joins.align(features, target, sides=["features", "target"])
 
 
 def keep_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring back all columns of the sales whose price and area have passed an outlier filter."""
-    judged = load_complete(spark, data_dir, "house_sales", ["price", "area"])
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
+    judged = complete_cases(sales, ["price", "area"])
     survivors = DeviationRule(["price", "area"]).fit(judged).transform(judged)
-    return joins.keep_rows(load_table(spark, data_dir, "house_sales"), survivors)
+    return joins.keep_rows(spark.read.parquet(f"{data_dir}/house_sales.parquet"), survivors)
 
 
 def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow the sales to what a model can read: the numeric features, without the house's id, and then the price."""
-    sales = load_table(spark, data_dir, "house_sales")
-    return select(sales, *numeric_columns(sales, exclude=["house_id", "price"]), "price")
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
+    return sales.select(*quoted(numeric_columns(sales, exclude=["house_id", "price"])), "price")
 
 
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every flower the name of its species code."""
-    flowers = load_table(spark, data_dir, "flowers").select(ROW_KEY, "species")
-    return name_codes(flowers, "species", load_table(spark, data_dir, "word_lists"), "species", "species_name")
+    flowers = spark.read.parquet(f"{data_dir}/flowers.parquet").select(ROW_KEY, "species")
+    word_lists = spark.read.parquet(f"{data_dir}/word_lists.parquet")
+    return name_codes(flowers, "species", word_lists, "species", "species_name")

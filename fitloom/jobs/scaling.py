@@ -1,13 +1,13 @@
 """Jobs that put the sales' features on comparable scales and leave the price alone."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.cluster import concurrently
-from fitloom.functions.sql import assign, literal
-from fitloom.jobs.datasets import load_complete
-from fitloom.operators.rows import append_rows
+from fitloom.jobs.datasets import complete_cases
 from fitloom.operators.scaling import PowerScaler, QuantileScaler, RobustScaler, linear_scalings
 from fitloom.plans.preparation import apply_and_save
 from fitloom.sources.workspace import Workspace
@@ -17,7 +17,8 @@ SIZE_FEATURES = ("area", "lot_area", "age")
 
 
 def _sales(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
-    return load_complete(spark, data_dir, "house_sales", [*features, "price"])
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
+    return complete_cases(sales, [*features, "price"])
 
 
 def scale_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +30,9 @@ def scale_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def scaled(mode: str) -> DataFrame:
         saved = apply_and_save(scalings[mode], sales, f"house_sales_{mode}", workspace)
-        return saved.selectExpr(ROW_KEY, f"'{mode}' AS mode", *features, "price")
+        return saved.select(ROW_KEY, F.lit(mode).alias("mode"), *features, "price")
 
-    return append_rows(*concurrently(spark, scaled, scalings))
+    return reduce(DataFrame.unionByName, concurrently(spark, scaled, scalings))
 
 
 def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def scale_power(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = _sales(spark, data_dir, SIZE_FEATURES)
     scaling = PowerScaler(SIZE_FEATURES).fit(sales)
     scaled = apply_and_save(scaling, sales, "house_sales_power", Workspace.fresh(spark, "scale_power"))
-    return assign(scaled, {"lambdas": literal(scaling.exponents)})
+    return scaled.withColumn("lambdas", F.lit(scaling.exponents))
 
 
 def scale_quantile(spark: SparkSession, data_dir: str) -> DataFrame:

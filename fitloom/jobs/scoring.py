@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.cells import present_value
 from fitloom.functions.scores import sigmoid, threshold_label
-from fitloom.functions.sql import linear_form, select
 from fitloom.models.linear import LinearRegression
 from fitloom.plans.scoring import fit_and_save, score_with_saved
-from fitloom.sources.tables import load_table
 from fitloom.sources.workspace import Workspace
 from fitloom.stages import ROW_KEY
 
@@ -16,14 +14,14 @@ VALUATION_FEATURES = ("area", "bedrooms", "bathrooms", "grade", "waterfront", "a
 
 def sigmoid_score(spark: SparkSession, data_dir: str, slope: float = 0.042, intercept: float = -1.53) -> DataFrame:
     """Score every patient's age with a given logistic formula, and turn the probability into a label."""
-    patients = load_table(spark, data_dir, "patients")
-    probability = sigmoid(linear_form([present_value(patients.schema["age"])], [slope], intercept))
-    return select(patients, ROW_KEY, probability=probability, prediction=threshold_label(probability))
+    patients = spark.read.parquet(f"{data_dir}/patients.parquet")
+    probability = sigmoid(float(slope) * present_value(patients.schema["age"]) + float(intercept))
+    return patients.select(ROW_KEY, probability.alias("probability"), threshold_label(probability).alias("prediction"))
 
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a price model with its fill values, then value every house from the saved folder alone."""
-    sales = load_table(spark, data_dir, "house_sales")
+    sales = spark.read.parquet(f"{data_dir}/house_sales.parquet")
     workspace = Workspace.fresh(spark, "score_saved_model")
     folder = fit_and_save(sales, LinearRegression(), VALUATION_FEATURES, "price", False, workspace)
     return workspace.save(score_with_saved(sales, folder), "predictions")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.arrays import to_ragged_lists
-from fitloom.functions.sql import quote, quoted
+from fitloom.functions.expressions import quote, quoted
 from fitloom.llm.frames import text_function
 from fitloom.llm.words import LOWER_CASE, Words, run_starts
 

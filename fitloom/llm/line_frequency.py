@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import to_ragged_lists
-from fitloom.functions.sql import quote
+from fitloom.functions.expressions import quote
 from fitloom.llm.frames import attach, map_texts, stored, unboxed
 from fitloom.llm.words import Words, covered, hash_pairs, hash_spans, run_starts
 

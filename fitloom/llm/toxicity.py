@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import expit, to_vector
-from fitloom.functions.sql import quote
+from fitloom.functions.expressions import quote
 from fitloom.llm.fingerprints import ScaledSketch
 from fitloom.llm.frames import attach, map_texts, most_frequent, stored, text_function, unboxed
 from fitloom.llm.words import LOWER_CASE, Words

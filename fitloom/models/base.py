@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from fitloom.errors import InputError
 from fitloom.functions.arrays import matrix_function, vector_of
 from fitloom.functions.cells import is_numeric
+from fitloom.functions.expressions import quote, quoted
 from fitloom.functions.randomness import bootstrap_count, bootstrap_counts
 from fitloom.functions.scores import first_maximum, threshold_label
-from fitloom.functions.sql import aggregate, assign, literal, quote, select
 from fitloom.models.blocks import MIN_SHARD_ROWS, Block, Blocks, Rounds, block_rows, shard_count
 from fitloom.operators.splitting import FOLD, MAX_CLASSES
 from fitloom.operators.validation import all_usable, parse_names, require_columns, require_complete, require_numeric
@@ -38,10 +38,10 @@ class Sample:
             counts = bootstrap_counts(block.bits, self.bootstrap)
         return counts if self.without_fold is None else counts * (block.fold != self.without_fold)
 
-    def copies(self, key: str) -> str:
-        """``weights`` as SQL, for models that are fitted by DataFrame operations."""
-        count = "1" if self.bootstrap is None else bootstrap_count(quote(key), self.bootstrap)
-        return count if self.without_fold is None else f"IF({FOLD} = {self.without_fold}, 0, {count})"
+    def copies(self, key: str) -> Column:
+        """``weights`` as a column, for models that are fitted by DataFrame operations."""
+        count = F.lit(1) if self.bootstrap is None else bootstrap_count(key, self.bootstrap)
+        return count if self.without_fold is None else F.when(F.col(FOLD) == self.without_fold, 0).otherwise(count)
 
 
 class TrainingSet:
@@ -66,7 +66,7 @@ class TrainingSet:
         require_numeric(rows, [target, *self.features])
         bookkeeping = [key, FOLD] if n_folds else [key]
         require_columns(rows, bookkeeping)
-        self.rows = select(rows, *parse_names([*bookkeeping, *self.features, target]))
+        self.rows = rows.select(quoted(parse_names([*bookkeeping, *self.features, target])))
         self.target = target
         self.key = key
         self.n_folds = n_folds
@@ -82,22 +82,20 @@ class TrainingSet:
     def _checked_groups(self, classify: bool) -> list[Row]:
         """One scan that sizes up each class, or all rows of a regression, and refuses what cannot be fitted."""
         columns = [self.target, *self.features]
-        rows = select(
-            self.rows,
-            target=quote(self.target),
-            is_complete=all_usable(self.rows, columns),
-            width=f"size({vector_of(self.rows, self.features)})" if self.has_arrays else str(len(self.features)),
+        width = F.size(vector_of(self.rows, self.features)) if self.has_arrays else F.lit(len(self.features))
+        rows = self.rows.select(quote(self.target), all_usable(self.rows, columns), width)
+        groups = (
+            rows.toDF("target", "is_complete", "width")
+            .groupBy(["target"] if classify else [])
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.min("target").alias("lowest_target"),
+                F.bool_and("is_complete").alias("is_complete"),
+                F.min("width").alias("narrowest"),
+                F.max("width").alias("widest"),
+            )
         )
-        groups = aggregate(
-            rows,
-            ["target"] if classify else [],
-            n_rows="count(*)",
-            lowest_target="min(target)",
-            is_complete="bool_and(is_complete)",
-            narrowest="min(width)",
-            widest="max(width)",
-        )
-        found = collect_at_most(groups.where("n_rows > 0"), MAX_CLASSES, f"classes in {self.target}")
+        found = collect_at_most(groups.where(F.col("n_rows") > 0), MAX_CLASSES, f"classes in {self.target}")
         if not found:
             raise InputError("There are no rows to fit on")
         if not all(group.is_complete for group in found):
@@ -138,7 +136,7 @@ class TrainingSet:
     def rows_of(self, sample: Sample) -> DataFrame:
         if sample == Sample():
             return self.rows
-        return self.rows.selectExpr("*", f"explode(array_repeat(0, {sample.copies(self.key)})) AS _copy").drop("_copy")
+        return self.rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), sample.copies(self.key)))).drop("_copy")
 
     def _block_rows(self) -> DataFrame:
         return block_rows(self.rows, self.features, self.key, self.target, FOLD if self.n_folds else None)
@@ -181,21 +179,22 @@ class Predictor(Fitted):
         """For a batch of rows inside a task: a row of class probabilities, or one value, for each."""
         raise NotImplementedError(f"{type(self).__name__} scores tables, not single batches")
 
-    def scores_sql(self) -> str | None:
+    def native_scores(self) -> Column | None:
         """``predict`` as an expression over number columns, for models simple enough to stay in the JVM."""
         return None
 
     def scores(self, df: DataFrame) -> Column:
-        native = all(is_numeric(df.schema[name]) for name in self.features) and self.scores_sql()
-        if native:
-            return F.expr(f"IF({all_usable(df, self.features)}, {native}, NULL)")
+        native = self.native_scores() if all(is_numeric(df.schema[name]) for name in self.features) else None
+        if native is not None:
+            return F.when(all_usable(df, self.features), native)
         result_type = "double" if self.classes is None else "array<double>"
         return matrix_function(self.predict, vector_of(df, self.features), result_type)
 
     def with_prediction(self, scored: DataFrame) -> DataFrame:
         """Add the class of highest probability; ties go to the lowest."""
-        place = threshold_label("probabilities[1]") if len(self.classes) == 2 else first_maximum("probabilities")
-        return assign(scored, {"prediction": f"get({literal(self.classes)}, {place})"})
+        probabilities = F.col("probabilities")
+        place = threshold_label(probabilities[1]) if len(self.classes) == 2 else first_maximum(probabilities)
+        return scored.withColumn("prediction", F.get(F.lit(list(self.classes)), place))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.features)

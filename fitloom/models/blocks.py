@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from fitloom.cluster import checkpoint, hadoop_path, parallelism, shared_folder
 from fitloom.functions.arrays import map_batches, map_groups, to_matrix, to_vector, vector_of
+from fitloom.functions.expressions import quote
 from fitloom.functions.randomness import random_bits
-from fitloom.functions.sql import as_double, quote, select
 
 BLOCK_BYTES = 16 * 2**20
 BATCH_BYTES = 2**20
@@ -77,12 +78,11 @@ def block_rows(
     df: DataFrame, features: Sequence[str], key: str, target: str | None = None, fold: str | None = None
 ) -> DataFrame:
     """The columns that a ``Block`` is made from."""
-    return select(
-        df,
-        bits=random_bits(quote(key), "block"),
-        x=vector_of(df, features),
-        y=as_double(target) if target else "0D",
-        fold=f"CAST({quote(fold) if fold else 0} AS SMALLINT)",
+    return df.select(
+        random_bits(key, "block").alias("bits"),
+        vector_of(df, features).alias("x"),
+        (F.col(quote(target)) if target else F.lit(0)).cast("double").alias("y"),
+        (F.col(quote(fold)) if fold else F.lit(0)).cast("short").alias("fold"),
     )
 
 
@@ -177,7 +177,7 @@ class Blocks:
         """
         if n_shards <= MAX_DEALT_SHARDS_PER_CORE * parallelism(rows.sparkSession):
             rows = rows.repartition(n_shards, "bits").sortWithinPartitions("bits")
-        return cls.of_tables(rows, lambda table: prepare(_block(table)) if prepare else _block(table), n_shards, n_cells)
+        return cls.of_tables(rows, (lambda table: prepare(_block(table))) if prepare else _block, n_shards, n_cells)
 
     def map(self, function: Callable[[Block], Block], reliably: bool = False) -> "Blocks":
         """Changed blocks. Those made ``reliably`` are written to a checkpoint, and so do not depend on these."""
@@ -200,7 +200,7 @@ class Blocks:
         """The blocks once per lane, keyed by its number."""
         if n_lanes not in self._lanes:
             shards = self._entries.coalesce(self.n_shards)
-            lanes = (shards.selectExpr(f"{lane}L AS key", "value") for lane in range(1, n_lanes))
+            lanes = (shards.select(F.lit(lane).cast("long").alias("key"), "value") for lane in range(1, n_lanes))
             self._lanes[n_lanes] = reduce(DataFrame.union, lanes, shards)
         return self._lanes[n_lanes]
 
@@ -259,13 +259,14 @@ class Rounds:
 
         spark = self._spark = rows.sparkSession
         self._n_blocks, self._folder = n_blocks, f"{shared_folder(spark)}/rounds-{uuid.uuid4().hex}"
-        dealt = rows.selectExpr("*", f"pmod(bits, {n_rounds * n_blocks}) AS block")
+        dealt = rows.withColumn("block", F.pmod("bits", F.lit(n_rounds * n_blocks)))
         blocks_per_file = math.ceil(n_blocks / (TASKS_PER_CORE * parallelism(spark)))
         layout = {"maxRecordsPerFile": blocks_per_file, "parquet.page.size.row.check.min": 1}
         blocks = map_groups(dealt, ["block"], pack, _ENTRY_SCHEMA)
         blocks.write.options(**layout).partitionBy("key").parquet(self._folder)
         stored = spark.read.schema(_ENTRY_SCHEMA).parquet(self._folder)
-        self._rounds = [stored.where(f"key = {key}") for (key,) in sorted(stored.select("key").distinct().collect())]
+        keys = sorted(stored.select("key").distinct().collect())
+        self._rounds = [stored.where(F.col("key") == key) for (key,) in keys]
 
     def __len__(self) -> int:
         return len(self._rounds)

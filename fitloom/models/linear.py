@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from fitloom.cluster import concurrently
 from fitloom.errors import ConvergenceWarning, InputError
-from fitloom.functions.sql import as_double, linear_form
+from fitloom.functions.expressions import linear_form, quote
 from fitloom.models.base import Learner, Predictor, Sample, TrainingSet
 from fitloom.operators.encoding import polynomial_terms
 from fitloom.operators.moments import Moments, moments
@@ -61,10 +63,10 @@ class LinearModel(Predictor):
     is_unique: bool = True
 
     @property
-    def terms(self) -> dict[str, str]:
+    def terms(self) -> dict[str, Column]:
         return polynomial_terms(self.features, self.degree)
 
-    def scores_sql(self) -> str:
+    def native_scores(self) -> Column:
         return linear_form(self.terms.values(), self.coefficients, self.intercept)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
@@ -89,7 +91,7 @@ class LinearRegression(Learner):
         if data.classes is not None:
             raise InputError("Linear regression does not classify")
         data.require_plain_features()
-        values = [*polynomial_terms(data.features, self.degree).values(), as_double(data.target)]
+        values = [*polynomial_terms(data.features, self.degree).values(), F.col(quote(data.target))]
         return moments(data.rows_of(sample), [*data.features, data.target], values)
 
     def solve(self, found: Moments, features: Sequence[str]) -> LinearModel:

@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.arrays import chunks, class_probabilities, expit
+from fitloom.functions.expressions import linear_form, quote
 from fitloom.functions.scores import sigmoid
-from fitloom.functions.sql import as_double, linear_form
 from fitloom.models.base import Learner, Predictor, Sample, TrainingSet
 from fitloom.models.solvers import Probe, newton, quasi_newton, solve_together, sum_single_output, with_intercept
 
@@ -58,11 +60,12 @@ class LogisticModel(Predictor):
     def predict(self, x: np.ndarray) -> np.ndarray:
         return class_probabilities(x @ self.coefficients + self.intercepts)
 
-    def scores_sql(self) -> str | None:
+    def native_scores(self) -> Column | None:
         if len(self.intercepts) > 1:
             return None
-        share = sigmoid(linear_form(map(as_double, self.features), self.coefficients[:, 0], self.intercepts[0]))
-        return f"array(1 - {share}, {share})"
+        values = (F.col(quote(name)).cast("double") for name in self.features)
+        share = sigmoid(linear_form(values, self.coefficients[:, 0], self.intercepts[0]))
+        return F.array(1 - share, share)
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,11 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError, require_choice
 from fitloom.functions.arrays import chunks, matrix_function, vector_of
 from fitloom.functions.randomness import bootstrap_counts
-from fitloom.functions.sql import assign
 from fitloom.models.base import Learner, Predictor, Sample, TrainingSet
 from fitloom.models.blocks import Block, Blocks
 from fitloom.models.trees import criteria
@@ -175,9 +175,9 @@ class RandomForest(Learner):
                 trees[number].value[node] = median
         if any(sapling.is_bud.any() for sapling in saplings):
             branches = crowns.grow_branches(raw)
-            if branches.selectExpr("coalesce(sum(length(nodes)), 0)").first()[0] > MAX_COLLECTED_BRANCH_BYTES:
-                numbered = [assign(branches, {"tree": f"tree - {own.start}"}) for own in forests]
-                tables = (table.where(f"tree >= 0 AND tree < {self.n_trees}") for table in numbered)
+            if (branches.agg(F.sum(F.length("nodes"))).first()[0] or 0) > MAX_COLLECTED_BRANCH_BYTES:
+                numbered = [branches.withColumn("tree", F.col("tree") - own.start) for own in forests]
+                tables = (table.where(F.col("tree").between(0, self.n_trees - 1)) for table in numbered)
                 return [SpreadForest(data.features, data.classes, trees[own], t) for own, t in zip(forests, tables)]
             trees = _grafted(trees, branches)
         return [ForestModel(data.features, data.classes, trees[own]) for own in forests]

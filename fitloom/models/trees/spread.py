@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint, counted_checkpoint
 from fitloom.functions.arrays import map_batches, to_matrix, to_vector, vector_of
-from fitloom.functions.sql import aggregate, array_of, assign
 from fitloom.models.base import Predictor
 from fitloom.models.trees.tree import Tree
 from fitloom.operators.joins import look_up
@@ -59,17 +58,18 @@ class SpreadForest(Predictor):
     def importances(self) -> np.ndarray:
         """Each feature's share of the total decrease in impurity."""
         width = len(self.features)
-        below = self.branches.selectExpr(*(f"coalesce(sum(gains[{slot}]), 0)" for slot in range(width))).first()
+        sums = (F.coalesce(F.sum(F.col("gains")[slot]), F.lit(0.0)) for slot in range(width))
+        below = self.branches.agg(*sums).first()
         gains = np.array(below) + sum(np.bincount(crown.feature, crown.gain, width) for crown in self.crowns)
         return gains / (gains.sum() or 1.0)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         """Equal rows are scored once, so copies do not crowd at one branch."""
         require_numeric(dataset, self.features)
-        point = f"IF({all_usable(dataset, self.features)}, {vector_of(dataset, self.features)}, NULL)"
-        rows = assign(dataset, {"_point": point})
+        point = F.when(all_usable(dataset, self.features), vector_of(dataset, self.features))
+        rows = dataset.withColumn("_point", point)
         distinct = rows.select("_point").dropna().distinct()
-        points, n_points = counted_checkpoint(distinct.selectExpr("_point", "monotonically_increasing_id() AS id"))
+        points, n_points = counted_checkpoint(distinct.withColumn("id", F.monotonically_increasing_id()))
 
         outputs = [f"output_{slot}" for slot in range(self.crowns[0].value.shape[1])]
         visits = map_batches(points, partial(_visits, self.crowns), _VISITS)
@@ -78,10 +78,10 @@ class SpreadForest(Predictor):
         meetings = meetings.repartition("tree", "node").sortWithinPartitions("tree", "node", F.desc_nulls_last("depth"))
         schema = ", ".join(["id BIGINT", *(f"{name} DOUBLE" for name in outputs)])
         votes = map_batches(meetings, partial(_votes, self.crowns, outputs), schema)
-        means = aggregate(votes, ["id"], _mean=array_of(f"avg({name})" for name in outputs))
+        means = votes.groupBy("id").agg(F.array(*map(F.avg, outputs)).alias("_mean"))
 
         n_bytes = 8 * (len(self.features) + len(outputs)) * n_points
         scored = look_up(rows, checkpoint(points.join(means, "id").drop("id")), ["_point"], n_points, n_bytes)
         if self.classes is None:
-            return assign(scored, {"prediction": "_mean[0]"}).drop("_point", "_mean")
-        return self.with_prediction(assign(scored, {"probabilities": "_mean"}).drop("_point", "_mean"))
+            return scored.withColumn("prediction", F.col("_mean")[0]).drop("_point", "_mean")
+        return self.with_prediction(scored.withColumn("probabilities", F.col("_mean")).drop("_point", "_mean"))

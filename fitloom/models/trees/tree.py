@@ -4,9 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
-from fitloom.functions.sql import aggregate, array_of, as_double, number_list
+from fitloom.functions.arrays import vector_of
+from fitloom.functions.expressions import number_list
 from fitloom.models.base import TrainingSet
 
 MAX_BINS = 255
@@ -105,13 +107,11 @@ class Bins:
         if not 2 <= n_bins <= MAX_BINS:
             raise InputError(f"The number of bins must be from 2 to {MAX_BINS}")
         data.require_plain_features()
-        cells = data.rows.selectExpr(f"posexplode({array_of(map(as_double, columns or data.features))}) AS (slot, x)")
+        cells = data.rows.select(F.posexplode(vector_of(data.rows, columns or data.features)).alias("slot", "x"))
         levels = number_list(np.arange(1, n_bins) / n_bins)
-        sketch = f"percentile_approx(x, {levels}, {4 * n_bins})"
+        sketch = F.percentile_approx("x", levels, 4 * n_bins)
         edges = []
-        for _, low, high, marks in sorted(
-            aggregate(cells, ["slot"], low="min(x)", high="max(x)", marks=sketch).collect()
-        ):
+        for _, low, high, marks in sorted(cells.groupBy("slot").agg(F.min("x"), F.max("x"), sketch).collect()):
             # An edge at the maximum would separate nothing; just below it, it sets the maximum apart.
             cuts = np.minimum(marks, np.nextafter(high, -np.inf)) if low < high else marks
             edges.append(np.unique(cuts))

@@ -10,12 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint, parallelism
 from fitloom.errors import InputError, require_choice
 from fitloom.functions.arrays import chunks, to_vector
-from fitloom.functions.sql import aggregate, quote, select
+from fitloom.functions.expressions import quote
 from fitloom.models.blocks import Blocks
 from fitloom.operators.dictionary import Dictionary, build_dictionary
 from fitloom.operators.quantiles import exact
@@ -29,9 +30,9 @@ MAX_FREQUENT_ITEMS = math.isqrt(2 * MAX_CANDIDATES)
 ITEMSET_SCHEMA = "itemset ARRAY<STRING>, n_baskets BIGINT"
 
 
-def distinct_items(column: str) -> str:
+def distinct_items(column: str) -> Column:
     """A basket's set of non-null items; a null basket is empty."""
-    return f"array_compact(array_distinct(coalesce({quote(column)}, array())))"
+    return F.array_compact(F.array_distinct(F.coalesce(quote(column), F.array())))
 
 
 @dataclass(eq=False)
@@ -46,10 +47,14 @@ class BasketIndicators(Fitted):
         return self.dictionary.entries("item", "position")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        items = select(dataset, self.key, item=f"explode_outer({distinct_items(self.column)})")
-        coded = self.dictionary.add_codes(items, {"item": "position"})
-        baskets = aggregate(coded, [self.key], positions="sort_array(collect_list(CAST(position AS INT)))")
-        return select(baskets, self.key, width=f"CAST({self.dictionary.size('item')} AS INT)", positions="positions")
+        key = quote(self.key)
+        items = dataset.select(key, F.explode_outer(distinct_items(self.column)).alias("item"))
+        return (
+            self.dictionary.add_codes(items, {"item": "position"})
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_list(F.col("position").cast("int"))).alias("positions"))
+            .select(key, F.lit(self.dictionary.size("item")).cast("int").alias("width"), "positions")
+        )
 
 
 @dataclass(eq=False)
@@ -61,7 +66,7 @@ class BasketEncoder(Step):
 
     def _fit(self, dataset: DataFrame) -> BasketIndicators:
         require_columns(dataset, [self.column, self.key])
-        items = select(dataset, item=f"explode({quote(self.column)})").where("item IS NOT NULL")
+        items = dataset.select(F.explode(quote(self.column)).alias("item")).where(F.col("item").isNotNull())
         return BasketIndicators(self.column, self.key, build_dictionary(items, ["item"]))
 
 
@@ -96,7 +101,12 @@ def _apriori(baskets: DataFrame, min_count: int) -> DataFrame | None:
 
     Baskets are never shuffled, and neither a staple nor a very long basket makes any task larger.
     """
-    items = aggregate(baskets.selectExpr("explode(items) AS item"), ["item"], n="count(*)").where(f"n >= {min_count}")
+    items = (
+        baskets.select(F.explode("items").alias("item"))
+        .groupBy("item")
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= min_count)
+    )
     frequent = sorted(items.limit(MAX_FREQUENT_ITEMS + 1).collect())
     if len(frequent) > MAX_FREQUENT_ITEMS:
         return None
@@ -117,7 +127,8 @@ def _apriori(baskets: DataFrame, min_count: int) -> DataFrame | None:
 def _fp_growth(baskets: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
     # Half a basket less keeps MLlib's rounding from missing an itemset that is exactly at the limit.
     model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / max(n_baskets, 1)).fit(baskets)
-    return checkpoint(select(model.freqItemsets, itemset="sort_array(items)", n_baskets="freq"))
+    found = model.freqItemsets.select(F.sort_array("items").alias("itemset"), F.col("freq").alias("n_baskets"))
+    return checkpoint(found)
 
 
 @dataclass
@@ -133,30 +144,33 @@ class Itemsets:
         Either side may hold several items; MLlib's rules have only one on the right.
         """
         total, limit = self.n_baskets, exact(min_confidence)
-        divisible = self.table.where("size(itemset) > 1").repartition(parallelism(self.table.sparkSession), "itemset")
-        divisions = divisible.selectExpr(
-            "itemset", "n_baskets AS n", "explode(sequence(1L, shiftleft(1L, size(itemset)) - 2)) AS mask"
-        )
-        sides = select(
-            divisions,
-            "n",
-            antecedent="filter(itemset, (item, place) -> getbit(mask, place) = 1)",
-            consequent="filter(itemset, (item, place) -> getbit(mask, place) = 0)",
-        )
-        whole_n = "CAST(n AS DECIMAL(18))"
-        whole_a = "CAST(n_a AS DECIMAL(18))"
-        strong = sides.join(select(self.table, antecedent="itemset", n_a="n_baskets"), "antecedent").where(
-            f"{whole_n} * {limit.denominator} >= {whole_a} * {limit.numerator}"
+        last_mask = F.pow(F.lit(2), F.size("itemset")).cast("long") - 2
+        sides = (
+            self.table.where(F.size("itemset") > 1)
+            .repartition(parallelism(self.table.sparkSession), "itemset")
+            .withColumn("mask", F.explode(F.sequence(F.lit(1), last_mask)))
+            .select(
+                F.col("n_baskets").alias("n"),
+                F.filter("itemset", lambda _, place: F.getbit("mask", place) == 1).alias("antecedent"),
+                F.filter("itemset", lambda _, place: F.getbit("mask", place) == 0).alias("consequent"),
+            )
         )
-        return select(
-            strong.join(select(self.table, consequent="itemset", n_c="n_baskets"), "consequent"),
-            "antecedent",
-            "consequent",
-            support=f"n / {total}",
-            confidence="n / n_a",
-            lift=f"CAST({whole_n} * {total} AS DOUBLE) / CAST({whole_a} * n_c AS DOUBLE)",
-            leverage=f"CAST({whole_n} * {total} - {whole_a} * n_c AS DOUBLE) / {total} / {total}",
-            conviction=f"try_divide(({total} - n_c) / {total}, (n_a - n) / n_a)",
+        counts = self.table.select("itemset", "n_baskets")
+        n, n_a, n_c = F.col("n"), F.col("n_a"), F.col("n_c")
+        whole_n, whole_a = n.cast("decimal(18)"), n_a.cast("decimal(18)")
+        return (
+            sides.join(counts.toDF("antecedent", "n_a"), "antecedent")
+            .where(whole_n * limit.denominator >= whole_a * limit.numerator)
+            .join(counts.toDF("consequent", "n_c"), "consequent")
+            .select(
+                "antecedent",
+                "consequent",
+                (n / total).alias("support"),
+                (n / n_a).alias("confidence"),
+                ((whole_n * total).cast("double") / (whole_a * n_c).cast("double")).alias("lift"),
+                ((whole_n * total - whole_a * n_c).cast("double") / total / total).alias("leverage"),
+                F.try_divide((total - n_c) / total, (n_a - n) / n_a).alias("conviction"),
+            )
         )
 
 
@@ -169,9 +183,9 @@ def frequent_itemsets(df: DataFrame, column: str, min_support: float, method: st
     require_columns(df, [column])
     if not 0 < min_support <= 1:
         raise InputError("The minimum support must be above 0 and at most 1")
-    baskets = select(df, items=f"CAST({distinct_items(column)} AS ARRAY<STRING>)")
+    baskets = df.select(distinct_items(column).cast("array<string>").alias("items"))
     n_baskets = df.count()
     min_count = max(math.ceil(exact(min_support) * n_baskets), 1)
     counted = _apriori(baskets, min_count) if method == "apriori" else None
     counted = _fp_growth(baskets, min_count, n_baskets) if counted is None else counted
-    return Itemsets(counted.selectExpr("*", f"n_baskets / {max(n_baskets, 1)} AS support"), max(n_baskets, 1))
+    return Itemsets(counted.withColumn("support", F.col("n_baskets") / max(n_baskets, 1)), max(n_baskets, 1))

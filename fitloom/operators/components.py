@@ -3,10 +3,10 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint
 from fitloom.functions.arrays import map_batches, to_vector
-from fitloom.functions.sql import aggregate, select
 from fitloom.operators.joins import salted_join
 
 MAX_TASK_EDGES = 2_000_000
@@ -48,15 +48,16 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     Tasks first replace their own edges by fewer. While too many are left, every node joins the neighbour that
     comes first in a random order (Lacki and others, 2018), which shrinks even a long chain by a constant factor.
     """
-    edges = checkpoint(map_batches(edges.select("a", "b"), _stars, "a BIGINT, b BIGINT").where("a != b"))
+    stars = map_batches(edges.select("a", "b"), _stars, "a BIGINT, b BIGINT")
+    edges = checkpoint(stars.where(F.col("a") != F.col("b")))
     if edges.count() <= MAX_TASK_EDGES:
-        return select(map_batches(edges.coalesce(1), _stars, "a BIGINT, b BIGINT"), node="a", component="b")
+        return map_batches(edges.coalesce(1), _stars, "a BIGINT, b BIGINT").toDF("node", "component")
 
-    pairs = ", ".join(f"struct({node} AS node, {near} AS near)" for node in "ab" for near in "ab")
-    first = f"min_by(near, xxhash64({level}, near))"
-    groups = checkpoint(aggregate(edges.selectExpr(f"inline(array({pairs}))"), ["node"], group=first))
+    pairs = F.array(*(F.struct(F.col(node).alias("node"), F.col(near).alias("near")) for node in "ab" for near in "ab"))
+    first = F.min_by("near", F.xxhash64(F.lit(level), "near"))
+    groups = checkpoint(edges.select(F.inline(pairs)).groupBy("node").agg(first.alias("group")))
     for end, other in ("ab", "ba"):
-        moved = salted_join(edges, select(groups, "group", **{end: "node"}), [end], "inner")
-        edges = select(moved, other, **{end: "group"})
-    merged = select(connected_components(edges.distinct(), level + 1), "component", group="node")
-    return select(salted_join(groups, merged, ["group"]), "node", component="coalesce(component, `group`)")
+        moved = salted_join(edges, groups.withColumnRenamed("node", end), [end], "inner")
+        edges = moved.select(other, F.col("group").alias(end))
+    merged = connected_components(edges.distinct(), level + 1).withColumnRenamed("node", "group")
+    return salted_join(groups, merged, ["group"]).select("node", F.coalesce("component", "group").alias("component"))

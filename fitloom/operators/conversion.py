@@ -1,10 +1,11 @@
 """Converting a text column to numbers, with an account of the cells that resist."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.cells import to_number
-from fitloom.functions.sql import assign, quote, select
+from fitloom.functions.expressions import quote
 from fitloom.operators.validation import require_columns
 from fitloom.stages import ROW_KEY
 
@@ -12,11 +13,11 @@ from fitloom.stages import ROW_KEY
 def parse_numbers(df: DataFrame, column: str, strict: bool = False, key: str = ROW_KEY) -> DataFrame:
     """Each row's ``raw_text``, its ``amount`` and a ``status`` of ``ok``, ``missing`` or ``bad``."""
     require_columns(df, [key, column])
-    parsed = select(df, key, raw_text=quote(column), amount=to_number(quote(column)))
-    status = "CASE WHEN raw_text IS NULL THEN 'missing' WHEN amount IS NULL THEN 'bad' ELSE 'ok' END"
-    parsed = assign(parsed, {"status": status})
+    text = F.col(quote(column))
+    status = F.when(F.col("raw_text").isNull(), "missing").when(F.col("amount").isNull(), "bad").otherwise("ok")
+    parsed = df.select(quote(key), text.alias("raw_text"), to_number(text).alias("amount")).withColumn("status", status)
     if strict:
-        n_bad, first = parsed.where("status = 'bad'").selectExpr("count(*)", f"min({quote(key)})").first()
+        n_bad, first = parsed.where(F.col("status") == "bad").agg(F.count("*"), F.min(quote(key))).first()
         if n_bad:
             raise InputError(f"{n_bad} cells of {column} are not numbers; the first has {key} {first}")
     return parsed

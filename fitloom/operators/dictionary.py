@@ -4,11 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.cells import is_text
-from fitloom.functions.sql import aggregate, array_of, quote, quoted, select, sum_of
+from fitloom.functions.expressions import quote, quoted, sum_of
 from fitloom.operators.joins import look_up
 from fitloom.operators.ranking import number_rows
 
@@ -28,15 +28,14 @@ def stack_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     """Unpivot columns of mixed types into one value column per type, so that one shuffle serves them all."""
     types = [df.schema[name].dataType.simpleString() for name in columns]
     holder_of = {kind: f"value_{number}" for number, kind in enumerate(dict.fromkeys(types))}
+    empty = {kind: F.lit(None).cast(kind).alias(holder) for kind, holder in holder_of.items()}
 
-    def cell(slot: int) -> str:
-        values = (
-            f"CAST({quote(columns[slot]) if kind == types[slot] else 'NULL'} AS {kind}) AS {holder}"
-            for kind, holder in holder_of.items()
-        )
-        return f"struct({slot} AS slot, {', '.join(values)})"
+    def cell(slot: int) -> Column:
+        kind = types[slot]
+        values = empty | {kind: F.col(quote(columns[slot])).cast(kind).alias(holder_of[kind])}
+        return F.struct(F.lit(slot).alias("slot"), *values.values())
 
-    rows = df.selectExpr(*quoted(keep), f"inline({array_of(map(cell, range(len(columns))))})")
+    rows = df.select(*quoted(keep), F.inline(F.array(*map(cell, range(len(columns))))))
     return Cells(rows, [holder_of[kind] for kind in types])
 
 
@@ -55,7 +54,7 @@ class Dictionary:
 
     def entries(self, column: str, code: str = "code") -> DataFrame:
         slot = self.columns.index(column)
-        return select(self.table.where(f"slot = {slot}"), **{column: self.holders[slot], code: "code"})
+        return self.table.where(F.col("slot") == slot).select(self.holders[slot], "code").toDF(column, code)
 
     def add_codes(self, df: DataFrame, codes: Mapping[str, str]) -> DataFrame:
         """Add the code of each row's value in each column; a value that was not seen in fitting gets null."""
@@ -71,12 +70,12 @@ def build_dictionary(df: DataFrame, columns: Sequence[str], first_seen_by: str |
         return Dictionary([], [], [], [], None)
     cells = stack_cells(df, columns, [first_seen_by] if first_seen_by else [])
     if first_seen_by:
-        values = aggregate(cells.rows, ["slot", *cells.value_columns], first_seen=f"min({quote(first_seen_by)})")
+        values = cells.rows.groupBy("slot", *cells.value_columns).agg(F.min(quote(first_seen_by)).alias("first_seen"))
         order = ["first_seen"]
     else:
         values = cells.rows.distinct()
         order = [F.asc_nulls_last(name) for name in cells.value_columns]
-    text_bytes = sum_of(f"coalesce(octet_length({field.name}), 0)" for field in values.schema if is_text(field))
+    text_bytes = sum_of(F.coalesce(F.octet_length(field.name), F.lit(0)) for field in values.schema if is_text(field))
     numbered = number_rows(values, order, "code", section="slot", weight=text_bytes)
     slots = range(len(columns))
     sizes = [numbered.sizes[slot] for slot in slots]

@@ -1,16 +1,18 @@
 """Encoders that turn categories into numbers: ranks, indicators, digits and hashed counts."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, combinations_with_replacement, groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.cells import numeric_columns
-from fitloom.functions.sql import array_of, as_double, assign, literal, quote, select, sum_of
+from fitloom.functions.expressions import quote, quoted, sum_of
 from fitloom.operators.dictionary import Dictionary, build_dictionary, stack_cells
-from fitloom.operators.rows import append_rows
 from fitloom.operators.validation import require_columns, require_complete
 from fitloom.sources.tables import collect_at_most
 from fitloom.stages import ROW_KEY, Fitted, Step
@@ -40,9 +42,9 @@ class RankCodes(Fitted):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         coded, codes = _with_codes(dataset, self.dictionary)
         if not self.ordinal:
-            return select(assign(coded, codes), *dataset.columns)
-        doubles = {name: as_double(code) for name, code in codes.items()}
-        return select(assign(coded, doubles), *codes, *_others(dataset, list(codes)))
+            return coded.select(*(F.col(quote(codes.get(name, name))).alias(name) for name in dataset.columns))
+        doubles = (F.col(code).cast("double").alias(name) for name, code in codes.items())
+        return coded.select(*doubles, *quoted(_others(dataset, list(codes))))
 
 
 @dataclass(eq=False)
@@ -57,8 +59,8 @@ class LabelEncoder(Step):
         return RankCodes(build_dictionary(dataset, self.columns), self.ordinal)
 
 
-def _indicator_name(column: str) -> str:
-    return f"concat({literal(column + '_')}, coalesce(CAST({quote(column)} AS STRING), '{NULL_LEVEL}'))"
+def _indicator_name(column: str) -> Column:
+    return F.concat(F.lit(f"{column}_"), F.coalesce(F.col(quote(column)).cast("string"), F.lit(NULL_LEVEL)))
 
 
 @dataclass(eq=False)
@@ -74,21 +76,22 @@ class SparseIndicators(Fitted):
     def names(self) -> DataFrame:
         """The ``position`` and ``indicator_name`` of every indicator."""
         lists = (
-            select(self.dictionary.entries(name), position=f"code + {start}", indicator_name=_indicator_name(name))
+            self.dictionary.entries(name).select(
+                (F.col("code") + start).alias("position"), _indicator_name(name).alias("indicator_name")
+            )
             for name, start in self.starts.items()
         )
-        return append_rows(*lists)
+        return reduce(DataFrame.unionByName, lists)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         coded, codes = _with_codes(dataset, self.dictionary)
-        positions = array_of(f"CAST({codes[name]} + {start} AS INT)" for name, start in self.starts.items())
-        names = array_of(f"IF({code} IS NULL, NULL, {_indicator_name(name)})" for name, code in codes.items())
-        return select(
-            coded,
-            *_others(dataset, list(codes)),
-            width=f"CAST({sum(self.dictionary.sizes)} AS INT)",
-            positions=f"array_compact({positions})",
-            indicator_names=f"array_compact({names})",
+        positions = ((F.col(codes[name]) + start).cast("int") for name, start in self.starts.items())
+        names = (F.when(F.col(code).isNotNull(), _indicator_name(name)) for name, code in codes.items())
+        return coded.select(
+            *quoted(_others(dataset, list(codes))),
+            F.lit(sum(self.dictionary.sizes)).cast("int").alias("width"),
+            F.array_compact(F.array(*positions)).alias("positions"),
+            F.array_compact(F.array(*names)).alias("indicator_names"),
         )
 
 
@@ -109,7 +112,7 @@ class DummyColumns(Fitted):
 
     levels: dict[str, list]
 
-    def indicators(self) -> dict[str, str]:
+    def indicators(self) -> dict[str, Column]:
         """Expressions by name. Spark ignores case in names, so those that differ only in case get a ``_`` more."""
         indicators, taken = {}, set()
         for column, levels in self.levels.items():
@@ -118,11 +121,12 @@ class DummyColumns(Fitted):
                 while name.lower() in taken:
                     name += "_"
                 taken.add(name.lower())
-                indicators[name] = f"CAST({quote(column)} <=> {literal(level)} AS INT)"
+                indicators[name] = F.col(quote(column)).eqNullSafe(level).cast("int")
         return indicators
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return select(dataset, *_others(dataset, list(self.levels)), **self.indicators())
+        indicators = (indicator.alias(name) for name, indicator in self.indicators().items())
+        return dataset.select(*quoted(_others(dataset, list(self.levels))), *indicators)
 
 
 @dataclass(eq=False)
@@ -149,14 +153,14 @@ class DummyEncoder(Step):
         return DummyColumns({name: found[self.drop_first :] for name, found in ordered.items()})
 
 
-def digits(code: str, largest: int, base: int) -> list[str]:
+def digits(code: Column, largest: int, base: int) -> list[Column]:
     """The digits of a code, most significant first, padded to as many as ``largest`` needs."""
     if base < 2:
         raise InputError("The base must be at least 2")
     units = [1]
     while units[0] * base <= largest:
         units.insert(0, units[0] * base)
-    return [f"CAST(({code}) DIV {unit} % {base} AS INT)" for unit in units]
+    return [(F.floor(code / unit) % base).cast("int") for unit in units]
 
 
 @dataclass(eq=False)
@@ -171,11 +175,11 @@ class DigitColumns(Fitted):
         columns = {}
         for name in dataset.columns:
             if name in codes:
-                written = digits(f"coalesce({codes[name]} + 1, 0)", self.dictionary.size(name), self.base)
+                written = digits(F.coalesce(F.col(codes[name]) + 1, F.lit(0)), self.dictionary.size(name), self.base)
                 columns |= {f"{name}_{place}": digit for place, digit in enumerate(written)}
             else:
-                columns[name] = quote(name)
-        return select(coded, **columns)
+                columns[name] = F.col(quote(name))
+        return coded.select(*(column.alias(name) for name, column in columns.items()))
 
 
 @dataclass(eq=False)
@@ -198,25 +202,23 @@ class HashedCounts(Fitted):
     columns: Sequence[str]
     n_buckets: int = 8
 
-    def _bucket(self, column: str) -> str:
+    def _bucket(self, column: str) -> Column:
         """The 128-bit digest modulo the bucket count, from its last digit if that settles it, else by 32-bit words."""
-        digest = f"md5(CAST({quote(column)} AS STRING))"
+        digest = F.md5(F.col(quote(column)).cast("string"))
         if 16 % self.n_buckets == 0:
-            return f"(instr('0123456789abcdef', substr({digest}, 32)) - 1L) % {self.n_buckets}"
+            return (F.instr(F.lit("0123456789abcdef"), digest.substr(32, 1)) - 1) % self.n_buckets
         units = {25 - 8 * word: pow(2, 32 * word, self.n_buckets) for word in range(4)}
-        words = (
-            f"CAST(conv(substr({digest}, {start}, 8), 16, 10) AS BIGINT) * {unit}" for start, unit in units.items()
-        )
-        return f"{sum_of(words)} % {self.n_buckets}"
+        words = (F.conv(digest.substr(start, 8), 16, 10).cast("long") * unit for start, unit in units.items())
+        return sum_of(words) % self.n_buckets
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        others = _others(dataset, self.columns)
-        hashed = select(dataset, *others, _buckets=array_of(map(self._bucket, self.columns)))
-        counts = {f"col_{n}": f"size(_buckets) - size(array_remove(_buckets, {n}L))" for n in range(self.n_buckets)}
-        return select(hashed, *others, **counts)
+        others = quoted(_others(dataset, self.columns))
+        hashed = dataset.select(*others, F.array(*map(self._bucket, self.columns)).alias("_buckets"))
+        counts = (F.size("_buckets") - F.size(F.array_remove("_buckets", n)) for n in range(self.n_buckets))
+        return hashed.select(*others, *(count.alias(f"col_{n}") for n, count in enumerate(counts)))
 
 
-def polynomial_terms(columns: Sequence[str], degree: int) -> dict[str, str]:
+def polynomial_terms(columns: Sequence[str], degree: int) -> dict[str, Column]:
     """Every monomial from degree 1 to ``degree``, by names such as ``a``, ``a^2`` and ``a*b``."""
     if degree < 1:
         raise InputError("The degree must be at least 1")
@@ -225,5 +227,5 @@ def polynomial_terms(columns: Sequence[str], degree: int) -> dict[str, str]:
         for factors in combinations_with_replacement(columns, size):
             powers = ((name, len(list(repeats))) for name, repeats in groupby(factors))
             label = "*".join(name if power == 1 else f"{name}^{power}" for name, power in powers)
-            terms[label] = f"({' * '.join(map(as_double, factors))})"
+            terms[label] = reduce(operator.mul, (F.col(quote(name)).cast("double") for name in factors))
     return terms

@@ -5,150 +5,188 @@ starts from counts or sums that tasks pre-aggregate, so one group may hold most
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from fitloom.functions.cells import is_finite
-from fitloom.functions.sql import aggregate, assign, literal, quote, quoted, select
+from fitloom.functions.expressions import quote, quoted
 from fitloom.operators.quantiles import grouped_median, quantiles
 from fitloom.operators.ranking import running_totals
-from fitloom.operators.rows import append_rows
 
 SMALLEST_PROBABILITY = 2.0**-52
 
 
-def _ratio(top: str, bottom: str) -> str:
+def _ratio(top: Column, bottom: Column) -> Column:
     """A share in which 0/0 is 0."""
-    return f"coalesce(try_divide({top}, {bottom}), 0D)"
+    return F.coalesce(F.try_divide(top, bottom), F.lit(0.0))
 
 
-def _over(by: Sequence[str]) -> str:
+def _over(by: Sequence[str]) -> WindowSpec:
     """The window over one group's rows, for frames that are already reduced to a row per class."""
-    return f"OVER (PARTITION BY {', '.join(quoted(by)) or 'label IS NULL'})"
+    return Window.partitionBy(quoted(by) or [F.col("label").isNull()])
 
 
-def _headline(measure: str) -> str:
+def _headline(measure: str) -> Column:
     """Class 1's value where the classes are exactly 0 and 1, else the mean over the classes."""
-    is_binary = "count(*) = 2 AND count_if(try_cast(label AS DOUBLE) IN (0, 1)) = 2"
-    return f"IF({is_binary}, max_by({measure}, label), avg({measure}))"
+    is_binary = (F.count("*") == 2) & (F.count_if(F.col("label").try_cast("double").isin(0, 1)) == 2)
+    return F.when(is_binary, F.max_by(measure, "label")).otherwise(F.avg(measure))
 
 
 def side_by_side(reports: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Combine reports that have one row per group."""
-    stacked = append_rows(*reports)
-    return aggregate(stacked, by, **{name: f"max({quote(name)})" for name in stacked.columns if name not in by})
+    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), reports)
+    measures = (F.max(quote(name)).alias(name) for name in stacked.columns if name not in by)
+    return stacked.groupBy(quoted(by)).agg(*measures)
 
 
-def is_scored(actual: str, probabilities: str) -> str:
+def is_scored(actual: Column, probabilities: Column) -> Column:
     """True if all probabilities are finite and the actual class has a position among them."""
-    return f"{actual} >= 0 AND {actual} < size({probabilities}) AND forall({probabilities}, p -> {is_finite('p')})"
+    return (actual >= 0) & (actual < F.size(probabilities)) & F.forall(probabilities, is_finite)
 
 
-def surprise(probability: str) -> str:
+def surprise(probability: Column) -> Column:
     """One row's log loss, from the probability that it gave its actual class."""
-    clipped = f"least(greatest({probability}, {literal(SMALLEST_PROBABILITY)}), {literal(1 - SMALLEST_PROBABILITY)})"
-    return f"-ln({clipped})"
+    return -F.log(F.least(F.greatest(probability, F.lit(SMALLEST_PROBABILITY)), F.lit(1 - SMALLEST_PROBABILITY)))
 
 
 def confusion_matrix(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` for every actual and predicted class of a group, with 0 for pairs that never occur."""
-    counts = aggregate(outcomes, [*by, "actual", "prediction"], n="count(*)")
-    matrices = aggregate(
-        counts,
-        by,
-        classes="array_union(collect_set(actual), collect_set(prediction))",
-        cells="collect_list(struct(actual, prediction, n))",
+
+    def zeros(actual: Column) -> Column:
+        nothing = F.lit(0).cast("long").alias("n")
+        return F.transform("classes", lambda said: F.struct(actual.alias("actual"), said.alias("prediction"), nothing))
+
+    return (
+        outcomes.groupBy(*quoted(by), "actual", "prediction")
+        .agg(F.count("*").alias("n"))
+        .groupBy(quoted(by))
+        .agg(
+            F.array_union(F.collect_set("actual"), F.collect_set("prediction")).alias("classes"),
+            F.collect_list(F.struct("actual", "prediction", "n")).alias("cells"),
+        )
+        .select(*quoted(by), F.inline(F.concat("cells", F.flatten(F.transform("classes", zeros)))))
+        .groupBy(*quoted(by), "actual", "prediction")
+        .agg(F.sum("n").alias("n_rows"))
     )
-    zeros = "flatten(transform(classes, a -> transform(classes, p -> struct(a AS actual, p AS prediction, 0L AS n))))"
-    cells = matrices.selectExpr(*quoted(by), f"inline(concat(cells, {zeros}))")
-    return aggregate(cells, [*by, "actual", "prediction"], n_rows="sum(n)")
 
 
 def binary_report(outcomes: DataFrame) -> DataFrame:
     """One row for a 0/1 target: the four confusion counts, accuracy, and the scores of class 1."""
     cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
-    counts = {name: f"count_if(actual = {actual} AND prediction = {said})" for name, (actual, said) in cells.items()}
-    return aggregate(outcomes, [], n_test="count(*)", **counts).selectExpr(
+    counts = (
+        F.count_if((F.col("actual") == actual) & (F.col("prediction") == said)).alias(name)
+        for name, (actual, said) in cells.items()
+    )
+    tn, fp, fn, tp = map(F.col, cells)
+    return outcomes.agg(F.count("*").alias("n_test"), *counts).select(
         "*",
-        f"{_ratio('tp + tn', 'n_test')} AS accuracy",
-        f"{_ratio('tp', 'tp + fp')} AS precision_score",
-        f"{_ratio('tp', 'tp + fn')} AS recall_score",
-        f"{_ratio('2 * tp', '2 * tp + fp + fn')} AS f1_score",
+        _ratio(tp + tn, F.col("n_test")).alias("accuracy"),
+        _ratio(tp, tp + fp).alias("precision_score"),
+        _ratio(tp, tp + fn).alias("recall_score"),
+        _ratio(2 * tp, 2 * tp + fp + fn).alias("f1_score"),
     )
 
 
 def _class_scores(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and class that occurs as actual or predicted."""
-    sides = """inline(array(
-        struct(actual AS label, 1 AS is_actual, CAST(actual = prediction AS INT) AS is_hit),
-        struct(prediction AS label, 0 AS is_actual, 0 AS is_hit)))"""
-    tallies = aggregate(
-        outcomes.selectExpr(*quoted(by), sides),
-        [*by, "label"],
-        support="sum(is_actual)",
-        predicted="sum(1 - is_actual)",
-        hits="sum(is_hit)",
-    )
-    return tallies.selectExpr(
-        "*",
-        f"{_ratio('hits', 'predicted')} AS precision_score",
-        f"{_ratio('hits', 'support')} AS recall_score",
-        f"{_ratio('2 * hits', 'support + predicted')} AS f1_score",
+
+    def side(label: str, is_actual: int, is_hit: Column) -> Column:
+        return F.struct(F.col(label).alias("label"), F.lit(is_actual).alias("is_actual"), is_hit.alias("is_hit"))
+
+    is_right = (F.col("actual") == F.col("prediction")).cast("int")
+    hits, support, predicted = F.col("hits"), F.col("support"), F.col("predicted")
+    return (
+        outcomes.select(*quoted(by), F.inline(F.array(side("actual", 1, is_right), side("prediction", 0, F.lit(0)))))
+        .groupBy(*quoted(by), "label")
+        .agg(
+            F.sum("is_actual").alias("support"),
+            F.sum(1 - F.col("is_actual")).alias("predicted"),
+            F.sum("is_hit").alias("hits"),
+        )
+        .select(
+            "*",
+            _ratio(hits, predicted).alias("precision_score"),
+            _ratio(hits, support).alias("recall_score"),
+            _ratio(2 * hits, support + predicted).alias("f1_score"),
+        )
     )
 
 
 def label_metrics(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy, and precision, recall and F1 in their averaged forms over the classes that occur as actual."""
-    return aggregate(
-        _class_scores(outcomes, by).where("support > 0"),
-        by,
-        n_rows="sum(support)",
-        accuracy=_ratio("sum(hits)", "sum(support)"),
-        precision_score=_headline("precision_score"),
-        recall_score=_headline("recall_score"),
-        f1_score=_headline("f1_score"),
-        f1_micro=_ratio("2 * sum(hits)", "sum(support + predicted)"),
-        f1_macro="avg(f1_score)",
-        f1_weighted=_ratio("sum(f1_score * support)", "sum(support)"),
-        recall_micro=_ratio("sum(hits)", "sum(support)"),
-        recall_macro="avg(recall_score)",
-        recall_weighted=_ratio("sum(recall_score * support)", "sum(support)"),
+    support = F.col("support")
+    n_rows, n_hits = F.sum(support), F.sum("hits")
+    classes = _class_scores(outcomes, by).where(support > 0)
+    return classes.groupBy(quoted(by)).agg(
+        n_rows.alias("n_rows"),
+        _ratio(n_hits, n_rows).alias("accuracy"),
+        *(_headline(measure).alias(measure) for measure in ("precision_score", "recall_score", "f1_score")),
+        _ratio(2 * n_hits, F.sum(support + F.col("predicted"))).alias("f1_micro"),
+        F.avg("f1_score").alias("f1_macro"),
+        _ratio(F.sum(F.col("f1_score") * support), n_rows).alias("f1_weighted"),
+        _ratio(n_hits, n_rows).alias("recall_micro"),
+        F.avg("recall_score").alias("recall_macro"),
+        _ratio(F.sum(F.col("recall_score") * support), n_rows).alias("recall_weighted"),
     )
 
 
 def class_report(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each class against the rest, followed by the rows ``macro avg`` and ``weighted avg``."""
     measures = ["precision_score", "recall_score", "f1_score", "specificity", "balanced_accuracy"]
-    negatives = f"sum(support) {_over(by)} - support"
-    lines = """inline(array(
-        struct(CAST(label AS STRING) AS class_label, 1L AS weight),
-        struct('macro avg' AS class_label, 1L AS weight),
-        struct('weighted avg' AS class_label, support AS weight)))"""
-    classes = (
+    support, once = F.col("support"), F.lit(1).cast("long")
+    negatives = F.sum(support).over(_over(by)) - support
+    lines = F.array(
+        F.struct(F.col("label").cast("string").alias("class_label"), once.alias("weight")),
+        F.struct(F.lit("macro avg").alias("class_label"), once.alias("weight")),
+        F.struct(F.lit("weighted avg").alias("class_label"), support.alias("weight")),
+    )
+    means = (_ratio(F.sum(F.col(name) * F.col("weight")), F.sum("weight")).alias(name) for name in measures)
+    return (
         _class_scores(outcomes, by)
-        .selectExpr("*", f"{_ratio(f'{negatives} - (predicted - hits)', negatives)} AS specificity")
-        .selectExpr("*", "(recall_score + specificity) / 2 AS balanced_accuracy", lines)
+        .withColumn("specificity", _ratio(negatives - (F.col("predicted") - F.col("hits")), negatives))
+        .withColumn("balanced_accuracy", (F.col("recall_score") + F.col("specificity")) / 2)
+        .select("*", F.inline(lines))
+        .groupBy(*quoted(by), "class_label")
+        .agg(*means, F.sum(support).alias("support"))
     )
-    means = {name: _ratio(f"sum({name} * weight)", "sum(weight)") for name in measures}
-    return aggregate(classes, [*by, "class_label"], **means, support="sum(support)")
 
 
 def _score_tallies(outcomes: DataFrame, by: Sequence[str], classes: Sequence | None) -> DataFrame:
     """Per group, class and distinct score, the rows of that class (``hits``) and of others (``misses``)."""
-    label = "place" if classes is None else f"{literal(list(classes))}[place]"
-    scores = outcomes.selectExpr(*quoted(by), "actual", "posexplode(probabilities) AS (place, score)")
-    scores = select(scores, *by, "score", label=label, hits=f"CAST(actual = {label} AS BIGINT)", n="1L")
+    groups, label = quoted(by), F.col("label")
+    scored_class = F.col("place") if classes is None else F.lit(list(classes))[F.col("place")]
+    scores = outcomes.select(*groups, "actual", F.posexplode("probabilities").alias("place", "score")).select(
+        *groups,
+        "score",
+        scored_class.alias("label"),
+        (F.col("actual") == scored_class).cast("long").alias("hits"),
+        F.lit(1).cast("long").alias("n"),
+    )
     if classes is None:
         # A row with fewer probabilities than others of its group gives the remaining classes a score of 0.
-        lengths = aggregate(select(outcomes, *by, label="size(probabilities)"), [*by, "label"], n="count(*)")
-        short = lengths.selectExpr("*", f"max(label) {_over(by)} AS longest").where("label < longest")
-        unscored = select(short, *by, "n", score="0D", label="explode(sequence(label, longest - 1))", hits="0L")
+        unscored = (
+            outcomes.groupBy(*groups, F.size("probabilities").alias("label"))
+            .agg(F.count("*").alias("n"))
+            .withColumn("longest", F.max(label).over(_over(by)))
+            .where(label < F.col("longest"))
+            .select(*groups, "n", F.explode(F.sequence(label, F.col("longest") - 1)).alias("label"))
+            .withColumn("hits", F.lit(0))
+        )
     else:
         # A class that the model has never seen scores 0 in every row of its group.
-        sizes = aggregate(select(outcomes, *by, label="actual"), [*by, "label"], hits="count(*)")
-        sizes = sizes.selectExpr("*", "0D AS score", f"sum(hits) {_over(by)} AS n")
-        unscored = sizes.where(f"NOT array_contains({literal(list(classes))}, label)")
-    return aggregate(scores.unionByName(unscored), [*by, "label", "score"], hits="sum(hits)", misses="sum(n - hits)")
+        unscored = (
+            outcomes.groupBy(*groups, F.col("actual").alias("label"))
+            .agg(F.count("*").alias("hits"))
+            .withColumn("n", F.sum("hits").over(_over(by)))
+            .where(~F.array_contains(F.lit(list(classes)), label))
+        )
+    return (
+        scores.unionByName(unscored.withColumn("score", F.lit(0.0)))
+        .groupBy(*groups, "label", "score")
+        .agg(F.sum("hits").alias("hits"), F.sum(F.col("n") - F.col("hits")).alias("misses"))
+    )
 
 
 def probability_metrics(outcomes: DataFrame, by: Sequence[str] = (), classes: Sequence | None = None) -> DataFrame:
@@ -157,33 +195,37 @@ def probability_metrics(outcomes: DataFrame, by: Sequence[str] = (), classes: Se
     ``classes`` names the class at each position of ``probabilities``; by default a position is its class.
     MLlib's evaluator bins the scores, interpolates the precision and takes one group at a time.
     """
-    tallies = _score_tallies(outcomes, by, classes).selectExpr("*", "-score AS descending")
-    curves = running_totals(tallies, [*by, "label"], "descending", ["hits", "misses"])
-    outscored = "misses_total - misses_so_far + misses / 2D"
-    per_class = aggregate(
-        curves.where("hits > 0"),
-        [*by, "label"],
-        support="sum(hits)",
-        surprise=f"sum(hits * {surprise('score')})",
-        auc=f"sum(hits / hits_total * try_divide({outscored}, misses_total))",
-        precision="sum(hits / hits_total * hits_so_far / (hits_so_far + misses_so_far))",
-    )
-    return aggregate(
-        per_class,
-        by,
-        n_rows="sum(support)",
-        log_loss="IF(count(*) > 1, sum(surprise) / sum(support), NULL)",
-        roc_auc=f"IF(count(*) > 1, {_headline('auc')}, NULL)",
-        average_precision=f"IF(count(*) > 1, {_headline('precision')}, NULL)",
+    tallies = _score_tallies(outcomes, by, classes).withColumn("descending", -F.col("score"))
+    hits, hits_so_far, misses_so_far = F.col("hits"), F.col("hits_so_far"), F.col("misses_so_far")
+    recall_step = hits / F.col("hits_total")
+    outscored = F.col("misses_total") - misses_so_far + F.col("misses") / 2.0
+    is_defined = F.count("*") > 1
+    return (
+        running_totals(tallies, [*by, "label"], "descending", ["hits", "misses"])
+        .where(hits > 0)
+        .groupBy(*quoted(by), "label")
+        .agg(
+            F.sum(hits).alias("support"),
+            F.sum(hits * surprise(F.col("score"))).alias("surprise"),
+            F.sum(recall_step * F.try_divide(outscored, "misses_total")).alias("auc"),
+            F.sum(recall_step * hits_so_far / (hits_so_far + misses_so_far)).alias("precision"),
+        )
+        .groupBy(quoted(by))
+        .agg(
+            F.sum("support").alias("n_rows"),
+            F.when(is_defined, F.sum("surprise") / F.sum("support")).alias("log_loss"),
+            F.when(is_defined, _headline("auc")).alias("roc_auc"),
+            F.when(is_defined, _headline("precision")).alias("average_precision"),
+        )
     )
 
 
 def _with_median_error(sums: DataFrame, errors: DataFrame, by: Sequence[str]) -> DataFrame:
     """The medians of many groups need a sort; a single one is found without."""
     if by:
-        return side_by_side([sums, grouped_median(errors, by, "abs(error)", "median_absolute_error")], by)
-    ((median,),) = quantiles(errors, ["abs(error)"], [0.5])
-    return assign(sums, {"median_absolute_error": f"CAST({literal(median)} AS DOUBLE)"})
+        return side_by_side([sums, grouped_median(errors, by, F.abs("error"), "median_absolute_error")], by)
+    ((median,),) = quantiles(errors, [F.abs("error")], [0.5])
+    return sums.withColumn("median_absolute_error", F.lit(median).cast("double"))
 
 
 def regression_metrics(outcomes: DataFrame, by: Sequence[str] = (), n_terms: int | None = None) -> DataFrame:
@@ -191,34 +233,38 @@ def regression_metrics(outcomes: DataFrame, by: Sequence[str] = (), n_terms: int
 
     With ``n_terms``, the number of fitted coefficients besides the intercept, ``adj_r2`` is added.
     """
-    errors = select(outcomes, *by, actual="CAST(actual AS DOUBLE)", estimate="CAST(prediction AS DOUBLE)")
-    errors = errors.selectExpr("*", "actual - estimate AS error")
-    sums = aggregate(
-        errors,
-        by,
-        n_rows="count(*)",
-        mse="avg(error * error)",
-        mae="avg(abs(error))",
-        mean_error="avg(error)",
-        error_variance="var_pop(error)",
-        variance="IF(min(actual) < max(actual), var_pop(actual), NULL)",
-        mape="IF(bool_or(actual = 0), NULL, 100 * avg(abs(try_divide(error, actual))))",
-        msle="IF(min(least(actual, estimate)) <= -1, NULL, avg(pow(log1p(actual) - log1p(estimate), 2)))",
+    actual, estimate, error = F.col("actual"), F.col("estimate"), F.col("error")
+    errors = outcomes.select(
+        *quoted(by), actual.cast("double").alias("actual"), F.col("prediction").cast("double").alias("estimate")
+    ).withColumn("error", actual - estimate)
+    has_logarithms = F.min(F.least(actual, estimate)) > -1
+    sums = errors.groupBy(quoted(by)).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(error * error).alias("mse"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(error).alias("mean_error"),
+        F.var_pop(error).alias("error_variance"),
+        F.when(F.min(actual) < F.max(actual), F.var_pop(actual)).alias("variance"),
+        F.when(~F.bool_or(actual == 0), 100 * F.avg(F.abs(F.try_divide(error, actual)))).alias("mape"),
+        F.when(has_logarithms, F.avg(F.pow(F.log1p(actual) - F.log1p(estimate), 2))).alias("msle"),
     )
-    adjusted = f"1 - try_divide(try_divide(mse, variance) * (n_rows - 1), n_rows - {n_terms} - 1) AS adj_r2"
-    return _with_median_error(sums, errors, by).selectExpr(
+    unexplained, adjusted = F.try_divide("mse", "variance"), []
+    if n_terms is not None:
+        freedom = F.col("n_rows") - 1
+        adjusted = [(1 - F.try_divide(unexplained * freedom, freedom - n_terms)).alias("adj_r2")]
+    return _with_median_error(sums, errors, by).select(
         *quoted(by),
         "n_rows",
         "mse",
-        "sqrt(mse) AS rmse",
+        F.sqrt("mse").alias("rmse"),
         "mae",
         "mean_error",
         "median_absolute_error",
-        "1 - try_divide(mse, variance) AS r2",
-        "1 - try_divide(error_variance, variance) AS explained_variance",
-        *([] if n_terms is None else [adjusted]),
+        (1 - unexplained).alias("r2"),
+        (1 - F.try_divide("error_variance", "variance")).alias("explained_variance"),
+        *adjusted,
         "mape",
         "msle",
-        "sqrt(msle) AS rmsle",
-        "ln(sqrt(mse)) AS log_rmse",
+        F.sqrt("msle").alias("rmsle"),
+        F.log(F.sqrt("mse")).alias("log_rmse"),
     )

@@ -1,14 +1,15 @@
 """How much each feature alone says about a target. A score that is undefined is NaN."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.cells import present_value
-from fitloom.functions.sql import aggregate, array_of, as_double, literal, number_list, select
+from fitloom.functions.expressions import number_list, quote
 from fitloom.operators.splitting import MAX_CLASSES
 from fitloom.operators.validation import all_usable, checked_statistics, require_complete, require_numeric
 from fitloom.sources.tables import collect_at_most
@@ -16,43 +17,46 @@ from fitloom.sources.tables import collect_at_most
 MAX_INFORMATION_BINS = 120
 
 
-def _finite_values(df: DataFrame, features: Sequence[str]) -> list[str]:
-    return [f"CAST({present_value(df.schema[name])} AS DOUBLE)" for name in features]
-
-
 def variances(df: DataFrame, features: Sequence[str]) -> np.ndarray:
     """The population variance of each feature's finite values; exactly 0 for a constant."""
     require_numeric(df, features)
-    scores = array_of(f"IF(min({x}) = max({x}), 0D, var_pop({x}))" for x in _finite_values(df, features))
-    return np.array(df.selectExpr(scores).first()[0], float)
+    values = (present_value(df.schema[name]).cast("double") for name in features)
+    scores = F.array(*(F.when(F.min(x) == F.max(x), 0.0).otherwise(F.var_pop(x)) for x in values))
+    return np.array(df.agg(scores.alias("scores")).first()[0], float)
 
 
 def correlations(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray:
     """Pearson's correlation with the target, over the rows where both are finite."""
     require_numeric(df, [*features, target])
-    y, *values = _finite_values(df, [target, *features])
-    pairs = df.selectExpr(f"{y} AS y", f"posexplode({array_of(values)}) AS (slot, x)").dropna()
-    score = "IF(min(x) < max(x) AND min(y) < max(y), try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"
-    found = dict(aggregate(pairs, ["slot"], score=score).collect())
+    y, *values = (present_value(df.schema[name]).cast("double") for name in [target, *features])
+    pairs = df.select(y.alias("y"), F.posexplode(F.array(*values)).alias("slot", "x")).dropna()
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    score = F.when(both_vary, F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")))
+    found = dict(pairs.groupBy("slot").agg(score).collect())
     return np.array([found.get(slot) for slot in range(len(features))], float)
 
 
-def _by_class(df: DataFrame, features: Sequence[str], target: str, *templates: str) -> list[np.ndarray]:
-    """The class sizes as a column, then a classes-by-features matrix per template. Gaps are refused."""
+def _by_class(
+    df: DataFrame, features: Sequence[str], target: str, *measures: Callable[[Column], Column]
+) -> list[np.ndarray]:
+    """The class sizes as a column, then a classes-by-features matrix per measure. Gaps are refused."""
     require_numeric(df, [*features, target])
-    complete = all_usable(df, [*features, target])
-    lists = array_of(array_of(template.format(x=as_double(name)) for name in features) for template in templates)
-    groups = aggregate(df, [target], _rows="count(*)", _complete=f"bool_and({complete})", _lists=lists)
+    values = [F.col(quote(name)).cast("double") for name in features]
+    groups = df.groupBy(quote(target)).agg(
+        F.count("*").alias("_rows"),
+        F.bool_and(all_usable(df, [*features, target])).alias("_complete"),
+        F.array(*(F.array(*map(measure, values)) for measure in measures)).alias("_lists"),
+    )
     found = sorted(collect_at_most(groups, MAX_CLASSES, f"classes in {target}"), key=str)
     if not all(group["_complete"] for group in found):
         require_complete(df, [*features, target])
-    matrices = np.array([group["_lists"] for group in found], float).reshape(-1, len(templates), len(features))
+    matrices = np.array([group["_lists"] for group in found], float).reshape(-1, len(measures), len(features))
     return [np.array([group["_rows"] for group in found], float)[:, None], *matrices.swapaxes(0, 1)]
 
 
 def chi_squared(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray:
     """How far each feature's sums per class are from the classes' shares of its total."""
-    sizes, sums, lows = _by_class(df, features, target, "sum({x})", "min({x})")
+    sizes, sums, lows = _by_class(df, features, target, F.sum, F.min)
     negative = [name for name, column in zip(features, lows.T) if (column < 0).any()]
     if negative:
         raise InputError(f"The chi-squared score needs values that are not negative: {', '.join(negative)}")
@@ -63,7 +67,9 @@ def chi_squared(df: DataFrame, features: Sequence[str], target: str) -> np.ndarr
 
 def anova_f(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray:
     """The one-way ANOVA F statistic: variance between the classes over variance within them."""
-    sizes, means, spreads = _by_class(df, features, target, "avg({x})", "IF(min({x}) < max({x}), var_pop({x}), 0D)")
+    sizes, means, spreads = _by_class(
+        df, features, target, F.avg, lambda x: F.when(F.min(x) < F.max(x), F.var_pop(x)).otherwise(0.0)
+    )
     n_rows, n_classes = sizes.sum(), len(sizes)
     if not 1 < n_classes < n_rows:
         return np.full(len(features), np.nan)
@@ -83,12 +89,21 @@ def _bin_limits(marks: np.ndarray, n_bins: int) -> list[float]:
 
 def _information_by_slot(cells: DataFrame, n_rows: int) -> dict[int, float]:
     """H(x) + H(y) - H(x, y) for each ``slot``, with every entropy corrected for its bias (Miller, 1955)."""
-    joint = aggregate(cells, ["slot", "x", "y"], n="count(*)")
-    margins = joint.selectExpr("slot", "n", "stack(3, -1, x, y, 1, x, NULL, 1, NULL, y) AS (sign, x, y)")
-    shares = aggregate(margins, ["slot", "sign", "x", "y"], share=f"sum(n) / {n_rows}")
-    bias = literal(0.5 / n_rows)
-    information = f"greatest(sum(sign * ({bias} - share * ln(share))) - {bias}, 0D)"
-    return dict(aggregate(shares, ["slot"], information=information).collect())
+
+    def term(sign: int, x: Column, y: Column) -> Column:
+        return F.struct(F.lit(sign).alias("sign"), x.alias("x"), y.alias("y"))
+
+    x, y, either, share, bias = F.col("x"), F.col("y"), F.lit(None), F.col("share"), 0.5 / n_rows
+    information = (
+        cells.groupBy("slot", "x", "y")
+        .count()
+        .select("slot", "count", F.inline(F.array(term(-1, x, y), term(1, x, either), term(1, either, y))))
+        .groupBy("slot", "sign", "x", "y")
+        .agg((F.sum("count") / n_rows).alias("share"))
+        .groupBy("slot")
+        .agg(F.greatest(F.sum(F.col("sign") * (bias - share * F.log(share))) - bias, F.lit(0.0)))
+    )
+    return dict(information.collect())
 
 
 def _binned_information(
@@ -101,7 +116,7 @@ def _binned_information(
     """
     columns = [*features, target]
     levels = number_list(np.linspace(0, 1, 4 * (n_bins or MAX_INFORMATION_BINS) + 1))
-    found = checked_statistics(df, columns, marks=f"percentile_approx({{x}}, {levels}, 2000)")
+    found = checked_statistics(df, columns, marks=lambda x: F.percentile_approx(x, levels, 2000))
     if not found.n_rows:
         return np.zeros(len(features))
     # Against a few classes the joint table has far fewer cells, so the feature can afford twice the bins.
@@ -111,9 +126,9 @@ def _binned_information(
     bins = {name: f"{name}_bin" for name in (names if bin_target else names[:-1])}
     limits = [_bin_limits(marks, n_bins) for marks in found.marks[: len(bins)]]
     bucketizer = Bucketizer(splitsArray=limits, inputCols=list(bins), outputCols=list(bins.values()))
-    binned = bucketizer.transform(select(df, **dict(zip(names, map(as_double, columns)))))
+    binned = bucketizer.transform(df.select(*(F.col(quote(name)).cast("double") for name in columns)).toDF(*names))
     *xs, y = (bins.get(name, name) for name in names)
-    cells = binned.selectExpr(f"{y} AS y", f"posexplode({array_of(xs)}) AS (slot, x)")
+    cells = binned.select(F.col(y).alias("y"), F.posexplode(F.array(*xs)).alias("slot", "x"))
     scores = _information_by_slot(cells, found.n_rows)
     return np.array([scores[slot] if marks[0] < marks[-1] else 0.0 for slot, marks in enumerate(found.marks[:-1])])
 

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from fitloom.cluster import together
 from fitloom.errors import InputError, require_choice
 from fitloom.functions.cells import PLACEHOLDER_MARKS, is_floating, is_numeric, is_text, present_value, to_number
+from fitloom.functions.expressions import quote
 from fitloom.functions.randomness import random_letters, uniform
-from fitloom.functions.sql import aggregate, array_of, as_double, assign, literal, quote
 from fitloom.operators.dictionary import stack_cells
 from fitloom.operators.quantiles import quantiles
 from fitloom.operators.rows import complete_rows
@@ -27,7 +28,7 @@ def _fields(df: DataFrame, columns: Sequence[str]) -> list[StructField]:
 
 def missing_as_null(df: DataFrame, columns: Sequence[str], marks: Sequence[str] = PLACEHOLDER_MARKS) -> DataFrame:
     """Turn non-finite numbers and placeholder marks into null, keeping the column types."""
-    return assign(df, {field.name: present_value(field, marks) for field in _fields(df, columns)})
+    return df.withColumns({field.name: present_value(field, marks) for field in _fields(df, columns)})
 
 
 def most_frequent_values(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
@@ -38,8 +39,8 @@ def most_frequent_values(df: DataFrame, columns: Sequence[str]) -> dict[str, Any
     if not columns:
         return {}
     cells = stack_cells(df, columns)
-    counts = aggregate(cells.rows.dropna("all", subset=cells.value_columns), cells.rows.columns, n="count(*)")
-    winners = aggregate(counts, ["slot"], best=f"min(struct(-n AS rarity, {', '.join(cells.value_columns)}))")
+    counts = cells.rows.dropna("all", subset=cells.value_columns).groupBy(cells.rows.columns).count()
+    winners = counts.groupBy("slot").agg(F.min(F.struct((-F.col("count")).alias("rarity"), *cells.value_columns)))
     found = {columns[slot]: best[cells.holders[slot]] for slot, best in winners.collect()}
     return {name: found.get(name) for name in columns}
 
@@ -53,12 +54,11 @@ class FillValues(Fitted):
     marks: Sequence[str] = PLACEHOLDER_MARKS
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        def filled(field: StructField) -> str:
-            kind = "DOUBLE" if field.name in self.widened else field.dataType.simpleString()
-            fill = literal(self.values[field.name])
-            return f"coalesce(CAST({present_value(field, self.marks)} AS {kind}), CAST({fill} AS {kind}))"
+        def filled(field: StructField) -> Column:
+            kind = "double" if field.name in self.widened else field.dataType.simpleString()
+            return F.coalesce(present_value(field, self.marks).cast(kind), F.lit(self.values[field.name]).cast(kind))
 
-        return assign(dataset, {field.name: filled(field) for field in _fields(dataset, list(self.values))})
+        return dataset.withColumns({field.name: filled(field) for field in _fields(dataset, list(self.values))})
 
 
 @dataclass(eq=False)
@@ -85,10 +85,10 @@ class Imputer(Step):
         return FillValues(centres | commonest, averaged, self.marks)
 
     def _centres(self, df: DataFrame, columns: Sequence[str]) -> list[float | None]:
-        values = [as_double(name) for name in columns]
+        values = [F.col(quote(name)).cast("double") for name in columns]
         if self.statistic == "mean" and values:
             # Kept within the range, so that rounding cannot make a constant column vary.
-            return df.selectExpr(array_of(f"least(greatest(avg({x}), min({x})), max({x}))" for x in values)).first()[0]
+            return list(df.agg(*(F.least(F.greatest(F.avg(x), F.min(x)), F.max(x)) for x in values)).first())
         medians = [median for (median,) in quantiles(df, values, [0.5])]
         if self.statistic == "floored_median":
             return [None if median is None else float(math.floor(median)) for median in medians]
@@ -110,20 +110,20 @@ class ConstantImputer(Step):
         values = {field.name: text for field in fields if is_text(field)}
         numeric = [field for field in fields if is_numeric(field)]
         if numeric:
-            casts = ", ".join(self._without_loss(literal(text), field) for field in numeric)
-            values |= zip((field.name for field in numeric), dataset.sparkSession.sql(f"SELECT {casts}").first())
+            casts = (self._without_loss(F.lit(text), field).alias(field.name) for field in numeric)
+            values |= dataset.sparkSession.range(1, numPartitions=1).select(*casts).first().asDict()
         unfit = [name for name, value in values.items() if value is None]
         if unfit:
             raise InputError(f"The value {text!r} does not fit the columns: {', '.join(unfit)}")
         return FillValues(values, (), self.marks)
 
     @staticmethod
-    def _without_loss(text: str, field: StructField) -> str:
-        kind, number = field.dataType.simpleString(), to_number(text)
+    def _without_loss(text: Column, field: StructField) -> Column:
+        number = to_number(text)
         if is_floating(field):
-            return f"try_cast({number} AS {kind})"
-        value = f"coalesce(try_cast({text} AS {kind}), try_cast({number} AS {kind}))"
-        return f"IF(CAST({value} AS DOUBLE) = {number}, {value}, NULL)"
+            return number.try_cast(field.dataType)
+        value = F.coalesce(text.try_cast(field.dataType), number.try_cast(field.dataType))
+        return F.when(value.cast("double") == number, value)
 
 
 @dataclass(eq=False)
@@ -142,13 +142,13 @@ class FillRandomly(Fitted):
         filled = {}
         for field in _fields(dataset, self.columns):
             cell = present_value(field, self.marks)
-            source = (quote(self.key), self.seed, field.name)
+            source = (self.key, self.seed, field.name)
             if is_numeric(field):
-                draw = f"{literal(float(self.low))} + {literal(float(self.high - self.low))} * {uniform(*source)}"
-                filled[field.name] = f"coalesce(CAST({cell} AS DOUBLE), {draw})"
+                draw = float(self.low) + float(self.high - self.low) * uniform(*source)
+                filled[field.name] = F.coalesce(cell.cast("double"), draw)
             elif is_text(field):
-                filled[field.name] = f"coalesce({cell}, {random_letters(self.n_letters, *source)})"
-        return assign(dataset, filled)
+                filled[field.name] = F.coalesce(cell, random_letters(self.n_letters, *source))
+        return dataset.withColumns(filled)
 
 
 @dataclass(eq=False)

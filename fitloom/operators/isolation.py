@@ -8,10 +8,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint, parallelism, ship_package
 from fitloom.functions.arrays import matrix_function, to_matrix, vector_of
-from fitloom.functions.sql import literal, select
+from fitloom.functions.expressions import quote, quoted
 from fitloom.models.trees.tree import Tree
 from fitloom.operators.joins import look_up
 from fitloom.operators.quantiles import exact, quantiles
@@ -63,7 +64,7 @@ class IsolationModel(Fitted):
         return df.withColumn(name, matrix_function(self._scores, vector_of(df, self.columns), "double"))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.with_score(dataset, "_score").where(f"_score <= {literal(self.limit)}").drop("_score")
+        return self.with_score(dataset, "_score").where(F.col("_score") <= self.limit).drop("_score")
 
 
 @dataclass(eq=False)
@@ -78,7 +79,7 @@ class IsolationForest(Step):
     key: str = ROW_KEY
 
     def _fit(self, dataset: DataFrame) -> IsolationModel:
-        return self.fit_and_score(select(dataset, self.key, *self.columns))[0]
+        return self.fit_and_score(dataset.select(quoted([self.key, *self.columns])))[0]
 
     def fit_and_score(self, df: DataFrame) -> tuple[IsolationModel, DataFrame]:
         """The model, and the rows with the ``score`` that was computed to find its limit."""
@@ -95,7 +96,7 @@ class IsolationForest(Step):
         max_depth = math.ceil(math.log2(max(self.tree_rows, 2)))
         n_pooled = min(self.n_trees * tree_rows, n_rows)
         rng = np.random.default_rng(seed)
-        points = select(df, self.key, _point=vector_of(df, self.columns))
+        points = df.select(quote(self.key), vector_of(df, self.columns).alias("_point"))
         pool = sample_without_replacement(points, n_pooled, seed, self.key, n_rows)
         draws = np.concatenate([rng.choice(n_pooled, tree_rows, replace=False) for _ in range(self.n_trees)])
         members = spark.createDataFrame(pa.table({"draw_no": draws, "_tree": np.arange(len(draws)) // tree_rows}))

@@ -8,7 +8,7 @@ from pyspark.sql.types import AtomicType
 
 from fitloom.cluster import parallelism
 from fitloom.errors import InputError
-from fitloom.functions.sql import all_of, assign, literal, quote, select
+from fitloom.functions.expressions import quote, quoted
 from fitloom.operators.validation import require_columns
 from fitloom.stages import ROW_KEY
 
@@ -20,8 +20,8 @@ HOT_SHARE = 0.002
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null and the key columns appear once."""
     renamed = {name: f"_match_{place}" for place, name in enumerate(on)}
-    condition = all_of(f"{quote(name)} <=> {match}" for name, match in renamed.items())
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    condition = [F.col(quote(name)).eqNullSafe(F.col(match)) for name, match in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def salted_join(
@@ -33,14 +33,13 @@ def salted_join(
     the same keys is cheaper than ``rows``.
     """
     # The hash depends on the type, so both sides take that of the rows.
-    keys = (f"try_cast({quote(name)} AS {rows.schema[name].dataType.simpleString()})" for name in on)
-    digest = f"xxhash64({', '.join(keys)})"
-    hot = (keys_from or rows).selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_SHARE).first()[0]
-    is_hot = f"{digest} IN ({', '.join(map(literal, hot))})" if hot else "false"
+    digest = F.xxhash64(*(F.col(quote(name)).try_cast(rows.schema[name].dataType.simpleString()) for name in on))
+    hot = (keys_from or rows).select(digest.alias("digest")).freqItems(["digest"], HOT_SHARE).first()[0]
+    is_hot = digest.isin(hot) if hot else F.lit(False)
     n_salts = min(parallelism(rows.sparkSession), round(1 / HOT_SHARE))
-    identity = ", ".join(quote(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
-    dealt = assign(rows, {"_salt": f"IF({is_hot}, CAST(pmod(xxhash64({identity}), {n_salts}) AS INT), 0)"})
-    copied = assign(table, {"_salt": f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))"})
+    identity = F.xxhash64(*(quote(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)))
+    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(identity, F.lit(n_salts)).cast("int")).otherwise(0))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
     return _join(dealt, copied, [*on, "_salt"], how).drop("_salt")
 
 
@@ -72,11 +71,11 @@ def align(left: DataFrame, right: DataFrame, key: str = ROW_KEY, sides: Sequence
     if shared:
         raise InputError(f"Both tables have the columns: {', '.join(shared)}")
     flags = [f"in_{side}" for side in sides]
-    joined = assign(left, {flags[0]: "true"}).join(assign(right, {flags[1]: "true"}), key, "full")
+    joined = left.withColumn(flags[0], F.lit(True)).join(right.withColumn(flags[1], F.lit(True)), key, "full")
     values = [name for name in joined.columns if name not in flags]
-    return select(joined, *values, **{flag: f"{quote(flag)} IS NOT NULL" for flag in flags})
+    return joined.select(*quoted(values), *(F.col(quote(flag)).isNotNull().alias(flag) for flag in flags))
 
 
 def keep_rows(df: DataFrame, survivors: DataFrame, key: str = ROW_KEY) -> DataFrame:
     """The rows of ``df``, with all their columns, whose key is still in ``survivors``."""
-    return select(df.join(select(survivors, key), key, "left_semi"), *df.columns)
+    return df.join(survivors.select(quote(key)), key, "left_semi").select(quoted(df.columns))

@@ -7,12 +7,13 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.cluster import parallelism
 from fitloom.errors import InputError
 from fitloom.functions.arrays import map_batches, to_vector
-from fitloom.functions.sql import as_double
+from fitloom.functions.expressions import quoted
 from fitloom.operators.validation import require_complete, require_numeric
 
 Summary = TypeVar("Summary")
@@ -28,7 +29,9 @@ def _merged(summaries: Iterable) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"summary": [pickle.dumps(total)]})
 
 
-def summarise(df: DataFrame, values: Sequence[str], of_matrix: Callable[[np.ndarray], Summary]) -> Summary | None:
+def summarise(
+    df: DataFrame, values: Sequence[Column | str], of_matrix: Callable[[np.ndarray], Summary]
+) -> Summary | None:
     """Fold numeric expressions into one summary of fixed size that has a ``merge`` method; None without rows."""
 
     def summarise_rows(batches):
@@ -38,7 +41,8 @@ def summarise(df: DataFrame, values: Sequence[str], of_matrix: Callable[[np.ndar
     def merge_summaries(batches):
         return _merged(pickle.loads(summary.as_py()) for batch in batches for summary in batch["summary"])
 
-    numbers = df.selectExpr(*(f"CAST({value} AS DOUBLE) AS v{slot}" for slot, value in enumerate(values)))
+    names = [f"v{slot}" for slot in range(len(values))]
+    numbers = df.select(*values).toDF(*names).select(*(F.col(name).cast("double") for name in names))
     partial = map_batches(numbers, summarise_rows, "summary BINARY")
     n_mergers = parallelism(df.sparkSession) // CORES_PER_MERGER
     for n_tasks in (n_mergers, 1) if n_mergers > 1 else (1,):
@@ -100,10 +104,10 @@ class Moments:
         return np.pad(lengths**2 / max(self.n, 1), (0, len(directions) - len(lengths))), directions * signs[:, None]
 
 
-def moments(df: DataFrame, columns: Sequence[str], values: Sequence[str] | None = None) -> Moments:
+def moments(df: DataFrame, columns: Sequence[str], values: Sequence[Column] | None = None) -> Moments:
     """The moments of ``columns``, or of expressions ``values`` over them. Text and missing values are refused."""
     require_numeric(df, columns)
-    total = summarise(df, values or [as_double(name) for name in columns], Moments.of_matrix)
+    total = summarise(df, values or quoted(columns), Moments.of_matrix)
     if total is None:
         zeros = np.zeros(len(values or columns))
         return Moments(0, zeros, zeros[None], zeros, zeros)
@@ -164,5 +168,5 @@ class PairMoments:
 
 def pair_moments(df: DataFrame, columns: Sequence[str]) -> PairMoments:
     require_numeric(df, columns)
-    total = summarise(df, [as_double(name) for name in columns], PairMoments.of_matrix)
+    total = summarise(df, quoted(columns), PairMoments.of_matrix)
     return total or PairMoments.of_matrix(np.empty((0, len(columns))))

@@ -10,14 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from fitloom.cluster import checkpoint, counted_checkpoint, parallelism, together
 from fitloom.errors import InputError, require_choice
 from fitloom.functions.arrays import batch_function, chunks, to_lists, to_matrix, to_ragged_lists, to_vector, vector_of
+from fitloom.functions.expressions import quote, quoted
 from fitloom.functions.randomness import scramble, uniform
-from fitloom.functions.sql import aggregate, literal, quote, select
 from fitloom.operators.joins import look_up
 from fitloom.operators.space import DISTANCE_DECIMALS, METRICS, TIE_MARGIN, LocalSearch, SpaceTree
 
@@ -36,11 +37,13 @@ FOUND_TYPE = "ARRAY<STRUCT<rounded: DOUBLE, id: BIGINT, distance: DOUBLE, label:
 Nearby = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def as_points(df: DataFrame, columns: Sequence[str], key: str, /, **extra: str) -> DataFrame:
+def as_points(df: DataFrame, columns: Sequence[str], key: str, /, **extra: Column) -> DataFrame:
     if not isinstance(df.schema[key].dataType, IntegralType):
         raise InputError(f"The key {key} must be a whole number")
-    return select(
-        df, id=f"CAST({quote(key)} AS BIGINT)", point=f"CAST({vector_of(df, columns)} AS ARRAY<DOUBLE>)", **extra
+    return df.select(
+        F.col(quote(key)).cast("long").alias("id"),
+        vector_of(df, columns).cast("array<double>").alias("point"),
+        *(column.alias(name) for name, column in extra.items()),
     )
 
 
@@ -56,7 +59,7 @@ class Tiling:
         wanted = min(math.ceil(n_points / tile_points) * SAMPLE_POINTS_PER_TILE, MAX_SAMPLE_CELLS // width)
         sample = np.zeros((1, width))
         if n_points > tile_points:
-            drawn = points.where(f"{uniform('id', 'tiles', seed)} < {literal(wanted / n_points)}").select("point")
+            drawn = points.where(uniform("id", "tiles", seed) < wanted / n_points).select("point")
             sample = to_matrix(drawn.limit(2 * wanted).toArrow().column(0))
         per_tile = len(sample) * tile_points / max(n_points, 1)
         tree = SpaceTree.build(sample, max(per_tile, min(SAMPLE_POINTS_PER_TILE / 2, tile_points)))
@@ -74,7 +77,7 @@ class Tiling:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's own ``tile``."""
-        return points.withColumn("tile", batch_function(self._tiles_of, "struct(id, point)", "int"))
+        return points.withColumn("tile", batch_function(self._tiles_of, F.struct("id", "point"), "int"))
 
     def tiles_within(self, points: np.ndarray, radii: np.ndarray, metric: str, without: int = -1) -> pa.Array:
         """For each point, the list of tiles within its radius."""
@@ -101,14 +104,13 @@ class Tiling:
         """
         n_tasks = self.n_tiles + n_queries // MAX_TASK_QUERIES
         if n_queries <= MAX_TASK_QUERIES:
-            points, queries = (side.selectExpr("*", "0 AS lane") for side in (points, queries))
+            points, queries = (side.withColumn("lane", F.lit(0)) for side in (points, queries))
         else:
-            loads = checkpoint(
-                aggregate(queries, ["tile"], n_lanes=f"CAST(ceil(count(*) / {MAX_TASK_QUERIES}) AS INT)")
-            )
+            n_lanes = F.ceil(F.count("*") / MAX_TASK_QUERIES).cast("int")
+            loads = checkpoint(queries.groupBy("tile").agg(n_lanes.alias("n_lanes")))
             points, queries = (look_up(side, loads, ["tile"], self.n_tiles, how="inner") for side in (points, queries))
-            points = points.selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane").drop("n_lanes")
-            queries = queries.selectExpr("*", "CAST(pmod(xxhash64(id), n_lanes) AS INT) AS lane").drop("n_lanes")
+            points = points.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))).drop("n_lanes")
+            queries = queries.withColumn("lane", F.pmod(F.xxhash64("id"), "n_lanes").cast("int")).drop("n_lanes")
 
         def search_tile(own: pa.Table, asking: pa.Table) -> pa.Table:
             return search(own, asking) if own.num_rows and asking.num_rows else pa.table({})
@@ -183,8 +185,8 @@ class NeighbourIndex:
             raise InputError("At least one neighbour is needed")
         # Ties go to the smaller id, so only the first k of equal points can be anyone's neighbours. Spark applies
         # this limit before the shuffle too, which makes a point with millions of copies harmless.
-        ranked = points.selectExpr("*", "row_number() OVER (PARTITION BY point ORDER BY id) AS copy")
-        thinned, n_points = counted_checkpoint(ranked.where(f"copy <= {k}").drop("copy"))
+        ranked = points.withColumn("copy", F.row_number().over(Window.partitionBy("point").orderBy("id")))
+        thinned, n_points = counted_checkpoint(ranked.where(F.col("copy") <= k).drop("copy"))
         self.k = k
         self._tiling = search_tiling(thinned, n_points, width)
         self._points = checkpoint(self._tiling.assign(thinned))
@@ -202,10 +204,10 @@ class NeighbourIndex:
         answer = f"id BIGINT, found {FOUND_TYPE}"
         unsettled = f"{answer}, point ARRAY<DOUBLE>, radius DOUBLE, others ARRAY<INT>"
         home = checkpoint(tiling.meet(self._points, tiling.assign(queries), n_queries, search.at_home, unsettled))
-        visits = home.selectExpr("id", "point", "radius", "explode(others) AS tile")
+        visits = home.select("id", "point", "radius", F.explode("others").alias("tile"))
         away = tiling.meet(self._points, visits, n_queries, search.away, answer)
-        best = f"slice(sort_array(flatten(collect_list(found))), 1, {self.k})"
-        return aggregate(home.select("id", "found").unionByName(away), ["id"], neighbours=best)
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, self.k)
+        return home.select("id", "found").unionByName(away).groupBy("id").agg(best.alias("neighbours"))
 
 
 def search_within(
@@ -236,6 +238,8 @@ def search_within(
         )
         return summarise(own, asking, nearby)
 
-    visits = queries.withColumn("tiles", batch_function(tiles, "struct(point, radius)", "array<int>"))
-    visits = select(visits, **{name: quote(name) for name in queries.columns}, tile="explode(tiles)")
+    visits = queries.withColumn("tiles", batch_function(tiles, F.struct("point", "radius"), "array<int>"))
+    visits = visits.select(*quoted(queries.columns), F.explode("tiles").alias("tile"))
+    # Queries may be the points themselves, and the two sides of a cogroup must not share their columns.
+    visits = visits.toDF(*visits.columns)
     return tiling.meet(tiling.assign(points), visits, n_queries, search, schema)

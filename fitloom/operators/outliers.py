@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint
 from fitloom.clustering.density import DensityScan
 from fitloom.errors import InputError
-from fitloom.functions.sql import all_of, array_of, as_double, assign, linear_form, literal, quote, select
+from fitloom.functions.arrays import vector_of
+from fitloom.functions.expressions import all_of, linear_form, quote, quoted
 from fitloom.operators.moments import moments
 from fitloom.operators.quantiles import column_quantiles, exact, quantiles, sorted_columns, sorted_near
 from fitloom.operators.validation import checked_statistics, require_complete, require_numeric
@@ -29,10 +31,7 @@ class WithinBounds(Fitted):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_numeric(dataset, list(self.bounds))
-        ranges = (
-            f"{quote(name)} BETWEEN {literal(low)} AND {literal(high)}" for name, (low, high) in self.bounds.items()
-        )
-        return dataset.where(all_of(ranges))
+        return dataset.where(all_of(F.col(quote(name)).between(low, high) for name, (low, high) in self.bounds.items()))
 
 
 @dataclass(eq=False)
@@ -47,7 +46,7 @@ class NearCentre(Fitted):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_numeric(dataset, list(self.limits))
         distances = (
-            f"{literal(self.factor)} * abs({as_double(name)} - {literal(self.centres[name])}) <= {literal(limit)}"
+            F.abs(F.col(quote(name)).cast("double") - self.centres[name]) * self.factor <= limit
             for name, limit in self.limits.items()
         )
         return dataset.where(all_of(distances))
@@ -61,8 +60,10 @@ class DeviationRule(Step):
     threshold: float = 3.0
 
     def _fit(self, dataset: DataFrame) -> NearCentre:
-        spread = "IF(min({x}) < max({x}), stddev_pop({x}), 0)"
-        found = checked_statistics(dataset, self.columns, mean="avg({x})", spread=spread)
+        def spread(x: Column) -> Column:
+            return F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0.0)
+
+        found = checked_statistics(dataset, self.columns, mean=F.avg, spread=spread)
         limits = {name: self.threshold * size for name, size in zip(self.columns, found.spread.tolist()) if size > 0}
         return NearCentre(dict(zip(self.columns, found.mean.tolist())), limits)
 
@@ -80,7 +81,7 @@ class RobustDeviationRule(Step):
 
     def _fit(self, dataset: DataFrame) -> NearCentre:
         medians = {name: median for name, (median,) in column_quantiles(dataset, self.columns, [0.5]).items()}
-        distances = [f"abs({as_double(name)} - {literal(median)})" for name, median in medians.items()]
+        distances = [F.abs(F.col(quote(name)).cast("double") - median) for name, median in medians.items()]
         limits = {
             name: self.threshold * spread
             for name, (spread,) in zip(medians, quantiles(dataset, distances, [0.5]))
@@ -98,7 +99,7 @@ class InterquartileRule(Step):
 
     def _fit(self, dataset: DataFrame) -> WithinBounds:
         require_numeric(dataset, self.columns)
-        fences, judged = WithinBounds({}), checkpoint(select(dataset, *self.columns))
+        fences, judged = WithinBounds({}), checkpoint(dataset.select(quoted(self.columns)))
         for name in self.columns:
             unchecked = () if fences.bounds else self.columns
             (column,) = sorted_near(fences.transform(judged), [quote(name)], [0.25, 0.75], complete=unchecked)
@@ -123,7 +124,7 @@ class PercentileRule(Step):
         if not self.pooled:
             return WithinBounds(column_quantiles(dataset, self.columns, levels))
         require_complete(dataset, self.columns)
-        cells = select(dataset, cell=f"explode({array_of(map(as_double, self.columns))})")
+        cells = dataset.select(F.explode(vector_of(dataset, self.columns)).alias("cell"))
         shared = column_quantiles(cells, ["cell"], levels)
         return WithinBounds(dict.fromkeys(self.columns, shared["cell"]) if shared else {})
 
@@ -137,13 +138,12 @@ class Clipping(Fitted):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_numeric(dataset, list(self.bounds))
 
-        def clipped(name: str) -> str:
-            x = quote(name)
-            kind = dataset.schema[name].dataType.simpleString()
-            low, high = (f"CAST({literal(bound)} AS {kind})" for bound in self.bounds[name])
-            return f"CASE WHEN {x} < {low} THEN {low} WHEN {x} > {high} AND NOT isnan({x}) THEN {high} ELSE {x} END"
+        def clipped(name: str) -> Column:
+            x = F.col(quote(name))
+            low, high = (F.lit(bound).cast(dataset.schema[name].dataType) for bound in self.bounds[name])
+            return F.when(x < low, low).when((x > high) & ~F.isnan(x), high).otherwise(x)
 
-        return assign(dataset, {name: clipped(name) for name in self.bounds})
+        return dataset.withColumns({name: clipped(name) for name in self.bounds})
 
 
 @dataclass(eq=False)
@@ -175,13 +175,13 @@ class SmallResiduals(Fitted):
     limits: Sequence[float] = ()
     drops_rows = True
 
-    def residuals(self) -> list[str]:
-        centred = [f"({as_double(name)} - {literal(mean)})" for name, mean in zip(self.columns, self.means)]
-        return [f"abs({linear_form(centred, weights)})" for weights in self.projection]
+    def residuals(self) -> list[Column]:
+        centred = [F.col(quote(name)).cast("double") - mean for name, mean in zip(self.columns, self.means)]
+        return [F.abs(linear_form(centred, weights)) for weights in self.projection]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_numeric(dataset, self.columns)
-        is_small = (f"{size} <= {literal(limit)}" for size, limit in zip(self.residuals(), self.limits))
+        is_small = (size <= limit for size, limit in zip(self.residuals(), self.limits))
         return dataset.where(all_of(is_small))
 
 
@@ -201,7 +201,7 @@ class ResidualRule(Step):
         # A direction without variance holds only rounding noise, which must not decide anything.
         rest = directions[self.n_components :][variances[self.n_components :] > 1e-26 * variances[0]]
         rule = SmallResiduals(list(self.columns), found.mean.tolist(), (rest * (found.low < found.high)).T @ rest)
-        spreads = dataset.selectExpr(*(f"stddev_pop({size})" for size in rule.residuals())).first()
+        spreads = dataset.agg(*map(F.stddev_pop, rule.residuals())).first()
         rule.limits = [self.threshold * (spread or 0.0) for spread in spreads]
         return rule
 

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from fitloom.functions.sql import aggregate, any_of, array_of, literal, quoted, select, sum_of
+from fitloom.functions.expressions import any_of, number_list, quoted, sum_of
 from fitloom.operators.ranking import running_totals
 from fitloom.operators.validation import all_usable, require_complete, require_numeric
 
@@ -78,15 +79,15 @@ def _collect_all(tallies: DataFrame, sizes: Sequence[int]) -> list[SortedColumn]
     return columns
 
 
-def _zone(value: str, brackets: Sequence[float]) -> str:
+def _zone(value: Column, brackets: Sequence[float]) -> Column:
     """0 inside any bracket; otherwise the number of the gap between brackets, from 1."""
     lows, highs = brackets[::2], brackets[1::2]
-    inside = any_of(f"{value} BETWEEN {literal(low)} AND {literal(high)}" for low, high in zip(lows, highs))
-    return f"IF({inside}, 0, 1 + {sum_of(f'CAST({value} > {literal(high)} AS INT)' for high in highs)})"
+    inside = any_of(value.between(low, high) for low, high in zip(lows, highs))
+    return F.when(inside, 0).otherwise(1 + sum_of((value > high).cast("int") for high in highs))
 
 
 def sorted_near(
-    df: DataFrame, values: Sequence[str], levels: Sequence[float], complete: Sequence[str] = ()
+    df: DataFrame, values: Sequence[Column | str], levels: Sequence[float], complete: Sequence[str] = ()
 ) -> list[SortedColumn]:
     """Look up each expression's sorted order around the quantile ``levels``, in two scans. Nulls are left out.
 
@@ -97,33 +98,38 @@ def sorted_near(
     if not values:
         return []
     require_numeric(df, complete)
-    numbers = {f"v{slot}": f"CAST({value} AS DOUBLE)" for slot, value in enumerate(values)}
+    names = [f"v{slot}" for slot in range(len(values))]
+    numbers = df.select(*values, all_usable(df, complete)).toDF(*names, "is_usable")
+    numbers = numbers.withColumns({name: F.col(name).cast("double") for name in names})
     margin = 2 / SKETCH_ACCURACY
-    probes = literal([min(max(float(level) + side, 0.0), 1.0) for level in levels for side in (-margin, margin)])
-    sizes, brackets, n_unusable = df.selectExpr(
-        array_of(f"count({number})" for number in numbers.values()),
-        array_of(f"percentile_approx({number}, {probes}, {SKETCH_ACCURACY})" for number in numbers.values()),
-        f"count_if(NOT {all_usable(df, complete)})",
+    probes = number_list(min(max(float(level) + side, 0.0), 1.0) for level in levels for side in (-margin, margin))
+    sizes, brackets, n_unusable = numbers.agg(
+        F.array(*map(F.count, names)),
+        F.array(*(F.percentile_approx(name, probes, SKETCH_ACCURACY) for name in names)),
+        F.count_if(~F.col("is_usable")),
     ).first()
     if n_unusable:
         require_complete(df, complete)
 
-    cells = array_of(
-        f"struct({slot} AS slot, {name} AS value, {_zone(name, brackets[slot] or [])} AS zone)"
-        for slot, name in enumerate(numbers)
-    )
-    zoned = select(df, **numbers).selectExpr(f"inline({cells})").where("value IS NOT NULL")
-    zoned = zoned.selectExpr("*", "IF(zone = 0, value, NULL) AS inside")
-    tallies = aggregate(zoned, ["slot", "zone", "inside"], n="count(*)", low="min(value)", high="max(value)")
+    def cell(slot: int, value: Column) -> Column:
+        zone = _zone(value, brackets[slot] or [])
+        return F.struct(F.lit(slot).alias("slot"), value.alias("value"), zone.alias("zone"))
 
+    tallies = (
+        numbers.select(F.inline(F.array(*(cell(slot, F.col(name)) for slot, name in enumerate(names)))))
+        .where(F.col("value").isNotNull())
+        .groupBy("slot", "zone", F.when(F.col("zone") == 0, F.col("value")).alias("inside"))
+        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+    )
     most_inside = sum(sizes) * len(levels) * 3 * margin
     if most_inside <= MAX_COLLECTED_VALUES:
         return _collect_all(tallies, sizes)
-    near = any_of(f"{literal(float(level))} * n_total BETWEEN n_so_far - n - 3 AND n_so_far + 3" for level in levels)
+    first, last = F.col("n_so_far") - F.col("n") - 3, F.col("n_so_far") + 3
+    near = any_of((float(level) * F.col("n_total")).between(first, last) for level in levels)
     return _collect_placed(running_totals(tallies, ["slot"], "low", ["n"]).where(near), sizes)
 
 
-def quantiles(df: DataFrame, values: Sequence[str], levels: Sequence[float]) -> list[list[float | None]]:
+def quantiles(df: DataFrame, values: Sequence[Column | str], levels: Sequence[float]) -> list[list[float | None]]:
     """Exact interpolated quantiles: one list of ``levels`` for each expression."""
     return [[column.quantile(level) for level in levels] for column in sorted_near(df, values, levels)]
 
@@ -139,23 +145,33 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], levels: Sequence[flo
     return {name: list(map(column.quantile, levels)) for name, column in sorted_columns(df, columns, levels).items()}
 
 
-def evenly_spaced_quantiles(df: DataFrame, values: Sequence[str], n_rows: int, count: int) -> list[list[float]]:
+def evenly_spaced_quantiles(
+    df: DataFrame, values: Sequence[Column | str], n_rows: int, count: int
+) -> list[list[float]]:
     """``count`` exact quantiles from the minimum to the maximum of expressions that have ``n_rows`` values each."""
-    cells = df.selectExpr(f"posexplode({array_of(values)}) AS (slot, low)")
-    ranked = running_totals(aggregate(cells, ["slot", "low"], n="count(*)"), ["slot"], "low", ["n"])
+    cells = df.select(F.posexplode(F.array(*values)).alias("slot", "low"))
+    ranked = running_totals(cells.groupBy("slot", "low").agg(F.count("*").alias("n")), ["slot"], "low", ["n"])
     steps, span = max(count - 1, 1), max(n_rows - 1, 1)
-    # Two positions have different quotients exactly when a quantile's position lies between them.
-    near = f"(n_so_far + 1) * {steps} DIV {span} > (n_so_far - n - 2) * {steps} DIV {span} OR n_so_far - n < 2"
-    columns = _collect_placed(ranked.where(near).selectExpr("*", "low AS high"), [n_rows] * len(values))
+    # Two positions round down to different multiples exactly when a quantile's position lies between them.
+    before, after = (F.col("n_so_far") - F.col("n") - 2) * steps, (F.col("n_so_far") + 1) * steps
+    near = (after - after % span > before - before % span) | (before < 0)
+    columns = _collect_placed(ranked.where(near).withColumn("high", F.col("low")), [n_rows] * len(values))
     return [[column.quantile(Fraction(step, steps)) for step in range(count)] for column in columns]
 
 
-def grouped_median(df: DataFrame, groups: Sequence[str], value: str, name: str, weight: str = "1") -> DataFrame:
+def grouped_median(
+    df: DataFrame, groups: Sequence[str], value: Column | str, name: str, weight: str | None = None
+) -> DataFrame:
     """The exact median of an expression in each group, however many groups there are and however large.
 
     A row counts ``weight`` times.
     """
-    tallies = aggregate(select(df, *groups, _value=value, _n=weight), [*groups, "_value"], _n="sum(_n)")
-    ranked = running_totals(tallies, groups, "_value", ["_n"])
-    middle = ranked.where("_n_so_far > (_n_total - 1) DIV 2 AND _n_so_far - _n <= _n_total DIV 2")
-    return aggregate(middle, groups, **{name: "min(_value) / 2 + max(_value) / 2"})
+    weighted = df.select(*quoted(groups), value, weight or F.lit(1)).toDF(*groups, "_value", "_n")
+    tallies = weighted.groupBy(*quoted(groups), "_value").agg(F.sum("_n").alias("_n"))
+    so_far, total = F.col("_n_so_far"), F.col("_n_total")
+    return (
+        running_totals(tallies, groups, "_value", ["_n"])
+        .where((2 * so_far >= total) & (2 * (so_far - F.col("_n")) <= total))
+        .groupBy(quoted(groups))
+        .agg((F.min("_value") / 2 + F.max("_value") / 2).alias(name))
+    )

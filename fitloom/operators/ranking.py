@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint
-from fitloom.functions.sql import aggregate, assign, number_list, quote, quoted
+from fitloom.functions.expressions import number_list, quote, quoted
 from fitloom.stages import ROW_KEY
 
 # monotonically_increasing_id() keeps the partition above, and the row's place in it within, this many bits.
@@ -30,7 +30,11 @@ class Numbered(NamedTuple):
 
 
 def number_rows(
-    df: DataFrame, order: Sequence[str | Column], name: str = "position", section: str | None = None, weight: str = "0"
+    df: DataFrame,
+    order: Sequence[str | Column],
+    name: str = "position",
+    section: str | None = None,
+    weight: Column | int = 0,
 ) -> Numbered:
     """Number the rows from 0 in ``order``.
 
@@ -38,29 +42,33 @@ def number_rows(
     """
     keys = [quote(key) if isinstance(key, str) else key for key in [*([section] if section else []), *order]]
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ranged = checkpoint(ranged.selectExpr("*", "monotonically_increasing_id() AS _serial"))
-
-    part = f"CAST(shiftright(_serial, {_PLACE_BITS}) AS INT)"
-    group = quote(section) if section else "0"
-    pieces = ranged.selectExpr(f"{part} AS part", f"{group} AS section", f"{weight} AS weight")
+    ranged = checkpoint(ranged.withColumn("_serial", F.monotonically_increasing_id()))
+
+    part = F.shiftright("_serial", _PLACE_BITS).cast("int")
+    group = F.col(quote(section)) if section else F.lit(0)
+    pieces = (
+        ranged.select(part.alias("part"), group.alias("section"), F.lit(weight).alias("weight"))
+        .groupBy("part", "section")
+        .agg(F.count("*").alias("size"), F.sum("weight").alias("weight"))
+    )
     part_sizes, sizes, weights = Counter(), Counter(), Counter()
-    for piece in aggregate(pieces, ["part", "section"], size="count(*)", weight="sum(weight)").collect():
+    for piece in pieces.collect():
         part_sizes[piece.part] += piece.size
         sizes[piece.section] += piece.size
         weights[piece.section] += piece.weight or 0
 
-    def starts(counts: Counter) -> str:
-        return number_list([0, *accumulate(counts[number] for number in range(max(counts, default=0)))], "BIGINT")
+    def starts(counts: Counter) -> Column:
+        return number_list([0, *accumulate(counts[number] for number in range(max(counts, default=0)))], "bigint")
 
-    position = f"(_serial & {2**_PLACE_BITS - 1}) + {starts(part_sizes)}[{part}] - {starts(sizes)}[{group}]"
-    return Numbered(ranged.selectExpr(*quoted(df.columns), f"{position} AS {quote(name)}"), sizes, weights)
+    position = F.col("_serial").bitwiseAND(2**_PLACE_BITS - 1) + starts(part_sizes)[part] - starts(sizes)[group]
+    return Numbered(ranged.select(*quoted(df.columns), position.alias(name)), sizes, weights)
 
 
 def with_row_key(df: DataFrame, key: str = ROW_KEY) -> DataFrame:
     """Give a table that has no key one that follows its stored order. The checkpoint keeps it from ever changing."""
     if key in df.columns:
         return df
-    return checkpoint(df.selectExpr(f"monotonically_increasing_id() AS {quote(key)}", "*"))
+    return checkpoint(df.select(F.monotonically_increasing_id().alias(key), "*"))
 
 
 def running_totals(df: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
@@ -68,16 +76,17 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str, amounts: Se
 
     Groups may be of any number and size. The column ``order`` must be unique within a group.
     """
-    df = assign(df, {"_group": f"struct({', '.join(quoted(groups)) or '0'})"})
+    df = df.withColumn("_group", F.struct(quoted(groups) or [F.lit(0)]))
     ranged = df.repartitionByRange(*quoted(groups), quote(order))
-    ranged = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _part"))
+    ranged = checkpoint(ranged.withColumn("_part", F.spark_partition_id()))
 
-    subtotals = aggregate(ranged, ["_group", "_part"], **{name: f"sum({name})" for name in amounts})
-    carried = subtotals.selectExpr(
+    subtotals = ranged.groupBy("_group", "_part").agg(*(F.sum(name).alias(name) for name in amounts))
+    group = Window.partitionBy("_group")
+    carried = subtotals.select(
         "_group",
         "_part",
-        *(f"sum({name}) OVER (PARTITION BY _group ORDER BY _part) - {name} AS {name}_so_far" for name in amounts),
-        *(f"sum({name}) OVER (PARTITION BY _group) AS {name}_total" for name in amounts),
+        *((F.sum(name).over(group.orderBy("_part")) - F.col(name)).alias(f"{name}_so_far") for name in amounts),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
     so_far = Window.partitionBy("_group", "_part").orderBy(quote(order)).rowsBetween(Window.unboundedPreceding, 0)
     totals = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(so_far) for name in amounts}

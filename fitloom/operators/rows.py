@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.cells import is_present, nan_as_null
+from fitloom.functions.expressions import all_of, any_of, quote, quoted
 from fitloom.functions.randomness import random_bits, uniform
-from fitloom.functions.sql import aggregate, all_of, any_of, assign, literal, quote, select
 from fitloom.operators.joins import look_up
 from fitloom.operators.ranking import number_rows
 from fitloom.operators.validation import require_columns
@@ -39,7 +40,7 @@ class KeepColumns(Fitted):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.columns)
-        return select(dataset, *self.columns)
+        return dataset.select(quoted(self.columns))
 
 
 @dataclass(eq=False)
@@ -50,19 +51,20 @@ class DropDuplicates(Fitted):
     drops_rows = True
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        cleaned = assign(dataset, {field.name: nan_as_null(field) for field in dataset.schema})
+        cleaned = dataset.select(*(nan_as_null(field).alias(field.name) for field in dataset.schema))
         if self.key not in dataset.columns:
             return cleaned.distinct()
         content = [name for name in dataset.columns if name != self.key]
-        return select(aggregate(cleaned, content, **{self.key: f"min({quote(self.key)})"}), *dataset.columns)
+        firsts = cleaned.groupBy(quoted(content)).agg(F.min(quote(self.key)).alias(self.key))
+        return firsts.select(quoted(dataset.columns))
 
 
 def first_rows(df: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 0. A short head needs no sort of the table."""
     if count > MAX_TOP_ROWS:
-        return number_rows(df, order, name).rows.where(f"{quote(name)} < {count}")
+        return number_rows(df, order, name).rows.where(F.col(quote(name)) < count)
     head = df.orderBy(*map(quote, order)).limit(count).coalesce(1).sortWithinPartitions(*map(quote, order))
-    return head.selectExpr("*", f"monotonically_increasing_id() AS {quote(name)}")
+    return head.withColumn(name, F.monotonically_increasing_id())
 
 
 def rows_at(df: DataFrame, positions: Sequence[int | range], key: str = ROW_KEY, name: str = "row_no") -> DataFrame:
@@ -70,7 +72,7 @@ def rows_at(df: DataFrame, positions: Sequence[int | range], key: str = ROW_KEY,
     spans = [range(item, item + 1) if isinstance(item, int) else item for item in positions]
     if any(span.start < 0 or span.step != 1 for span in spans):
         raise InputError("Positions count upwards from 0, one by one")
-    wanted = any_of(f"{quote(name)} BETWEEN {span.start} AND {span.stop - 1}" for span in spans)
+    wanted = any_of(F.col(quote(name)).between(span.start, span.stop - 1) for span in spans)
     return first_rows(df, [key], max((span.stop for span in spans), default=0), name).where(wanted)
 
 
@@ -81,7 +83,7 @@ def sample_without_replacement(
     n_rows = df.count() if n_rows is None else n_rows
     # Only small draws can be among the smallest. Fewer than ``size`` pass this bound with odds below 1e-20.
     bound = (size + 10 * math.sqrt(size) + 100) / max(n_rows, 1)
-    candidates = assign(df, {"_draw": uniform(quote(key), "sample", seed)}).where(f"_draw < {literal(bound)}")
+    candidates = df.withColumn("_draw", uniform(key, "sample", seed)).where(F.col("_draw") < bound)
     return first_rows(candidates, ["_draw", key], size, "draw_no").drop("_draw")
 
 
@@ -94,8 +96,8 @@ def sample_with_replacement(
     without replacement, which has the same distribution and saves numbering the whole table.
     """
     n_rows = df.count() if n_rows is None else n_rows
-    position = f"pmod({random_bits('id', 'position', seed)}, {max(n_rows, 1)})"
-    draws = df.sparkSession.range(size).selectExpr("id AS draw_no", f"{position} AS _position")
+    position = F.pmod(random_bits("id", "position", seed), F.lit(max(n_rows, 1)))
+    draws = df.sparkSession.range(size).select(F.col("id").alias("draw_no"), position.alias("_position"))
     slots = first_rows(draws.select("_position").distinct(), ["_position"], size, "_slot")
     pool = sample_without_replacement(df, size, ~seed, key, n_rows).withColumnRenamed("draw_no", "_slot")
-    return select(look_up(draws, slots, ["_position"], size).join(pool, "_slot"), *df.columns, "draw_no")
+    return look_up(draws, slots, ["_position"], size).join(pool, "_slot").select(*quoted(df.columns), "draw_no")

@@ -11,11 +11,12 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import ConvergenceWarning, require_choice
-from fitloom.functions.arrays import matrix_function
-from fitloom.functions.sql import array_of, as_double, assign, literal
+from fitloom.functions.arrays import matrix_function, vector_of
+from fitloom.functions.expressions import quote
 from fitloom.operators.moments import summarise
 from fitloom.operators.quantiles import column_quantiles, evenly_spaced_quantiles
 from fitloom.operators.validation import checked_statistics, require_numeric
@@ -37,20 +38,18 @@ class LinearScaling(Fitted):
         """A divisor of 0, or none at all, is replaced by 1."""
         return cls(list(columns), np.nan_to_num(centres).tolist(), np.where(divisors > 0, divisors, 1.0).tolist())
 
-    def expressions(self) -> dict[str, str]:
-        return {
-            name: f"(({as_double(name)} - {literal(centre)}) / {literal(divisor)})"
-            for name, centre, divisor in zip(self.columns, self.centres, self.divisors)
-        }
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_numeric(dataset, self.columns)
-        return assign(dataset, self.expressions())
+        scaled = {
+            name: (F.col(quote(name)).cast("double") - centre) / divisor
+            for name, centre, divisor in zip(self.columns, self.centres, self.divisors)
+        }
+        return dataset.withColumns(scaled)
 
 
 def linear_scalings(df: DataFrame, columns: Sequence[str]) -> dict[str, LinearScaling]:
     """All of ``LINEAR_MODES`` from one scan."""
-    found = checked_statistics(df, columns, low="min({x})", high="max({x})", mean="avg({x})", spread="stddev_pop({x})")
+    found = checked_statistics(df, columns, low=F.min, high=F.max, mean=F.avg, spread=F.stddev_pop)
     varies = found.low < found.high
     return {
         "standard": LinearScaling.of(columns, np.where(varies, found.mean, found.low), found.spread * varies),
@@ -83,17 +82,13 @@ class RobustScaler(Step):
         return LinearScaling.of(self.columns, median, upper - lower)
 
 
-def _yeo_johnson(log_size: str, is_negative: str, exponent: str) -> str:
+def _yeo_johnson(log_size: Column, is_negative: Column, exponent: float) -> Column:
     """The transform of a value whose ``ln(1 + |x|)`` is ``log_size``."""
 
-    def branch(power: str) -> str:
-        return f"IF({power} = 0, {log_size}, try_divide(expm1({power} * {log_size}), {power}))"
-
-    return f"IF({is_negative}, -{branch(f'(2 - {exponent})')}, {branch(exponent)})"
-
+    def branch(power: float) -> Column:
+        return F.expm1(power * log_size) / power if power else log_size
 
-def _log_size(column: str, pivot: float) -> str:
-    return f"(log1p(abs({as_double(column)})) - {literal(abs(pivot))})"
+    return F.when(is_negative, -branch(2 - exponent)).otherwise(branch(exponent))
 
 
 @dataclass(eq=False)
@@ -112,21 +107,21 @@ class PowerScaling(Fitted):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_numeric(dataset, self.columns)
         expressions = map(self._powered, self.columns, self.exponents, self.pivots)
-        powered = assign(dataset, dict(zip(self.columns, expressions)))
+        powered = dataset.withColumns(dict(zip(self.columns, expressions)))
         return self.standardise.transform(powered) if self.standardise else powered
 
     @staticmethod
-    def _powered(column: str, exponent: float, pivot: float) -> str:
-        is_negative = f"{as_double(column)} < 0"
-        power = literal(exponent)
-        near_pivot = _yeo_johnson(_log_size(column, pivot), is_negative, power)
+    def _powered(column: str, exponent: float, pivot: float) -> Column:
+        x = F.col(quote(column)).cast("double")
+        log_size, is_negative = F.log1p(F.abs(x)), x < 0
+        near_pivot = _yeo_johnson(log_size - abs(pivot), is_negative, exponent)
         if pivot == 0:
             return near_pivot
         # New rows may have the other sign; they get the same shift and stretch.
-        at_zero = _yeo_johnson(literal(-abs(pivot)), literal(pivot < 0), power)
-        stretch = f"exp({literal(-abs(pivot) * (2 - exponent if pivot < 0 else exponent))})"
-        beyond_zero = f"{at_zero} + {stretch} * {_yeo_johnson(_log_size(column, 0.0), is_negative, power)}"
-        return f"IF(({is_negative}) = {literal(pivot < 0)}, {near_pivot}, {beyond_zero})"
+        at_zero = _yeo_johnson(F.lit(-abs(pivot)), F.lit(pivot < 0), exponent)
+        stretch = F.exp(F.lit(-abs(pivot) * (2 - exponent if pivot < 0 else exponent)))
+        beyond_zero = at_zero + stretch * _yeo_johnson(log_size, is_negative, exponent)
+        return F.when(is_negative == (pivot < 0), near_pivot).otherwise(beyond_zero)
 
 
 @dataclass
@@ -178,7 +173,7 @@ class PowerScaler(Step):
 
     def _fit(self, dataset: DataFrame) -> PowerScaling:
         found = checked_statistics(
-            dataset, self.columns, low="min({x})", high="max({x})", log="avg(signum({x}) * log1p(abs({x})))"
+            dataset, self.columns, low=F.min, high=F.max, log=lambda x: F.avg(F.signum(x) * F.log1p(F.abs(x)))
         )
         pivots = np.where((found.low >= 0) | (found.high < 0), found.log, 0.0)
         varying = np.flatnonzero(found.low < found.high).tolist()
@@ -196,7 +191,7 @@ class PowerScaler(Step):
             if not unsettled:
                 return exponents
             grids = exponents[unsettled, None] + steps[unsettled, None] * offsets
-            values = [as_double(self.columns[slot]) for slot in unsettled]
+            values = [quote(self.columns[slot]) for slot in unsettled]
             spreads = summarise(df, values, partial(_spreads_of, grids, pivots[unsettled]))
             for slot, grid, log_variances in zip(list(unsettled), grids, spreads.log_variances):
                 likelihoods = grid * (mean_logs[slot] - pivots[slot]) - log_variances / 2
@@ -241,7 +236,7 @@ class QuantileScaling(Fitted):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_numeric(dataset, list(self.landmarks))
         levels = {
-            name: matrix_function(partial(_quantile_levels, np.array(marks)), array_of([as_double(name)]), "double")
+            name: matrix_function(partial(_quantile_levels, np.array(marks)), vector_of(dataset, [name]), "double")
             for name, marks in self.landmarks.items()
         }
         return dataset.withColumns(levels)
@@ -256,6 +251,6 @@ class QuantileScaler(Step):
 
     def _fit(self, dataset: DataFrame) -> QuantileScaling:
         n_rows = checked_statistics(dataset, self.columns).n_rows
-        values = [as_double(name) for name in self.columns]
+        values = [F.col(quote(name)).cast("double") for name in self.columns]
         landmarks = evenly_spaced_quantiles(dataset, values, n_rows, min(self.n_landmarks, n_rows))
         return QuantileScaling(dict(zip(self.columns, landmarks)))

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError, require_choice
-from fitloom.functions.sql import as_double, linear_form, literal, select
+from fitloom.functions.expressions import linear_form, quote, quoted
 from fitloom.models.base import TrainingSet
 from fitloom.models.linear import elastic_net, least_squares
 from fitloom.models.svm import SupportVectorMachine
@@ -61,7 +62,7 @@ class Selection(Fitted):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.kept)
-        return select(dataset, *(name for name in dataset.columns if name in self.kept or name not in self.scores))
+        return dataset.select(quoted(name for name in dataset.columns if name in self.kept or name not in self.scores))
 
 
 @dataclass(eq=False)
@@ -183,11 +184,11 @@ class Components(Fitted):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_numeric(dataset, self.features)
-        centred = [f"({as_double(name)} - {literal(mean)})" for name, mean in zip(self.features, self.means)]
+        centred = [F.col(quote(name)).cast("double") - mean for name, mean in zip(self.features, self.means)]
         others = [name for name in dataset.columns if name not in self.features]
-        projections = {name: linear_form(centred, row) for name, row in zip(self.names, self.loadings)}
-        projected = select(dataset, *others, **projections)
-        return select(projected, *sorted(projected.columns, key=lambda name: name == self.target))
+        projections = (linear_form(centred, row).alias(name) for name, row in zip(self.names, self.loadings))
+        projected = dataset.select(*quoted(others), *projections)
+        return projected.select(quoted(sorted(projected.columns, key=lambda name: name == self.target)))
 
 
 @dataclass(eq=False)

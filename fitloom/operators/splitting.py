@@ -3,11 +3,12 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
+from fitloom.functions.expressions import quote, quoted
 from fitloom.functions.randomness import HASH_RANGE, random_bits, shuffle_rank, shuffle_rank_below
-from fitloom.functions.sql import assign, literal, quote, select
 from fitloom.operators.quantiles import SortedColumn, exact, sorted_near
 from fitloom.operators.ranking import number_rows
 from fitloom.sources.tables import collect_at_most
@@ -33,20 +34,20 @@ class Holdout:
         if self.train_share <= 0 or self.validation_share < 0 or self.train_share + self.validation_share > 1:
             raise InputError("Shares must be positive and sum to at most 1")
 
-    def _below(self, share: float) -> str:
+    def _below(self, share: float) -> Column:
         return shuffle_rank_below(self.key, self.seed, math.ceil(exact(share) * HASH_RANGE))
 
     @property
-    def is_train(self) -> str:
-        return f"({self._below(self.train_share)})"
+    def is_train(self) -> Column:
+        return self._below(self.train_share)
 
     @property
-    def is_validation(self) -> str:
-        return f"(NOT {self._below(1 - exact(self.validation_share))})" if self.validation_share else "false"
+    def is_validation(self) -> Column:
+        return ~self._below(1 - exact(self.validation_share)) if self.validation_share else F.lit(False)
 
     @property
-    def is_test(self) -> str:
-        return f"(NOT {self.is_train} AND NOT {self.is_validation})"
+    def is_test(self) -> Column:
+        return ~self.is_train & ~self.is_validation
 
     def train(self, df: DataFrame) -> DataFrame:
         return df.where(self.is_train)
@@ -55,16 +56,17 @@ class Holdout:
         return df.where(self.is_test)
 
 
-def _comes_before(ranked: DataFrame, ranks: SortedColumn, position: int, key: str) -> str:
+def _comes_before(ranked: DataFrame, ranks: SortedColumn, position: int, key: str) -> Column:
     """The condition that holds for exactly the first ``position`` rows by rank and key."""
     if position >= ranks.n:
-        return "true"
+        return F.lit(True)
     rank = int(ranks.at(position))
+    is_lower, is_tied = F.col("_rank") < rank, F.col("_rank") == rank
     if position == 0 or ranks.at(position - 1) != rank:
-        return f"_rank < {rank}"
-    earlier_ties = position - ranked.where(f"_rank < {rank}").count()
-    ties = select(ranked.where(f"_rank = {rank}"), key).orderBy(quote(key))
-    return f"_rank < {rank} OR (_rank = {rank} AND {quote(key)} < {literal(ties.offset(earlier_ties).first()[0])})"
+        return is_lower
+    earlier_ties = position - ranked.where(is_lower).count()
+    ties = ranked.where(is_tied).select(quote(key)).orderBy(quote(key))
+    return is_lower | (is_tied & (F.col(quote(key)) < ties.offset(earlier_ties).first()[0]))
 
 
 def split_exactly(
@@ -77,30 +79,31 @@ def split_exactly(
     train, test, validation = map(exact, (train, test, validation))
     if min(train, test) <= 0 or validation < 0 or abs(train + test + validation - 1) > 1e-9:
         raise InputError("The training and test shares must be positive, and all shares must sum to 1")
-    ranked = assign(df, {"_rank": shuffle_rank(key, seed)})
+    ranked = df.withColumn("_rank", shuffle_rank(key, seed))
     n_rows = df.count()
     n_train = math.floor(train * n_rows)
     cuts = [n_train, n_train + math.ceil((n_rows - n_train) * test / (test + validation))]
     levels = [(cut + side) / max(n_rows - 1, 1) for cut in cuts for side in (-1, 0)]
     (ranks,) = sorted_near(ranked, ["_rank"], levels)
     trains, tests = (_comes_before(ranked, ranks, cut, key) for cut in cuts)
-    name = f"CASE WHEN {trains} THEN 'train' WHEN {tests} THEN 'test' ELSE 'validation' END"
-    return select(ranked, *df.columns, split_name=name)
+    name = F.when(trains, "train").when(tests, "test").otherwise("validation")
+    return ranked.select(*quoted(df.columns), name.alias("split_name"))
 
 
 def distinct_classes(df: DataFrame, target: str) -> list:
     """The target's non-null values in ascending order."""
-    values = select(df, target).where(f"{quote(target)} IS NOT NULL").distinct()
+    values = df.select(quote(target)).where(F.col(quote(target)).isNotNull()).distinct()
     return sorted(row[0] for row in collect_at_most(values, MAX_CLASSES, f"classes in {target}"))
 
 
 def random_folds(df: DataFrame, n_folds: int, seed: int = 0, key: str = ROW_KEY) -> DataFrame:
     """Add ``fold``, drawn for each row from its key."""
-    return assign(df, {FOLD: f"CAST(pmod({random_bits(quote(key), 'fold', seed)}, {n_folds}) AS INT)"})
+    return df.withColumn(FOLD, F.pmod(random_bits(key, "fold", seed), F.lit(n_folds)).cast("int"))
 
 
 def stratified_folds(df: DataFrame, target: str, n_folds: int, key: str = ROW_KEY) -> DataFrame:
     """Add ``fold`` by dealing each class's rows, in key order, to the folds in turn."""
-    code = f"CAST(coalesce(array_position({literal(distinct_classes(df, target))}, {quote(target)}), 0) AS INT)"
-    numbered = number_rows(assign(df, {"_class": code}), [key], "_turn", section="_class").rows
-    return select(numbered, *df.columns, **{FOLD: f"CAST(_turn % {n_folds} AS INT)"})
+    place = F.array_position(F.lit(distinct_classes(df, target)), F.col(quote(target)))
+    coded = df.withColumn("_class", F.coalesce(place, F.lit(0)).cast("int"))
+    numbered = number_rows(coded, [key], "_turn", section="_class").rows
+    return numbered.select(*quoted(df.columns), (F.col("_turn") % n_folds).cast("int").alias(FOLD))

@@ -1,15 +1,16 @@
 """Checks that a table is fit for a step, with errors that name the columns at fault."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from types import SimpleNamespace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from fitloom.errors import InputError
 from fitloom.functions.cells import is_finite, is_numeric, is_present
-from fitloom.functions.sql import all_of, array_of, as_double, quote
+from fitloom.functions.expressions import all_of, quote
 from fitloom.sources.tables import small_table
 from fitloom.stages import ROW_KEY
 
@@ -32,21 +33,22 @@ def _holds_numbers(field: StructField) -> bool:
     return is_numeric(field) or (isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType))
 
 
-def _is_usable(field: StructField) -> str:
+def _is_usable(field: StructField) -> Column:
     """True if the cell is present and, for an array of numbers, so are all its entries."""
     if _holds_numbers(field) and not is_numeric(field):
-        return f"coalesce(forall({quote(field.name)}, entry -> {is_finite('entry')}), false)"
+        return F.coalesce(F.forall(quote(field.name), is_finite), F.lit(False))
     return is_present(field)
 
 
-def all_usable(df: DataFrame, columns: Sequence[str]) -> str:
+def all_usable(df: DataFrame, columns: Sequence[str]) -> Column:
     return all_of(_is_usable(df.schema[name]) for name in columns)
 
 
-def _gap_tally(field: StructField, key: str | None) -> str:
+def _gap_tally(field: StructField, key: str | None) -> Column:
     """The number of unusable cells and, given a key, the smallest one among their rows."""
-    first = f"min(IF({_is_usable(field)}, NULL, {quote(key)}))" if key else "NULL"
-    return f"struct(count_if(NOT {_is_usable(field)}) AS n_rows, {first} AS first_key)"
+    is_gap = ~_is_usable(field)
+    first = F.min(F.when(is_gap, F.col(quote(key)))) if key else F.lit(None)
+    return F.struct(F.count_if(is_gap).alias("n_rows"), first.alias("first_key"))
 
 
 def _violations(df: DataFrame, names: Sequence[str], key: str | None = None) -> list[tuple]:
@@ -54,7 +56,7 @@ def _violations(df: DataFrame, names: Sequence[str], key: str | None = None) ->
     found = [(name, "absent", None, None) for name in names if name not in df.columns]
     found += [(field.name, "text", None, None) for field in fields if not _holds_numbers(field)]
     if fields:
-        tallies = df.selectExpr(array_of(_gap_tally(field, key) for field in fields)).first()[0]
+        tallies = df.agg(*(_gap_tally(field, key) for field in fields)).first()
         found += [(field.name, "missing", *tally) for field, tally in zip(fields, tallies) if tally[0]]
     return found
 
@@ -81,14 +83,17 @@ def require_numeric(df: DataFrame, names: Sequence[str]) -> None:
         require_complete(df, names)
 
 
-def checked_statistics(df: DataFrame, columns: Sequence[str], **templates: str) -> SimpleNamespace:
-    """Aggregate every column by each template, such as ``mean="avg({x})"``, and refuse gaps in the same scan.
+def checked_statistics(
+    df: DataFrame, columns: Sequence[str], **measures: Callable[[Column], Column]
+) -> SimpleNamespace:
+    """Aggregate every column by each measure, such as ``mean=F.avg``, and refuse gaps in the same scan.
 
     The result has ``n_rows`` and, under each template's name, an array with one value per column.
     """
     require_numeric(df, columns)
-    lists = [array_of(template.format(x=as_double(name)) for name in columns) for template in templates.values()]
-    n_rows, n_unusable, *values = df.selectExpr("count(*)", f"count_if(NOT {all_usable(df, columns)})", *lists).first()
+    numbers = [F.col(quote(name)).cast("double") for name in columns]
+    lists = (F.array(*map(measure, numbers)).alias(name) for name, measure in measures.items())
+    n_rows, n_unusable, *values = df.agg(F.count("*"), F.count_if(~all_usable(df, columns)), *lists).first()
     if n_unusable:
         require_complete(df, columns)
-    return SimpleNamespace(n_rows=n_rows, **{name: np.array(row, float) for name, row in zip(templates, values)})
+    return SimpleNamespace(n_rows=n_rows, **{name: np.array(row, float) for name, row in zip(measures, values)})

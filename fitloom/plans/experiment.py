@@ -2,14 +2,15 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.cluster import concurrently, together
 from fitloom.errors import InputError
-from fitloom.functions.sql import assign, literal, quote, select
+from fitloom.functions.expressions import quote, quoted
 from fitloom.models.base import Learner, Predictor, TrainingSet
 from fitloom.models.bayes import NaiveBayes
 from fitloom.models.linear import LinearModel, LinearRegression
@@ -17,7 +18,7 @@ from fitloom.models.trees.forest import Forest
 from fitloom.operators.evaluation import class_report
 from fitloom.operators.imputation import Imputer, missing_as_null
 from fitloom.operators.outliers import DeviationRule
-from fitloom.operators.rows import DropDuplicates, append_rows
+from fitloom.operators.rows import DropDuplicates
 from fitloom.operators.scaling import LinearScaler
 from fitloom.operators.selection import UnivariateSelector
 from fitloom.operators.splitting import Holdout, random_folds, stratified_folds
@@ -69,13 +70,13 @@ class Experiment:
     @cached_property
     def train(self) -> DataFrame:
         if self.stored_rows is not None:
-            return self.stored_rows.where("NOT is_test")
+            return self.stored_rows.where(~F.col("is_test"))
         return self.preparation.transform(self.holdout.train(self.table))
 
     @cached_property
     def test(self) -> DataFrame:
         if self.stored_rows is not None:
-            return self.stored_rows.where("is_test")
+            return self.stored_rows.where(F.col("is_test"))
         return self.preparation.keeping_rows().transform(self.holdout.test(self.table))
 
     @cached_property
@@ -104,14 +105,15 @@ class Experiment:
 
     def stored(self, workspace: Workspace) -> "Experiment":
         """Write the ``prepared`` training and test rows, and go on from that table instead of preparing them again."""
-        columns = self.key, *self.features, self.target
-        rows = append_rows(select(self.train, *columns, is_test="false"), select(self.test, *columns, is_test="true"))
-        return replace(self, stored_rows=workspace.save(rows, "prepared"))
+        columns = quoted([self.key, *self.features, self.target])
+        train = self.train.select(*columns, F.lit(False).alias("is_test"))
+        test = self.test.select(*columns, F.lit(True).alias("is_test"))
+        return replace(self, stored_rows=workspace.save(train.unionByName(test), "prepared"))
 
     def in_folds(self, n_folds: int = 5, stratified: bool = False) -> TrainingSet:
         """The training rows for cross-validation, in random folds or dealt to them class by class."""
         if stratified:
-            needed = select(self.train, self.key, *self.features, self.target)
+            needed = self.train.select(quoted([self.key, *self.features, self.target]))
             rows = stratified_folds(needed, self.target, n_folds, self.key)
         else:
             rows = random_folds(self.train, n_folds, self.holdout.seed, self.key)
@@ -120,7 +122,7 @@ class Experiment:
     def package(self, model: Predictor) -> ScoringPackage:
         """The model behind its preparation, ready to score raw rows."""
         chain = Chain([*self.preparation.keeping_rows().stages, model])
-        return ScoringPackage.of(chain, select(self.table, self.key, *self.inputs), self.key)
+        return ScoringPackage.of(chain, self.table.select(quoted([self.key, *self.inputs])), self.key)
 
     def saving(self, model: Predictor, workspace: Workspace) -> Callable[[], str]:
         """The action that saves the packaged model, to be run beside other writes."""
@@ -131,15 +133,15 @@ class Experiment:
         if not tree.scores_batches:
             raise InputError("The tree is too large to number its leaves; limit its depth or their number")
         rows = self.preparation.keeping_rows().transform(self.table)
-        rows = assign(rows.withColumn("leaf_id", tree.leaf_id(rows)), {"is_test": self.holdout.is_test})
+        rows = rows.withColumns({"leaf_id": tree.leaf_id(rows), "is_test": self.holdout.is_test})
         outcomes = self.outcomes(tree, rows, keep=["is_test", "leaf_id"])
-        return select(outcomes, *parse_names([self.key, "is_test", "actual", *outcomes.columns]))
+        return outcomes.select(quoted(parse_names([self.key, "is_test", "actual", *outcomes.columns])))
 
     def outcomes(self, model: Predictor, rows: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
         """The key, the columns to ``keep``, ``actual`` and the model's outputs for prepared rows (default: test)."""
         scored = model.transform(self.test if rows is None else rows)
-        outputs = {name: name for name in OUTPUT_COLUMNS if name in scored.columns}
-        return select(scored, self.key, *keep, actual=quote(self.target), **outputs)
+        outputs = (name for name in OUTPUT_COLUMNS if name in scored.columns)
+        return scored.select(*quoted([self.key, *keep]), F.col(quote(self.target)).alias("actual"), *outputs)
 
     def outcomes_of_each(
         self,
@@ -151,9 +153,9 @@ class Experiment:
         """The ``outcomes`` of several models, with each one's name in ``column``."""
 
         def named(name: str | int) -> DataFrame:
-            return self.outcomes(models[name], rows, keep).selectExpr(f"{literal(name)} AS {quote(column)}", "*")
+            return self.outcomes(models[name], rows, keep).select(F.lit(name).alias(column), "*")
 
-        return append_rows(*concurrently(self.table.sparkSession, named, models))
+        return reduce(DataFrame.unionByName, concurrently(self.table.sparkSession, named, models))
 
     def evaluate(
         self, model: Predictor, workspace: Workspace, keep: Sequence[str] = (), per_class: bool = False

@@ -7,11 +7,11 @@ from inspect import signature
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.cluster import together
 from fitloom.errors import require_choice
 from fitloom.functions.cells import numeric_columns, text_columns
-from fitloom.functions.sql import assign
 from fitloom.operators import encoding, imputation, outliers, scaling, selection
 from fitloom.operators.isolation import IsolationForest
 from fitloom.operators.rows import DropDuplicates, KeepColumns
@@ -108,7 +108,7 @@ class OptionalTarget(Fitted):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if self.target in dataset.columns:
             return dataset
-        return assign(dataset, {self.target: f"CAST(NULL AS {self.target_type})"})
+        return dataset.withColumn(self.target, F.lit(None).cast(self.target_type))
 
 
 class Prepared(NamedTuple):

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fitloom.errors import InputError
-from fitloom.functions.sql import select
+from fitloom.functions.expressions import quoted
 from fitloom.models.base import Learner, Supervised
 from fitloom.operators.imputation import Imputer
 from fitloom.operators.rows import complete_rows
@@ -54,7 +54,7 @@ def fit_and_save(
     def fit() -> ScoringPackage:
         stages = [Imputer(features, "mean"), Supervised(learner, features, target, classify, key)]
         chain, _ = fit_chain(stages, complete_rows(df, [target]))
-        return ScoringPackage.of(chain, select(df, key, *features), key)
+        return ScoringPackage.of(chain, df.select(quoted([key, *features])), key)
 
     workspace.model_once("model", fit)
     return workspace.path("model")
@@ -65,4 +65,4 @@ def score_with_saved(df: DataFrame, folder: str, key: str = ROW_KEY) -> DataFram
     package = Fitted.read().session(df.sparkSession).load(folder)
     if not isinstance(package, ScoringPackage):
         raise InputError(f"{folder} holds a single stage, not a model packaged for scoring")
-    return select(package.transform(df), key, *package.outputs)
+    return package.transform(df).select(quoted([key, *package.outputs]))

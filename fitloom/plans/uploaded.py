@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.functions.cells import to_number
-from fitloom.functions.sql import all_of, assign, literal, select
+from fitloom.functions.expressions import all_of
 from fitloom.models.base import Learner
 from fitloom.operators.quantiles import exact
 from fitloom.operators.ranking import number_rows
@@ -21,16 +22,18 @@ from fitloom.stages import ROW_KEY
 
 def _numeric_records(uploads: DecodedUploads, table_name: str, columns: Sequence[str], workspace: Workspace):
     """The table's records that have a number in every column, with a key; the others are written as ``left_out``."""
-    own = uploads.rows.where(f"table_name = {literal(table_name)}")
-    found = own.where("status = 'loaded'").selectExpr(*(f"any(array_contains(names, {literal(c)}))" for c in columns))
+    own = uploads.rows.where(F.col("table_name") == table_name)
+    loaded = own.where(F.col("status") == "loaded")
+    found = loaded.agg(*(F.bool_or(F.array_contains("names", name)) for name in columns))
     absent = [name for name, is_there in zip(columns, found.first()) if is_there is False]
     if absent:
         raise InputError(f"No file of {table_name} has the columns: {', '.join(absent)}")
     records, numbers = DecodedUploads(own).records, {name: to_number(cell_named(name)) for name in columns}
-    is_usable = all_of(f"{number} IS NOT NULL" for number in numbers.values())
-    workspace.save(records.where(f"NOT {is_usable}").select("upload_id", "row_no", "names", "cells"), "left_out")
+    is_usable = all_of(number.isNotNull() for number in numbers.values())
+    workspace.save(records.where(~is_usable).select("upload_id", "row_no", "names", "cells"), "left_out")
+    usable = records.where(is_usable).select(*(number.alias(name) for name, number in numbers.items()))
     # Ordered by their content, the same records get the same keys however the files are named or listed.
-    return number_rows(select(records.where(is_usable), **numbers), columns, ROW_KEY).rows
+    return number_rows(usable, columns, ROW_KEY).rows
 
 
 def regress_uploads(
@@ -53,9 +56,9 @@ def regress_uploads(
     workspace.save(uploads.rejected, "rejected_files")
     records = _numeric_records(uploads, table_name, [*features, target], workspace)
     parted = split_exactly(records, 1 - exact(test_share), test_share, seed=seed)
-    rows = workspace.save(select(parted, *records.columns, is_test="split_name = 'test'"), "prepared")
+    rows = workspace.save(parted.withColumn("is_test", F.col("split_name") == "test").drop("split_name"), "prepared")
     experiment = Experiment.already_split(rows, features, target, classify=False)
     if experiment.train.isEmpty():
-        return assign(rows, {"prediction": "double(NULL)"}).drop(ROW_KEY)
+        return rows.withColumn("prediction", F.lit(None).cast("double")).drop(ROW_KEY)
     (run,) = sweep(experiment, [learner], table_name, workspace)
     return run.model.transform(rows).drop(ROW_KEY)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.cluster import hadoop_path, parallelism
 from fitloom.errors import InputError, require_choice
-from fitloom.functions.sql import select
+from fitloom.functions.expressions import quoted
 from fitloom.operators.imputation import missing_as_null
 from fitloom.operators.validation import parse_names, require_columns
 
@@ -69,7 +69,7 @@ class Database:
         if low is not None:
             ranges = split_by, low, high + 1, self._n_connections
             stored = self.spark.read.jdbc(self.url, table, *ranges, properties=properties)
-        return select(stored, *names)
+        return stored.select(quoted(names))
 
     def _range_of(self, table: str, column: str) -> tuple[int | None, int | None]:
         """Ask the database itself, since Spark would fetch the whole column for it."""

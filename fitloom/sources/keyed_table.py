@@ -4,9 +4,10 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint, hadoop_path
-from fitloom.functions.sql import assign, literal, quote
+from fitloom.functions.expressions import quote
 from fitloom.sources.tables import small_table
 from fitloom.sources.workspace import Workspace
 
@@ -28,7 +29,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, change: int) -> None:
         """Put ``rows`` in place of those with their keys. Repeating the last ``change`` with its rows is safe."""
-        rows = checkpoint(assign(rows, {"bucket": f"int(pmod(xxhash64({quote(self._key)}), {self._n_buckets}))"}))
+        rows = checkpoint(rows.withColumn("bucket", F.pmod(F.xxhash64(quote(self._key)), self._n_buckets).cast("int")))
         folder = self._workspace.path(f"{self._name}_changes/{change}")
         unfinished = [marker.getParent() for marker in self._matching(f"{folder}-*/_SUCCESS")]
         if unfinished:
@@ -36,7 +37,7 @@ class KeyedTable:
             return
         touched = [row.bucket for row in rows.select("bucket").distinct().collect()]
         if touched:
-            others = self._bucketed().where(f"array_contains({literal(touched)}, bucket)")
+            others = self._bucketed().where(F.col("bucket").isin(touched))
             _, staged = hadoop_path(self._workspace.spark, f"{folder}-{uuid.uuid4().hex}")
             merged = rows.unionByName(others.join(rows, self._key, "left_anti")).repartition("bucket")
             merged.write.partitionBy("bucket").parquet(staged.toString())

@@ -8,25 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitloom.cluster import hadoop_path, parallelism
 from fitloom.errors import InputError
-from fitloom.functions.sql import quote
-
-MIN_BYTES_PER_CORE = 32 * 2**20
-
-
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def load_spread(spark: SparkSession, data_dir: str, name: str, bytes_per_core: int = MIN_BYTES_PER_CORE) -> DataFrame:
-    """``load_table`` for work that is heavy per row: a table too small to occupy all cores is dealt to them."""
-    table = load_table(spark, data_dir, name)
-    files, location = hadoop_path(spark, f"{data_dir}/{name}.parquet")
-    if files.getContentSummary(location).getLength() >= bytes_per_core * parallelism(spark):
-        return table
-    return table.repartition(parallelism(spark), quote(table.columns[0]))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -1,10 +1,10 @@
 """Keeping each classifier run's accuracy and log loss up to date as its scored cases arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fitloom.functions.scores import first_maximum
-from fitloom.functions.sql import aggregate, select
 from fitloom.operators.evaluation import is_scored, surprise
 from fitloom.sources.keyed_table import KeyedTable
 from fitloom.sources.workspace import Workspace
@@ -25,21 +25,23 @@ def monitor_runs(scores: DataFrame, workspace: Workspace, interval: str | None =
 
     A copy of a case may come at any time, so the ids are remembered without a watermark, on disk.
     """
-    cases = select(
-        scores.where(is_scored("actual_class", "probabilities")),
+    actual, probabilities = F.col("actual_class"), F.col("probabilities")
+    cases = scores.where(is_scored(actual, probabilities)).select(
         "score_id",
         "run_id",
         "actual_class",
-        is_correct=f"{first_maximum('probabilities')} = actual_class",
-        loss=surprise("probabilities[actual_class]"),
+        (first_maximum(probabilities) == actual).alias("is_correct"),
+        surprise(probabilities[actual]).alias("loss"),
     )
-    metrics = aggregate(
-        cases.dropDuplicates(["score_id"]),
-        ["run_id"],
-        n_rows="count(*)",
-        n_correct="count_if(is_correct)",
-        accuracy="count_if(is_correct) / count(*)",
-        log_loss="IF(min(actual_class) < max(actual_class), avg(loss), NULL)",
+    metrics = (
+        cases.dropDuplicates(["score_id"])
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("is_correct").alias("n_correct"),
+            (F.count_if("is_correct") / F.count("*")).alias("accuracy"),
+            F.when(F.min(actual) < F.max(actual), F.avg("loss")).alias("log_loss"),
+        )
     )
     writer = metrics.writeStream.outputMode("update").foreachBatch(metrics_table(workspace).upsert)
     with state_on_disk(scores.sparkSession):

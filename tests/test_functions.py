@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fitloom.functions import cells, randomness, scores, tensors, text
 from fitloom.functions.arrays import matrix_function
-from fitloom.functions.sql import literal
+from fitloom.functions.expressions import number_list
 from fitloom.functions.stemming import porter_stem
 
 
@@ -17,55 +18,44 @@ from fitloom.functions.stemming import porter_stem
 def apply(table):
     """An expression's value for each of some cells, which it sees as ``x``."""
     return lambda expression, kind, values: [
-        row[0] for row in table(f"x {kind}", zip(values)).selectExpr(expression).collect()
+        row[0] for row in table(f"x {kind}", zip(values)).select(expression).collect()
     ]
 
 
-def test_constants_survive_being_written_as_sql(spark):
-    values = [
-        "it's",
-        "back\\slash",
-        "${spark.app.name}",
-        "a\nb\té",
-        -(2**63),
-        0.1 + 0.2,
-        5e-324,
-        -math.inf,
-        True,
-        None,
-        [1.5, -2.0],
-    ]
-    assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
+def test_long_constant_arrays_keep_every_bit(spark):
+    doubles, wholes = [0.1 + 0.2, 5e-324, -math.inf, 1.5, -2.0], [-(2**63), 0, 2**63 - 1]
+    assert list(spark.range(1).select(number_list(doubles), number_list(wholes, "bigint")).first()) == [doubles, wholes]
 
 
 def test_only_plain_finite_numerals_are_numbers(apply):
     numerals = {" 12 ": 12.0, "-.5": -0.5, "+3.": 3.0, "1.2e3": 1200.0}
     others = ["", " ", ".", "NA", "NaN", "Infinity", "1e999", "1d", "12?", "1,204.50", "1\n", "\t1", "٣", None]
-    assert apply(cells.to_number("x"), "STRING", [*numerals, *others]) == [*numerals.values()] + [None] * len(others)
+    found = apply(cells.to_number(F.col("x")), "STRING", [*numerals, *others])
+    assert found == [*numerals.values()] + [None] * len(others)
 
 
 def test_whole_numerals_must_fit_64_bits(apply):
     texts = [" +7 ", "-9223372036854775808", "9223372036854775808", "1.0", "007"]
-    assert apply(cells.to_whole_number("x"), "STRING", texts) == [7, -(2**63), None, None, 7]
+    assert apply(cells.to_whole_number(F.col("x")), "STRING", texts) == [7, -(2**63), None, None, 7]
 
 
 def test_only_real_days_in_the_two_spellings_are_dates(apply):
     texts = [
         "2024-02-29", "20230514T235959", "2023-02-29", "20230514T240000", "2023-5-14", "20230514", "?", "2023-05-14 "
     ]
-    assert apply(cells.to_date("x"), "STRING", texts) == [date(2024, 2, 29), date(2023, 5, 14)] + [None] * 6
+    assert apply(cells.to_date(F.col("x")), "STRING", texts) == [date(2024, 2, 29), date(2023, 5, 14)] + [None] * 6
 
 
 def test_finite_excludes_null_nan_and_infinity(apply):
     assert apply(
-        cells.is_finite("x"), "DOUBLE", [0.0, -1e308, None, math.nan, math.inf, -math.inf]
+        cells.is_finite(F.col("x")), "DOUBLE", [0.0, -1e308, None, math.nan, math.inf, -math.inf]
     ) == [True] * 2 + [False] * 4
 
 
 def test_recoding_matches_whole_cells(apply):
-    texts = ["No service", "No", "no", None]
-    assert apply(cells.recode("x", {"No": 0}), "STRING", texts) == [None, 0, None, None]
-    assert apply(cells.recode("x", {"No service": "No"}, keep_others=True), "STRING", texts) == ["No", "No", "no", None]
+    x, texts = F.col("x"), ["No service", "No", "no", None]
+    assert apply(cells.recode(x, {"No": 0}), "STRING", texts) == [None, 0, None, None]
+    assert apply(cells.recode(x, {"No service": "No"}, keep_others=True), "STRING", texts) == ["No", "No", "no", None]
 
 
 def test_shuffle_rank_is_the_md5_prefix(apply):
@@ -80,7 +70,7 @@ def test_a_rank_on_the_bound_is_not_below_it(apply):
 
 def test_bootstrap_counts_are_independent_poisson_draws(spark):
     in_sql = np.array(
-        spark.range(20_000).selectExpr(*(randomness.bootstrap_count("id", seed) for seed in (0, 1))).toPandas()
+        spark.range(20_000).select(*(randomness.bootstrap_count("id", seed) for seed in (0, 1))).toPandas()
     ).T
     bits = randomness.scramble(np.arange(20_000, dtype=np.uint64))
     for counts in (in_sql, np.array([randomness.bootstrap_counts(bits, seed) for seed in (0, 1)])):
@@ -89,8 +79,8 @@ def test_bootstrap_counts_are_independent_poisson_draws(spark):
 
 
 def test_scores_become_labels(apply):
-    assert apply(scores.sigmoid("x"), "DOUBLE", [-1e300, 0.0, 1e300, None]) == [0.0, 0.5, 1.0, None]
-    assert apply(scores.threshold_label("x"), "DOUBLE", [0.5, 0.51, None]) == [0, 1, None]
+    assert apply(scores.sigmoid(F.col("x")), "DOUBLE", [-1e300, 0.0, 1e300, None]) == [0.0, 0.5, 1.0, None]
+    assert apply(scores.threshold_label(F.col("x")), "DOUBLE", [0.5, 0.51, None]) == [0, 1, None]
     assert apply(scores.first_maximum("x"), "ARRAY<DOUBLE>", [[0.1, 0.4, 0.4], None]) == [1, None]
 
 
@@ -120,14 +110,14 @@ def test_padding_goes_in_front_and_long_lists_keep_their_end(apply):
 
 def test_batch_functions_give_null_for_incomplete_rows(table):
     rows = table("x ARRAY<DOUBLE>", zip([[1.0, 2.0], None, [None, 1.0], [math.nan, 0.0], [3.0, 4.0]]))
-    doubled = matrix_function(lambda x: 2 * x, "x", "array<double>")
+    doubled = matrix_function(lambda x: 2 * x, F.col("x"), "array<double>")
     assert [row[0] for row in rows.select(doubled).collect()] == [[2.0, 4.0], None, None, None, [6.0, 8.0]]
     assert rows.where("x IS NULL").select(doubled).first()[0] is None
 
 
 def test_lists_are_stemmed_in_order(table):
     lists = table("x ARRAY<STRING>", zip([["cats", "ponies", "cats"], None, []]))
-    assert [row[0] for row in lists.select(text.stemmed("x")).collect()] == [["cat", "poni", "cat"], None, []]
+    assert [row[0] for row in lists.select(text.stemmed(F.col("x"))).collect()] == [["cat", "poni", "cat"], None, []]
 
 
 # Examples from Porter's paper, each followed through all steps.

@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.models import knn
@@ -39,7 +40,7 @@ def small_tiles(monkeypatch):
 def test_search_is_exact_across_tiles_lanes_and_shared_boxes(frame, monkeypatch, small_tiles, metric, limit, value):
     monkeypatch.setattr(neighbours, limit, value)
     points, queries = crowded(700, 0), crowded(150, 1)
-    index = NeighbourIndex(as_points(frame(points), AXES, "row_id", label="0"), 3, 7)
+    index = NeighbourIndex(as_points(frame(points), AXES, "row_id", label=F.lit(0)), 3, 7)
     found = sorted(index.nearest(as_points(frame(queries), AXES, "row_id"), metric).collect())
     places, distances = brute.nearest(queries, points, 7, metric)
     assert [[near.id for near in row.neighbours] for row in found] == places.tolist()
@@ -49,7 +50,7 @@ def test_search_is_exact_across_tiles_lanes_and_shared_boxes(frame, monkeypatch,
 def test_pairs_within_each_querys_own_radius(frame, small_tiles):
     x = np.random.default_rng(0).normal(size=(300, 3))
     radii = np.linspace(0, 0.8, 300)
-    points = as_points(frame(x, radius=radii), AXES, "row_id", radius="radius")
+    points = as_points(frame(x, radius=radii), AXES, "row_id", radius=F.col("radius"))
 
     def list_pairs(own, asking, nearby):
         ours, theirs = asking["id"].to_numpy(), own["id"].to_numpy()

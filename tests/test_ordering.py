@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.operators import quantiles, rows, splitting
@@ -39,7 +40,7 @@ def test_running_totals_carry_over_in_a_group_that_fills_many_ranges(frame):
 def test_quantiles_are_exact(frame, n_rows):
     x = np.column_stack([RNG.lognormal(size=n_rows), RNG.integers(3, size=n_rows), np.full(n_rows, 0.1)])
     levels = [0, 0.05, 0.25, 0.5, 0.95, 1]
-    found = quantiles.quantiles(frame(x), ["x0", "x1", "x2", "NULL"], levels)
+    found = quantiles.quantiles(frame(x), ["x0", "x1", "x2", F.lit(None)], levels)
     assert_allclose(found[:3], np.quantile(x, levels, axis=0).T, rtol=1e-14)
     assert found[2] == [0.1] * 6 and found[3] == [None] * 6
 
@@ -114,7 +115,7 @@ def test_shares_must_make_a_whole(spark):
 def test_a_holdout_gives_each_row_one_role(spark):
     holdout = splitting.Holdout(0.6, validation_share=0.1)
     roles = np.array(
-        spark.range(4000).toDF("row_id").selectExpr(holdout.is_train, holdout.is_test, holdout.is_validation).collect()
+        spark.range(4000).toDF("row_id").select(holdout.is_train, holdout.is_test, holdout.is_validation).collect()
     )
     assert (roles.sum(axis=1) == 1).all()
     assert_allclose(roles.mean(axis=0), [0.6, 0.3, 0.1], atol=0.03)

@@ -2,6 +2,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.jobs.datasets import WINE_MEASUREMENTS
@@ -94,7 +95,7 @@ def test_every_encoding_mode_leaves_only_numbers(frame, mode):
 
 
 def test_test_rows_neither_teach_nor_get_dropped(curve):
-    spoilt = curve.table.selectExpr("row_id", f"IF({curve.holdout.is_test}, 1e9, x0) AS x0", "x1", "y")
+    spoilt = curve.table.withColumn("x0", F.when(curve.holdout.is_test, 1e9).otherwise(F.col("x0")))
     steps = Imputer(["x0"]), DeviationRule(["x0"])
     plain, other = curve.prepared(*steps), Experiment.of(spoilt, "x0, x1", "y", classify=False).prepared(*steps)
     assert plain.preparation.stages[0].values == other.preparation.stages[0].values
@@ -102,7 +103,7 @@ def test_test_rows_neither_teach_nor_get_dropped(curve):
 
 
 def test_a_gap_in_the_test_rows_is_refused_before_fitting(curve, workspace):
-    gappy = curve.table.selectExpr("row_id", f"IF({curve.holdout.is_train}, x0, NULL) AS x0", "y")
+    gappy = curve.table.select("row_id", F.when(curve.holdout.is_train, F.col("x0")).alias("x0"), "y")
     with pytest.raises(InputError, match="x0 has missing values"):
         Experiment.of(gappy, "x0", "y", classify=False).run(LinearRegression(), workspace)
 
