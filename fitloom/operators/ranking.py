@@ -34,7 +34,7 @@ def number_rows(
     order: Sequence[str | Column],
     name: str = "position",
     section: str | None = None,
-    weight: Column | int = 0,
+    weight: Column | str | None = None,
 ) -> Numbered:
     """Number the rows from 0 in ``order``.
 
@@ -47,7 +47,8 @@ def number_rows(
     part = F.shiftright("_serial", _PLACE_BITS).cast("int")
     group = F.col(quote(section)) if section else F.lit(0)
     pieces = (
-        ranged.select(part.alias("part"), group.alias("section"), F.lit(weight).alias("weight"))
+        ranged.select(part, group, F.lit(0) if weight is None else weight)
+        .toDF("part", "section", "weight")
         .groupBy("part", "section")
         .agg(F.count("*").alias("size"), F.sum("weight").alias("weight"))
     )

@@ -100,7 +100,7 @@ def test_splits_have_exact_sizes(spark, n_rows, sizes):
 
 
 def test_equal_hashes_at_a_cut_are_divided_by_key(spark, monkeypatch):
-    monkeypatch.setattr(splitting, "shuffle_rank", lambda key, seed: f"{key} % 2")
+    monkeypatch.setattr(splitting, "shuffle_rank", lambda key, seed: F.expr(f"{key} % 2"))
     split = splitting.split_exactly(spark.range(10).toDF("row_id"), 0.7, 0.3)
     assert sorted(row.row_id for row in split.where("split_name = 'test'").collect()) == [5, 7, 9]
 
