@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint, hadoop_path
 from fitloom.functions.arrays import batch_function, map_batches
+from fitloom.functions.expressions import quote, sum_of
 from fitloom.llm.words import SLICE_BYTES, text_slices
 from fitloom.operators.joins import look_up
 
@@ -59,9 +60,10 @@ def attach(
 ) -> DataFrame:
     """Join a stored table: by broadcast if its measured size allows, else with hot keys salted. Null matches null.
 
-    ``row_bytes`` is the size of a table row's text and arrays.
+    ``row_bytes`` is the size of a table row's arrays and binary values; its text columns are measured here.
     """
-    n_rows, n_bytes = table.agg(F.count("*"), F.sum(F.lit(row_bytes))).first()
+    texts = (F.octet_length(F.coalesce(quote(name), F.lit(""))) for name, kind in table.dtypes if kind == "string")
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(sum_of(texts) + row_bytes)).first()
     return look_up(rows, table, on, n_rows, n_bytes or 0, how)
 
 

@@ -17,6 +17,7 @@ from fitloom.llm.language_model import score_documents
 from fitloom.llm.line_frequency import STATISTICS, judge_lines
 from fitloom.llm.mixing import plan_mix
 from fitloom.llm.packing import pack_documents, pieces_of
+from fitloom.llm.secret_scan import KNOWN_SECRETS, RANDOM, fit_secret_scanner
 from fitloom.llm.similarity.join import similar_groups
 from fitloom.llm.similarity.sets import Similarity
 from fitloom.llm.substrings import remove_repeats
@@ -126,3 +127,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     uneven_spacing = rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]"
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), uneven_spacing, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials or random-looking strings, with a checksum of what the patterns found."""
+    docs = spread_if_small(spark.read.parquet(f"{data_dir}/documents.parquet"), TEXT_BYTES_PER_CORE)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    scanned = fit_secret_scanner(docs).scan(docs.select("doc_id", "text"))
+    return scanned.select(
+        "doc_id",
+        *(count(rule.kind) for rule in KNOWN_SECRETS),
+        F.sha2(listed(F.filter("secrets", lambda span: span["kind"] != RANDOM)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count(RANDOM),
+    )

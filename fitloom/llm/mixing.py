@@ -62,7 +62,7 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
         return weights(sources)
     rows = [(source, float(weight)) for source, weight in weights.items()]
     table = small_table(sources.sparkSession, rows, "source STRING, weight DOUBLE")
-    weighted = attach(sources, table, ["source"], row_bytes=F.octet_length("source"))
+    weighted = attach(sources, table, ["source"])
     return weighted.withColumn("weight", F.coalesce("weight", F.lit(0.0)))
 
 
@@ -118,7 +118,7 @@ def _sample_sizes(units: DataFrame, sources: DataFrame) -> DataFrame:
     sizes = F.aggregate("strata", nothing_yet, settle, lambda done: done["sizes"])
     sized = F.zip_with("strata", sizes, lambda stratum, n: stratum.withField("sample_size", n))
     return stored(
-        attach(longest_first, sources, ["source"], row_bytes=F.octet_length("source"))
+        attach(longest_first, sources, ["source"])
         .select("source", F.inline(sized))
         .select(*_STRATUM, "priorities", "sample_size")
     )
@@ -130,14 +130,14 @@ def _pareto_sample(units: DataFrame, strata: DataFrame, seed: int) -> DataFrame:
     expected = F.coalesce(sample_size * F.col("priority") / F.col("priorities"), F.lit(0.0))
     random_bits = F.xxhash64(F.lit("pareto"), F.lit(seed), *_KEY)
     with_ranks = (
-        attach(units, strata, _STRATUM, row_bytes=F.octet_length("source"))
+        attach(units, strata, _STRATUM)
         .withColumn("inclusion", F.least(F.lit(1.0), expected))
         .withColumn("draw", F.shiftrightunsigned(random_bits, 11) / 2.0**53)
         .withColumn("rank", F.coalesce(F.try_divide(draw * (1 - inclusion), (1 - draw) * inclusion), draw))
     )
     ranked = number_rows(with_ranks, [*_STRATUM, "rank", *_KEY]).rows
     openings = stored(ranked.groupBy(*_STRATUM).agg(F.min("position").alias("opening")))
-    placed = attach(ranked, openings, _STRATUM, row_bytes=F.octet_length("source"))
+    placed = attach(ranked, openings, _STRATUM)
     return placed.withColumn("drawn", F.col("position") - F.col("opening") < F.coalesce(sample_size, F.lit(0)))
 
 
@@ -167,7 +167,7 @@ def plan_mix(
     )
     sampled = _pareto_sample(units, _sample_sizes(units, sources), seed)
     return (
-        attach(sampled, sources, ["source"], row_bytes=F.octet_length("source"))
+        attach(sampled, sources, ["source"])
         .withColumn("copies", F.floor("rate") + F.col("drawn").cast("int"))
         .withColumn("taken", F.col("copies") * F.col("words"))
         .select(*_KEY, "source", "size", "source_size", "target", "inclusion", "copies", "taken")

@@ -8,6 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from fitloom.functions.arrays import to_vector
@@ -22,6 +24,12 @@ _BYTE_MASKS = np.array([2 ** (8 * n_bytes) - 1 for n_bytes in range(9)], np.uint
 _SHORT_SPAN_BYTES = 24
 
 
+def lower_case(text: Column) -> Column:
+    """A-Z in lower case, and every other letter as it is. Plain ASCII takes the quicker way."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
 def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into even runs of whole texts with about ``n_bytes`` each, which bounds a task's memory."""
     if len(texts):

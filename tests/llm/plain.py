@@ -1,5 +1,6 @@
 """The operators' definitions in the plainest Python, to compare with."""
 
+import hashlib
 import re
 import string
 from collections import Counter, defaultdict
@@ -75,3 +76,59 @@ def _tokenizer(path: str) -> Tokenizer:
 
 def token_ids(text: str | None, end_id: int, path: str | None = None) -> list[int]:
     return [*_tokenizer(path or default_tokenizer()).encode(text or "", add_special_tokens=False).ids, end_id]
+
+
+def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [("assign", assignment, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    found = [
+        (kind, *match.span(group))
+        for kind, pattern, group, least in rules
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= least
+    ]
+    return sorted(found, key=lambda span: span[1])
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    a, b = sorted([a, b], key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return len(b) == len(a) + 1 and any(b[:place] + b[place + 1 :] == a for place in range(len(b)))
+
+
+def variants(counts: dict[str, int], pairs, ratio: int = 10) -> list[tuple]:
+    """Rows of word, form, root, n, n_near and form_n, given the pairs that may be one edit apart."""
+    near, forms = defaultdict(set), {}
+    for a, b in pairs:
+        if one_edit_apart(a, b):
+            near[a].add(b)
+            near[b].add(a)
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other))
+        if counts[best] >= ratio * counts[word]:
+            forms[word] = best
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in sorted(counts.items())]
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Rows of conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_tokens and ends_sha256."""
+    rows = []
+
+    def visit(members: list[int], depth: int, parent: int | None, text: str) -> tuple[int, int]:
+        children = defaultdict(list)
+        for key in members:
+            children[tuple(conversations[key][depth : depth + 1])].append(key)
+        ends = hashlib.sha256(",".join(map(str, children.pop((), []))).encode()).hexdigest()
+        below = [visit(own, depth + 1, members[0], turn[1]) for (turn,), own in children.items()]
+        n_leaves = sum(n for n, _ in below) or 1
+        saved = (len(members) - 1) * len(text.encode()) + sum(n for _, n in below)
+        rows.append((members[0], depth, parent, len(members), len(children), n_leaves, saved, ends))
+        return n_leaves, saved
+
+    visit(sorted(conversations), 0, None, "")
+    return sorted(rows)

@@ -107,6 +107,16 @@ def test_repeated_passages(found, texts):
     assert (found.n_words - found.n_removed).tolist() == list(map(len, kept))
 
 
+@for_job(jobs.secret_spans)
+def test_secret_spans(found, texts):
+    for row, spans in zip(found.itertuples(), map(plain.known_secrets, texts.values())):
+        listed, kinds = [":".join(map(str, span)) for span in spans], Counter(kind for kind, *_ in spans)
+        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(","))
+    assert found.n_assign.any() and (found.n_random > 0).mean() < 0.005
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
     docs = pd.read_parquet(f"{data_dir}/documents.parquet")
     odd = pd.DataFrame({"doc_id": range(-len(ODD_TEXTS), 0), "text": ODD_TEXTS, "n_chars": 0})
