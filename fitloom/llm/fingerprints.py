@@ -17,7 +17,7 @@ from fitloom.errors import InputError
 from fitloom.functions.arrays import to_ragged_lists
 from fitloom.functions.expressions import quote, quoted
 from fitloom.llm.frames import text_function
-from fitloom.llm.words import LOWER_CASE, Words, run_starts
+from fitloom.llm.words import LOWER_CASE, Words
 
 
 @dataclass(frozen=True)
@@ -38,37 +38,54 @@ class ScaledSketch:
     def of(self, text: Column | str = "text") -> Column:
         """The sketch of a text column, as an ascending ARRAY<BIGINT>.
 
-        A text of fewer than ``width`` words has one shingle. One whose hashes all lie above the threshold keeps its
-        smallest, so that short texts can still be told apart. Null and wordless texts give the empty sketch.
+        It is empty if no hash lies below the threshold, as for null texts and those of fewer than ``width`` words.
         """
 
         def sketch(texts: pa.Array) -> pa.Array:
-            owners, hashes = Words(texts, LOWER_CASE).shingle_sets(self.width)
-            kept = (hashes <= np.int64(self.max_hash)) | run_starts(owners)
+            words = Words(texts, LOWER_CASE)
+            owners, hashes = words.shingle_sets(self.width)
+            kept = (hashes <= np.int64(self.max_hash)) & (words.counts >= self.width)[owners]
             return to_ragged_lists(owners[kept], pa.array(hashes[kept]), len(texts))
 
         return text_function(sketch, "ARRAY<BIGINT>", F.col(quote(text)) if isinstance(text, str) else text)
 
     def merge(self, first: Column, second: Column) -> Column:
-        """The sketch of the shingles of both texts together."""
-        union = F.sort_array(F.array_union(first, second))
-        return F.filter(union, lambda value, place: (value <= self.max_hash) | (place == 0))
+        """The sketch of the shingles of both texts together. Finer sketches are thinned to this scale."""
+        return F.filter(F.sort_array(F.array_union(first, second)), lambda value: value <= self.max_hash)
 
-    def merge_groups(self, sketches: DataFrame, by: Sequence[str], sketch: str = "sketch") -> DataFrame:
-        """The merged sketch of each group, such as a source. It has no bound, so it comes as a row per ``hash``."""
-        hashes = sketches.select(*quoted(by), F.explode(quote(sketch)).alias("hash"))
-        return hashes.where(F.col("hash") <= self.max_hash).distinct()
+    def merge_groups(
+        self, sketches: DataFrame, by: Sequence[str], sketch: str = "sketch", name: str = "hash"
+    ) -> DataFrame:
+        """The merged sketch of each group, such as a source. It has no bound, so it comes as a row for each hash.
+
+        Null is a key like any other. If a key is called ``name``, the hashes' column gets underscores appended.
+        """
+        while name.lower() in map(str.lower, by):
+            name += "_"
+        hashes = sketches.select(*quoted(by), F.explode(quote(sketch)).alias(name))
+        return hashes.where(F.col(quote(name)) <= self.max_hash).distinct()
+
+
+def smallest_hash(text: Column, width: int = 5) -> Column:
+    """The least shingle hash, which two texts share as often as their Jaccard similarity says; null without words."""
+
+    def smallest(texts: pa.Array) -> pa.Array:
+        words, least = Words(texts, LOWER_CASE), np.full(len(texts), np.iinfo(np.int64).max)
+        places, hashes = words.windows(width, keep_short=True)
+        np.minimum.at(least, words.owners[places], hashes.view(np.int64))
+        return pa.array(least, mask=words.counts == 0)
+
+    return text_function(smallest, "BIGINT", text)
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of the shingles of ``part`` that ``whole`` has too; 1 if ``part`` has none."""
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part)), F.lit(1.0))
+    """The estimated share of the shingles of ``part`` that ``whole`` has too; null if its sketch holds no evidence."""
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
 def resemblance(first: Column, second: Column) -> Column:
-    """The estimated Jaccard similarity of the two sets of shingles; 1 if both are empty."""
-    shared, either = F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second))
-    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
+    """The estimated Jaccard similarity of the two sets of shingles; null if both sketches are empty."""
+    return F.try_divide(F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second)))
 
 
 def as_hex(sketch: Column) -> Column:

@@ -1,5 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
+import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
@@ -7,12 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.cluster import checkpoint, hadoop_path
+from fitloom.cluster import checkpoint, hadoop_path, shared_folder
 from fitloom.functions.arrays import batch_function, map_batches
 from fitloom.functions.expressions import quote, sum_of
 from fitloom.llm.words import SLICE_BYTES, text_slices
 from fitloom.operators.joins import look_up
+from fitloom.operators.ranking import number_rows
 
+ROW_GROUP_BYTES = 32 * 2**20
+
+_settings_lock = threading.Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -29,16 +35,24 @@ def use_small_batches(spark: SparkSession) -> None:
 def stored(df: DataFrame) -> DataFrame:
     """A reliable checkpoint, after which Spark frees the shuffle files that led to it without waiting."""
     settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A frame takes this setting when it is made.
-        cleaning_up = df.select("*")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    with _settings_lock:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            # A frame takes this setting when it is made.
+            cleaning_up = df.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
     return checkpoint(cleaning_up)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """A frame as a new table in the shared folder, where texts and token ids take far less room than a checkpoint."""
+    folder = f"{shared_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class Relay:
     """A chain of checkpoints in which each is computed from the one before, whose files are then removed."""
 
@@ -68,12 +82,14 @@ def attach(
 
 
 def most_frequent(table: DataFrame, count: Column | str, limit: int) -> pa.Table:
-    """The rows whose ``count`` is above a cut that leaves at most ``limit``. A histogram finds it without a sort."""
+    """The ``limit`` rows of the highest ``count``; ties go by the first column. Only those near the cut are sorted."""
+    count = F.col(count) if isinstance(count, str) else count
     level = F.floor(16 * F.log2(count))
     for cut, n_rows in sorted(table.groupBy(level).count().collect(), reverse=True):
+        if n_rows > limit:
+            near_cut = number_rows(table.where(level == cut), [count.desc(), table.columns[0]], "_place").rows
+            return table.where(level > cut).union(near_cut.where(F.col("_place") < limit).drop("_place")).toArrow()
         limit -= n_rows
-        if limit < 0:
-            return table.where(level > cut).toArrow()
     return table.toArrow()
 
 

@@ -1,148 +1,66 @@
-"""Toxicity from two Kneser-Ney bigram models, one of toxic and one of ordinary documents.
+"""Toxicity from two Kneser-Ney models, one of toxic and one of ordinary documents.
 
-A text's margin is its log-likelihood under the toxic model less that under the ordinary one, per word. Each model
-discounts its own bigram counts and backs off to its own continuation counts, and those back off to the continuation
-counts of both classes together. So an expression that one class has never shown is unlikely there, not impossible.
-
-Only markers, the words and stems that are significantly commoner in toxic documents, are predicted one by one. All
-other words are one outcome, within which both classes share one distribution that cancels out of the margin.
-Without that, chance differences in topic and language between the classes would drown a few abusive words.
+A text's ``margin`` is its log-likelihood under the toxic model less that under the ordinary one, per word. But a toxic
+text is mostly ordinary language, whose chance differences between the classes drown a few abusive words. So the text
+is also read as ordinary words among which any word may come from the toxic model instead, at a price. How much likelier
+that reading is, per word, is its ``excess``. A logistic curve turns both into a probability.
 """
 
 import math
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.errors import InputError
 from fitloom.functions.arrays import expit, to_vector
 from fitloom.functions.expressions import quote
-from fitloom.llm.fingerprints import ScaledSketch
-from fitloom.llm.frames import attach, map_texts, most_frequent, stored, text_function, unboxed
-from fitloom.llm.words import LOWER_CASE, Words
-
-CLASSES = ("ordinary", "toxic")
-# Margins far beyond this many nats per word add little certainty, so calibration sees them on a logarithmic scale.
-MARGIN_SCALE = 0.01
-
-
-@dataclass(frozen=True)
-class KneserNeySettings:
-    """The discount, the choice of markers, and the bounds on the size of the models, which are broadcast.
-
-    A marker is in at least ``min_lift`` times the share of toxic as of ordinary documents, by so much that about
-    ``chance_markers`` words at most pass by chance. A word that is no marker counts as the longest of its beginnings
-    of ``stem_bytes`` that is one, which catches rare inflections. Words beyond the ``max_histories`` commonest are one
-    history, and bigrams beyond the ``max_bigrams`` commonest leave their counts to the backoff.
-    """
-
-    discount: float = 0.75
-    min_lift: float = 4.0
-    chance_markers: float = 5.0
-    stem_bytes: tuple[int, ...] = (4, 6, 8)
-    max_markers: int = 2**14
-    max_histories: int = 2**15
-    max_bigrams: int = 2**19
-    folds: int = 3
-
-
-def _forms(words: Words, stem_bytes: Sequence[int]) -> list[np.ndarray]:
-    """The hashes of each word's beginnings from the shortest on, and last those of the whole words."""
-    return [hashes.view(np.int64) for hashes in (*map(words.beginnings, sorted(stem_bytes)), words.hashes)]
-
-
-@dataclass
-class Lexicon:
-    """Numbers the outcomes, 0 for any word but a marker; and the histories, 0 for a rare word and 1 for a start."""
+from fitloom.llm.fingerprints import smallest_hash
+from fitloom.llm.frames import attach, stored, unboxed, written
+from fitloom.llm.kneser_ney import KneserNeySettings, LikelihoodRatios
 
-    markers: pd.Index
-    histories: pd.Index
-    stem_bytes: Sequence[int]
+# An excess far beyond this many nats per word adds little certainty, so calibration sees it on a logarithmic scale.
+EXCESS_SCALE = 0.002
 
-    @property
-    def n_outcomes(self) -> int:
-        return len(self.markers) + 1
 
-    def bigrams(self, words: Words) -> np.ndarray:
-        """For each word, ``history * n_outcomes + outcome``."""
-        forms = _forms(words, self.stem_bytes)
-        outcomes = 0
-        for markers in map(self.markers.get_indexer, forms):
-            outcomes = np.where(markers < 0, outcomes, markers + 1)
-        known = np.roll(self.histories.get_indexer(forms[-1]), 1)
-        histories = np.where(known < 0, 0, known + 2)
-        histories[words.first[:-1][words.counts > 0]] = 1
-        return histories * self.n_outcomes + outcomes
-
-
-@dataclass
-class ClassModels:
-    """Both interpolated models; every table has a row per class."""
-
-    lexicon: Lexicon
-    bigrams: np.ndarray
-    discounted: np.ndarray
-    backoff_weights: np.ndarray
-    continuation: np.ndarray
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.bigrams)
-
-    def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
-        histories, outcomes = np.divmod(bigrams, self.lexicon.n_outcomes)
-        places = self._index.get_indexer(bigrams)
-        probabilities = self.backoff_weights[:, histories] * self.continuation[:, outcomes]
-        probabilities[:, places >= 0] += self.discounted[:, places[places >= 0]]
-        return probabilities
-
-    def margins(self, texts: pa.Array) -> pa.Array:
-        words = Words(texts, LOWER_CASE)
-        numbers, distinct = pd.factorize(self.lexicon.bigrams(words))
-        ordinary, toxic = self.probabilities(distinct)
-        sums = np.bincount(words.owners, np.log(toxic / ordinary)[numbers], len(texts))
-        return pa.array(sums / np.maximum(words.counts, 1), mask=words.counts == 0)
-
-    def margin(self, spark: SparkSession, text: Column) -> Column:
-        shipped = spark.sparkContext.broadcast(self)
-        return text_function(lambda texts: shipped.value.margins(texts), "DOUBLE", text)
+def _evidence() -> Column:
+    return F.asinh(F.col("excess") / EXCESS_SCALE) + F.col("margin")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The class models, and the logistic curve that turns their margin into a probability."""
+    """The class models, the ``price`` of a toxic word in nats, and the curve that gives probabilities."""
 
-    models: ClassModels
+    ratios: LikelihoodRatios
+    price: float
     slope: float
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``margin`` and ``score``, the probability of being toxic, to every row. Only ``text`` is read.
+        """Every row with ``margin``, ``excess`` and ``score``, the probability of being toxic.
 
-        A null or wordless text has no margin and the score 0.
+        Only ``text`` is read, and columns of those three names are replaced. Repeated rows score alike. A null or
+        wordless text has no margin or excess, and the score 0.
         """
-        return unboxed(self._scored(docs), margin=F.col("margin"), score=F.col("score"))
+        return unboxed(self._scored(docs), **{name: F.col(name) for name in ("margin", "excess", "score")})
 
     def remove_toxic(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """The rows, unchanged, whose score is below ``threshold``."""
         return unboxed(self._scored(docs).where(F.col("score") < threshold))
 
     def _scored(self, docs: DataFrame) -> DataFrame:
-        log_odds = self.slope * F.asinh(F.col("margin") / MARGIN_SCALE) + self.intercept
-        return (
-            docs.select(F.struct("*").alias("row"))
-            .withColumn("margin", self.models.margin(docs.sparkSession, F.col("row.text")))
-            .withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
-        )
+        rows = docs.select(F.struct("*").alias("row"), "text", F.lit(self.ratios.n_folds).alias("fold"))
+        log_odds = self.slope * _evidence() + self.intercept
+        return self.ratios.compare(rows, self.price).withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, label: str, folds: int) -> DataFrame:
-    """The labelled texts with their folds. Texts of one class that share their smallest shingle hash count once."""
+    """Every labelled text with its ``fold`` and ``weight``.
+
+    The texts that share their smallest shingle hash, as copies and most near copies do, are a family. It lies in one
+    fold, and within each class its distinct texts share a weight of 1, which their copies share in turn.
+    """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     given = stored(
         labels.select(doc_id, F.col(quote(label)).try_cast("int").alias("label"))
@@ -150,134 +68,54 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str, folds: int) -> Dat
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
     )
-    texts = docs.select(doc_id, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    distinct = stored(
-        attach(texts, given, ["doc_id"], "inner")
-        .withColumn("family", F.get(ScaledSketch(scale=2**32).of("text"), 0))
-        .groupBy("label", "family")
-        .agg(F.min("text").alias("text"))
-        .select("label", "text", F.pmod("family", F.lit(folds)).alias("fold"))
-    )
-    # Before the checkpoint, Spark would push this filter down and sketch every text twice, in twice the workers.
-    return distinct.where(F.col("fold").isNotNull())
-
-
-def _slice_document_counts(batch: pa.RecordBatch, stem_bytes: Sequence[int]) -> dict:
-    words = Words(batch["text"], LOWER_CASE)
-    numbers, distinct = pd.factorize(np.concatenate(_forms(words, stem_bytes)))
-    numbers, owners = np.divmod(pd.unique(numbers * len(batch) + np.resize(words.owners, len(numbers))), len(batch))
-    counts = np.bincount(2 * numbers + to_vector(batch["label"])[owners], minlength=2 * len(distinct))
-    return {"word": distinct, "ordinary": counts[0::2], "toxic": counts[1::2]}
-
-
-def _lexicon(examples: DataFrame, settings: KneserNeySettings) -> Lexicon:
-    """Markers are chosen by the likelihood-ratio test (Dunning, 1993) on the numbers of documents with the word."""
-    ordinary, toxic = map(F.col, CLASSES)
-    count = partial(_slice_document_counts, stem_bytes=settings.stem_bytes)
-    counts = stored(
-        map_texts(examples, count, "word BIGINT, ordinary BIGINT, toxic BIGINT")
-        .groupBy("word")
-        .agg(F.sum(ordinary).alias("ordinary"), F.sum(toxic).alias("toxic"))
-        .where(ordinary + toxic > 1)
-    )
-    sizes = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-    ordinary_share, toxic_share = ((size + 0.5) / (sum(sizes) + 1) for size in sizes)
-
-    def surprise(observed: Column, share: float) -> Column:
-        return F.coalesce(observed * F.log(observed / ((ordinary + toxic) * share)), F.lit(0.0))
-
-    significant = (
-        counts.where(toxic / toxic_share >= settings.min_lift * ordinary / ordinary_share)
-        .select("word", (surprise(ordinary, ordinary_share) + surprise(toxic, toxic_share)).alias("surprise"))
-        .where(F.col("surprise") > math.log1p(counts.count() / settings.chance_markers))
-    )
-    markers = most_frequent(significant, "surprise", settings.max_markers)
-    histories = most_frequent(counts, ordinary + toxic, settings.max_histories)
-    indexes = (pd.Index(np.sort(to_vector(table["word"]))) for table in (markers, histories))
-    return Lexicon(*indexes, settings.stem_bytes)
-
-
-def _bigram_counts(examples: DataFrame, lexicon: Lexicon, folds: int) -> DataFrame:
-    """Each bigram's counts ``<class>_<fold>`` outside each fold. The last fold is empty, so those count everything."""
-    shipped = examples.sparkSession.sparkContext.broadcast(lexicon)
-
-    def count(batch: pa.RecordBatch) -> dict:
-        words = Words(batch["text"], LOWER_CASE)
-        cells = (2 * to_vector(batch["fold"]) + to_vector(batch["label"]))[words.owners]
-        keys, counts = np.unique(shipped.value.bigrams(words) * 2 * folds + cells, return_counts=True)
-        return {"bigram": keys // (2 * folds), "fold": keys // 2 % folds, "label": keys % 2, "n": counts}
-
-    counts = map_texts(examples, count, "bigram BIGINT, fold BIGINT, label BIGINT, n BIGINT")
-    sums = []
-    for fold in range(folds + 1):
-        for label, name in enumerate(CLASSES):
-            counted = (F.col("label") == label) & (F.col("fold") != fold)
-            sums.append(F.sum(F.when(counted, F.col("n")).otherwise(0)).alias(f"{name}_{fold}"))
-    return stored(counts.groupBy("bigram").agg(*sums))
-
-
-def _estimate(bigrams: DataFrame, lexicon: Lexicon, settings: KneserNeySettings) -> list[ClassModels]:
-    """The models without each fold, and last those of all examples. They share their three aggregations."""
-    n_outcomes, n_histories, discount = lexicon.n_outcomes, len(lexicon.histories) + 2, settings.discount
-    columns = bigrams.columns[1:]
-
-    def rows_of(table: pa.Table) -> np.ndarray:
-        return np.stack([to_vector(table[name]) for name in columns]).astype(float)
-
-    def summed(number: Column, size: int, amount: Callable[[Column], Column]) -> np.ndarray:
-        sums = (amount(F.col(name)).alias(name) for name in columns)
-        table = bigrams.groupBy(number.alias("number")).agg(*sums).toArrow()
-        return np.stack([np.bincount(to_vector(table["number"]), row, size) for row in rows_of(table)])
-
-    history_totals = summed(F.floor(F.col("bigram") / n_outcomes), n_histories, F.sum)
-    continuations = summed(F.col("bigram") % n_outcomes, n_outcomes, lambda n: F.count_if(n > 0))
-    pooled = (continuations[0::2] + continuations[1::2]).repeat(2, axis=0) + 1
-    own = np.maximum(continuations - discount, 0) / np.maximum(continuations.sum(axis=1, keepdims=True), 1)
-    continuation = own + (1 - own.sum(axis=1, keepdims=True)) * pooled / pooled.sum(axis=1, keepdims=True)
-
-    listed = most_frequent(bigrams, F.col(columns[-2]) + F.col(columns[-1]), settings.max_bigrams).sort_by("bigram")
-    keys = to_vector(listed["bigram"])
-    discounted = np.maximum(rows_of(listed) - discount, 0) / np.maximum(history_totals[:, keys // n_outcomes], 1)
-    backoff_weights = 1.0 - np.stack([np.bincount(keys // n_outcomes, row, n_histories) for row in discounted])
-    tables = (np.split(table, settings.folds + 1) for table in (discounted, backoff_weights, continuation))
-    return [ClassModels(lexicon, keys, *own_tables) for own_tables in zip(*tables)]
-
-
-def _calibration(margins: DataFrame) -> tuple[float, float]:
-    """Platt's logistic curve, fitted by Newton steps to a histogram of the margins of both classes."""
-    histogram = margins.groupBy(F.round(F.asinh(F.col("margin") / MARGIN_SCALE), 2).alias("evidence")).agg(
-        F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic")
-    )
+    texts = attach(docs.select(doc_id, F.col("text").cast("string")), given, ["doc_id"], "inner")
+    identity = F.xxhash64("text").alias("content"), smallest_hash(F.col("text")).alias("family")
+    texts = written(texts.select("label", "text", *identity)).where(F.col("family").isNotNull())
+    copies = texts.groupBy("label", "family", "content").agg(F.count("*").alias("n_copies"))
+    relatives = stored(copies.groupBy("label", "family").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") > 1))
+    weight = 1 / (F.col("n_copies") * F.coalesce("n_texts", F.lit(1)))
+    shares = attach(copies, relatives, ["label", "family"]).select("label", "content", weight.alias("weight"))
+    weighted = attach(texts, stored(shares.where(F.col("weight") < 1)), ["label", "content"]).fillna({"weight": 1.0})
+    return weighted.select("label", "text", "weight", F.pmod("family", F.lit(folds)).cast("int").alias("fold"))
+
+
+def _calibration(compared: DataFrame) -> tuple[float, float]:
+    """Platt's logistic curve, fitted by Newton steps to a histogram of the evidence in both classes. It never falls."""
+    weights = (F.sum(F.when(F.col("label") == label, F.col("weight")).otherwise(0.0)) for label in (0, 1))
+    histogram = compared.groupBy(F.round(_evidence(), 2).alias("evidence")).agg(*weights)
     evidence, ordinary, toxic = map(to_vector, histogram.toArrow().sort_by("evidence").columns)
     softened = toxic * (toxic.sum() + 1) / (toxic.sum() + 2) + ordinary / (ordinary.sum() + 2)
-    design = np.column_stack([evidence, np.ones(len(evidence))])
-    curve, ridge = np.zeros(2), 0.01
-    for _ in range(100):
-        shares = expit(design @ curve)
-        curvature = (design.T * (ordinary + toxic) * shares * (1 - shares)) @ design + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (softened - (ordinary + toxic) * shares) - ridge * curve)
-        curve += step / max(1.0, np.abs(step).max())
-    return float(curve[0]), float(curve[1])
+
+    def fitted(evidence: np.ndarray) -> tuple[float, float]:
+        design, curve, ridge = np.column_stack([evidence, np.ones(len(evidence))]), np.zeros(2), 0.01
+        for _ in range(100):
+            shares = expit(design @ curve)
+            curvature = (design.T * (ordinary + toxic) * shares * (1 - shares)) @ design + ridge * np.eye(2)
+            step = np.linalg.solve(curvature, design.T @ (softened - (ordinary + toxic) * shares) - ridge * curve)
+            curve += step / max(1.0, np.abs(step).max())
+        return float(curve[0]), float(curve[1])
+
+    return max(fitted(evidence), fitted(np.zeros_like(evidence)))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", settings: KneserNeySettings = KneserNeySettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    settings: KneserNeySettings = KneserNeySettings(),
+    toxic_word_odds: float = 0.05,
 ) -> ToxicityModel:
     """Learn from all documents to whose ``doc_id`` the column ``label`` of ``labels`` gives 0 or 1.
 
-    Scores are calibrated on margins from models that have not counted the text. Other labels, null ids and wordless
-    texts are ignored, and an id with both labels is toxic. Copies and most near copies count once, so that a large
-    group of them cannot make its words markers. Without any example, every text with a word scores 0.5.
-    """
-    spark = docs.sparkSession
-    examples = _examples(docs, labels, label, settings.folds)
-    lexicon = _lexicon(examples, settings)
-    *without_fold, models = _estimate(_bigram_counts(examples, lexicon, settings.folds), lexicon, settings)
-    shipped = spark.sparkContext.broadcast(without_fold)
-
-    def unseen_margins(batch: pa.RecordBatch) -> dict:
-        folds = [batch.filter(to_vector(batch["fold"]) == fold) for fold in range(settings.folds)]
-        margins = [others.margins(rows["text"]) for others, rows in zip(shipped.value, folds) if len(rows)]
-        return {"label": pa.concat_arrays([rows["label"] for rows in folds]), "margin": pa.concat_arrays(margins)}
+    ``toxic_word_odds`` are the odds that a word of a toxic text is not ordinary language. Scores are calibrated on
+    likelihoods from models that have not counted the text. Copies and near copies share their weight, so that a large
+    group of them cannot make its words suspect.
 
-    return ToxicityModel(models, *_calibration(map_texts(examples, unseen_margins, "label INT, margin DOUBLE")))
+    Other labels, null ids, wordless texts and extra columns are ignored, and an id with both labels is toxic. Without
+    any example, every text with a word scores 0.5.
+    """
+    if not 0 < toxic_word_odds <= 1:
+        raise InputError("The odds of a toxic word must be above 0 and at most 1")
+    examples, price = _examples(docs, labels, label, settings.folds), -math.log(toxic_word_odds)
+    ratios = LikelihoodRatios(examples, settings)
+    return ToxicityModel(ratios, price, *_calibration(ratios.compare(examples, price)))

@@ -132,3 +132,27 @@ def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
 
     visit(sorted(conversations), 0, None, "")
     return sorted(rows)
+
+
+def bigrams(text: str | None) -> list[tuple]:
+    return runs([None, *words(text, lower=True)], 2)
+
+
+def kneser_ney(examples, discount: float, word_discount: float):
+    """From texts with a label and a weight, the function that gives P(word | history) under a label."""
+    followers, continuations, shared = defaultdict(Counter), [Counter(), Counter()], Counter()
+    for text, label, weight in examples:
+        for history, word in set(bigrams(text)):
+            followers[label, history][word] += weight
+    for (label, _), counts in followers.items():
+        continuations[label].update({word: min(n, discount) for word, n in counts.items()})
+    for counts in continuations:
+        shared.update({word: min(n, word_discount) for word, n in counts.items()})
+
+    def level(counts: Counter, discount: float):
+        total, freed = counts.total(), sum(min(n, discount) for n in counts.values())
+        return lambda word, lower: (max(counts[word] - discount, 0) + freed * lower) / total if total else lower
+
+    of_history = cache(lambda label, history: level(followers[label, history], discount))
+    of_class, n_shared = [level(counts, word_discount) for counts in continuations], shared.total() + 1
+    return lambda label, history, w: of_history(label, history)(w, of_class[label](w, shared.get(w, 1) / n_shared))

@@ -50,14 +50,34 @@ def test_merged_sketches_are_the_sketch_of_the_whole(table):
     assert merged == whole == sorted(row.hash for row in sketch.merge_groups(parts, ["source"]).collect())
 
 
+def test_a_verbatim_excerpt_is_contained_or_gives_no_evidence(table):
+    book = " ".join(BOOK[:3000])
+    excerpts = [" ".join(BOOK[start : start + length]) for start in range(0, 2900, 20) for length in (1, 4, 5, 12)]
+    assert {contained for contained, _ in compare(table, ScaledSketch(), [(part, book) for part in excerpts])} == {None, 1}
+
+
+def test_estimates_are_those_of_the_shingles_whose_own_sketch_is_not_empty(table):
+    texts = [" ".join(BOOK[:400]), " ".join(BOOK[250:900])]
+    ours, theirs = (plain.shingles(text, 5) for text in texts)
+    alone = table("text STRING", [(" ".join(shingle),) for shingle in ours | theirs])
+    kept = {tuple(row.text.split()) for row in alone.where(F.size(ScaledSketch().of()) == 1).collect()}
+    n_shared = len(ours & theirs & kept)
+    assert compare(table, ScaledSketch(), [texts]) == [(n_shared / len(ours & kept), n_shared / len(kept))]
+
+
 def test_odd_texts(documents, table):
-    found = dict(documents(rows_of(ODD_TEXTS * 2)).select("text", as_hex(ScaledSketch().of())).distinct().collect())
-    assert [text for text in ODD_TEXTS if not found[text]] == ODD_TEXTS[:3]
-    assert len(set(found.values())) == len(ODD_TEXTS) - 2
-    assert compare(table, ScaledSketch(), [(None, ""), ("a", None), ("a", "A")]) == [(1, 1), (0, 0), (1, 1)]
+    found = dict(documents(rows_of(ODD_TEXTS * 2)).select("text", as_hex(ScaledSketch(1).of())).distinct().collect())
+    assert [text for text in ODD_TEXTS if found[text]] == [text for text in ODD_TEXTS if len(plain.words(text)) >= 5]
+    pairs = [(None, ""), ("a", None), ("a", "A")]
+    assert compare(table, ScaledSketch(1, 1), pairs) == [(None, None), (0, 0), (1, 1)]
     assert documents([]).select(F.size(ScaledSketch().of())).collect() == []
 
 
+def test_a_group_key_may_be_called_hash(table):
+    sketches = table("hash STRING, sketch ARRAY<BIGINT>", [("a", [-(2**63)]), ("a", [-(2**63)]), ("b", None)])
+    assert ScaledSketch().merge_groups(sketches, ["hash"]).select("hash", "hash_").collect() == [("a", -(2**63))]
+
+
 def test_a_scale_below_one_is_refused():
     with pytest.raises(InputError):
         ScaledSketch(scale=0)

@@ -1,9 +1,16 @@
+import math
 import random
 
 import numpy as np
 import pytest
-
-from fitloom.llm.toxicity import KneserNeySettings, fit_toxicity
+from pyspark.sql import functions as F
+
+from fitloom.llm import toxicity
+from fitloom.llm.fingerprints import smallest_hash
+from fitloom.llm.frames import most_frequent
+from fitloom.llm.kneser_ney import KneserNeySettings, LikelihoodRatios
+from fitloom.llm.toxicity import fit_toxicity
+from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, prose, rows_of
 
 # Made-up words that stand for insults.
@@ -26,7 +33,7 @@ def model(documents, table):
     rows = [(key, text_of(key), None) for key in range(400)] + copies + rows_of(ODD_TEXTS, first_id=2000)
     labels = [(key, int(key % 5 == 0)) for key in range(400)] + [(key, 1) for key, *_ in copies]
     odd_labels = [(None, 1), (1, None), (2, 7), (5, 1), (9999, 1), *((key, 0) for key in range(2000, 2030))]
-    settings = KneserNeySettings(max_bigrams=900)
+    settings = KneserNeySettings(max_broadcast=900)
     return fit_toxicity(documents(rows), table(LABELS, labels + odd_labels), settings=settings)
 
 
@@ -35,17 +42,44 @@ def test_unseen_texts_are_told_apart(documents, model):
     assert sorted(row.doc_id for row in model.remove_toxic(docs).collect()) == [k for k in range(400, 702) if k % 5]
 
 
-def test_an_unseen_form_of_an_insult_counts_as_its_stem(documents, model):
-    plain, inflected = sorted(model.score(documents([(1, "w1 novel", None), (2, "w1 grawlixes", None)])).collect())
-    assert plain.margin < 0 < inflected.margin
+EXAMPLES = [(text_of(key), int(key % 5 == 0), key % 3, (1.0, 0.5, 1.0, 0.25)[key % 4]) for key in range(150)]
+
+
+@pytest.mark.parametrize("settings", [KneserNeySettings(), KneserNeySettings(0.75, 0.5, waves=1, max_broadcast=300)])
+def test_margins_equal_those_of_plain_kneser_ney_models(table, salted_joins, settings):
+    ratios = LikelihoodRatios(table("text STRING, label INT, fold INT, weight DOUBLE", EXAMPLES).repartition(3), settings)
+    texts = [text_of(key).upper() for key in (0, 0, 1, 500, 501, 502)] + ["never seen w0", *ODD_TEXTS[3:]]
+    found = ratios.compare(table("text STRING, fold INT", [(text, fold) for text in texts for fold in (1, 3)]), 1.5)
+    found = found.collect()
+    for fold in (1, 3):
+        counted = [(text, label, weight) for text, label, own, weight in EXAMPLES if own != fold]
+        probability = plain.kneser_ney(counted, settings.discount, settings.word_discount)
+        for row in (row for row in found if row.fold == fold):
+            logs = np.array([math.log(probability(1, *pair) / probability(0, *pair)) for pair in plain.bigrams(row.text)])
+            assert (row.margin, row.excess) == pytest.approx((logs.mean(), np.maximum(logs - 1.5, 0).mean()), abs=1e-5)
+    assert len(found) == 2 * len(texts)
+
+
+def test_both_models_are_distributions_without_zeros():
+    probability = plain.kneser_ney([(text, label, weight) for text, label, _, weight in EXAMPLES], 4.0, 1.0)
+    outcomes = {word for text, *_ in EXAMPLES for word in text.split()} | {"unseen"}
+    for label, history in [(0, None), (1, "w0"), (0, INSULTS[0]), (1, "unseen")]:
+        shares = [probability(label, history, word) for word in outcomes]
+        assert min(shares) > 0 and sum(shares) == pytest.approx(1)
+
+
+def test_every_labelled_text_is_learned_from_however_much_they_share(documents, table):
+    rows = [(key, f"note {key} " + text_of(key % 2), None) for key in range(100)] + [(100, "alone", None)]
+    examples = toxicity._examples(documents(rows), table(LABELS, [(key, 0) for key in range(101)]), "toxic", 3)
+    weights = dict(examples.select("text", "weight").collect())
+    assert len(weights) == 101 and min(weights.values()) > 0 and weights["alone"] == 1
+    n_families = documents(rows).select(smallest_hash(F.col("text"))).distinct().count()
+    assert sum(weights.values()) == pytest.approx(n_families) and n_families < 101
 
 
-def test_both_models_are_distributions_without_zeros(model):
-    lexicon = model.models.lexicon
-    n_histories = len(lexicon.histories) + 2
-    shares = model.models.probabilities(np.arange(n_histories * lexicon.n_outcomes)).reshape(2, n_histories, -1)
-    assert shares.min() > 0 and len(INSULTS) <= len(lexicon.markers) <= len(INSULTS) + 5
-    np.testing.assert_allclose(shares.sum(axis=2), 1)
+def test_ties_at_the_limit_of_the_commonest_go_by_the_first_column(table):
+    counts = table("word BIGINT, n BIGINT", [(word, 5) for word in range(101)] + [(200, 50)]).repartition(3)
+    assert sorted(most_frequent(counts, "n", 100)["word"].to_pylist()) == [*range(99), 200]
 
 
 def test_the_margin_does_not_grow_with_length(documents, model):
