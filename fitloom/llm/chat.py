@@ -72,8 +72,10 @@ class ChatTemplate:
         )
         return F.concat(F.array(head), F.flatten(turns), F.array(segment(F.lit(END_MARK), learned & self.learn_end)))
 
-    def read_turns(self, formatted: Column) -> Column:
-        """The array of ``role`` and ``text`` that a formatted text was made from."""
+    def read_turns(self, formatted: Column, open_role: Column | None = None) -> Column:
+        """The array of ``role`` and ``text`` that a formatted text was made from, or a part with its ``open_role``."""
+        if open_role is not None:
+            formatted = F.coalesce(F.concat(F.lit(ROLE_MARK), self.escape(open_role), formatted), formatted)
 
         def turns(fields: Column) -> Column:
             role, texts = self.unescape(fields[0]), F.slice(fields, 2, F.size(fields))
@@ -115,21 +117,35 @@ def _loss_spans(segments: Column) -> Column:
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. Only the turns of overlong conversations are sorted for this, over many tasks."""
-    n_turns = F.col("n_turns")
+    """Each turn as the struct ``said``, with its ``part`` and ``n_parts``.
+
+    A turn at the border of a part also tells the neighbouring part its role, as ``role_before`` or ``role_after``.
+    Only the turns of overlong conversations are sorted for this, over many tasks.
+    """
+
+    def entry(part: Column, **given: Column) -> Column:
+        blank = {"said": F.when(F.lit(False), said)} | dict.fromkeys(("role_before", "role_after"), F.nullif(role, role))
+        return F.struct(part.cast("long").alias("part"), *(value.alias(name) for name, value in (blank | given).items()))
+
+    n_turns, role, said = F.col("n_turns"), F.col("role"), F.struct(*_TURN_ORDER)
     overlong = stored(turns.groupBy("conv_id").agg(F.count("*").alias("n_turns")).where(n_turns > max_turns))
-    whole = [F.lit(0).cast("long").alias("part"), F.lit(1).cast("long").alias("n_parts")]
+    whole = ["conv_id", F.lit(1).cast("long").alias("n_parts"), F.inline(F.array(entry(F.lit(0), said=said)))]
     if overlong.isEmpty():
-        return turns.select("*", *whole)
+        return turns.select(*whole)
     sized = attach(turns, overlong, ["conv_id"])
     numbered = number_rows(sized.where(n_turns.isNotNull()), ["conv_id", *_TURN_ORDER]).rows
     openings = stored(numbered.groupBy("conv_id").agg(F.min("position").alias("opening")))
+    place = F.col("position") - F.col("opening")
+    part = F.floor(place / max_turns)
+    entries = F.array(
+        entry(part, said=said),
+        F.when((place % max_turns == 0) & (place > 0), entry(part - 1, role_after=role)),
+        F.when(((place + 1) % max_turns == 0) & (place + 1 < n_turns), entry(part + 1, role_before=role)),
+    )
     divided = attach(numbered, openings, ["conv_id"]).select(
-        *turns.columns,
-        F.floor((F.col("position") - F.col("opening")) / max_turns).alias("part"),
-        F.ceil(n_turns / max_turns).alias("n_parts"),
+        "conv_id", F.ceil(n_turns / max_turns).alias("n_parts"), F.inline(F.array_compact(entries))
     )
-    return sized.where(n_turns.isNull()).select(*turns.columns, *whole).union(divided)
+    return sized.where(n_turns.isNull()).select(*whole).union(divided)
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = 1024) -> DataFrame:
@@ -137,6 +153,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
 
     ``loss_spans`` lists the learned stretches by ``start`` and ``length``, in code points from 0. A conversation of
     more than ``max_turns`` turns comes as ``n_parts`` rows, numbered by ``part``, so no row gathers more than that.
+    Joined, the parts are the same text whatever ``max_turns`` is; one that begins inside a block has its ``open_role``.
 
     Null roles and texts count as empty. Turns without a number come last, ties are ordered by role and text, and
     repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
@@ -149,12 +166,54 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     groups = _in_parts(plain, max_turns).groupBy("conv_id", "part", "n_parts")
-    collected = groups.agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
-    segmented = collected.withColumn("segments", F.flatten(F.transform(_merged(F.col("turns")), template.segments)))
-    return segmented.select(
+    neighbours = (F.try_element_at(F.collect_list(name), F.lit(1)).alias(name) for name in ("role_before", "role_after"))
+    collected = groups.agg(F.sort_array(F.collect_list("said")).alias("turns"), *neighbours)
+
+    continues = F.element_at("turns", 1)["role"].eqNullSafe(F.col("role_before"))
+    stays_open = F.element_at("turns", -1)["role"].eqNullSafe(F.col("role_after"))
+    n_segments = F.size("closed") - continues.cast("int") - stays_open.cast("int")
+    closed = collected.withColumn("closed", F.flatten(F.transform(_merged(F.col("turns")), template.segments)))
+    return closed.withColumn("segments", F.slice("closed", 1 + continues.cast("int"), n_segments)).select(
         "conv_id",
         "part",
         "n_parts",
+        F.when(continues, F.col("role_before")).alias("open_role"),
         F.array_join("segments.text", "").alias("formatted"),
         _loss_spans(F.col("segments")).alias("loss_spans"),
     )
+
+
+def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Read the result of ``format_conversations`` back, to show that no turn and no learned text was changed.
+
+    For each conversation: ``n_turns``, the SHA-256 of its roles and texts with a line feed after each, the length and
+    SHA-256 of what is learned, and ``formatted_chars``. A digest cannot be made in pieces, so parts are joined for it.
+    """
+
+    def listed(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    def in_order(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "").alias(name)
+
+    turns = formatted.withColumn("turns", template.read_turns(F.col("formatted"), F.col("open_role")))
+    parts = turns.select(
+        "conv_id",
+        "part",
+        "n_parts",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.array_join(F.transform("turns", listed), "").alias("listing"),
+        template.read_learned(F.col("formatted"), F.col("loss_spans")).alias("learned"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    joined = parts.where(F.col("n_parts") > 1).groupBy("conv_id").agg(*sums, in_order("listing"), in_order("learned"))
+    whole = parts.where(F.col("n_parts") == 1).drop("part", "n_parts")
+    return whole.unionByName(joined).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("listing", 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

@@ -1,12 +1,21 @@
 """All conversations here are made up for the tests."""
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
-from fitloom.llm.chat import END_MARK, ESCAPE, ROLE_MARK, TEXT_MARK, ChatTemplate, format_conversations
+from fitloom.llm.chat import (
+    END_MARK,
+    ESCAPE,
+    ROLE_MARK,
+    TEXT_MARK,
+    ChatTemplate,
+    conversation_digests,
+    format_conversations,
+)
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 HOSTILE = [ROLE_MARK, TEXT_MARK, END_MARK, ESCAPE, "A", "B", "<|", "end|>", "</s>", "[INST]", "<", "s>", "\n", "😀", " "]
@@ -14,7 +23,7 @@ HOSTILE = [ROLE_MARK, TEXT_MARK, END_MARK, ESCAPE, "A", "B", "<|", "end|>", "</s
 
 def read_back(formatted, template: ChatTemplate = ChatTemplate()) -> list:
     text = F.col("formatted")
-    added = {"turns": template.read_turns(text), "learned": template.read_learned(text, F.col("loss_spans"))}
+    added = {"turns": template.read_turns(text, F.col("open_role")), "learned": template.read_learned(text, F.col("loss_spans"))}
     return formatted.withColumns(added).orderBy("conv_id", "part").collect()
 
 
@@ -45,6 +54,21 @@ def test_hostile_texts_read_back_exactly(table, many_partitions, max_turns):
         assert "".join(part.learned for part in own) == "".join(text for role, text in turns if role == "assistant")
 
 
+@pytest.mark.parametrize("max_turns", [1, 3])
+def test_the_joined_parts_are_the_same_text_whatever_their_size(table, max_turns):
+    roles = ["user"] * 7 + ["assistant"] * 2 + ["user", "assistant", "assistant", "assistant", "assistant"]
+    turns, template = table(TURNS, [(1, n, role, f"t{n}") for n, role in enumerate(roles)]), ChatTemplate(learn_end=True)
+    whole, parts = (format_conversations(turns, template, size) for size in (1024, max_turns))
+    assert "".join(part.formatted for part in parts.orderBy("part").collect()) == whole.first().formatted
+    assert conversation_digests(parts, template).collect() == conversation_digests(whole, template).collect()
+
+
+def test_digests_cover_the_turns_and_the_learned_text(table):
+    formatted = format_conversations(table(TURNS, [(1, 0, "user", "</s>"), (1, 1, "assistant", "né")]))
+    digests = (hashlib.sha256(text.encode()).hexdigest() for text in ("user\n</s>\nassistant\nné\n", "né"))
+    assert conversation_digests(formatted).first()[:5] == (1, 2, next(digests), 2, next(digests))
+
+
 def test_nulls_ties_and_repeated_rows(table):
     long = "é" * 200_000
     rows = [(None, None, "user", "last"), (None, 1, "user", long), (None, 1, "user", "a"), (None, 1, "user", "a")]
