@@ -4,13 +4,16 @@ Each document is routed to the shortest context size, or tier, that holds it. Fr
 packed best-fit, and the gaps in its windows are filled from the shorter tiers. Windows of one tier and of like
 attention cost then form the steps, so that the replicas of a training step finish together.
 
-Every task packs the documents that it reads, a bounded group at a time, so neither texts nor tokens are shuffled.
+Documents are dealt into bounded groups by a hash of their content, and a task packs one group at a time. A group keeps
+only its full steps. The pieces of the others are packed again with those of more groups, until one group is left.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import batched, pairwise
 from typing import NamedTuple
 
@@ -19,16 +22,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.cluster import parallelism
 from fitloom.errors import InputError
-from fitloom.functions.arrays import to_ragged_lists
-from fitloom.llm.frames import map_texts
+from fitloom.functions.arrays import map_groups, to_ragged_lists, to_vector
+from fitloom.llm.frames import attach, stored, written
 from fitloom.llm.tokenizer import encoding_function
-from fitloom.llm.words import binary_values
+from fitloom.llm.words import binary_parts, binary_values
 
-_WINDOWS = (
-    "place BIGINT, replica BIGINT, tier BIGINT, ids BINARY, "
-    "pieces ARRAY<STRUCT<doc_id: BIGINT, start: BIGINT, length: BIGINT, doc_tokens: BIGINT, offset: BIGINT>>"
+GROUPS_PER_TASK = 8
+# What so many groups leave over is packed again as one.
+GROUPS_MERGED = 64
+
+_SEQUENCES = (
+    "group INT, is_final BOOLEAN, sequence_id BIGINT, step_id BIGINT, replica BIGINT, tier BIGINT, ids BINARY, pieces "
+    "ARRAY<STRUCT<doc_id: BIGINT, copy: BIGINT, start: BIGINT, length: BIGINT, doc_tokens: BIGINT, offset: BIGINT>>"
 )
+_LABELS = ("sequence_id", "step_id", "replica", "tier")
 
 
 class Piece(NamedTuple):
@@ -119,17 +128,19 @@ class Tiers:
         return self.replicas - 1 - seat if turn % 2 else seat
 
 
-def _sequence_columns(windows: Sequence[Window], doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> dict:
+def _sequence_columns(windows: Sequence[Window], origins: pa.Table, ids: np.ndarray, bounds: np.ndarray) -> dict:
     lengths, documents, starts = np.array([piece for window in windows for piece in window]).T
     owners = np.repeat(np.arange(len(windows)), [len(window) for window in windows])
     before = np.append(0, np.cumsum(lengths))
     window_bounds = before[np.searchsorted(owners, np.arange(len(windows) + 1))]
     spans = zip((bounds[documents] + starts).tolist(), lengths.tolist())
+    (origins,) = origins.take(documents).combine_chunks().to_batches()
     pieces = {
-        "doc_id": doc_ids.take(documents),
-        "start": starts,
+        "doc_id": origins["doc_id"],
+        "copy": origins["copy"],
+        "start": to_vector(origins["start"]) + starts,
         "length": lengths,
-        "doc_tokens": np.diff(bounds)[documents],
+        "doc_tokens": origins["doc_tokens"],
         "offset": before[:-1] - window_bounds[owners],
     }
     return {
@@ -138,46 +149,93 @@ def _sequence_columns(windows: Sequence[Window], doc_ids: pa.Array, ids: np.ndar
     }
 
 
+@dataclass(frozen=True)
+class _Level:
+    """One round of packing in ``n_groups``, after ``n_earlier`` groups in the rounds before."""
+
+    tiers: Tiers
+    n_groups: int
+    n_earlier: int = 0
+
+    def following(self) -> "_Level":
+        return _Level(self.tiers, math.ceil(self.n_groups / GROUPS_MERGED), self.n_earlier + self.n_groups)
+
+    def _pack(self, group: int, origins: pa.Table, ids: np.ndarray, bounds: np.ndarray) -> pa.Table:
+        """Pack runs of ids, each from the ``start`` of a document that ``origins`` names."""
+        labels, windows = [], []
+        for tier, step in self.tiers.steps(np.diff(bounds).tolist()):
+            n_tokens = sum(piece.length for window in step for piece in window)
+            is_final = self.n_groups == 1 or n_tokens == self.tiers.step_tokens // tier * tier
+            first = (self.n_earlier + group << 32) + len(windows)
+            labels += [(is_final, first + place, first, self.tiers.replica(place), tier) for place in range(len(step))]
+            windows += step
+        columns = dict(zip(("is_final", *_LABELS), zip(*labels))) | _sequence_columns(windows, origins, ids, bounds)
+        return pa.table({"group": np.full(len(windows), group, np.int32)} | columns)
+
+    def pack_texts(self, encode, group: pa.Table) -> pa.Table:
+        group = group.sort_by([(name, "ascending") for name in ("content", "doc_id", "copy")])
+        ids, bounds = encode(group["text"].combine_chunks())
+        whole = {"start": np.zeros(len(group), np.int64), "doc_tokens": np.diff(bounds)}
+        origins = pa.table({"doc_id": group["doc_id"], "copy": group["copy"]} | whole)
+        return self._pack(group["group"][0].as_py(), origins, ids, bounds)
+
+    def pack_pieces(self, group: pa.Table) -> pa.Table:
+        group = group.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        id_bytes, bounds = binary_parts(group["ids"].combine_chunks())
+        return self._pack(group["group"][0].as_py(), group.drop_columns("ids"), id_bytes.view("<u4"), bounds // 4)
+
+    def run(self, rows: DataFrame, pack) -> DataFrame:
+        n_tasks = min(self.n_groups, max(parallelism(rows.sparkSession), self.n_groups // GROUPS_PER_TASK))
+        return map_groups(rows.repartitionById(n_tasks, F.col("group")), ["group"], pack, _SEQUENCES)
+
+
+def _numbered_copies(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Every row's ``doc_id``, ``text``, its hash as ``content`` and ``copy``; and about how many bytes they have."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("content"), text.alias("text"))
+    key, n_rows = ["doc_id", "content"], F.col("n_rows")
+    sizes = stored(texts.groupBy(*key).agg(F.count("*").alias("n_rows"), F.sum(F.octet_length("text") + 64).alias("size")))
+    n_bytes, most_rows = sizes.agg(F.sum("size"), F.max(n_rows)).first()
+    first = F.lit(0).cast("long").alias("copy")
+    if (most_rows or 1) == 1:
+        return texts.select("*", first), n_bytes or 0
+    marked = attach(texts, sizes.where(n_rows > 1).drop("size"), key)
+    copies = marked.where(n_rows > 1).dropDuplicates(key).select(*texts.columns, F.explode(F.sequence(first, n_rows - 1)))
+    return marked.where(n_rows.isNull()).select(*texts.columns, first).union(copies), n_bytes
+
+
 def pack_documents(
-    docs: DataFrame, end_id: int, tiers: Tiers = Tiers(), tokenizer_file: str | None = None, group_bytes: int = 2**22
+    docs: DataFrame, end_id: int, tiers: Tiers = Tiers(), tokenizer_file: str | None = None, group_bytes: int = 2**21
 ) -> DataFrame:
     """For each sequence: ``sequence_id``, ``step_id``, ``replica``, ``tier``, its token ``ids`` and its ``pieces``.
 
     Ids are little-endian unsigned 32-bit numbers, and a step is named by its first sequence. A document is its token
-    ids followed by ``end_id``, and each of those lies in exactly one piece.
-    Documents are packed in groups of about ``group_bytes`` of text. Every sequence is as long as its ``tier``, but
-    for at most one per group, and only a group's last step of each tier can be short of windows.
+    ids followed by ``end_id``, and each of those lies in exactly one piece. Documents are packed in groups of about
+    ``group_bytes`` of text. In the whole result at most one sequence is shorter than its ``tier``, and at most one
+    step of each tier is short of windows. It depends on the rows alone, not on their order or partitions.
 
-    Every row is a document, also a repeated one or one without an id; a null or empty text is just the end id.
-    Neighbouring rows are packed together, so shuffle them first, as ``mixing.apply_mix`` does.
+    Every row is a document, also one without an id; rows equal in id and text are told apart by their ``copy`` number,
+    from 0. A null or empty text is just the end id, other columns are ignored, and an empty table gives no sequence.
     """
     encode = encoding_function(docs.sparkSession, tokenizer_file, end_id)
-
-    def pack(group: pa.RecordBatch) -> dict:
-        ids, bounds = encode(group["text"])
-        steps = list(tiers.steps(np.diff(bounds).tolist()))
-        labels = [(place, tiers.replica(place), tier) for tier, step in steps for place in range(len(step))]
-        columns = dict(zip(("place", "replica", "tier"), np.array(labels).T))
-        windows = [window for _, step in steps for window in step]
-        return columns | _sequence_columns(windows, group["doc_id"], ids, bounds)
-
-    texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    )
-    return (
-        map_texts(texts, pack, _WINDOWS, group_bytes)
-        .withColumn("sequence_id", F.monotonically_increasing_id())
-        .withColumn("step_id", F.col("sequence_id") - F.col("place"))
-        .select("sequence_id", "step_id", "replica", "tier", "ids", "pieces")
-    )
+    texts, n_bytes = _numbered_copies(docs)
+    level, finished = _Level(tiers, n_bytes // group_bytes + 1), []
+    group = F.pmod(F.xxhash64("doc_id", "content", "copy"), F.lit(level.n_groups)).cast("int")
+    packed = level.run(texts.withColumn("group", group), partial(level.pack_texts, encode))
+    while level.n_groups > 1:
+        packed, level = written(packed), level.following()
+        finished.append(packed.where(F.col("is_final")))
+        left_over = pieces_of(packed.where(~F.col("is_final")), keep=["group"])
+        packed = level.run(left_over.withColumn("group", F.col("group") % level.n_groups), level.pack_pieces)
+    return reduce(DataFrame.union, [*finished, packed]).drop("group", "is_final")
 
 
-def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with its own ``ids`` as they stand in the sequence."""
+def pieces_of(sequences: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per piece, with its own ``ids`` as they stand in the sequence, and the sequence's columns to ``keep``."""
 
     def with_ids(piece: Column) -> Column:
         ids = F.col("ids").substr(4 * piece["offset"] + 1, 4 * piece["length"])
         return F.struct(piece.alias("piece"), ids.alias("ids"))
 
-    labels = ("sequence_id", "step_id", "replica", "tier")
+    labels = (*_LABELS, *keep)
     return sequences.select(*labels, F.inline(F.transform("pieces", with_ids))).select("piece.*", *labels, "ids")

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fitloom.errors import InputError
+from fitloom.llm import packing
 from fitloom.llm.packing import Tiers, attention_cost, pack_documents, pieces_of
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, prose, rows_of
@@ -59,6 +60,21 @@ def test_sequences_hold_the_documents_ids(documents):
     assert sequences.select("step_id", "tier").distinct().count() == sequences.select("step_id").distinct().count()
 
 
+def test_the_result_is_the_same_under_any_partitioning_and_few_steps_are_short(documents, monkeypatch):
+    monkeypatch.setattr(packing, "GROUPS_MERGED", 4)
+    rng = random.Random(2)
+    rows = rows_of(" ".join(prose(rng, rng.choice([1, 5, 40]))) for _ in range(300))
+    rows += rows[:40] + rows[:1] * 100
+    layouts = documents(rows), documents(rows[::-1]).repartition(7)
+    first, second = (sorted(pack_documents(docs, 1, SMALL, group_bytes=5000).collect()) for docs in layouts)
+    assert first == second
+    windows = Counter((sequence.tier, sequence.step_id) for sequence in first)
+    short = Counter(tier for (tier, _), n_windows in windows.items() if n_windows * tier < SMALL.step_tokens)
+    assert max(short.values()) == 1 and sum(len(sequence.ids) < 4 * sequence.tier for sequence in first) <= 1
+    beginnings = [(piece.doc_id, piece.copy) for sequence in first for piece in sequence.pieces if piece.start == 0]
+    assert sorted(beginnings) == [(key, copy) for key, n in Counter(key for key, *_ in rows).items() for copy in range(n)]
+
+
 def test_repeated_rows_and_an_empty_table(documents):
     pieces = pieces_of(pack_documents(documents([(1, None, None)] * 3), 1)).coalesce(1).collect()
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces) == 3
