@@ -1,5 +1,5 @@
 """An exact Jaccard join of documents' word shingles, by adaptive prefix filtering (Wang, Li and Feng, 2012).
 
-``sets`` makes the shingle sets, ``prefixes`` finds and verifies candidates, ``crowds`` handles the shingles that
-very many prefixes share, and ``join`` holds the operators.
+``sets`` makes the shingle sets, ``prefixes`` chooses their prefixes and counts the matches of rare shingles, ``crowds``
+counts those of the shingles that very many prefixes share, and ``join`` holds the operators.
 """

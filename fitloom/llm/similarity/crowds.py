@@ -1,10 +1,12 @@
-"""Links within crowds: the sets whose prefixes reach a common shingle, as in a large group of near copies.
+"""Links whose prefix matches are all among frequent shingles, as in templates and large groups of near copies.
 
-Listing a crowd's candidates would take a row for each pair and shingle. Instead its sets are dealt into bounded
-blocks, and a task verifies one tile, a block against a block, by a matrix product. To find groups, few tiles are
-needed: once most of a crowd is known to be connected, only the others are still compared, with everyone.
+Joining such postings would take a row for each pair and shingle. Instead the sets of a crowd are dealt into bounded
+blocks, and a task counts the prefix matches of one tile, a block against a block, by a matrix product. Only pairs with
+as many matches as they ask for are verified. To find groups, few tiles are needed: once most of a crowd is known to be
+connected, only the others are still matched.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -14,37 +16,62 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import map_groups, to_vector
+from fitloom.functions.arrays import chunks, map_groups, to_vector
 from fitloom.llm.frames import attach, stored
 from fitloom.llm.similarity.prefixes import JoinPlan
 from fitloom.llm.similarity.sets import Similarity
 from fitloom.operators.components import connected_components, smallest_connected
 
 COLUMNS_PER_PRODUCT = 2048
+PAIRS_AT_ONCE = 2**14
+MIN_BLOCK_SETS = 32
 
 
-def overlaps(sets: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many shingles each of the sets numbered ``left`` shares with each of those numbered ``right``."""
-    owners = np.repeat(np.arange(len(sets)), to_vector(pc.list_value_length(sets)))
-    shingles, _ = pd.factorize(to_vector(pc.list_flatten(sets)))
-    is_shared = np.bincount(shingles) > 1
-    owners, columns = owners[is_shared[shingles]], (np.cumsum(is_shared) - 1)[shingles[is_shared[shingles]]]
-    counts = np.zeros((len(left), len(right)), np.int64)
+def _incidence(lists: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """Which of the lists hold each value that several of them have, some columns at a time."""
+    owners = np.repeat(np.arange(len(lists)), to_vector(pc.list_value_length(lists)))
+    values, _ = pd.factorize(to_vector(pc.list_flatten(lists)))
+    is_shared = np.bincount(values) > 1
+    owners, columns = owners[is_shared[values]], (np.cumsum(is_shared) - 1)[values[is_shared[values]]]
     for first in range(0, is_shared.sum(), COLUMNS_PER_PRODUCT):
-        holds = np.zeros((len(sets), min(COLUMNS_PER_PRODUCT, is_shared.sum() - first)), np.float32)
+        holds = np.zeros((len(lists), min(COLUMNS_PER_PRODUCT, is_shared.sum() - first)), bool)
         inside = (columns >= first) & (columns < first + COLUMNS_PER_PRODUCT)
-        holds[owners[inside], columns[inside] - first] = 1
-        counts += (holds[left] @ holds[right].T).astype(np.int64)
+        holds[owners[inside], columns[inside] - first] = True
+        yield holds
+
+
+def tile_candidates(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a tile's rows with enough matches, both for what they ask and for what is unseen to make a link."""
+    sizes, needed, unseen, blocks = (to_vector(tile[name]) for name in ("size", "matches", "unseen", "block"))
+    first, second = (tile[side][0].as_py() for side in ("first", "second"))
+    left, right = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
+    matches = np.zeros((len(left), len(right)), np.int64)
+    for holds in _incidence(tile["frequent"]):
+        matches += (holds[left].astype(np.float32) @ holds[right].astype(np.float32).T).astype(np.int64)
+    rows, columns = np.nonzero(matches >= np.minimum(needed[left, None], needed[right]))
+    a, b = left[rows], right[columns]
+    could_link = similarity.reached(matches[rows, columns] + np.maximum(unseen[a], unseen[b]), sizes[a], sizes[b])
+    chosen = could_link & ((a < b) | (first != second))
+    return a[chosen], b[chosen]
+
+
+def overlaps(sets: pa.ChunkedArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many shingles the sets of each pair share."""
+    involved, (a, b) = np.unique([a, b], return_inverse=True)
+    counts = np.zeros(len(a), np.int64)
+    for holds in _incidence(sets.take(involved)):
+        bits = np.packbits(np.pad(holds, [(0, 0), (0, -holds.shape[1] % 64)]), axis=1).view(np.uint64)
+        for some in chunks(len(a), PAIRS_AT_ONCE):
+            counts[some] += np.bitwise_count(bits[a[some]] & bits[b[some]]).sum(axis=1, dtype=np.int64)
     return counts
 
 
 def _tile_links(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
     """The links of one tile or, if ``spanning``, one edge per set that connects the same sets."""
-    nodes, sizes, blocks = (to_vector(tile[name]) for name in ("node", "size", "block"))
-    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("first", "second"))
-    linked = similarity.reached(overlaps(tile["shingles"], left, right), sizes[left, None], sizes[right])
-    rows, columns = np.nonzero(linked)
-    a, b = left[rows], right[columns]
+    nodes, sizes = to_vector(tile["node"]), to_vector(tile["size"])
+    a, b = tile_candidates(tile, similarity)
+    linked = similarity.reached(overlaps(tile["shingles"], a, b), sizes[a], sizes[b])
+    a, b = a[linked], b[linked]
     if spanning:
         a, b = np.arange(len(nodes)), smallest_connected(len(nodes), a, b)
     a, b = nodes[a[a != b]], nodes[b[a != b]]
@@ -55,14 +82,21 @@ class Crowds:
     """The crowds of some ``prefixes``, without the members that could not link even to their crowd's smallest set."""
 
     def __init__(self, prefixes: DataFrame, sets: DataFrame, similarity: Similarity, plan: JoinPlan):
-        self.sets, self.similarity = sets, similarity
+        self.similarity, self.plan = similarity, plan
+        in_crowds = prefixes.where(F.size("crowds") > 0).select("node", "matches", "unseen", "frequent")
+        self.sets = in_crowds.join(sets.hint("merge"), "node")
         size = F.col("size")
-        self.block_share = F.least(F.lit(1.0), F.greatest(size / plan.block_shingles, F.lit(1 / plan.block_sets)))
         entries = prefixes.select("node", "size", F.inline("crowds"))
         members = stored(entries.groupBy("crowd", "node", "size").agg(F.max("rest").alias("rest")))
         members = self._with_totals(members, F.min(size).alias("smallest"))
         self.members = members.where(similarity.reached(F.col("rest"), size, F.col("smallest"))).drop("smallest")
 
+    def _n_blocks(self, chosen: Column, block_sets: Column) -> Column:
+        """An aggregate: how many blocks of so many sets the chosen members fill, within the limits of the plan."""
+        by_sets = F.count_if(chosen) / F.least(F.greatest(block_sets, F.lit(MIN_BLOCK_SETS)), F.lit(self.plan.block_sets))
+        by_shingles = F.sum(F.when(chosen, F.least(F.col("size") / self.plan.block_shingles, F.lit(1.0))))
+        return F.ceil(F.greatest(by_sets, by_shingles))
+
     def all_links(self) -> DataFrame:
         """Every link, some more than once."""
         return self._compare_outsiders(self.members.withColumn("outside", F.lit(True)), spanning=False)
@@ -71,7 +105,7 @@ class Crowds:
         """``links`` and enough edges more to connect all that the links within crowds connect."""
         members = self._with_totals(
             self.members,
-            F.ceil(F.sum(self.block_share)).alias("n_blocks"),
+            self._n_blocks(F.lit(True), F.lit(MIN_BLOCK_SETS)).alias("n_blocks"),
             F.max_by("node", F.struct(F.col("rest") / F.col("size"), "node")).alias("hub"),
         )
         # The set with the fewest rarer shingles joins every block of its crowd, and ties them together.
@@ -96,12 +130,17 @@ class Crowds:
         return attach(members, stored(crowds.drop("n_members")), ["crowd"], "inner")
 
     def _compare_outsiders(self, members: DataFrame, spanning: bool) -> DataFrame:
-        """Compare each member that is ``outside`` with its whole crowd. Outsiders fill the first blocks."""
+        """Match each member that is ``outside`` with its whole crowd. Outsiders fill the first blocks.
+
+        Blocks are small enough for the tiles of one crowd to occupy all tasks.
+        """
         outside, n_outer, n_inner = F.col("outside"), F.col("n_outer"), F.col("n_inner")
+        n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        block_sets = F.sqrt(F.count_if(outside) / n_tasks * F.count("*"))
         members = self._with_totals(
             members,
-            F.ceil(F.sum(F.when(outside, self.block_share).otherwise(0))).alias("n_outer"),
-            F.ceil(F.sum(F.when(outside, 0).otherwise(self.block_share))).alias("n_inner"),
+            self._n_blocks(outside, block_sets).alias("n_outer"),
+            self._n_blocks(~outside, block_sets).alias("n_inner"),
         )
         draw = F.xxhash64("node")
         placed = members.where(n_outer > 0).select(

@@ -29,8 +29,8 @@ SHINGLES_PER_POSTING = 8
 # How many sets hold a shingle and the lowest node among them, as counted in one block or as told to it.
 _COUNT = np.dtype([("shingle", "<i8"), ("n_sets", "<i8"), ("lowest", "<i8"), ("block", "<i8")])
 _PREFIXES = (
-    "node BIGINT, size BIGINT, matches BIGINT, postings ARRAY<STRUCT<shingle: BIGINT, rest: BIGINT>>, "
-    "crowds ARRAY<STRUCT<crowd: BIGINT, rest: BIGINT>>"
+    "node BIGINT, size BIGINT, matches BIGINT, unseen BIGINT, postings ARRAY<STRUCT<shingle: BIGINT, rest: BIGINT>>, "
+    "frequent ARRAY<BIGINT>, crowds ARRAY<STRUCT<crowd: BIGINT, rest: BIGINT>>"
 )
 
 
@@ -38,12 +38,12 @@ _PREFIXES = (
 class JoinPlan:
     """How the work of the join is divided. No setting changes its result.
 
-    A set asks for at most ``max_matches`` prefix matches. A shingle of more than ``max_postings`` sets yields no
-    pairs; those sets are compared as a crowd, in blocks of about ``block_sets`` sets or ``block_shingles`` shingles.
+    A set asks for at most ``max_matches`` prefix matches. The postings of a shingle of more than ``max_postings`` sets
+    are split over tasks, in blocks of at most about ``block_sets`` sets or ``block_shingles`` shingles.
     Private shingles are counted in ``waves``: each reads the texts, and together they divide the peak shuffle size.
     """
 
-    max_matches: int = 8
+    max_matches: int = 24
     max_postings: int = 32
     block_sets: int = 1024
     block_shingles: int = 2**19
@@ -53,13 +53,9 @@ class JoinPlan:
 def choose_matches(frequencies: np.ndarray, basic_length: int, plan: JoinPlan) -> int:
     """The cheapest number of matches for a set whose shingles have these ascending frequencies.
 
-    A prefix that meets p postings of other sets has at most p / m candidates with m matches. It is never lengthened
-    into shingles that yield no pairs, since matches there would go uncounted.
+    A prefix that meets p postings of other sets has at most p / m candidates with m matches.
     """
-    longest = min(basic_length + plan.max_matches - 1, np.searchsorted(frequencies, plan.max_postings, "right"))
-    if longest <= basic_length:
-        return 1
-    postings = np.cumsum(frequencies[:longest] - 1)[basic_length - 1 :]
+    postings = np.cumsum(frequencies[: basic_length + plan.max_matches - 1] - 1)[basic_length - 1 :]
     candidates = postings / np.arange(1, len(postings) + 1)
     return int(np.argmin(postings + candidates * len(frequencies) / SHINGLES_PER_POSTING)) + 1
 
@@ -106,17 +102,22 @@ def _block_prefixes(block: pa.Table, counts: np.ndarray, similarity: Similarity,
         entries = pa.record_batch({name: values[chosen], "rest": rest[chosen]}).to_struct_array()
         return to_ragged_lists(owners[chosen], entries, len(sizes))
 
-    postings = lists("shingle", shingles[places], (frequencies[places] > 1) & ~crowded)
-    crowds = lists("crowd", np.append(counts["lowest"], 0)[found[places]], crowded)
-    return pa.table({"node": block["node"], "size": sizes, "matches": matches, "postings": postings, "crowds": crowds})
+    could_be_first_match = rest > (sizes - basic_lengths)[owners]
+    columns = {
+        "postings": lists("shingle", shingles[places], (frequencies[places] > 1) & ~crowded),
+        "frequent": to_ragged_lists(owners[crowded], pa.array(shingles[places[crowded]]), len(sizes)),
+        "crowds": lists("crowd", np.append(counts["lowest"], 0)[found[places]], crowded & could_be_first_match),
+    }
+    return pa.table({"node": block["node"], "size": sizes, "matches": matches, "unseen": sizes - lengths} | columns)
 
 
 def adaptive_prefixes(sets: DataFrame, similarity: Similarity, plan: JoinPlan) -> DataFrame:
-    """For each set, the ``matches`` that it asks for and the shared shingles of its prefix.
+    """For each set, the ``matches`` that it asks for, the shared shingles of its prefix, and how many are ``unseen``.
 
-    Rare ones are its ``postings``. For the others it lists ``crowds``, each named by the lowest node that has the
-    shingle. ``rest`` counts the set's shingles from that one on. Sets are dealt into blocks, and each block asks once
-    for each of its shingles, so a common shingle is no hot key.
+    Rare shingles are its ``postings``, and the others are ``frequent``. Those of the latter that could be a pair's first
+    match put it into ``crowds``, each named by the lowest node that has the shingle. ``rest`` counts the set's shingles
+    from that one on. Sets are dealt into blocks, and each block asks once for each of its shingles, so a common shingle
+    is no hot key.
     """
     n_buckets = bucket_count(sets.sparkSession, sets.agg(F.sum("size")).first()[0] or 0)
 
@@ -136,19 +137,27 @@ def _side(df: DataFrame, side: str) -> DataFrame:
 
 
 def candidate_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Nodes ``a`` < ``b`` with enough matches. A match counts only if the shingles after it could make the link."""
-    postings = prefixes.select("node", "size", "matches", F.inline("postings"))
+    """Nodes ``a`` < ``b`` that share a rare shingle and have enough matches, among the frequent shingles too.
+
+    A rare match counts only if the shingles after it could make the link.
+    """
+    n_frequent, n_rare = F.size("frequent").alias("n_frequent"), F.col("count")
+    postings = prefixes.select("node", "size", "matches", n_frequent, F.inline("postings"))
     needed = F.least("matches_a", "matches_b")
     best_overlap = F.least(F.least("rest_a", "rest_b") + needed - 1, "size_a", "size_b")
-    return (
+    counted = (
         _side(postings, "a")
         .join(_side(postings, "b"), (F.col("shingle_a") == F.col("shingle_b")) & (F.col("a") < F.col("b")))
         .where(similarity.reached(best_overlap, F.col("size_a"), F.col("size_b")))
-        .groupBy("a", "b", needed.alias("needed"))
+        .groupBy("a", "b", needed.alias("needed"), F.least("n_frequent_a", "n_frequent_b").alias("possible"))
         .count()
-        .where(F.col("count") >= F.col("needed"))
-        .select("a", "b")
+        .where(n_rare + F.col("possible") >= F.col("needed"))
     )
+    frequent = prefixes.select("node", "frequent").where(F.size("frequent") > 0)
+    for side in "ab":
+        counted = counted.join(_side(frequent, side).hint("merge"), side, "left")
+    n_matches = n_rare + F.coalesce(F.array_size(F.array_intersect("frequent_a", "frequent_b")), F.lit(0))
+    return counted.where(n_matches >= F.col("needed")).select("a", "b")
 
 
 def verified_links(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

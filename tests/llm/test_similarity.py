@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from fitloom.llm.similarity.crowds import tile_candidates
 from fitloom.llm.similarity.join import drop_near_duplicates, similar_groups, similar_pairs
 from fitloom.llm.similarity.prefixes import JoinPlan, adaptive_prefixes, candidate_pairs, choose_matches
 from fitloom.llm.similarity.sets import Similarity, shingle_sets
@@ -57,10 +58,21 @@ def test_longer_prefixes_leave_fewer_candidates(documents):
     assert adaptive < single / 5
 
 
+def test_filled_in_templates_are_verified_about_as_often_as_they_link(documents):
+    rng, similarity = random.Random(4), Similarity(3, 0.9)
+    form = [f"t{place}" if place % 8 else "{}" for place in range(1, 100)]
+    texts = [" ".join(form).format(*rng.choices("abcd", k=12)) for _ in range(600)]
+    _, sets = shingle_sets(documents(rows_of(texts)), similarity, waves=1)
+    one_tile = adaptive_prefixes(sets, similarity, JoinPlan()).selectExpr("*", "0 AS block", "0 AS first", "0 AS second")
+    n_links = len(plain.links(dict(enumerate(set(texts))), 3, "0.9"))
+    assert n_links <= len(tile_candidates(one_tile.toArrow(), similarity)[0]) < 600 * 599 / 2 / 100
+
+
 def test_a_prefix_grows_only_while_that_is_cheap():
     plan = JoinPlan()
     assert choose_matches(np.ones(400, int), 40, plan) == 1
     assert choose_matches(np.full(400, 2), 40, plan) == plan.max_matches
+    assert choose_matches(np.full(400, 5000), 40, plan) == plan.max_matches
     assert choose_matches(np.array([2] * 42 + [1000] * 358), 40, plan) == 3
     assert choose_matches(np.array([1] * 39 + [2] + [30] * 360), 40, plan) == 1
 
