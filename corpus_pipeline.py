@@ -24,7 +24,10 @@ from fitloom.sources.workspace import OUTPUT_SETTING, Workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents finds toxic."""
+    """Drop the documents that a model of the folder's labelled documents finds toxic.
+
+    Null and wordless texts stay, repeated rows stay or go together, and without labels nothing is dropped.
+    """
     use_small_batches(spark)
     labelled = spread_if_small(spark.read.parquet(f"{sf_dir}/documents.parquet"), jobs.TEXT_BYTES_PER_CORE)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~jobs.toxicity_hold_out())
@@ -32,29 +35,43 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a similarity of 0.8 or more between five-word shingles."""
+    """Keep the first document of each group linked by a similarity of 0.8 or more between five-word shingles.
+
+    Null and wordless texts link with nothing and stay. Of rows equal in id and text, one stays.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words or more that occur earlier, and drop the documents that lose every word."""
+    """Cut passages of 20 words or more that occur earlier, and drop the documents that lose every word.
+
+    Null and wordless texts stay as they are. A column ``n_chars``, if there is one, follows the cut.
+    """
     use_small_batches(spark)
     cut = remove_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"), window=20)
     untouched = F.col("n_removed") == 0
     left = cut.where(untouched | (F.col("n_removed") < F.col("n_words")))
-    n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text").cast("long"))
-    return unboxed(left, text=F.col("text"), n_chars=n_chars)
+    changes = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text").cast("long"))
+    return unboxed(left, **changes)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources weigh 1, 2, 3, 1, ...; a copy keeps its ``doc_id``."""
+    """Repeat or leave out documents so that the sources weigh 1, 2, 3, 1, ...; a copy keeps its ``doc_id``.
+
+    Null is a source like any other, and repeated rows are drawn together.
+    """
     use_small_batches(spark)
     return apply_mix(docs, plan_mix(docs, jobs.rotating_weights, share=1.0, max_copies=3))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids`` and its place in a training sequence."""
+    """One row per piece of a document, with its token ``ids`` and its place in a training sequence.
+
+    The copies that mixing made are told apart by ``copy``. A null or empty text is one piece that holds the end id.
+    """
     return pieces_of(pack_documents(docs, jobs.PACKING_END_ID))
 
 
