@@ -144,6 +144,13 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, data_d
     assert packed == {key: dict.fromkeys(enumerate(plain.token_ids(mixed[key], 1)), n) for key, n in copies.items()}
 
 
+def test_passages_are_cut_from_a_table_of_ids_and_texts_alone(spark, table):
+    passage = " ".join(f"w{place}" for place in range(20))
+    docs = table("doc_id BIGINT, text STRING", [(1, passage), (2, passage), (3, f"new {passage}"), (4, None)])
+    cut = corpus_pipeline.remove_repeated_passages(spark, docs, "")
+    assert [(key, text and text.strip()) for key, text in sorted(cut.collect())] == [(1, passage), (3, "new"), (4, None)]
+
+
 def test_the_pipeline_on_empty_tables(spark, data_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{data_dir}/{name}").limit(0).write.parquet(str(tmp_path / name))
