@@ -1,5 +1,6 @@
 """Moving batches of rows between Spark and NumPy without touching single values in Python."""
 
+import io
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -50,6 +51,23 @@ def to_ragged_lists(owners: np.ndarray, values: pa.Array, n_lists: int) -> pa.Ar
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_lists + 1)).astype(np.int32), values)
 
 
+def pack_arrays(*arrays: np.ndarray | float) -> bytes:
+    """Arrays and numbers as one compressed binary value."""
+    plain = io.BytesIO()
+    for array in arrays:
+        np.save(plain, array, allow_pickle=False)
+    return plain.tell().to_bytes(8) + pa.compress(plain.getbuffer(), "zstd", asbytes=True)
+
+
+def unpack_arrays(content: bytes) -> list:
+    """The inverse of ``pack_arrays``."""
+    n_bytes, arrays = int.from_bytes(content[:8]), []
+    plain = io.BytesIO(pa.decompress(content[8:], n_bytes, "zstd", asbytes=True))
+    while plain.tell() < n_bytes:
+        arrays.append(np.load(plain))
+    return [array if array.ndim else array.item() for array in arrays]
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator], Iterator], schema) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
     ship_package(df.sparkSession)

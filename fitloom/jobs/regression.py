@@ -7,7 +7,7 @@ from fitloom.cluster import together
 from fitloom.jobs.datasets import WINE_MEASUREMENTS, dated_house_prices, house_prices, wine_quality
 from fitloom.models.linear import LinearRegression
 from fitloom.models.svm import SupportVectorMachine
-from fitloom.models.trees.forest import DecisionTree, RandomForest
+from fitloom.models.trees.forest import DecisionTree, Forest, RandomForest
 from fitloom.operators.evaluation import regression_metrics
 from fitloom.operators.imputation import Imputer
 from fitloom.operators.moments import moments
@@ -15,6 +15,7 @@ from fitloom.operators.rows import complete_rows
 from fitloom.operators.scaling import LinearScaler
 from fitloom.plans.experiment import regress_raw_table
 from fitloom.plans.reports import save_coefficients, save_report
+from fitloom.plans.tree_rules import tree_rules
 from fitloom.sources.tables import small_table
 from fitloom.sources.workspace import Workspace
 from fitloom.stages import ROW_KEY
@@ -62,12 +63,13 @@ def polynomial_regression(spark: SparkSession, data_dir: str, degree: int = 2) -
     return outcomes.select(ROW_KEY, F.array(F.lit(1.0), *model.terms.values()).alias("terms"), "actual", "prediction")
 
 
-def _price_segments(spark: SparkSession, data_dir: str, job: str, learner: DecisionTree) -> DataFrame:
-    experiment, workspace = house_prices(spark, data_dir), Workspace.fresh(spark, job)
+def _price_segments(data_dir: str, learner: DecisionTree, workspace: Workspace) -> tuple[Forest, DataFrame]:
+    """Fit and save a price tree, and write every sale's leaf and the test metrics."""
+    experiment = house_prices(workspace.spark, data_dir)
     tree = learner.fit(experiment.data)
     leaves = workspace.save(experiment.leaves(tree), "leaves")
     save_report(leaves.where(F.col("is_test")), None, workspace, meanwhile=[experiment.saving(tree, workspace)])
-    return leaves
+    return tree, leaves
 
 
 def tree_regressor(
@@ -81,7 +83,8 @@ def tree_regressor(
 ) -> DataFrame:
     """Sort all sales into the leaves of one tree, each a market segment with its mean training price."""
     limits = {"max_depth": max_depth, "max_leaves": max_leaves, "min_leaf": min_leaf, "min_split": min_split}
-    return _price_segments(spark, data_dir, "tree_regressor", DecisionTree(criterion=criterion, **limits))
+    workspace = Workspace.fresh(spark, "tree_regressor")
+    return _price_segments(data_dir, DecisionTree(criterion=criterion, **limits), workspace)[1]
 
 
 def absolute_error_tree(
@@ -95,7 +98,24 @@ def absolute_error_tree(
 ) -> DataFrame:
     """Sort all sales into market segments with their median training price, which mistyped prices cannot steer."""
     limits = {"max_depth": max_depth, "max_leaves": max_leaves, "min_leaf": min_leaf, "min_split": min_split}
-    return _price_segments(spark, data_dir, "absolute_error_tree", DecisionTree(criterion=criterion, **limits))
+    workspace = Workspace.fresh(spark, "absolute_error_tree")
+    return _price_segments(data_dir, DecisionTree(criterion=criterion, **limits), workspace)[1]
+
+
+def exact_tree_rules(
+    spark: SparkSession,
+    data_dir: str,
+    criterion: str = "squared_error",
+    max_depth: int | None = 16,
+    max_leaves: int | None = 84,
+    min_leaf: int = 1,
+    min_split: int = 2,
+) -> DataFrame:
+    """Grow the price tree that trying every threshold gives, and publish its rules with each node's test error."""
+    limits = {"max_depth": max_depth, "max_leaves": max_leaves, "min_leaf": min_leaf, "min_split": min_split}
+    workspace = Workspace.fresh(spark, "exact_tree_rules")
+    tree, leaves = _price_segments(data_dir, DecisionTree(criterion=criterion, **limits), workspace)
+    return workspace.save(tree_rules(tree, leaves, medians=criterion == "absolute_error"), "rules")
 
 
 def house_price_forest(

@@ -2,6 +2,7 @@
 
 import copy
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, replace
 from typing import ClassVar
@@ -10,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fitloom.cluster import concurrently
 from fitloom.errors import InputError
 from fitloom.functions.arrays import matrix_function, vector_of
 from fitloom.functions.cells import is_numeric
@@ -133,6 +135,14 @@ class TrainingSet:
         narrower.width = len(positions)
         return narrower
 
+    def with_classes(self, classes: Sequence) -> "TrainingSet":
+        """The same checked rows, numbered by the ascending ``classes`` of a model that may know more of them."""
+        if self.classes is None or not set(self.classes) <= set(classes):
+            raise InputError(f"The model does not know every class of {self.target}")
+        relabelled = copy.copy(self)
+        relabelled.classes = list(classes)
+        return relabelled
+
     def rows_of(self, sample: Sample) -> DataFrame:
         if sample == Sample():
             return self.rows
@@ -141,23 +151,31 @@ class TrainingSet:
     def _block_rows(self) -> DataFrame:
         return block_rows(self.rows, self.features, self.key, self.target, FOLD if self.n_folds else None)
 
-    def _preparation(self, recode: Callable | None) -> Callable[[Block], Block]:
+    def _preparation(self, recode: Callable | None = None, carry: Callable | None = None) -> Callable[[Block], Block]:
         classes = None if self.classes is None else np.array(self.classes, float)
 
         def prepare(block: Block) -> Block:
             x = recode(block.x) if recode else block.x
-            return replace(block, x=x, y=block.y if classes is None else classes.searchsorted(block.y))
+            y = block.y if classes is None else classes.searchsorted(block.y)
+            return replace(block, x=x, y=y, carries=carry(block.x) if carry else {})
 
         return prepare
 
-    def blocks(self, n_models: int = 1, min_rows: int = MIN_SHARD_ROWS, recode: Callable | None = None) -> Blocks:
-        """Cache the rows for passes, with features ``recode(x)`` and classes numbered from 0."""
+    def blocks(
+        self,
+        n_models: int = 1,
+        min_rows: int = MIN_SHARD_ROWS,
+        recode: Callable | None = None,
+        carry: Callable | None = None,
+        deal: bool = True,
+    ) -> Blocks:
+        """Cache the rows for passes, with features ``recode(x)``, classes numbered from 0, and ``carry(x)`` beside."""
         n_shards = shard_count(self.rows, self.n_rows, self.width, min_rows, n_models)
-        return Blocks.pack(self._block_rows(), n_shards, self._preparation(recode), self.n_rows * self.width)
+        return Blocks.pack(self._block_rows(), n_shards, self._preparation(recode, carry), self.n_rows * self.width, deal)
 
     def rounds(self, n_rounds: int, n_blocks: int) -> Rounds:
         """Store the rows for passes that go round by round, with classes numbered from 0."""
-        return Rounds(self._block_rows(), n_rounds, n_blocks, self._preparation(None))
+        return Rounds(self._block_rows(), n_rounds, n_blocks, self._preparation())
 
 
 @dataclass(eq=False)
@@ -215,11 +233,30 @@ class Learner(ABC):
     def fit(self, data: TrainingSet) -> Predictor:
         return self.fit_many(data, [Sample()])[0]
 
+    @staticmethod
+    def fit_team(learners: Sequence["Learner"], data: TrainingSet, samples: Sequence[Sample]) -> list[list[Predictor]]:
+        """``fit_many`` of each of the learners that have this same method. Those that can share work override it."""
+        return concurrently(data.spark, lambda learner: learner.fit_many(data, samples), learners)
+
+    def equivalent(self, data: TrainingSet) -> "Learner":
+        """The learner that does the work for this one."""
+        return self
+
     @property
     def settings(self) -> dict[str, str]:
         return {setting.name: str(getattr(self, setting.name)) for setting in fields(self)}
 
 
+def fit_all(learners: Sequence[Learner], data: TrainingSet, samples: Sequence[Sample]) -> list[list[Predictor]]:
+    """Each learner's model of each sample. Learners of one kind form a team that shares its cache and its passes."""
+    teams = defaultdict(dict)
+    for place, learner in enumerate(learner.equivalent(data) for learner in learners):
+        teams[learner.fit_team][place] = learner
+    fitted = concurrently(data.spark, lambda fit_team: fit_team(list(teams[fit_team].values()), data, samples), teams)
+    models = {place: own for team, of_team in zip(teams.values(), fitted) for place, own in zip(team, of_team)}
+    return [models[place] for place in range(len(learners))]
+
+
 @dataclass(eq=False)
 class Supervised(Step):
     """A learner as a stage of a Spark ML pipeline."""

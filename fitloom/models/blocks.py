@@ -62,7 +62,7 @@ def add(first, second):
     return first + second
 
 
-def _tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Arrow batches gathered into tables of about ``BLOCK_BYTES``."""
     pending = []
     for batch in batches:
@@ -160,7 +160,7 @@ class Blocks:
         """Cache ``to_block`` of each run of rows where they are, without a shuffle."""
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _batches((0, to_block(table)) for table in _tables(batches))
+            return _batches((0, to_block(table)) for table in gathered(batches))
 
         # Spark shares one cache between equal plans. A name of its own keeps a fit from releasing another's.
         pack.__name__ = f"pack_{uuid.uuid4().hex}"
@@ -169,13 +169,18 @@ class Blocks:
 
     @classmethod
     def pack(
-        cls, rows: DataFrame, n_shards: int, prepare: Callable[[Block], Block] | None = None, n_cells: float = math.inf
+        cls,
+        rows: DataFrame,
+        n_shards: int,
+        prepare: Callable[[Block], Block] | None = None,
+        n_cells: float = math.inf,
+        deal: bool = True,
     ) -> "Blocks":
         """Cache ``block_rows``, dealt evenly and in random order to ``n_shards``, whose size is bounded.
 
-        A table of many shards per core balances itself and stays where it is.
+        A table of many shards per core balances itself and stays where it is, as does one that is not worth a ``deal``.
         """
-        if n_shards <= MAX_DEALT_SHARDS_PER_CORE * parallelism(rows.sparkSession):
+        if deal and n_shards <= MAX_DEALT_SHARDS_PER_CORE * parallelism(rows.sparkSession):
             rows = rows.repartition(n_shards, "bits").sortWithinPartitions("bits")
         return cls.of_tables(rows, (lambda table: prepare(_block(table))) if prepare else _block, n_shards, n_cells)
 
@@ -248,8 +253,8 @@ class Blocks:
 class Rounds:
     """``block_rows`` dealt at random to ``n_rounds`` of ``n_blocks`` each, by their keys alone.
 
-    Each round has its own folder of files, so going through all rounds reads every block once. The files are
-    written to a new place in the shared folder, and removed from there when the rounds are left.
+    Each round has its own folder of files, so going through all rounds reads every block once, and is cached when it
+    is first read. The files are written to a new place in the shared folder, and removed when the rounds are left.
     """
 
     def __init__(self, rows: DataFrame, n_rounds: int, n_blocks: int, prepare: Callable[[Block], Block]):
@@ -266,19 +271,21 @@ class Rounds:
         blocks.write.options(**layout).partitionBy("key").parquet(self._folder)
         stored = spark.read.schema(_ENTRY_SCHEMA).parquet(self._folder)
         keys = sorted(stored.select("key").distinct().collect())
-        self._rounds = [stored.where(F.col("key") == key) for (key,) in keys]
+        self._rounds = [stored.where(F.col("key") == key).persist(StorageLevel.MEMORY_ONLY) for (key,) in keys]
 
     def __len__(self) -> int:
         return len(self._rounds)
 
-    def total(self, number: int, measure: Callable[[Block], Any], n_bytes: int) -> Any:
-        """The summed ``measure`` of one round's blocks. ``n_bytes`` is the size of one measure."""
-        return _total(self._rounds[number], self._n_blocks, measure, n_bytes, add)
+    def total(self, number: int, measure: Callable[[Block], Any], n_bytes: int, merge: Callable = add) -> Any:
+        """The merged ``measure`` of one round's blocks. ``n_bytes`` is the size of one measure."""
+        return _total(self._rounds[number], self._n_blocks, measure, n_bytes, merge)
 
     def __enter__(self) -> "Rounds":
         return self
 
     def __exit__(self, *_) -> None:
+        for cached in self._rounds:
+            cached.unpersist()
         files, location = hadoop_path(self._spark, self._folder)
         files.delete(location, True)
 

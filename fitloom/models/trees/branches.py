@@ -1,207 +1,170 @@
-"""Finishing trees branch by branch (Panda and others, 2009).
+"""Growing the branches below small nodes inside a task, over every threshold.
 
-Histogram passes grow a tree's crown, where nodes are few and large. Below it they are many and small, so the rows of
-each are shuffled to one task, which grows that branch to its end over all thresholds. The branches stay in a table.
+The task ranks its rows once for all its trees. A tree then keeps only a node number for each row, and every level is
+searched for all its nodes at once, in a sparse histogram with an entry for each value that occurs in a node.
 """
 
-import pickle
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from fitloom.cluster import checkpoint, parallelism
-from fitloom.functions.arrays import map_groups, to_lists
-from fitloom.models.blocks import Block, Blocks
+from fitloom.functions.arrays import chunks
 from fitloom.models.trees.criteria import AbsoluteError, deviations_and_medians
-from fitloom.models.trees.growth import Rules, Sapling, child_luck
+from fitloom.models.trees.growth import Amounts, Growth, Rules, first_best, sides
 from fitloom.models.trees.tree import Tree
-from fitloom.operators.quantiles import grouped_median
-from fitloom.operators.space import members_by_label
 
-BRANCHES_PER_TASK = 8
 CELLS_AT_ONCE = 2**14
-_BRANCHES = "tree BIGINT, node BIGINT, depth BIGINT, gains ARRAY<DOUBLE>, nodes BINARY"
-
-RowCounts = Callable[[Block, int], np.ndarray]
-
-
-class _Rows(NamedTuple):
-    """Rows on their way to a branch, the target last. Columns of small whole numbers take one byte a cell."""
-
-    is_narrow: np.ndarray
-    narrow: np.ndarray
-    wide: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, cells: np.ndarray, counts: np.ndarray) -> "_Rows":
-        is_narrow = (cells == cells.clip(0, 255).round()).all(axis=0)
-        return cls(is_narrow, cells.compress(is_narrow, 1).astype(np.uint8), cells.compress(~is_narrow, 1), counts)
-
-    def take(self, rows: np.ndarray) -> "_Rows":
-        return _Rows(self.is_narrow, *(part.take(rows, axis=0) for part in self[1:]))
-
-    def columns(self) -> np.ndarray:
-        columns = np.empty((len(self.is_narrow), len(self.counts)))
-        columns[self.is_narrow], columns[~self.is_narrow] = self.narrow.T, self.wide.T
-        return columns
-
-    def without_copies(self) -> "_Rows":
-        """A large node that no bin edge divides is mostly copies of few rows, which travel once with their count."""
-        distinct, numbers = np.unique(self.columns().T, axis=0, return_inverse=True)
-        return _Rows.of(distinct, np.bincount(numbers, self.counts))
-
-
-class _Branch:
-    """The rows of one branch. Each level is searched for all its nodes at once, with the rows in order of node."""
-
-    def __init__(self, rules: Rules, parts: Sequence[_Rows]):
-        columns = np.hstack([part.columns() for part in parts])
-        self.rules, self.x, self.y = rules, columns[:-1], columns[-1]
-        self.weights = np.concatenate([part.counts for part in parts], dtype=float)
-        self.amounts = rules.criterion.row_sums(self.y, self.weights, rules.n_sums)
-        self.by_rank = self.x.argsort(axis=1)
-        self.ranks = np.empty_like(self.by_rank)
-        np.put_along_axis(self.ranks, self.by_rank, np.arange(len(self.y)), axis=1)
-
-    def grow(self, luck: np.ndarray, max_depth: int) -> Tree:
-        rules, levels, n_nodes = self.rules, [], 0
-        rows, sizes = np.arange(len(self.y)), np.array([len(self.y)])
-        for depth in count():
-            starts, targets = np.cumsum(sizes) - sizes, self.y[rows]
-            is_mixed = np.minimum.reduceat(targets, starts) < np.maximum.reduceat(targets, starts)
-            is_large = np.add.reduceat(self.weights[rows], starts) >= max(rules.min_split, 2 * rules.min_leaf)
-            purity, value = self._rate_nodes(rows, starts, sizes)
-            best, feature, threshold = self._best_splits(rows, sizes, luck, is_mixed & is_large & (depth < max_depth))
-            splits = best > -np.inf
-            first_child = 2 * (np.cumsum(splits) - 1)
-            left = n_nodes + np.where(splits, len(sizes) + first_child, np.arange(len(sizes)))
-            levels.append((feature, threshold, left, value, np.maximum(best - purity, 0)))
-            if not splits.any():
-                return Tree(*map(np.concatenate, zip(*levels)), depth)
-            n_nodes += len(sizes)
-            rows, nodes = rows[splits.repeat(sizes)], np.flatnonzero(splits).repeat(sizes[splits])
-            children = first_child[nodes] + (self.x[feature[nodes], rows] > threshold[nodes])
-            rows, sizes, luck = rows[children.argsort(kind="stable")], np.bincount(children), child_luck(luck[splits])
-
-    def _rate_nodes(self, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        criterion = self.rules.criterion
-        if isinstance(criterion, AbsoluteError):
-            deviations, medians = deviations_and_medians(self.y[rows], self.weights[rows], starts, starts + sizes)
-            _, negated = deviations_and_medians(-self.y[rows], self.weights[rows], starts, starts + sizes)
-            return -deviations, (medians / 2 - negated / 2)[:, None]
-        totals = np.add.reduceat(self.amounts.take(rows, axis=1), starts, axis=1)
-        return criterion.purity(totals), criterion.value(totals)
-
-    def _best_splits(self, rows: np.ndarray, sizes: np.ndarray, luck: np.ndarray, searching: np.ndarray) -> tuple:
-        """Each node tries its candidate features, and then further ones for as long as none can split it."""
-        best, threshold = np.full(len(sizes), -np.inf), np.full(len(sizes), np.inf)
-        feature = np.zeros(len(sizes), np.intp)
-        order, n_tried = self.rules.feature_order(luck), 0
-        while n_tried < self.rules.n_features and searching.any():
-            nodes, own_rows = np.flatnonzero(searching), rows[searching.repeat(sizes)]
-            are_candidates = n_tried < self.rules.n_candidates
-            n_left = (self.rules.n_candidates if are_candidates else self.rules.n_features) - n_tried
-            n_now = max(min(CELLS_AT_ONCE // len(own_rows), n_left), 1)
-            features = order[nodes, n_tried : n_tried + n_now].T.ravel()
-            purity, cut = self._best_cuts(np.tile(own_rows, n_now), np.tile(sizes[nodes], n_now), features)
-            merit = purity if are_candidates else purity > -np.inf
-            chosen = merit.reshape(n_now, -1).argmax(axis=0) * len(nodes) + np.arange(len(nodes))
-            better = purity[chosen] > best[nodes]
-            nodes, chosen = nodes[better], chosen[better]
-            best[nodes], feature[nodes], threshold[nodes] = purity[chosen], features[chosen], cut[chosen]
-            n_tried += n_now
-            searching = searching & ((n_tried < self.rules.n_candidates) | (best == -np.inf))
-        return best, feature, threshold
-
-    def _best_cuts(self, rows: np.ndarray, sizes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The purity and the threshold of each node's best cut in one feature."""
-        ends, n_rows = np.cumsum(sizes), len(self.y)
-        starts, column = ends - sizes, (features * n_rows).repeat(sizes)
-        node_order = (np.arange(len(sizes)) * n_rows).repeat(sizes)
-        rows = self.by_rank.take(np.sort(node_order + self.ranks.take(column + rows)) - node_order + column)
-        values, purity = self.x.take(column + rows), self._purity_after(rows, starts, sizes)
-        purity[:-1][values[:-1] == values[1:]] = -np.inf
-        best = np.maximum.reduceat(purity, starts)
-        winners = np.flatnonzero(purity == best.repeat(sizes))
-        cuts = winners[winners.searchsorted(starts)]
-        middles = values[cuts] / 2 + values[cuts + 1] / 2
-        return best, np.where(middles < values[cuts + 1], middles, values[cuts])
-
-    def _purity_after(self, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The purity of a cut after each row."""
-        below = self.amounts.take(rows, axis=1)
-        totals = np.add.reduceat(below, starts, axis=1)
-        below[:, starts[1:]] -= totals[:, :-1]
-        np.cumsum(below, axis=1, out=below)
-        above = totals.repeat(sizes, axis=1) - below
-        if not isinstance(self.rules.criterion, AbsoluteError):
-            return self.rules.purity_after(below, above)
-        cuts = np.arange(1, len(rows) + 1)
-        sides = np.stack([starts.repeat(sizes), cuts]), np.stack([cuts, (starts + sizes).repeat(sizes)])
-        deviations, _ = deviations_and_medians(self.y[rows], self.weights[rows], *sides)
-        return np.where(np.minimum(below[0], above[0]) < self.rules.min_leaf, -np.inf, -deviations.sum(axis=0))
-
-
-@dataclass(frozen=True)
-class Crowns:
-    """Trees over raw values, the saplings that they come from, and how often each tree holds each row of a block."""
-
-    trees: Sequence[Tree]
-    saplings: Sequence[Sapling]
-    row_counts: RowCounts
-
-    def _rows_by_leaf(self, block: Block, number: int, wanted: np.ndarray) -> Iterator[tuple[int, _Rows]]:
-        """The rows that one tree holds in each of its wanted leaves."""
-        if "rows" not in block.carries:
-            block.carries["rows"] = _Rows.of(np.column_stack([block.x, block.y]), np.ones(len(block.y)))
-        counts = self.row_counts(block, number)
-        rows, held = block.carries["rows"]._replace(counts=counts), np.flatnonzero(counts)
-        leaves = members_by_label(self.trees[number].leaves(block.x)[held])
-        return ((leaf, rows.take(held[members])) for leaf, members in leaves if wanted[leaf])
-
-    def grow_branches(self, blocks: Blocks) -> DataFrame:
-        """A stored row for each ``tree`` and ``node`` that goes on as a branch. ``blocks`` must hold raw values."""
-
-        def parcels(block: Block, number: int) -> Iterator[pa.RecordBatch]:
-            sapling = self.saplings[number]
-            found = {
-                leaf: pickle.dumps(rows.without_copies() if sapling.is_stuck[leaf] else rows)
-                for leaf, rows in self._rows_by_leaf(block, number, sapling.is_bud)
-            }
-            if found:
-                yield pa.record_batch({"tree": [number] * len(found), "node": [*found], "rows": [*found.values()]})
-
-        def finish(group: pa.Table) -> pa.Table:
-            number, node = (group[name][0].as_py() for name in ("tree", "node"))
-            sapling = self.saplings[number]
-            rules = sapling.rules
-            parts = [pickle.loads(part) for part in sorted(group["rows"].to_pylist())]
-            levels_left = rules.shapes[0].max_depth - sapling.depth[node]
-            branch = _Branch(rules, parts).grow(sapling.luck[[node]], levels_left)
-            gains = to_lists(np.bincount(branch.feature, branch.gain, rules.n_features)[None])
-            columns = {"tree": [number], "node": [node], "depth": [branch.depth], "gains": gains}
-            return pa.table(columns | {"nodes": [branch.to_bytes()]})
-
-        sent = blocks.emit(len(self.trees), parcels, "tree BIGINT, node BIGINT, rows BINARY")
-        n_buds = sum(int(sapling.is_bud.sum()) for sapling in self.saplings)
-        n_tasks = max(min(n_buds, 2 * parallelism(sent.sparkSession)), n_buds // BRANCHES_PER_TASK, 1)
-        return checkpoint(map_groups(sent.repartition(n_tasks, "tree", "node"), ["tree", "node"], finish, _BRANCHES))
-
-    def leaf_medians(self, blocks: Blocks) -> DataFrame:
-        """The exact ``median`` target of each ``tree`` and ``node`` that stays a leaf, however many rows it has."""
-
-        def targets(block: Block, number: int) -> Iterator[pa.RecordBatch]:
-            sapling = self.saplings[number]
-            stays = ~sapling.is_bud if sapling.rules.branch_rows else self.trees[number].is_leaf
-            for leaf, rows in self._rows_by_leaf(block, number, stays):
-                place = {"tree": np.full(len(rows.counts), number), "node": np.full(len(rows.counts), leaf)}
-                yield pa.record_batch(place | {"y": rows.columns()[-1], "n": rows.counts.astype(np.int64)})
-
-        rows = blocks.emit(len(self.trees), targets, "tree BIGINT, node BIGINT, y DOUBLE, n BIGINT")
-        return grouped_median(rows, ["tree", "node"], "y", "median", weight="n")
+# A table of all possible keys is quicker than a sort while it has at most so many entries for each key.
+TABLE_ENTRIES_PER_KEY = 16
+
+
+def midpoints(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Thresholds halfway between values, or at the lower one where no number lies between."""
+    middles = low / 2 + high / 2
+    return np.where((low <= middles) & (middles < high), middles, low)
+
+
+def numbered(keys: np.ndarray, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with its inverse, for keys from 0 up to ``n_keys``."""
+    if n_keys <= TABLE_ENTRIES_PER_KEY * keys.size:
+        occurs, numbers = np.zeros(n_keys, bool), np.empty(n_keys, np.intp)
+        occurs[keys] = True
+        distinct = np.flatnonzero(occurs)
+        numbers[distinct] = np.arange(len(distinct))
+        return distinct, numbers[keys]
+    n_bits = keys.size.bit_length()
+    if n_keys >> 63 - n_bits:
+        return np.unique(keys, return_inverse=True)
+    tagged = keys.ravel() << n_bits
+    tagged |= np.arange(keys.size)
+    tagged.sort()
+    ordered, opens, numbers = tagged >> n_bits, np.ones(keys.size, bool), np.empty(keys.size, np.intp)
+    np.not_equal(ordered[1:], ordered[:-1], out=opens[1:])
+    numbers[tagged & (1 << n_bits) - 1] = np.cumsum(opens) - 1
+    return ordered[np.flatnonzero(opens)], numbers.reshape(keys.shape)
+
+
+class _Members(NamedTuple):
+    """Some of a tree's rows: their numbers among the ranked rows, their nodes, targets and weights."""
+
+    rows: np.ndarray
+    nodes: np.ndarray
+    y: np.ndarray
+    weights: np.ndarray
+
+    def within(self, nodes: np.ndarray, n_nodes: int) -> "_Members":
+        """The members of some nodes, with those numbered from 0."""
+        if len(nodes) == n_nodes:
+            return self
+        places = np.full(n_nodes, -1)
+        places[nodes] = np.arange(len(nodes))
+        places = places[self.nodes]
+        kept = np.flatnonzero(places >= 0)
+        return _Members(self.rows[kept], places[kept], self.y[kept], self.weights[kept])
+
+
+class _BySums:
+    """Rates nodes and their cuts by a criterion's sums."""
+
+    def __init__(self, rules: Rules, members: _Members):
+        self._rules, self._members = rules, members
+        self._amounts = Amounts(*rules.criterion.amounts(members.y, members.weights))
+
+    def values_and_noise(self, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+        totals = self._amounts.sums_by(self._members.nodes, n_nodes, self._rules.n_sums)
+        return self._rules.criterion.value(totals), self._rules.criterion.noise(totals)
+
+    def gains(self, entries: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The gain of a cut after each entry of a histogram, given the members' ``entries`` and the runs of those."""
+        return self._rules.gains(*sides(self._amounts.sums_by(entries, lengths.sum(), self._rules.n_sums), lengths))
+
+
+class _ByMedians:
+    """Rates them by the exact absolute deviations from their medians."""
+
+    def __init__(self, rules: Rules, members: _Members):
+        self._rules, self._members = rules, members
+
+    def _in_order(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The targets and weights by group, and the bounds of the groups."""
+        order = groups.argsort(axis=None) % groups.shape[-1]
+        return self._members.y[order], self._members.weights[order], np.append(0, np.bincount(groups.ravel()).cumsum())
+
+    def values_and_noise(self, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+        y, weights, bounds = self._in_order(self._members.nodes)
+        deviations, lower = deviations_and_medians(y, weights, bounds[:-1], bounds[1:])
+        _, negated = deviations_and_medians(-y, weights, bounds[:-1], bounds[1:])
+        return (lower / 2 - negated / 2)[:, None], self._rules.criterion.rounding * np.abs(deviations)
+
+    def gains(self, entries: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        y, weights, bounds = self._in_order(entries)
+        cuts, runs = bounds[1:], bounds[np.append(0, np.cumsum(lengths))]
+        starts, ends = runs[:-1].repeat(lengths), runs[1:].repeat(lengths)
+        (below, above), _ = deviations_and_medians(y, weights, np.stack([starts, cuts]), np.stack([cuts, ends]))
+        so_far = np.append(0, np.cumsum(weights))
+        too_small = np.minimum(so_far[cuts] - so_far[starts], so_far[ends] - so_far[cuts]) < self._rules.min_leaf
+        return np.where(too_small, -np.inf, below[np.cumsum(lengths) - 1].repeat(lengths) - below - above)
+
+
+class RankedRows:
+    """The rows of a task, with every cell ranked among the distinct values of its feature."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray):
+        self._x, self._y, self._ranks = x.ravel(), y, np.empty(x.shape[::-1], np.min_scalar_type(len(x)))
+        distinct = []
+        for column, ranks in zip(x.T, self._ranks):
+            values, ranks[:] = np.unique(column, return_inverse=True)
+            distinct.append(values)
+        self._values, self._n_values = np.concatenate(distinct), np.array(list(map(len, distinct)))
+
+    def grow(self, growth: Growth, rows: np.ndarray, weights: np.ndarray) -> Tree:
+        """Grow a branch to its end on some of the rows, of which there must be at least one."""
+        rater = _ByMedians if isinstance(growth.rules.criterion, AbsoluteError) else _BySums
+        members = _Members(rows, np.zeros(len(rows), np.intp), self._y[rows], weights.astype(float))
+        while n_nodes := growth.n_nodes:
+            values, noise = rater(growth.rules, members).values_and_noise(n_nodes)
+            any_target = np.empty(n_nodes, members.y.dtype)
+            any_target[members.nodes] = members.y
+            is_mixed = np.bincount(members.nodes, members.y != any_target[members.nodes]) > 0
+            sizes = np.bincount(members.nodes, members.weights)
+            for nodes, features in growth.turns(is_mixed & growth.worth_searching(sizes)):
+                own = members.within(nodes, n_nodes)
+                cuts = self._best_cuts(rater(growth.rules, own), own, features, noise[nodes])
+                growth.offer(nodes, *cuts, noise[nodes])
+            splits = np.flatnonzero(growth.is_split)
+            members = members.within(splits, n_nodes)
+            cells = members.rows * len(self._ranks) + growth.feature[splits][members.nodes]
+            goes_right = self._x[cells] > growth.threshold[splits][members.nodes]
+            members = members._replace(nodes=2 * members.nodes + goes_right)
+            growth.close_level(values)
+        return growth.tree()
+
+    def _best_cuts(self, rater, members: _Members, features: np.ndarray, noise: np.ndarray) -> tuple:
+        """The gain, feature and threshold of each node's best cut. Ties go to the earlier candidate."""
+        # Features with few values are taken together, since they need no sort.
+        order = self._n_values[features].argsort(axis=1, kind="stable")
+        turns = np.take_along_axis(features, order, axis=1).T
+        at_once = chunks(len(turns), CELLS_AT_ONCE // len(members.rows))
+        found = zip(*(self._cuts_in(rater, members, np.ascontiguousarray(turns[some]), noise) for some in at_once))
+        gains, thresholds = np.empty((2, *features.shape))
+        for by_candidate, by_turn in zip((gains, thresholds), found):
+            np.put_along_axis(by_candidate, order, np.concatenate(by_turn).reshape(turns.shape).T, axis=1)
+        chosen = first_best(gains.ravel(), np.full(len(features), len(turns)), noise)
+        return gains.take(chosen), features.take(chosen), thresholds.take(chosen)
+
+    def _cuts_in(self, rater, members: _Members, features: np.ndarray, noise: np.ndarray) -> tuple:
+        """The gain and threshold of the best cut for each entry of ``features``, which has a column for each node."""
+        widths = self._n_values[features]
+        ends = np.cumsum(widths)
+        starts = ends.reshape(widths.shape) - widths
+        cells = (features * self._ranks.shape[1]).take(members.nodes, axis=1)
+        cells += members.rows
+        keys = starts.take(members.nodes, axis=1)
+        keys += self._ranks.ravel()[cells]
+        distinct, entries = numbered(keys, int(ends[-1]))
+        lengths = np.diff(distinct.searchsorted(np.append(0, ends)))
+        gains = rater.gains(entries, lengths)
+        cuts = first_best(gains, lengths, np.tile(noise, len(features)))
+        shift = ((np.cumsum(self._n_values) - self._n_values)[features] - starts).ravel()
+        low, high = (self._values.take(distinct.take(at, mode="clip") + shift, mode="clip") for at in (cuts, cuts + 1))
+        return gains[cuts], midpoints(low, high)

@@ -1,46 +1,115 @@
 """Split criteria. Each rates a node by sums over its rows, which lie along the first axis of an array."""
 
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 import numpy as np
 
 TINY = 1e-300
 
 
-class Gini:
+class Criterion:
+    """A split gains the ``purity`` of its two sides, less that of the node."""
+
+    # The share of a node's purity that rounding may add to a gain.
+    rounding: ClassVar[float] = 1e-13
+    # Whether the impurity is a sum of squared distances from the mean.
+    is_quadratic: ClassVar[bool] = False
+
+    def size(self, sums: np.ndarray) -> np.ndarray:
+        raise NotImplementedError
+
+    def purity(self, sums: np.ndarray) -> np.ndarray:
+        raise NotImplementedError
+
+    def gain(self, below: np.ndarray, above: np.ndarray, n_below: np.ndarray, n_above: np.ndarray) -> np.ndarray:
+        return self.purity(below) + self.purity(above) - self.purity(below + above)
+
+    def noise(self, sums: np.ndarray) -> np.ndarray:
+        """The gains that cannot be told from none in nodes with these sums."""
+        return self.rounding * np.abs(self.purity(sums))
+
+    def ceiling(self, before: np.ndarray, inside: np.ndarray, after: np.ndarray, ideal: np.ndarray) -> np.ndarray:
+        """The most that a cut among the rows ``inside`` can gain; ``ideal`` is their purity if each were a leaf.
+
+        No cut beats making them leaves. For a quadratic criterion, their running sum also stays near the straight line
+        between its ends, and the gain is convex in it, so the gain stays near the better one at the two ends.
+        """
+
+        def gain(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+            return np.maximum(self.gain(below, above, self.size(below), self.size(above)), 0)
+
+        def near_end(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+            leverage = sum(1 / np.maximum(self.size(side), 1e-100) for side in (below, above))
+            return (np.sqrt(gain(below, above)) + np.sqrt(self.size(inside) * impurity * leverage) / 2) ** 2
+
+        impurity = np.maximum(ideal - self.purity(inside), 0) + 1e-13 * np.abs(ideal)
+        as_leaves = gain(before, inside) + gain(before + inside, after) + impurity
+        if not self.is_quadratic:
+            return as_leaves
+        return np.minimum(as_leaves, np.maximum(near_end(before, inside + after), near_end(before + inside, after)))
+
+
+class _OfClasses(Criterion):
     """The sums are the weights of the classes."""
 
     def amounts(self, y: np.ndarray, weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray | None]:
         """What each row adds and, if there are more sums than that, the label that chooses among them."""
         return [weights], y
 
-    def row_sums(self, y: np.ndarray, weights: np.ndarray, n_sums: int) -> np.ndarray:
-        """The sums of each single row."""
-        return weights * (y == np.arange(n_sums)[:, None])
-
     def size(self, sums: np.ndarray) -> np.ndarray:
         return sums.sum(axis=0)
 
-    def purity(self, sums: np.ndarray) -> np.ndarray:
-        """A split gains the purity of its two sides, less that of the node."""
-        return (sums**2).sum(axis=0) / np.maximum(self.size(sums), TINY)
-
     def is_mixed(self, sums: np.ndarray) -> np.ndarray:
         return (sums > 0).sum(axis=0) > 1
 
+    def remainder(self, whole: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """The difference of two sums, without what rounding leaves where no row is left."""
+        rest = whole - part
+        return rest * (rest > 1e-12 * whole)
+
     def value(self, sums: np.ndarray) -> np.ndarray:
         """What the nodes predict, one row each."""
         size = self.size(sums)
         return np.where(size > 0, sums / np.maximum(size, TINY), 1 / len(sums)).T
 
 
-class Entropy(Gini):
+def _dot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.einsum("k...,k...->...", first, second)
+
+
+class Gini(_OfClasses):
+    is_quadratic = True
+
     def purity(self, sums: np.ndarray) -> np.ndarray:
-        return (sums * np.log(np.maximum(sums, TINY) / np.maximum(self.size(sums), TINY))).sum(axis=0)
+        return _dot(sums, sums) / np.maximum(self.size(sums), TINY)
+
+    def row_purity(self, y: np.ndarray) -> np.ndarray | float:
+        return 1.0
+
+    def gain(self, below: np.ndarray, above: np.ndarray, n_below: np.ndarray, n_above: np.ndarray) -> np.ndarray:
+        contrast = below * n_above
+        contrast -= above * n_below
+        return _dot(contrast, contrast) / np.maximum(n_below * n_above * (n_below + n_above), 1e-150)
+
+
+class ClassWeights(Gini):
+    """Nodes keep the weights of their classes in place of the shares."""
+
+    def value(self, sums: np.ndarray) -> np.ndarray:
+        return sums.T
+
+
+class Entropy(_OfClasses):
+    def purity(self, sums: np.ndarray) -> np.ndarray:
+        return _dot(sums, np.log(np.maximum(sums, TINY) / np.maximum(self.size(sums), TINY)))
+
+    def row_purity(self, y: np.ndarray) -> np.ndarray | float:
+        return 0.0
 
 
 @dataclass(frozen=True)
-class SquaredError:
+class _OfValues(Criterion):
     """The sums are the rows and their targets above an ``origin``, whose large common part would swamp the gains."""
 
     origin: float = field(default=0.0, kw_only=True)
@@ -48,29 +117,47 @@ class SquaredError:
     def amounts(self, y: np.ndarray, weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray | None]:
         return [weights, weights * (y - self.origin)], None
 
-    def row_sums(self, y: np.ndarray, weights: np.ndarray, n_sums: int) -> np.ndarray:
-        return np.stack(self.amounts(y, weights)[0])
-
     def size(self, sums: np.ndarray) -> np.ndarray:
         return sums[0]
 
-    def purity(self, sums: np.ndarray) -> np.ndarray:
-        return sums[1] ** 2 / np.maximum(sums[0], 1)
-
     def is_mixed(self, sums: np.ndarray) -> np.ndarray:
-        return sums[0] > 1
+        """Whether the nodes may have different targets; sums cannot tell for sure."""
+        return self.size(sums) > 1
+
+    def remainder(self, whole: np.ndarray, part: np.ndarray) -> np.ndarray:
+        rest = whole - part
+        return rest * (rest[0] > 0)
 
     def value(self, sums: np.ndarray) -> np.ndarray:
         return self.origin + (np.maximum(sums[1], 0) / np.maximum(sums[0], 1))[:, None]
 
 
-class Poisson(SquaredError):
+class SquaredError(_OfValues):
+    rounding = 1e-22
+    is_quadratic = True
+
+    def purity(self, sums: np.ndarray) -> np.ndarray:
+        return sums[1] ** 2 / np.maximum(sums[0], 1)
+
+    def row_purity(self, y: np.ndarray) -> np.ndarray | float:
+        return (y - self.origin) ** 2
+
+    def gain(self, below: np.ndarray, above: np.ndarray, n_below: np.ndarray, n_above: np.ndarray) -> np.ndarray:
+        """From the difference of the means, which keeps the digits that a difference of purities would lose."""
+        contrast = below[1] / np.maximum(n_below, 1) - above[1] / np.maximum(n_above, 1)
+        return contrast * contrast * (n_below * n_above / np.maximum(n_below + n_above, 1))
+
+
+class Poisson(_OfValues):
     def purity(self, sums: np.ndarray) -> np.ndarray:
         return sums[1] * np.log(np.maximum(sums[1], TINY) / np.maximum(sums[0], 1))
 
+    def row_purity(self, y: np.ndarray) -> np.ndarray | float:
+        return y * np.log(np.maximum(y, TINY))
+
 
 @dataclass(frozen=True, eq=False)
-class AbsoluteError(SquaredError):
+class AbsoluteError(_OfValues):
     """The sums are the rows, and then their targets, in each bin of the target between the ``edges``.
 
     That gives the deviations from the median exactly but for those within the median's own bin. The medians that
@@ -90,8 +177,8 @@ class AbsoluteError(SquaredError):
         above_median = np.clip((counts.cumsum(axis=0) - self.size(sums) / 2) / np.maximum(counts, 1), 0, 1)
         return (totals * (1 - 2 * above_median)).sum(axis=0)
 
-    def is_mixed(self, sums: np.ndarray) -> np.ndarray:
-        return self.size(sums) > 1
+    def row_purity(self, y: np.ndarray) -> np.ndarray | float:
+        return 0.0
 
     def value(self, sums: np.ndarray) -> np.ndarray:
         return np.full((sums.shape[1], 1), self.origin)
@@ -128,12 +215,14 @@ def deviations_and_medians(y: np.ndarray, weights: np.ndarray, starts: np.ndarra
 
 
 @dataclass(frozen=True)
-class NewtonStep(SquaredError):
+class NewtonStep(_OfValues):
     """The sums are the rows and a loss's first and second derivatives, G and H. A leaf takes a damped Newton step.
 
     Splits maximise G^2 / (H + l2) if ``second_order``, and otherwise fit the gradient by squared error.
     """
 
+    rounding = 1e-12
+
     rate: float
     l2: float
     second_order: bool
@@ -142,14 +231,12 @@ class NewtonStep(SquaredError):
         return np.maximum(sums[2] + self.l2, 1e-3)
 
     def purity(self, sums: np.ndarray) -> np.ndarray:
-        return sums[1] ** 2 / self._curvature(sums) if self.second_order else super().purity(sums)
+        return sums[1] ** 2 / (self._curvature(sums) if self.second_order else np.maximum(sums[0], 1))
 
     def value(self, sums: np.ndarray) -> np.ndarray:
         return (-self.rate * sums[1] / self._curvature(sums))[:, None]
 
 
-Criterion = Gini | SquaredError
-
 CLASS_CRITERIA = {"gini": Gini(), "entropy": Entropy(), "log_loss": Entropy()}
 # Friedman's improvement score ranks the splits of a node exactly as the squared error does.
 VALUE_CRITERIA = ("squared_error", "friedman_mse", "absolute_error", "poisson")

@@ -1,35 +1,40 @@
 """Single decision trees and random forests, for classes and for values."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from functools import partial
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate, batched
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.cluster import parallelism
 from fitloom.errors import InputError, require_choice
-from fitloom.functions.arrays import chunks, matrix_function, vector_of
-from fitloom.functions.randomness import bootstrap_counts
+from fitloom.functions.arrays import matrix_function, vector_of
+from fitloom.functions.expressions import any_of
 from fitloom.models.base import Learner, Predictor, Sample, TrainingSet
-from fitloom.models.blocks import Block, Blocks
-from fitloom.models.trees import criteria
-from fitloom.models.trees.branches import Crowns
-from fitloom.models.trees.growth import Amounts, Rules, Sapling, Shape, grow
+from fitloom.models.trees import criteria, groves
+from fitloom.models.trees.groves import Crown, grow_trees
+from fitloom.models.trees.growth import Rules
 from fitloom.models.trees.spread import SpreadForest
-from fitloom.models.trees.tree import MAX_BINS, Bins, Tree
+from fitloom.models.trees.thresholds import Seedling
+from fitloom.models.trees.tree import MAX_BINS, Bins, Shape, Tree
 
-# The branches of one fit are collected up to this size; larger ones stay in their table.
+# The branches of one learner's forests are collected up to this size; larger ones stay in their table.
 MAX_COLLECTED_BRANCH_BYTES = 32 * 2**20
 
 
 @dataclass(eq=False)
 class ForestModel(Predictor):
-    """The mean of one or more trees' class shares or values."""
+    """The mean of one or more trees' class shares or values.
+
+    ``importances`` are the features' shares of the total decrease in impurity.
+    """
 
     trees: list[Tree]
+    importances: np.ndarray
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         x = np.ascontiguousarray(x)
@@ -40,46 +45,44 @@ class ForestModel(Predictor):
         """The number of the first tree's leaf that holds each row."""
         return matrix_function(self.trees[0].leaves, vector_of(df, self.features), "bigint")
 
-    @property
-    def importances(self) -> np.ndarray:
-        """Each feature's share of the total decrease in impurity."""
-        gains = sum(np.bincount(tree.feature, tree.gain, len(self.features)) for tree in self.trees)
-        return gains / (gains.sum() or 1.0)
-
 
 Forest = ForestModel | SpreadForest
 
 
-def _row_counts(block: Block, tag: tuple[Sample, int | None]) -> np.ndarray:
-    sample, bootstrap = tag
-    counts = sample.weights(block)
-    return counts if bootstrap is None else counts * bootstrap_counts(block.bits, bootstrap)
-
+def whole_trees(crowns: Sequence[Crown], branches: DataFrame | None, wanted: Sequence[range]) -> dict[int, Tree]:
+    """Collect the branches of the trees with the wanted numbers, whose size the caller has checked."""
+    by_tree = defaultdict(dict)
+    if branches is not None and wanted:
+        chosen = branches.where(any_of(F.col("tree").between(numbers[0], numbers[-1]) for numbers in wanted))
+        for row in chosen.select("tree", "node", "nodes").toArrow().to_pylist():
+            by_tree[row["tree"]][row["node"]] = Tree.from_bytes(row["nodes"])
+    return {number: crowns[number].tree.grafted(by_tree[number]) for numbers in wanted for number in numbers}
 
-def _amounts(criterion: criteria.Criterion, block: Block, tag: tuple[Sample, int | None]) -> Amounts:
-    counts = _row_counts(block, tag)
-    return Amounts(np.flatnonzero(counts > 0), *criterion.amounts(block.y, counts))
 
-
-def grow_crowns(blocks: Blocks, saplings: Sequence[Sapling]) -> list[Sapling]:
-    return grow(blocks, saplings, partial(_amounts, saplings[0].rules.criterion))
-
-
-def _grafted(crowns: Sequence[Tree], branches: DataFrame) -> list[Tree]:
-    by_tree = [{} for _ in crowns]
-    for row in branches.toArrow().to_pylist():
-        by_tree[row["tree"]][row["node"]] = Tree.from_bytes(row["nodes"], crowns[0].value.shape[1], row["depth"])
-    return [crown.grafted(own) for crown, own in zip(crowns, by_tree)]
+def _sizes_and_gains(data: TrainingSet, crowns: Sequence[Crown], branches: DataFrame | None) -> tuple:
+    """For each tree, the bytes of its branches, and what all its splits gained by feature."""
+    n_bytes = np.zeros(len(crowns), np.int64)
+    gains = np.array([np.bincount(crown.tree.feature, crown.tree.gain, data.width) for crown in crowns])
+    if branches is not None:
+        by_feature = F.array(*(F.sum(F.col("gains")[slot]) for slot in range(data.width)))
+        for number, size, own in branches.groupBy("tree").agg(F.sum("n_bytes"), by_feature).collect():
+            n_bytes[number] = size
+            gains[number] += own
+    return n_bytes, gains
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
     """Trees that each grow on their own bootstrap resample, by default until no leaf can be split.
 
-    By default a split chooses among a random square root of the features for classes, and among all for values.
-    The root and nodes of more than ``branch_rows`` rows split at the edges of ``n_bins`` bins, and smaller nodes at
-    any threshold. With ``max_leaves`` a tree grows best split first, and at bin edges throughout. The criterion
-    ``absolute_error`` rates splits at bin edges by ``n_target_bins`` bins of the target, and predicts exact medians.
+    By default a split chooses among a random square root of the features for classes, and among all for values. Every
+    midpoint between two values of a node is a candidate threshold. With ``max_leaves`` a tree grows best split first.
+
+    Nodes of up to ``branch_rows`` rows are finished inside tasks, and the search in larger ones begins with ``n_bins``
+    ranges. Neither changes the trees, with two exceptions. For ``absolute_error``, larger nodes are split only between
+    255 bins, as rated by ``n_target_bins`` bins of the target; leaves always predict exact medians. And with
+    ``trees_per_crown`` above 1, so many trees share the splits of all larger nodes (Gieseke and Igel, 2018): a row is
+    then shuffled at most once for each crown, however large the table.
     """
 
     n_trees: int = 100
@@ -90,15 +93,18 @@ class RandomForest(Learner):
     min_split: int = 2
     max_features: int | None = None
     bootstrap: bool = True
-    n_bins: int = MAX_BINS
+    n_bins: int = 64
     n_target_bins: int = 64
-    branch_rows: int = 2**16
+    branch_rows: int = 2**17
+    trees_per_crown: int = 1
     seed: int = 0
 
     def __post_init__(self):
         limits = (self.n_trees, self.max_depth, self.max_leaves, self.min_leaf, self.min_split, self.max_features)
-        if any(limit is not None and limit < 1 for limit in (*limits, self.branch_rows)):
+        if any(limit is not None and limit < 1 for limit in (*limits, self.branch_rows, self.trees_per_crown)):
             raise InputError("Tree counts and limits must be at least 1")
+        if self.max_leaves and self.trees_per_crown > 1:
+            raise InputError("Trees with a limit on their leaves cannot share crowns")
 
     @property
     def shape(self) -> Shape:
@@ -117,70 +123,57 @@ class RandomForest(Learner):
             raise InputError("The Poisson criterion needs a target that is not negative")
         return criteria.Poisson() if name == "poisson" else criteria.SquaredError(origin=data.lowest_target), 2
 
-    def rules(self, data: TrainingSet, bins: Bins, shapes: Sequence[Shape]) -> Rules:
+    def rules(self, data: TrainingSet, shapes: Sequence[Shape]) -> Rules:
         subsets_features = data.classes is not None and self.bootstrap
         return Rules(
             *self._criterion(data),
             n_features=data.width,
-            n_bins=bins.count,
             shapes=tuple(shapes),
             min_leaf=self.min_leaf,
             min_split=self.min_split,
             max_features=self.max_features or (math.isqrt(data.width) if subsets_features else None),
-            branch_rows=0 if self.max_leaves else self.branch_rows,
+            needs_gain=self.max_leaves is not None,
         )
 
-    def saplings(self, rules: Rules, sample: Sample) -> list[Sapling]:
-        seeds = [(self.seed + 1) * 2**32 + number for number in range(self.n_trees)]
-        return [Sapling(rules, (sample, seed if self.bootstrap else None), seed) for seed in seeds]
+    def seedlings(self, data: TrainingSet, rules: Rules, sample: Sample, n_growing: int) -> list[Seedling]:
+        """One for each tree. ``n_growing`` trees grow at the same time, and no bud is more than a core's share of them."""
+        bud_rows = min(self.branch_rows, groves.MAX_GROVE_CELLS // max(data.width + 2, rules.n_sums))
+        if self.trees_per_crown == 1 and self.criterion != "absolute_error":
+            bud_rows = min(bud_rows, math.ceil(data.n_rows * n_growing / parallelism(data.spark)))
+        n_bins = MAX_BINS if self.criterion == "absolute_error" else self.n_bins
+        seeds = ((self.seed + 1) * 2**32 + number for number in range(self.n_trees))
+        return [Seedling(rules, sample, seed, self.bootstrap, bud_rows, n_bins) for seed in seeds]
 
     def fit_many(self, data: TrainingSet, samples: Sequence[Sample]) -> list[Forest]:
-        bins = Bins.learn(data, self.n_bins)
-        with self._blocks(data, bins, len(samples)) as (binned, raw):
-            return self._fit_blocks(data, bins, binned, raw, samples)
-
-    @contextmanager
-    def refits(self, data: TrainingSet) -> Iterator[Callable[[list[int]], Forest]]:
-        """A function that fits on the features at some positions; the rows are binned and cached only once."""
-        bins = Bins.learn(data, self.n_bins)
-
-        def refit(positions: list[int]) -> Forest:
-            def narrowed(block: Block) -> Block:
-                return replace(block, x=block.x.take(positions, axis=1))
-
-            own_bins = Bins([bins.edges[position] for position in positions])
-            with binned.map(narrowed) as own_binned, raw.map(narrowed) as own_raw:
-                return self._fit_blocks(data.with_features(positions), own_bins, own_binned, own_raw, [Sample()])[0]
-
-        with self._blocks(data, bins, 1) as (binned, raw):
-            yield refit
-
-    @contextmanager
-    def _blocks(self, data: TrainingSet, bins: Bins, n_samples: int) -> Iterator[tuple[Blocks, Blocks]]:
-        """The rows as bin codes and as raw values. The latter are read only if branches or medians need them."""
-        n_models = self.n_trees * n_samples
-        with data.blocks(n_models, recode=bins.codes) as binned, data.blocks(n_models) as raw:
-            yield binned, raw
-
-    def _fit_blocks(
-        self, data: TrainingSet, bins: Bins, binned: Blocks, raw: Blocks, samples: Sequence[Sample]
-    ) -> list[Forest]:
-        rules = self.rules(data, bins, [self.shape])
-        saplings = grow_crowns(binned, [sapling for sample in samples for sapling in self.saplings(rules, sample)])
-        trees, tags = [bins.restore(sapling.tree(self.shape)) for sapling in saplings], [s.tag for s in saplings]
-        crowns = Crowns(trees, saplings, lambda block, number: _row_counts(block, tags[number]))
-        forests = list(chunks(len(trees), self.n_trees))
-        if isinstance(rules.criterion, criteria.AbsoluteError):
-            for number, node, median in crowns.leaf_medians(raw).collect():
-                trees[number].value[node] = median
-        if any(sapling.is_bud.any() for sapling in saplings):
-            branches = crowns.grow_branches(raw)
-            if (branches.agg(F.sum(F.length("nodes"))).first()[0] or 0) > MAX_COLLECTED_BRANCH_BYTES:
-                numbered = [branches.withColumn("tree", F.col("tree") - own.start) for own in forests]
-                tables = (table.where(F.col("tree").between(0, self.n_trees - 1)) for table in numbered)
-                return [SpreadForest(data.features, data.classes, trees[own], t) for own, t in zip(forests, tables)]
-            trees = _grafted(trees, branches)
-        return [ForestModel(data.features, data.classes, trees[own]) for own in forests]
+        return self.fit_team([self], data, samples)[0]
+
+    @staticmethod
+    def fit_team(learners: Sequence["RandomForest"], data: TrainingSet, samples: Sequence[Sample]) -> list[list[Forest]]:
+        """All trees of all forests share their passes and their groves."""
+        seedlings, leaders = [], []
+        sizes = [learner.n_trees for learner in learners for _ in samples]
+        for learner in learners:
+            rules = learner.rules(data, [learner.shape])
+            for sample in samples:
+                seedlings += (own := learner.seedlings(data, rules, sample, sum(sizes)))
+                leaders += [own[number - number % learner.trees_per_crown] for number in range(len(own))]
+        crowns, branches = grow_trees(data, seedlings, leaders)
+        n_bytes, gains = _sizes_and_gains(data, crowns, branches)
+
+        by_learner = list(batched((range(end - n, end) for n, end in zip(sizes, accumulate(sizes))), len(samples)))
+        spans = (range(forests[0].start, forests[-1].stop) for forests in by_learner)
+        trees = whole_trees(crowns, branches, [own for own in spans if n_bytes[own].sum() <= MAX_COLLECTED_BRANCH_BYTES])
+
+        def model(numbers: range) -> Forest:
+            importances = gains[numbers].sum(axis=0) / (gains[numbers].sum() or 1.0)
+            if numbers[0] in trees:
+                return ForestModel(data.features, data.classes, [trees[number] for number in numbers], importances)
+            table = branches.withColumn("tree", F.col("tree") - numbers[0])
+            table = table.where(F.col("tree").between(0, len(numbers) - 1)).drop("n_bytes", "gains")
+            own_crowns = [crowns[number] for number in numbers]
+            return SpreadForest(data.features, data.classes, own_crowns, table, importances, data.n_rows)
+
+        return [list(map(model, forests)) for forests in by_learner]
 
 
 @dataclass(frozen=True)

@@ -1,316 +1,200 @@
-"""Growing many trees at once, one level per Spark pass.
+"""Growing a tree a level at a time, whoever finds its splits.
 
-Growing the best split first would take a pass per leaf. Instead, a pass examines every node that could still
-be among the best, and the best-first order is read off afterwards: the same tree, in one pass per level.
+Growing the best split first would take a search per leaf. Instead, a level examines every node that could still be
+among the best, and the best-first order is read off afterwards: the same tree, in one search per level.
 """
 
-import heapq
-import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 
 from fitloom.functions.randomness import scramble
-from fitloom.models.blocks import Block, Blocks
-from fitloom.models.trees.criteria import TINY, Criterion, Gini
-from fitloom.models.trees.tree import MAX_BINS, Routes, Tree
+from fitloom.models.trees.criteria import Criterion
+from fitloom.models.trees.tree import TIE, UNLIMITED, Routes, Shape, Tree, first_children
 
-MAX_TREE_HISTOGRAM_BYTES = 32 * 2**20
-MAX_TASK_HISTOGRAM_BYTES = 256 * 2**20
+MAX_REQUEST_BYTES = 32 * 2**20
 LEVELS_BETWEEN_THINNING = 3
-UNLIMITED = 2**31 - 1
 
 
-class Shape(NamedTuple):
-    max_depth: int
-    max_leaves: int
+class Amounts(NamedTuple):
+    """What some rows add to a criterion's sums: each of ``values`` to one sum, or to the one at the row's label."""
 
-    @classmethod
-    def of(cls, max_depth: int | None, max_leaves: int | None) -> "Shape":
-        return cls(max_depth or UNLIMITED, max_leaves or UNLIMITED)
+    values: Sequence[np.ndarray]
+    labels: np.ndarray | None = None
 
+    def take(self, rows: np.ndarray) -> "Amounts":
+        return Amounts([values[rows] for values in self.values], None if self.labels is None else self.labels[rows])
 
-def child_luck(luck: np.ndarray) -> np.ndarray:
-    """The random bits of the two children of each node. They follow from the seed and a node's path alone."""
-    return scramble(luck[:, None] + np.array([1, 0], np.uint64)).ravel()
+    def sums_by(self, groups: np.ndarray, n_groups: int, n_sums: int) -> np.ndarray:
+        """Sums by kind and group. ``groups`` has one for each row, or several lines of them."""
+        cells = (groups if self.labels is None else groups + self.labels * n_groups).ravel()
+        weights = (np.broadcast_to(values, groups.shape).ravel() for values in self.values)
+        sums = [np.bincount(cells, own, n_sums // len(self.values) * n_groups) for own in weights]
+        return (np.concatenate(sums) if sums[1:] else sums[0]).reshape(n_sums, n_groups).astype(float, copy=False)
 
 
 @dataclass(frozen=True)
 class Rules:
     """How to grow a tree. It grows far enough to be cut back to any of the ``shapes``.
 
-    Each split chooses among ``max_features`` random features, and among more if none of those can split the node.
-    ``n_sums`` is how many sums the criterion takes. Nodes of up to ``branch_rows`` rows are left to ``branches``.
+    Each split chooses among ``max_features`` random features, and among as many more while none can split the node.
+    ``n_sums`` is how many sums the criterion takes. Unless the tree ``needs_gain``, a node with different targets is
+    split even where only the next split gains.
     """
 
     criterion: Criterion
     n_sums: int
     n_features: int
-    n_bins: int
     shapes: tuple[Shape, ...]
     min_leaf: float = 1
     min_split: float = 2
     max_features: int | None = None
-    branch_rows: int = 0
+    needs_gain: bool = True
 
     @property
     def n_candidates(self) -> int:
         return min(self.max_features or self.n_features, self.n_features)
 
     @property
-    def node_bytes(self) -> int:
-        return 8 * self.n_sums * self.n_candidates * self.n_bins
+    def max_leaves(self) -> int:
+        return max(shape.max_leaves for shape in self.shapes)
 
-    def feature_order(self, luck: np.ndarray) -> np.ndarray:
-        """For each node, all features in the order in which it tries them."""
-        if self.n_candidates == self.n_features:
-            return np.tile(np.arange(self.n_features), (len(luck), 1))
-        return scramble(luck[:, None] ^ scramble(np.arange(self.n_features, dtype=np.uint64))).argsort(axis=1)
+    def gains(self, below: np.ndarray, above: np.ndarray) -> np.ndarray:
+        """What splits with these sums on their two sides gain; minus infinity where a side is too small."""
+        sizes = self.criterion.size(below), self.criterion.size(above)
+        return np.where(np.minimum(*sizes) < self.min_leaf, -np.inf, self.criterion.gain(below, above, *sizes))
 
-    def purity_after(self, below: np.ndarray, above: np.ndarray) -> np.ndarray:
-        """The purity of splits with these sums on their two sides; minus infinity where a side is too small."""
-        purity = self.criterion.purity(below) + self.criterion.purity(above)
-        purity[np.minimum(self.criterion.size(below), self.criterion.size(above)) < self.min_leaf] = -np.inf
-        return purity
 
+def tie_bar(best: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """The least gain that counts as equal to the best."""
+    return best * (1 - TIE * np.sign(best)) - noise
 
-class Amounts(NamedTuple):
-    """What a block's rows add to a tree's sums: each of ``values``, or the only one at the row's ``labels``.
 
-    Only the ``rows`` take part; the arrays cover the whole block.
-    """
+def first_best(gains: np.ndarray, lengths: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """For consecutive runs of gains, none of them empty, the place of the first in each that equals its best."""
+    starts = np.cumsum(lengths) - lengths
+    good = np.flatnonzero(gains >= tie_bar(np.maximum.reduceat(gains, starts), noise).repeat(lengths))
+    return good[good.searchsorted(starts)]
 
-    rows: np.ndarray
-    values: Sequence[np.ndarray]
-    labels: np.ndarray | None = None
 
+def sides(sums: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For consecutive runs of sums, none of them empty, the total of each run up to each entry and after it."""
+    starts = np.cumsum(lengths) - lengths
+    totals, below = np.add.reduceat(sums, starts, axis=1), sums.copy()
+    below[:, starts[1:]] -= totals[:, :-1]
+    np.cumsum(below, axis=1, out=below)
+    # What rounding leaves over from a large run would swamp a small one.
+    left_over = below[:, starts] - sums[:, starts]
+    if left_over.any():
+        below -= left_over.repeat(lengths, axis=1)
+    above = totals.repeat(lengths, axis=1)
+    above -= below
+    return below, above
 
-def histogram_of(rules: Rules, amounts: Amounts, codes: np.ndarray, places: np.ndarray, n_nodes: int) -> np.ndarray:
-    """Sums by kind of sum, candidate feature, node and bin.
 
-    ``codes`` holds the candidates' bins, and ``places`` the node, for each row that takes part.
-    """
-    n_cells = n_nodes * rules.n_bins
-    starts = places * rules.n_bins
-    if amounts.labels is not None:
-        starts += amounts.labels[amounts.rows] * n_cells
-    weights = [values[amounts.rows].astype(float, copy=False) for values in amounts.values]
-    sums = np.empty((rules.n_candidates, len(weights), rules.n_sums // len(weights) * n_cells))
-    for column, column_sums in zip(codes.T, sums):
-        cells = starts + column
-        for values, target in zip(weights, column_sums):
-            target[:] = np.bincount(cells, values, len(target))
-    return sums.reshape(rules.n_candidates, rules.n_sums, n_nodes, rules.n_bins).swapaxes(0, 1)
-
-
-class Sapling(Routes):
-    """A growing tree over bin codes. ``frontier`` holds the nodes whose histograms the next pass has to sum.
-
-    A node is open until it has been examined, and stuck if no bin edge can split it. Its ``luck`` picks its
-    candidate features. The ``tag`` tells the caller which rows and targets the tree is for.
+class Frontier(NamedTuple):
+    """The way to some nodes of one level. ``places`` numbers those, and is -1 on the way there and -2 off it."""
+
+    routes: Routes
+    depth: int
+    places: np.ndarray
+
+    def reach(self, x: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the rows that get to one of the nodes, and that node's place."""
+        nodes = np.zeros(len(rows), np.intp)
+        for done in range(0, self.depth, LEVELS_BETWEEN_THINNING):
+            nodes = self.routes.descend(x, rows, nodes, min(LEVELS_BETWEEN_THINNING, self.depth - done))
+            kept = np.flatnonzero(self.places[nodes] >= -1)
+            rows, nodes = rows[kept], nodes[kept]
+        return rows, self.places[nodes]
+
+
+def root_luck(seed: int) -> np.uint64:
+    return scramble(np.array([seed % 2**64], np.uint64))[0]
+
+
+class Growth:
+    """A growing tree, or a branch that begins at some ``depth``. Nodes are numbered within the open level.
+
+    A node's ``luck`` picks its candidate features, and follows from the root's and the node's path alone. A leaf has
+    the threshold ``never``, which no value exceeds.
     """
 
-    def __init__(self, rules: Rules, tag: Any, seed: int = 0):
-        super().__init__(np.zeros(1, np.int32), np.full(1, MAX_BINS, np.uint8), np.zeros(1, np.int32))
-        self.rules, self.tag = rules, tag
-        self.parent = np.zeros(1, np.int32)
-        self.depth = np.zeros(1, np.int32)
-        self.gain = np.zeros(1)
-        self.is_open = np.ones(1, bool)
-        self.n_failed = np.zeros(1, np.int32)
-        self.luck = scramble(np.array([seed % 2**64], np.uint64))
-        self.sums = np.zeros((rules.n_sums, 1))
-        self.frontier = np.zeros(1, np.intp)
+    def __init__(self, rules: Rules, luck: np.uint64 = np.uint64(0), depth: int = 0, never: np.generic = np.inf):
+        self.rules, self.depth, self._never = rules, depth, never
+        self._levels = []
+        self._open(np.array([luck], np.uint64))
 
-    @property
-    def is_stuck(self) -> np.ndarray:
-        return self.n_failed >= self.rules.n_features
+    def _open(self, luck: np.ndarray) -> None:
+        self.luck, self.n_nodes = luck, len(luck)
+        self.feature = np.zeros(self.n_nodes, np.int32)
+        self.threshold = np.full(self.n_nodes, self._never)
+        self.gain = np.full(self.n_nodes, -np.inf)
+        self.is_split = np.zeros(self.n_nodes, bool)
 
-    @property
-    def is_bud(self) -> np.ndarray:
-        """Which leaves go on as branches."""
+    def worth_searching(self, sizes: np.ndarray) -> np.ndarray:
+        """Which nodes are large enough to split, and could be split within some shape."""
         rules = self.rules
-        is_small = rules.criterion.size(self.sums) <= rules.branch_rows
-        return self.is_leaf & (is_small | self.is_stuck & rules.criterion.is_mixed(self.sums)) & (rules.branch_rows > 0)
-
-    def reach_frontier(self, codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that end in a frontier node, and that node's place in the frontier."""
-        n_levels = int(self.depth[self.frontier].max())
-        leads_there = np.zeros(len(self.left), bool)
-        ancestors = self.frontier
-        for _ in range(n_levels + 1):
-            leads_there[ancestors] = True
-            ancestors = self.parent[ancestors]
-        nodes = np.zeros(len(rows), np.intp)
-        for done in range(0, n_levels, LEVELS_BETWEEN_THINNING):
-            nodes = self.descend(codes, rows, nodes, min(LEVELS_BETWEEN_THINNING, n_levels - done))
-            kept = np.flatnonzero(leads_there[nodes])
-            if len(kept) < len(rows):
-                rows, nodes = rows[kept], nodes[kept]
-        places = np.zeros(len(self.left), np.intp)
-        places[self.frontier] = np.arange(len(self.frontier))
-        return rows, places[nodes]
-
-    def _candidates(self) -> np.ndarray:
-        """For each frontier node, the ascending features that it may split on."""
-        turns = (self.n_failed[self.frontier, None] + np.arange(self.rules.n_candidates)) % self.rules.n_features
-        return np.sort(np.take_along_axis(self.rules.feature_order(self.luck[self.frontier]), turns, axis=1), axis=1)
-
-    def histogram(self, codes: np.ndarray, amounts: Amounts) -> np.ndarray:
-        """One block's sums for the frontier."""
-        rows, places = self.reach_frontier(codes, amounts.rows)
-        if self.rules.n_candidates == self.rules.n_features:
-            own_codes = codes.take(rows, axis=0)
-        else:
-            cells, row_starts = codes.ravel(), rows * codes.shape[1]
-            own_codes = np.array([cells[row_starts + features[places]] for features in self._candidates().T]).T
-        return histogram_of(self.rules, amounts._replace(rows=rows), own_codes, places, len(self.frontier))
-
-    def split(self, histogram: np.ndarray, candidates: np.ndarray | None = None) -> None:
-        """Split the frontier by the histogram of all rows over its candidate features, and choose the next one."""
-        candidates = self._candidates() if candidates is None else candidates
-        criterion, nodes = self.rules.criterion, self.frontier
-        below = histogram.cumsum(axis=-1)
-        above = below[..., -1:] - below
-        purity = self.rules.purity_after(below, above)
-
-        places = np.arange(len(nodes))
-        choices = purity.max(axis=-1).argmax(axis=0)
-        below = below[:, choices, places]
-        above = above[:, choices, places]
-        purity = purity[choices, places]
-        cuts = purity.argmax(axis=-1)
-        sides = np.stack([below[:, places, cuts], above[:, places, cuts]], axis=-1)
-        totals = below[..., -1]
-        gains = purity.max(axis=-1) - criterion.purity(totals)
-        # Where empty bins follow the cut, it moves to their middle.
-        cuts += ((criterion.size(below) == criterion.size(sides[..., 0])[:, None]).sum(axis=1) - 1) // 2
-
-        self.sums[:, nodes] = totals
-        failed = gains == -np.inf
-        is_useful = gains > 1e-12 * np.abs(criterion.purity(totals))
-        if self.rules.branch_rows and isinstance(criterion, Gini):
-            # Without a limit on leaves, mixed classes are split even where only the next split gains.
-            is_useful = ~failed & criterion.is_mixed(totals)
-        splits = is_useful & (criterion.size(totals) >= self.rules.min_split)
-        self.feature[nodes[splits]] = candidates[places, choices][splits]
-        self.threshold[nodes[splits]] = cuts[splits]
-        self.gain[nodes[splits]] = np.maximum(gains[splits], TINY)
-        self.n_failed[nodes[failed]] += self.rules.n_candidates
-        self.is_open[nodes] = failed & ~self.is_stuck[nodes]
-        self._add_children(nodes[splits], sides[:, splits].reshape(self.rules.n_sums, -1))
-        self.frontier = self._next_frontier()
-
-    def _add_children(self, nodes: np.ndarray, sums: np.ndarray) -> None:
-        rules, parents = self.rules, nodes.repeat(2)
-        children = len(self.left) + np.arange(len(parents))
-        self.left[nodes] = children[::2]
-        sizes = rules.criterion.size(sums)
-        is_large = (sizes >= max(rules.min_split, 2 * rules.min_leaf)) & (sizes > rules.branch_rows)
-
-        def extended(known: np.ndarray, new) -> np.ndarray:
-            return np.concatenate([known, np.full(len(children), new, known.dtype)])
-
-        self.feature = extended(self.feature, 0)
-        self.threshold = extended(self.threshold, MAX_BINS)
-        self.left = extended(self.left, children)
-        self.parent = extended(self.parent, parents)
-        self.depth = extended(self.depth, self.depth[parents] + 1)
-        self.gain = extended(self.gain, 0.0)
-        self.is_open = extended(self.is_open, is_large & rules.criterion.is_mixed(sums))
-        self.n_failed = extended(self.n_failed, 0)
-        self.luck = extended(self.luck, child_luck(self.luck[nodes]))
-        self.sums = np.hstack([self.sums, sums])
-
-    def _next_frontier(self) -> np.ndarray:
-        """The open children of splits that, for some shape, are chosen with a leaf still to spare."""
-        is_wanted = np.zeros(len(self.left), bool)
-        max_leaves = max(shape.max_leaves for shape in self.rules.shapes)
-        for max_depth in {self.effective(shape).max_depth for shape in self.rules.shapes}:
-            splits = self.best_splits(Shape(max_depth, max_leaves - 1))
-            first = self.left[splits[self.depth[splits] + 1 < max_depth]]
-            is_wanted[first] = is_wanted[first + 1] = True
-        return np.flatnonzero(is_wanted & self.is_open)[: max(MAX_TREE_HISTOGRAM_BYTES // self.rules.node_bytes, 1)]
-
-    def effective(self, shape: Shape) -> Shape:
-        """The shape with all depth limits that the tree has not come near made equal."""
-        return Shape(min(shape.max_depth, int(self.depth.max()) + 1), shape.max_leaves)
-
-    def best_splits(self, shape: Shape) -> np.ndarray:
-        """The known splits that growing the best one first would make within the shape."""
-        allowed = np.where(self.depth < shape.max_depth, self.gain, 0.0)
-        if np.count_nonzero(allowed) < shape.max_leaves:
-            return np.flatnonzero(allowed)
-        gains, left = allowed.tolist(), self.left.tolist()
-        queue, chosen = [(-gains[0], 0)], []
-        while len(chosen) < shape.max_leaves - 1:
-            _, node = heapq.heappop(queue)
-            chosen.append(node)
-            for child in (left[node], left[node] + 1):
-                if gains[child]:
-                    heapq.heappush(queue, (-gains[child], child))
-        return np.array(chosen, np.intp)
-
-    def stops(self, shape: Shape) -> np.ndarray:
-        """For each node, the leaf that its rows end in when the tree is cut back to ``shape``."""
-        is_split = np.zeros(len(self.left), bool)
-        is_split[self.best_splits(shape)] = True
-        stops = np.where(is_split[self.parent], np.arange(len(self.left)), self.parent)
-        for _ in range(int(self.depth.max()).bit_length()):
-            stops = stops[stops]
-        return stops
-
-    def tree(self, shape: Shape) -> Tree:
-        """The tree of that shape, over bin codes."""
-        splits = self.best_splits(shape)
-        kept = np.sort(np.concatenate([[0], self.left[splits], self.left[splits] + 1]))
-        is_split = np.isin(kept, splits)
-        return Tree(
-            feature=self.feature[kept],
-            threshold=np.where(is_split, self.threshold[kept], MAX_BINS).astype(np.uint8),
-            left=np.where(is_split, kept.searchsorted(self.left[kept]), np.arange(len(kept))).astype(np.int32),
-            value=self.rules.criterion.value(self.sums[:, kept]),
-            gain=self.gain[kept] * is_split,
-            depth=int(self.depth[kept].max()),
-        )
-
-
-class _Parcel(NamedTuple):
-    """A sapling between passes. It stays pickled, since thousands travel but each task opens only its own."""
-
-    histogram_bytes: int
-    content: bytes
-
-    @classmethod
-    def of(cls, sapling: Sapling) -> "_Parcel":
-        return cls(len(sapling.frontier) * sapling.rules.node_bytes, pickle.dumps(sapling, pickle.HIGHEST_PROTOCOL))
-
-    def open(self) -> Sapling:
-        return pickle.loads(self.content)
-
-    def split(self, histogram: np.ndarray) -> "_Parcel":
-        sapling = self.open()
-        sapling.split(histogram)
-        return _Parcel.of(sapling)
-
-
-def grow(blocks: Blocks, saplings: Sequence[Sapling], amounts_of: Callable[[Block, Any], Amounts]) -> list[Sapling]:
-    """Grow the saplings to their end on blocks of bin codes; ``amounts_of(block, tag)`` gives each one's rows."""
-
-    def histogram(block: Block, parcel: _Parcel) -> np.ndarray:
-        sapling = parcel.open()
-        return sapling.histogram(block.x, amounts_of(block, sapling.tag))
-
-    parcels = [_Parcel.of(sapling) for sapling in saplings]
-    while True:
-        sizes = np.array([parcel.histogram_bytes for parcel in parcels])
-        turn = np.flatnonzero((sizes > 0) & (sizes.cumsum() - sizes < MAX_TASK_HISTOGRAM_BYTES * blocks.n_lanes))
-        if not len(turn):
-            return [parcel.open() for parcel in parcels]
-        grown = blocks.total_each(
-            [parcels[number] for number in turn], histogram, _Parcel.split, int(sizes[turn].sum())
-        )
-        for number, parcel in zip(turn, grown):
-            parcels[number] = parcel
+        is_shallow = any(self.depth < shape.max_depth for shape in rules.shapes)
+        is_worth = (sizes >= max(rules.min_split, 2 * rules.min_leaf)) & is_shallow
+        if self._levels and rules.max_leaves < UNLIMITED and is_worth.any():
+            so_far = self._so_far()
+            with_a_leaf_to_spare = so_far.best_splits(Shape(UNLIMITED, rules.max_leaves - 1))
+            is_worth &= np.isin(so_far.parents[-self.n_nodes :], with_a_leaf_to_spare)
+        return is_worth
+
+    def turns(self, searched: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The searched nodes with their candidate features, and then with further ones those that got no ``offer``."""
+        nodes, rules = np.flatnonzero(searched), self.rules
+        order = np.broadcast_to(np.arange(rules.n_features), (len(nodes), rules.n_features))
+        if rules.n_candidates < rules.n_features:
+            order = scramble(self.luck[nodes, None] ^ scramble(order[:1].astype(np.uint64))).argsort(axis=1)
+        while len(nodes) and order.shape[1]:
+            yield nodes, order[:, : rules.n_candidates]
+            failed = self.gain[nodes] == -np.inf
+            nodes, order = nodes[failed], order[failed, rules.n_candidates :]
+
+    def offer(self, nodes: np.ndarray, gain: np.ndarray, feature, threshold, noise: np.ndarray) -> None:
+        """The best split that was found for each of some nodes. Gains up to ``noise`` may be mere rounding."""
+        self.gain[nodes] = gain
+        taken = gain > (noise if self.rules.needs_gain else -np.inf)
+        self.is_split[nodes[taken]] = True
+        self.feature[nodes[taken]], self.threshold[nodes[taken]] = feature[taken], threshold[taken]
+
+    def close_level(self, values: np.ndarray) -> None:
+        """Give the nodes their values, and open the level of their children."""
+        gain = np.where(self.is_split, np.maximum(self.gain, 0), 0)
+        self._levels.append((self.feature, self.threshold, self.is_split, values, gain))
+        self.depth += 1
+        self._open(scramble(self.luck[self.is_split, None] + np.array([1, 0], np.uint64)).ravel())
+
+    def _so_far(self) -> Tree:
+        """The closed levels, and the open one as leaves."""
+        n_nodes, n_outputs = self.n_nodes, self._levels[0][3].shape[1] if self._levels else 0
+        routes = np.zeros(n_nodes, np.int32), np.full(n_nodes, self._never), np.zeros(n_nodes, bool)
+        levels = [*self._levels, (*routes, np.zeros((n_nodes, n_outputs)), np.zeros(n_nodes))]
+        feature, threshold, is_split, value, gain = map(np.concatenate, zip(*levels))
+        return Tree(feature, threshold, first_children(is_split), value, gain, len(self._levels) - (n_nodes == 0))
+
+    def frontier(self, nodes: np.ndarray) -> Frontier:
+        """All that a task needs to find the rows of some nodes."""
+        so_far = self._so_far()
+        places, parents = np.full(len(so_far.left), -2), so_far.parents
+        targets = ancestors = len(places) - self.n_nodes + nodes
+        for _ in self._levels:
+            ancestors = parents[ancestors]
+            places[ancestors] = -1
+        places[targets] = np.arange(len(nodes))
+        return Frontier(Routes(so_far.feature, so_far.threshold, so_far.left), len(self._levels), places)
+
+    def tree(self) -> Tree:
+        """The finished tree. If it was grown for a single shape, it is cut back to that."""
+        tree, (shape, *others) = self._so_far(), self.rules.shapes
+        return tree if others or tree.is_leaf.sum() <= shape.max_leaves else tree.cut_back(shape)
+
+
+def children_sums(growth: Growth, totals: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """The sums of the next level's nodes, from those of the open level and of the left sides of its splits."""
+    return np.stack([below, totals - below], axis=-1)[:, growth.is_split].reshape(len(totals), -1)

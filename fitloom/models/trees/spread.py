@@ -1,8 +1,11 @@
-"""A forest too large to send to every task. Its branches stay in a table, and the rows to score are sent to them."""
+"""A forest too large to send to every task. Its branches stay in a table, and rows visit them grove by grove."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 from typing import ClassVar
 
 import numpy as np
@@ -10,58 +13,101 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.cluster import checkpoint, counted_checkpoint
-from fitloom.functions.arrays import map_batches, to_matrix, to_vector, vector_of
+from fitloom.cluster import checkpoint, counted_checkpoint, parallelism
+from fitloom.functions.arrays import map_batches, pack_arrays, to_matrix, to_vector, unpack_arrays, vector_of
 from fitloom.models.base import Predictor
+from fitloom.models.blocks import BLOCK_BYTES, gathered
+from fitloom.models.trees.groves import Crown, rows_by_grove, waves
 from fitloom.models.trees.tree import Tree
 from fitloom.operators.joins import look_up
 from fitloom.operators.space import members_by_label
 from fitloom.operators.validation import all_usable, require_numeric
 
-_VISITS = "tree BIGINT, node BIGINT, ids BINARY, points BINARY"
+# A grove is copied to more tasks only for more points than this, and than the forest was fitted on.
+MIN_POINTS_PER_COPY = 2**18
 
+_VISITS = "grove BIGINT, copy BIGINT, points BINARY"
 
-def _visits(crowns: Sequence[Tree], batches) -> Iterator[pa.RecordBatch]:
-    """The points of each batch that reach each leaf of each crown."""
-    for batch in batches:
-        ids, points = to_vector(batch["id"]), to_matrix(batch["_point"])
-        for number, crown in enumerate(crowns):
-            nodes, members = zip(*members_by_label(crown.leaves(points)))
-            packed = ([values[rows].tobytes() for rows in members] for values in (ids, points))
-            yield pa.record_batch([[number] * len(nodes), list(nodes), *packed], ["tree", "node", "ids", "points"])
 
+def _as_votes(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"id": ids} | {f"output_{slot}": column for slot, column in enumerate(sums.T)})
 
-def _votes(crowns: Sequence[Tree], outputs: Sequence[str], batches) -> Iterator[pa.RecordBatch]:
-    """Each branch arrives just before its visitors. Those of a leaf without a branch get the crown's value."""
-    current = {}
-    for batch in batches:
-        for row in (batch.slice(place, 1).to_pylist()[0] for place in range(len(batch))):
-            address = row["tree"], row["node"]
-            if row["ids"] is None:
-                current = {address: Tree.from_bytes(row["nodes"], len(outputs), row["depth"])}
+
+def _crown_votes(crowns: Mapping[int, Crown], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each point, the summed values of the trees in which it reaches a leaf of the crown itself."""
+    for table in gathered(batches):
+        points = to_matrix(table["_point"])
+        own_values = ((crown.tree.value * (crown.groves < 0)[:, None], crown.tree) for crown in crowns.values())
+        yield _as_votes(to_vector(table["id"]), sum(values[tree.leaves(points)] for values, tree in own_values))
+
+
+def _visits(crowns: Mapping[int, Crown], n_copies: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The points of each run of batches that have to visit each grove, and which copy of it they go to."""
+    for table in gathered(batches):
+        ids, points = to_vector(table["id"]), to_matrix(table["_point"])
+        for grove, rows in rows_by_grove([crown.groves_of(points) for crown in crowns.values()]):
+            copy = hash((int(ids[0]), grove)) % n_copies
+            yield pa.record_batch({"grove": [grove], "copy": [copy], "points": [pack_arrays(ids[rows], points[rows])]})
+
+
+def _summed_values(crowns: Mapping[int, Crown], grove: int, branches: Mapping, visitors: list) -> pa.RecordBatch:
+    """A bud that its tree's resample left empty has no branch, and predicts its own value."""
+    ids, points = map(np.concatenate, zip(*visitors))
+    sums = np.zeros((len(ids), next(iter(crowns.values())).tree.value.shape[1]))
+    for number, crown in crowns.items():
+        for node, rows in members_by_label(crown.tree.leaves(points)) if grove in crown.groves else ():
+            if node in branches[number]:
+                sums[rows] += Tree.from_bytes(branches[number][node]).values(points[rows])
+            elif crown.groves[node] == grove:
+                sums[rows] += crown.tree.value[node]
+    return _as_votes(ids, sums)
+
+
+def _grove_votes(crowns: Mapping[int, Crown], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each visitor, the summed values of all branches of the grove. Those arrive before their visitors."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for grove, own in groupby(rows, lambda row: row["grove"]):
+        branches, visitors, n_bytes = defaultdict(dict), [], 0
+        for row in own:
+            if row["points"] is None:
+                branches[row["tree"]][row["node"]] = row["nodes"]
                 continue
-            ids, tree = np.frombuffer(row["ids"], np.int64), current.get(address, crowns[row["tree"]])
-            values = tree.values(np.frombuffer(row["points"]).reshape(len(ids), -1))
-            yield pa.record_batch({"id": ids} | dict(zip(outputs, values.T)))
+            visitors.append(unpack_arrays(row["points"]))
+            n_bytes += visitors[-1][1].nbytes
+            if n_bytes >= BLOCK_BYTES:
+                yield _summed_values(crowns, grove, branches, visitors)
+                visitors, n_bytes = [], 0
+        if visitors:
+            yield _summed_values(crowns, grove, branches, visitors)
 
 
 @dataclass(eq=False)
 class SpreadForest(Predictor):
-    """Predicts exactly what the ``ForestModel`` of the same trees would."""
+    """Predicts exactly what the ``ForestModel`` of the same trees would. It was fitted on ``n_rows`` rows."""
 
     scores_batches: ClassVar[bool] = False
 
-    crowns: list[Tree]
+    crowns: list[Crown]
     branches: DataFrame
-
-    @property
-    def importances(self) -> np.ndarray:
-        """Each feature's share of the total decrease in impurity."""
-        width = len(self.features)
-        sums = (F.coalesce(F.sum(F.col("gains")[slot]), F.lit(0.0)) for slot in range(width))
-        below = self.branches.agg(*sums).first()
-        gains = np.array(below) + sum(np.bincount(crown.feature, crown.gain, width) for crown in self.crowns)
-        return gains / (gains.sum() or 1.0)
+    importances: np.ndarray
+    n_rows: int
+
+    def _votes(self, points: DataFrame, n_points: int, schema: str) -> Iterator[DataFrame]:
+        n_copies = max(math.ceil(n_points / max(self.n_rows, MIN_POINTS_PER_COPY)), 1)
+        for crowns in waves(self.crowns):
+            if any((crown.groves[crown.tree.is_leaf] < 0).any() for crown in crowns.values()):
+                yield map_batches(points, partial(_crown_votes, crowns), schema)
+            groves = np.setdiff1d(np.concatenate([crown.groves for crown in crowns.values()]), -1)
+            branches = self.branches.where(F.col("tree").between(min(crowns), max(crowns)))
+            copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_copies - 1))).alias("copy")
+            meetings = map_batches(points, partial(_visits, crowns, n_copies), _VISITS).unionByName(
+                branches.select("grove", "tree", "node", "nodes", copies), allowMissingColumns=True
+            )
+            n_tasks = max(min(len(groves) * n_copies, n_points * len(crowns) // MIN_POINTS_PER_COPY), 1)
+            n_tasks = max(n_tasks, len(groves) // parallelism(points.sparkSession))
+            task = (F.col("copy") * len(groves) + F.col("grove")).cast("int")
+            meetings = meetings.repartitionById(n_tasks, task).sortWithinPartitions("grove", F.asc_nulls_last("tree"))
+            yield map_batches(meetings, partial(_grove_votes, crowns), schema)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         """Equal rows are scored once, so copies do not crowd at one branch."""
@@ -71,14 +117,10 @@ class SpreadForest(Predictor):
         distinct = rows.select("_point").dropna().distinct()
         points, n_points = counted_checkpoint(distinct.withColumn("id", F.monotonically_increasing_id()))
 
-        outputs = [f"output_{slot}" for slot in range(self.crowns[0].value.shape[1])]
-        visits = map_batches(points, partial(_visits, self.crowns), _VISITS)
-        branches = self.branches if n_points else self.branches.limit(0)
-        meetings = visits.unionByName(branches.drop("gains"), allowMissingColumns=True)
-        meetings = meetings.repartition("tree", "node").sortWithinPartitions("tree", "node", F.desc_nulls_last("depth"))
+        outputs = [f"output_{slot}" for slot in range(self.crowns[0].tree.value.shape[1])]
         schema = ", ".join(["id BIGINT", *(f"{name} DOUBLE" for name in outputs)])
-        votes = map_batches(meetings, partial(_votes, self.crowns, outputs), schema)
-        means = votes.groupBy("id").agg(F.array(*map(F.avg, outputs)).alias("_mean"))
+        votes = reduce(DataFrame.union, self._votes(points, n_points, schema))
+        means = votes.groupBy("id").agg(F.array(*(F.sum(name) / len(self.crowns) for name in outputs)).alias("_mean"))
 
         n_bytes = 8 * (len(self.features) + len(outputs)) * n_points
         scored = look_up(rows, checkpoint(points.join(means, "id").drop("id")), ["_point"], n_points, n_bytes)

@@ -1,23 +1,37 @@
-"""A finished tree as flat arrays, and the bins that features are cut into."""
+"""A tree as flat arrays, and the bins that features are cut into."""
 
+import heapq
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
-from fitloom.functions.arrays import vector_of
+from fitloom.functions.arrays import pack_arrays, unpack_arrays, vector_of
 from fitloom.functions.expressions import number_list
 from fitloom.models.base import TrainingSet
 
 MAX_BINS = 255
-LEVELS_AT_ONCE = 8
+LEVELS_AT_ONCE = 6
+UNLIMITED = 2**31 - 1
+# Gains within this share of each other count as equal, so that rounding does not decide between them.
+TIE = 1e-9
 
 
-def _node_layout(n_outputs: int) -> np.dtype:
-    routes = [("feature", "<i4"), ("threshold", "<f8"), ("left", "<i4")]
-    return np.dtype([*routes, ("value", "<f8", (n_outputs,)), ("gain", "<f8")])
+class Shape(NamedTuple):
+    max_depth: int
+    max_leaves: int
+
+    @classmethod
+    def of(cls, max_depth: int | None, max_leaves: int | None) -> "Shape":
+        return cls(max_depth or UNLIMITED, max_leaves or UNLIMITED)
+
+
+def first_children(is_split: np.ndarray) -> np.ndarray:
+    """``Routes.left`` for nodes that are listed level by level."""
+    return np.where(is_split, 2 * np.cumsum(is_split) - 1, np.arange(len(is_split))).astype(np.int32)
 
 
 @dataclass
@@ -35,6 +49,13 @@ class Routes:
     def is_leaf(self) -> np.ndarray:
         return self.left == np.arange(len(self.left))
 
+    @property
+    def parents(self) -> np.ndarray:
+        """The root counts as its own parent."""
+        splits, parents = np.flatnonzero(~self.is_leaf), np.zeros(len(self.left), np.intp)
+        parents[self.left[splits]] = parents[self.left[splits] + 1] = splits
+        return parents
+
     def descend(self, x: np.ndarray, rows: np.ndarray, nodes: np.ndarray, n_levels: int) -> np.ndarray:
         """Move the ``rows`` of a matrix down from their ``nodes``, all at once."""
         cells, row_starts = x.ravel(), rows * x.shape[1]
@@ -57,6 +78,10 @@ class Tree(Routes):
     gain: np.ndarray
     depth: int
 
+    @property
+    def n_bytes(self) -> int:
+        return sum(part.nbytes for part in (self.feature, self.threshold, self.left, self.value, self.gain))
+
     def leaves(self, x: np.ndarray) -> np.ndarray:
         rows = np.arange(len(x))
         nodes = self.descend(x, rows, np.zeros(len(x), np.intp), min(self.depth, LEVELS_AT_ONCE))
@@ -68,31 +93,79 @@ class Tree(Routes):
     def values(self, x: np.ndarray) -> np.ndarray:
         return self.value.take(self.leaves(x), axis=0)
 
-    def _nodes(self) -> np.ndarray:
-        nodes = np.empty(len(self.left), _node_layout(self.value.shape[1]))
-        for name in nodes.dtype.names:
-            nodes[name] = getattr(self, name)
-        return nodes
-
-    def to_bytes(self) -> bytes:
-        return self._nodes().tobytes()
+    def paths(self) -> list[str]:
+        """The turns, ``L`` or ``R``, that lead from the root to each node."""
+        paths = [""] * len(self.left)
+        for node in np.flatnonzero(~self.is_leaf).tolist():
+            paths[self.left[node] : self.left[node] + 2] = paths[node] + "L", paths[node] + "R"
+        return paths
+
+    def best_splits(self, shape: Shape) -> np.ndarray:
+        """The splits, in order, that growing the best one first makes within a shape. Ties go to the first path."""
+        gains, left = self.gain.tolist(), self.left.tolist()
+        queue, chosen = [(-gains[0], "", 0)] if left[0] else [], []
+        while queue and len(chosen) < shape.max_leaves - 1:
+            tied = [heapq.heappop(queue)]
+            while queue and queue[0][0] <= tied[0][0] * (1 - TIE):
+                tied.append(heapq.heappop(queue))
+            (_, path, node), *others = sorted(tied, key=lambda entry: entry[1])
+            chosen.append(node)
+            children = zip((left[node], left[node] + 1), "LR") if len(path) + 1 < shape.max_depth else ()
+            for entry in (*others, *((-gains[n], path + turn, n) for n, turn in children if left[n] != n)):
+                heapq.heappush(queue, entry)
+        return np.array(chosen, np.intp)
+
+    def stops(self, splits: np.ndarray) -> np.ndarray:
+        """For each node, the one that its rows end in if only those ``splits`` are made."""
+        parents = self.parents
+        stops = np.where(np.isin(parents, splits), np.arange(len(parents)), parents)
+        for _ in range(self.depth.bit_length()):
+            stops = stops[stops]
+        return stops
+
+    def cut_back(self, shape: Shape) -> "Tree":
+        """The tree of the ``best_splits`` alone."""
+        splits = self.best_splits(shape)
+        kept = np.sort(np.concatenate([[0], self.left[splits], self.left[splits] + 1]))
+        is_split = np.isin(kept, splits)
+        return Tree(
+            feature=self.feature[kept] * is_split,
+            threshold=np.where(is_split, self.threshold[kept], self.threshold[-1]),
+            left=np.where(is_split, kept.searchsorted(self.left[kept]), np.arange(len(kept))).astype(np.int32),
+            value=self.value[kept],
+            gain=self.gain[kept] * is_split,
+            depth=min(self.depth, len(splits)),
+        )
+
+    def to_bytes(self, whole: bool = False) -> bytes:
+        """A tree that is listed level by level. Unless ``whole``, gains and the values of inner nodes become 0."""
+        is_leaf = self.is_leaf
+        inner = (self.value[~is_leaf], self.gain[~is_leaf]) if whole else (0.0, 0.0)
+        splits = self.feature[~is_leaf], self.threshold[~is_leaf], *inner
+        return pack_arrays(is_leaf, self.depth, self.value[is_leaf], *splits)
 
     @classmethod
-    def from_bytes(cls, content: bytes, n_outputs: int, depth: int) -> "Tree":
-        nodes = np.frombuffer(content, _node_layout(n_outputs))
-        return cls(*(nodes[name].copy() for name in nodes.dtype.names), depth)
+    def from_bytes(cls, content: bytes) -> "Tree":
+        is_leaf, depth, values, *of_splits = unpack_arrays(content)
+        n_nodes, splits = len(is_leaf), np.flatnonzero(~is_leaf)
+        routes = np.zeros(n_nodes, np.int32), np.full(n_nodes, np.inf), first_children(~is_leaf)
+        tree = cls(*routes, np.zeros((n_nodes, values.shape[1])), np.zeros(n_nodes), depth)
+        tree.feature[splits], tree.threshold[splits], tree.value[splits], tree.gain[splits] = of_splits
+        tree.value[is_leaf] = values
+        return tree
 
     def grafted(self, branches: Mapping[int, "Tree"]) -> "Tree":
         """The tree with some of its leaves replaced by whole trees. Its ``depth`` is then an upper bound."""
-        parts, n_nodes = [self._nodes()], len(self.left)
+        parts = {name: [getattr(self, name).copy()] for name in ("feature", "threshold", "left", "value", "gain")}
+        n_nodes = len(self.left)
         for leaf, branch in sorted(branches.items()):
-            nodes = branch._nodes()
-            nodes["left"] = np.where(branch.left == 0, leaf, branch.left + n_nodes - 1)
-            parts[0][leaf] = nodes[0]
-            parts.append(nodes[1:])
-            n_nodes += len(nodes) - 1
+            moved = replace(branch, left=np.where(branch.left == 0, leaf, branch.left + n_nodes - 1))
+            for name, own in parts.items():
+                own[0][leaf] = getattr(moved, name)[0]
+                own.append(getattr(moved, name)[1:])
+            n_nodes += len(branch.left) - 1
         depth = self.depth + max((branch.depth for branch in branches.values()), default=0)
-        return Tree.from_bytes(np.concatenate(parts).tobytes(), self.value.shape[1], depth)
+        return Tree(*map(np.concatenate, parts.values()), depth)
 
 
 @dataclass
@@ -117,10 +190,6 @@ class Bins:
             edges.append(np.unique(cuts))
         return cls(edges)
 
-    @property
-    def count(self) -> int:
-        return max(map(len, self.edges)) + 1
-
     def codes(self, x: np.ndarray) -> np.ndarray:
         """The bin of every cell, as a single byte."""
         return np.column_stack([edges.searchsorted(column).astype(np.uint8) for edges, column in zip(self.edges, x.T)])

@@ -1,7 +1,6 @@
 """Choosing features, or replacing them by principal components."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +13,7 @@ from fitloom.models.base import TrainingSet
 from fitloom.models.linear import elastic_net, least_squares
 from fitloom.models.svm import SupportVectorMachine
 from fitloom.models.trees.forest import RandomForest
-from fitloom.operators import feature_scores
+from fitloom.operators import feature_scores, neighbour_information
 from fitloom.operators.moments import moments
 from fitloom.operators.validation import require_columns, require_numeric
 from fitloom.sources.tables import small_table
@@ -26,6 +25,8 @@ UNIVARIATE_SCORES = {
     "mutual_info_classif": feature_scores.information_with_class,
     "r_regression": feature_scores.correlations,
     "mutual_info_regression": feature_scores.information_with_value,
+    "neighbour_info_classif": neighbour_information.information_with_class,
+    "neighbour_info_regression": neighbour_information.information_with_value,
     # Other spellings in use.
     "fclassif": feature_scores.anova_f,
     "mutual_info_classify": feature_scores.information_with_class,
@@ -95,7 +96,8 @@ class CorrelationSelector(Step):
 class UnivariateSelector(Step):
     """Keep the ``k`` best features by one of ``UNIVARIATE_SCORES``; ``absolute`` ignores a correlation's sign.
 
-    ``n_bins`` fixes the number of bins from which mutual information is estimated.
+    ``n_bins`` fixes the number of bins from which the ``mutual_info`` scores are estimated. The ``neighbour_info``
+    scores need no bins: they use ``n_neighbours``, and part equal values by noise drawn from the ``key``.
     """
 
     features: Sequence[str]
@@ -104,11 +106,13 @@ class UnivariateSelector(Step):
     k: int = 10
     absolute: bool = False
     n_bins: int | None = None
+    n_neighbours: int = 3
+    key: str = ROW_KEY
 
     def _fit(self, dataset: DataFrame) -> Selection:
         score = UNIVARIATE_SCORES[require_choice("score", self.method, UNIVARIATE_SCORES)]
-        options = {"n_bins": self.n_bins} if self.method.startswith("mutual_info") else {}
-        scores = score(dataset, self.features, self.target, **options)
+        options = {"mutual": {"n_bins": self.n_bins}, "neighbour": {"k": self.n_neighbours, "key": self.key}}
+        scores = score(dataset, self.features, self.target, **options.get(self.method.partition("_")[0], {}))
         return Selection.best(self.features, np.abs(scores) if self.absolute else scores, self.k)
 
 
@@ -146,26 +150,22 @@ class RecursiveEliminator(Step):
             raise InputError("At least one feature must be kept")
         remaining = list(range(len(self.features)))
         ranking = np.ones(len(self.features), int)
-        with self._strengths(dataset) as strengths:
-            while len(remaining) > self.n_kept:
-                weakest = remaining.pop(int(strengths(list(remaining)).argmin()))
-                ranking[weakest] = len(remaining) - self.n_kept + 2
+        strengths = self._strengths(dataset)
+        while len(remaining) > self.n_kept:
+            weakest = remaining.pop(int(strengths(list(remaining)).argmin()))
+            ranking[weakest] = len(remaining) - self.n_kept + 2
         return Selection.of(self.features, ranking, ranking == 1)
 
-    @contextmanager
-    def _strengths(self, df: DataFrame) -> Iterator[Callable[[list[int]], np.ndarray]]:
+    def _strengths(self, df: DataFrame) -> Callable[[list[int]], np.ndarray]:
         """A function from feature positions to their strengths. What the refits can share is computed once."""
         if self.method == "linear_regression":
             found = moments(df, [*self.features, self.target])
-            yield lambda slots: np.abs(least_squares(found.take([*slots, -1]))[0])
-            return
+            return lambda slots: np.abs(least_squares(found.take([*slots, -1]))[0])
         data = TrainingSet(df, self.features, self.target, self.method in ("random_forest_classifier", "svc"), self.key)
         if self.method in ("svr", "svc"):
             linear = SupportVectorMachine("linear", calibrate=False)
-            yield lambda slots: (linear.fit(data.with_features(slots)).weights[:-1] ** 2).sum(axis=1)
-        else:
-            with self.forest.refits(data) as refit:
-                yield lambda slots: refit(slots).importances
+            return lambda slots: (linear.fit(data.with_features(slots)).weights[:-1] ** 2).sum(axis=1)
+        return lambda slots: self.forest.fit(data.with_features(slots)).importances
 
 
 @dataclass(eq=False)

@@ -266,3 +266,48 @@ def least_absolute_error(x: np.ndarray, y: np.ndarray, max_depth: int, min_leaf:
     if goes_left is None:
         return best
     return sum(least_absolute_error(x[side], y[side], max_depth - 1, min_leaf) for side in (goes_left, ~goes_left))
+
+
+def best_first_rules(x: np.ndarray, y: np.ndarray, max_leaves: int, max_depth: int) -> dict[str, tuple[int, float]]:
+    """The feature and threshold of each split of a squared-error tree, found by rating every midpoint of every leaf."""
+
+    def options(node: str, rows: np.ndarray) -> list[tuple]:
+        found = []
+        for feature in range(x.shape[1] if len(node) <= max_depth else 0):
+            order = rows[x[rows, feature].argsort()]
+            values, n_left = x[order, feature], np.arange(1, len(rows))
+            gains = (y[order] - y[rows].mean()).cumsum()[:-1] ** 2 * len(rows) / n_left / (len(rows) - n_left)
+            gains[values[1:] == values[:-1]] = 0
+            near_best = np.flatnonzero((gains > 0) & (gains >= 0.999 * gains.max(initial=0)))
+            found += [(gains[cut], node, feature, (values[cut] + values[cut + 1]) / 2, rows) for cut in near_best]
+        return found
+
+    rules, waiting = {}, options("T", np.arange(len(y)))
+    while waiting and len(rules) + 1 < max_leaves:
+        best = max(option[0] for option in waiting)
+        _, node, feature, cut, rows = min((o for o in waiting if o[0] >= best * (1 - 1e-9)), key=lambda o: o[1:4])
+        rules[node], goes_right = (feature, cut), x[rows, feature] > cut
+        waiting = [option for option in waiting if option[1] != node]
+        waiting += options(f"{node}L", rows[~goes_right]) + options(f"{node}R", rows[goes_right])
+    return rules
+
+
+def neighbour_information(table: pd.DataFrame, feature: str, target: str, k: int = 3) -> dict[str, float]:
+    """Both estimates from all pairs of rows, with the noise that each column's name and the table's index give."""
+
+    def apart(name: str) -> np.ndarray:
+        x = table[name].to_numpy(float)
+        draws = np.array([int(hashlib.md5(f"{name}:{key}".encode()).hexdigest()[:8], 16) for key in table.index])
+        x = ((x - x.mean()) / x.std() if np.ptp(x) else 0) + 1e-6 * draws / 2**32
+        return abs(x[:, None] - x)
+
+    by_x, by_y, labels = apart(feature), apart(target), table[target].to_numpy()
+    radii = np.partition(np.maximum(by_x, by_y), k)[:, [k]]
+    value = _digamma(len(table)) + _digamma(k) - _digamma((by_x < radii).sum(1)) - _digamma((by_y < radii).sum(1))
+    classmates = labels[:, None] == labels
+    sizes = classmates.sum(axis=1)
+    used, ks = sizes > 1, np.minimum(k, sizes - 1)
+    radii = np.take_along_axis(np.partition(np.where(classmates, by_x, np.inf), range(k + 1)), ks[:, None], axis=1)
+    closer = ((by_x < radii) & used).sum(axis=1)
+    of_class = _digamma(used.sum()) + _digamma(ks[used]) - _digamma(sizes[used]) - _digamma(closer[used])
+    return {"value": max(value, 0), "class": max(of_class, 0)}

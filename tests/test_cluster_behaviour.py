@@ -16,6 +16,7 @@ from fitloom.models.logistic import LogisticRegression
 from fitloom.models.networks.network import DenseNetwork
 from fitloom.models.networks.training import NeuralNetwork
 from fitloom.models.trees.boosting import GradientBoosting
+from fitloom.models.trees.forest import RandomForest
 from fitloom.operators import evaluation, joins
 from fitloom.operators.encoding import LabelEncoder
 from fitloom.operators.imputation import Imputer
@@ -86,7 +87,10 @@ def test_positions_stay_the_same_after_executors_are_lost(spark, stored, many_pa
     assert column(numbered, "position") == X[:, 0].argsort().argsort().tolist()
 
 
-@pytest.mark.parametrize("learner", [GradientBoosting(n_stages=6), NeuralNetwork(DenseNetwork((4,)), n_passes=2)])
+@pytest.mark.parametrize(
+    "learner",
+    [GradientBoosting(n_stages=6), RandomForest(3, branch_rows=150), NeuralNetwork(DenseNetwork((4,)), n_passes=2)],
+)
 def test_a_fit_gives_the_same_model_if_executors_are_lost_before_every_pass(spark, stored, monkeypatch, learner):
     data = TrainingSet(stored, ["x0", "x1"], "y", classify=True)
     undisturbed, collect = learner.fit(data), blocks._collect

@@ -2,15 +2,24 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
 from fitloom.models import blocks
-from fitloom.models.base import TrainingSet
+from fitloom.models.bagging import Bagging
+from fitloom.models.base import Sample, TrainingSet, fit_all
+from fitloom.models.logistic import LogisticRegression
 from fitloom.models.trees import forest as forest_module
+from fitloom.models.trees import groves, spread, thresholds
 from fitloom.models.trees.boosting import AdaBoost, GradientBoosting, HistogramBoosting, NewtonBoosting
+from fitloom.models.trees.criteria import Entropy, Gini, Poisson, SquaredError
 from fitloom.models.trees.forest import DecisionTree, RandomForest
+from fitloom.models.trees.growth import Amounts
 from fitloom.plans import tuning
+from fitloom.plans.tree_rules import tree_rules
 from fitloom.stages import Fitted
 from tests import brute_force as brute
 from tests.brute_force import column
@@ -82,11 +91,110 @@ def test_crown_and_branches_together_equal_exhaustive_growth(training, branch_ro
     assert_allclose(tree.predict(X), sum(rows * VALUES[rows].mean() for rows in leaves))
 
 
+def splits_of(model) -> list[dict]:
+    return [dict(zip(tree.paths(), zip(tree.feature.tolist(), tree.threshold.tolist()))) for tree in model.trees]
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of requests in each pass over cached rows."""
+    sizes, total_each = [], blocks.Blocks.total_each
+    monkeypatch.setattr(blocks.Blocks, "total_each", lambda *given: sizes.append(len(given[1])) or total_each(*given))
+    return sizes
+
+
+@pytest.fixture
+def shuffled_bytes(monkeypatch):
+    """The bytes of rows that each wave of trees sends to its groves."""
+    sizes, emit = [], blocks.Blocks.emit
+
+    def measured(*given):
+        sizes.append(emit(*given).agg(F.sum(F.length("rows"))).first()[0])
+        return emit(*given)
+
+    monkeypatch.setattr(blocks.Blocks, "emit", measured)
+    return sizes
+
+
+@given(
+    st.sampled_from([Gini(), Entropy(), SquaredError(), Poisson()]),
+    st.lists(st.tuples(st.integers(0, 2), st.integers(1, 3)), min_size=2, max_size=25),
+    st.data(),
+)
+def test_no_cut_inside_a_range_gains_more_than_its_ceiling(criterion, rows, data):
+    y, weights = np.array(rows).T
+    n_sums = 3 if isinstance(criterion, (Gini, Entropy)) else 2
+    each = Amounts(*criterion.amounts(y, weights * 1.0)).sums_by(np.arange(len(y)), len(y), n_sums)
+    below = np.hstack([np.zeros((n_sums, 1)), each.cumsum(axis=1)])
+    above = below[:, -1:] - below
+    start = data.draw(st.integers(0, len(y) - 2))
+    stop = data.draw(st.integers(start + 2, len(y)))
+    ideal = (weights * criterion.row_purity(y))[start:stop].sum(keepdims=True)
+    ceiling = criterion.ceiling(below[:, [start]], below[:, [stop]] - below[:, [start]], above[:, [stop]], ideal)
+    gains = criterion.gain(below, above, criterion.size(below), criterion.size(above))
+    assert gains[start + 1 : stop].max() <= ceiling[0] + 1e-9
+
+
+@pytest.mark.parametrize(("y", "criteria"), [(CLASSES, ["gini", "entropy"]), (VALUES, ["squared_error", "poisson"])])
+def test_trees_over_continuous_features_are_the_same_wherever_they_grow(training, monkeypatch, y, criteria):
+    for limit, value in {"MAX_REQUEST_BYTES": 20_000, "FEW_CELLS": 300, "FEW_ROWS": 40, "PARTS_PER_RANGE": 8}.items():
+        monkeypatch.setattr(thresholds, limit, value)
+    noise = np.random.default_rng(3).normal(size=(600, 4))
+    x = np.column_stack([X + noise[:, :3], np.exp(9 * noise[:, 3]), X[:, 0] + noise[:, 0]])
+    kinds = [RandomForest(2, criteria[0], max_depth=6, max_features=2), DecisionTree(1, criteria[1], 5, 12, min_leaf=3)]
+    learners = [replace(kind, branch_rows=size, n_bins=8) for kind in kinds for size in (1, 150, 10_000)]
+    found = [splits_of(model) for (model,) in fit_all(learners, training(y, x), [Sample()])]
+    assert found[0] == found[1] == found[2] and found[3] == found[4] == found[5] and len(found[3][0]) == 23
+
+
+def test_the_search_in_a_large_node_sums_few_ranges_in_few_passes(frame, passes, monkeypatch):
+    rng, n_ranges, finish = np.random.default_rng(4), [], thresholds._Search.finish
+    x, y = rng.normal(size=(100_000, 2)), rng.normal(size=100_000)
+    monkeypatch.setattr(thresholds._Search, "finish", lambda *given: n_ranges.append(len(given[1][0].key)) or finish(*given))
+    stump = DecisionTree(max_leaves=2, branch_rows=1).fit(TrainingSet(frame(x, y=y), "x0,x1", "y", classify=False))
+    assert splits_of(stump)[0][""] == brute.best_first_rules(x, y, 2, 1)["T"]
+    assert len(passes) <= 5 and sum(n_ranges) < x.size / 10
+
+
+def test_a_hundred_trees_shuffle_a_small_multiple_of_their_rows(frame, shuffled_bytes, monkeypatch):
+    monkeypatch.setattr(groves, "parallelism", lambda _: 4)
+    x = np.random.default_rng(5).normal(size=(3000, 8)).round(2)
+    rows = frame(x, y=(x.sum(axis=1) > 0) * 1)
+    RandomForest(100).fit(TrainingSet(rows, rows.columns[1:-1], "y", classify=True))
+    assert sum(shuffled_bytes) < 2 * x.nbytes
+
+
+def test_trees_that_share_a_crown_shuffle_their_rows_once_however_small_the_groves(training, shuffled_bytes, monkeypatch):
+    monkeypatch.setattr(groves, "MAX_GROVE_CELLS", 1000)
+    forest = RandomForest(30, trees_per_crown=30).fit(training(CLASSES[:500]))
+    assert sum(shuffled_bytes) < 2 * X.nbytes and len({len(tree.left) for tree in forest.trees}) > 5
+    assert (forest.predict(X[500:]).argmax(axis=1) == CLASSES[500:]).mean() > 0.75
+
+
+def test_the_rules_of_a_classification_tree_name_its_commonest_classes(training, frame):
+    x, y = np.array([[1.0], [2], [4], [8]]), [5, 5, 7, 5]
+    tree, rows = DecisionTree().fit(training(y[:3], x)), frame(x, actual=y, is_test=[False, False, False, True])
+    assert sorted(tree_rules(tree, rows.withColumn("leaf_id", tree.leaf_id(rows))).collect()) == [
+        ("T", "x0", 3.0, 3, 1, 5, 0.0),
+        ("TL", None, None, 2, 0, 5, None),
+        ("TR", None, None, 1, 1, 7, 1.0),
+    ]
+
+
+def test_a_team_gives_the_same_models_in_the_passes_of_its_slowest_member(training, passes):
+    boosters = [GradientBoosting(5), NewtonBoosting(4, max_depth=5), AdaBoost(9)]
+    learners, data = [*boosters, RandomForest(8), Bagging(n_members=8), LogisticRegression()], training(BINARY)
+    together, n_passes = fit_all(learners, data, data.fold_samples), len(passes)
+    assert n_passes <= 1 + 4 * 5
+    for learner, models in zip(learners, together):
+        for shared, alone in zip(models, learner.fit_many(data, data.fold_samples), strict=True):
+            assert_allclose(shared.predict(X), alone.predict(X))
+
+
 def test_without_limits_only_equal_rows_share_a_mixed_leaf(training):
     rng = np.random.default_rng(1)
     x, y = rng.normal(size=(400, 3))[rng.integers(400, size=600)], rng.integers(3, size=600)
     equal = (x[:, None] == x).all(axis=2)
-    # Two bins soon leave large nodes that no edge divides.
     tree = DecisionTree(n_bins=2, branch_rows=20, max_features=1)
     assert_allclose(tree.fit(training(y, x)).predict(x), equal @ np.eye(3)[y] / equal.sum(axis=1, keepdims=True))
     assert_allclose(tree.fit(training(y / 7, x)).predict(x), equal @ y / 7 / equal.sum(axis=1), atol=1e-12)
@@ -122,11 +230,13 @@ def test_a_forest_too_large_to_collect_predicts_the_same(training, frame, worksp
     learner, data = RandomForest(n_trees=3, branch_rows=200), training(y)
     whole = learner.fit(data)
     monkeypatch.setattr(forest_module, "MAX_COLLECTED_BRANCH_BYTES", 0)
-    spread = Fitted.load(workspace.save_model(learner.fit(data)))
-    *found, unusable = column(spread.transform(frame(np.vstack([X, [np.nan, 0, 0]]))), output)
-    assert not spread.scores_batches and unusable is None
+    monkeypatch.setattr(groves, "MAX_WAVE_BYTES", 900)
+    monkeypatch.setattr(spread, "MIN_POINTS_PER_COPY", 1)
+    stored = replace(Fitted.load(workspace.save_model(learner.fit(data))), n_rows=200)
+    *found, unusable = column(stored.transform(frame(np.vstack([X, [np.nan, 0, 0]]))), output)
+    assert not stored.scores_batches and unusable is None
     assert_allclose(found, whole.predict(X))
-    assert_allclose(spread.importances, whole.importances)
+    assert_allclose(stored.importances, whole.importances)
 
 
 def test_degenerate_rows_give_a_single_leaf(training):
