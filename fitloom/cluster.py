@@ -5,8 +5,9 @@ import tempfile
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
@@ -24,6 +25,7 @@ MAX_CONCURRENT_JOBS = 8
 MIN_BYTES_PER_CORE = 32 * 2**20
 
 _setup_lock = threading.RLock()
+_defaults_lock = threading.RLock()
 _contexts_with_package = weakref.WeakSet()
 
 
@@ -59,6 +61,20 @@ def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of some settings that the session has not chosen itself, for the length of a block."""
+    with _defaults_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The file system and path objects through which Spark itself reaches ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -36,10 +36,10 @@ class Workspace:
         files, location = hadoop_path(self.spark, self.path(name))
         return files.exists(location)
 
-    def has_parts(self, name: str) -> bool:
-        """Whether a folder holds a completely written table."""
+    def count_parts(self, name: str) -> int:
+        """How many completely written tables a folder holds."""
         files, markers = hadoop_path(self.spark, self.path(f"{name}/*/_SUCCESS"))
-        return bool(files.globStatus(markers))
+        return len(files.globStatus(markers) or [])
 
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -71,17 +71,17 @@ class Workspace:
 
     def table_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table that an earlier run completed, or else the one built and saved now."""
-        return self.load(name) if self._is_complete(name, "_SUCCESS") else self.save(build(), name)
+        return self.load(name) if self.is_complete(name) else self.save(build(), name)
 
     def model_once(self, name: str, fit: Callable[[], Fitted]) -> Fitted:
         """The model that an earlier run completed, or else the one fitted and saved now."""
-        if self._is_complete(name, "metadata/_SUCCESS"):
+        if self.is_complete(name, "metadata/_SUCCESS"):
             return self.load_model(name)
         model = fit()
         self.save_model(model, name)
         return model
 
-    def _is_complete(self, name: str, marker: str) -> bool:
+    def is_complete(self, name: str, marker: str = "_SUCCESS") -> bool:
         """Look for Spark's commit marker. What an interrupted write left behind is kept under a hidden name."""
         files, location = hadoop_path(self.spark, self.path(name))
         if files.exists(location.suffix(f"/{marker}")):

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from fitloom.jobs import streams
+from fitloom.jobs import files, streams
 from fitloom.sources.keyed_table import KeyedTable
 from fitloom.sources.table_store import TableStore
 from fitloom.streaming.ingest import UPLOAD_SCHEMA
@@ -71,6 +71,26 @@ def test_each_file_of_a_watched_folder_is_accounted_for_once(spark, tmp_path, wo
     assert sorted(TableStore(workspace).table("homes_table").collect()) == [("1", None), ("2", None), ("4", "3")]
 
 
+def test_batch_and_stream_give_equal_receipts_for_every_file_name(spark, tmp_path, workspace, monkeypatch):
+    names = ["upload_id=2/_b.csv", "_metadata.csv", ".hidden/c.csv", "_d=e.csv", "_empty.csv", "plain.csv"]
+    for name in names:
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_bytes(b"" if "empty" in name else b"a\n1\n2\n")
+    inbox, add_parts = str(tmp_path / "inbox"), TableStore._add_parts
+
+    def failing(store, rows, table_names, *place):
+        add_parts(store, rows, table_names[:2], *place)
+        raise OSError("made-up failure between two tables")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="made-up failure"):
+        patched.setattr(TableStore, "_add_parts", failing)
+        streams.catch_up_with_folder(spark, inbox, workspace)
+    (tmp_path / "inbox" / "_late.csv").write_bytes(b"a\n1\n2\n")
+    streamed = sorted(streams.catch_up_with_folder(spark, inbox, workspace).collect())
+    assert streamed == sorted(files.load_upload_folder(spark, inbox).collect())
+    assert sorted(row.n_rows or 0 for row in streamed) == [0, 2, 2, 2, 2, 2, 2]
+
+
 def test_later_rows_are_scored_once_and_by_the_first_model(spark, arrive, workspace):
     schema = f"{streams.FLOWER_SCHEMA}, species INT"
     data = arrive(
