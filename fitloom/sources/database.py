@@ -1,19 +1,28 @@
 """Tables in a relational database, written and read in parallel over JDBC."""
 
-from collections.abc import Mapping, Sequence
+import re
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fitloom.cluster import hadoop_path, parallelism
+from fitloom.cluster import counted_checkpoint, hadoop_path, parallelism
 from fitloom.errors import InputError, require_choice
+from fitloom.functions.arrays import map_batches
 from fitloom.functions.expressions import quoted
 from fitloom.operators.imputation import missing_as_null
 from fitloom.operators.validation import parse_names, require_columns
 
 SETTINGS_PREFIX = "spark.fitloom.jdbc."
 ROWS_PER_TRIP = 10_000
-SAVE_MODES = {"append": "append", "replace": "overwrite", "create": "errorifexists"}
+SAVE_MODES = ("append", "replace", "create")
+
+_ATTEMPT = "_attempt"
 
 
 @dataclass(frozen=True)
@@ -51,13 +60,61 @@ class Database:
         return min(self.max_connections, parallelism(self.spark))
 
     def save(self, df: DataFrame, table: str, mode: str = "append") -> None:
-        """Create the table if absent, and ``append`` to or ``replace`` its rows. Non-finite numbers become null.
+        """``create`` a table, or create it if absent and ``append`` to or ``replace`` its rows.
 
-        Each task writes in one transaction, so one that is lost half way leaves nothing behind.
+        Non-finite numbers become null. Tasks write to a staging table, where a task that is repeated after its commit
+        leaves its rows twice. One transaction then moves a single attempt of each task into the table, so readers see
+        all rows or none, and none is doubled.
         """
-        options = {"batchsize": str(ROWS_PER_TRIP), "numPartitions": str(self._n_connections), **self.properties}
-        stored = missing_as_null(df, df.columns, marks=())
-        stored.write.jdbc(self.url, table, SAVE_MODES[require_choice("save mode", mode, SAVE_MODES)], options)
+        require_choice("save mode", mode, SAVE_MODES)
+        rows, staging = missing_as_null(df, df.columns, marks=()), re.sub(r"[^.]+$", f"staging_{uuid.uuid4().hex}", table)
+        self._write(rows.limit(0), table, "errorifexists" if mode == "create" else "ignore")
+        has_other_columns = self.read(table).dtypes != rows.dtypes
+        self._write(rows.limit(0).withColumn(_ATTEMPT, F.lit(0).cast("long")), staging, "errorifexists")
+        try:
+            attempts = self._stage(rows, staging)
+            if mode == "replace" and has_other_columns:
+                self._write(rows.limit(0), table, "overwrite")
+            columns, chosen = ", ".join(map(self._quoted, rows.columns)), ", ".join(map(str, [-1, *attempts]))
+            move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE {self._quoted(_ATTEMPT)}"
+            self._in_one_transaction(*[f"DELETE FROM {table}"] * (mode == "replace"), f"{move} IN ({chosen})")
+        finally:
+            self._in_one_transaction(f"DROP TABLE {staging}")
+
+    def _write(self, df: DataFrame, table: str, mode: str) -> None:
+        df.write.jdbc(self.url, table, mode, {"batchsize": str(ROWS_PER_TRIP), **self.properties})
+
+    def _stage(self, rows: DataFrame, staging: str) -> list[int]:
+        """Write the rows with a number for each attempt at a part, and choose one complete attempt of each part."""
+        n_parts = self._n_connections
+        parts, n_rows = counted_checkpoint(rows.repartition(n_parts))
+
+        def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            task = TaskContext.get()
+            attempt = task.taskAttemptId() * n_parts + task.partitionId()
+            return (batch.append_column(_ATTEMPT, pa.repeat(attempt, len(batch))) for batch in batches)
+
+        self._write(map_batches(parts, marked, StructType(list(rows.schema)).add(_ATTEMPT, "long")), staging, "append")
+        attempt = self._quoted(_ATTEMPT)
+        written = self._ask(f"SELECT {attempt} AS attempt_no, COUNT(*) AS n_rows FROM {staging} GROUP BY {attempt}")
+        fullest = {int(number) % n_parts: (int(number), size) for number, size in sorted(written, key=lambda row: row[1])}
+        if sum(size for _, size in fullest.values()) != n_rows:
+            raise OSError(f"The database did not keep all {n_rows} rows")
+        return [number for number, _ in fullest.values()]
+
+    def _in_one_transaction(self, *statements: str) -> None:
+        java, settings = self.spark._jvm.java, self.spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            settings.setProperty(name, value)
+        connection = java.sql.DriverManager.getConnection(self.url, settings)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
 
     def read(self, table: str, columns: str | Sequence[str] | None = None, split_by: str | None = None) -> DataFrame:
         """Read only ``columns``. Given a whole-number column ``split_by``, each task reads one range of it."""
@@ -73,7 +130,13 @@ class Database:
 
     def _range_of(self, table: str, column: str) -> tuple[int | None, int | None]:
         """Ask the database itself, since Spark would fetch the whole column for it."""
+        name = self._quoted(column)
+        return tuple(self._ask(f"SELECT MIN({name}) AS low_key, MAX({name}) AS high_key FROM {table}")[0])
+
+    def _ask(self, query: str) -> list[Row]:
+        """The few rows of a query that the database answers."""
+        return self.spark.read.jdbc(self.url, f"({query}) answer", properties=dict(self.properties)).collect()
+
+    def _quoted(self, column: str) -> str:
         mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        name = mark + column.replace(mark, 2 * mark) + mark
-        query = f"(SELECT MIN({name}) AS low_key, MAX({name}) AS high_key FROM {table}) key_range"
-        return tuple(self.spark.read.jdbc(self.url, query, properties=dict(self.properties)).first())
+        return mark + column.replace(mark, 2 * mark) + mark

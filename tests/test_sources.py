@@ -11,12 +11,13 @@ import pytest
 
 from fitloom.errors import InputError
 from fitloom.jobs import files
-from fitloom.sources import text_files
+from fitloom.sources import listing, text_files
 from fitloom.sources.database import Database
 from fitloom.sources.folders import read_folder
 from fitloom.sources.formats import UnreadableFile, csv_records, workbook_records
 from fitloom.sources.table_store import TableStore, ingest_folder
 from fitloom.sources.uploads import DecodedUploads
+from fitloom.sources.workspace import Workspace
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -118,8 +119,12 @@ def test_every_file_is_accounted_for_and_tables_grow_by_column_name(spark, inbox
     assert sorted(row.row_id for row in again.keyed_table("income_table").collect()) == list(range(10))
 
 
-def test_a_folder_is_read_whole_through_any_file_system_of_the_session(spark, tmp_path):
+@pytest.mark.parametrize("only_spark_opens_it", [False, True])
+def test_a_folder_is_read_whole_through_any_file_system_of_the_session(spark, tmp_path, monkeypatch, only_spark_opens_it):
+    if only_spark_opens_it:
+        monkeypatch.setattr(listing, "_arrow_store", lambda *_: None)
     names = ["a b+%41é.csv", "sub/.dot.csv", "sub/_deep/er/x.csv", "_k=v/_y", "_k=v/z", "sub/empty", "_empty"]
+    names += ["_metadata.csv", "_ %41.csv"]
     contents = {name: b"" if "empty" in name else name.encode() for name in names}
     for name, content in (contents | {"upload_id=7/d%2FHomes.csv": b"7"}).items():
         (tmp_path / "in [1]" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -129,6 +134,20 @@ def test_a_folder_is_read_whole_through_any_file_system_of_the_session(spark, tm
     assert found[0] == (7, "d/Homes.csv", b"7") and sorted(row[1:] for row in found[1:]) == sorted(contents.items())
 
 
+def test_more_tables_take_no_more_jobs(spark, table, tmp_path):
+    def n_jobs(n_tables: int) -> int:
+        contents = [(n, f"t{n % n_tables}.csv", f"{'ab'[n % 2]}\n{n}\n".encode()) for n in range(40)]
+        store = TableStore(Workspace(spark, str(tmp_path / str(n_tables))))
+        spark.sparkContext.setJobGroup(store.workspace.root, "counted")
+        store.load(DecodedUploads.of(table(FILES, contents)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert sorted(int(row.b) for row in store.table("t1_table").collect()) == list(range(1, 40, n_tables))
+        assert store.table_sizes().where(f"n_rows = {40 // n_tables}").count() == n_tables
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(store.workspace.root))
+
+    assert n_jobs(40) == n_jobs(2)
+
+
 def test_repeated_and_new_header_names_each_get_a_column(table, workspace):
     store = TableStore(workspace)
     store.load(DecodedUploads.of(table(FILES, [(1, "t.csv", b"a,a,A,\n007,2,3,4\n")])))
@@ -247,3 +266,26 @@ def test_a_database_table_is_created_appended_to_and_replaced(spark, table, tmp_
     assert database.read("things").count() == 1
     with pytest.raises(InputError, match="lacks the columns: X"):
         database.read("things", "X")
+
+
+def test_a_task_repeated_after_its_commit_doubles_no_row(spark, table, tmp_path, monkeypatch):
+    database, write = Database.embedded(spark, str(tmp_path / "database")), Database._write
+    rows = [(n % 7, "equal rows must all stay") for n in range(50)]
+
+    def twice(self, df, name, mode):
+        for _ in range(2 if mode == "append" else 1):
+            write(self, df, name, mode)
+
+    monkeypatch.setattr(Database, "_write", twice)
+    database.save(table("k BIGINT, s STRING", rows), "things")
+    assert sorted(database.read("things").collect()) == sorted(rows)
+
+
+def test_a_save_that_fails_leaves_the_table_as_it_was(spark, table, tmp_path):
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    database.save(table("k BIGINT", [(1,)]), "things")
+    database._in_one_transaction('ALTER TABLE things ADD CHECK ("k" < 40)')
+    with pytest.raises(Exception, match="check constraint"):
+        database.save(table("k BIGINT", zip(range(50))), "things", "replace")
+    assert database.read("things").collect() == [(1,)]
+    assert database._ask("SELECT tablename FROM sys.systables WHERE tabletype = 'T'") == [("THINGS",)]
