@@ -5,10 +5,11 @@ import pytest
 from numpy.testing import assert_allclose
 
 from fitloom.errors import InputError
+from fitloom.functions.randomness import random_bits
 from fitloom.models import blocks
 from fitloom.models.base import TrainingSet
 from fitloom.models.networks import network
-from fitloom.models.networks.supplied import EncoderDecoder, load_matrices
+from fitloom.models.networks.supplied import EncoderDecoder, load_matrices, load_weights, weights_table
 from fitloom.models.networks.training import NeuralNetwork
 from fitloom.operators import sequences
 from fitloom.stages import Fitted
@@ -81,6 +82,55 @@ def test_a_pass_reads_every_row_once_at_any_size(frame, monkeypatch, n_rows, n_r
     assert (len(rows_read), sum(rows_read)) == (2 * n_rounds, 2 * n_rows)
 
 
+@pytest.mark.parametrize(
+    "settings",
+    [{"optimiser": "adam"}, {"optimiser": "sgd"}, {"optimiser": "sgd", "momentum": 0.5, "round_momentum": 0.3}],
+)
+def test_training_equals_plain_steps_whose_state_lasts_across_rounds(frame, settings):
+    x = np.random.default_rng(0).normal(size=(64, 2))
+    y, learner = (x[:, 0] > 0) * 1, NeuralNetwork(network.DenseNetwork((3,)), 0.05, 64, n_passes=4, **settings)
+    data = TrainingSet(frame(x, y=y), ["x0", "x1"], "y", classify=True)
+    shards = np.array(column(data.rows.withColumn("bits", random_bits("row_id", "block")), "bits")) % 4
+    start = learner.untrained(data)
+
+    def step(rows: np.ndarray, weights: np.ndarray, mean: np.ndarray, square: np.ndarray, number: int) -> np.ndarray:
+        parts = network.loss_and_gradients(start.layers, network.unflatten(start.layers, weights), x[rows], y[rows], None)
+        gradient = np.concatenate([part.ravel() for part in parts[1]])
+        if learner.optimiser == "sgd":
+            move = mean = (learner.momentum or 0) * mean + gradient
+        else:
+            mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+            move = mean / (1 - 0.9**number) * np.sqrt(1 - 0.999**number) / (np.sqrt(square) + 1e-7)
+        return np.array([weights - 0.05 * move, mean, square])
+
+    shared, change = np.array([start.weights, *np.zeros((2, len(start.weights)))]), 0
+    for number in range(1, 5):
+        averaged = sum(np.mean(shards == shard) * step(shards == shard, *shared, number) for shard in range(4))
+        averaged[0] += learner.round_momentum * change
+        shared, change = averaged, averaged[0] - shared[0]
+    assert_allclose(learner.fit(data).weights, shared[0], atol=1e-5)
+
+
+def test_successive_updates_keep_growing_with_the_rows_and_shards_stay_bounded():
+    learner = NeuralNetwork(network.DenseNetwork((3,)))
+    schedules = [learner.schedule(10**exponent, 784) for exponent in (6, 8, 10)]
+    updates = np.array([schedule.n_rounds * schedule.n_steps for schedule in schedules])
+    assert (updates[1:] > 9 * updates[:-1]).all()
+    assert schedules[-1].n_steps * learner.batch_size * 784 <= blocks.MAX_SHARD_CELLS
+
+
+def test_a_network_is_trained_further_on_rows_that_lack_some_classes(spark, frame):
+    layers, names = network.DenseNetwork((2,)).layers(1, 3), ["a", "a_bias", "b", "b_bias"]
+    start = network.NetworkModel(["x"], [0, 1, 2], layers, network.initial_weights(layers, 0))
+    learner = NeuralNetwork(network.DenseNetwork((2,)), 0.5, n_passes=3, optimiser="sgd")
+    data = TrainingSet(frame(x=[0.1] * 8, y=[2] * 8), ["x"], "y", classify=True)
+    trained = learner.train_further(start, data)
+    assert trained.predict(np.array([[0.1]])).argmax() == 2
+    assert_allclose(load_weights(weights_table(spark, layers, trained.weights, names), layers, names), trained.weights)
+    with pytest.raises(InputError, match="takes 13 weights"):
+        learner.train_further(replace(start, weights=start.weights[1:]), data)
+
+
 @pytest.mark.parametrize(
     "rows",
     [
