@@ -6,6 +6,7 @@ where MLlib's first-order solver needs a hundred or more for features of very di
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import Column
@@ -16,7 +17,15 @@ from fitloom.functions.arrays import chunks, class_probabilities, expit
 from fitloom.functions.expressions import linear_form, quote
 from fitloom.functions.scores import sigmoid
 from fitloom.models.base import Learner, Predictor, Sample, TrainingSet
-from fitloom.models.solvers import Probe, newton, quasi_newton, solve_together, sum_single_output, with_intercept
+from fitloom.models.solvers import (
+    Probe,
+    Solver,
+    newton,
+    solve_together,
+    sum_single_output,
+    truncated_newton,
+    with_intercept,
+)
 
 MIN_SHARD_CELLS = 2**20
 
@@ -28,18 +37,21 @@ def binary_sums(design: np.ndarray, y: np.ndarray, weights: np.ndarray, probe: P
     return sum_single_output(design, weights, np.logaddexp(0, scores) - y * scores, share - y, share * (1 - share))
 
 
-def _softmax_sums(design: np.ndarray, y: np.ndarray, weights: np.ndarray, probe: Probe) -> list:
+def _loss_sums(design: np.ndarray, y: np.ndarray, weights: np.ndarray, probe: Probe) -> list:
+    """Log loss, gradient and the curvature that the probe asks for. Of two classes, only the second has a score."""
     scores, n_classes = design @ probe.point, probe.point.shape[1]
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    shares = np.exp(scores)
-    is_actual = y[:, None] == np.arange(n_classes)
-    sums = [-(weights @ scores[is_actual]), design.T @ ((shares - is_actual) * weights[:, None])]
-    if not probe.curvature_side:
-        return [*sums, 0.0]
-    if probe.curvature_side < probe.point.size:
+    all_shares = class_probabilities(scores)
+    shares = all_shares[:, -n_classes:]
+    if probe.direction is not None:
+        moves = design @ probe.direction
+        changes = shares * (moves - (shares * moves).sum(axis=1, keepdims=True))
+        return [0.0, 0.0, design.T @ (changes * weights[:, None])]
+    is_actual = (y[:, None] == np.arange(all_shares.shape[1]))[:, -n_classes:]
+    losses = np.logaddexp.reduce(scores, axis=1, initial=0 if n_classes == 1 else -np.inf) - (scores * is_actual).sum(1)
+    sums = [weights @ losses, design.T @ ((shares - is_actual) * weights[:, None])]
+    if probe.curvature_side <= len(probe.point):
         scaled = design * np.sqrt(weights * (shares * (1 - shares)).mean(axis=1))[:, None]
-        return [*sums, scaled.T @ scaled]
+        return [*sums, scaled.T @ scaled if probe.curvature_side > 1 else np.einsum("ij,ij->j", scaled, scaled)]
     hessian = np.zeros((probe.point.size, probe.point.size))
     for rows in chunks(len(y), 4096):
         joint = (design[rows, :, None] * shares[rows, None, :]).reshape(-1, probe.point.size)
@@ -72,34 +84,40 @@ class LogisticModel(Predictor):
 class LogisticRegression(Learner):
     """Minimise the summed log loss plus ``1 / (2 c)`` times the squared coefficients of the unscaled features.
 
-    Up to ``max_newton_coefficients`` are found by Newton steps, to within ``tolerance``. For more, the table of second
-    derivatives would be too large, and quasi-Newton steps go on to within ``wide_tolerance``.
+    Newton steps go on until they promise less than the share ``tolerance`` of the loss, at any width. Up to
+    ``max_newton_coefficients``, one pass sums all second derivatives. For more, that table would be too large, and
+    each step is found by conjugate gradients, from its products with a few directions.
     """
 
     c: float = 1.0
     max_newton_coefficients: int = 800
     tolerance: float = 1e-9
-    wide_tolerance: float = 1e-3
 
-    def fit_many(self, data: TrainingSet, samples: Sequence[Sample]) -> list[LogisticModel]:
+    def _solver(self, start: np.ndarray) -> Solver:
         if self.c <= 0:
             raise InputError("c must be positive")
+        method = truncated_newton if start.size > self.max_newton_coefficients else newton
+        return method(start, np.append(np.full(len(start) - 1, 1 / self.c), 0.0), self.tolerance)
+
+    def fit_many(self, data: TrainingSet, samples: Sequence[Sample]) -> list[LogisticModel]:
+        return self.fit_team([self], data, samples)[0]
+
+    @staticmethod
+    def fit_team(
+        learners: Sequence["LogisticRegression"], data: TrainingSet, samples: Sequence[Sample]
+    ) -> list[list[LogisticModel]]:
+        """All penalties and samples are solved in the same passes."""
         n_classes = len(data.require_classes())
         start = np.zeros((data.width + 1, 1 if n_classes == 2 else n_classes))
-        penalty = np.append(np.full(data.width, 1 / self.c), 0.0)
-        is_wide = start.size > self.max_newton_coefficients
-        solver, tolerance = (quasi_newton, self.wide_tolerance) if is_wide else (newton, self.tolerance)
 
         def measure(block, number, probe):
-            terms = block.x, block.y, samples[number].weights(block).astype(float), probe
-            return binary_sums(*terms) if n_classes == 2 else _softmax_sums(*terms)
+            return _loss_sums(block.x, block.y, samples[number % len(samples)].weights(block).astype(float), probe)
 
-        solvers = [solver(start, penalty, tolerance) for _ in samples]
-        with data.blocks(min_rows=max(MIN_SHARD_CELLS // (start.size * len(samples)), 1000)) as blocks:
+        solvers = [learner._solver(start) for learner in learners for _ in samples]
+        with data.blocks(min_rows=max(MIN_SHARD_CELLS // (start.size * len(solvers)), 1000)) as blocks:
             # Centring changes only the intercept, and keeps it from being nearly collinear with a feature.
             # Medians do that even if a few values are wild.
             centre = blocks.total(lambda block: np.median(block.x, axis=0).astype(float) * len(block.x)) / data.n_rows
             points = solve_together(blocks, solvers, measure, lambda x: with_intercept(x) - np.append(centre, 0.0))
-        return [
-            LogisticModel(data.features, data.classes, point[-1] - centre @ point[:-1], point[:-1]) for point in points
-        ]
+        models = (LogisticModel(data.features, data.classes, at[-1] - centre @ at[:-1], at[:-1]) for at in points)
+        return list(map(list, batched(models, len(samples))))

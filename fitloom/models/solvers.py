@@ -5,7 +5,6 @@ problems, such as the folds of a cross-validation, advance in the same Spark pas
 """
 
 import warnings
-from collections import deque
 from collections.abc import Callable, Generator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -17,6 +16,7 @@ from fitloom.functions.arrays import chunks
 from fitloom.models.blocks import Block, Blocks, add
 
 MAX_STEPS = 500
+MAX_CURVATURE_SIDE = 2048
 SMALLEST_STEP = 1e-10
 CHUNK_CELLS = 2**18
 MIN_CHUNK_ROWS = 1024
@@ -25,12 +25,14 @@ MIN_CHUNK_ROWS = 1024
 class Probe(NamedTuple):
     """What to measure: coefficients with one column per output, a loss's smoothing width, and which curvature.
 
-    A side of ``point.size`` asks for the full Hessian, ``len(point)`` for one that the outputs share, 0 for none.
+    A side of ``point.size`` asks for the full Hessian, ``len(point)`` for one that the outputs share, and 1 for the
+    diagonal of that. With a ``direction``, the curvature is the Hessian times that, and nothing else is needed.
     """
 
     point: np.ndarray
     curvature_side: int
     smoothing: float = 0.0
+    direction: np.ndarray | None = None
 
 
 Solver = Generator[Probe, Sequence, np.ndarray]
@@ -79,41 +81,56 @@ def newton(point: np.ndarray, penalty: np.ndarray, tolerance: float, smoothing:
     return point
 
 
-def _quasi_newton_step(gradient: np.ndarray, history: deque, inverse: np.ndarray) -> np.ndarray:
-    step, shares = -gradient, []
-    for move, change in reversed(history):
-        shares.append(np.vdot(move, step) / np.vdot(move, change))
-        step = step - shares[-1] * change
-    step = inverse @ step
-    if history:
-        move, change = history[-1]
-        step *= np.vdot(move, change) / np.vdot(change, inverse @ change)
-    for move, change in history:
-        step = step + (shares.pop() - np.vdot(change, step) / np.vdot(move, change)) * move
+def _preconditioner(curvature: np.ndarray, penalty: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The inverse of a curvature that all outputs share, given whole or by its diagonal."""
+    if curvature.ndim == 2:
+        return _inverse(curvature, penalty).__matmul__
+    scales = 1 / (curvature + penalty + 1e-11 * (1 + curvature))
+    return scales[:, None].__mul__
+
+
+def _conjugate_gradients(point: np.ndarray, value: float, gradient: np.ndarray, penalty: np.ndarray, precondition):
+    """The Newton step from products of the Hessian with one direction per pass (Dembo and Steihaug, 1983).
+
+    It is solved roughly while the minimum is far, and ever more exactly as the gradient shrinks.
+    """
+    step, residual = np.zeros_like(gradient), -gradient
+    direction = precondition(residual)
+    size = np.vdot(residual, direction)
+    enough = size * np.clip(np.sqrt(size / (1 + value)), 1e-4, 0.1)
+    for _ in range(min(2 * gradient.size, MAX_STEPS) if size > 0 else 0):
+        *_, bent = yield Probe(point, 0, direction=direction)
+        bent = bent + penalty[:, None] * direction
+        if np.vdot(direction, bent) <= 0:
+            break
+        length = size / np.vdot(direction, bent)
+        step, residual = step + length * direction, residual - length * bent
+        smoothed, last_size = precondition(residual), size
+        size = np.vdot(residual, smoothed)
+        if size <= enough:
+            break
+        direction = smoothed + size / last_size * direction
     return step
 
 
-def quasi_newton(point: np.ndarray, penalty: np.ndarray, tolerance: float, memory: int = 40) -> Solver:
-    """L-BFGS for models too wide for a Hessian. It stops once a step promises less than ``tolerance`` of loss.
+def truncated_newton(point: np.ndarray, penalty: np.ndarray, tolerance: float) -> Solver:
+    """``newton`` for models too wide for a Hessian, with the same test for stopping.
 
-    The curvature is one matrix that all outputs share. It preconditions the steps and is renewed ever more rarely.
+    The curvature only preconditions the steps: one matrix that all outputs share or, if even that is too large, its
+    diagonal.
     """
-    value, gradient, curvature = yield from _measure(Probe(point, len(point)), penalty)
-    inverse = _inverse(curvature, penalty)
-    history = deque(maxlen=memory)
-    for number in range(1, MAX_STEPS):
-        step = _quasi_newton_step(gradient, history, inverse)
+    side = len(point) if len(point) <= MAX_CURVATURE_SIDE else 1
+    value, gradient, curvature = yield from _measure(Probe(point, side), penalty)
+    for _ in range(MAX_STEPS):
+        step = yield from _conjugate_gradients(point, value, gradient, penalty, _preconditioner(curvature, penalty))
         slope = np.vdot(gradient, step)
-        if -slope <= max(tolerance, 1e-12 * value):
+        if -slope <= tolerance * (1 + value):
             return point + step
-        probe = Probe(point, len(point) if number > 1 and number.bit_count() == 1 else 0)
-        moved, value, new_gradient, curvature = yield from _line_search(probe, step, value, slope, penalty)
-        if probe.curvature_side:
-            inverse = _inverse(curvature, penalty)
-        if np.vdot(moved - point, new_gradient - gradient) > 0:
-            history.append((moved - point, new_gradient - gradient))
-        point, gradient = moved, new_gradient
-    warnings.warn("The quasi-Newton method did not settle", ConvergenceWarning, stacklevel=2)
+        moved, lower, gradient, curvature = yield from _line_search(Probe(point, side), step, value, slope, penalty)
+        if not lower < value:
+            return point
+        point, value = moved, lower
+    warnings.warn("Newton's method did not settle", ConvergenceWarning, stacklevel=2)
     return point
 
 

@@ -6,9 +6,9 @@ from numpy.testing import assert_allclose
 from pyspark.ml import Pipeline, PipelineModel
 
 from fitloom.errors import InputError
-from fitloom.models import blocks, logistic
+from fitloom.models import blocks, logistic, solvers
 from fitloom.models.bagging import Bagging
-from fitloom.models.base import Sample, Supervised, TrainingSet
+from fitloom.models.base import Sample, Supervised, TrainingSet, fit_all
 from fitloom.models.bayes import NaiveBayes
 from fitloom.models.linear import LinearRegression
 from fitloom.models.svm import KERNELS, SupportVectorMachine
@@ -67,7 +67,16 @@ def test_both_softmax_solvers_reach_the_minimiser(training, max_newton_coefficie
     learner = logistic.LogisticRegression(max_newton_coefficients=max_newton_coefficients)
     intercepts, weights = brute.softmax_fit(GROUPS, LABELS, n_steps=3000)
     found = learner.fit(training(GROUPS, LABELS * 10)).predict(GROUPS)
-    assert_allclose(found, brute.softmax(GROUPS @ weights + intercepts), atol=1e-6 if max_newton_coefficients else 5e-3)
+    assert_allclose(found, brute.softmax(GROUPS @ weights + intercepts), atol=1e-6)
+
+
+@pytest.mark.parametrize("max_curvature_side", [2048, 1])
+def test_products_with_the_hessian_give_the_same_binary_model_as_the_hessian(training, monkeypatch, max_curvature_side):
+    monkeypatch.setattr(solvers, "MAX_CURVATURE_SIDE", max_curvature_side)
+    x = np.column_stack([GROUPS * [1, 1000], GROUPS.prod(axis=1)])
+    learners = [logistic.LogisticRegression(max_newton_coefficients=limit) for limit in (0, 100)]
+    (wide,), (narrow,) = fit_all(learners, training(x, (LABELS + np.arange(450) % 9 // 8) % 2), [Sample()])
+    assert_allclose(wide.predict(x), narrow.predict(x), atol=1e-6)
 
 
 @pytest.mark.parametrize("learner", [logistic.LogisticRegression(), NaiveBayes()])
