@@ -4,6 +4,7 @@ import pytest
 from fitloom.errors import InputError
 from fitloom.models.trees.forest import RandomForest
 from fitloom.operators import feature_scores, selection
+from tests import brute_force as brute
 
 FEATURES = ["x0", "x1", "x2"]
 
@@ -80,3 +81,16 @@ def test_an_absent_target_and_text_features_are_refused(table, selector):
         selector(["x"], "price").fit(rows)
     with pytest.raises(InputError, match="s is text"):
         selector(["x", "s"], "y").fit(rows)
+
+
+def test_neighbour_information_equals_that_from_all_pairs(frame, many_partitions):
+    rng = np.random.default_rng(0)
+    y = np.append(rng.integers(3, size=900), [7, 8, 8, 9, 9, 9])
+    rows = frame(np.column_stack([y + rng.normal(size=906), (y + rng.normal(size=906)).round(), np.full(906, 0.1)]), y=y)
+    expected = [brute.neighbour_information(rows.toPandas().set_index("row_id"), name, "y") for name in FEATURES]
+    for kind, method in {"class": "neighbour_info_classif", "value": "neighbour_info_regression"}.items():
+        chosen = selection.UnivariateSelector(FEATURES, "y", method, k=2).fit(rows)
+        assert list(chosen.scores.values()) == pytest.approx([own[kind] for own in expected], abs=1e-9)
+        assert chosen.kept == ["x0", "x1"]
+        too_few = selection.UnivariateSelector(FEATURES, "y", method).fit(rows.where("row_id IN (900, 901)"))
+        assert set(too_few.scores.values()) == {0}
