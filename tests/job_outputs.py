@@ -36,7 +36,9 @@ WRITTEN = {
     "encode_label": fitted("house_sales_label_encoding"),
     "encode_one_hot": f"indicator_names {fitted('house_sales_one_hot_encoding')}",
     "encode_ordinal": fitted("subscribers_ordinal_encoding"),
+    "exact_tree_rules": "rules leaves test_metrics model",
     "find_non_numeric_cells": "bad_rows",
+    "fine_tune_image_network": "predictions history network_weights model",
     "forest_classifier": f"runs {CLASSIFIED}",
     "forest_sweep": "runs models/*",
     "fully_grown_trees": "predictions test_metrics confusion_matrix",
@@ -62,6 +64,7 @@ WRITTEN = {
     "mean_shift_clusters": "flowers_clustered centres",
     "naive_bayes_classifier": CLASSIFIED,
     "naive_bayes_cross_validation": "test_metrics",
+    "neighbour_mutual_info": "wines_univariate_class wines_univariate_value",
     "news_title_bidirectional": CLASSIFIED,
     "news_title_classifier": CLASSIFIED,
     "news_title_sequences": "title_corpus",

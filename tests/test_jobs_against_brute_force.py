@@ -219,6 +219,26 @@ def test_absolute_error_tree_predicts_leaf_medians_as_well_as_an_exhaustive_one(
     assert errors[test.index].mean() <= 0.55 * (test.price - train.price.median()).abs().mean()
 
 
+@of(regression.exact_tree_rules)
+def test_price_rules_are_those_of_trying_every_threshold(found, data_dir):
+    train, test = split(read(data_dir, "house_sales", [*HOUSE_FEATURES, "price"]))
+    rules = brute.best_first_rules(train[list(HOUSE_FEATURES)].to_numpy(float), train.price.to_numpy(), 84, 16)
+    splits = found.dropna(subset="feature").itertuples()
+    assert {row.node: (HOUSE_FEATURES.index(row.feature), row.threshold) for row in splits} == rules
+    assert len(found) == 2 * len(rules) + 1
+
+    def prices(sales: pd.DataFrame, node: str) -> pd.Series:
+        for depth in range(1, len(node)):
+            feature, cut = rules[node[:depth]]
+            sales = sales[(sales[HOUSE_FEATURES[feature]] > cut) == (node[depth] == "R")]
+        return sales.price
+
+    for row in found.itertuples():
+        seen, unseen = prices(train, row.node), prices(test, row.node)
+        expected = len(seen), len(unseen), seen.mean(), (unseen - seen.mean()).abs().mean()
+        assert_allclose([row.n_train, row.n_test, row.prediction, row.test_mae], expected)
+
+
 @of(regression.house_price_forest)
 def test_price_forest_beats_the_median(found, data_dir):
     _, test = split(read(data_dir, "house_sales", [*HOUSE_FEATURES, "price"]), 0.7, 64)
@@ -372,6 +392,15 @@ def test_binned_information_is_near_the_neighbour_estimate_for_values(found, dat
     assert_allclose(found.score, expected, atol=0.07)
 
 
+@of(selection.neighbour_mutual_info)
+def test_neighbour_information_matches_all_pairs(found, wines):
+    scores = found.set_index(["feature", "target_kind"]).score
+    for feature in ("alcohol", "sulphates"):
+        assert scores[feature].to_dict() == pytest.approx(brute.neighbour_information(wines, feature, "quality"), abs=1e-7)
+    for _, own in found.groupby("target_kind"):
+        assert sorted(own.feature) == sorted(WINE) and own.score[~own.selected].item() == own.score.min()
+
+
 @of(selection.pca_reduce)
 def test_components_match_a_singular_value_decomposition(found, wines):
     scaled = brute.standardised(wines[WINE].to_numpy())
@@ -501,17 +530,29 @@ def test_image_scores_match_a_window_by_window_convolution(found, matrices, data
         assert scored.class_name == names[expected.argmax()]
 
 
+@of(images.fine_tune_image_network)
+def test_fine_tuning_starts_from_the_supplied_network_and_improves_on_it(found, labelled_images, spark, data_dir):
+    test, passes = split(labelled_images)[1], dict(list(found.groupby("pass_no")))
+    supplied = images.score_image_network(spark, data_dir).toPandas().set_index("row_id")
+    assert list(passes) == list(range(6)) and all(own.index.equals(test.index) for own in passes.values())
+    assert_allclose(np.stack(passes[0].probabilities), np.stack(supplied.probabilities[test.index]))
+    first, last = (np.mean([-np.log(row.probabilities[row.actual]) for row in passes[n].itertuples()]) for n in (1, 5))
+    assert last < first
+    assert_class_outcomes(passes[5], range(10), 0.7)
+
+
 @of(images.score_two_input_network)
 def test_two_input_scores_match_a_step_by_step_reading(found, data_dir):
     by_name = read(data_dir, "sequence_weights").sort_values("row_no").groupby("matrix_name")
     weights = [np.stack(by_name.get_group(name).weights).astype(float) for name in images.HALVES_MATRICES]
     pixels = read(data_dir, "images").pixels
-    assert found.step_probabilities.notna().to_dict() == pixels.map(is_whole_image).to_dict()
-    for key, steps in found.step_probabilities.dropna()[::100].items():
+    assert found.probabilities.notna().to_dict() == pixels.map(is_whole_image).to_dict()
+    for key, steps in found.probabilities.dropna()[::100].items():
         upper, lower = pixels[key].reshape(2, 14, 28) / 255
         outputs, cell = brute.read_sequence(upper, *weights[:3], *np.zeros((2, 256)))
         outputs, _ = brute.read_sequence(lower, *weights[3:6], outputs[-1], cell)
         assert_allclose(np.stack(steps), brute.softmax(outputs @ weights[6] + weights[7]), rtol=1e-6)
+        assert found.predictions[key].tolist() == np.stack(steps).argmax(axis=1).tolist()
 
 
 @of(profiling.approx_column_profile)
