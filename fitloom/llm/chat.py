@@ -124,8 +124,9 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     """
 
     def entry(part: Column, **given: Column) -> Column:
-        blank = {"said": F.when(F.lit(False), said)} | dict.fromkeys(("role_before", "role_after"), F.nullif(role, role))
-        return F.struct(part.cast("long").alias("part"), *(value.alias(name) for name, value in (blank | given).items()))
+        no_role = F.lit(None).cast("string")
+        fields = {"said": F.when(F.lit(False), said), "role_before": no_role, "role_after": no_role} | given
+        return F.struct(part.cast("long").alias("part"), *(value.alias(name) for name, value in fields.items()))
 
     n_turns, role, said = F.col("n_turns"), F.col("role"), F.struct(*_TURN_ORDER)
     overlong = stored(turns.groupBy("conv_id").agg(F.count("*").alias("n_turns")).where(n_turns > max_turns))
@@ -166,7 +167,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     groups = _in_parts(plain, max_turns).groupBy("conv_id", "part", "n_parts")
-    neighbours = (F.try_element_at(F.collect_list(name), F.lit(1)).alias(name) for name in ("role_before", "role_after"))
+    neighbours = (F.get(F.collect_list(name), 0).alias(name) for name in ("role_before", "role_after"))
     collected = groups.agg(F.sort_array(F.collect_list("said")).alias("turns"), *neighbours)
 
     continues = F.element_at("turns", 1)["role"].eqNullSafe(F.col("role_before"))

@@ -111,7 +111,8 @@ def _counts(examples: DataFrame, settings: KneserNeySettings) -> DataFrame:
     schema = ", ".join(["history BIGINT, word BIGINT", *(f"n_{m} DOUBLE" for m in range(2 * settings.folds + 2))])
 
     def count_wave(wave: int) -> DataFrame:
-        parcels = map_texts(texts, partial(_slice_counts, wave=wave, waves=settings.waves, n_buckets=n_buckets), PARCELS)
+        count = partial(_slice_counts, wave=wave, waves=settings.waves, n_buckets=n_buckets)
+        parcels = map_texts(texts, count, PARCELS)
         return stored(per_bucket(parcels, _COUNT, partial(_bucket_counts, settings=settings), schema))
 
     return reduce(DataFrame.union, map(count_wave, range(settings.waves + 1)))
@@ -132,7 +133,8 @@ def _weights(counts: DataFrame, settings: KneserNeySettings) -> tuple[np.ndarray
     totals = totals.groupBy(history, word).agg(*(F.sum(name).alias(name) for name in totals.columns[2:]))
     keeps_any = F.col(f"kept_{models[-2]}") + F.col(f"kept_{models[-1]}") > 0
     totals = written(totals.where((history == ANY) | keeps_any))
-    handed = [F.greatest(n[model] - F.col(f"kept_{model}"), F.least(n[model], F.lit(settings.discount))) for model in models]
+    at_least = [F.least(count, F.lit(settings.discount)) for count in n]
+    handed = [F.greatest(n[model] - F.col(f"kept_{model}"), at_least[model]) for model in models]
 
     words, histories = totals.where(history == ANY), totals.where(history != ANY)
     shared = [F.when(word == ANY, k).otherwise(F.least(k, F.lit(settings.word_discount))) for k in handed]
@@ -228,7 +230,8 @@ class LikelihoodRatios:
         n_words, *totals = (F.col("sums")[place] for place in range(3))
         if self._has_others:
             content = F.xxhash64(F.col("text").cast("string"), "fold").alias("content")
-            rest = self._rarer_sums(rows.select(F.col("text").cast("string"), F.col("fold").cast("int"), content), price)
+            texts = rows.select(F.col("text").cast("string"), F.col("fold").cast("int"), content)
+            rest = self._rarer_sums(texts, price)
             summed = attach(summed.withColumn("content", content), rest, ["content"])
             totals = [total + F.coalesce(name, F.lit(0.0)) for total, name in zip(totals, rest.columns[1:])]
         means = (F.try_divide(total, n_words).alias(name) for total, name in zip(totals, ("margin", "excess")))
@@ -250,4 +253,5 @@ class LikelihoodRatios:
         known, more = F.col("known"), F.col("more")
         words = answered.groupBy("content", "place", known).agg(F.sum(F.col("weights")[F.col("fold")]).alias("more"))
         gained = F.greatest(known + more, F.lit(price)) - F.greatest(known, F.lit(price))
-        return stored(words.groupBy("content").agg(F.sum(more).alias("more_margin"), F.sum(gained).alias("more_excess")))
+        sums = F.sum(more).alias("more_margin"), F.sum(gained).alias("more_excess")
+        return stored(words.groupBy("content").agg(*sums))

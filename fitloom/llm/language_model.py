@@ -205,7 +205,8 @@ def score_documents(
     frequencies alone. Shards follow from the rows, not from the cluster or the order of storage.
 
     A null or empty text is the end token alone. Repeated rows are each learned from and each scored, ids may be
-    null, and a null condition is false. Without training rows the untrained network scores.
+    null, and a null condition is false. Without training rows the untrained network scores. Other columns are ignored,
+    and of equally frequent words the one with the lower hash gets a unit of its own first.
     """
     doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(

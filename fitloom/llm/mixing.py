@@ -158,6 +158,7 @@ def plan_mix(
 
     Null is a source like any other. Rows equal in id, source and text are drawn together and have one row in the
     plan. A document without words gets its source's whole copies only. A missing or negative priority is the lowest.
+    Other columns are ignored, and an empty table gives an empty plan.
     """
     units = _units(docs, priority)
     sources = stored(_weighted(units.groupBy("source").agg(F.sum("words").alias("source_size")), weights))

@@ -30,6 +30,8 @@ from fitloom.llm.tokenizer import encoding_function
 from fitloom.llm.words import binary_parts, binary_values
 
 GROUPS_PER_TASK = 8
+# Added to each text's size, so that a group of empty texts is bounded too.
+BYTES_PER_ROW = 64
 # What so many groups leave over is packed again as one.
 GROUPS_MERGED = 64
 
@@ -194,13 +196,15 @@ def _numbered_copies(docs: DataFrame) -> tuple[DataFrame, int]:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("content"), text.alias("text"))
     key, n_rows = ["doc_id", "content"], F.col("n_rows")
-    sizes = stored(texts.groupBy(*key).agg(F.count("*").alias("n_rows"), F.sum(F.octet_length("text") + 64).alias("size")))
+    size = F.sum(F.octet_length("text") + BYTES_PER_ROW).alias("size")
+    sizes = stored(texts.groupBy(*key).agg(F.count("*").alias("n_rows"), size))
     n_bytes, most_rows = sizes.agg(F.sum("size"), F.max(n_rows)).first()
     first = F.lit(0).cast("long").alias("copy")
     if (most_rows or 1) == 1:
         return texts.select("*", first), n_bytes or 0
     marked = attach(texts, sizes.where(n_rows > 1).drop("size"), key)
-    copies = marked.where(n_rows > 1).dropDuplicates(key).select(*texts.columns, F.explode(F.sequence(first, n_rows - 1)))
+    numbers = F.explode(F.sequence(first, n_rows - 1))
+    copies = marked.where(n_rows > 1).dropDuplicates(key).select(*texts.columns, numbers)
     return marked.where(n_rows.isNull()).select(*texts.columns, first).union(copies), n_bytes
 
 

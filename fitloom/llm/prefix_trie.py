@@ -152,7 +152,8 @@ def prefix_trie(steps: DataFrame, conversations: DataFrame | None = None, band_h
     nodes = stored(distinct.join(children.hint("merge"), "node", "left").fillna({"n_children": 0}))
 
     n_convs, n_children = F.col("n_convs"), F.col("n_children")
-    own = nodes.select("node", (n_children == 0).cast("long"), (n_convs - 1) * F.col("n_tokens")).toDF("node", *_AMOUNTS)
+    is_leaf, saved = (n_children == 0).cast("long"), (n_convs - 1) * F.col("n_tokens")
+    own = nodes.select("node", is_leaf, saved).toDF("node", *_AMOUNTS)
     totals = _subtree_totals(own, visits, steps.agg(F.max("depth")).first()[0] or 0, band_height)
 
     # A node of one conversation is named by it, so only the names of shared nodes are looked up.

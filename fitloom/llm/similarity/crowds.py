@@ -93,7 +93,8 @@ class Crowds:
 
     def _n_blocks(self, chosen: Column, block_sets: Column) -> Column:
         """An aggregate: how many blocks of so many sets the chosen members fill, within the limits of the plan."""
-        by_sets = F.count_if(chosen) / F.least(F.greatest(block_sets, F.lit(MIN_BLOCK_SETS)), F.lit(self.plan.block_sets))
+        within_limits = F.least(F.greatest(block_sets, F.lit(MIN_BLOCK_SETS)), F.lit(self.plan.block_sets))
+        by_sets = F.count_if(chosen) / within_limits
         by_shingles = F.sum(F.when(chosen, F.least(F.col("size") / self.plan.block_shingles, F.lit(1.0))))
         return F.ceil(F.greatest(by_sets, by_shingles))
 

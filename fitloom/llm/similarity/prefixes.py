@@ -114,10 +114,10 @@ def _block_prefixes(block: pa.Table, counts: np.ndarray, similarity: Similarity,
 def adaptive_prefixes(sets: DataFrame, similarity: Similarity, plan: JoinPlan) -> DataFrame:
     """For each set, the ``matches`` that it asks for, the shared shingles of its prefix, and how many are ``unseen``.
 
-    Rare shingles are its ``postings``, and the others are ``frequent``. Those of the latter that could be a pair's first
-    match put it into ``crowds``, each named by the lowest node that has the shingle. ``rest`` counts the set's shingles
-    from that one on. Sets are dealt into blocks, and each block asks once for each of its shingles, so a common shingle
-    is no hot key.
+    Rare shingles are its ``postings``, and the others are ``frequent``. Those of the latter that could be a pair's
+    first match put it into ``crowds``, each named by the lowest node that has the shingle. ``rest`` counts the set's
+    shingles from that one on. Sets are dealt into blocks, and each block asks once for each of its shingles, so a
+    common shingle is no hot key.
     """
     n_buckets = bucket_count(sets.sparkSession, sets.agg(F.sum("size")).first()[0] or 0)
 

@@ -64,7 +64,8 @@ class TokenStore:
         """Encode every row, append ``end_id`` and write the store, which must not exist yet.
 
         A null or empty text is just the end id. Repeated rows are all stored; rows of one id are ordered by the
-        hash of their text, and those without an id come last. An empty table gives an empty store.
+        hash of their text, and those without an id come last. An empty table gives an empty store, and other columns
+        are ignored.
         """
         encode = encoding_function(self.spark, tokenizer_file, end_id)
 

@@ -52,7 +52,8 @@ class ToxicityModel:
     def _scored(self, docs: DataFrame) -> DataFrame:
         rows = docs.select(F.struct("*").alias("row"), "text", F.lit(self.ratios.n_folds).alias("fold"))
         log_odds = self.slope * _evidence() + self.intercept
-        return self.ratios.compare(rows, self.price).withColumn("score", F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)))
+        score = F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
+        return self.ratios.compare(rows, self.price).withColumn("score", score)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, label: str, folds: int) -> DataFrame:

@@ -23,7 +23,8 @@ HOSTILE = [ROLE_MARK, TEXT_MARK, END_MARK, ESCAPE, "A", "B", "<|", "end|>", "</s
 
 def read_back(formatted, template: ChatTemplate = ChatTemplate()) -> list:
     text = F.col("formatted")
-    added = {"turns": template.read_turns(text, F.col("open_role")), "learned": template.read_learned(text, F.col("loss_spans"))}
+    turns = template.read_turns(text, F.col("open_role"))
+    added = {"turns": turns, "learned": template.read_learned(text, F.col("loss_spans"))}
     return formatted.withColumns(added).orderBy("conv_id", "part").collect()
 
 
@@ -57,7 +58,8 @@ def test_hostile_texts_read_back_exactly(table, many_partitions, max_turns):
 @pytest.mark.parametrize("max_turns", [1, 3])
 def test_the_joined_parts_are_the_same_text_whatever_their_size(table, max_turns):
     roles = ["user"] * 7 + ["assistant"] * 2 + ["user", "assistant", "assistant", "assistant", "assistant"]
-    turns, template = table(TURNS, [(1, n, role, f"t{n}") for n, role in enumerate(roles)]), ChatTemplate(learn_end=True)
+    turns = table(TURNS, [(1, n, role, f"t{n}") for n, role in enumerate(roles)])
+    template = ChatTemplate(learn_end=True)
     whole, parts = (format_conversations(turns, template, size) for size in (1024, max_turns))
     assert "".join(part.formatted for part in parts.orderBy("part").collect()) == whole.first().formatted
     assert conversation_digests(parts, template).collect() == conversation_digests(whole, template).collect()

@@ -53,7 +53,8 @@ def test_merged_sketches_are_the_sketch_of_the_whole(table):
 def test_a_verbatim_excerpt_is_contained_or_gives_no_evidence(table):
     book = " ".join(BOOK[:3000])
     excerpts = [" ".join(BOOK[start : start + length]) for start in range(0, 2900, 20) for length in (1, 4, 5, 12)]
-    assert {contained for contained, _ in compare(table, ScaledSketch(), [(part, book) for part in excerpts])} == {None, 1}
+    estimates = compare(table, ScaledSketch(), [(part, book) for part in excerpts])
+    assert {contained for contained, _ in estimates} == {None, 1}
 
 
 def test_estimates_are_those_of_the_shingles_whose_own_sketch_is_not_empty(table):

@@ -148,7 +148,8 @@ def test_passages_are_cut_from_a_table_of_ids_and_texts_alone(spark, table):
     passage = " ".join(f"w{place}" for place in range(20))
     docs = table("doc_id BIGINT, text STRING", [(1, passage), (2, passage), (3, f"new {passage}"), (4, None)])
     cut = corpus_pipeline.remove_repeated_passages(spark, docs, "")
-    assert [(key, text and text.strip()) for key, text in sorted(cut.collect())] == [(1, passage), (3, "new"), (4, None)]
+    left = [(key, text and text.strip()) for key, text in sorted(cut.collect())]
+    assert left == [(1, passage), (3, "new"), (4, None)]
 
 
 def test_the_pipeline_on_empty_tables(spark, data_dir, tmp_path):

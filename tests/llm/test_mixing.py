@@ -55,6 +55,23 @@ def test_each_stratum_takes_a_fixed_number_of_the_lowest_odds_ratios(plan):
             assert chosen.sum() == pytest.approx(stratum.inclusion.sum())
 
 
+def test_copies_equal_those_of_a_plain_pareto_sample_from_the_same_draws(plan):
+    expected = {}
+    for _, source in plan.groupby("source", dropna=False):
+        whole, fraction = divmod(source.target.iloc[0] / source["size"].sum(), 1)
+        expected |= dict.fromkeys(source.doc_id, whole)
+        worded, owed = source[source["size"] > 0], 0.0
+        for _, stratum in reversed(list(worded.groupby(np.floor(STRATA_PER_DOUBLING * np.log2(worded["size"]))))):
+            sizes = stratum["size"]
+            wanted, per_draw = owed + fraction * sizes.sum(), (sizes**2).sum() / sizes.sum()
+            n_drawn = len(sizes) if wanted + per_draw / 2 > sizes.sum() else max(int(wanted / per_draw + 0.5), 0)
+            owed = wanted - (sizes.sum() if n_drawn == len(sizes) else n_drawn * per_draw)
+            inclusion = (n_drawn * sizes / sizes.sum()).clip(upper=1)
+            ranks = stratum.draw / (1 - stratum.draw) * (1 - inclusion) / inclusion
+            expected |= dict.fromkeys(stratum.doc_id[ranks.nsmallest(n_drawn).index], whole + 1)
+    assert dict(zip(plan.doc_id, plan.copies)) == expected
+
+
 def test_documents_are_drawn_in_proportion_to_their_priority(documents):
     docs = documents([(key, "one two", "a") for key in range(6000)])
     plan = plan_mix(docs, {"a": 1}, share=0.3, priority=1 + F.col("doc_id") % 3).toPandas()

@@ -72,7 +72,8 @@ def test_the_result_is_the_same_under_any_partitioning_and_few_steps_are_short(d
     short = Counter(tier for (tier, _), n_windows in windows.items() if n_windows * tier < SMALL.step_tokens)
     assert max(short.values()) == 1 and sum(len(sequence.ids) < 4 * sequence.tier for sequence in first) <= 1
     beginnings = [(piece.doc_id, piece.copy) for sequence in first for piece in sequence.pieces if piece.start == 0]
-    assert sorted(beginnings) == [(key, copy) for key, n in Counter(key for key, *_ in rows).items() for copy in range(n)]
+    n_rows = Counter(key for key, *_ in rows)
+    assert sorted(beginnings) == [(key, copy) for key, n in n_rows.items() for copy in range(n)]
 
 
 def test_repeated_rows_and_an_empty_table(documents):

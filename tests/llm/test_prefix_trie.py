@@ -43,7 +43,7 @@ def test_no_node_is_copied_beyond_its_band(table):
 
 def test_nulls_ties_and_repeated_rows(table, salted_joins):
     long = "é" * 200_000
-    rows = [(1, 5, "user", long), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, None, None, None), (None, 0, "user", "")]
+    rows = [(1, 5, "user", long), *[(1, 5, "user", "a")] * 2, (1, None, None, None), (None, 0, "user", "")]
     expected = [("", ""), ("user", "a"), ("user", "a"), ("user", long)]
     rows += [(2, place, *turn) for place, turn in enumerate(expected)]
     steps = steps_of(table(TURNS, rows).selectExpr("*", "1 AS depth", "2 AS count", "3 AS n_tokens"))

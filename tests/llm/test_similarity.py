@@ -63,7 +63,8 @@ def test_filled_in_templates_are_verified_about_as_often_as_they_link(documents)
     form = [f"t{place}" if place % 8 else "{}" for place in range(1, 100)]
     texts = [" ".join(form).format(*rng.choices("abcd", k=12)) for _ in range(600)]
     _, sets = shingle_sets(documents(rows_of(texts)), similarity, waves=1)
-    one_tile = adaptive_prefixes(sets, similarity, JoinPlan()).selectExpr("*", "0 AS block", "0 AS first", "0 AS second")
+    prefixes = adaptive_prefixes(sets, similarity, JoinPlan())
+    one_tile = prefixes.selectExpr("*", "0 AS block", "0 AS first", "0 AS second")
     n_links = len(plain.links(dict(enumerate(set(texts))), 3, "0.9"))
     assert n_links <= len(tile_candidates(one_tile.toArrow(), similarity)[0]) < 600 * 599 / 2 / 100
 

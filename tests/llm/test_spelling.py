@@ -19,7 +19,8 @@ def test_tiles_find_exactly_the_single_edits_within_groups(members):
     groups, words = map(list, zip(*sorted(members)))
     found = [pair for a, b, _ in single_edits(words, np.array(groups), 4) for pair in zip(a, b)]
     pairs = ((a, b) for a, b in combinations(range(len(words)), 2) if 4 in (len(words[a]), len(words[b])))
-    assert sorted(found) == [(a, b) for a, b in pairs if groups[a] == groups[b] and plain.one_edit_apart(words[a], words[b])]
+    pairs = ((a, b) for a, b in pairs if groups[a] == groups[b])
+    assert sorted(found) == [(a, b) for a, b in pairs if plain.one_edit_apart(words[a], words[b])]
 
 
 @pytest.mark.parametrize("max_group", [256, 3])

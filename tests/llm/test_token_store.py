@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from fitloom.llm.token_store import Layout, TokenStore
 from tests.llm import plain
@@ -58,3 +59,10 @@ def test_an_empty_store_and_no_overwriting(spark, documents, tmp_path):
     assert store.documents().count() == store.token_range(0, 9).count() == 0
     with pytest.raises(AnalysisException):
         store.write(documents([]), 0)
+
+
+def test_different_texts_of_one_id_are_stored_in_the_order_of_their_hashes(spark, documents, tmp_path):
+    docs = documents([(1, f"text {number}", None) for number in range(9)])
+    stored = TokenStore(spark, str(tmp_path / "store")).write(docs, 0).documents().orderBy("start").collect()
+    by_hash = docs.orderBy(F.xxhash64("text")).collect()
+    assert [row.ids for row in stored] == [plain.token_ids(row.text, 0) for row in by_hash]

@@ -1,4 +1,3 @@
-import math
 import random
 
 import numpy as np
@@ -47,7 +46,8 @@ EXAMPLES = [(text_of(key), int(key % 5 == 0), key % 3, (1.0, 0.5, 1.0, 0.25)[key
 
 @pytest.mark.parametrize("settings", [KneserNeySettings(), KneserNeySettings(0.75, 0.5, waves=1, max_broadcast=300)])
 def test_margins_equal_those_of_plain_kneser_ney_models(table, salted_joins, settings):
-    ratios = LikelihoodRatios(table("text STRING, label INT, fold INT, weight DOUBLE", EXAMPLES).repartition(3), settings)
+    examples = table("text STRING, label INT, fold INT, weight DOUBLE", EXAMPLES).repartition(3)
+    ratios = LikelihoodRatios(examples, settings)
     texts = [text_of(key).upper() for key in (0, 0, 1, 500, 501, 502)] + ["never seen w0", *ODD_TEXTS[3:]]
     found = ratios.compare(table("text STRING, fold INT", [(text, fold) for text in texts for fold in (1, 3)]), 1.5)
     found = found.collect()
@@ -55,7 +55,7 @@ def test_margins_equal_those_of_plain_kneser_ney_models(table, salted_joins, set
         counted = [(text, label, weight) for text, label, own, weight in EXAMPLES if own != fold]
         probability = plain.kneser_ney(counted, settings.discount, settings.word_discount)
         for row in (row for row in found if row.fold == fold):
-            logs = np.array([math.log(probability(1, *pair) / probability(0, *pair)) for pair in plain.bigrams(row.text)])
+            logs = np.log([probability(1, *pair) / probability(0, *pair) for pair in plain.bigrams(row.text)])
             assert (row.margin, row.excess) == pytest.approx((logs.mean(), np.maximum(logs - 1.5, 0).mean()), abs=1e-5)
     assert len(found) == 2 * len(texts)
 
