@@ -171,7 +171,8 @@ class TrainingSet:
     ) -> Blocks:
         """Cache the rows for passes, with features ``recode(x)``, classes numbered from 0, and ``carry(x)`` beside."""
         n_shards = shard_count(self.rows, self.n_rows, self.width, min_rows, n_models)
-        return Blocks.pack(self._block_rows(), n_shards, self._preparation(recode, carry), self.n_rows * self.width, deal)
+        prepare = self._preparation(recode, carry)
+        return Blocks.pack(self._block_rows(), n_shards, prepare, self.n_rows * self.width, deal)
 
     def rounds(self, n_rounds: int, n_blocks: int) -> Rounds:
         """Store the rows for passes that go round by round, with classes numbered from 0."""

@@ -136,7 +136,7 @@ class RandomForest(Learner):
         )
 
     def seedlings(self, data: TrainingSet, rules: Rules, sample: Sample, n_growing: int) -> list[Seedling]:
-        """One for each tree. ``n_growing`` trees grow at the same time, and no bud is more than a core's share of them."""
+        """One for each tree. ``n_growing`` trees grow at once, and no bud is more than a core's share of them."""
         bud_rows = min(self.branch_rows, groves.MAX_GROVE_CELLS // max(data.width + 2, rules.n_sums))
         if self.trees_per_crown == 1 and self.criterion != "absolute_error":
             bud_rows = min(bud_rows, math.ceil(data.n_rows * n_growing / parallelism(data.spark)))
@@ -148,7 +148,9 @@ class RandomForest(Learner):
         return self.fit_team([self], data, samples)[0]
 
     @staticmethod
-    def fit_team(learners: Sequence["RandomForest"], data: TrainingSet, samples: Sequence[Sample]) -> list[list[Forest]]:
+    def fit_team(
+        learners: Sequence["RandomForest"], data: TrainingSet, samples: Sequence[Sample]
+    ) -> list[list[Forest]]:
         """All trees of all forests share their passes and their groves."""
         seedlings, leaders = [], []
         sizes = [learner.n_trees for learner in learners for _ in samples]
@@ -162,7 +164,8 @@ class RandomForest(Learner):
 
         by_learner = list(batched((range(end - n, end) for n, end in zip(sizes, accumulate(sizes))), len(samples)))
         spans = (range(forests[0].start, forests[-1].stop) for forests in by_learner)
-        trees = whole_trees(crowns, branches, [own for own in spans if n_bytes[own].sum() <= MAX_COLLECTED_BRANCH_BYTES])
+        small = [numbers for numbers in spans if n_bytes[numbers].sum() <= MAX_COLLECTED_BRANCH_BYTES]
+        trees = whole_trees(crowns, branches, small)
 
         def model(numbers: range) -> Forest:
             importances = gains[numbers].sum(axis=0) / (gains[numbers].sum() or 1.0)

@@ -149,11 +149,11 @@ class _Wave:
     def _branches(self, grove: int, block: Block) -> Iterator[tuple[int, int, Tree]]:
         ranked = RankedRows(block.x, block.y)
         for number, crown in self.crowns.items():
-            buds = [bud for bud in self.buds[number] if crown.groves[bud.node] == grove] if grove in crown.groves else []
-            if buds:
-                seedling = self.seedlings[number]
-                counts, leaves = seedling.counts(block), crown.tree.leaves(block.x)
-            for bud in buds:
+            if grove not in crown.groves:
+                continue
+            seedling = self.seedlings[number]
+            counts, leaves = seedling.counts(block), crown.tree.leaves(block.x)
+            for bud in (bud for bud in self.buds[number] if crown.groves[bud.node] == grove):
                 if len(rows := np.flatnonzero((leaves == bud.node) & (counts > 0))):
                     growth = Growth(seedling.rules, np.uint64(bud.luck ^ self.luck_shifts[number]), bud.depth)
                     yield number, bud.node, ranked.grow(growth, rows, counts[rows])
@@ -164,11 +164,13 @@ class _Wave:
         for grove, own in groupby(parcels, lambda parcel: parcel[0]):
             bits, x, y, fold = map(np.hstack, zip(*(unpack_arrays(content) for _, content in own)))
             order = bits.argsort()
-            for number, node, branch in self._branches(grove, Block(bits[order], x.T[order].copy(), y[order], fold[order])):
+            block = Block(bits[order], x.T[order].copy(), y[order], fold[order])
+            for number, node, branch in self._branches(grove, block):
                 rules = self.seedlings[number].rules
                 place = {"grove": [grove], "tree": [number], "node": [node], "n_bytes": [branch.n_bytes]}
                 gains = to_lists(np.bincount(branch.feature, branch.gain, rules.n_features)[None])
-                yield pa.record_batch(place | {"gains": gains, "nodes": [branch.to_bytes(len(rules.shapes) > 1)]})
+                content = branch.to_bytes(whole=len(rules.shapes) > 1)
+                yield pa.record_batch(place | {"gains": gains, "nodes": [content]})
 
     def set_leaf_medians(self, blocks: Blocks) -> None:
         """Give the leaves of crowns grown for absolute error their exact medians, however many rows they have."""

@@ -86,7 +86,9 @@ class Ranges:
     is_open: np.ndarray
 
     @classmethod
-    def of_rows(cls, rules: Rules, keys: np.ndarray, values: np.ndarray, y: np.ndarray, weights: np.ndarray) -> "Ranges":
+    def of_rows(
+        cls, rules: Rules, keys: np.ndarray, values: np.ndarray, y: np.ndarray, weights: np.ndarray
+    ) -> "Ranges":
         """One range for each key that occurs."""
         distinct, numbers = numbered(keys, int(keys.max(initial=-1)) + 1)
         low, high = np.full(len(distinct), np.inf), np.full(len(distinct), -np.inf)

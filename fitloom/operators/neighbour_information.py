@@ -2,8 +2,8 @@
 
 Each row's distance to its k-th nearest neighbour is its radius, and the estimate compares k with how many rows lie
 within that radius along a single column (Kraskov and others, 2004; Ross, 2014 for classes). All features are searched
-in one tiled neighbour join, kept apart by an extra coordinate. The rows within a radius are the difference of two ranks,
-so they are counted by one sort, and no pairs are listed.
+in one tiled neighbour join, kept apart by an extra coordinate. The rows within a radius are the difference of two
+ranks, so they are counted by one sort, and no pairs are listed.
 """
 
 import math
@@ -86,7 +86,7 @@ def _ranges(values_and_radii: np.ndarray) -> np.ndarray:
 
 
 def _summed_digammas(questions: DataFrame) -> dict[int, float]:
-    """By ``slot``, the summed digamma of how many values of its ``axis`` are closer to each ``value`` than its ``radius``."""
+    """By ``slot``, the summed digamma of how many values on its ``axis`` are within each one's ``radius``."""
     bounds = matrix_function(_ranges, F.array("value", "radius"), "array<double>")
 
     def event(at: Column, sign: int) -> Column:
@@ -117,7 +117,8 @@ def information_with_value(
     if n_rows <= k:
         return np.zeros(len(features))
     cells = df.select(y.alias("y"), F.posexplode(F.array(*xs)).alias("slot", "x"))
-    measured = _with_radii(cells.select("slot", F.col("slot").alias("group"), F.array("x", "y").alias("point")), n_rows, k)
+    points = cells.select("slot", F.col("slot").alias("group"), F.array("x", "y").alias("point"))
+    measured = _with_radii(points, n_rows, k)
     sums = _summed_digammas(measured.select("slot", "id", "radius", F.posexplode("point").alias("axis", "value")))
     return np.maximum([_digamma(n_rows) + _digamma(k) - sums[slot] / n_rows for slot in range(len(features))], 0)
 
@@ -133,7 +134,8 @@ def information_with_class(
         raise InputError("At least one neighbour is needed")
     (*xs, _), n_rows = _jittered(df, [*features, target], key)
     label = F.col(quote(target)).cast("double")
-    sizes = dict(collect_at_most(df.groupBy(label).count().where(F.col("count") > 1), MAX_CLASSES, f"classes in {target}"))
+    shared_classes = df.groupBy(label).count().where(F.col("count") > 1)
+    sizes = dict(collect_at_most(shared_classes, MAX_CLASSES, f"classes in {target}"))
     if not sizes:
         return np.zeros(len(features))
     code = F.array_position(F.lit(list(sizes)), label)

@@ -14,7 +14,7 @@ ROOT = "T"
 
 
 def _splits(model: Forest, rows: DataFrame) -> tuple[DataFrame, int, int]:
-    """Each node's number as ``leaf_id``, its name, and its split; also how many there are and the bytes of their text."""
+    """Each node's number as ``leaf_id``, its name and its split; also how many there are, and their bytes."""
     if not model.scores_batches or len(model.trees) != 1:
         raise InputError("Rules are listed for a single tree of limited size")
     (tree,) = model.trees

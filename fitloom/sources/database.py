@@ -67,7 +67,8 @@ class Database:
         all rows or none, and none is doubled.
         """
         require_choice("save mode", mode, SAVE_MODES)
-        rows, staging = missing_as_null(df, df.columns, marks=()), re.sub(r"[^.]+$", f"staging_{uuid.uuid4().hex}", table)
+        rows = missing_as_null(df, df.columns, marks=())
+        staging = re.sub(r"[^.]+$", f"staging_{uuid.uuid4().hex}", table)
         self._write(rows.limit(0), table, "errorifexists" if mode == "create" else "ignore")
         has_other_columns = self.read(table).dtypes != rows.dtypes
         self._write(rows.limit(0).withColumn(_ATTEMPT, F.lit(0).cast("long")), staging, "errorifexists")
@@ -97,7 +98,8 @@ class Database:
         self._write(map_batches(parts, marked, StructType(list(rows.schema)).add(_ATTEMPT, "long")), staging, "append")
         attempt = self._quoted(_ATTEMPT)
         written = self._ask(f"SELECT {attempt} AS attempt_no, COUNT(*) AS n_rows FROM {staging} GROUP BY {attempt}")
-        fullest = {int(number) % n_parts: (int(number), size) for number, size in sorted(written, key=lambda row: row[1])}
+        by_size = sorted((size, int(number)) for number, size in written)
+        fullest = {number % n_parts: (number, size) for size, number in by_size}
         if sum(size for _, size in fullest.values()) != n_rows:
             raise OSError(f"The database did not keep all {n_rows} rows")
         return [number for number, _ in fullest.values()]

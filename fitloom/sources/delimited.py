@@ -40,7 +40,7 @@ _RECORDS = "file INT, record_no BIGINT, start BIGINT, is_whole BOOLEAN, record B
 
 
 class Delimited(NamedTuple):
-    """The ``rows`` of the files that could be read whole, and the ``file_name`` and ``problem`` of those ``rejected``."""
+    """The ``rows`` of the files that were read whole, and the ``file_name`` and ``problem`` of the ``rejected``."""
 
     rows: DataFrame
     rejected: DataFrame
@@ -94,7 +94,7 @@ class _Dialect:
         return pa.array([text.encode("utf-8", "surrogatepass") for text in texts], pa.binary())
 
     def with_cells(self, records: DataFrame) -> DataFrame:
-        """Add the ``cells`` of each ``record``, which are null if it cannot be decoded or text follows a closing quote."""
+        """Add the ``cells`` of each ``record``; null if it cannot be decoded, or text follows a closing quote."""
         raw, text, mark = F.col("record").cast("string"), F.col("text"), self._mark
         fields = F.regexp_extract_all(text, F.lit(rf'\G("(?:[^"]++|"")*+"|(?!")[^{mark}]*+){mark}'), 1)
 
@@ -105,7 +105,8 @@ class _Dialect:
         without_return = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
         n_covered = F.octet_length(F.array_join("fields", "")) + F.size("fields")
         is_readable = F.is_valid_utf8(raw) & (n_covered == F.octet_length(text))
-        parted = records.withColumn("text", F.concat(without_return, F.lit(self.separator))).withColumn("fields", fields)
+        ended = records.withColumn("text", F.concat(without_return, F.lit(self.separator)))
+        parted = ended.withColumn("fields", fields)
         return parted.select(*records.columns, F.when(is_readable, F.transform("fields", unquoted)).alias("cells"))
 
 
@@ -189,7 +190,8 @@ def _cells(folder: Folder, files: Mapping[str, int], dialect: _Dialect) -> tuple
         found = dialect.with_cells(map_batches(lines, partial(_records, dialect, plan), _RECORDS))
         found = checkpoint(found.withColumn("record", F.when(~F.col("is_whole"), F.col("record"))))
     pieces = F.sort_array(F.collect_list(F.struct("start", F.col("record").cast("string").alias("piece"))))["piece"]
-    crossing = found.where(~F.col("is_whole")).groupBy("file", "record_no").agg(F.array_join(pieces, "\n").alias("record"))
+    unfinished = found.where(~F.col("is_whole")).groupBy("file", "record_no")
+    crossing = unfinished.agg(F.array_join(pieces, "\n").alias("record"))
     whole = found.where(F.col("is_whole")).select("file", "record_no", "cells")
     return whole.union(checkpoint(dialect.with_cells(crossing).drop("record"))), unclosed
 
@@ -255,7 +257,8 @@ def read_csv_files(
     if schema is None:
         types = {name: "string" for header in headers.values() for name in header}
     else:
-        types = {field.name: field.dataType for field in (StructType.fromDDL(schema) if isinstance(schema, str) else schema)}
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        types = {field.name: field.dataType for field in fields}
     texts = {name: F.when(~cell_named(name).isin(*MISSING_TOKENS), cell_named(name)) for name in types}
 
     def of_files(files: Iterable[int]) -> DataFrame:

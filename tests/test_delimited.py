@@ -44,14 +44,15 @@ def test_the_state_after_each_line_is_that_of_reading_character_by_character(lin
             assert ends_inside == (state == "inside")
 
 
-def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks_without_loss(spark, tmp_path, small_splits, monkeypatch):
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks_whole(spark, tmp_path, small_splits, monkeypatch):
     rng, content = random.Random(0), io.StringIO()
-    rows = [(n, *("".join(rng.choices(FRAGMENTS, k=rng.randint(0, 9))) or None for _ in "ab"), n % 2) for n in range(200)]
+    texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 9))) or None for _ in range(400)]
+    rows = [(n, texts[n], texts[200 + n], n % 2) for n in range(200)]
     rows[50] = (50, "spans several splits", 'a "line",\r\n' * 400, None)
     csv.writer(content).writerows([("row_id", "title", "body", "label"), *rows])
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "_articles.csv").write_bytes(content.getvalue().encode())
-    (tmp_path / "in" / "broken.csv").write_bytes(content.getvalue().encode()[:23] + b"\r\n" + b"1,a,b,0\r\n" * 300 + b'0,"cut')
+    (tmp_path / "in" / "broken.csv").write_bytes(b"row_id,title\r\n" + b"1,unbroken\r\n" * 300 + b'0,"cut')
     plans, chained = [], delimited._chained
     monkeypatch.setattr(delimited, "_chained", lambda *given: plans.append(chained(*given)) or plans[-1])
 

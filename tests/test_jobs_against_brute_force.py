@@ -396,7 +396,8 @@ def test_binned_information_is_near_the_neighbour_estimate_for_values(found, dat
 def test_neighbour_information_matches_all_pairs(found, wines):
     scores = found.set_index(["feature", "target_kind"]).score
     for feature in ("alcohol", "sulphates"):
-        assert scores[feature].to_dict() == pytest.approx(brute.neighbour_information(wines, feature, "quality"), abs=1e-7)
+        expected = brute.neighbour_information(wines, feature, "quality")
+        assert scores[feature].to_dict() == pytest.approx(expected, abs=1e-7)
     for _, own in found.groupby("target_kind"):
         assert sorted(own.feature) == sorted(WINE) and own.score[~own.selected].item() == own.score.min()
 

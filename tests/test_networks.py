@@ -94,7 +94,8 @@ def test_training_equals_plain_steps_whose_state_lasts_across_rounds(frame, sett
     start = learner.untrained(data)
 
     def step(rows: np.ndarray, weights: np.ndarray, mean: np.ndarray, square: np.ndarray, number: int) -> np.ndarray:
-        parts = network.loss_and_gradients(start.layers, network.unflatten(start.layers, weights), x[rows], y[rows], None)
+        parameters = network.unflatten(start.layers, weights)
+        parts = network.loss_and_gradients(start.layers, parameters, x[rows], y[rows], None)
         gradient = np.concatenate([part.ravel() for part in parts[1]])
         if learner.optimiser == "sgd":
             move = mean = (learner.momentum or 0) * mean + gradient

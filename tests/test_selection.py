@@ -86,7 +86,8 @@ def test_an_absent_target_and_text_features_are_refused(table, selector):
 def test_neighbour_information_equals_that_from_all_pairs(frame, many_partitions):
     rng = np.random.default_rng(0)
     y = np.append(rng.integers(3, size=900), [7, 8, 8, 9, 9, 9])
-    rows = frame(np.column_stack([y + rng.normal(size=906), (y + rng.normal(size=906)).round(), np.full(906, 0.1)]), y=y)
+    noisy = y + rng.normal(size=(2, 906))
+    rows = frame(np.column_stack([noisy[0], noisy[1].round(), np.full(906, 0.1)]), y=y)
     expected = [brute.neighbour_information(rows.toPandas().set_index("row_id"), name, "y") for name in FEATURES]
     for kind, method in {"class": "neighbour_info_classif", "value": "neighbour_info_regression"}.items():
         chosen = selection.UnivariateSelector(FEATURES, "y", method, k=2).fit(rows)

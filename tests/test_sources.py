@@ -120,7 +120,7 @@ def test_every_file_is_accounted_for_and_tables_grow_by_column_name(spark, inbox
 
 
 @pytest.mark.parametrize("only_spark_opens_it", [False, True])
-def test_a_folder_is_read_whole_through_any_file_system_of_the_session(spark, tmp_path, monkeypatch, only_spark_opens_it):
+def test_a_folder_is_read_whole_through_any_file_system(spark, tmp_path, monkeypatch, only_spark_opens_it):
     if only_spark_opens_it:
         monkeypatch.setattr(listing, "_arrow_store", lambda *_: None)
     names = ["a b+%41é.csv", "sub/.dot.csv", "sub/_deep/er/x.csv", "_k=v/_y", "_k=v/z", "sub/empty", "_empty"]

@@ -150,7 +150,12 @@ def test_trees_over_continuous_features_are_the_same_wherever_they_grow(training
 def test_the_search_in_a_large_node_sums_few_ranges_in_few_passes(frame, passes, monkeypatch):
     rng, n_ranges, finish = np.random.default_rng(4), [], thresholds._Search.finish
     x, y = rng.normal(size=(100_000, 2)), rng.normal(size=100_000)
-    monkeypatch.setattr(thresholds._Search, "finish", lambda *given: n_ranges.append(len(given[1][0].key)) or finish(*given))
+
+    def counting(search, total):
+        n_ranges.append(len(total[0].key))
+        return finish(search, total)
+
+    monkeypatch.setattr(thresholds._Search, "finish", counting)
     stump = DecisionTree(max_leaves=2, branch_rows=1).fit(TrainingSet(frame(x, y=y), "x0,x1", "y", classify=False))
     assert splits_of(stump)[0][""] == brute.best_first_rules(x, y, 2, 1)["T"]
     assert len(passes) <= 5 and sum(n_ranges) < x.size / 10
@@ -164,7 +169,7 @@ def test_a_hundred_trees_shuffle_a_small_multiple_of_their_rows(frame, shuffled_
     assert sum(shuffled_bytes) < 2 * x.nbytes
 
 
-def test_trees_that_share_a_crown_shuffle_their_rows_once_however_small_the_groves(training, shuffled_bytes, monkeypatch):
+def test_trees_that_share_a_crown_shuffle_their_rows_once(training, shuffled_bytes, monkeypatch):
     monkeypatch.setattr(groves, "MAX_GROVE_CELLS", 1000)
     forest = RandomForest(30, trees_per_crown=30).fit(training(CLASSES[:500]))
     assert sum(shuffled_bytes) < 2 * X.nbytes and len({len(tree.left) for tree in forest.trees}) > 5
