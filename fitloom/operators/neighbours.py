@@ -102,6 +102,8 @@ class Tiling:
         The queries of a busy tile are dealt to several lanes that each get a copy of its points, so that no
         task grows with the table.
         """
+        # Queries may be the points themselves, and the two sides of a cogroup must not share their columns.
+        queries = queries.toDF(*queries.columns)
         n_tasks = self.n_tiles + n_queries // MAX_TASK_QUERIES
         if n_queries <= MAX_TASK_QUERIES:
             points, queries = (side.withColumn("lane", F.lit(0)) for side in (points, queries))
@@ -240,6 +242,4 @@ def search_within(
 
     visits = queries.withColumn("tiles", batch_function(tiles, F.struct("point", "radius"), "array<int>"))
     visits = visits.select(*quoted(queries.columns), F.explode("tiles").alias("tile"))
-    # Queries may be the points themselves, and the two sides of a cogroup must not share their columns.
-    visits = visits.toDF(*visits.columns)
     return tiling.meet(tiling.assign(points), visits, n_queries, search, schema)

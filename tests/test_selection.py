@@ -3,7 +3,7 @@ import pytest
 
 from fitloom.errors import InputError
 from fitloom.models.trees.forest import RandomForest
-from fitloom.operators import feature_scores, selection
+from fitloom.operators import feature_scores, neighbours, selection
 from tests import brute_force as brute
 
 FEATURES = ["x0", "x1", "x2"]
@@ -83,7 +83,8 @@ def test_an_absent_target_and_text_features_are_refused(table, selector):
         selector(["x", "s"], "y").fit(rows)
 
 
-def test_neighbour_information_equals_that_from_all_pairs(frame, many_partitions):
+def test_neighbour_information_equals_that_from_all_pairs(frame, many_partitions, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_TASK_QUERIES", 500)
     rng = np.random.default_rng(0)
     y = np.append(rng.integers(3, size=900), [7, 8, 8, 9, 9, 9])
     noisy = y + rng.normal(size=(2, 906))
