@@ -4,13 +4,14 @@ The task ranks its rows once for all its trees. A tree then keeps only a node nu
 searched for all its nodes at once, in a sparse histogram with an entry for each value that occurs in a node.
 """
 
+from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from fitloom.functions.arrays import chunks
 from fitloom.models.trees.criteria import AbsoluteError, deviations_and_medians
-from fitloom.models.trees.growth import Amounts, Growth, Rules, first_best, sides
+from fitloom.models.trees.growth import Amounts, Growth, Rules, first_best, sides, tie_bar
 from fitloom.models.trees.tree import Tree
 
 CELLS_AT_ONCE = 2**14
@@ -45,13 +46,17 @@ def numbered(keys: np.ndarray, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Members(NamedTuple):
-    """Some of a tree's rows: their numbers among the ranked rows, their nodes, targets and weights."""
+    """Some of a tree's rows: where each begins among the ranked cells, and its node, target and weight."""
 
-    rows: np.ndarray
+    first_cells: np.ndarray
     nodes: np.ndarray
     y: np.ndarray
     weights: np.ndarray
 
+    def cells(self, features: np.ndarray) -> np.ndarray:
+        """Where each member's value of its node's feature lies."""
+        return features[self.nodes] + self.first_cells
+
     def within(self, nodes: np.ndarray, n_nodes: int) -> "_Members":
         """The members of some nodes, with those numbered from 0."""
         if len(nodes) == n_nodes:
@@ -60,23 +65,32 @@ class _Members(NamedTuple):
         places[nodes] = np.arange(len(nodes))
         places = places[self.nodes]
         kept = np.flatnonzero(places >= 0)
-        return _Members(self.rows[kept], places[kept], self.y[kept], self.weights[kept])
+        return _Members(self.first_cells[kept], places[kept], self.y[kept], self.weights[kept])
 
 
 class _BySums:
     """Rates nodes and their cuts by a criterion's sums."""
 
     def __init__(self, rules: Rules, members: _Members):
-        self._rules, self._members = rules, members
+        self._rules, self._members, self._n_sums = rules, members, rules.n_sums
         self._amounts = Amounts(*rules.criterion.amounts(members.y, members.weights))
 
-    def values_and_noise(self, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
-        totals = self._amounts.sums_by(self._members.nodes, n_nodes, self._rules.n_sums)
-        return self._rules.criterion.value(totals), self._rules.criterion.noise(totals)
+    def of_nodes(self, n_nodes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What each node predicts, the gain that is mere noise in it, and its size."""
+        criterion, totals = self._rules.criterion, self._amounts.sums_by(self._members.nodes, n_nodes, self._n_sums)
+        return criterion.value(totals), criterion.noise(totals), criterion.size(totals)
+
+    def gains_between(self, partings: Iterable[np.ndarray], n_nodes: int) -> np.ndarray:
+        """For each way to part the members into two sides, what it gains in each node."""
+        values, labels = self._amounts
+        pairs = 2 * (self._members.nodes if labels is None else labels * n_nodes + self._members.nodes)
+        n_cells = 2 * n_nodes * self._n_sums // len(values)
+        sums = [np.bincount(cells, own, n_cells) for cells in map(pairs.__add__, partings) for own in values]
+        return self._rules.gains(*np.reshape(sums, (-1, self._n_sums, n_nodes, 2)).transpose(3, 1, 0, 2).copy())
 
     def gains(self, entries: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The gain of a cut after each entry of a histogram, given the members' ``entries`` and the runs of those."""
-        return self._rules.gains(*sides(self._amounts.sums_by(entries, lengths.sum(), self._rules.n_sums), lengths))
+        return self._rules.gains(*sides(self._amounts.sums_by(entries, lengths.sum(), self._n_sums), lengths))
 
 
 class _ByMedians:
@@ -90,11 +104,12 @@ class _ByMedians:
         order = groups.argsort(axis=None) % groups.shape[-1]
         return self._members.y[order], self._members.weights[order], np.append(0, np.bincount(groups.ravel()).cumsum())
 
-    def values_and_noise(self, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    def of_nodes(self, n_nodes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         y, weights, bounds = self._in_order(self._members.nodes)
         deviations, lower = deviations_and_medians(y, weights, bounds[:-1], bounds[1:])
         _, negated = deviations_and_medians(-y, weights, bounds[:-1], bounds[1:])
-        return (lower / 2 - negated / 2)[:, None], self._rules.criterion.rounding * np.abs(deviations)
+        noise = self._rules.criterion.rounding * np.abs(deviations)
+        return (lower / 2 - negated / 2)[:, None], noise, np.add.reduceat(weights, bounds[:-1])
 
     def gains(self, entries: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         y, weights, bounds = self._in_order(entries)
@@ -106,65 +121,89 @@ class _ByMedians:
         return np.where(too_small, -np.inf, below[np.cumsum(lengths) - 1].repeat(lengths) - below - above)
 
 
+def _rater(rules: Rules, members: _Members) -> _BySums | _ByMedians:
+    return (_ByMedians if isinstance(rules.criterion, AbsoluteError) else _BySums)(rules, members)
+
+
 class RankedRows:
     """The rows of a task, with every cell ranked among the distinct values of its feature."""
 
     def __init__(self, x: np.ndarray, y: np.ndarray):
-        self._x, self._y, self._ranks = x.ravel(), y, np.empty(x.shape[::-1], np.min_scalar_type(len(x)))
-        distinct = []
-        for column, ranks in zip(x.T, self._ranks):
-            values, ranks[:] = np.unique(column, return_inverse=True)
+        self._x, self._y, self._width = x.ravel(), y, x.shape[1]
+        distinct, ranks = [], np.empty(x.shape, np.min_scalar_type(len(x)))
+        for feature, column in enumerate(x.T):
+            values, ranks[:, feature] = np.unique(column, return_inverse=True)
             distinct.append(values)
+        self._ranks, self._is_above_lowest = ranks.ravel(), ranks.ravel() > 0
         self._values, self._n_values = np.concatenate(distinct), np.array(list(map(len, distinct)))
+        self._lowest = np.cumsum(self._n_values) - self._n_values
+        self._lowest_cuts = midpoints(self._values[self._lowest], self._values.take(self._lowest + 1, mode="clip"))
 
     def grow(self, growth: Growth, rows: np.ndarray, weights: np.ndarray) -> Tree:
         """Grow a branch to its end on some of the rows, of which there must be at least one."""
-        rater = _ByMedians if isinstance(growth.rules.criterion, AbsoluteError) else _BySums
-        members = _Members(rows, np.zeros(len(rows), np.intp), self._y[rows], weights.astype(float))
+        rules = growth.rules
+        members = _Members(rows * self._width, np.zeros(len(rows), np.intp), self._y[rows], weights.astype(float))
         while n_nodes := growth.n_nodes:
-            values, noise = rater(growth.rules, members).values_and_noise(n_nodes)
-            any_target = np.empty(n_nodes, members.y.dtype)
+            values, noise, sizes = _rater(rules, members).of_nodes(n_nodes)
+            any_target, is_mixed = np.empty(n_nodes, members.y.dtype), np.zeros(n_nodes, bool)
             any_target[members.nodes] = members.y
-            is_mixed = np.bincount(members.nodes, members.y != any_target[members.nodes]) > 0
-            sizes = np.bincount(members.nodes, members.weights)
-            for nodes, features in growth.turns(is_mixed & growth.worth_searching(sizes)):
-                own = members.within(nodes, n_nodes)
-                cuts = self._best_cuts(rater(growth.rules, own), own, features, noise[nodes])
+            is_mixed[members.nodes.compress(members.y != any_target[members.nodes])] = True
+            searched = is_mixed & growth.worth_searching(sizes)
+            for nodes, features in growth.turns(searched, partial(self._varying, members, n_nodes)):
+                cuts = self._best_cuts(rules, members.within(nodes, n_nodes), features, noise[nodes])
                 growth.offer(nodes, *cuts, noise[nodes])
             splits = np.flatnonzero(growth.is_split)
             members = members.within(splits, n_nodes)
-            cells = members.rows * len(self._ranks) + growth.feature[splits][members.nodes]
-            goes_right = self._x[cells] > growth.threshold[splits][members.nodes]
+            goes_right = self._x[members.cells(growth.feature[splits])] > growth.threshold[splits][members.nodes]
             members = members._replace(nodes=2 * members.nodes + goes_right)
             growth.close_level(values)
         return growth.tree()
 
-    def _best_cuts(self, rater, members: _Members, features: np.ndarray, noise: np.ndarray) -> tuple:
+    def _varying(self, members: _Members, n_nodes: int, nodes: np.ndarray) -> np.ndarray:
+        """Which features have different values in each of some nodes."""
+        own, ranks = members.within(nodes, n_nodes), self._ranks.reshape(-1, self._width)
+        any_row, varies = np.empty(len(nodes), np.intp), np.zeros((len(nodes), self._width), bool)
+        any_row[own.nodes] = rows = own.first_cells // self._width
+        differing = np.flatnonzero(ranks.take(rows, axis=0) != ranks.take(any_row[own.nodes], axis=0))
+        places, features = np.divmod(differing, self._width)
+        varies[own.nodes[places], features] = True
+        return varies
+
+    def _best_cuts(self, rules: Rules, members: _Members, features: np.ndarray, noise: np.ndarray) -> tuple:
         """The gain, feature and threshold of each node's best cut. Ties go to the earlier candidate."""
-        # Features with few values are taken together, since they need no sort.
-        order = self._n_values[features].argsort(axis=1, kind="stable")
-        turns = np.take_along_axis(features, order, axis=1).T
-        at_once = chunks(len(turns), CELLS_AT_ONCE // len(members.rows))
-        found = zip(*(self._cuts_in(rater, members, np.ascontiguousarray(turns[some]), noise) for some in at_once))
-        gains, thresholds = np.empty((2, *features.shape))
-        for by_candidate, by_turn in zip((gains, thresholds), found):
-            np.put_along_axis(by_candidate, order, np.concatenate(by_turn).reshape(turns.shape).T, axis=1)
-        chosen = first_best(gains.ravel(), np.full(len(features), len(turns)), noise)
-        return gains.take(chosen), features.take(chosen), thresholds.take(chosen)
-
-    def _cuts_in(self, rater, members: _Members, features: np.ndarray, noise: np.ndarray) -> tuple:
+        gains, thresholds = np.empty(features.shape), self._lowest_cuts[features]
+        widths = self._n_values[features]
+        if not isinstance(rules.criterion, AbsoluteError) and 2 * np.count_nonzero(widths <= 2) > widths.size:
+            # Indicators have a single cut, which needs no histogram.
+            sides_of_rows = (self._is_above_lowest[members.cells(turn)] for turn in features.T.copy())
+            gains[:] = _BySums(rules, members).gains_between(sides_of_rows, len(features)).T
+            widths[widths <= 2] = 0
+        # Features with about as many values are taken together, since those with few need no sort.
+        ordered = np.sort(widths * widths.shape[1] + np.arange(widths.shape[1]), axis=1).T[::-1]
+        is_needed = ordered >= widths.shape[1]
+        order = ordered[: np.count_nonzero(is_needed.any(axis=1))] % widths.shape[1]
+        n_done = 0
+        while n_done < len(order):
+            nodes = np.flatnonzero(is_needed[n_done])
+            own = members.within(nodes, len(features))
+            places = nodes, order[n_done : n_done + max(CELLS_AT_ONCE // len(own.y), 1), nodes]
+            gains[places], thresholds[places] = self._cuts_in(rules, own, features[places], noise[nodes])
+            n_done += len(places[1])
+        chosen = np.arange(len(features)), (gains >= tie_bar(gains.max(axis=1), noise)[:, None]).argmax(axis=1)
+        return gains[chosen], features[chosen], thresholds[chosen]
+
+    def _cuts_in(self, rules: Rules, members: _Members, features: np.ndarray, noise: np.ndarray) -> tuple:
         """The gain and threshold of the best cut for each entry of ``features``, which has a column for each node."""
         widths = self._n_values[features]
         ends = np.cumsum(widths)
         starts = ends.reshape(widths.shape) - widths
-        cells = (features * self._ranks.shape[1]).take(members.nodes, axis=1)
-        cells += members.rows
-        keys = starts.take(members.nodes, axis=1)
-        keys += self._ranks.ravel()[cells]
+        keys = np.empty((len(features), len(members.y)), np.int64)
+        for turn, first_keys, own_keys in zip(features, starts, keys):
+            np.add(first_keys[members.nodes], self._ranks[members.cells(turn)], out=own_keys)
         distinct, entries = numbered(keys, int(ends[-1]))
-        lengths = np.diff(distinct.searchsorted(np.append(0, ends)))
-        gains = rater.gains(entries, lengths)
-        cuts = first_best(gains, lengths, np.tile(noise, len(features)))
-        shift = ((np.cumsum(self._n_values) - self._n_values)[features] - starts).ravel()
+        lengths = np.diff(distinct.searchsorted(ends), prepend=0)
+        gains = _rater(rules, members).gains(entries, lengths)
+        cuts = first_best(gains, lengths, np.tile(noise, len(features))).reshape(features.shape)
+        shift = self._lowest[features] - starts
         low, high = (self._values.take(distinct.take(at, mode="clip") + shift, mode="clip") for at in (cuts, cuts + 1))
         return gains[cuts], midpoints(low, high)

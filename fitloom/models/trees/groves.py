@@ -8,10 +8,10 @@ independent trees overlap; trees that share a crown share their rows at any size
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +39,7 @@ MAX_WAVE_BYTES = 64 * 2**20
 # Overlaps are estimated from a sample of at most so many cells. They decide where work runs, never its result.
 MAX_PILOT_CELLS = 2**21
 PILOT_ROWS_PER_BUD = 256
+CROWNS_AT_ONCE = 32
 
 _BRANCHES = "grove BIGINT, tree BIGINT, node BIGINT, n_bytes BIGINT, gains ARRAY<DOUBLE>, nodes BINARY"
 
@@ -50,8 +51,10 @@ class Crown:
     tree: Tree
     groves: np.ndarray
 
-    def groves_of(self, x: np.ndarray) -> np.ndarray:
-        return self.groves[self.tree.leaves(x)]
+    @property
+    def routing(self) -> bytes:
+        """Equal for crowns that send every row to the same grove."""
+        return b"".join(part.tobytes() for part in (self.tree.feature, self.tree.threshold, self.groves))
 
 
 def waves(crowns: Sequence[Crown]) -> Iterator[dict[int, Crown]]:
@@ -60,11 +63,16 @@ def waves(crowns: Sequence[Crown]) -> Iterator[dict[int, Crown]]:
         yield dict(enumerate(crowns[run], run.start))
 
 
-def rows_by_grove(visits: Sequence[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each grove with the rows that go there, once each, from the grove of every row under each of several trees."""
-    ordered = np.sort(np.stack(visits, axis=1), axis=1)
-    rows, turns = np.nonzero(np.diff(ordered, axis=1, prepend=-1))
-    return ((grove, rows[members]) for grove, members in members_by_label(ordered[rows, turns]))
+def rows_by_grove(crowns: Iterable[Crown], x: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each grove with the rows that fall into any of its buds, once each."""
+    distinct = {crown.routing: crown for crown in crowns}
+    visits = np.zeros(0, np.int64)
+    for some in batched(distinct.values(), CROWNS_AT_ONCE):
+        groves = np.sort(np.stack([crown.groves[crown.tree.leaves(x)] for crown in some], axis=1), axis=1)
+        rows, turns = np.nonzero(np.diff(groves, axis=1, prepend=-1))
+        visits = np.sort(np.append(visits, groves[rows, turns].astype(np.int64) * len(x) + rows))
+        visits = visits[np.diff(visits, prepend=-1) > 0]
+    return ((grove, visits[members] % len(x)) for grove, members in members_by_label(visits // len(x)))
 
 
 class _Plot(NamedTuple):
@@ -141,8 +149,7 @@ class _Wave:
         return len(groves)
 
     def parcels(self, block: Block, _: int) -> Iterator[pa.RecordBatch]:
-        visits = [np.where(self.seedlings[n].counts(block), c.groves_of(block.x), -1) for n, c in self.crowns.items()]
-        for grove, rows in rows_by_grove(visits):
+        for grove, rows in rows_by_grove(self.crowns.values(), block.x):
             content = pack_arrays(block.bits[rows], block.x[rows].T.copy(), block.y[rows], block.fold[rows])
             yield pa.record_batch({"grove": [grove], "rows": [content]})
 

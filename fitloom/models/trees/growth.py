@@ -4,7 +4,7 @@ Growing the best split first would take a search per leaf. Instead, a level exam
 among the best, and the best-first order is read off afterwards: the same tree, in one search per level.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,7 +30,7 @@ class Amounts(NamedTuple):
     def sums_by(self, groups: np.ndarray, n_groups: int, n_sums: int) -> np.ndarray:
         """Sums by kind and group. ``groups`` has one for each row, or several lines of them."""
         cells = (groups if self.labels is None else groups + self.labels * n_groups).ravel()
-        weights = (np.broadcast_to(values, groups.shape).ravel() for values in self.values)
+        weights = (own if own.size == cells.size else np.concatenate([own] * len(groups)) for own in self.values)
         sums = [np.bincount(cells, own, n_sums // len(self.values) * n_groups) for own in weights]
         return (np.concatenate(sums) if sums[1:] else sums[0]).reshape(n_sums, n_groups).astype(float, copy=False)
 
@@ -115,6 +115,16 @@ def root_luck(seed: int) -> np.uint64:
     return scramble(np.array([seed % 2**64], np.uint64))[0]
 
 
+def _shuffled(luck: np.ndarray, n_features: int) -> np.ndarray:
+    """For each node, all features in a random order. Each is carried through the sort in the low bits of its draw."""
+    features, low_bits = np.arange(n_features, dtype=np.uint64), np.uint64(2 ** n_features.bit_length() - 1)
+    draws = luck[:, None] * (scramble(features) | np.uint64(1))
+    draws &= ~low_bits
+    draws |= features
+    draws.sort(axis=1)
+    return (draws & low_bits).view(np.int64)
+
+
 class Growth:
     """A growing tree, or a branch that begins at some ``depth``. Nodes are numbered within the open level.
 
@@ -145,16 +155,30 @@ class Growth:
             is_worth &= np.isin(so_far.parents[-self.n_nodes :], with_a_leaf_to_spare)
         return is_worth
 
-    def turns(self, searched: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The searched nodes with their candidate features, and then with further ones those that got no ``offer``."""
-        nodes, rules = np.flatnonzero(searched), self.rules
-        order = np.broadcast_to(np.arange(rules.n_features), (len(nodes), rules.n_features))
-        if rules.n_candidates < rules.n_features:
-            order = scramble(self.luck[nodes, None] ^ scramble(order[:1].astype(np.uint64))).argsort(axis=1)
-        while len(nodes) and order.shape[1]:
-            yield nodes, order[:, : rules.n_candidates]
-            failed = self.gain[nodes] == -np.inf
-            nodes, order = nodes[failed], order[failed, rules.n_candidates :]
+    def turns(self, searched: np.ndarray, varying: Callable | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The searched nodes with their candidate features, and then with further ones those that got no ``offer``.
+
+        ``varying(nodes)`` may tell which features have different values in some nodes, to skip turns that must fail.
+        """
+        nodes, n_features, size = np.flatnonzero(searched), self.rules.n_features, self.rules.n_candidates
+        if not len(nodes):
+            return
+        if size == n_features:
+            yield nodes, np.tile(np.arange(n_features), (len(nodes), 1))
+            return
+        order = _shuffled(self.luck[nodes], n_features)
+        yield nodes, order[:, :size]
+
+        failed = self.gain[nodes] == -np.inf
+        places = np.minimum(np.arange(size, n_features, size)[:, None] + np.arange(size), n_features - 1)
+        nodes, later = nodes[failed], order[failed][:, places]
+        is_left = np.ones(later.shape[:2], bool)
+        if varying and len(nodes):
+            is_left = varying(nodes)[np.arange(len(nodes))[:, None, None], later].any(axis=2)
+        while len(waiting := np.flatnonzero(is_left.any(axis=1) & (self.gain[nodes] == -np.inf))):
+            turn = is_left[waiting].argmax(axis=1)
+            is_left[waiting, turn] = False
+            yield nodes[waiting], later[waiting, turn]
 
     def offer(self, nodes: np.ndarray, gain: np.ndarray, feature, threshold, noise: np.ndarray) -> None:
         """The best split that was found for each of some nodes. Gains up to ``noise`` may be mere rounding."""

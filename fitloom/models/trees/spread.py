@@ -45,7 +45,7 @@ def _visits(crowns: Mapping[int, Crown], n_copies: int, batches: Iterable[pa.Rec
     """The points of each run of batches that have to visit each grove, and which copy of it they go to."""
     for table in gathered(batches):
         ids, points = to_vector(table["id"]), to_matrix(table["_point"])
-        for grove, rows in rows_by_grove([crown.groves_of(points) for crown in crowns.values()]):
+        for grove, rows in rows_by_grove(crowns.values(), points):
             copy = hash((int(ids[0]), grove)) % n_copies
             yield pa.record_batch({"grove": [grove], "copy": [copy], "points": [pack_arrays(ids[rows], points[rows])]})
 
