@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.cluster import checkpoint
+from fitloom.cluster import checkpoint, spread_if_small
 from fitloom.errors import InputError
 from fitloom.functions.arrays import matrix_function
 from fitloom.functions.expressions import number_list, quote
@@ -90,13 +90,11 @@ def _summed_digammas(questions: DataFrame) -> dict[int, float]:
     bounds = matrix_function(_ranges, F.array("value", "radius"), "array<double>")
 
     def event(at: Column, sign: int) -> Column:
-        """At one place, a value comes before the questions, which count all up to there."""
-        order = F.struct(at.alias("at"), F.lit(sign != 0).alias("asks"))
-        return F.struct(order.alias("order"), F.lit(sign).alias("sign"), F.lit(int(sign == 0)).alias("n"))
+        return F.struct(at.alias("at"), F.lit(sign).alias("sign"), F.lit(int(sign == 0)).alias("n"))
 
     events = F.array(event(F.col("value"), 0), event(F.col("bounds")[0], -1), event(F.col("bounds")[1], 1))
     listed = questions.withColumn("bounds", bounds).select("slot", "axis", "id", F.inline(events))
-    ranked = running_totals(listed, ["slot", "axis"], "order", ["n"]).where(F.col("sign") != 0)
+    ranked = running_totals(listed, ["slot", "axis"], "at", ["n"]).where(F.col("sign") != 0)
     counts = ranked.groupBy("slot", "axis", "id").agg(F.sum(F.col("sign") * F.col("n_so_far")).alias("count"))
     return dict(counts.groupBy("slot").agg(F.sum(digamma(F.greatest("count", F.lit(1))))).collect())
 
@@ -116,7 +114,7 @@ def information_with_value(
     (*xs, y), n_rows = _jittered(df, [*features, target], key)
     if n_rows <= k:
         return np.zeros(len(features))
-    cells = df.select(y.alias("y"), F.posexplode(F.array(*xs)).alias("slot", "x"))
+    cells = spread_if_small(df).select(y.alias("y"), F.posexplode(F.array(*xs)).alias("slot", "x"))
     points = cells.select("slot", F.col("slot").alias("group"), F.array("x", "y").alias("point"))
     measured = _with_radii(points, n_rows, k)
     sums = _summed_digammas(measured.select("slot", "id", "radius", F.posexplode("point").alias("axis", "value")))
@@ -139,7 +137,8 @@ def information_with_class(
     if not sizes:
         return np.zeros(len(features))
     code = F.array_position(F.lit(list(sizes)), label)
-    cells = df.where(code > 0).select(code.alias("code"), F.posexplode(F.array(*xs)).alias("slot", "x"))
+    used = spread_if_small(df).where(code > 0)
+    cells = used.select(code.alias("code"), F.posexplode(F.array(*xs)).alias("slot", "x"))
     group = F.col("slot") * len(sizes) + F.col("code")
     measured = _with_radii(cells.select("slot", group.alias("group"), F.array("x").alias("point")), n_rows, k)
     sums = _summed_digammas(measured.select("slot", "id", "radius", F.posexplode("point").alias("axis", "value")))

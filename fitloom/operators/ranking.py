@@ -75,7 +75,7 @@ def with_row_key(df: DataFrame, key: str = ROW_KEY) -> DataFrame:
 def running_totals(df: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_so_far``, the sum up to and including the row, and ``<amount>_total`` within each group.
 
-    Groups may be of any number and size. The column ``order`` must be unique within a group.
+    Groups may be of any number and size. Rows of a group that are equal in ``order`` include each other.
     """
     df = df.withColumn("_group", F.struct(quoted(groups) or [F.lit(0)]))
     ranged = df.repartitionByRange(*quoted(groups), quote(order))
@@ -89,6 +89,6 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str, amounts: Se
         *((F.sum(name).over(group.orderBy("_part")) - F.col(name)).alias(f"{name}_so_far") for name in amounts),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
-    so_far = Window.partitionBy("_group", "_part").orderBy(quote(order)).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_group", "_part").orderBy(quote(order))
     totals = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(so_far) for name in amounts}
     return ranged.join(carried, ["_group", "_part"]).withColumns(totals).drop("_group", "_part")
