@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom import jobs
 from fitloom.errors import InputError, require_choice
+from fitloom.jobs.files import load_csv_folder
 from fitloom.models.catalogue import LEARNERS
 from fitloom.operators.ranking import with_row_key
 from fitloom.operators.splitting import Holdout
@@ -74,6 +75,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return store.table_sizes()
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    workspace = Workspace(spark, options.output)
+    records = load_csv_folder(spark, options.input, options.encoding, options.separator, options.schema, workspace)
+    return records.groupBy("file_name").count().unionByName(workspace.load("rejected_files"), allowMissingColumns=True)
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = TableStore(Workspace(spark, options.output), options.typed)
     ingest_watched_folder(options.input, store, options.interval).awaitTermination()
@@ -127,6 +134,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "load CSV files and workbooks into tables", "the folder of uploaded files")
     ingest("--encoding", default="latin-1")
     ingest("--separator", default=",")
+    load = command("load", _load, "load CSV files of any size into one table", "a file, a folder or a pattern")
+    load("--encoding", default="UTF-8")
+    load("--separator", default=",")
+    load("--schema", help="such as 'id BIGINT, note STRING'; by default every column is kept as text")
     watch = command("watch", _watch, "load each file once as it arrives; run it again to resume", "the watched folder")
     watch("--interval", help="look again this often, such as '1 minute', instead of stopping when all is loaded")
     for add in (ingest, watch):

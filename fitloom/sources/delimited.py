@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fitloom.cluster import checkpoint, hadoop_path, parallelism, with_defaults
 from fitloom.errors import InputError
@@ -28,7 +28,7 @@ from fitloom.functions.expressions import any_of
 from fitloom.operators.joins import look_up
 from fitloom.sources.listing import Folder, path_of
 from fitloom.sources.tables import collect_at_most, small_table
-from fitloom.sources.uploads import cell_named, distinct_names
+from fitloom.sources.uploads import distinct_names, free_names
 
 # Spark plans a scan from a list of its files and splits, so that list has to be of a bounded size anyway.
 MAX_FILES = 200_000
@@ -217,11 +217,11 @@ def _located(spark: SparkSession, path: str) -> tuple[Folder, dict[str, int]]:
 
 
 def _problems(records: DataFrame, is_misfit: Column) -> dict[int, str]:
-    """The first thing that is wrong with each file, from its records with the ``names`` of its header."""
+    """The first thing that is wrong with each file, from its records with the ``width`` of its header."""
     start = F.left(F.array_join("cells", " | "), F.lit(200))
     problem = (
         F.when(F.col("cells").isNull(), F.lit("cannot be decoded, or has text after a closing quote"))
-        .when(F.size("cells") > F.size("names"), F.concat(F.lit("is longer than the header: "), start))
+        .when(F.size("cells") > F.col("width"), F.concat(F.lit("is longer than the header: "), start))
         .when((F.col("record_no") > HEADER_NO) & is_misfit, F.concat(F.lit("does not fit the schema: "), start))
     )
     wrong = records.select("file", "record_no", problem.alias("problem")).dropna()
@@ -229,6 +229,16 @@ def _problems(records: DataFrame, is_misfit: Column) -> dict[int, str]:
     return {file: f"{'the header' if n == HEADER_NO else f'record {n}'} {what}" for file, (n, what) in first}
 
 
+def _wanted_columns(
+    schema: StructType | str | None, headers: Iterable[list[str]], origin: tuple[str, str]
+) -> dict[str, StructField]:
+    """The column for each header name. Spark ignores case, so an inferred name that would clash gets a ``_`` more."""
+    if schema is not None:
+        return {field.name: field for field in (StructType.fromDDL(schema) if isinstance(schema, str) else schema)}
+    names = dict.fromkeys(name for header in headers for name in header)
+    return {name: StructField(free, StringType()) for name, free in zip(names, free_names(names, origin))}
+
+
 def read_csv_files(
     spark: SparkSession,
     path: str,
@@ -254,26 +264,22 @@ def read_csv_files(
 
     first_records = records.where(F.col("record_no") == HEADER_NO).select("file", "cells").collect()
     headers = {file: distinct_names(cells or []) for file, cells in sorted(first_records)}
-    if schema is None:
-        types = {name: "string" for header in headers.values() for name in header}
-    else:
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        types = {field.name: field.dataType for field in fields}
-    texts = {name: F.when(~cell_named(name).isin(*MISSING_TOKENS), cell_named(name)) for name in types}
+    wanted = _wanted_columns(schema, headers.values(), origin)
+    cells = (F.get("cells", F.col("places")[number]) for number in range(len(wanted)))
+    texts = [F.when(~cell.isin(*MISSING_TOKENS), cell) for cell in cells]
+    values = [text.try_cast(field.dataType) for text, field in zip(texts, wanted.values())]
 
     def of_files(files: Iterable[int]) -> DataFrame:
-        rows = [(file, file_names[file], headers[file]) for file in files]
-        table = small_table(spark, rows, "file INT, file_name STRING, names ARRAY<STRING>")
+        """Their records, with the ``width`` of the header and the ``places`` of the wanted columns in it."""
+        places = {file: {name: place for place, name in enumerate(headers[file])} for file in files}
+        rows = [(file, file_names[file], len(own), list(map(own.get, wanted))) for file, own in places.items()]
+        table = small_table(spark, rows, "file INT, file_name STRING, width INT, places ARRAY<INT>")
         return look_up(records, table, ["file"], len(rows), len(repr(rows)), "inner")
 
-    is_misfit = any_of(texts[name].isNotNull() & texts[name].try_cast(kind).isNull() for name, kind in types.items())
+    is_misfit = any_of(text.isNotNull() & value.isNull() for text, value in zip(texts, values))
     problems = {file: "there is no header" for file in range(len(file_names)) if file not in headers}
     problems |= dict.fromkeys(unclosed, "a quote is never closed") | _problems(of_files(headers), is_misfit)
     accepted = of_files(headers.keys() - problems.keys()).where(F.col("record_no") > HEADER_NO)
-    rows = accepted.select(
-        F.col("file_name").alias(origin[0]),
-        F.col("record_no").alias(origin[1]),
-        *(texts[name].try_cast(kind).alias(name) for name, kind in types.items()),
-    )
+    rows = accepted.select("file_name", "record_no", *values).toDF(*origin, *(field.name for field in wanted.values()))
     rejected = [(file_names[file], problem) for file, problem in sorted(problems.items())]
     return Delimited(rows, small_table(spark, rejected, "file_name STRING, problem STRING"))

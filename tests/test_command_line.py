@@ -37,3 +37,11 @@ def test_every_ready_made_job_is_listed_with_its_purpose(run, capsys):
     assert run("jobs") == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == ready_made_jobs().keys() and "flowers" in listed["kmeans_segments"]
+
+
+def test_large_files_are_loaded_and_broken_ones_reported(spark, tmp_path, capsys):
+    (tmp_path / "good.csv").write_bytes(b'n,note\n1,"a\nb"\n')
+    (tmp_path / "bad.csv").write_bytes(b'n,note\n1,"a\n')
+    assert main(["load", "--input", str(tmp_path / "*.csv"), "--output", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out" / "records")).collect() == [("good.csv", 0, "1", "a\nb")]
+    assert "never closed" in capsys.readouterr().out

@@ -102,6 +102,12 @@ def test_a_table_from_a_pattern_is_refused_if_a_quote_is_never_closed(spark, tmp
         read_delimited(spark, str(tmp_path / "*.csv"))
 
 
+def test_empty_repeated_and_clashing_header_names_each_get_a_column(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b",a,a,A,_record_no\n1,2,3,4,5\n")
+    (row,) = read_delimited(spark, str(tmp_path / "a.csv")).collect()
+    assert row.asDict() == {"_": 1, "a": 2, "a.1": 3, "A_": 4, "_record_no_": 5}
+
+
 @pytest.mark.parametrize(("separator", "encoding"), [('"', "UTF-8"), (";;", "UTF-8"), (",", "UTF-16"), (",", "none")])
 def test_formats_that_cannot_be_split_at_line_feeds_are_refused(spark, separator, encoding):
     with pytest.raises(InputError):
