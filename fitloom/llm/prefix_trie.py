@@ -8,6 +8,7 @@ rounds is the logarithm of the depth.
 """
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 from typing import NamedTuple
@@ -21,7 +22,8 @@ from fitloom.functions.arrays import map_batches
 from fitloom.llm.frames import attach, stored
 from fitloom.operators.ranking import number_rows
 
-TURNS_PER_WINDOW = 2**14
+# A longer conversation is split over tasks.
+TURNS_PER_WINDOW = 2**12
 ID_RANGE_BITS = 14
 DIGESTS_PER_BATCH = 10_000
 
@@ -46,8 +48,8 @@ def steps_of(turns: DataFrame, n_tokens: Column | None = None) -> DataFrame:
 
     The depth counts from 1, the content is a digest of role and text, and tokens are UTF-8 bytes unless an expression
     counts them. Null roles and texts are empty. Turns without a number come first, and repeated rows are repeated
-    turns. Ties are ordered by role and text, and only their texts are shuffled. Rows without a ``conv_id`` belong to no
-    conversation and are left out. Other columns are ignored.
+    turns. Ties are ordered by role and text, and only conversations with a tie have their texts shuffled. Rows without
+    a ``conv_id`` belong to no conversation and are left out. Other columns are ignored.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     plain = turns.where(F.col("conv_id").isNotNull()).select(
@@ -57,77 +59,100 @@ def steps_of(turns: DataFrame, n_tokens: Column | None = None) -> DataFrame:
         F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)).alias("content"),
         F.coalesce(F.octet_length(text) if n_tokens is None else n_tokens, F.lit(0)).cast("long").alias("n_tokens"),
     )
-    ties = stored(plain.groupBy("conv_id", "turn").count().where(F.col("count") > 1))
-    light = attach(plain, ties, ["conv_id", "turn"]).withColumn("said", F.when(F.col("count") > 1, F.col("said")))
-    numbered = number_rows(light, ["conv_id", "turn", "said"]).rows
+    is_long, has_ties = F.col("is_long"), F.col("has_ties")
+    flags = (F.sum("count") > TURNS_PER_WINDOW).alias("is_long"), (F.max("count") > 1).alias("has_ties")
+    unusual = stored(plain.groupBy("conv_id", "turn").count().groupBy("conv_id").agg(*flags).where(is_long | has_ties))
+    light = attach(plain, unusual, ["conv_id"]).withColumn("said", F.when(has_ties, F.col("said")))
+
+    def with_depth(rows: DataFrame, depth: Column) -> DataFrame:
+        return rows.select("conv_id", depth.cast("long").alias("depth"), "content", "n_tokens")
+
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "said")
+    steps = with_depth(light.where(~is_long.eqNullSafe(True)), F.row_number().over(in_order))
+    if unusual.where(is_long).isEmpty():
+        return steps
+    numbered = number_rows(light.where(is_long), ["conv_id", "turn", "said"]).rows
     openings = stored(numbered.groupBy("conv_id").agg(F.min("position").alias("opening")))
-    depth = F.col("position") - F.col("opening") + 1
-    return attach(numbered, openings, ["conv_id"]).select("conv_id", depth.alias("depth"), "content", "n_tokens")
+    return steps.union(with_depth(attach(numbered, openings, ["conv_id"]), F.col("position") - F.col("opening") + 1))
 
 
 def _node(depth: Column, *halves: Column) -> Column:
     return F.struct(*(part.cast("long").alias(name) for part, name in zip((depth, *halves), ("depth", *_HALVES))))
 
 
-def _visits(steps: DataFrame, conversations: DataFrame) -> DataFrame:
-    """Each conversation's ``node`` at every depth from 0, with its ``parent`` and the tokens of the step to it.
+def _with_other_stretches(hashed: DataFrame) -> DataFrame:
+    """Tell each step the hash of its conversation ``before`` its stretch, and whether that ``goes_on`` after it."""
+    in_order = Window.partitionBy("conv_id").orderBy("stretch")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    stretches = hashed.groupBy("conv_id", "stretch").agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
+    before = F.struct(*(F.bit_xor(half).over(earlier).alias(half) for half in _HALVES)).alias("before")
+    told = stretches.select("conv_id", "stretch", before, F.lead(F.lit(True)).over(in_order).alias("goes_on"))
+    return attach(hashed, stored(told.where((F.col("stretch") > 0) | F.col("goes_on"))), ["conv_id", "stretch"])
+
+
+def _above(parent: Column, band_turns: int, *within: str) -> Column:
+    """A visit's ancestors from the root of its band on down. A band's lowest nodes are the roots of the next ones."""
+    band = F.floor((F.col("node.depth") - 1) / band_turns)
+    return F.collect_list(parent).over(Window.partitionBy("conv_id", *within, band).orderBy("node.depth"))
+
 
-    A node's hash is the exclusive or of 128 bits for each step and its depth. That can be formed for stretches of a
-    conversation apart, so a very long one does not have to pass through one task.
+def _visits(steps: DataFrame, max_depth: int, height: int) -> DataFrame:
+    """For each step: the ``node`` that it reaches, the nodes ``above`` that in its band, and whether it ``is_last``.
+
+    A node's hash is the exclusive or of 128 bits for each step and its depth. That can be formed for stretches of
+    whole bands apart, so a very long conversation does not have to pass through one task.
     """
-    digest = F.md5(F.concat("content", F.col("depth").cast("string").cast("binary")))
+    stretch_turns, depth = height * math.ceil(TURNS_PER_WINDOW / height), F.col("depth")
+    digest = F.md5(F.concat("content", depth.cast("string").cast("binary")))
     bits = {half: F.conv(digest.substr(1 + 16 * n, 16), 16, -10).cast("long") for n, half in enumerate(_HALVES)}
-    hashed = steps.withColumns(bits | {"stretch": F.floor(F.col("depth") / TURNS_PER_WINDOW)}).drop("content")
+    hashed = steps.withColumns(bits | {"stretch": F.floor((depth - 1) / stretch_turns)}).drop("content")
 
-    earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    stretches = hashed.groupBy("conv_id", "stretch").agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
-    carried = (F.coalesce(F.bit_xor(half).over(earlier), F.lit(0)).alias(f"{half}_before") for half in _HALVES)
-    joined = hashed.join(stretches.select("conv_id", "stretch", *carried).hint("merge"), ["conv_id", "stretch"])
-
-    so_far = Window.partitionBy("conv_id", "stretch").orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
-    reached = (F.bit_xor(half).over(so_far).bitwiseXOR(F.col(f"{half}_before")) for half in _HALVES)
-    before = (F.col("node")[half].bitwiseXOR(F.col(half)) for half in _HALVES)
-    below_root = joined.withColumn("node", _node(F.col("depth"), *reached)).select(
-        "conv_id", "node", _node(F.col("depth") - 1, *before).alias("parent"), "n_tokens"
-    )
-    at_root = conversations.select("conv_id", _node(*[F.lit(0)] * 3).alias("node"), F.lit(0).alias("n_tokens"))
-    return below_root.unionByName(at_root, allowMissingColumns=True)
-
-
-def _ancestors(visits: DataFrame, stride: int, height: int) -> DataFrame:
-    """Among the nodes at every ``stride``-th depth, those ``above`` each, from the nearest band root on down."""
-    level = F.floor(F.col("node.depth") / stride)
-    # A band root also closes the band above it.
-    bands = F.array_distinct(F.array(F.floor(level / height), F.floor((level - 1) / height)))
-    chains = (
-        visits.where(F.col("node.depth") % stride == 0)
-        .select("conv_id", "node", F.explode(bands).alias("band"))
-        .where(F.col("band") >= 0)
-        .groupBy("conv_id", "band")
-        .agg(F.sort_array(F.collect_list("node")).alias("chain"))
-    )
-    placed = chains.select("chain", F.posexplode("chain").alias("n_above", "node")).where(F.col("n_above") > 0)
-    return placed.select("node", F.slice("chain", 1, F.col("n_above")).alias("above")).distinct()
+    in_order = Window.partitionBy("conv_id", "stretch").orderBy(depth)
+    reached, is_last = [F.bit_xor(half).over(in_order) for half in _HALVES], F.lead(depth).over(in_order).isNull()
+    if max_depth > stretch_turns:
+        hashed = _with_other_stretches(hashed)
+        reached = [own.bitwiseXOR(F.coalesce(f"before.{half}", F.lit(0))) for own, half in zip(reached, _HALVES)]
+        is_last &= F.col("goes_on").isNull()
+    visits = hashed.withColumns({"node": _node(depth, *reached), "is_last": is_last})
+    parent = _node(depth - 1, *(F.col("node")[half].bitwiseXOR(F.col(half)) for half in _HALVES))
+    return visits.select("conv_id", "node", _above(parent, height, "stretch").alias("above"), "is_last", "n_tokens")
 
 
-def _summed(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy("node").agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+def _root_visits(steps: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    starts = steps.where(F.col("depth") == 1).select("conv_id", F.lit(False).alias("is_last"))
+    if conversations is not None:
+        named = conversations.select(F.col("conv_id").cast("long"), F.lit(True)).dropna()
+        starts = starts.union(named).groupBy("conv_id").agg(F.bool_and("is_last").alias("is_last"))
+    return starts.withColumns({"node": _node(*[F.lit(0)] * 3), "above": F.array(), "n_tokens": F.lit(0)})
+
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _AMOUNTS]
 
-def _subtree_totals(own: DataFrame, visits: DataFrame, max_depth: int, height: int, stride: int = 1) -> DataFrame:
-    """Sum the ``own`` amounts of the nodes at every ``stride``-th depth over the subtree of each."""
-    ancestors = _ancestors(visits, stride, height)
-    is_band_root = F.col("node.depth") % (stride * height) == 0
 
-    def handed_up(amounts: DataFrame) -> DataFrame:
-        return amounts.join(ancestors.hint("merge"), "node").select(F.explode("above").alias("node"), *_AMOUNTS)
+def _rolled_up(own: DataFrame, visits: DataFrame, max_depth: int, height: int, stride: int = 1) -> DataFrame:
+    """Rows of ``node`` and amounts, which add up to the totals of each node's subtree.
 
-    within_band = _summed(own.union(handed_up(own.where(~is_band_root))))
-    if max_depth < stride * height:
-        return within_band
-    within_band = stored(within_band)
-    completed = stored(_subtree_totals(within_band.where(is_band_root), visits, max_depth, height, stride * height))
-    return _summed(within_band.union(handed_up(completed)).where(~is_band_root)).union(completed)
+    ``own`` and ``visits`` hold the nodes at every ``stride``-th depth, with those of them ``above`` each in its band.
+    """
+    node, above = F.col("node"), F.col("above")
+
+    def exploded(amounts: DataFrame, ancestors: Column) -> DataFrame:
+        return amounts.select(F.explode(F.array_append(ancestors, node)).alias("node"), *_AMOUNTS)
+
+    if max_depth // stride <= height:
+        return exploded(own, above)
+    is_band_root, root_above = node["depth"] % (stride * height) == 0, F.get(above, 0)
+    root_visits = visits.where(is_band_root).withColumn("above", _above(root_above, stride * height**2))
+    bands = stored(
+        own.select(F.when(is_band_root, node).otherwise(root_above).alias("node"), *_AMOUNTS)
+        .unionByName(root_visits.select(node, above), allowMissingColumns=True)
+        .groupBy(node)
+        .agg(F.first(above, ignorenulls=True).alias("above"), *_sums())
+    )
+    completed = _rolled_up(bands, root_visits, max_depth, height, stride * height).groupBy(node).agg(*_sums())
+    band_roots = own.where(is_band_root).select(node, above).join(completed.hint("merge"), "node")
+    return exploded(own.where(~is_band_root).unionByName(band_roots), F.slice(above, 2, height))
 
 
 def prefix_trie(steps: DataFrame, conversations: DataFrame | None = None, band_height: int = 8) -> Trie:
@@ -140,31 +165,37 @@ def prefix_trie(steps: DataFrame, conversations: DataFrame | None = None, band_h
     if band_height < 2:
         raise InputError("A band must be at least two turns high")
     steps = stored(steps.select("conv_id", "depth", "content", "n_tokens"))
-    members = steps.where(F.col("depth") == 1).select("conv_id")
-    if conversations is not None:
-        members = members.union(conversations.select(F.col("conv_id").cast("long")).dropna()).distinct()
-    visits = stored(_visits(steps, members))
-
-    distinct = visits.groupBy("node", "parent").agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.max("n_tokens").alias("n_tokens")
+    max_depth = steps.agg(F.max("depth")).first()[0] or 0
+    visits = stored(_visits(steps, max_depth, band_height).unionByName(_root_visits(steps, conversations)))
+    nodes = stored(
+        visits.groupBy("node", "above").agg(
+            F.min("conv_id").alias("conv_id"),
+            F.count("*").alias("n_convs"),
+            F.bool_and("is_last").cast("long").alias("n_leaves"),
+            ((F.count("*") - 1) * F.max("n_tokens")).alias("saved_tokens"),
+        )
+    )
+    amounts = _rolled_up(nodes.select("node", "above", *_AMOUNTS), visits, max_depth, band_height)
+
+    # A node of one conversation is named by it and has one child at most, so only shared nodes are looked up.
+    is_shared, parent = F.col("n_convs") > 1, F.try_element_at("above", F.lit(-1))
+    names = nodes.where(is_shared).select("node", F.col("conv_id").alias("name"))
+    children = attach(nodes.withColumn("parent", parent), names.withColumnRenamed("node", "parent"), ["parent"])
+    name = F.coalesce("name", "conv_id")
+    facts = children.select(
+        "node",
+        "conv_id",
+        F.when(F.col("node.depth") > 0, name).alias("parent_conv_id"),
+        "n_convs",
+        F.when(is_shared, 0).otherwise(1 - F.col("n_leaves")).alias("n_children"),
     )
-    children = distinct.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    nodes = stored(distinct.join(children.hint("merge"), "node", "left").fillna({"n_children": 0}))
-
-    n_convs, n_children = F.col("n_convs"), F.col("n_children")
-    is_leaf, saved = (n_children == 0).cast("long"), (n_convs - 1) * F.col("n_tokens")
-    own = nodes.select("node", is_leaf, saved).toDF("node", *_AMOUNTS)
-    totals = _subtree_totals(own, visits, steps.agg(F.max("depth")).first()[0] or 0, band_height)
-
-    # A node of one conversation is named by it, so only the names of shared nodes are looked up.
-    shared = nodes.where(n_convs > 1).select("node", "conv_id")
-    with_parents = attach(nodes.join(totals.hint("merge"), "node"), shared.toDF("parent", "name"), ["parent"])
-    last = visits.groupBy(F.col("conv_id").alias("member")).agg(F.max("node").alias("node"))
-    ends = attach(last, shared.toDF("node", "name"), ["node"])
-    parent_conv_id = F.when(F.col("node.depth") > 0, F.coalesce("name", "conv_id")).alias("parent_conv_id")
+    of_shared = children.where(F.col("name").isNotNull()).select(parent.alias("node"), F.lit(1).alias("n_children"))
+    parts = facts.unionByName(of_shared, allowMissingColumns=True).unionByName(amounts, allowMissingColumns=True)
+    whole = parts.groupBy("node").agg(*(F.sum(column).alias(column) for column in parts.columns[1:]))
+    ends = attach(visits.where("is_last"), names, ["node"])
     return Trie(
-        with_parents.select("conv_id", "node.depth", parent_conv_id, n_convs, n_children, *_AMOUNTS),
-        ends.select(F.coalesce("name", "member").alias("conv_id"), "node.depth", "member"),
+        whole.select("conv_id", "node.depth", *parts.columns[2:]),
+        ends.select(name.alias("conv_id"), "node.depth", F.col("conv_id").alias("member")),
     )
 
 

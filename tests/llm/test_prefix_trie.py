@@ -36,8 +36,7 @@ def test_nodes_equal_those_of_walking_the_trie(table, many_partitions, monkeypat
 
 def test_no_node_is_copied_beyond_its_band(table):
     steps = steps_of(table(TURNS, [(1, turn, "user", "again") for turn in range(200)]))
-    visits = trie_module._visits(steps, table("conv_id BIGINT", [(1,)]))
-    sizes = trie_module._ancestors(visits, stride=1, height=8).select("node.depth", F.size("above"))
+    sizes = trie_module._visits(steps, max_depth=200, height=8).select("node.depth", F.size("above"))
     assert sorted(sizes.collect()) == [(depth, (depth - 1) % 8 + 1) for depth in range(1, 201)]
 
 
