@@ -218,7 +218,7 @@ def _located(spark: SparkSession, path: str) -> tuple[Folder, dict[str, int]]:
 
 def _problems(records: DataFrame, is_misfit: Column) -> dict[int, str]:
     """The first thing that is wrong with each file, from its records with the ``width`` of its header."""
-    start = F.left(F.array_join("cells", " | "), F.lit(200))
+    start = F.translate(F.left(F.array_join("cells", " | "), F.lit(200)), "\r\n", "  ")
     problem = (
         F.when(F.col("cells").isNull(), F.lit("cannot be decoded, or has text after a closing quote"))
         .when(F.size("cells") > F.col("width"), F.concat(F.lit("is longer than the header: "), start))
