@@ -158,28 +158,14 @@ class Poisson(_OfValues):
 
 @dataclass(frozen=True, eq=False)
 class AbsoluteError(_OfValues):
-    """The sums are the rows, and then their targets, in each bin of the target between the ``edges``.
+    """Deviations from a median cannot be read from sums, so this criterion has searches of its own.
 
-    That gives the deviations from the median exactly but for those within the median's own bin. The medians that
-    leaves predict cannot be read from sums; they are found from the rows once the tree has grown.
+    That in large nodes begins with the bins of the target between the ``edges``. The medians that leaves predict are
+    found from the rows once the tree has grown.
     """
 
     edges: np.ndarray
 
-    def amounts(self, y: np.ndarray, weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray | None]:
-        return super().amounts(y, weights)[0], self.edges.searchsorted(y)
-
-    def size(self, sums: np.ndarray) -> np.ndarray:
-        return sums[: len(sums) // 2].sum(axis=0)
-
-    def purity(self, sums: np.ndarray) -> np.ndarray:
-        counts, totals = np.split(sums, 2)
-        above_median = np.clip((counts.cumsum(axis=0) - self.size(sums) / 2) / np.maximum(counts, 1), 0, 1)
-        return (totals * (1 - 2 * above_median)).sum(axis=0)
-
-    def row_purity(self, y: np.ndarray) -> np.ndarray | float:
-        return 0.0
-
     def value(self, sums: np.ndarray) -> np.ndarray:
         return np.full((sums.shape[1], 1), self.origin)
 

@@ -20,7 +20,7 @@ from fitloom.models.trees.groves import Crown, grow_trees
 from fitloom.models.trees.growth import Rules
 from fitloom.models.trees.spread import SpreadForest
 from fitloom.models.trees.thresholds import Seedling
-from fitloom.models.trees.tree import MAX_BINS, Bins, Shape, Tree
+from fitloom.models.trees.tree import Bins, Shape, Tree
 
 # The branches of one learner's forests are collected up to this size; larger ones stay in their table.
 MAX_COLLECTED_BRANCH_BYTES = 32 * 2**20
@@ -79,10 +79,9 @@ class RandomForest(Learner):
     midpoint between two values of a node is a candidate threshold. With ``max_leaves`` a tree grows best split first.
 
     Nodes of up to ``branch_rows`` rows are finished inside tasks, and the search in larger ones begins with ``n_bins``
-    ranges. Neither changes the trees, with two exceptions. For ``absolute_error``, larger nodes are split only between
-    255 bins, as rated by ``n_target_bins`` bins of the target; leaves always predict exact medians. And with
-    ``trees_per_crown`` above 1, so many trees share the splits of all larger nodes (Gieseke and Igel, 2018): a row is
-    then shuffled at most once for each crown, however large the table.
+    ranges and, for ``absolute_error``, ``n_target_bins`` bins of the target. None of these changes the trees, unless
+    ``trees_per_crown`` is above 1. So many trees then share the splits of all larger nodes (Gieseke and Igel, 2018),
+    and a row is shuffled at most once for each crown, however large the table.
     """
 
     n_trees: int = 100
@@ -118,7 +117,7 @@ class RandomForest(Learner):
         name = require_choice("criterion", self.criterion or "squared_error", criteria.VALUE_CRITERIA)
         if name == "absolute_error":
             (edges,) = Bins.learn(data, self.n_target_bins, [data.target]).edges
-            return criteria.AbsoluteError(edges, origin=data.lowest_target), 2 * (len(edges) + 1)
+            return criteria.AbsoluteError(edges, origin=data.lowest_target), 2
         if name == "poisson" and data.lowest_target < 0:
             raise InputError("The Poisson criterion needs a target that is not negative")
         return criteria.Poisson() if name == "poisson" else criteria.SquaredError(origin=data.lowest_target), 2
@@ -138,11 +137,10 @@ class RandomForest(Learner):
     def seedlings(self, data: TrainingSet, rules: Rules, sample: Sample, n_growing: int) -> list[Seedling]:
         """One for each tree. ``n_growing`` trees grow at once, and no bud is more than a core's share of them."""
         bud_rows = min(self.branch_rows, groves.MAX_GROVE_CELLS // max(data.width + 2, rules.n_sums))
-        if self.trees_per_crown == 1 and self.criterion != "absolute_error":
+        if self.trees_per_crown == 1:
             bud_rows = min(bud_rows, math.ceil(data.n_rows * n_growing / parallelism(data.spark)))
-        n_bins = MAX_BINS if self.criterion == "absolute_error" else self.n_bins
         seeds = ((self.seed + 1) * 2**32 + number for number in range(self.n_trees))
-        return [Seedling(rules, sample, seed, self.bootstrap, bud_rows, n_bins) for seed in seeds]
+        return [Seedling(rules, sample, seed, self.bootstrap, bud_rows, self.n_bins) for seed in seeds]
 
     def fit_many(self, data: TrainingSet, samples: Sequence[Sample]) -> list[Forest]:
         return self.fit_team([self], data, samples)[0]

@@ -26,8 +26,8 @@ from fitloom.models.passes import answer, bounded_runs, complete, side_by_side
 from fitloom.models.trees.branches import RankedRows
 from fitloom.models.trees.criteria import AbsoluteError
 from fitloom.models.trees.growth import Growth
-from fitloom.models.trees.thresholds import CODES, Bud, Seedling, grow_crown
-from fitloom.models.trees.tree import Bins, Tree
+from fitloom.models.trees.thresholds import Bud, Seedling, grow_crown
+from fitloom.models.trees.tree import CODES, Bins, Tree
 from fitloom.operators.quantiles import grouped_median
 from fitloom.operators.space import members_by_label
 

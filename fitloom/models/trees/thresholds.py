@@ -19,6 +19,7 @@ from fitloom.models.blocks import Block
 from fitloom.models.passes import Fit
 from fitloom.models.trees.branches import midpoints, numbered
 from fitloom.models.trees.criteria import AbsoluteError
+from fitloom.models.trees.deviations import least_deviation_cuts
 from fitloom.models.trees.growth import (
     MAX_REQUEST_BYTES,
     Amounts,
@@ -31,9 +32,8 @@ from fitloom.models.trees.growth import (
     sides,
     tie_bar,
 )
-from fitloom.models.trees.tree import MAX_BINS, UNLIMITED, Tree
+from fitloom.models.trees.tree import CODES, MAX_BINS, UNLIMITED, Tree
 
-CODES = "codes"
 PARTS_PER_RANGE = 64
 # A range of few rows is divided so finely that its values are all but surely parted at once.
 FEW_ROWS = 256
@@ -225,10 +225,7 @@ class _Search:
         best = np.full(len(self.features), -np.inf)
         np.maximum.at(best, places, gains)
         bar = tie_bar(best[places], criterion.noise(below + above))
-        if isinstance(criterion, AbsoluteError):
-            is_promising = bar == -np.inf
-        else:
-            is_promising = criterion.ceiling(before, ranges.sums, above, ranges.ideal) >= bar
+        is_promising = criterion.ceiling(before, ranges.sums, above, ranges.ideal) >= bar
         leaves_room = np.minimum(criterion.size(below), criterion.size(above + ranges.sums)) > rules.min_leaf
         is_open = ranges.is_open & (ranges.low < ranges.high) & is_promising & leaves_room
 
@@ -252,6 +249,16 @@ class _Search:
         return places[cuts], below[:, cuts], (gains[cuts], features, thresholds, noise[cuts])
 
 
+def _best_cuts(seedling: Seedling, frontier: Frontier, features: np.ndarray, n_rows: int) -> Fit[tuple | None]:
+    """``_Search.best_cuts`` for some nodes with ``n_rows`` in all, or None if none of them can be cut."""
+    if isinstance(seedling.rules.criterion, AbsoluteError):
+        return (yield from least_deviation_cuts(seedling.rules, seedling.counts, frontier, features))
+    n_cells = n_rows * features.shape[1]
+    search = _Search(seedling, frontier, features, n_cells if n_cells <= FEW_CELLS else None)
+    yield from search.passes()
+    return search.best_cuts() if len(search.ranges.key) else None
+
+
 @dataclass
 class _RootSums:
     seedling: Seedling
@@ -287,12 +294,9 @@ def grow_crown(seedling: Seedling, n_rows: int) -> Fit[tuple[Tree, list[Bud]]]:
         buds += [Bud(n_above + n, growth.depth, int(growth.luck[n]), sizes[n]) for n in np.flatnonzero(is_bud).tolist()]
         for nodes, features in growth.turns(searched & ~is_bud):
             for some in chunks(len(nodes), MAX_REQUEST_BYTES // bytes_per_node):
-                n_cells = int(sizes[nodes[some]].sum()) * features.shape[1]
-                n_values = n_cells if n_cells <= FEW_CELLS else None
-                search = _Search(seedling, growth.frontier(nodes[some]), features[some].copy(), n_values)
-                yield from search.passes()
-                if len(search.ranges.key):
-                    places, left_sums, offers = search.best_cuts()
+                frontier, n_reaching = growth.frontier(nodes[some]), int(sizes[nodes[some]].sum())
+                if found := (yield from _best_cuts(seedling, frontier, features[some].copy(), n_reaching)):
+                    places, left_sums, offers = found
                     growth.offer(nodes[some][places], *offers)
                     below[:, nodes[some][places]] = left_sums
         values, totals, n_above = criterion.value(totals), children_sums(growth, totals, below), n_above + len(sizes)

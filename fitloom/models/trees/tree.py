@@ -14,6 +14,8 @@ from fitloom.functions.expressions import number_list
 from fitloom.models.base import TrainingSet
 
 MAX_BINS = 255
+# The name under which blocks carry the bins of their cells.
+CODES = "codes"
 LEVELS_AT_ONCE = 6
 UNLIMITED = 2**31 - 1
 # Gains within this share of each other count as equal, so that rounding does not decide between them.

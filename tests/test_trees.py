@@ -210,13 +210,22 @@ def test_classes_are_split_even_where_the_first_split_gains_nothing(training):
     assert DecisionTree().fit(training([0, 1, 1, 0], corners)).predict(corners)[:, 1].tolist() == [0, 1, 1, 0]
 
 
-def test_an_absolute_error_tree_equals_exhaustive_growth(training):
+@pytest.mark.parametrize("branch_rows", [1, 10_000])
+def test_an_absolute_error_tree_equals_exhaustive_growth(training, branch_rows):
     y = VALUES * np.where(np.arange(600) % 40, 1, 10)
-    tree = DecisionTree(criterion="absolute_error", max_depth=3, min_leaf=5).fit(training(y))
+    tree = DecisionTree(criterion="absolute_error", max_depth=3, min_leaf=5, branch_rows=branch_rows).fit(training(y))
     leaves = best_first_leaves(lambda rows: -abs(y[rows] - np.median(y[rows])).sum(), 8, 3, 5)
     assert_allclose(tree.predict(X), sum(rows * np.median(y[rows]) for rows in leaves))
 
 
+def test_absolute_error_trees_over_continuous_features_are_the_same_wherever_they_grow(training):
+    x, y = X + np.random.default_rng(3).normal(size=X.shape), VALUES * np.where(np.arange(600) % 40, 1, 10)
+    kinds = [RandomForest(2, "absolute_error", 4, max_features=2), DecisionTree(1, "absolute_error", 4, 9, min_leaf=3)]
+    learners = [replace(kind, branch_rows=size, n_bins=8, n_target_bins=4) for kind in kinds for size in (1, 150, 600)]
+    found = [splits_of(model) for (model,) in fit_all(learners, training(y, x), [Sample()])]
+    assert found[0] == found[1] == found[2] and found[3] == found[4] == found[5] and len(found[3][0]) == 17
+
+
 @pytest.mark.parametrize("limits", [{"max_leaves": 9}, {"max_depth": 3, "branch_rows": 70}])
 def test_large_leaves_predict_exact_medians_too(training, limits):
     (tree,) = DecisionTree(criterion="absolute_error", **limits).fit(training(VALUES)).trees
