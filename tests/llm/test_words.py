@@ -64,9 +64,10 @@ def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(tokenizer, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [plain.token_ids(t, 7, path) for t in texts]
 
 
-def test_the_most_frequent_rows_never_exceed_their_limit(table):
+def test_the_most_frequent_rows_fill_their_limit_exactly(table):
     counts = table("word INT, n BIGINT", enumerate([100, 50, 50, 9, 1, 1, 1]))
-    assert [len(most_frequent(counts, "n", limit)) for limit in (0, 2, 3, 6, 7)] == [0, 1, 3, 4, 7]
+    for limit in (0, 2, 3, 6, 7):
+        assert sorted(most_frequent(counts, "n", limit)["word"].to_pylist()) == list(range(limit))
 
 
 def test_boxed_rows_keep_odd_column_names(table):
