@@ -24,6 +24,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 MIN_BYTES_PER_CORE = 32 * 2**20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _setup_lock = threading.RLock()
 _defaults_lock = threading.RLock()
 _contexts_with_package = weakref.WeakSet()
@@ -47,13 +49,28 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, so that it is neither recomputed nor lost with an executor."""
+def _freeing_shuffles(df: DataFrame) -> DataFrame:
+    """The same rows in a frame whose shuffle files Spark frees after use. A frame takes that setting when made."""
+    settings = df.sparkSession.conf
+    with _setup_lock:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return df.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def checkpoint(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``df`` once into the shared folder, so that it is neither recomputed nor lost with an executor.
+
+    With ``free_shuffles``, the shuffle files that led to it go at once, and not when they are garbage collected.
+    """
     context = df.sparkSession.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    return (_freeing_shuffles(df) if free_shuffles else df).checkpoint()
 
 
 def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:

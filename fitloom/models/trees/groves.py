@@ -5,6 +5,9 @@ groves: buds of different trees that cover much the same rows. A row travels onc
 many of its trees hold the row, because the task works out itself which buds a row falls into and how often each tree
 has drawn it. A table that fits into a task thus travels once per core. The larger the table, the less the buds of
 independent trees overlap; trees that share a crown share their rows at any size.
+
+Groves get their rows in shipments, each freed before the next, so the disks hold only a few copies of the table at a
+time, however many trees grow.
 """
 
 import math
@@ -16,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.cluster import checkpoint, parallelism
 from fitloom.functions.arrays import map_batches, pack_arrays, to_lists, unpack_arrays
@@ -34,6 +37,9 @@ from fitloom.operators.space import members_by_label
 # A grove holds at most so many cells, and its buds together so many rows.
 MAX_GROVE_CELLS = 2**24
 MAX_GROVE_WORK = 2**24
+# A shipment holds at most so many copies of the table, unless that is too few groves to keep the cores busy.
+MAX_SHIPPED_COPIES = 3
+MIN_SHIPPED_GROVES_PER_CORE = 4
 # Trees are finished, and scored, in waves whose crowns take at most so many bytes in a task.
 MAX_WAVE_BYTES = 64 * 2**20
 # Overlaps are estimated from a sample of at most so many cells. They decide where work runs, never its result.
@@ -56,6 +62,10 @@ class Crown:
         """Equal for crowns that send every row to the same grove."""
         return b"".join(part.tobytes() for part in (self.tree.feature, self.tree.threshold, self.groves))
 
+    def leading_to(self, groves: Sequence[int]) -> "Crown":
+        """The crown as if it went on only in some groves."""
+        return Crown(self.tree, np.where(np.isin(self.groves, groves), self.groves, -1))
+
 
 def waves(crowns: Sequence[Crown]) -> Iterator[dict[int, Crown]]:
     """The crowns by number, as many at a time as may be sent to every task."""
@@ -63,9 +73,16 @@ def waves(crowns: Sequence[Crown]) -> Iterator[dict[int, Crown]]:
         yield dict(enumerate(crowns[run], run.start))
 
 
-def rows_by_grove(crowns: Iterable[Crown], x: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each grove with the rows that fall into any of its buds, once each."""
-    distinct = {crown.routing: crown for crown in crowns}
+def shipments(spark: SparkSession, groves: Iterable[int], n_rows: int, width: int) -> Iterator[Sequence[int]]:
+    """The groves of a table of this size, as many at a time as may share a shuffle."""
+    by_size = MAX_SHIPPED_COPIES * n_rows * (width + 2) // MAX_GROVE_CELLS
+    return batched(groves, max(by_size, MIN_SHIPPED_GROVES_PER_CORE * parallelism(spark)))
+
+
+def rows_by_grove(crowns: Iterable[Crown], shipment: Sequence[int], x: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each grove of a shipment with the rows that fall into any of its buds, once each."""
+    narrowed = (crown.leading_to(shipment) for crown in crowns)
+    distinct = {crown.routing: crown for crown in narrowed if (crown.groves >= 0).any()}
     visits = np.zeros(0, np.int64)
     for some in batched(distinct.values(), CROWNS_AT_ONCE):
         groves = np.sort(np.stack([crown.groves[crown.tree.leaves(x)] for crown in some], axis=1), axis=1)
@@ -130,8 +147,8 @@ class _Wave:
     # Trees that share a crown have their own luck below it.
     luck_shifts: dict[int, int]
 
-    def assign_groves(self, data: TrainingSet, blocks: Blocks, first: int) -> int:
-        """Number the groves from ``first`` on, in the crowns, and tell how many there are."""
+    def assign_groves(self, data: TrainingSet, blocks: Blocks, first: int) -> range:
+        """Number the groves from ``first`` on, in the crowns, and give their numbers."""
         sharing = [list(numbers) for _, numbers in groupby(self.crowns, lambda number: id(self.buds[number]))]
         planner, plots = _Planner(data, blocks, max(map(len, self.buds.values()))), []
         for leader, *followers in sharing:
@@ -146,10 +163,10 @@ class _Wave:
         for number, grove in enumerate(groves, first):
             for plot in grove:
                 plot.crown.groves[plot.bud.node] = number
-        return len(groves)
+        return range(first, first + len(groves))
 
-    def parcels(self, block: Block, _: int) -> Iterator[pa.RecordBatch]:
-        for grove, rows in rows_by_grove(self.crowns.values(), block.x):
+    def parcels(self, shipment: Sequence[int], block: Block, _: int) -> Iterator[pa.RecordBatch]:
+        for grove, rows in rows_by_grove(self.crowns.values(), shipment, block.x):
             content = pack_arrays(block.bits[rows], block.x[rows].T.copy(), block.y[rows], block.fold[rows])
             yield pa.record_batch({"grove": [grove], "rows": [content]})
 
@@ -179,6 +196,12 @@ class _Wave:
                 content = branch.to_bytes(whole=len(rules.shapes) > 1)
                 yield pa.record_batch(place | {"gains": gains, "nodes": [content]})
 
+    def finish(self, blocks: Blocks, shipment: Sequence[int]) -> DataFrame:
+        """Send some groves their rows, and store the branches that grow there."""
+        sent = blocks.emit(1, partial(self.parcels, shipment), "grove BIGINT, rows BINARY")
+        by_grove = sent.repartitionById(len(shipment), sent["grove"].cast("int")).sortWithinPartitions("grove")
+        return checkpoint(map_batches(by_grove, self.grow, _BRANCHES), free_shuffles=True)
+
     def set_leaf_medians(self, blocks: Blocks) -> None:
         """Give the leaves of crowns grown for absolute error their exact medians, however many rows they have."""
         wanted = [
@@ -234,10 +257,8 @@ def grow_trees(
                 luck_shifts={number: seedlings[number].seed - leaders[number].seed for number in own},
             )
             if any(wave.buds.values()):
-                n_tasks = wave.assign_groves(data, blocks, n_groves)
-                sent = blocks.emit(1, wave.parcels, "grove BIGINT, rows BINARY")
-                by_grove = sent.repartitionById(n_tasks, sent["grove"].cast("int")).sortWithinPartitions("grove")
-                tables.append(checkpoint(map_batches(by_grove, wave.grow, _BRANCHES)))
-                n_groves += n_tasks
+                groves = wave.assign_groves(data, blocks, n_groves)
+                tables += [wave.finish(blocks, some) for some in shipments(data.spark, groves, data.n_rows, data.width)]
+                n_groves = groves.stop
             wave.set_leaf_medians(blocks)
     return crowns, reduce(DataFrame.union, tables) if tables else None

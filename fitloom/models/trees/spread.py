@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -17,7 +17,7 @@ from fitloom.cluster import checkpoint, counted_checkpoint, parallelism
 from fitloom.functions.arrays import map_batches, pack_arrays, to_matrix, to_vector, unpack_arrays, vector_of
 from fitloom.models.base import Predictor
 from fitloom.models.blocks import BLOCK_BYTES, gathered
-from fitloom.models.trees.groves import Crown, rows_by_grove, waves
+from fitloom.models.trees.groves import Crown, rows_by_grove, shipments, waves
 from fitloom.models.trees.tree import Tree
 from fitloom.operators.joins import look_up
 from fitloom.operators.space import members_by_label
@@ -41,11 +41,13 @@ def _crown_votes(crowns: Mapping[int, Crown], batches: Iterable[pa.RecordBatch])
         yield _as_votes(to_vector(table["id"]), sum(values[tree.leaves(points)] for values, tree in own_values))
 
 
-def _visits(crowns: Mapping[int, Crown], n_copies: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _visits(
+    crowns: Mapping[int, Crown], shipment: Sequence[int], n_copies: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The points of each run of batches that have to visit each grove, and which copy of it they go to."""
     for table in gathered(batches):
         ids, points = to_vector(table["id"]), to_matrix(table["_point"])
-        for grove, rows in rows_by_grove(crowns.values(), points):
+        for grove, rows in rows_by_grove(crowns.values(), shipment, points):
             copy = hash((int(ids[0]), grove)) % n_copies
             yield pa.record_batch({"grove": [grove], "copy": [copy], "points": [pack_arrays(ids[rows], points[rows])]})
 
@@ -92,22 +94,48 @@ class SpreadForest(Predictor):
     importances: np.ndarray
     n_rows: int
 
-    def _votes(self, points: DataFrame, n_points: int, schema: str) -> Iterator[DataFrame]:
+    @property
+    def _outputs(self) -> list[str]:
+        return [f"output_{slot}" for slot in range(self.crowns[0].tree.value.shape[1])]
+
+    @property
+    def _vote_schema(self) -> str:
+        return ", ".join(["id BIGINT", *(f"{name} DOUBLE" for name in self._outputs)])
+
+    def _votes_in(
+        self, crowns: Mapping[int, Crown], shipment: Sequence[int], points: DataFrame, n_points: int
+    ) -> DataFrame:
+        """The votes that the points get in some groves."""
         n_copies = max(math.ceil(n_points / max(self.n_rows, MIN_POINTS_PER_COPY)), 1)
+        of_trees = F.col("tree").between(min(crowns), max(crowns))
+        branches = self.branches.where(of_trees & F.col("grove").between(shipment[0], shipment[-1]))
+        copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_copies - 1))).alias("copy")
+        meetings = map_batches(points, partial(_visits, crowns, shipment, n_copies), _VISITS).unionByName(
+            branches.select("grove", "tree", "node", "nodes", copies), allowMissingColumns=True
+        )
+        n_tasks = max(min(len(shipment) * n_copies, n_points * len(crowns) // MIN_POINTS_PER_COPY), 1)
+        n_tasks = max(n_tasks, len(shipment) // parallelism(points.sparkSession))
+        task = (F.col("copy") * len(shipment) + F.col("grove")).cast("int")
+        meetings = meetings.repartitionById(n_tasks, task).sortWithinPartitions("grove", F.asc_nulls_last("tree"))
+        return map_batches(meetings, partial(_grove_votes, crowns), self._vote_schema)
+
+    def _summed_votes(self, points: DataFrame, n_points: int) -> DataFrame:
+        """Each point's sums over all trees. They are stored between shipments, so that only one is on disk."""
+
+        def summed(votes: Sequence[DataFrame]) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in self._outputs)
+            return reduce(DataFrame.union, votes).groupBy("id").agg(*sums)
+
+        settled, under_way = [], []
         for crowns in waves(self.crowns):
             if any((crown.groves[crown.tree.is_leaf] < 0).any() for crown in crowns.values()):
-                yield map_batches(points, partial(_crown_votes, crowns), schema)
-            groves = np.setdiff1d(np.concatenate([crown.groves for crown in crowns.values()]), -1)
-            branches = self.branches.where(F.col("tree").between(min(crowns), max(crowns)))
-            copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_copies - 1))).alias("copy")
-            meetings = map_batches(points, partial(_visits, crowns, n_copies), _VISITS).unionByName(
-                branches.select("grove", "tree", "node", "nodes", copies), allowMissingColumns=True
-            )
-            n_tasks = max(min(len(groves) * n_copies, n_points * len(crowns) // MIN_POINTS_PER_COPY), 1)
-            n_tasks = max(n_tasks, len(groves) // parallelism(points.sparkSession))
-            task = (F.col("copy") * len(groves) + F.col("grove")).cast("int")
-            meetings = meetings.repartitionById(n_tasks, task).sortWithinPartitions("grove", F.asc_nulls_last("tree"))
-            yield map_batches(meetings, partial(_grove_votes, crowns), schema)
+                settled.append(map_batches(points, partial(_crown_votes, crowns), self._vote_schema))
+            groves = np.setdiff1d(np.concatenate([crown.groves for crown in crowns.values()]), -1).tolist()
+            for shipment in shipments(points.sparkSession, groves, self.n_rows, len(self.features)):
+                if under_way:
+                    settled = [checkpoint(summed(settled + under_way), free_shuffles=True)]
+                under_way = [self._votes_in(crowns, shipment, points, n_points)]
+        return summed(settled + under_way)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         """Equal rows are scored once, so copies do not crowd at one branch."""
@@ -117,12 +145,10 @@ class SpreadForest(Predictor):
         distinct = rows.select("_point").dropna().distinct()
         points, n_points = counted_checkpoint(distinct.withColumn("id", F.monotonically_increasing_id()))
 
-        outputs = [f"output_{slot}" for slot in range(self.crowns[0].tree.value.shape[1])]
-        schema = ", ".join(["id BIGINT", *(f"{name} DOUBLE" for name in outputs)])
-        votes = reduce(DataFrame.union, self._votes(points, n_points, schema))
-        means = votes.groupBy("id").agg(F.array(*(F.sum(name) / len(self.crowns) for name in outputs)).alias("_mean"))
+        mean = F.array(*(F.col(name) / len(self.crowns) for name in self._outputs))
+        means = self._summed_votes(points, n_points).select("id", mean.alias("_mean"))
 
-        n_bytes = 8 * (len(self.features) + len(outputs)) * n_points
+        n_bytes = 8 * (len(self.features) + len(self._outputs)) * n_points
         scored = look_up(rows, checkpoint(points.join(means, "id").drop("id")), ["_point"], n_points, n_bytes)
         if self.classes is None:
             return scored.withColumn("prediction", F.col("_mean")[0]).drop("_point", "_mean")

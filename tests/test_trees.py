@@ -176,6 +176,29 @@ def test_trees_that_share_a_crown_shuffle_their_rows_once(training, shuffled_byt
     assert (forest.predict(X[500:]).argmax(axis=1) == CLASSES[500:]).mean() > 0.75
 
 
+def test_independent_trees_get_their_rows_in_bounded_shipments(training, shuffled_bytes, monkeypatch):
+    learner = RandomForest(10)
+    at_once = learner.fit(training(CLASSES))
+    monkeypatch.setattr(groves, "MAX_GROVE_CELLS", 750)
+    monkeypatch.setattr(groves, "MIN_SHIPPED_GROVES_PER_CORE", 0)
+    shuffled_bytes.clear()
+    in_shipments = learner.fit(training(CLASSES))
+    assert len(shuffled_bytes) > 2 and max(shuffled_bytes) < groves.MAX_SHIPPED_COPIES * X.nbytes
+    assert_allclose(in_shipments.predict(X + 0.25), at_once.predict(X + 0.25))
+
+
+def test_a_forest_scored_in_shipments_predicts_the_same(training, frame, monkeypatch):
+    learner = RandomForest(6, min_leaf=3)
+    expected = learner.fit(training(VALUES)).predict(X + 0.25)
+    monkeypatch.setattr(groves, "MAX_GROVE_CELLS", 750)
+    monkeypatch.setattr(forest_module, "MAX_COLLECTED_BRANCH_BYTES", 0)
+    forest, rows = learner.fit(training(VALUES)), frame(X + 0.25)
+    monkeypatch.setattr(groves, "MIN_SHIPPED_GROVES_PER_CORE", 0)
+    all_groves = {grove for crown in forest.crowns for grove in crown.groves if grove >= 0}
+    assert len(list(groves.shipments(rows.sparkSession, all_groves, *X.shape))) > 1
+    assert_allclose(forest.transform(rows).orderBy("row_id").toPandas()["prediction"], expected)
+
+
 def test_the_rules_of_a_classification_tree_name_its_commonest_classes(training, frame):
     x, y = np.array([[1.0], [2], [4], [8]]), [5, 5, 7, 5]
     tree, rows = DecisionTree().fit(training(y[:3], x)), frame(x, actual=y, is_test=[False, False, False, True])
