@@ -1,6 +1,5 @@
 """DataFrame steps that the corpus operators share."""
 
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
@@ -18,8 +17,6 @@ from fitloom.operators.ranking import number_rows
 
 ROW_GROUP_BYTES = 32 * 2**20
 
-_settings_lock = threading.Lock()
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -34,16 +31,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
 def stored(df: DataFrame) -> DataFrame:
     """A reliable checkpoint, after which Spark frees the shuffle files that led to it without waiting."""
-    settings = df.sparkSession.conf
-    with _settings_lock:
-        before = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            # A frame takes this setting when it is made.
-            cleaning_up = df.select("*")
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
-    return checkpoint(cleaning_up)
+    return checkpoint(df, free_shuffles=True)
 
 
 def written(df: DataFrame) -> DataFrame:
