@@ -3,8 +3,8 @@
 ``growth`` adds levels to a tree and decides which nodes are worth a search. Four modules find the splits:
 ``thresholds`` for large nodes, exactly, from sums over rows that stay where they are; ``deviations`` likewise for
 absolute error; ``branches`` for small nodes, exactly, inside a task; and ``histograms`` for boosted trees, at the
-edges of bins. ``groves`` brings the small nodes of many trees and their rows together in tasks, and ``spread`` scores
-with a forest that is too large to broadcast.
+edges of bins, which ``bundles`` sums for many features at a time. ``groves`` brings the small nodes of many trees and
+their rows together in tasks, and ``spread`` scores with a forest that is too large to broadcast.
 
 MLlib's trees cannot try every threshold, grow deeper than 30 levels, limit the leaves, grow the best split first, use
 second derivatives or boost more than two classes.
