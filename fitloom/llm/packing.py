@@ -121,7 +121,11 @@ class Tiers:
             border = bisect_left(waiting, (next_size + 1,))
             routed = [part for piece in waiting[border:] for part in piece.parts(size)]
             del waiting[border:]
-            windows = sorted(_filled(_best_fit(routed, size), waiting), key=attention_cost, reverse=True)
+            windows = list(_filled(_best_fit(routed, size), waiting))
+            # What is left of a broken window waits for the next tier, and the shortest tier has none.
+            if not next_size and waiting:
+                windows.append(waiting)
+            windows.sort(key=attention_cost, reverse=True)
             yield from ((size, step) for step in batched(windows, self.step_tokens // size))
 
     def replica(self, place: int) -> int:

@@ -25,6 +25,11 @@ def test_every_token_is_packed_once_and_at_most_one_window_has_a_gap(lengths):
     assert min(gaps, default=0) >= 0 and np.count_nonzero(gaps) <= 1
 
 
+def test_the_rest_of_a_window_broken_in_the_shortest_tier_is_kept():
+    windows = [window for _, step in SMALL.steps([2, 3]) for window in step]
+    assert windows == [[(3, 1, 0), (1, 0, 0)], [(1, 0, 1)]]
+
+
 def test_documents_go_to_their_tier_unless_they_fill_a_longer_window():
     steps = SMALL.steps([50, 14, 16, 8, 8, 4, 3, 1])
     assert [(tier, [[piece.length for piece in window] for window in step]) for tier, step in steps] == [
