@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -112,6 +113,29 @@ def test_training_equals_plain_steps_whose_state_lasts_across_rounds(frame, sett
     assert_allclose(learner.fit(data).weights, shared[0], atol=1e-5)
 
 
+@pytest.mark.parametrize("settings", [{}, {"optimiser": "sgd", "momentum": 0.5, "round_momentum": 0.3}])
+def test_averaging_on_the_executors_gives_the_same_network(frame, monkeypatch, settings):
+    x = np.random.default_rng(0).normal(size=(200, 2))
+    data = TrainingSet(frame(x, y=(x[:, 0] > 0) * 1), ["x0", "x1"], "y", classify=True)
+    learner, found = NeuralNetwork(network.DenseNetwork((300, 300)), n_passes=3, **settings), []
+    monkeypatch.setattr(blocks, "parallelism", lambda _: 1)
+    for limit in (2**40, 0):
+        monkeypatch.setattr(blocks, "MAX_COLLECTED_ROUNDS_BYTES", limit)
+        found.append(learner.fit(data).weights)
+    assert len(found[0]) > blocks.SLICE_COLUMNS
+    assert_allclose(*found, atol=1e-6)
+
+
+def test_a_wide_convolution_is_scored_in_little_memory():
+    layers = network.ConvolutionalNetwork(filters=(128, 2), filter_sizes=(3, 5), pooled=False).layers(784, 3)
+    model = network.NetworkModel(["pixels"], [0, 1, 2], layers, network.initial_weights(layers, 0))
+    tracemalloc.start()
+    shares = model.predict(np.ones((24, 784)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert shares.shape == (24, 3) and peak < 100 * 2**20
+
+
 def test_successive_updates_keep_growing_with_the_rows_and_shards_stay_bounded():
     learner = NeuralNetwork(network.DenseNetwork((3,)))
     schedules = [learner.schedule(10**exponent, 784) for exponent in (6, 8, 10)]
