@@ -1,25 +1,39 @@
 """Mutual information from the distances between near rows, which needs no bins.
 
 Each row's distance to its k-th nearest neighbour is its radius, and the estimate compares k with how many rows lie
-within that radius along a single column (Kraskov and others, 2004; Ross, 2014 for classes). All features are searched
-in one tiled neighbour join, kept apart by an extra coordinate. The rows within a radius are the difference of two
-ranks, so they are counted by one sort, and no pairs are listed.
+within that radius along a single column (Kraskov and others, 2004; Ross, 2014 for classes).
+
+Every column is cut into strips of about equally many rows, and cells travel to their strips in packed parcels. Most
+radii end inside their own strip, where one task finds them and counts the rows within. The others visit the strips
+that they reach, and their rows are the difference of two ranks, so no pairs are listed.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.cluster import checkpoint, spread_if_small
 from fitloom.errors import InputError
-from fitloom.functions.arrays import matrix_function
+from fitloom.functions.arrays import (
+    chunks,
+    map_batches,
+    map_groups,
+    pack_arrays,
+    to_lists,
+    to_matrix,
+    to_vector,
+    unpack_arrays,
+)
 from fitloom.functions.expressions import number_list, quote
 from fitloom.functions.randomness import HASH_RANGE, md5_prefix
-from fitloom.operators.neighbours import NeighbourIndex
-from fitloom.operators.ranking import running_totals
+from fitloom.models.blocks import gathered
+from fitloom.operators.neighbours import MAX_SAMPLE_CELLS, SAMPLE_POINTS_PER_TILE
+from fitloom.operators.space import LocalSearch, members_by_label
 from fitloom.operators.splitting import MAX_CLASSES
 from fitloom.operators.validation import checked_statistics, require_columns
 from fitloom.sources.tables import collect_at_most
@@ -30,11 +44,22 @@ JITTER = 1e-6
 # The neighbour search rounds distances. A power of two lifts the noise far above that, and changes no digit.
 MAGNIFICATION = 2.0**40
 TABULATED_DIGAMMAS = 64
+STRIP_ROWS = 2**18
+QUERIES_AT_ONCE = 2**15
+
+_SMALL_DIGAMMAS = np.append(0, np.cumsum(1 / np.arange(1, TABULATED_DIGAMMAS))) - np.euler_gamma
+# A parcel holds some of a strip's own cells, or the questions of visitors.
+_PARCELS = "slot BIGINT, axis BIGINT, strip BIGINT, is_visit BOOLEAN, content BINARY"
+_NEAREST = "slot BIGINT, id BIGINT, x DOUBLE, y DOUBLE, distances ARRAY<DOUBLE>"
+_TALLIES = (
+    "slot BIGINT, axis BIGINT, strip BIGINT, size BIGINT, digammas DOUBLE, "
+    "ranks ARRAY<STRUCT<id: BIGINT, sign: BIGINT, rank: BIGINT>>"
+)
 
 
 def digamma(count: Column) -> Column:
     """The digamma function of a positive whole number."""
-    small = number_list(np.append(0, np.cumsum(1 / np.arange(1, TABULATED_DIGAMMAS))) - np.euler_gamma)
+    small = number_list(_SMALL_DIGAMMAS)
     series = F.log(count) - 0.5 / count - F.pow(count, -2) / 12 + F.pow(count, -4) / 120
     return F.when(count <= TABULATED_DIGAMMAS, F.element_at(small, count.cast("int"))).otherwise(series)
 
@@ -51,17 +76,6 @@ def _jittered(df: DataFrame, columns: Sequence[str], key: str) -> tuple[list[Col
     return values, found.n_rows
 
 
-def _with_radii(cells: DataFrame, n_rows: int, k: int) -> DataFrame:
-    """Add the ``radius`` within which each ``point`` has ``k`` others of its ``group``, or all if there are fewer."""
-    apart = 8 * (math.sqrt(n_rows) + 1) * MAGNIFICATION
-    cells = checkpoint(cells.withColumn("id", F.monotonically_increasing_id()))
-    points = cells.select("id", F.array_append("point", F.col("group") * apart).alias("point"))
-    width = points.select(F.size("point")).first()[0]
-    found = NeighbourIndex(points.withColumn("label", F.lit(0)), width, k + 1).nearest(points, "chebyshev")
-    within_group = F.filter("neighbours.distance", lambda distance: distance < apart / 2)
-    return checkpoint(cells.join(found.select("id", F.array_max(within_group).alias("radius")), "id"))
-
-
 def _last_closer(values: np.ndarray, radii: np.ndarray) -> np.ndarray:
     """The highest numbers whose rounded difference from the values is below the radii.
 
@@ -79,30 +93,173 @@ def _last_closer(values: np.ndarray, radii: np.ndarray) -> np.ndarray:
     return closer
 
 
-def _ranges(values_and_radii: np.ndarray) -> np.ndarray:
+def _ranges(values: np.ndarray, radii: np.ndarray) -> np.ndarray:
     """For each value, the last number before those that are closer than its radius, and the last of those."""
-    values, radii = values_and_radii.T
     return np.column_stack([np.nextafter(-_last_closer(-values, radii), -np.inf), _last_closer(values, radii)])
 
 
-def _summed_digammas(questions: DataFrame) -> dict[int, float]:
-    """By ``slot``, the summed digamma of how many values on its ``axis`` are within each one's ``radius``."""
-    bounds = matrix_function(_ranges, F.array("value", "radius"), "array<double>")
+def _digamma(count: np.ndarray | int) -> np.ndarray:
+    series = np.log(count) - 0.5 / count - count**-2.0 / 12 + count**-4.0 / 120
+    return np.where(count <= TABULATED_DIGAMMAS, _SMALL_DIGAMMAS.take(count - 1, mode="clip"), series)
+
+
+def _parcels(slot: int, axis: int, strips: np.ndarray, is_visit: bool, *cells: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of some arrays, packed by the strip that each goes to."""
+    packed = {strip: pack_arrays(*(own[rows] for own in cells)) for strip, rows in members_by_label(strips)}
+    if n := len(packed):
+        place = {"slot": [slot] * n, "axis": [axis] * n, "strip": list(packed)}
+        yield pa.record_batch(place | {"is_visit": [is_visit] * n, "content": list(packed.values())})
+
+
+def _opened(parcels: pa.Table, is_visit: bool) -> list[np.ndarray]:
+    """The joined arrays of all parcels of one kind; none if there is no such parcel."""
+    contents = parcels["content"].filter(to_vector(parcels["is_visit"]) == is_visit).to_pylist()
+    return [np.concatenate(parts) for parts in zip(*map(unpack_arrays, contents))]
+
+
+@dataclass(frozen=True)
+class _Strips:
+    """The search among points of a feature, which has a ``slot``, and the target. Rows are counted on ``n_axes``.
+
+    ``edges`` has a column for each feature and a last one for the target, with the upper ends of all strips but the
+    last. No neighbour lies beyond the ``horizon``.
+    """
+
+    edges: np.ndarray
+    k: int
+    horizon: float
+    n_axes: int
+
+    def _nearest(self, points: np.ndarray, queries: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """The ``k + 1`` smallest distances within each query's radius, and infinity for those that are lacking."""
+        found = np.full((len(queries), self.k + 1), np.inf)
+        if not len(points):
+            return found
+        distinct, copies = np.unique_counts(points[:, 0] + 1j * points[:, 1])
+        thinned = distinct.repeat(np.minimum(copies, self.k + 1))
+        search = LocalSearch(np.column_stack([thinned.real, thinned.imag]), "chebyshev", self.k + 1)
+        for part in chunks(len(queries), QUERIES_AT_ONCE):
+            bounds = np.minimum(search.kth_distance_bound(queries[part], self.k + 1), radii[part])
+            rows, _, distances = search.within(queries[part], bounds, self.k + 1)
+            order = np.lexsort((distances, rows))
+            places = np.arange(len(order)) - rows[order].searchsorted(rows[order])
+            best = order[places <= self.k]
+            found[part][rows[best], places[places <= self.k]] = distances[best]
+        return found
 
-    def event(at: Column, sign: int) -> Column:
-        return F.struct(at.alias("at"), F.lit(sign).alias("sign"), F.lit(int(sign == 0)).alias("n"))
+    def dealt(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each feature's points, for the strips of that feature."""
+        for table in gathered(batches):
+            cells = to_matrix(table["cells"])
+            for slot, edges in enumerate(self.edges.T[:-1]):
+                yield from _parcels(slot, 0, edges.searchsorted(cells[:, slot]), False, cells[:, [slot, -1]])
 
-    events = F.array(event(F.col("value"), 0), event(F.col("bounds")[0], -1), event(F.col("bounds")[1], 1))
-    listed = questions.withColumn("bounds", bounds).select("slot", "axis", "id", F.inline(events))
-    ranked = running_totals(listed, ["slot", "axis"], "at", ["n"]).where(F.col("sign") != 0)
-    counts = ranked.groupBy("slot", "axis", "id").agg(F.sum(F.col("sign") * F.col("n_so_far")).alias("count"))
-    return dict(counts.groupBy("slot").agg(F.sum(digamma(F.greatest("count", F.lit(1))))).collect())
+    def at_home(self, parcels: pa.Table) -> pa.Table:
+        """A strip as one parcel: its points in order, and radii that only the other strips can shorten."""
+        (points,) = _opened(parcels, False)
+        points = points[points[:, 0].argsort()]
+        distances = self._nearest(points, points, np.full(len(points), self.horizon))
+        # A neighbour that is lacking here may be in any other strip.
+        radii = np.where(distances < np.inf, distances, self.horizon if len(self.edges) else 0).max(axis=1)
+        return parcels.slice(0, 1).drop_columns("content").append_column("content", [[pack_arrays(points, radii)]])
+
+    def _residents(self, homes: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each strip's slot, and its points' ids, places, radii, and the first and last strips that those reach."""
+        for home in (row for batch in homes for row in batch.to_pylist()):
+            points, radii = unpack_arrays(home["content"])
+            first, last = self.edges[:, home["slot"]].searchsorted(_ranges(points[:, 0], radii)).T
+            yield home["slot"], (home["strip"] << 32) + np.arange(len(points)), points, radii, first, last
+
+    def visits(self, homes: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The points whose radii cross a border, for every strip that they reach, their own included."""
+        for slot, ids, points, radii, first, last in self._residents(homes):
+            rows = np.flatnonzero(first < last)
+            rows = rows.repeat((last - first + 1)[rows])
+            strips = first[rows] + np.arange(len(rows)) - rows.searchsorted(rows)
+            yield from _parcels(slot, 0, strips, True, ids[rows], points[rows], radii[rows])
+
+    def away(self, parcels: pa.Table) -> pa.Table:
+        """The distances from a strip's visitors to their nearest points there."""
+        if not (visitors := _opened(parcels, True)):
+            return pa.table({})
+        (points, _), (ids, queries, radii) = _opened(parcels, False), visitors
+        reach = radii + 4 * np.spacing(np.abs(queries[:, 0]) + radii)
+        n_begun = np.sort(queries[:, 0] - reach).searchsorted(points[:, 0], "right")
+        n_ended = np.sort(queries[:, 0] + reach).searchsorted(points[:, 0])
+        distances = to_lists(self._nearest(points[n_begun > n_ended], queries, radii))
+        slots = np.full(len(ids), parcels["slot"][0].as_py())
+        return pa.table({"slot": slots, "id": ids, "x": queries[:, 0], "y": queries[:, 1], "distances": distances})
+
+    def _questions(self, slot: int, ids: np.ndarray, points: np.ndarray, radii: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """On each axis, the values for their strips. A range across a border asks for the ranks of its two ends."""
+        for axis, edges in enumerate(self.edges.T[[slot, -1][: self.n_axes]]):
+            ends = _ranges(points[:, axis], radii)
+            strips = edges.searchsorted(ends)
+            crosses = strips[:, 0] < strips[:, 1]
+            yield from _parcels(slot, axis, edges.searchsorted(points[:, axis]), False, points[:, axis], radii, crosses)
+            asked = ids[crosses].repeat(2), np.tile([-1, 1], crosses.sum()), ends[crosses].ravel()
+            yield from _parcels(slot, axis, strips[crosses].ravel(), True, *asked)
+
+    def questions_of_residents(self, homes: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slot, *columns, first, last in self._residents(homes):
+            yield from self._questions(slot, *(column[first >= last] for column in columns))
+
+    def questions_of_visitors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches):
+            slots, ids, x, y, radii = map(to_vector, table.columns)
+            for slot, rows in members_by_label(slots):
+                yield from self._questions(slot, ids[rows], np.column_stack([x[rows], y[rows]]), radii[rows])
+
+    @staticmethod
+    def tally(parcels: pa.Table) -> pa.Table:
+        """A strip's size, the summed digammas of the ranges inside it, and the ranks of its visitors."""
+        values, radii, crosses = _opened(parcels, False) or (np.zeros(0), np.zeros(0), np.zeros(0, bool))
+        ids, signs, ends = _opened(parcels, True) or np.zeros((3, 0), np.int64)
+        order = values.argsort()
+        ordered, inside = values[order], order[~crosses[order]]
+        counts = np.diff(ordered.searchsorted(_ranges(values[inside], radii[inside]), "right"))
+        ranks = pa.record_batch({"id": ids, "sign": signs, "rank": ordered.searchsorted(ends, "right")})
+        place = {name: parcels[name][:1] for name in ("slot", "axis", "strip")}
+        sums = {"size": [len(values)], "digammas": [_digamma(np.maximum(counts, 1)).sum()]}
+        return pa.table(place | sums | {"ranks": pa.ListArray.from_arrays([0, len(ids)], ranks.to_struct_array())})
+
+
+def _horizon(n_rows: int) -> float:
+    """More than any distance between the values of a standardised column."""
+    return 4 * (math.sqrt(n_rows) + 1) * MAGNIFICATION
+
+
+def _summed_digammas(df: DataFrame, columns: Sequence[Column], n_rows: int, k: int, n_axes: int) -> dict[int, float]:
+    """By feature, the summed digamma of how many rows are within each row's radius. The last column is the target.
+
+    Rows are counted along the feature and, with two axes, along the target too. The strips follow from a bounded
+    sample, which decides where work runs and never its result.
+    """
+    cells = checkpoint(df.select(F.array(*columns).alias("cells")))
+    n_strips, edges = math.ceil(n_rows / STRIP_ROWS), np.zeros((0, len(columns)))
+    share = min(n_strips * SAMPLE_POINTS_PER_TILE, MAX_SAMPLE_CELLS // len(columns), n_rows) / n_rows
+    if n_strips > 1 and len(sample := cells.sample(share, seed=0).toArrow()):
+        edges = np.sort(to_matrix(sample["cells"]), axis=0)[np.arange(1, n_strips) * len(sample) // n_strips]
+    strips, place = _Strips(edges, k, _horizon(n_rows), n_axes), ["slot", "axis", "strip"]
 
+    dealt = map_batches(cells, strips.dealt, _PARCELS)
+    homes = checkpoint(map_groups(dealt, place, strips.at_home, _PARCELS), free_shuffles=True)
+    met = map_groups(homes.union(map_batches(homes, strips.visits, _PARCELS)), place, strips.away, _NEAREST)
+    nearest = F.slice(F.sort_array(F.array_remove(F.flatten(F.collect_list("distances")), math.inf)), 1, k + 1)
+    visitors = met.groupBy("slot", "id", "x", "y").agg(F.array_max(nearest).alias("radius"))
+    questions = map_batches(homes, strips.questions_of_residents, _PARCELS).union(
+        map_batches(visitors, strips.questions_of_visitors, _PARCELS)
+    )
+    tallies = checkpoint(map_groups(questions, place, strips.tally, _TALLIES), free_shuffles=True)
 
-def _digamma(count: int) -> float:
-    if count <= TABULATED_DIGAMMAS:
-        return math.fsum(1 / term for term in range(1, count)) - np.euler_gamma
-    return math.log(count) - 0.5 / count - count**-2 / 12 + count**-4 / 120
+    so_far = F.sum("size").over(Window.partitionBy("slot", "axis").orderBy("strip"))
+    # Spark underrates exploded rows, and might broadcast them in place of the one row per strip.
+    offsets = F.broadcast(tallies.select(*place, (so_far - F.col("size")).alias("offset")))
+    ranks = tallies.select(*place, F.inline("ranks")).join(offsets, place)
+    count = F.sum(F.col("sign") * (F.col("offset") + F.col("rank")))
+    across = ranks.groupBy("slot", "axis", "id").agg(digamma(F.greatest(count, F.lit(1))).alias("digammas"))
+    terms = tallies.select("slot", "digammas").union(across.select("slot", "digammas"))
+    return dict(terms.groupBy("slot").agg(F.sum("digammas")).collect())
 
 
 def information_with_value(
@@ -114,10 +271,7 @@ def information_with_value(
     (*xs, y), n_rows = _jittered(df, [*features, target], key)
     if n_rows <= k:
         return np.zeros(len(features))
-    cells = spread_if_small(df).select(y.alias("y"), F.posexplode(F.array(*xs)).alias("slot", "x"))
-    points = cells.select("slot", F.col("slot").alias("group"), F.array("x", "y").alias("point"))
-    measured = _with_radii(points, n_rows, k)
-    sums = _summed_digammas(measured.select("slot", "id", "radius", F.posexplode("point").alias("axis", "value")))
+    sums = _summed_digammas(spread_if_small(df), [*xs, y], n_rows, k, n_axes=2)
     return np.maximum([_digamma(n_rows) + _digamma(k) - sums[slot] / n_rows for slot in range(len(features))], 0)
 
 
@@ -138,10 +292,8 @@ def information_with_class(
         return np.zeros(len(features))
     code = F.array_position(F.lit(list(sizes)), label)
     used = spread_if_small(df).where(code > 0)
-    cells = used.select(code.alias("code"), F.posexplode(F.array(*xs)).alias("slot", "x"))
-    group = F.col("slot") * len(sizes) + F.col("code")
-    measured = _with_radii(cells.select("slot", group.alias("group"), F.array("x").alias("point")), n_rows, k)
-    sums = _summed_digammas(measured.select("slot", "id", "radius", F.posexplode("point").alias("axis", "value")))
+    # Classes lie beyond each other's horizon, so all neighbours are classmates.
+    sums = _summed_digammas(used, [*xs, code * 2 * _horizon(n_rows)], n_rows, k, n_axes=1)
     n_used = sum(sizes.values())
     constant = _digamma(n_used) + sum(n * (_digamma(min(k, n - 1)) - _digamma(n)) for n in sizes.values()) / n_used
     return np.maximum([constant - sums[slot] / n_used for slot in range(len(features))], 0)

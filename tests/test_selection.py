@@ -3,7 +3,7 @@ import pytest
 
 from fitloom.errors import InputError
 from fitloom.models.trees.forest import RandomForest
-from fitloom.operators import feature_scores, neighbours, selection
+from fitloom.operators import feature_scores, neighbour_information, neighbours, selection
 from tests import brute_force as brute
 
 FEATURES = ["x0", "x1", "x2"]
@@ -96,3 +96,16 @@ def test_neighbour_information_equals_that_from_all_pairs(frame, many_partitions
         assert chosen.kept == ["x0", "x1"]
         too_few = selection.UnivariateSelector(FEATURES, "y", method).fit(rows.where("row_id IN (900, 901)"))
         assert set(too_few.scores.values()) == {0}
+
+
+def test_neighbour_information_is_exact_across_the_borders_of_strips(frame, many_partitions, monkeypatch):
+    monkeypatch.setattr(neighbour_information, "STRIP_ROWS", 12)
+    rng = np.random.default_rng(1)
+    y = np.append(rng.integers(3, size=300), [7, 8, 8, 9, 9, 9])
+    noisy = y % 4 + rng.normal(size=(2, 306))
+    rows = frame(np.column_stack([noisy[0], noisy[1].round(), np.full(306, 0.1)]), y=y)
+    expected = [brute.neighbour_information(rows.toPandas().set_index("row_id"), name, "y") for name in FEATURES]
+    by_class = neighbour_information.information_with_class(rows, FEATURES, "y")
+    by_value = neighbour_information.information_with_value(rows, FEATURES, "y")
+    assert by_class == pytest.approx([own["class"] for own in expected], abs=1e-9)
+    assert by_value == pytest.approx([own["value"] for own in expected], abs=1e-9)
