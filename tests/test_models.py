@@ -136,6 +136,26 @@ def test_sums_are_the_same_when_merged_on_the_executors(training, monkeypatch, m
         assert counts == (-np.bincount(LABELS)).tolist()
 
 
+@pytest.fixture
+def collected_bytes(monkeypatch):
+    """The sizes of the sums that each pass sends to the Spark driver."""
+    passes = []
+
+    def measured(df):
+        sums = df.toArrow()
+        passes.append([len(value.as_py()) for value in sums["value"]])
+        return blocks._entries(sums.to_batches())
+
+    monkeypatch.setattr(blocks, "_collect", measured)
+    return passes
+
+
+def test_bagged_kernel_machines_collect_half_a_curvature_matrix_each(training, collected_bytes):
+    model = Bagging("svm", 2).fit(training(GROUPS, (LABELS > 0) * 1))
+    assert (model.predict(GROUPS).argmax(axis=1) == (LABELS > 0)).mean() > 0.95
+    assert max(map(sum, collected_bytes)) < 2 * 0.55 * 8 * 257**2
+
+
 def test_stages_work_in_a_saved_spark_pipeline(frame, tmp_path):
     rows = frame(np.where(RNG.random(GROUPS.shape) < 0.05, np.nan, GROUPS), y=LABELS)
     stages = [
