@@ -156,6 +156,13 @@ def test_bagged_kernel_machines_collect_half_a_curvature_matrix_each(training, c
     assert max(map(sum, collected_bytes)) < 2 * 0.55 * 8 * 257**2
 
 
+def test_a_wide_logistic_model_collects_one_curvature_matrix_for_all_shards(frame, collected_bytes):
+    rows = frame(v=list(np.tile(GROUPS[:60], 200)), y=LABELS[:60])
+    model = logistic.LogisticRegression(c=1e-4, tolerance=1e-3).fit(TrainingSet(rows, "v", "y", classify=True))
+    assert (model.predict(np.tile(GROUPS, 200)).argmax(axis=1) == LABELS).mean() > 0.9
+    assert {len(sizes) for sizes in collected_bytes if max(sizes) > 400**2} == {1}
+
+
 def test_stages_work_in_a_saved_spark_pipeline(frame, tmp_path):
     rows = frame(np.where(RNG.random(GROUPS.shape) < 0.05, np.nan, GROUPS), y=LABELS)
     stages = [
