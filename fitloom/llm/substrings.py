@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.cluster import Relay
 from fitloom.errors import InputError
 from fitloom.functions.arrays import to_ragged_lists, to_vector
-from fitloom.llm.frames import Relay, attach, map_texts, stored, text_function, unboxed
+from fitloom.llm.frames import attach, map_texts, stored, text_function, unboxed
 from fitloom.llm.parcels import PARCELS, bucket_of, per_bucket, to_parcels, to_records, word_bucket_count
 from fitloom.llm.words import Words, binary_values, covered, hash_pairs, run_starts
 from fitloom.sources.tables import small_table

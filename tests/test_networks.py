@@ -1,10 +1,12 @@
 import tracemalloc
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from fitloom.cluster import shared_folder
 from fitloom.errors import InputError
 from fitloom.functions.randomness import random_bits
 from fitloom.models import blocks
@@ -126,6 +128,22 @@ def test_averaging_on_the_executors_gives_the_same_network(frame, monkeypatch, s
     assert_allclose(*found, atol=1e-6)
 
 
+def test_only_the_finished_weights_are_collected_and_no_state_stays_on_disk(spark, frame, monkeypatch):
+    collect, collected = blocks._collect, []
+
+    def recording(df):
+        entries = list(collect(df))
+        collected.extend(values for _, values in entries)
+        return entries
+
+    monkeypatch.setattr(blocks, "_collect", recording)
+    data = TrainingSet(frame(x=np.arange(40), y=np.arange(40) % 2), ["x"], "y", classify=True)
+    before = set(Path(shared_folder(spark)).glob("*/rdd-*"))
+    model = NeuralNetwork(network.DenseNetwork((900, 900)), n_passes=2).fit(data)
+    assert sum(values.nbytes for values in collected) == model.weights.nbytes
+    assert set(Path(shared_folder(spark)).glob("*/rdd-*")) <= before
+
+
 def test_a_wide_convolution_is_scored_in_little_memory():
     layers = network.ConvolutionalNetwork(filters=(128, 2), filter_sizes=(3, 5), pooled=False).layers(784, 3)
     model = network.NetworkModel(["pixels"], [0, 1, 2], layers, network.initial_weights(layers, 0))
