@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from fitloom.cluster import shared_folder
 from fitloom.errors import InputError
@@ -144,6 +145,15 @@ def test_only_the_finished_weights_are_collected_and_no_state_stays_on_disk(spar
     assert set(Path(shared_folder(spark)).glob("*/rdd-*")) <= before
 
 
+def test_the_blocks_of_a_round_are_spread_evenly_over_the_cores(spark, frame):
+    n_cores = spark.sparkContext.defaultParallelism
+    x = np.arange(400 * n_cores)
+    with TrainingSet(frame(x=x, y=x % 2), ["x"], "y", classify=True).rounds(2, 2 * n_cores + 1) as rounds:
+        for of_round in rounds._rounds:
+            loads = [load for _, load in of_round.groupBy(F.spark_partition_id()).count().collect()]
+            assert sorted(loads) == [2] * (n_cores - 1) + [3]
+
+
 def test_a_wide_convolution_is_scored_in_little_memory():
     layers = network.ConvolutionalNetwork(filters=(128, 2), filter_sizes=(3, 5), pooled=False).layers(784, 3)
     model = network.NetworkModel(["pixels"], [0, 1, 2], layers, network.initial_weights(layers, 0))
