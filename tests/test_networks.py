@@ -154,6 +154,16 @@ def test_the_blocks_of_a_round_are_spread_evenly_over_the_cores(spark, frame):
             assert sorted(loads) == [2] * (n_cores - 1) + [3]
 
 
+def test_no_gradient_is_worked_out_for_the_rows_themselves():
+    layers, x = network.DenseNetwork((2,)).layers(5000, 3), np.ones((200, 5000), np.float32)
+    parameters = network.unflatten(layers, network.initial_weights(layers, 0))
+    tracemalloc.start()
+    network.loss_and_gradients(layers, parameters, x, np.zeros(200), None)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * x.nbytes
+
+
 def test_a_wide_convolution_is_scored_in_little_memory():
     layers = network.ConvolutionalNetwork(filters=(128, 2), filter_sizes=(3, 5), pooled=False).layers(784, 3)
     model = network.NetworkModel(["pixels"], [0, 1, 2], layers, network.initial_weights(layers, 0))
