@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +9,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from fitloom.errors import InputError
+from fitloom.functions.arrays import pack_arrays
 from fitloom.models import blocks
 from fitloom.models.bagging import Bagging
 from fitloom.models.base import Sample, TrainingSet, fit_all
@@ -169,6 +171,17 @@ def test_a_hundred_trees_shuffle_a_small_multiple_of_their_rows(frame, shuffled_
     assert sum(shuffled_bytes) < 2 * x.nbytes
 
 
+def test_a_grove_holds_its_cells_once():
+    x, bits = np.random.default_rng(6).normal(size=(20_000, 30)), np.arange(20_000, dtype=np.uint64)[::-1]
+    parts = np.split(np.arange(20_000), 20)
+    parcels = [pack_arrays(bits[rows], x[rows].T.copy(), x[rows, 0], rows % 2) for rows in parts]
+    tracemalloc.start()
+    block = groves._assembled(parcels)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (block.x == x[::-1]).all() and (block.y == x[::-1, 0]).all() and peak < 1.6 * x.nbytes
+
+
 def test_trees_that_share_a_crown_shuffle_their_rows_once(training, shuffled_bytes, monkeypatch):
     monkeypatch.setattr(groves, "MAX_GROVE_CELLS", 1000)
     forest = RandomForest(30, trees_per_crown=30).fit(training(CLASSES[:500]))
