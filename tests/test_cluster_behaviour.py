@@ -8,6 +8,7 @@ from numpy.testing import assert_allclose
 
 from fitloom import cluster
 from fitloom.errors import InputError
+from fitloom.functions.arrays import map_batches
 from fitloom.models import blocks
 from fitloom.models.base import TrainingSet
 from fitloom.models.bayes import NaiveBayes
@@ -106,6 +107,15 @@ def test_one_fit_does_not_release_the_cache_of_another(stored):
     assert not kept._entries.storageLevel.useMemory
 
 
+def test_a_pass_hands_its_workers_one_large_block_at_a_time(spark):
+    large = spark.range(4, numPartitions=1).selectExpr("id AS key", "binary(repeat(string(id), 2000000)) AS value")
+
+    def sizes(batches):
+        return blocks._batches((0, len(batch)) for batch in batches)
+
+    assert [size for _, size in blocks._collect(map_batches(large, sizes, large.schema))] == [1, 1, 1, 1]
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(cluster, "CHECKPOINT_SETTING", "spark.fitloom.unset")
     monkeypatch.setattr(cluster, "is_single_machine", lambda _: False)
