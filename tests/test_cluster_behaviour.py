@@ -116,6 +116,12 @@ def test_a_pass_hands_its_workers_one_large_block_at_a_time(spark):
     assert [size for _, size in blocks._collect(map_batches(large, sizes, large.schema))] == [1, 1, 1, 1]
 
 
+def test_blocks_are_packed_before_the_first_pass_over_them(spark, stored):
+    n_packed = spark.sparkContext.accumulator(0)
+    with blocks.Blocks.of_tables(stored, lambda table: n_packed.add(len(table))):
+        assert n_packed.value == len(X)
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(cluster, "CHECKPOINT_SETTING", "spark.fitloom.unset")
     monkeypatch.setattr(cluster, "is_single_machine", lambda _: False)
