@@ -171,6 +171,14 @@ def test_a_hundred_trees_shuffle_a_small_multiple_of_their_rows(frame, shuffled_
     assert sum(shuffled_bytes) < 2 * x.nbytes
 
 
+def test_many_leaf_limited_trees_grow_without_passes_on_a_table_that_fits_a_task(training, passes, monkeypatch):
+    learner = RandomForest(32, max_leaves=3, max_features=2, branch_rows=300)
+    in_tasks = splits_of(learner.fit(training(VALUES)))
+    assert not passes
+    monkeypatch.setattr(groves, "MAX_WHOLE_TABLE_CELLS", 0)
+    assert splits_of(learner.fit(training(VALUES))) == in_tasks and passes
+
+
 def test_a_grove_holds_its_cells_once():
     x, bits = np.random.default_rng(6).normal(size=(20_000, 30)), np.arange(20_000, dtype=np.uint64)[::-1]
     parts = np.split(np.arange(20_000), 20)
