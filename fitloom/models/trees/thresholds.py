@@ -6,6 +6,7 @@ and summed again, until each of them holds a single value. Few do, so the passes
 and the result is that of trying every threshold.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, fields, replace
 from functools import partial
 from typing import NamedTuple
@@ -176,13 +177,22 @@ class _Search:
         rows, places = self.frontier.reach(block.x, np.flatnonzero(counts))
         y, weights, parts = block.y[rows], counts[rows].astype(float), []
         summed = self._by_part if self.ranges else self._by_value if self.n_values else partial(Ranges.of_rows, rules)
-        for turn, features in enumerate(self.features.T):
-            cells = rows * block.x.shape[1] + features[places]
-            keys = (places * self.features.shape[1] + turn) * MAX_BINS + block.carries[CODES].take(cells)
-            parts.append(summed(keys, block.x.take(cells), y, weights))
+        for turn, own in self._turns(places):
+            cells = rows[own] * block.x.shape[1] + self.features[:, turn].take(places[own])
+            keys = (places[own] * self.features.shape[1] + turn) * MAX_BINS + block.carries[CODES].take(cells)
+            parts.append(summed(keys, block.x.take(cells), y[own], weights[own]))
         targets = [] if self.ranges else [Ranges.of_rows(rules, places, y.astype(float), y, weights)]
         return [Ranges.joined(*parts), *targets]
 
+    def _turns(self, places: np.ndarray) -> Iterator[tuple[int, np.ndarray | slice]]:
+        """The candidates that a pass sums, each with its rows: later passes skip nodes where none of it is divided."""
+        is_summed = np.full(self.features.shape, self.ranges is None)
+        if self.ranges:
+            is_summed.flat[self.ranges.key[self.division.chosen] // MAX_BINS] = True
+        for turn, by_node in enumerate(is_summed.T):
+            if by_node.any():
+                yield turn, slice(None) if by_node.all() else np.flatnonzero(by_node.take(places))
+
     def _by_value(self, keys: np.ndarray, values: np.ndarray, y: np.ndarray, weights: np.ndarray) -> Ranges:
         # Complex numbers sort by their real part and then by their imaginary part.
         distinct, numbers = np.unique(keys + 1j * values, return_inverse=True)

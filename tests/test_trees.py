@@ -14,12 +14,14 @@ from fitloom.models import blocks
 from fitloom.models.bagging import Bagging
 from fitloom.models.base import Sample, TrainingSet, fit_all
 from fitloom.models.logistic import LogisticRegression
+from fitloom.models.passes import complete
 from fitloom.models.trees import forest as forest_module
 from fitloom.models.trees import groves, spread, thresholds
 from fitloom.models.trees.boosting import AdaBoost, GradientBoosting, HistogramBoosting, NewtonBoosting
 from fitloom.models.trees.criteria import Entropy, Gini, Poisson, SquaredError
 from fitloom.models.trees.forest import DecisionTree, RandomForest
-from fitloom.models.trees.growth import Amounts
+from fitloom.models.trees.growth import Amounts, Rules
+from fitloom.models.trees.tree import CODES, Shape
 from fitloom.plans import tuning
 from fitloom.plans.tree_rules import tree_rules
 from fitloom.stages import Fitted
@@ -163,6 +165,21 @@ def test_the_search_in_a_large_node_sums_few_ranges_in_few_passes(frame, passes,
     assert len(passes) <= 5 and sum(n_ranges) < x.size / 10
 
 
+def test_later_passes_read_only_the_features_that_could_still_win(monkeypatch):
+    x, n_read, by_part = np.random.default_rng(7).random((5000, 6)), [], thresholds._Search._by_part
+    block = blocks.Block(np.arange(5000, dtype=np.uint64), x, x[:, 2], np.zeros(5000), {CODES: np.uint8(x * 64)})
+    seedling = thresholds.Seedling(Rules(SquaredError(), 2, 6, (Shape(1, 2),)), Sample(), 0, False, 1, 64)
+    monkeypatch.setattr(thresholds._Search, "_by_part", lambda *given: n_read.append(len(given[1])) or by_part(*given))
+
+    def respond(requests):
+        n_read.clear()
+        return [request.finish(request.measure(block)) for request in requests]
+
+    stump, _ = complete(thresholds.grow_crown(seedling, 5000), respond)
+    assert (stump.feature[0], stump.threshold[0]) == brute.best_first_rules(x, x[:, 2], 2, 1)["T"]
+    assert n_read == [5000]
+
+
 def test_a_hundred_trees_shuffle_a_small_multiple_of_their_rows(frame, shuffled_bytes, monkeypatch):
     monkeypatch.setattr(groves, "parallelism", lambda _: 4)
     x = np.random.default_rng(5).normal(size=(3000, 8)).round(2)
