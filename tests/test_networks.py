@@ -129,15 +129,28 @@ def test_averaging_on_the_executors_gives_the_same_network(frame, monkeypatch, s
     assert_allclose(*found, atol=1e-6)
 
 
-def test_only_the_finished_weights_are_collected_and_no_state_stays_on_disk(spark, frame, monkeypatch):
-    collect, collected = blocks._collect, []
+@pytest.fixture
+def collected(monkeypatch):
+    """All that passes send to the Spark driver."""
+    collect, found = blocks._collect, []
 
     def recording(df):
         entries = list(collect(df))
-        collected.extend(values for _, values in entries)
+        found.extend(values for _, values in entries)
         return entries
 
     monkeypatch.setattr(blocks, "_collect", recording)
+    return found
+
+
+def test_a_convolutional_network_is_collected_once_however_many_shards_it_has(frame, collected):
+    rows = frame(pixels=list(np.eye(24, 784)), y=np.arange(24) % 3)
+    learner = NeuralNetwork(network.ConvolutionalNetwork(dense_units=512), batch_size=2, n_passes=1, shard_batches=1)
+    model = learner.fit(TrainingSet(rows, ["pixels"], "y", classify=True))
+    assert sum(values.nbytes for values in collected) == model.weights.nbytes
+
+
+def test_only_the_finished_weights_are_collected_and_no_state_stays_on_disk(spark, frame, collected):
     data = TrainingSet(frame(x=np.arange(40), y=np.arange(40) % 2), ["x"], "y", classify=True)
     before = set(Path(shared_folder(spark)).glob("*/rdd-*"))
     model = NeuralNetwork(network.DenseNetwork((900, 900)), n_passes=2).fit(data)
