@@ -47,7 +47,7 @@ def test_the_copy_is_found(docs):
 
 def test_the_end_of_the_text_is_read(docs):
     end = len(LONG + ENDING)
-    assert by_id(fit_secret_scanner(docs).scan(docs), "secrets") == [[], [("assign", end - 16, end)], []]
+    assert by_id(fit_secret_scanner(docs).scan(docs), "secrets") == [[], [("assign", end - 24, end)], []]
     examples = docs.selectExpr("doc_id", "text", "INT(doc_id = 2) AS label", "0 AS fold", "9D AS weight")
     ratios = LikelihoodRatios(examples, KneserNeySettings(folds=2, waves=1))
     compared = ratios.compare(examples.withColumn("fold", F.lit(2)), price=1.0)
