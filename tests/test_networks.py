@@ -187,6 +187,17 @@ def test_a_wide_convolution_is_scored_in_little_memory():
     assert shares.shape == (24, 3) and peak < 100 * 2**20
 
 
+def test_many_images_are_scored_a_few_at_a_time_with_the_same_result():
+    layers, x = network.ConvolutionalNetwork().layers(784, 10), np.random.default_rng(0).integers(256, size=(130, 784))
+    model = network.NetworkModel(["pixels"], list(range(10)), layers, network.initial_weights(layers, 0))
+    tracemalloc.start()
+    shares = model.predict(x)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 12 * 2**20
+    assert_allclose(shares, np.vstack([model.predict(row[None]) for row in x]), rtol=1e-12)
+
+
 def test_successive_updates_keep_growing_with_the_rows_and_shards_stay_bounded():
     learner = NeuralNetwork(network.DenseNetwork((3,)))
     schedules = [learner.schedule(10**exponent, 784) for exponent in (6, 8, 10)]
