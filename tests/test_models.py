@@ -163,6 +163,12 @@ def test_a_wide_logistic_model_collects_one_curvature_matrix_for_all_shards(fram
     assert {len(sizes) for sizes in collected_bytes if max(sizes) > 400**2} == {1}
 
 
+@pytest.mark.parametrize(("n_cores", "n_needed", "n_shards"), [(8, 3, 4), (6, 4, 6), (12, 4, 4), (12, 15, 24)])
+def test_the_shards_of_many_models_fill_the_cores_evenly(frame, monkeypatch, n_cores, n_needed, n_shards):
+    monkeypatch.setattr(blocks, "parallelism", lambda _: n_cores)
+    assert blocks.shard_count(frame(y=[0]), n_needed * blocks.MAX_SHARD_CELLS // 16, 14, n_models=100) == n_shards
+
+
 def test_stages_work_in_a_saved_spark_pipeline(frame, tmp_path):
     rows = frame(np.where(RNG.random(GROUPS.shape) < 0.05, np.nan, GROUPS), y=LABELS)
     stages = [
