@@ -1,8 +1,10 @@
 """Growing branches on the ranked rows of a task."""
 
 import tracemalloc
+from dataclasses import replace
 
 import numpy as np
+import pytest
 
 from fitloom.models.trees.branches import RankedRows
 from fitloom.models.trees.criteria import Gini
@@ -31,3 +33,13 @@ def test_a_branch_on_few_of_the_rows_equals_the_tree_of_those_rows_alone():
     alone = RankedRows(X[rows] + 0.0, Y[rows]).grow(Growth(RULES), np.arange(700), weights)
     assert branch.feature.tolist() == alone.feature.tolist() and branch.threshold.tolist() == alone.threshold.tolist()
     assert (branch.values(X[rows]).argmax(axis=1) == Y[rows]).all()
+
+
+@pytest.mark.parametrize("max_features", [4, None])
+def test_indicators_read_from_packed_bits_give_the_tree_of_their_histograms(max_features):
+    x, rows = (RNG.random((500, 19)) < 0.3) * 1.0, np.arange(500)
+    y, rules = (x[:, [0, 8, 18]].sum(axis=1) % 2).astype(int), replace(RULES, n_features=19, max_features=max_features)
+    # A third value, in a row that the tree lacks, makes ordinary features of the indicators.
+    tables = RankedRows(x, y), RankedRows(np.vstack([x, np.full(19, 2)]), np.append(y, 0))
+    packed, summed = (table.grow(Growth(rules), rows, np.ones(500)) for table in tables)
+    assert packed.feature.tolist() == summed.feature.tolist() and packed.threshold.tolist() == summed.threshold.tolist()
