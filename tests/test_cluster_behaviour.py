@@ -107,7 +107,17 @@ def test_one_fit_does_not_release_the_cache_of_another(stored):
     assert not kept._entries.storageLevel.useMemory
 
 
-def test_a_pass_hands_its_workers_one_large_block_at_a_time(spark):
+@pytest.fixture
+def no_chosen_batch_size(spark):
+    """Tokenizing sets a batch size for the whole session, which would take precedence over that of a pass."""
+    before = spark.conf.get(cluster._BATCH_BYTES, None)
+    spark.conf.unset(cluster._BATCH_BYTES)
+    yield
+    if before is not None:
+        spark.conf.set(cluster._BATCH_BYTES, before)
+
+
+def test_a_pass_hands_its_workers_one_large_block_at_a_time(spark, no_chosen_batch_size):
     large = spark.range(4, numPartitions=1).selectExpr("id AS key", "binary(repeat(string(id), 2000000)) AS value")
 
     def sizes(batches):
